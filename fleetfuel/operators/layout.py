@@ -1,0 +1,28 @@
+"""Control over where rows are placed and where a filter runs."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal documents out to all cores before they are decoded, if they come from fewer files than cores.
+
+    A large input has far more files than that and is left where it is, as is a micro-batch.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, F.xxhash64(*keys)) if 0 < len(rows.inputFiles()) < cores else rows
+
+
+def in_file_order(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort rows for a partitioned write: few files per folder, and a large folder shared by many tasks."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles()))
+    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
+
+def keep(rows: DataFrame, condition: str) -> DataFrame:
+    """Filter on computed columns without computing them twice.
+
+    Spark pushes a plain filter below the projections and copies the parsing expressions into it.
+    It cannot push one below a generator, so the condition is passed through a one-item explode.
+    """
+    return rows.selectExpr("*", f"explode(array({condition})) AS _keep").where("_keep").drop("_keep")

@@ -1,0 +1,91 @@
+"""Ranking, numbering and neighbour look-ups that stay parallel when one group holds most of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from fleetfuel.scratch import materialize
+
+Order = Sequence[Column | str]
+
+
+def _ranked(rows: DataFrame, groups: Order, order: Order, limit: int, name: str) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    return rows.withColumn(name, rank).where(f"{name} <= {limit}")
+
+
+def first_per_key(rows: DataFrame, keys: Order, order: Order) -> DataFrame:
+    """The first row of each key.
+
+    Spark cuts each key down to one row per input partition before the shuffle, so a key with
+    millions of copies costs no more than any other.
+    """
+    return _ranked(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, limit: int) -> DataFrame:
+    """The first ``limit`` rows of each group, numbered from 1 as ``rank_no``. ``order`` must leave no ties.
+
+    For small limits Spark discards the other rows before the shuffle. For larger ones it does not,
+    so each group is first ranked in salted parts and only the leaders of these meet in one task.
+    """
+    conf = rows.sparkSession.conf
+    if limit > int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(int(conf.get("spark.sql.shuffle.partitions"))))
+        rows = _ranked(rows, [*groups, salt], order, limit, "_rank").drop("_rank")
+    return _ranked(rows, groups, order, limit, "rank_no")
+
+
+def in_slices(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort the rows across the cluster and fix the result.
+
+    Adds ``slice``, the number of a row's range of the sort, and ``place``, which rises by one from row
+    to row within a slice. Slices are of even size however skewed the values are, provided that
+    ``order`` leaves no ties. A running total is then a window inside each slice plus what the
+    earlier slices carry over.
+    """
+    placed = rows.orderBy(*order).withColumns(
+        {"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    )
+    return materialize(placed, "slices")
+
+
+def carried_over(aggregate: Column, groups: Sequence[str] = ()) -> Column:
+    """On a table with one row per group and slice: the aggregate over the group's earlier slices."""
+    earlier = Window.partitionBy(*groups).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    return aggregate.over(earlier)
+
+
+def numbered(rows: DataFrame, groups: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Number the rows of each group from 1, without ever sending a whole group to one task."""
+    sliced = in_slices(rows, [*groups, *order])
+    sizes = sliced.groupBy(*groups, "slice").agg(F.count("*").alias("size"), F.min("place").alias("first_place"))
+    offset = F.coalesce(carried_over(F.sum("size"), groups), F.lit(0)) + F.expr("1 - first_place")
+    offsets = sizes.select(*groups, "slice", offset.alias("offset"))
+    joined = sliced.join(offsets, [*groups, "slice"])
+    return joined.withColumn(name, F.expr("place + offset")).drop("slice", "place", "offset")
+
+
+def next_id(stored: DataFrame, id_column: str) -> Column:
+    """Ids above all stored ones, rising in the order of the rows that they are given to.
+
+    They have gaps, which spares a second pass over the rows. They are fixed once the rows are written.
+    """
+    highest = stored.selectExpr(f"coalesce(max({id_column}), 0)").scalar()
+    return highest + F.expr("monotonically_increasing_id() + 1")
+
+
+def with_neighbours(rows: DataFrame, marks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each row the ``before`` (at or before its time) and ``after`` mark of its key.
+
+    Both sides have ``keys`` and a time ``at``; ``marks`` also has a struct ``mark`` and one row per
+    key and time. The sides are merged into one timeline, so rows and marks are never paired up.
+    """
+    timeline = rows.unionByName(marks, allowMissingColumns=True)
+    window = f"IGNORE NULLS OVER (PARTITION BY {', '.join(keys)} ORDER BY `at`, mark IS NULL)"
+    return (
+        timeline.selectExpr("*", f"lag(mark) {window} AS before", f"lead(mark) {window} AS after")
+        .where("mark IS NULL")
+        .drop("mark")
+    )
