@@ -134,7 +134,8 @@ def publish_dashboard(tx: Transaction, settings: Settings = DEFAULTS, months: Co
     roster = tx.read(DRIVER_ROSTER)
     listed = vehicle_list(in_months(tx.read(FUEL_EVENTS), months), tx.read(VEHICLE_LIMITS), roster, settings)
     vehicles = numbered(listed, ["year_month"], most_used_first(), "line_no")
-    active = next_alert_state(vehicles, in_months(tx.read(ALERT_STATE), months), tx.as_of, settings)
+    state = in_months(tx.read(ALERT_STATE), months)
+    active = next_alert_state(vehicles.select(MONTHLY_USAGE.columns), state, tx.as_of, settings)
     written, *_ = concurrently(
         tx.spark,
         lambda: tx.replace(DASHBOARD_VEHICLES, attach_comments(vehicles, tx.read(VEHICLE_COMMENTS)), months),

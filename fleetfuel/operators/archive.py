@@ -16,6 +16,8 @@ from fleetfuel.settings import DEFAULTS, Settings
 from fleetfuel.tables import EVENT_FIELDS, TURPAK_SALES, project
 
 ARCHIVE_SOURCE = "turpak_full"
+# The pumps write their times without a zone, at this offset all year.
+ARCHIVE_OFFSET = "+03:00"
 NO_GROUP = "Без группы"
 
 _TIME_TEXT = "coalesce(nullif(sale_begin, ''), nullif(sale_end, ''))"

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from fleetfuel.functions import labels, numbers, text
 from fleetfuel.functions.identifiers import card_number, clean_plate, identifier
 from fleetfuel.functions.times import epoch_seconds, parse_time
-from fleetfuel.operators.archive import archive_time, stated_time
+from fleetfuel.operators.archive import ARCHIVE_OFFSET, archive_time, stated_time
 from fleetfuel.plans.folder import read
-from fleetfuel.settings import DEFAULTS
 from fleetfuel.tables import TURPAK_SALES
 
 
@@ -67,4 +66,4 @@ def clean_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
         archive_time().alias("archive_dt"),
         stated_time().isNull().alias("used_fallback"),
     )
-    return parsed.withColumn("epoch_seconds", epoch_seconds(F.col("archive_dt"), DEFAULTS.time_zone))
+    return parsed.withColumn("epoch_seconds", epoch_seconds(F.col("archive_dt"), ARCHIVE_OFFSET))
