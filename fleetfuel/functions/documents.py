@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from fleetfuel.functions.arrays import bind
 
-JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+JSON_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 JSON_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
 _MARK = "\ufdd0"
-_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{JSON_STRING})*+)({JSON_NUMBER})(?!\s*:)'
-_NEXT_BARE_QUOTE = r'(?s)\G((?:[^"\\]++|\\.)*+)"'
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]+|{JSON_STRING})*+)({JSON_NUMBER})(?!\s*:)'
+_NEXT_BARE_QUOTE = r'(?s)\G((?:[^"\\]+|\\.)*+)"'
 _ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_ANY_LENGTH}
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetfuel.functions.times import moment
+from fleetfuel.jobs.loading import new_ids
 from fleetfuel.operators.alerts import ALERT_KEY, alert_message, due_alerts, next_alert_state, not_yet_in
 from fleetfuel.operators.events import in_months
-from fleetfuel.operators.ordering import next_id
 from fleetfuel.settings import DEFAULTS, Settings
 from fleetfuel.tables import ALERT_LOG, ALERT_OUTBOX, ALERT_STATE
 from fleetfuel.warehouse import Transaction
@@ -30,7 +30,8 @@ def dispatch_alerts(
     sent = not_yet_in(tx.read(ALERT_OUTBOX), log)
     if receipts is not None:
         sent = sent.join(receipts, ALERT_KEY, "left_semi")
-    tx.append(ALERT_LOG, sent.withColumns({"log_id": next_id(log, "log_id"), "sent_at": moment(tx.as_of)}))
+    entries = sent.withColumns({"log_id": new_ids(tx, ALERT_LOG), "sent_at": moment(tx.as_of)})
+    tx.store(ALERT_LOG, entries, partitions=())
     return queued
 
 
@@ -40,5 +41,5 @@ def refresh_alerts(
     """Replace the alert state of ``months`` (by default all) by the alerts active now, and return those."""
     state = in_months(tx.read(ALERT_STATE), months)
     active = next_alert_state(in_months(summary, months), state, tx.as_of, settings)
-    identified = active.withColumn("state_id", F.coalesce("state_id", next_id(tx.read(ALERT_STATE), "state_id")))
+    identified = active.withColumn("state_id", F.coalesce("state_id", new_ids(tx, ALERT_STATE)))
     return tx.replace(ALERT_STATE, identified, months)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetfuel.functions.times import moment
-from fleetfuel.jobs.loading import upsert
+from fleetfuel.jobs.loading import new_ids, upsert
 from fleetfuel.operators.archive import (
     all_refuellings,
     build_archive,
@@ -16,7 +16,6 @@ from fleetfuel.operators.archive import (
 )
 from fleetfuel.operators.feeds import raw_pump_sales
 from fleetfuel.operators.layout import in_file_order
-from fleetfuel.operators.ordering import next_id
 from fleetfuel.scratch import materialize
 from fleetfuel.session import concurrently
 from fleetfuel.tables import EVENT_FIELDS, PUMP_ARCHIVE, Table
@@ -39,7 +38,7 @@ def load_archive(tx: Transaction, sales: DataFrame) -> None:
 def archive_responses(tx: Transaction, responses: DataFrame) -> None:
     """Upsert all sales of landed Turpak responses. They count as later than everything archived so far."""
     in_order = raw_pump_sales(responses).orderBy("response_id", "sale_no")
-    load_archive(tx, materialize(in_order.withColumn("ingest_seq", next_id(tx.read(PUMP_ARCHIVE), "ingest_seq")), "sales"))
+    load_archive(tx, materialize(in_order.withColumn("ingest_seq", new_ids(tx, PUMP_ARCHIVE)), "sales"))
 
 
 def days_of_period(today: date, first_day: date | None = None, last_day: date | None = None) -> list[date]:

@@ -40,9 +40,14 @@ def rewrite(
     return Rewrite(written, observation.get)
 
 
+def new_ids(tx: Transaction, table: Table) -> Column:
+    """Values for the table's first column that lie above all stored ones."""
+    return next_id(tx.read(table) if tx.has(table) else None, table.columns[0])
+
+
 def append_events(tx: Transaction, events: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """Store events after all stored ones, in order of ``arrival``, whose first column is returned as their origin."""
-    stamps = {"ingest_seq": next_id(tx.read(FUEL_EVENTS), "ingest_seq"), "created_at": moment(tx.as_of)}
+    stamps = {"ingest_seq": new_ids(tx, FUEL_EVENTS), "created_at": moment(tx.as_of)}
     return tx.append(FUEL_EVENTS, events.orderBy(*arrival).withColumns(stamps), notes=f"{arrival[0]} bigint")
 
 
@@ -60,6 +65,9 @@ def upsert(
     appended to. A row that moves to another month therefore leaves no copy behind. Stored rows
     that fail the condition ``among`` compete with nothing and stay.
     """
+    if not tx.has(table):
+        tx.store(table, first_per_key(changes, identity, preference))
+        return
     among = F.lit(True) if among is None else among
     stored, changes = tx.read(table), project(changes, table.schema)
     key = F.struct(*identity).alias("identity")
@@ -74,7 +82,7 @@ def with_run_times(tx: Transaction, runs: DataFrame) -> DataFrame:
     return runs.withColumns({"started_at": moment(tx.as_of), "finished_at": moment(tx.clock())})
 
 
-def record_runs(tx: Transaction, runs: DataFrame) -> DataFrame:
+def record_runs(tx: Transaction, runs: DataFrame) -> None:
     """Append rows with ``source``, ``status``, ``rows_loaded`` and ``detail`` to the run ledger."""
-    numbered = runs.withColumn("run_id", next_id(tx.read(IMPORT_RUNS), "run_id"))
-    return tx.append(IMPORT_RUNS, with_run_times(tx, numbered))
+    numbered = runs.withColumn("run_id", new_ids(tx, IMPORT_RUNS))
+    tx.store(IMPORT_RUNS, with_run_times(tx, numbered), partitions=())

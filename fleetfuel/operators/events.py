@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetfuel.functions.identifiers import card_number, clean_plate, digest
 from fleetfuel.functions.labels import feed_fuel_class, look_up
 from fleetfuel.functions.numbers import DISTANCE, LITERS, MONEY, PRICE, feed_number, or_zero
+from fleetfuel.functions.reuse import Steps, built_once, derive
 from fleetfuel.functions.text import or_empty, trimmed
 from fleetfuel.functions.times import moment, parse_time, year_month
 from fleetfuel.operators.layout import keep
@@ -91,11 +92,8 @@ TURPAK_LAYOUT = Layout(
 )
 
 
-def to_events(sales: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """Clean, type and key sales that have ``SALE_FIELDS`` as text and the name of their ``layout``.
-
-    No row is dropped: ``reject_reason`` tells why a sale is no valid event, and is null if it is one.
-    """
+@built_once
+def _cleaning() -> Steps:
     layout = F.col("layout")
     cleaned = {column: or_empty(trimmed(column)) for column in TEXT_FIELDS}
     cleaned |= {column: or_zero(feed_number(column, kind), kind) for column, kind in NUMBER_FIELDS.items()}
@@ -104,6 +102,12 @@ def to_events(sales: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
         "plate": clean_plate("plate"),
         "card_no": F.when(layout == SHELL_LAYOUT.name, card_number("card_no")).otherwise(cleaned["card_no"]),
     }
+    return [cleaned]
+
+
+@built_once
+def _keying(*layouts: Layout) -> Steps:
+    layout = F.col("layout")
     derived = {
         "source": look_up(layout, {each.name: each.source for each in layouts}),
         "event_key": F.coalesce(*(F.when(layout == each.name, each.event_key()) for each in layouts)),
@@ -115,7 +119,15 @@ def to_events(sales: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
                     WHEN liters <= 0 THEN 'no_liters' END"""
         ),
     }
-    return sales.withColumns(cleaned).withColumns(derived)
+    return [derived]
+
+
+def to_events(sales: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """Clean, type and key sales that have ``SALE_FIELDS`` as text and the name of their ``layout``.
+
+    No row is dropped: ``reject_reason`` tells why a sale is no valid event, and is null if it is one.
+    """
+    return derive(sales, [*_cleaning(), *_keying(*layouts)])
 
 
 def valid_events(events: DataFrame) -> DataFrame:

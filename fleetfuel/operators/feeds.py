@@ -14,6 +14,7 @@ from fleetfuel.functions.arrays import text_array
 from fleetfuel.functions.documents import text_at
 from fleetfuel.functions.identifiers import has_plate
 from fleetfuel.functions.numbers import LITERS, feed_number
+from fleetfuel.functions.reuse import Steps, built_once, derive
 from fleetfuel.functions.text import first_filled
 from fleetfuel.functions.times import parse_time
 from fleetfuel.operators.events import (
@@ -62,15 +63,20 @@ def _first_filled_member(names: Collection[str]) -> str:
     return f"coalesce({members})" if names else "NULL"
 
 
+@built_once
+def _choosing_xml_names() -> Steps:
+    """Adds a response's distinct field ``names``, their comparable ``keys``, and the key ``chosen`` for each column."""
+    aliases = F.array(*(text_array(name.replace("_", "") for name in names) for names in SHELL_XML.values()))
+    return [
+        {"names": F.expr("array_distinct(flatten(sales.field_names))")},
+        {"keys": F.transform("names", lambda name: F.regexp_replace(F.upper(name), r"[^\p{L}\p{N}]", ""))},
+        {"chosen": F.transform(aliases, lambda names: F.get(F.array_intersect(names, "keys"), 0))},
+    ]
+
+
 def shell_sales(responses: DataFrame, feeds: Collection[str]) -> DataFrame:
     """Shell's sales. Each column reads the first of its names that any sale of the response has."""
-    aliases = F.array(*(text_array(name.replace("_", "") for name in names) for names in SHELL_XML.values()))
-    resolved = (
-        read_soap_responses(responses, feeds)
-        .withColumn("names", F.expr("array_distinct(flatten(sales.field_names))"))
-        .withColumn("keys", F.transform("names", lambda name: F.regexp_replace(F.upper(name), r"[^\p{L}\p{N}]", "")))
-        .withColumn("chosen", F.transform(aliases, lambda names: F.get(F.array_intersect(names, "keys"), 0)))
-    )
+    resolved = derive(read_soap_responses(responses, feeds), _choosing_xml_names())
     sales = _one_row_per_sale(resolved, "to_json(sale)", "names", "keys", "chosen").withColumn(
         "sale_keys", F.expr("transform(sale.field_names, name -> keys[array_position(names, name) - 1])")
     )
@@ -81,9 +87,9 @@ def shell_sales(responses: DataFrame, feeds: Collection[str]) -> DataFrame:
     return _in_sale_layout(sales, f"'{SHELL_LAYOUT.name}'", fields)
 
 
-def _with_text_fields(decoded: DataFrame) -> DataFrame:
-    as_text = F.transform("sales", lambda sale: F.transform_values(sale, lambda _, value: text_at(value)))
-    return decoded.withColumn("sales", as_text)
+@built_once
+def _sales_as_text() -> Steps:
+    return [{"sales": F.transform("sales", lambda sale: F.transform_values(sale, lambda _, value: text_at(value)))}]
 
 
 def _has_valid_sale(names: Mapping[str, Collection[str]]) -> Column:
@@ -100,20 +106,25 @@ def _has_valid_sale(names: Mapping[str, Collection[str]]) -> Column:
     return F.coalesce(F.exists("sales", is_valid), F.lit(False))
 
 
+@built_once
+def _choosing_petrol_names() -> Steps:
+    """Adds whether a response is read by the ``flat`` names, and the ``amount_name`` that is then used."""
+    flat_names = {column: (name,) for column, name in PETROL_FLAT.items()}
+    looks_flat = F.expr(f"exists(sales, sale -> map_contains_key(sale, '{PETROL_FLAT['plate']}'))")
+    has_amount = f"exists(sales, sale -> map_contains_key(sale, '{PETROL_FLAT['amount_try']}'))"
+    choices = {
+        "flat": _has_valid_sale(flat_names) | (looks_flat & ~_has_valid_sale(PETROL_API)),
+        "amount_name": F.expr(f"if({has_amount}, '{PETROL_FLAT['amount_try']}', '{PETROL_INVOICE_TOTAL}')"),
+    }
+    return [*_sales_as_text(), choices]
+
+
 def petrol_sales(responses: DataFrame) -> DataFrame:
     """Petrol's sales, read by the flat names if these give a valid event in the response, else by the API names.
 
     Where neither does, the flat plate field decides, so that rejects are explained in the right terms.
     """
-    flat_names = {column: (name,) for column, name in PETROL_FLAT.items()}
-    looks_flat = F.expr(f"exists(sales, sale -> map_contains_key(sale, '{PETROL_FLAT['plate']}'))")
-    has_amount = f"exists(sales, sale -> map_contains_key(sale, '{PETROL_FLAT['amount_try']}'))"
-    routed = _with_text_fields(read_petrol_responses(responses)).withColumns(
-        {
-            "flat": _has_valid_sale(flat_names) | (looks_flat & ~_has_valid_sale(PETROL_API)),
-            "amount_name": F.expr(f"if({has_amount}, '{PETROL_FLAT['amount_try']}', '{PETROL_INVOICE_TOTAL}')"),
-        }
-    )
+    routed = derive(read_petrol_responses(responses), _choosing_petrol_names())
     flat = {column: f"sale['{name}']" for column, name in PETROL_FLAT.items()} | {"amount_try": "sale[amount_name]"}
     fields = {
         column: f"if(flat, {flat.get(column, 'NULL')}, {_first_filled_member(PETROL_API.get(column, ()))})"
@@ -125,14 +136,14 @@ def petrol_sales(responses: DataFrame) -> DataFrame:
 
 def turpak_sales(responses: DataFrame) -> DataFrame:
     """The own pumps' sales, without their money."""
-    sales = _one_row_per_sale(_with_text_fields(read_turpak_responses(responses)), "to_json(sale)")
+    sales = _one_row_per_sale(derive(read_turpak_responses(responses), _sales_as_text()), "to_json(sale)")
     fields = {column: f"sale['{name}']" for column, name in TURPAK_API.items()}
     return _in_sale_layout(sales, f"'{TURPAK_LAYOUT.name}'", fields)
 
 
 def raw_pump_sales(responses: DataFrame) -> DataFrame:
     """Turpak's responses as raw pump sales for the archive. Each field takes the first of its names that is filled."""
-    decoded = _with_text_fields(read_turpak_responses(responses))
+    decoded = derive(read_turpak_responses(responses), _sales_as_text())
     sales = _one_row_per_sale(decoded, "to_json(sale)", "load_date").where("sale_no > 0")
     fields = (f"{_first_filled_member(names)} AS {column}" for column, names in TURPAK_RAW.items())
     return sales.selectExpr("response_id", "sale_no", "load_date", *fields)

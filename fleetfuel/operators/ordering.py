@@ -67,13 +67,13 @@ def numbered(rows: DataFrame, groups: Sequence[str], order: Order, name: str) ->
     return joined.withColumn(name, F.expr("place + offset")).drop("slice", "place", "offset")
 
 
-def next_id(stored: DataFrame, id_column: str) -> Column:
-    """Ids above all stored ones, rising in the order of the rows that they are given to.
+def next_id(stored: DataFrame | None, id_column: str) -> Column:
+    """Ids above all stored ones, if any, rising in the order of the rows that they are given to.
 
     They have gaps, which spares a second pass over the rows. They are fixed once the rows are written.
     """
-    highest = stored.selectExpr(f"coalesce(max({id_column}), 0)").scalar()
-    return highest + F.expr("monotonically_increasing_id() + 1")
+    from_one = F.expr("monotonically_increasing_id() + 1")
+    return from_one if stored is None else stored.selectExpr(f"coalesce(max({id_column}), 0)").scalar() + from_one
 
 
 def with_neighbours(rows: DataFrame, marks: DataFrame, keys: Sequence[str]) -> DataFrame:

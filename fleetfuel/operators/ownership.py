@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetfuel.functions.arrays import first_where
 from fleetfuel.functions.cells import cell_value, label_plate, report_time
 from fleetfuel.functions.identifiers import loose_plate
+from fleetfuel.functions.reuse import Steps, built_once, derive
 from fleetfuel.functions.text import first_filled, metadata_text, or_empty, trimmed
 from fleetfuel.operators.layout import keep, spread
 from fleetfuel.settings import DEFAULTS, Settings
@@ -19,23 +20,25 @@ PLATE_PROPERTY = "registration_plate"
 FIRM_PROPERTY = "brand"
 DEPARTMENT_PROPERTY = "vehicle_type"
 
+_OWNERSHIP_HEADERS = (GROUPING, TIME, FIRM, DEPARTMENT)
 
-def unit_properties(units: DataFrame) -> DataFrame:
-    """One row per ``gos_number``, with the firm and department of its newest telematics unit."""
+
+@built_once
+def _reading_properties() -> Steps:
     entries = F.flatten(F.array_compact(F.array(*PROPERTY_BLOCKS)))
 
     def value_of(name: str) -> Column:
         return metadata_text(first_where(entries, lambda entry: trimmed(entry["n"]) == name)["v"])
 
     label = metadata_text("nm")
-    described = units.select(
-        "unit_id",
-        metadata_text(first_filled(value_of(PLATE_PROPERTY), label_plate(label), label)).alias("gos_number"),
-        value_of(FIRM_PROPERTY).alias("firm"),
-        value_of(DEPARTMENT_PROPERTY).alias("department"),
-    )
+    plate = metadata_text(first_filled(value_of(PLATE_PROPERTY), label_plate(label), label))
+    return [{"gos_number": plate, "firm": value_of(FIRM_PROPERTY), "department": value_of(DEPARTMENT_PROPERTY)}]
+
+
+def unit_properties(units: DataFrame) -> DataFrame:
+    """One row per ``gos_number``, with the firm and department of its newest telematics unit."""
     return (
-        keep(described, "gos_number != ''")
+        keep(derive(units, _reading_properties()), "gos_number != ''")
         .groupBy("gos_number")
         .agg(F.expr("max(struct(unit_id, firm, department)) AS unit"), F.min("unit_id").alias("first_unit_id"))
         .select("gos_number", "unit.unit_id", "first_unit_id", "unit.firm", "unit.department")
@@ -61,20 +64,25 @@ def match_units(machines: DataFrame, properties: DataFrame) -> DataFrame:
     )
 
 
+@built_once
+def _reading_owners(shift_hours: int) -> Steps:
+    cells = F.array(*map(cell_under, _OWNERSHIP_HEADERS))
+    return [
+        {"texts": F.transform(cells, lambda cell: or_empty(trimmed(cell_value(cell))))},
+        {
+            "gos_number": label_plate(F.expr("texts[0]")),
+            "event_datetime": report_time(F.expr("texts[1]"), shift_hours),
+            "owner": F.expr("struct(table_index, position, texts[2] AS firm, texts[3] AS department)"),
+        },
+    ]
+
+
 def ownership_rows(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """What the ownership tables of each report say last about a machine at a time, which may be null."""
-    headers = (GROUPING, TIME, FIRM, DEPARTMENT)
-    tables = spread(reports.where(has_headers(*headers)), "report_id", "table_index")
+    tables = spread(reports.where(has_headers(*_OWNERSHIP_HEADERS)), "report_id", "table_index")
     rows = tables.selectExpr("report_id", "table_index", "headers", "posexplode(top_rows.c) AS (position, cells)")
-    texts = F.transform(F.array(*map(cell_under, headers)), lambda cell: or_empty(trimmed(cell_value(cell))))
-    stated = rows.withColumn("texts", texts).select(
-        "report_id",
-        label_plate(F.expr("texts[0]")).alias("gos_number"),
-        report_time(F.expr("texts[1]"), settings.report_shift_hours).alias("event_datetime"),
-        F.expr("struct(table_index, position, texts[2] AS firm, texts[3] AS department) AS owner"),
-    )
     return (
-        keep(stated, "owner.firm != '' OR owner.department != ''")
+        keep(derive(rows, _reading_owners(settings.report_shift_hours)), "owner.firm != '' OR owner.department != ''")
         .groupBy("report_id", "gos_number", "event_datetime")
         .agg(F.max("owner").alias("owner"))
     )

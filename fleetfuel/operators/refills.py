@@ -18,6 +18,7 @@ from fleetfuel.functions.cells import (
 from fleetfuel.functions.identifiers import clean_plate
 from fleetfuel.functions.labels import CRITICAL_LEVEL, LOW_LEVEL, NO_LEVEL, risk_band
 from fleetfuel.functions.numbers import LEVEL, percent_number
+from fleetfuel.functions.reuse import Steps, built_once, derive
 from fleetfuel.functions.text import first_filled
 from fleetfuel.functions.times import time_text, whole_seconds, year_month
 from fleetfuel.operators.layout import keep, spread
@@ -42,6 +43,13 @@ TANK_LEVEL = "fuel_level_before_filling_pct"
 _DAY = 24 * 3600
 
 
+@built_once
+def _zones_of_rows(filling_zones: tuple[str, ...]) -> Column:
+    """For each working row of a table, the filling zone that its place names, or null."""
+    rows = F.expr("flatten(row_groups.members)")
+    return F.transform(rows, lambda cells: zone_named(cell_under(PLACE, cells), filling_zones))
+
+
 def choose_tables(reports: DataFrame, settings: Settings = DEFAULTS, table_index: int | None = None) -> DataFrame:
     """One row per report, with the table that has the refill headers and the most rows in a filling zone.
 
@@ -54,10 +62,8 @@ def choose_tables(reports: DataFrame, settings: Settings = DEFAULTS, table_index
     if table_index is not None:
         suitable &= F.col("table_index") == table_index
     tables = spread(reports, "report_id", "table_index").withColumn("top_rows", F.when(suitable, F.col("top_rows")))
-    zones = F.transform(
-        F.expr("flatten(row_groups.members)"), lambda cells: zone_named(cell_under(PLACE, cells), settings.filling_zones)
-    )
-    scored = with_row_groups(tables).withColumn("zones", zones).selectExpr(
+    located = with_row_groups(tables).withColumn("zones", _zones_of_rows(settings.filling_zones))
+    scored = located.selectExpr(
         "*",
         "if(zones IS NULL, -1, size(array_compact(zones))) AS hits",
         "coalesce(nullif(table_label, ''), nullif(table_name, ''), 'table_' || table_index) AS source_report_name",
@@ -76,35 +82,38 @@ def choose_tables(reports: DataFrame, settings: Settings = DEFAULTS, table_index
     return best.withColumn("status", F.expr(status))
 
 
+@built_once
+def _parsing(shift_hours: int) -> Steps:
+    """Reads the cells of the working rows that lie in a filling zone."""
+    in_zone = F.col("filling_source").isNotNull()
+    cells = F.array(*map(cell_under, (GROUPING, FIRM, DEPARTMENT, *LEVELS)))
+    grouping, firm, department, *levels = (F.col("texts")[index] for index in range(3 + len(LEVELS)))
+    day = F.coalesce("parent_date", date_within(grouping))
+    return [
+        {
+            "texts": F.when(in_zone, F.transform(cells, cell_value)),
+            "shown_time": F.when(in_zone, display_text(cell_under(TIME))),
+        },
+        {
+            "gos_number": label_plate(grouping),
+            "vehicle_type": label_vehicle_type(grouping),
+            "event_datetime": report_time(F.col("shown_time"), shift_hours, day),
+            TANK_LEVEL: percent_number(first_filled(*levels), LEVEL),
+            "own_firm": firm,
+            "own_department": department,
+        },
+        {"risk_zone": risk_band(F.col(TANK_LEVEL))},
+    ]
+
+
 def read_refill_rows(chosen: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every working row of the chosen tables, parsed, and one row for each report without a usable table.
 
     ``reject_reason`` is null for a refill. Otherwise it is the report's status, 'outside_zone',
     'no_plate' or 'no_time'.
     """
-    headers = {"grouping": GROUPING, "level": LEVELS[0], "sensor": LEVELS[1], "own_firm": FIRM, "own_department": DEPARTMENT}
-    in_zone = F.col("filling_source").isNotNull()
-    texts = (
-        working_rows(chosen)
-        .withColumn("filling_source", F.expr("zones[row_no - 1]"))
-        .withColumns(
-            {
-                "values": F.when(in_zone, F.transform(F.array(*map(cell_under, headers.values())), cell_value)),
-                "shown_time": F.when(in_zone, display_text(cell_under(TIME))),
-            }
-        )
-        .selectExpr("*", *(f"values[{index}] AS {name}" for index, name in enumerate(headers)))
-    )
-    day = F.coalesce("parent_date", date_within("grouping"))
-    parsed = texts.withColumns(
-        {
-            "gos_number": label_plate("grouping"),
-            "vehicle_type": label_vehicle_type("grouping"),
-            "event_datetime": report_time(F.col("shown_time"), settings.report_shift_hours, day),
-            TANK_LEVEL: percent_number(first_filled("level", "sensor"), LEVEL),
-        }
-    )
-    return parsed.withColumn("risk_zone", risk_band(F.col(TANK_LEVEL))).selectExpr(
+    rows = working_rows(chosen, filling_source="zones")
+    return derive(rows, _parsing(settings.report_shift_hours)).selectExpr(
         "report_id",
         "report_date",
         "table_index AS source_table_index",

@@ -9,6 +9,7 @@ from fleetfuel.functions.arrays import at_position, bind, first_position, text_a
 from fleetfuel.functions.identifiers import clean_plate, digest, identifier
 from fleetfuel.functions.labels import upload_fuel_class
 from fleetfuel.functions.numbers import or_zero, upload_number
+from fleetfuel.functions.reuse import Steps, built_once, derive
 from fleetfuel.functions.text import folded_text, safe_text, trimmed
 from fleetfuel.functions.times import moment, parse_time, year_month
 from fleetfuel.operators.events import NUMBER_FIELDS, SHELL_LAYOUT, TEXT_FIELDS
@@ -40,18 +41,23 @@ def _match(headers: Column, aliases: Column) -> Column:
     return F.struct(equal_alias.isNotNull().alias("exact"), F.coalesce(exact, partial).alias("column_no"))
 
 
-def match_roles(tables: DataFrame) -> DataFrame:
-    """Add ``matches``: for each upload role the column that plays it, or 0.
-
-    A file that has records but no plate or no litres column gets the ``error`` 'missing_columns'.
-    """
+@built_once
+def _matching() -> Steps:
     roles = F.array(*map(text_array, SHELL_UPLOAD_ROLES.values()))
     matches = bind(
         F.transform("header", folded_text), lambda headers: F.transform(roles, lambda aliases: _match(headers, aliases))
     )
     lacking = " OR ".join(f"matches[{list(SHELL_UPLOAD_ROLES).index(role)}].column_no = 0" for role in REQUIRED_ROLES)
     error = F.expr(f"coalesce(error, if(size(records) > 0 AND ({lacking}), 'missing_columns', NULL))")
-    return tables.withColumn("matches", matches).withColumn("error", error)
+    return [{"matches": matches}, {"error": error}]
+
+
+def match_roles(tables: DataFrame) -> DataFrame:
+    """Add ``matches``: for each upload role the column that plays it, or 0.
+
+    A file that has records but no plate or no litres column gets the ``error`` 'missing_columns'.
+    """
+    return derive(tables, _matching())
 
 
 def role_rows(tables: DataFrame) -> DataFrame:
@@ -75,11 +81,8 @@ def role_rows(tables: DataFrame) -> DataFrame:
     )
 
 
-def upload_events(matched: DataFrame, as_of: datetime) -> DataFrame:
-    """Every record of files with ``matches`` as an event with its ``reject_reason``.
-
-    Uploads are read leniently: numbers may carry units, and a sale without a readable time is dated ``as_of``.
-    """
+@built_once
+def _cleaning(as_of: datetime) -> Steps:
     numbers = {column: kind for column, kind in NUMBER_FIELDS.items() if column in SHELL_UPLOAD_ROLES}
     cleaned = {column: F.expr("string(NULL)") for column in TEXT_FIELDS}
     cleaned |= {column: upload_number(column, kind) for column, kind in numbers.items()}
@@ -100,5 +103,12 @@ def upload_events(matched: DataFrame, as_of: datetime) -> DataFrame:
         "year_month": year_month(F.col("event_dt")),
         "reject_reason": F.expr("CASE WHEN plate = '' THEN 'no_plate' WHEN coalesce(liters, 0) <= 0 THEN 'no_liters' END"),
     }
-    records = record_rows(matched, list(SHELL_UPLOAD_ROLES), F.col("matches.column_no"))
-    return records.withColumns(cleaned).withColumns(derived)
+    return [cleaned, derived]
+
+
+def upload_events(matched: DataFrame, as_of: datetime) -> DataFrame:
+    """Every record of files with ``matches`` as an event with its ``reject_reason``.
+
+    Uploads are read leniently: numbers may carry units, and a sale without a readable time is dated ``as_of``.
+    """
+    return derive(record_rows(matched, list(SHELL_UPLOAD_ROLES), F.col("matches.column_no")), _cleaning(as_of))

@@ -6,6 +6,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+START_OPTIONS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One cycle generates more classes than the default cache holds, and a stream would compile them anew each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 RUNTIME_OPTIONS = {
     # Split a hot join key even where the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -23,7 +30,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Cluster sizing is left to ``spark-submit`` and ``options``."""
-    builder = SparkSession.builder.appName("fleetfuel").config(map={"spark.ui.enabled": "false", **(options or {})})
+    builder = SparkSession.builder.appName("fleetfuel").config(map={**START_OPTIONS, **(options or {})})
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

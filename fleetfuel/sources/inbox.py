@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfuel.functions.arrays import first_where
+from fleetfuel.functions.reuse import Steps, built_once, derive
 from fleetfuel.operators.layout import spread
 from fleetfuel.operators.ordering import numbered
 from fleetfuel.settings import DEFAULTS, Settings
@@ -73,31 +74,31 @@ def _rows(folder: str, extension: str) -> Column:
     return _numbered_rows(csv_records(utf8_text(content), F.lit(",")))
 
 
-def read_tables(files: DataFrame, folder: str) -> DataFrame:
-    """One row per file of the folder, with its ``header`` and its ``records``, or else an ``error``.
-
-    An error is 'unsupported_extension', 'empty', or 'damaged', which includes a Shell export
-    without its sheet.
-    """
+@built_once
+def _reading(folder: str) -> Steps:
     formats = FOLDER_FORMATS[folder]
-    rows = F.coalesce(*(F.when(has_extension(extension), _rows(folder, extension)) for extension in formats))
     error = (
         F.when(~has_extension(*formats), "unsupported_extension")
         .when(F.expr("length(content) = 0"), "empty")
         .when(F.expr("rows IS NULL"), "damaged")
     )
-    return (
-        spread(files.where(f"folder = '{folder}'"), "file_id")
-        .withColumn("rows", rows)
-        .withColumns(
-            {
-                "error": error,
-                "header": F.expr("coalesce(get(rows, 0).cells, array())"),
-                "records": F.expr("coalesce(slice(rows, 2, size(rows)), array())"),
-            }
-        )
-        .drop("content", "rows")
-    )
+    return [
+        {"rows": F.coalesce(*(F.when(has_extension(extension), _rows(folder, extension)) for extension in formats))},
+        {
+            "error": error,
+            "header": F.expr("coalesce(get(rows, 0).cells, array())"),
+            "records": F.expr("coalesce(slice(rows, 2, size(rows)), array())"),
+        },
+    ]
+
+
+def read_tables(files: DataFrame, folder: str) -> DataFrame:
+    """One row per file of the folder, with its ``header`` and its ``records``, or else an ``error``.
+
+    An error is 'unsupported_extension', 'empty', or 'damaged', which includes a Shell export
+    without its sheet.
+    """
+    return derive(spread(files.where(f"folder = '{folder}'"), "file_id"), _reading(folder)).drop("content", "rows")
 
 
 def record_rows(tables: DataFrame, names: Sequence[str], positions: Column) -> DataFrame:

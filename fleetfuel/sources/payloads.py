@@ -20,6 +20,7 @@ from fleetfuel.functions.documents import (
     unescaped,
     value_at,
 )
+from fleetfuel.functions.reuse import Steps, built_once, derive
 from fleetfuel.functions.text import lower_cased, safe_text, trimmed
 from fleetfuel.sources.responses import PETROL, TURPAK, distinct_responses
 
@@ -30,27 +31,40 @@ SUCCESS_STEMS = ("başar", "basar")
 SALE_LIST_KEYS = ("purchaseInfoList", "salesList", "rows", "data", "items", "transactions")
 
 
-def _opened(responses: DataFrame, feed: str) -> DataFrame:
-    """Add ``document``: the body of an answered call, if it is a JSON object."""
-    document = F.when(F.expr(r"answered AND body RLIKE r'^\s*\{'"), parse_json("body"))
-    return distinct_responses(responses, [feed]).withColumn("document", document)
+def _opening() -> Steps:
+    """Adds ``document``: the body of an answered call, if it is a JSON object."""
+    return [{"document": F.when(F.expr(r"answered AND body RLIKE r'^\s*\{'"), parse_json("body"))}]
 
 
-def _checked(opened: DataFrame, providers_failure: Column) -> DataFrame:
+def _checking(providers_failure: Column) -> Steps:
+    """Adds ``failure``, and blanks a ``payload`` that is JSON null or belongs to a failed response."""
     unreadable = F.expr("CASE WHEN NOT answered THEN 'http_error' WHEN document IS NULL THEN 'bad_json' END")
-    judged = opened.withColumn("failure", F.coalesce(unreadable, providers_failure))
-    payload = F.when(F.expr("failure IS NULL"), value_at(F.col("payload")))
-    return judged.select("response_id", "feed", "fetched_at", "load_date", "body", "failure", payload.alias("payload"))
+    return [
+        {"failure": F.coalesce(unreadable, providers_failure)},
+        {"payload": F.expr("if(failure IS NULL AND NOT is_variant_null(payload), payload, NULL)")},
+    ]
+
+
+def _read(responses: DataFrame, feed: str, steps: Steps) -> DataFrame:
+    return derive(distinct_responses(responses, [feed]), steps).selectExpr(
+        "response_id", "feed", "fetched_at", "load_date", "body", "failure", "payload", "shape", "sales"
+    )
+
+
+@built_once
+def _turpak_steps() -> Steps:
+    payload = F.col("payload")
+    return [
+        *_opening(),
+        {"payload": value_at(F.col("document"), "$.salesList")},
+        *_checking(F.when(payload.isNotNull() & list_at(payload).isNull(), "refused")),
+        {"shape": F.lit("list"), "sales": F.coalesce(objects_in(list_at(payload)), F.array())},
+    ]
 
 
 def read_turpak_responses(responses: DataFrame) -> DataFrame:
     """Turpak's payload is its ``salesList``; anything there but a list refuses the request."""
-    payload = F.col("payload")
-    opened = _opened(responses, TURPAK).withColumn("payload", value_at(F.col("document"), "$.salesList"))
-    refused = F.when(payload.isNotNull() & list_at(payload).isNull(), "refused")
-    return _checked(opened, refused).withColumns(
-        {"shape": F.lit("list"), "sales": F.coalesce(objects_in(list_at(payload)), F.array())}
-    )
+    return _read(responses, TURPAK, _turpak_steps())
 
 
 def _petrol_accepted(document: Column) -> Column:
@@ -94,29 +108,36 @@ def _nested_sales(payload: Column) -> Column:
     return _each(payload, "customers", lambda customer: _each(customer, "fleetGroups", of_group))
 
 
-def read_petrol_responses(responses: DataFrame) -> DataFrame:
-    """Petrol's payload is JSON, or JSON in a string that may be escaped once more.
-
-    ``shape`` tells where the sales were found: in a bare 'list', under one of the known keys, or
-    nested below 'customers'.
-    """
+@built_once
+def _petrol_steps() -> Steps:
     document, text, payload = F.col("document"), F.col("payload_text"), F.col("payload")
-    opened = (
-        _opened(responses, PETROL)
-        .withColumn("payload_text", safe_text(embedded_at(document, "$.jsoN_ReturnData")))
-        .withColumn("payload", F.coalesce(parse_json(text), parse_json(unescaped(text))))
-    )
     failure = F.when(~_petrol_accepted(document), "refused").when(text.isNotNull() & payload.isNull(), "bad_payload")
-
     paths = {"list": "$", **{key: f"$.{key}" for key in SALE_LIST_KEYS}}
     lists = F.zip_with(
         text_array(paths),
         F.array(*(list_at(payload, path) for path in paths.values())),
         lambda shape, items: F.struct(shape.alias("shape"), items.alias("items")),
     )
-    found = _checked(opened, failure).withColumn("listed", first_where(lists, lambda each: each["items"].isNotNull()))
-    sales = F.coalesce(objects_in(F.col("listed.items")), _nested_sales(payload), F.array())
-    return found.withColumns({"shape": F.expr("coalesce(listed.shape, 'customers')"), "sales": sales}).drop("listed")
+    return [
+        *_opening(),
+        {"payload_text": safe_text(embedded_at(document, "$.jsoN_ReturnData"))},
+        {"payload": F.coalesce(parse_json(text), parse_json(unescaped(text)))},
+        *_checking(failure),
+        {"listed": first_where(lists, lambda candidate: candidate["items"].isNotNull())},
+        {
+            "shape": F.expr("coalesce(listed.shape, 'customers')"),
+            "sales": F.coalesce(objects_in(F.col("listed.items")), _nested_sales(payload), F.array()),
+        },
+    ]
+
+
+def read_petrol_responses(responses: DataFrame) -> DataFrame:
+    """Petrol's payload is JSON, or JSON in a string that may be escaped once more.
+
+    ``shape`` tells where the sales were found: in a bare 'list', under one of the known keys, or
+    nested below 'customers'.
+    """
+    return _read(responses, PETROL, _petrol_steps())
 
 
 def describe_payloads(decoded: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetfuel.functions.arrays import at_position
 from fleetfuel.functions.cells import cell_value, date_within, display_text, zone_named
+from fleetfuel.functions.reuse import Steps, built_once, derive
 from fleetfuel.operators.layout import keep, spread
 from fleetfuel.settings import DEFAULTS, Settings
 
@@ -26,33 +27,42 @@ def has_headers(*headers: str) -> Column:
     return F.expr(" AND ".join(f"array_contains(headers, '{header}')" for header in headers))
 
 
-def with_row_groups(tables: DataFrame) -> DataFrame:
-    """Add ``row_groups``: per top row its Grouping cell and its working rows, which are its children or itself."""
-
+@built_once
+def _row_groups() -> Column:
     def group(top: Column) -> Column:
         is_parent = F.coalesce((top["d"] > 0) & (F.size(top["subrows"]) > 0), F.lit(False))
         members = F.when(is_parent, top["subrows"]["c"]).otherwise(F.array(top["c"]))
         grouping = cell_under(GROUPING, top["c"])
         return F.struct(is_parent.alias("is_child"), grouping.alias("parent_cell"), members.alias("members"))
 
-    return tables.withColumn("row_groups", F.transform("top_rows", group))
+    return F.transform("top_rows", group)
+
+
+def with_row_groups(tables: DataFrame) -> DataFrame:
+    """Add ``row_groups``: per top row its Grouping cell and its working rows, which are its children or itself."""
+    return tables.withColumn("row_groups", _row_groups())
+
+
+@built_once
+def _reading_parents() -> Steps:
+    return [{"parent_grouping": cell_value(F.col("parent_cell"))}, {"parent_date": date_within("parent_grouping")}]
 
 
-def working_rows(tables: DataFrame) -> DataFrame:
+def working_rows(tables: DataFrame, **per_row: str) -> DataFrame:
     """One row per working row of tables with ``row_groups``, numbered from 1 within its table.
 
+    ``per_row`` names further columns, each taken from a list that has one item per working row.
     A table without rows gives one row whose ``row_no`` is null.
     """
     rows = """flatten(transform(row_groups, top -> transform(
         top.members, cells -> struct(top.is_child AS is_child, top.parent_cell AS parent_cell, cells AS cells))))"""
-    others = [column for column in tables.columns if column not in ("top_rows", "row_groups")]
-    exploded = tables.selectExpr(*others, f"posexplode_outer({rows}) AS (position, row)")
-    return (
-        exploded.selectExpr(*others, "position + 1 AS row_no", "row.*")
-        .withColumn("parent_grouping", cell_value(F.col("parent_cell")))
-        .withColumn("parent_date", date_within("parent_grouping"))
-        .drop("parent_cell")
+    lists = ["row", *per_row.values()]
+    others = [column for column in tables.columns if column not in ("top_rows", "row_groups", *lists)]
+    exploded = tables.withColumn("row", F.expr(rows)).selectExpr(
+        *others, f"posexplode_outer(arrays_zip({', '.join(lists)})) AS (position, item)"
     )
+    items = (f"item.{source} AS {column}" for column, source in per_row.items())
+    return derive(exploded.selectExpr(*others, "position + 1 AS row_no", "item.row.*", *items), _reading_parents())
 
 
 def expand_rows(reports: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetfuel.functions.arrays import at_position, bind, first_position, first_where, text_array
 from fleetfuel.functions.identifiers import clean_plate, has_plate
+from fleetfuel.functions.reuse import built_once
 from fleetfuel.functions.text import first_match, single_spaced
 from fleetfuel.functions.times import DOTTED_DATE, parse_time
 from fleetfuel.operators.layout import keep
@@ -38,8 +39,10 @@ def _as_header(row: Column) -> Column:
     return bind(F.transform(row["cells"], single_spaced), positions)
 
 
-def _find_header(rows: Column) -> Column:
-    """The lowest of the top rows that names a plate column with a plate somewhere below it."""
+@built_once
+def _sheet_header() -> Column:
+    """The lowest of a sheet's top ``rows`` that names a plate column with a plate somewhere below it."""
+    rows = F.col("rows")
 
     def has_vehicles(header: Column) -> Column:
         return (header["plate"] > 0) & F.exists(
@@ -58,7 +61,7 @@ def read_rosters(files: DataFrame) -> DataFrame:
     sheets = (
         read_sheets(rosters)
         .where(F.col("sheet_name").isin(*ROSTER_SHEETS))
-        .withColumns({"header": _find_header(F.col("rows")), "roster_date": roster_date})
+        .withColumns({"header": _sheet_header(), "roster_date": roster_date})
     )
     rows = sheets.selectExpr("file_id", "file_name", "sheet_name", "roster_date", "header", "inline(rows)")
     cars = keep(rows, "row_no > header.row_no").selectExpr(

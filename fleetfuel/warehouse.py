@@ -51,13 +51,18 @@ class Snapshot:
     def read(self, table: Table) -> DataFrame:
         """The table's rows. One that was never written is empty but has its columns."""
         contents = self._contents(table)
-        own = self._scan(table, contents.folders)
         if contents.adopted is None:
-            return own
+            return self._scan(table, contents.folders)
         adopted = self.spark.read.schema(table.schema).parquet(contents.adopted)
         if contents.replaced:
             adopted = adopted.where(~F.col(table.partition).isin(contents.replaced))
-        return own.unionByName(adopted)
+        if not contents.folders:
+            return project(adopted, table.schema)
+        return self._scan(table, contents.folders).unionByName(adopted)
+
+    def has(self, table: Table) -> bool:
+        """Whether the table has any files."""
+        return self._contents(table) != _Contents()
 
     def folders(self, table: Table) -> list[str]:
         """The folders that hold the table's current files, for consumers outside Spark."""
