@@ -80,4 +80,4 @@ def case_folded(text: Column) -> Column:
     merge ı into i, so a noncharacter stands in for that letter.
     """
     protected = F.replace(F.lower(text), F.lit("ı"), F.lit("\ufdd1"))
-    return F.translate(F.lower(F.upper(protected)), "ёς", "еσ")
+    return F.lower(F.translate(F.upper(protected), "ЁΣ", "Еσ"))

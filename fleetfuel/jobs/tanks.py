@@ -19,6 +19,7 @@ from fleetfuel.operators.refills import (
     latest_reading_first,
     problems_among,
     read_refill_rows,
+    read_refills,
     refills_among,
     with_calendar,
 )
@@ -96,21 +97,26 @@ def load_tank_mart(
         tx.spark,
         lambda: upsert(tx, TANK_MART, stamped, REFILL_KEY, [*latest_reading_first(), F.desc("loaded_at")]),
         lambda: tx.store(
-            TANK_EXTRACTS, in_file_order(rows, "report_date", "report_id", "source_row_number"), _report_days(rows)
+            TANK_EXTRACTS, in_file_order(rows, "report_date", "report_id", then=["source_row_number"]), _report_days(rows)
         ),
     )
     return MartLoad(tx.read(TANK_MART), problems_among(rows))
 
 
 def export_ranking(
-    tx: Transaction, reports: DataFrame, units: DataFrame, settings: Settings = DEFAULTS, days: Collection[date] | None = None
+    tx: Transaction,
+    reports: DataFrame,
+    units: DataFrame,
+    settings: Settings = DEFAULTS,
+    days: Collection[date] | None = None,
+    table_index: int | None = None,
 ) -> DataFrame:
     """Replace the CSV files of ``days`` (by default all) by each report's refills, emptiest tank first."""
     reports = _of_days(reports, days)
-    refills = materialize(refills_among(read_refill_rows(choose_tables(reports, settings), settings)), "refills")
+    refills = materialize(read_refills(reports, settings, table_index), "refills")
     ranking = materialize(emptiest_first(resolve_owners(refills, reports, units, settings)), "ranking")
     lines = (
-        with_calendar(in_file_order(ranking, "report_date", "report_id", "rank_no"))
+        with_calendar(in_file_order(ranking, "report_date", "report_id", then=["rank_no"]))
         .withColumn("zoned_time", with_offset(F.col("event_datetime"), settings.time_zone))
         .withColumnsRenamed(RANKING_HEADERS)
     )

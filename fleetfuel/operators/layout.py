@@ -1,6 +1,8 @@
 """Control over where rows are placed and where a filter runs."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,10 +15,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, F.xxhash64(*keys)) if 0 < len(rows.inputFiles()) < cores else rows
 
 
-def in_file_order(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Sort rows for a partitioned write: few files per folder, and a large folder shared by many tasks."""
+def in_file_order(rows: DataFrame, *order: str, then: Sequence[str] = ()) -> DataFrame:
+    """Sort rows for a partitioned write: few files per folder, and a large folder shared by many tasks.
+
+    Rows that are equal in ``order`` stay in one file, where ``then`` sorts them.
+    """
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles()))
-    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order, *then)
 
 
 def keep(rows: DataFrame, condition: str) -> DataFrame:

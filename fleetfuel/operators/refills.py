@@ -147,9 +147,9 @@ def problems_among(rows: DataFrame) -> DataFrame:
     )
 
 
-def read_refills(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def read_refills(reports: DataFrame, settings: Settings = DEFAULTS, table_index: int | None = None) -> DataFrame:
     """The refills that the reports list, repeats included."""
-    return refills_among(read_refill_rows(choose_tables(reports, settings), settings))
+    return refills_among(read_refill_rows(choose_tables(reports, settings, table_index), settings))
 
 
 def latest_reading_first() -> list[Column]:

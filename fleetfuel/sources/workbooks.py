@@ -10,6 +10,7 @@ import re
 import sys
 import zipfile
 import zlib
+from contextlib import suppress
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from xml.etree import ElementTree
@@ -108,8 +109,10 @@ class _Workbook:
         if stored and kind == "s":
             return self._strings[int(stored)]
         if stored and kind == "n" and cell.get("s", "0") in self._date_styles:
-            seconds = (Decimal(stored) * 86400).to_integral_value(ROUND_HALF_UP)
-            return (self._epoch + timedelta(seconds=int(seconds))).isoformat(" ")
+            # A number beyond the calendar, such as a card number in a date column, stays as it is.
+            with suppress(ArithmeticError):
+                seconds = (Decimal(stored) * 86400).to_integral_value(ROUND_HALF_UP)
+                return (self._epoch + timedelta(seconds=int(seconds))).isoformat(" ")
         return stored
 
     def _rows(self, target: str) -> list[tuple[int, list]]:

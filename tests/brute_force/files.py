@@ -21,7 +21,7 @@ from tests.support import NOW
 
 
 def _extension(file):
-    return file["file_name"].lower().rpartition(".")[2]
+    return "".join(file["file_name"].lower().rsplit(".", 1)[1:])
 
 
 def _cell(cells, index):
@@ -79,7 +79,7 @@ def _delimiter(text):
     return max(";,\t|", key=re.sub('"[^"]*"', "", text).lstrip("\r\n").split("\n")[0].count)
 
 
-def _csv_rows(text, delimiter):
+def csv_rows(text, delimiter):
     return dict(enumerate(filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=delimiter)), 1))
 
 
@@ -101,10 +101,10 @@ def _rows(file):
         return sheets.get("items") if file["folder"] == "shell_export" else next(iter(sheets.values()), None)
     encoding, text = _decoded(file["content"])
     if file["folder"] == "shell_upload":
-        return _csv_rows(text, _delimiter(text))
+        return csv_rows(text, _delimiter(text))
     if encoding != "utf-8":
         return None
-    return _csv_rows(text, ",") if _extension(file) == "csv" else _json_rows(v.load_json(text))
+    return csv_rows(text, ",") if _extension(file) == "csv" else _json_rows(v.load_json(text))
 
 
 @cache
