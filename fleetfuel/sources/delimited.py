@@ -61,8 +61,8 @@ def csv_records(text: Column, delimiter: Column) -> Column:
         return F.replace(F.lit(template), F.lit(";"), delimiter)
 
     def unquoted(field: Column) -> Column:
-        inner = F.regexp_replace(field, f'^"({_QUOTED})"?', "$1")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        inner, rest = (F.regexp_extract(field, f'(?s)^"({_QUOTED})"?(.*)', group) for group in (1, 2))
+        return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
 
     def split_all(next_field: Column) -> Column:
         return F.transform(

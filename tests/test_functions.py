@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pyarrow as pa
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -14,7 +14,10 @@ from fleetfuel.sources.delimited import csv_records
 from tests.brute_force import files, tanks
 from tests.brute_force import values as v
 
-generated = settings(max_examples=3, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+# Each example is a batch of several hundred values and costs a Spark job, so failures are not shrunk.
+generated = settings(
+    max_examples=4, phases=[Phase.generate], deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 
 
 def many(*pieces):
