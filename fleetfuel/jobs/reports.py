@@ -119,7 +119,8 @@ def write_monthly_report(
 
     def details() -> DataFrame:
         newest = newest_events(in_months(tx.read(FUEL_EVENTS), months), DETAIL_ROWS, settings)
-        return tx.replace(REPORT_DETAILS, newest.sortWithinPartitions("year_month", "rank_no"), months)
+        one_file_each = newest.repartition("year_month").sortWithinPartitions("year_month", "rank_no")
+        return tx.replace(REPORT_DETAILS, one_file_each, months)
 
     (written_summary, written_alerts), written_details = concurrently(tx.spark, summary_and_alerts, details)
     return MonthlyReport(written_summary, written_details, written_alerts)

@@ -138,10 +138,10 @@ def valid_events(events: DataFrame) -> DataFrame:
 def new_events(batch: DataFrame, stored: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """The first event, in order of ``arrival``, of each key that is not stored yet in any month.
 
-    The stored keys are first narrowed to those of the batch. A regular batch is small enough for
-    Spark to broadcast its keys, and the stored table is then scanned but never shuffled.
+    The stored keys are first narrowed to those of the batch. If the batch is small enough for Spark to
+    broadcast its keys, the stored table is only scanned; otherwise its key column alone is shuffled.
     """
-    known = stored.select("event_key").join(batch.select("event_key"), "event_key", "left_semi").distinct()
+    known = stored.select("event_key").distinct().join(batch.select("event_key").distinct(), "event_key", "left_semi")
     return first_per_key(batch, ["event_key"], arrival).join(known, "event_key", "left_anti")
 
 

@@ -1,14 +1,14 @@
 """A mid-month forecast of each vehicle's litres for the whole month.
 
-Half a month holds only a few refuellings, so a vehicle's pace so far is a noisy guide. The model blends
-it with the vehicle's pace in other months and with what is usual in the fleet. The blend is fitted by
-weighted least squares on the complete months before; only its normal equations leave the cluster.
+Half a month holds only a few refuellings, so a vehicle's pace so far is a noisy guide. The model starts
+from its usual pace over all known months and learns, from the complete months of the whole fleet, how
+the rest of a month departs from that. Only the normal equations of this regression leave the cluster.
 """
 
 from datetime import datetime
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetfuel.functions.times import start_of_month
@@ -16,67 +16,75 @@ from fleetfuel.operators.usage import counted_events
 from fleetfuel.scratch import materialize
 from fleetfuel.settings import DEFAULTS, Settings
 
-# What predicts the litres per day in the rest of a month, and the weight of each if nothing has been learned.
-_FEATURES = {"pace": 1.0, "usual_pace": 0.0, "1": 0.0, "pace / fills": 0.0, "idle_days": 0.0}
-# How many examples those starting weights count for.
-_PRIOR_STRENGTH = 1.0
+# What corrects the usual pace: this month's departure from it, and a pull towards the fleet's average.
+# The pull grows only slowly, so it leaves a pool vehicle with thousands of refuellings alone.
+_FEATURES = ("pace - usual_pace", "1", "ln(1 + abs(usual_pace))")
+# No month counts for more than this multiple of the vehicle's median pace, so one burst is not a habit.
+_LARGEST_USUAL_FACTOR = 2
 
 
 def _vehicle_months(events: DataFrame, cutoff: datetime, settings: Settings) -> DataFrame:
     """Each vehicle's months up to the cutoff's, split at the same point of the month as the cutoff."""
     elapsed_days = (cutoff - start_of_month(cutoff)).total_seconds() / 86400
-    dated = (
-        counted_events(events, settings)
-        .withColumn("month", F.trunc(F.col("event_dt").cast("date"), "month"))
-        .where(F.col("month") <= cutoff.date())
-        .withColumn("day", F.expr("bigint(event_dt - CAST(month AS timestamp_ntz)) / 86400"))
-        .withColumn("early", F.col("day") < elapsed_days)
+    dated = counted_events(events, settings).selectExpr(
+        "plate",
+        "liters",
+        "trunc(date(event_dt), 'month') AS month",
+        f"bigint(event_dt - CAST(month AS timestamp_ntz)) / 86400 < {elapsed_days} AS early",
     )
     return (
-        dated.groupBy("plate", "month")
+        dated.where(F.col("month") <= cutoff.date())
+        .groupBy("plate", "month")
         .agg(
-            F.expr("count_if(early) AS fills"),
-            F.expr("sum(if(early, liters, 0)) AS liters_so_far"),
-            F.expr("max(if(early, day, NULL)) AS last_day"),
-            F.sum("liters").alias("liters"),
+            F.count_if("early").alias("early_fills"),
+            F.expr("double(sum(if(early, liters, 0))) AS liters_so_far"),
+            F.expr("double(sum(liters)) AS actual_liters"),
+        )
+        .selectExpr(
+            "*",
+            f"month < DATE '{start_of_month(cutoff).date()}' AS complete",
+            "double(day(last_day(month))) AS days",
+            f"double({elapsed_days}) AS elapsed_days",
+            "days - elapsed_days AS days_left",
+            "liters_so_far / elapsed_days AS pace",
         )
-        .withColumns({"elapsed_days": F.lit(elapsed_days), "complete": F.col("month") < start_of_month(cutoff).date()})
     )
 
 
-def _with_features(months: DataFrame) -> DataFrame:
-    """The months with an early refuelling, described without their own late litres or any of the open month's."""
-    vehicle = Window.partitionBy("plate")
-
-    def in_other_months(value: str) -> Column:
-        own = F.expr(f"if(complete, {value}, 0)")
-        return (F.sum(own).over(vehicle) - own).cast("double")
+def _with_usual_pace(months: DataFrame) -> DataFrame:
+    """Add litres per day over a month's own beginning and the vehicle's other complete months.
 
+    A month's later litres are what is to be predicted, so they never enter its own description.
+    """
+    complete_month = F.expr("if(complete, struct(actual_liters / days AS pace, days, month), NULL)")
+    weighted = f"period.days * least(period.pace, {_LARGEST_USUAL_FACTOR} * median_pace)"
     return (
-        months.selectExpr(
-            "*",
-            "day(last_day(month)) AS days",
-            "days - elapsed_days AS days_left",
-            "double(liters_so_far) / elapsed_days AS pace",
-            "elapsed_days - last_day AS idle_days",
+        months.withColumn("history", F.collect_list(complete_month).over(Window.partitionBy("plate")))
+        .where("early_fills > 0")
+        .selectExpr(
+            "* EXCEPT (history)",
+            """sort_array(array_append(
+                filter(history, other -> other.month != month), struct(pace, elapsed_days AS days, month)
+            )) AS periods""",
+            "(periods[(size(periods) - 1) div 2].pace + periods[size(periods) div 2].pace) / 2 AS median_pace",
         )
-        .withColumn(
-            "usual_pace",
-            (in_other_months("liters") + F.col("liters_so_far")) / (in_other_months("days") + F.col("elapsed_days")),
+        .selectExpr(
+            "* EXCEPT (periods, median_pace)",
+            f"""aggregate(periods, 0d, (liters, period) -> liters + {weighted})
+                / aggregate(periods, 0d, (total, period) -> total + period.days) AS usual_pace""",
         )
-        .where("fills > 0")
     )
 
 
 def _fit(examples: DataFrame) -> list[float]:
-    """Weights of the features. Errors grow with a vehicle's consumption, so heavy users count for less."""
-    terms = [*_FEATURES, "double(liters - liters_so_far) / days_left"]
+    """The features' weights, by ridge regression in which months far from the usual pace count for little."""
+    departure = "((actual_liters - liters_so_far) / days_left - usual_pace)"
+    trust = f"1 / (1 + abs(usual_pace) + pow({departure}, 2))"
     products = (
-        f"coalesce(sum(({row}) * ({column}) / (1 + abs(usual_pace))), 0)" for row in _FEATURES for column in terms
+        f"coalesce(sum(({row}) * ({column}) * {trust}), 0)" for row in _FEATURES for column in (*_FEATURES, departure)
     )
-    sums = np.reshape(examples.where("days_left > 0").selectExpr(*products).first(), (len(_FEATURES), len(terms)))
-    prior = _PRIOR_STRENGTH * np.array(list(_FEATURES.values()))
-    weights = np.linalg.solve(sums[:, :-1] + _PRIOR_STRENGTH * np.eye(len(_FEATURES)), sums[:, -1] + prior)
+    sums = np.reshape(examples.where("days_left > 0").selectExpr(*products).first(), (len(_FEATURES), -1))
+    weights = np.linalg.solve(sums[:, :-1] + np.eye(len(_FEATURES)), sums[:, -1])
     # Rounding hides the last bits, which vary with the order in which the tasks' sums arrive.
     return np.round(weights, 6).tolist()
 
@@ -89,14 +97,14 @@ def forecast_month(events: DataFrame, cutoff: datetime, settings: Settings = DEF
     """
     if cutoff == start_of_month(cutoff):
         raise ValueError("a forecast needs some part of the month to have passed")
-    examples = materialize(_with_features(_vehicle_months(events, cutoff, settings)), "forecast-examples")
+    examples = materialize(_with_usual_pace(_vehicle_months(events, cutoff, settings)), "forecast-examples")
     weights = _fit(examples.where("complete"))
-    late_pace = " + ".join(f"double({weight}) * ({feature})" for feature, weight in zip(_FEATURES, weights))
+    correction = " + ".join(f"double({weight}) * ({feature})" for feature, weight in zip(_FEATURES, weights))
     return examples.where("NOT complete").selectExpr(
         "plate",
-        "double(liters_so_far) AS liters_so_far",
-        "double(liters) AS actual_liters",
-        f"double(liters_so_far) + days_left * greatest({late_pace}, 0) AS predicted_liters",
+        "liters_so_far",
+        "actual_liters",
+        f"liters_so_far + days_left * greatest(usual_pace + {correction}, 0) AS predicted_liters",
     )
 
 

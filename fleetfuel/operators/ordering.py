@@ -9,6 +9,8 @@ from fleetfuel.scratch import materialize
 
 Order = Sequence[Column | str]
 
+_MOST_CONTENDERS_PER_TASK = 100_000
+
 
 def _ranked(rows: DataFrame, groups: Order, order: Order, limit: int, name: str) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
@@ -24,19 +26,6 @@ def first_per_key(rows: DataFrame, keys: Order, order: Order) -> DataFrame:
     return _ranked(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, limit: int) -> DataFrame:
-    """The first ``limit`` rows of each group, numbered from 1 as ``rank_no``. ``order`` must leave no ties.
-
-    For small limits Spark discards the other rows before the shuffle. For larger ones it does not,
-    so each group is first ranked in salted parts and only the leaders of these meet in one task.
-    """
-    conf = rows.sparkSession.conf
-    if limit > int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(int(conf.get("spark.sql.shuffle.partitions"))))
-        rows = _ranked(rows, [*groups, salt], order, limit, "_rank").drop("_rank")
-    return _ranked(rows, groups, order, limit, "rank_no")
-
-
 def in_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Sort the rows across the cluster and fix the result.
 
@@ -67,6 +56,20 @@ def numbered(rows: DataFrame, groups: Sequence[str], order: Order, name: str) ->
     return joined.withColumn(name, F.expr("place + offset")).drop("slice", "place", "offset")
 
 
+def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, limit: int) -> DataFrame:
+    """The first ``limit`` rows of each group, numbered from 1 as ``rank_no``. ``order`` must leave no ties.
+
+    For a small limit, each partition sends only its own leaders to the group's task. Where Spark would not
+    do that, or these would still be too many, the rows are numbered across the cluster instead.
+    """
+    conf = rows.sparkSession.conf
+    trimmed_early = limit <= int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if trimmed_early and limit * int(conf.get("spark.sql.shuffle.partitions")) <= _MOST_CONTENDERS_PER_TASK:
+        return _ranked(rows, groups, order, limit, "rank_no")
+    leaders = numbered(rows, groups, order, "rank_no").where(f"rank_no <= {limit}")
+    return leaders.withColumn("rank_no", F.expr("int(rank_no)"))
+
+
 def next_id(stored: DataFrame | None, id_column: str) -> Column:
     """Ids above all stored ones, if any, rising in the order of the rows that they are given to.
 
