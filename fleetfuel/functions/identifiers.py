@@ -11,12 +11,15 @@ def clean_plate(plate: Column | str) -> Column:
     compact = without(trimmed(F.upper(plate)), " -")
     # Two zeros are put in front. A province code keeps as many as it needs to have two digits,
     # and any other plate loses just those two again.
-    return or_empty(F.regexp_replace(F.concat(F.lit("00"), compact), "^(?:0+(?=[0-9]{2,}[A-Z])|00)", ""))
+    padded = F.regexp_replace(F.concat(F.lit("00"), compact), "^(?:0+(?=[0-9]{2,}[A-Z])|00)", "")
+    already_clean = F.rlike(plate, F.lit(r"^[0-9]{2}[A-Z][0-9A-Z]*\z"))
+    return F.when(already_clean, or_empty(plate)).otherwise(or_empty(padded))
 
 
 def has_plate(plate: Column | str) -> Column:
     """Whether the clean plate is not empty. Cheaper than cleaning, which a filter would do a second time."""
-    return F.btrim(trimmed(plate), F.lit(" -")) != ""
+    starts_with_digit = F.ascii(plate).between(ord("0"), ord("9"))
+    return starts_with_digit | (F.btrim(trimmed(plate), F.lit(" -")) != "")
 
 
 def loose_plate(plate: Column | str) -> Column:

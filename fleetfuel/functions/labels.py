@@ -40,7 +40,7 @@ NORMAL_LEVEL = "норма"
 HIGH_LEVEL = "высокий остаток"
 
 
-def look_up(text: Column, table: Mapping[str, str]) -> Column:
+def look_up(text: Column | str, table: Mapping[str, str]) -> Column:
     """The entry for the text in a small fixed table, or null."""
     return F.try_element_at(F.map_from_arrays(text_array(table), text_array(table.values())), text)
 
@@ -71,8 +71,10 @@ def archive_fuel_class(name: Column | str) -> Column:
 
 
 def brand_label(source: Column | str) -> Column:
-    """The provider's brand, also for older names of a source."""
-    return _by_words(folded_text(source), BRAND_WORDS, F.coalesce(safe_text(source), F.lit(UNKNOWN_LABEL)))
+    """The provider's brand. Only sources under older or unknown names need to be searched for it."""
+    current = look_up(source, {"shell_excel": "Shell", "petrol": "Petrol", "turpak": "Turpak"})
+    own_name = F.coalesce(safe_text(source), F.lit(UNKNOWN_LABEL))
+    return F.coalesce(current, _by_words(folded_text(source), BRAND_WORDS, own_name))
 
 
 def bucket_label(bucket: Column) -> Column:

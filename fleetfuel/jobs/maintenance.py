@@ -71,9 +71,8 @@ def repair_stored_plates(tx: Transaction) -> PlateRepair:
 def reset_alerts(tx: Transaction, month: str) -> dict[str, int]:
     """Forget a month's alerts, queued messages included, so that they fire again. Returns the rows deleted."""
     counted = (ALERT_LOG, ALERT_STATE)
-    counts = concurrently(tx.spark, *(in_months(tx.read(table), [month]).count for table in counted))
-    for table in (*counted, ALERT_OUTBOX):
-        tx.drop(table, [month])
-    deleted = {table.name: count for table, count in zip(counted, counts)}
+    counts = [in_months(tx.read(table), [month]).count for table in counted]
+    drops = [partial(tx.drop, table, [month]) for table in (*counted, ALERT_OUTBOX)]
+    deleted = {table.name: count for table, count in zip(counted, concurrently(tx.spark, *counts, *drops))}
     log.info("deleted from %s: %s", month, deleted)
     return deleted

@@ -101,13 +101,13 @@ def most_pressing_first() -> list[Column]:
     return [*map(F.desc, ("max_threshold_pct", "usage_pct", "consumed_liters")), F.asc("plate"), F.asc("limit_bucket")]
 
 
-def threshold_crossings(events: DataFrame, limits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """For each threshold that a bucket ever reached in a month, the first event with which it did.
+def _running_liters(events: DataFrame, limits: DataFrame, settings: Settings) -> DataFrame:
+    """Each counted event with its limits, its litres per bucket, and their ``running_`` sums in the month.
 
-    The running sums are taken over even slices of the sorted events, and the limits are joined to one
-    row per vehicle, month and slice. A pool vehicle's month is thus shared among many tasks.
+    The sums are taken over even slices of the sorted events, and the limits are joined to one row per
+    vehicle, month and slice. A pool vehicle's month is thus shared among many tasks.
     """
-    vehicle_month = ["year_month", "plate"]
+    vehicle_month = ["plate", "year_month"]
     shares = {
         "total_liters": "liters",
         "turpak_liters": "if(source = 'turpak', liters, NULL)",
@@ -116,35 +116,39 @@ def threshold_crossings(events: DataFrame, limits: DataFrame, settings: Settings
     counted = counted_events(events, settings).selectExpr(
         *vehicle_month, "event_dt", "ingest_seq", *(f"{share} AS {column}" for column, share in shares.items())
     )
-    sliced = in_slices(counted, ["plate", "year_month", "event_dt", "ingest_seq"])
+    sliced = in_slices(counted, [*vehicle_month, "event_dt", "ingest_seq"])
 
-    per_slice = sliced.groupBy(*vehicle_month, "slice").agg(*(F.sum(column).alias(column) for column in shares))
-    carried = per_slice.select(
-        *vehicle_month,
-        "slice",
-        *(carried_over(F.sum(column), vehicle_month).alias(f"carried_{column}") for column in shares),
-    )
-    so_far = (
-        Window.partitionBy(*vehicle_month, "slice")
-        .orderBy("place")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    part = [*vehicle_month, "slice"]
+    carried = (
+        sliced.groupBy(part)
+        .agg(*(F.sum(column).alias(column) for column in shares))
+        .select(*part, *(carried_over(F.sum(column), vehicle_month).alias(f"carried_{column}") for column in shares))
     )
-    running = sliced.join(attach_limits(carried, limits, settings), [*vehicle_month, "slice"]).withColumns(
+    so_far = Window.partitionBy(part).orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return sliced.join(attach_limits(carried, limits, settings), part).withColumns(
         {f"running_{column}": F.sum(column).over(so_far) + F.zeroifnull(f"carried_{column}") for column in shares}
     )
 
-    steps = (
-        _per_active_bucket(running, added="{liters}", consumed_liters="running_{liters}", limit_liters="{bucket}_limit_liters")
-        .where("added IS NOT NULL")
-        .withColumns(
-            {
-                "usage_pct": usage_pct("consumed_liters", "limit_liters"),
-                "usage_before": usage_pct("(consumed_liters - added)", "limit_liters"),
-            }
-        )
+
+def threshold_crossings(events: DataFrame, limits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each threshold that a bucket ever reached in a month, the first event with which it did."""
+    steps = _per_active_bucket(
+        _running_liters(events, limits, settings),
+        consumed_liters="running_{liters}",
+        consumed_before="running_{liters} - {liters}",
+        limit_liters="{bucket}_limit_liters",
+    )
+    # A rough test with a margin first spares most events the exact decimal divisions.
+    after, before = (f"try_divide(100 * double(consumed_{when}), double(limit_liters))" for when in ("liters", "before"))
+    near = steps.where(f"{after} > {min(settings.alert_thresholds) - 1} AND {before} < {max(settings.alert_thresholds) + 1}")
+    rated = near.withColumns(
+        {
+            "usage_pct": usage_pct("consumed_liters", "limit_liters"),
+            "usage_before": usage_pct("consumed_before", "limit_liters"),
+        }
     )
     crossed = _thresholds_where("usage_before < threshold AND threshold <= usage_pct", settings)
-    crossings = steps.selectExpr(
+    crossings = rated.selectExpr(
         *STATE_KEY,
         f"explode({crossed}) AS threshold_pct",
         "ingest_seq",

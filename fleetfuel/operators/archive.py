@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from fleetfuel.functions.identifiers import clean_plate, has_plate
 from fleetfuel.functions.labels import archive_fuel_class
 from fleetfuel.functions.numbers import DISTANCE, LITERS, MONEY, PRICE, archive_number
-from fleetfuel.functions.text import safe_text
+from fleetfuel.functions.reuse import Steps, built_once, derive
+from fleetfuel.functions.text import filled, safe_text
 from fleetfuel.functions.times import parse_time, year_month
-from fleetfuel.operators.ordering import first_per_key
+from fleetfuel.operators.ordering import first_per_key, numbered
 from fleetfuel.operators.usage import in_scope
 from fleetfuel.settings import DEFAULTS, Settings
-from fleetfuel.tables import EVENT_FIELDS, TURPAK_SALES, project
+from fleetfuel.sources.field_names import TURPAK_OPTIONAL, TURPAK_RAW
+from fleetfuel.tables import EVENT_FIELDS, project
 
 ARCHIVE_SOURCE = "turpak_full"
 # The pumps write their times without a zone, at this offset all year.
@@ -42,42 +44,40 @@ def archive_time() -> Column:
     return F.coalesce(stated_time(), F.col("load_date").cast("timestamp_ntz"))
 
 
-def parse_pump_sales(sales: DataFrame) -> DataFrame:
-    """Every keyed pump sale in the archive's columns. Text is only trimmed, and what is missing stays null."""
-    liters, price = archive_number("volume", LITERS), archive_number("unit_price", PRICE)
+@built_once
+def _parsing() -> Steps:
     # Both factors keep ten decimals, so that their product is rounded only once.
     cost = archive_number("volume", "decimal(19,10)") * archive_number("unit_price", "decimal(18,10)")
     texts = {
         "external_id": "sale_id",
         "plate": "license_plate_nr",
         "fuel_type_raw": "product_name",
-        "station_code": "station_code",
+        "station_name": F.coalesce(filled("station_name"), "station_code"),
+        "receipt_no": F.coalesce(filled("receipt_no"), "sale_id"),
         "card_no": "id_unit_code",
-        "group_name": "group_name",
         "department_code": "fleet_code",
+        **{column: column for column in ("station_code", "station_city", "card_type", "group_name", "sale_type")},
     }
-    raw_fields = [column for column in TURPAK_SALES.columns if column not in ("ingest_seq", "load_date")]
-    parsed = sales.select(
-        "ingest_seq",
-        "load_date",
-        "event_key",
-        archive_time().alias("event_dt"),
-        *(safe_text(raw).alias(column) for column, raw in texts.items()),
-        archive_fuel_class("product_name").alias("fuel_type_norm"),
-        liters.alias("liters"),
-        price.alias("unit_price_try"),
-        F.coalesce(archive_number("total", MONEY), cost.try_cast(MONEY)).alias("amount_try"),
-        archive_number("odo_meter", DISTANCE).alias("odometer"),
-        F.to_json(F.struct(*raw_fields), {"ignoreNullFields": "false"}).alias("raw_payload"),
-    )
-    return parsed.withColumn("year_month", year_month(F.col("event_dt"))).selectExpr(
-        "*",
-        f"'{ARCHIVE_SOURCE}' AS source",
-        "station_code AS station_name",
-        "external_id AS receipt_no",
-        f"CAST(NULL AS {MONEY}) AS discount_try",
-        *(f"string(NULL) AS {column}" for column in ("station_city", "card_type", "sale_type")),
-    )
+    parsed = {
+        "source": F.lit(ARCHIVE_SOURCE),
+        "event_dt": archive_time(),
+        "fuel_type_norm": archive_fuel_class("product_name"),
+        "liters": archive_number("volume", LITERS),
+        "unit_price_try": archive_number("unit_price", PRICE),
+        "amount_try": F.coalesce(archive_number("total", MONEY), cost.try_cast(MONEY)),
+        "discount_try": archive_number("discount_try", MONEY),
+        "odometer": archive_number("odo_meter", DISTANCE),
+        **{column: safe_text(raw) for column, raw in texts.items()},
+    }
+    return [parsed, {"year_month": year_month(F.col("event_dt"))}]
+
+
+def parse_pump_sales(sales: DataFrame) -> DataFrame:
+    """Add the archive's columns to keyed pump sales. Text is only trimmed, and what is missing stays null."""
+    sent = [column for column in (*TURPAK_RAW, *TURPAK_OPTIONAL) if column in sales.columns]
+    absent = (f"string(NULL) AS {column}" for column in TURPAK_OPTIONAL if column not in sent)
+    payload = f"to_json(struct({', '.join(sent)}), map('ignoreNullFields', 'false')) AS raw_payload"
+    return derive(sales.selectExpr("*", *absent, payload), _parsing())
 
 
 def build_archive(sales: DataFrame) -> DataFrame:
@@ -107,13 +107,12 @@ def daily_totals(refuellings: DataFrame) -> DataFrame:
     return totals.withColumn("month_to_date_liters", F.sum("liters").over(month_so_far))
 
 
-def monthly_group_totals(archive: DataFrame) -> DataFrame:
-    """Operations and litres per month and vehicle group, ranked by litres within the month."""
-    totals = archive.groupBy("year_month", F.coalesce("group_name", F.lit(NO_GROUP)).alias("group_name")).agg(
+def totals_by_group(archive: DataFrame, *periods: str) -> DataFrame:
+    """Operations and litres per vehicle group, in all or per ``periods``, and each group's rank by litres."""
+    totals = archive.groupBy(*periods, F.coalesce("group_name", F.lit(NO_GROUP)).alias("group_name")).agg(
         F.count("*").alias("operations"), F.expr("round(coalesce(sum(liters), 0), 2) AS liters")
     )
-    ranking = Window.partitionBy("year_month").orderBy(F.desc("liters"), "group_name")
-    return totals.withColumn("rank_no", F.row_number().over(ranking))
+    return numbered(totals, periods, [F.desc("liters"), "group_name"], "rank_no")
 
 
 def daily_load_totals(sales: DataFrame, first_day: date, last_day: date) -> DataFrame:

@@ -32,6 +32,7 @@ from fleetfuel.sources.field_names import (
     PETROL_INVOICE_TOTAL,
     SHELL_XML,
     TURPAK_API,
+    TURPAK_OPTIONAL,
     TURPAK_RAW,
 )
 from fleetfuel.sources.payloads import read_petrol_responses, read_turpak_responses
@@ -145,7 +146,8 @@ def raw_pump_sales(responses: DataFrame) -> DataFrame:
     """Turpak's responses as raw pump sales for the archive. Each field takes the first of its names that is filled."""
     decoded = derive(read_turpak_responses(responses), _sales_as_text())
     sales = _one_row_per_sale(decoded, "to_json(sale)", "load_date").where("sale_no > 0")
-    fields = (f"{_first_filled_member(names)} AS {column}" for column, names in TURPAK_RAW.items())
+    aliases = TURPAK_RAW | TURPAK_OPTIONAL
+    fields = (f"{_first_filled_member(names)} AS {column}" for column, names in aliases.items())
     return sales.selectExpr("response_id", "sale_no", "load_date", *fields)
 
 

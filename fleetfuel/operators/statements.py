@@ -31,35 +31,32 @@ def _newest_first() -> list[Column]:
     return [F.desc("event_dt"), F.desc("ingest_seq")]
 
 
-def statement_entries(events: DataFrame) -> DataFrame:
-    """The refuellings of all vehicles, of any group, without repeated Shell rows and tidied for display."""
-    return without_copies(events.where(has_plate("plate")), fingerprint_rule()).select(
-        "ingest_seq",
-        "year_month",
-        clean_plate("plate").alias("plate"),
-        "event_dt",
-        brand_label("source").alias("source_label"),
-        "liters",
-        "amount_try",
-        identifier("card_no").alias("card_no"),
-        *(safe_text(column).alias(column) for column in ("station_name", "fuel_type_raw", "receipt_no")),
-    )
+def _statement_entries(events: DataFrame) -> DataFrame:
+    """The refuellings of all vehicles, of any group, under their clean plates and without repeated Shell rows."""
+    return without_copies(events.where(has_plate("plate")).withColumn("plate", clean_plate("plate")), fingerprint_rule())
 
 
-def statement_lines(entries: DataFrame) -> DataFrame:
-    """Number each vehicle's entries of a month from the newest, as ``line_no``."""
-    return numbered(entries, ["plate", "year_month"], _newest_first(), "line_no")
+def statement_lines(events: DataFrame) -> DataFrame:
+    """Each vehicle's refuellings of a month, tidied for display and numbered from the newest as ``line_no``."""
+    texts = ("station_name", "fuel_type_raw", "receipt_no")
+    entries = _statement_entries(events).select(
+        "ingest_seq", "year_month", "plate", "event_dt", "source", "liters", "amount_try", "card_no", *texts
+    )
+    tidied = {column: safe_text(column) for column in texts}
+    tidied |= {"source_label": brand_label("source"), "card_no": identifier("card_no")}
+    return numbered(entries, ["plate", "year_month"], _newest_first(), "line_no").withColumns(tidied)
 
 
-def statement_totals(entries: DataFrame) -> DataFrame:
+def statement_totals(events: DataFrame) -> DataFrame:
     """Operations, litres, money and litres per card brand of each vehicle's monthly statement."""
     totals = [
         "count(*) AS operations",
         "sum(liters) AS total_liters",
         "sum(amount_try) AS total_amount_try",
-        "sum(if(source_label = 'Shell', liters, 0)) AS shell_liters",
-        "sum(if(source_label = 'Petrol', liters, 0)) AS petrol_liters",
+        "sum(if(brand = 'Shell', liters, 0)) AS shell_liters",
+        "sum(if(brand = 'Petrol', liters, 0)) AS petrol_liters",
     ]
+    entries = _statement_entries(events).withColumn("brand", brand_label("source"))
     return entries.groupBy("year_month", "plate").agg(*map(F.expr, totals))
 
 

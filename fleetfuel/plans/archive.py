@@ -59,7 +59,7 @@ def three_source_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's operations and litres per month and vehicle group."""
     return project(
-        archive.monthly_group_totals(_archive(spark, data_dir)),
+        archive.totals_by_group(_archive(spark, data_dir), "year_month"),
         "year_month string, group_name string, rank_no int, operations bigint, liters double",
     )
 

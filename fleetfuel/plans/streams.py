@@ -1,11 +1,11 @@
-"""The streaming jobs, each fed with one of the folder's tables in several deliveries and restarted between them."""
+"""The streaming jobs, each fed with one of the folder's tables in several deliveries."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetfuel.plans.folder import SNAPSHOT_TIME, adopt_tables, read, scratch_warehouse
+from fleetfuel.plans.folder import SNAPSHOT_TIME, adopt_tables, location, scratch_warehouse
 from fleetfuel.plans.maintenance import SALE_COLUMNS
 from fleetfuel.scratch import scratch_folder
 from fleetfuel.streaming import loads, usage
@@ -35,19 +35,21 @@ def _replayed(
     source: Table,
     deliveries: int,
     *stored: Table,
+    in_order: bool = False,
 ) -> Warehouse:
     """A scratch warehouse that began with the folder's ``stored`` tables and has consumed all of ``source``."""
     warehouse = scratch_warehouse(spark)
     with warehouse.transaction(SNAPSHOT_TIME) as tx:
         adopt_tables(tx, data_dir, *stored)
     sink = Sink(warehouse, scratch_folder(spark, "stream"), clock=lambda: SNAPSHOT_TIME)
-    replay(read(spark, data_dir, source), source, lambda stream: job(stream, sink), deliveries)
+    replay(spark, source, location(data_dir, source), lambda stream: job(stream, sink), deliveries, in_order)
     return warehouse
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Stream the responses into the event table; returns the events that were added, each with its response."""
-    warehouse = _replayed(spark, data_dir, loads.ingest_responses, API_RESPONSES, deliveries, FUEL_EVENTS)
+    job = loads.ingest_responses
+    warehouse = _replayed(spark, data_dir, job, API_RESPONSES, deliveries, FUEL_EVENTS, in_order=True)
     events = warehouse.read(FUEL_EVENTS.with_notes("response_id bigint"))
     return project(
         events.where("response_id IS NOT NULL"),

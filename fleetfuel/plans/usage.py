@@ -141,9 +141,9 @@ def vehicle_detail(
     spark: SparkSession, data_dir: str, months: Collection[str] | None = None, plate: str | None = None
 ) -> DataFrame:
     """Every vehicle's monthly statement, newest line first, optionally of some ``months`` or one ``plate``."""
-    entries = statements.statement_entries(slice_events(read(spark, data_dir, FUEL_EVENTS), months, plate))
+    events = slice_events(read(spark, data_dir, FUEL_EVENTS), months, plate)
     return project(
-        statements.statement_lines(entries),
+        statements.statement_lines(events),
         """ingest_seq bigint, year_month string, plate string, line_no bigint, event_dt timestamp_ntz,
         source_label string, station_name string, liters decimal(12,3), amount_try decimal(14,2), card_no string,
         fuel_type_raw string, receipt_no string""",
@@ -154,9 +154,9 @@ def vehicle_detail_totals(
     spark: SparkSession, data_dir: str, months: Collection[str] | None = None, plate: str | None = None
 ) -> DataFrame:
     """The totals of those statements."""
-    entries = statements.statement_entries(slice_events(read(spark, data_dir, FUEL_EVENTS), months, plate))
+    events = slice_events(read(spark, data_dir, FUEL_EVENTS), months, plate)
     return project(
-        statements.statement_totals(entries),
+        statements.statement_totals(events),
         """year_month string, plate string, operations bigint, total_liters double, total_amount_try double,
         shell_liters double, petrol_liters double""",
     )

@@ -164,3 +164,12 @@ TURPAK_RAW = {
     "group_code": ("groupCode",),
     "group_name": ("groupName", "group_name"),
 }
+# Fields that only some API versions send, by archive column.
+TURPAK_OPTIONAL = {
+    "discount_try": ("discount", "discountAmount", "discount_try"),
+    "station_name": ("stationName", "station_name", "station"),
+    "station_city": ("stationCity", "city", "station_city"),
+    "receipt_no": ("receiptNo", "receipt_no", "fisNo", "documentNo"),
+    "card_type": ("cardType", "card_type"),
+    "sale_type": ("saleType", "sale_type"),
+}

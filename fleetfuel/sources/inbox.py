@@ -4,7 +4,8 @@ A file is decoded inside its own row. Its header is therefore known before its r
 and no step has to regroup rows by file.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,14 +156,14 @@ def sheet_rows(sheets: DataFrame) -> DataFrame:
     return sheets.selectExpr("file_id", "sheet_no", "sheet_name", "inline(rows)")
 
 
-def newest_exports(files: DataFrame, explicit: DataFrame | None = None) -> DataFrame:
-    """The most recently modified export of each card provider. ``explicit`` files take their folder's place.
+def newest_exports(files: DataFrame, explicit_paths: Mapping[str, str] | None = None) -> DataFrame:
+    """The most recently modified export of each card provider, unless its folder is given an explicit path.
 
     The choice reads names and times only. Its result, at most two ids, becomes a filter that lets
     the scan skip the contents of the other files.
     """
-    newest = files.where(IS_EXPORT).groupBy("folder").agg(F.expr("max_by(file_id, (modified_at, file_id)) AS file_id"))
-    if explicit is not None:
-        newest = newest.join(explicit.select("folder"), "folder", "left_anti")
-    chosen = files.where(F.col("file_id").isin([row.file_id for row in newest.collect()]))
-    return chosen if explicit is None else chosen.unionByName(explicit)
+    explicit_paths = explicit_paths or {}
+    newest = files.where(IS_EXPORT).groupBy("folder").agg(F.expr("max_by(file_id, (modified_at, file_id))"))
+    ids = [file_id for folder, file_id in newest.collect() if folder not in explicit_paths]
+    named = (land_files(files.sparkSession, path, folder) for folder, path in explicit_paths.items())
+    return reduce(DataFrame.unionByName, named, files.where(F.col("file_id").isin(ids)))

@@ -1,5 +1,6 @@
 """Streams of Parquet deliveries, and the loop that commits each micro-batch to the warehouse."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetfuel.filesystem import SharedPath
+from fleetfuel.operators.layout import in_file_order
 from fleetfuel.scratch import scratch_folder, scratch_scope
 from fleetfuel.settings import DEFAULTS
 from fleetfuel.tables import Table
@@ -49,17 +51,31 @@ def read_deliveries(spark: SparkSession, table: Table, path: str, max_files: int
     return spark.readStream.schema(table.schema).options(**options).parquet(path)
 
 
-def replay(rows: DataFrame, table: Table, start: Callable[[DataFrame], StreamingQuery], deliveries: int = 3) -> None:
-    """Feed stored rows to a streaming job in several deliveries, in the order of the table's first column.
+def replay(
+    spark: SparkSession,
+    table: Table,
+    path: str,
+    start: Callable[[DataFrame], StreamingQuery],
+    deliveries: int,
+    in_order: bool = False,
+) -> None:
+    """Feed a stored dataset to a streaming job in several deliveries, to build its tables and state from history.
 
-    This rebuilds a stream's tables and state from history. The job is started for each delivery and
-    stops after it, so every delivery but the first resumes from the checkpoint.
+    A dataset with enough files is streamed as it lies. Otherwise, or if the job needs its rows ``in_order``,
+    it is cut into ranges of its first column; the job is then started anew for each and resumes from its checkpoint.
     """
-    spark, arrival = rows.sparkSession, table.columns[0]
+    rows, arrival = spark.read.schema(table.schema).parquet(path), table.columns[0]
+    files = len(rows.inputFiles())
+    if files >= max(deliveries, 2) and not in_order:
+        reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / deliveries))
+        start(reader.parquet(path)).awaitTermination()
+        return
+
     folder = scratch_folder(spark, "replay")
     cuts = rows.approxQuantile(arrival, [part / deliveries for part in range(1, deliveries)], 0.01)
     delivery = F.expr(" + ".join(["0", *(f"int(double({arrival}) > {cut})" for cut in cuts)]))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/held")
+    cut_up = in_file_order(rows.withColumn("delivery", delivery), "delivery", arrival)
+    cut_up.write.partitionBy("delivery").parquet(f"{folder}/held")
 
     SharedPath(spark, f"{folder}/landed").make_folder()
     stream = read_deliveries(spark, table, f"{folder}/landed")

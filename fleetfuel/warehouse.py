@@ -116,9 +116,15 @@ class Transaction(Snapshot):
         """Like ``replace``, but without listing the new files in order to return them."""
         self._switch(table, partitions, self._write(table, rows))
 
-    def drop(self, table: Table, partitions: Collection | None = None) -> None:
-        """Take ``partitions`` (by default all) out of the table."""
+    def drop(self, table: Table, partitions: Collection) -> None:
+        """Take ``partitions`` out, so that none of the table's current files holds a row of theirs.
+
+        The table's own folders are simply left out of the commit. An adopted dataset mixes partitions
+        in its files, so the rest of it is written anew.
+        """
         self._switch(table, partitions, [])
+        if self._contents(table).adopted:
+            self.store(table, self.read(table))
 
     def publish(self) -> None:
         draft = SharedPath(self.spark, f"{self._root}/_commits/{uuid.uuid4().hex}.draft")

@@ -156,8 +156,14 @@ def scan_tabular(sample):
     ]
 
 
-def unreadable_files(sample):
-    return [table for folder in FOLDER_FORMATS for table in tables(sample, folder) if table["error"]]
+def refused_files(sample):
+    def error(table):
+        roles = _roles(table)
+        incomplete = table["folder"] == "shell_upload" and "none" in (roles["plate"][0], roles["liters"][0])
+        return table["error"] or ("missing_columns" if incomplete and table["records"] else None)
+
+    every_file = [table for folder in FOLDER_FORMATS for table in tables(sample, folder)]
+    return [table | {"error": error(table)} for table in every_file if error(table)]
 
 
 def _newest(sample, folder, until=datetime.max):
@@ -295,10 +301,9 @@ def shell_upload_import(sample):
     dropped = [row for row in imported if row["ingest_seq"] not in kept]
     valid, new, removed = (Counter(row["file_id"] for row in rows) for rows in (events, imported, dropped))
 
-    outcomes = []
+    refused_ids, outcomes = {table["file_id"] for table in refused_files(sample)}, []
     for table in tables(sample, "shell_upload"):
-        file_id, roles = table["file_id"], _roles(table)
-        refused = table["error"] or (table["records"] and "none" in (roles["plate"][0], roles["liters"][0]))
+        file_id, refused = table["file_id"], table["file_id"] in refused_ids
         counts = {
             "status": "error" if refused else "ok" if new[file_id] else "warning",
             "imported_rows": new[file_id],

@@ -21,12 +21,13 @@ def test_files_of_a_folder_are_numbered_by_age_and_dated_in_the_fleets_zone(spar
     ]
 
 
-def test_an_explicit_export_takes_the_place_of_its_folders_newest(spark):
+def test_an_explicit_export_takes_the_place_of_its_folders_newest(spark, tmp_path):
     files = frame(
         spark, INBOX_FILES, inbox_file("petrol_export", "new.csv", "a\n1"), inbox_file("shell_export", "new.xlsx", "")
     )
-    explicit = frame(spark, INBOX_FILES, inbox_file("petrol_export", "old.csv", "a\n2", "2020-01-01"))
-    chosen = inbox.newest_exports(files, explicit)
+    (tmp_path / "old.csv").write_text("a\n2")
+    os.utime(tmp_path / "old.csv", (0, 0))
+    chosen = inbox.newest_exports(files, {"petrol_export": str(tmp_path / "old.csv")})
     assert values(chosen, "file_name") == ["new.xlsx", "old.csv"]
     assert values(inbox.record_cells(inbox.read_tables(chosen, inbox.PETROL_EXPORT)), "cell_text") == ["2"]
 

@@ -58,7 +58,7 @@ def test_a_snapshot_stays_readable_after_later_commits(spark, warehouse):
         tx.append(PLAIN, notes(spark, old="2026-01"))
     snapshot = warehouse.snapshot()
     with warehouse.transaction(NOW) as tx:
-        tx.drop(PLAIN)
+        tx.replace(PLAIN, notes(spark, new="2026-01"))
     assert values(snapshot.read(PLAIN), "note") == ["old"]
 
 
