@@ -6,15 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fleetfuel.functions.arrays import bind, first_where, text_array
-from fleetfuel.functions.documents import (
-    JSON_NUMBER,
-    JSON_STRING,
-    json_text,
-    list_at,
-    object_at,
-    parse_json,
-    text_at,
-)
+from fleetfuel.functions.documents import JSON_NUMBER, JSON_STRING, json_text, list_at, object_at, parse_json, text_at
 from fleetfuel.functions.text import case_folded, first_match, or_empty, trimmed
 from fleetfuel.functions.times import CLOCK_TIME, DOTTED_DATE, parse_time
 

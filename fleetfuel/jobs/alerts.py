@@ -15,23 +15,30 @@ from fleetfuel.warehouse import Transaction
 
 
 def dispatch_alerts(
-    tx: Transaction, summary: DataFrame, settings: Settings = DEFAULTS, receipts: DataFrame | None = None
+    tx: Transaction,
+    summary: DataFrame,
+    settings: Settings = DEFAULTS,
+    months: Collection[str] | None = None,
+    receipts: DataFrame | None = None,
 ) -> DataFrame:
-    """Queue a message for each alert that is newly due, log what counts as sent, and return the new messages.
+    """Queue the alerts that are newly due in ``months`` (by default all), log what was sent and return the new ones.
 
     Whatever delivers the outbox reports the keys of delivered alerts as ``receipts``. An alert without
     a receipt stays in the outbox, unlogged, until a later run finds one. Without ``receipts``, delivery
     is taken to be off and everything is logged at once.
     """
-    log = tx.read(ALERT_LOG)
-    fresh = not_yet_in(not_yet_in(due_alerts(summary, settings), log), tx.read(ALERT_OUTBOX))
-    queued = tx.append(ALERT_OUTBOX, fresh.withColumns({"message": alert_message(), "queued_at": moment(tx.as_of)}))
-
-    sent = not_yet_in(tx.read(ALERT_OUTBOX), log)
-    if receipts is not None:
-        sent = sent.join(receipts, ALERT_KEY, "left_semi")
-    entries = sent.withColumns({"log_id": new_ids(tx, ALERT_LOG), "sent_at": moment(tx.as_of)})
-    tx.store(ALERT_LOG, entries, partitions=())
+    due = due_alerts(in_months(summary, months), settings)
+    for known in (ALERT_LOG, ALERT_OUTBOX):
+        due = not_yet_in(due, in_months(tx.read(known), months))
+    messages = due.withColumns({"message": alert_message(), "queued_at": moment(tx.as_of)})
+    queued = tx.append(ALERT_OUTBOX, messages).read()
+
+    outbox = tx.read(ALERT_OUTBOX)
+    if receipts is None:
+        sent = not_yet_in(in_months(outbox, months), in_months(tx.read(ALERT_LOG), months))
+    else:
+        sent = not_yet_in(outbox.join(receipts, ALERT_KEY, "left_semi"), tx.read(ALERT_LOG))
+    tx.append(ALERT_LOG, sent.withColumns({"log_id": new_ids(tx, ALERT_LOG), "sent_at": moment(tx.as_of)}))
     return queued
 
 
@@ -42,4 +49,4 @@ def refresh_alerts(
     state = in_months(tx.read(ALERT_STATE), months)
     active = next_alert_state(in_months(summary, months), state, tx.as_of, settings)
     identified = active.withColumn("state_id", F.coalesce("state_id", new_ids(tx, ALERT_STATE)))
-    return tx.replace(ALERT_STATE, identified, months)
+    return tx.replace(ALERT_STATE, identified, months).read()

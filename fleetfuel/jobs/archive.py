@@ -15,7 +15,7 @@ from fleetfuel.operators.archive import (
     with_sale_keys,
 )
 from fleetfuel.operators.feeds import raw_pump_sales
-from fleetfuel.operators.layout import in_file_order
+from fleetfuel.scaling.placement import in_file_order
 from fleetfuel.scratch import materialize
 from fleetfuel.session import concurrently
 from fleetfuel.tables import EVENT_FIELDS, PUMP_ARCHIVE, Table
@@ -53,7 +53,11 @@ def days_of_period(today: date, first_day: date | None = None, last_day: date |
 
 
 def backfill_archive(
-    tx: Transaction, sales: DataFrame, first_day: date | None = None, last_day: date | None = None, dry_run: bool = False
+    tx: Transaction,
+    sales: DataFrame,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    dry_run: bool = False,
 ) -> DataFrame:
     """Extract and archive the raw sales of a period of load days, and return each day's litres per group.
 
@@ -63,7 +67,7 @@ def backfill_archive(
     in_period = sales.where(F.col("load_date").between(days[0], days[-1]))
     parsed = parse_pump_sales(with_sale_keys(in_file_order(in_period, "load_date", "ingest_seq")))
 
-    steps = [lambda: tx.store(PUMP_EXTRACTS, parsed.withColumn("raw_payload", F.parse_json("raw_payload")), days)]
+    steps = [lambda: tx.replace(PUMP_EXTRACTS, parsed.withColumn("raw_payload", F.parse_json("raw_payload")), days)]
     if not dry_run:
         steps.append(lambda: load_archive(tx, in_period))
     concurrently(tx.spark, *steps)

@@ -47,10 +47,13 @@ def run_cycle(
     months = None if all_months else {month_of(tx.as_of), *distinct_months(added)}
 
     tidy = without_copies(without_pump_money(in_months(tx.read(FUEL_EVENTS), months)), natural_key_rule())
-    tx.store(FUEL_EVENTS, tidy, months)
-    usage = tx.replace(MONTHLY_USAGE, stored_summary(tx, settings, months), months)
+    tx.replace(FUEL_EVENTS, tidy, months)
+    usage = tx.replace(MONTHLY_USAGE, stored_summary(tx, settings, months), months).read()
 
-    steps = [lambda: dispatch_alerts(tx, usage, settings, receipts), lambda: refresh_alerts(tx, usage, settings, months)]
+    steps = [
+        lambda: dispatch_alerts(tx, usage, settings, months, receipts),
+        lambda: refresh_alerts(tx, usage, settings, months),
+    ]
     if report:
         steps.append(lambda: write_monthly_report(tx, usage, settings, months))
     queued, *_ = concurrently(tx.spark, *steps)

@@ -44,12 +44,12 @@ def load_limit_lists(tx: Transaction, files: DataFrame) -> Rewrite:
 
 def migrate_limits(tx: Transaction, legacy: DataFrame) -> Rewrite:
     """Write a limit table of any age as today's; counts the rows whose combined limit was ``backfilled``."""
-    migrated = migrate_legacy_limits(legacy)
-    return rewrite(tx, VEHICLE_LIMITS, migrated, notes="backfilled boolean", backfilled="count_if(backfilled)")
+    table = VEHICLE_LIMITS.with_notes("backfilled boolean")
+    return rewrite(tx, table, migrate_legacy_limits(legacy), backfilled="count_if(backfilled)")
 
 
 def merge_comment_edits(tx: Transaction, edits: DataFrame) -> CommentMerge:
     """Merge edits that are later than the stored comments into them."""
     checked = materialize(check_comment_edits(edits), "comment-edits")
-    comments = tx.replace(VEHICLE_COMMENTS, apply_comment_edits(tx.read(VEHICLE_COMMENTS), checked))
+    comments = tx.replace(VEHICLE_COMMENTS, apply_comment_edits(tx.read(VEHICLE_COMMENTS), checked)).read()
     return CommentMerge(comments, checked.where("reject_reason IS NOT NULL"))

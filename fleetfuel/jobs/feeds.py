@@ -33,7 +33,10 @@ def decode_once(responses: DataFrame, feeds: Collection[str] = LOADED_FEEDS) ->
 
 
 def sync_feeds(
-    tx: Transaction, responses: DataFrame, feeds: Collection[str] = LOADED_FEEDS, fallback_files: DataFrame | None = None
+    tx: Transaction,
+    responses: DataFrame,
+    feeds: Collection[str] = LOADED_FEEDS,
+    fallback_files: DataFrame | None = None,
 ) -> DataFrame:
     """Append the feeds' new events, record one run per source and return the events that were added.
 
@@ -51,13 +54,13 @@ def load_unseen_responses(tx: Transaction, responses: DataFrame) -> DataFrame:
     unseen = responses.join(tx.read(RESPONSE_RUNS), "response_id", "left_anti")
     sales = decode_once(unseen)
     added = append_new_events(tx, valid_events(sales), RESPONSE_ORDER)
-    return tx.append(RESPONSE_RUNS, with_run_times(tx, response_outcomes(unseen, sales, added)))
+    return tx.append(RESPONSE_RUNS, with_run_times(tx, response_outcomes(unseen, sales, added))).read()
 
 
 def quarantine_rejects(tx: Transaction, responses: DataFrame) -> DataFrame:
     """Keep failed responses and invalid sales, with their raw text, for inspection. Returns those not kept before."""
     unseen = responses.join(tx.read(SALE_QUARANTINE).select("response_id").distinct(), "response_id", "left_anti")
-    return tx.append(SALE_QUARANTINE, rejected(feed_events(unseen)))
+    return tx.append(SALE_QUARANTINE, rejected(feed_events(unseen))).read()
 
 
 def catch_up_petrol(tx: Transaction, responses: DataFrame, start: datetime, end: datetime) -> DataFrame:

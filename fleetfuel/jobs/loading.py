@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetfuel.functions.times import moment
 from fleetfuel.operators.events import distinct_months, in_months, new_events
-from fleetfuel.operators.ordering import Order, first_per_key, next_id
+from fleetfuel.scaling.ordering import Order, first_per_key, next_id
 from fleetfuel.tables import FUEL_EVENTS, IMPORT_RUNS, Table, project
 from fleetfuel.warehouse import Transaction
 
@@ -25,17 +25,12 @@ class Rewrite:
 
 
 def rewrite(
-    tx: Transaction,
-    table: Table,
-    rows: DataFrame,
-    months: Collection[str] | None = None,
-    notes: str | None = None,
-    **counts: str,
+    tx: Transaction, table: Table, rows: DataFrame, months: Collection[str] | None = None, **counts: str
 ) -> Rewrite:
     """Replace the table, or some months of it, and evaluate the SQL aggregates ``counts`` in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(F.expr(f"coalesce({count}, 0) AS {name}") for name, count in counts.items()))
-    written = tx.replace(table, observed, months, notes)
+    written = tx.replace(table, observed, months).read()
     log.info("%s: %s", table.name, observation.get)
     return Rewrite(written, observation.get)
 
@@ -48,7 +43,8 @@ def new_ids(tx: Transaction, table: Table) -> Column:
 def append_events(tx: Transaction, events: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """Store events after all stored ones, in order of ``arrival``, whose first column is returned as their origin."""
     stamps = {"ingest_seq": new_ids(tx, FUEL_EVENTS), "created_at": moment(tx.as_of)}
-    return tx.append(FUEL_EVENTS, events.orderBy(*arrival).withColumns(stamps), notes=f"{arrival[0]} bigint")
+    numbered = events.orderBy(*arrival).withColumns(stamps)
+    return tx.append(FUEL_EVENTS.with_notes(f"{arrival[0]} bigint"), numbered).read()
 
 
 def append_new_events(tx: Transaction, batch: DataFrame, arrival: Sequence[str]) -> DataFrame:
@@ -66,7 +62,7 @@ def upsert(
     that fail the condition ``among`` compete with nothing and stay.
     """
     if not tx.has(table):
-        tx.store(table, first_per_key(changes, identity, preference))
+        tx.replace(table, first_per_key(changes, identity, preference))
         return
     among = F.lit(True) if among is None else among
     stored, changes = tx.read(table), project(changes, table.schema)
@@ -75,7 +71,7 @@ def upsert(
     months = distinct_months(rivals)
     contested = in_months(stored, months)
     winners = first_per_key(contested.where(among).union(changes), identity, preference)
-    tx.store(table, winners.union(contested.where(~among)), months)
+    tx.replace(table, winners.union(contested.where(~among)), months)
 
 
 def with_run_times(tx: Transaction, runs: DataFrame) -> DataFrame:
@@ -85,4 +81,4 @@ def with_run_times(tx: Transaction, runs: DataFrame) -> DataFrame:
 def record_runs(tx: Transaction, runs: DataFrame) -> None:
     """Append rows with ``source``, ``status``, ``rows_loaded`` and ``detail`` to the run ledger."""
     numbered = runs.withColumn("run_id", new_ids(tx, IMPORT_RUNS))
-    tx.store(IMPORT_RUNS, with_run_times(tx, numbered), partitions=())
+    tx.append(IMPORT_RUNS, with_run_times(tx, numbered))

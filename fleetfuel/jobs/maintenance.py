@@ -32,14 +32,14 @@ class PlateRepair:
 def remove_duplicates(tx: Transaction, rule: DuplicateRule, months: Collection[str] | None = None) -> Rewrite:
     """Rewrite the event table, or some months of it, without the rule's copies; counts the rows ``removed``."""
     kept = collapse_copies(in_months(tx.read(FUEL_EVENTS), months), rule)
-    return rewrite(tx, FUEL_EVENTS, kept, months, notes="copies bigint", removed="sum(copies - 1)")
+    return rewrite(tx, FUEL_EVENTS.with_notes("copies bigint"), kept, months, removed="sum(copies - 1)")
 
 
 def clear_pump_money(tx: Transaction) -> Rewrite:
     """Rewrite the event table with no money on own-pump events; counts the ``pump_rows`` and those ``changed``."""
     zeroed = without_pump_money(tx.read(FUEL_EVENTS))
     counts = {"pump_rows": "count_if(source = 'turpak')", "changed": "count_if(changed)"}
-    return rewrite(tx, FUEL_EVENTS, zeroed, notes="changed boolean", **counts)
+    return rewrite(tx, FUEL_EVENTS.with_notes("changed boolean"), zeroed, **counts)
 
 
 def repair_stored_plates(tx: Transaction) -> PlateRepair:
@@ -50,7 +50,9 @@ def repair_stored_plates(tx: Transaction) -> PlateRepair:
     found = reduce(DataFrame.union, (plate_changes(table, tx.read(table)) for table in PLATE_TABLES))
     changes = materialize(found, "plate-changes")
     per_table = changes.groupBy("table_name").agg(
-        F.count("*").alias("rows"), F.count_if("collides").alias("collisions"), F.collect_set("year_month").alias("months")
+        F.count("*").alias("rows"),
+        F.count_if("collides").alias("collisions"),
+        F.collect_set("year_month").alias("months"),
     )
     tallies = {tally.table_name: tally for tally in per_table.collect()}
     changed_rows = sum(tally.rows for tally in tallies.values())
@@ -61,7 +63,7 @@ def repair_stored_plates(tx: Transaction) -> PlateRepair:
     def repair(table: Table) -> None:
         if table.name in tallies:
             months = tallies[table.name].months if table.partition else None
-            tx.store(table, with_clean_plates(in_months(tx.read(table), months)), months)
+            tx.replace(table, with_clean_plates(in_months(tx.read(table), months)), months)
 
     concurrently(tx.spark, *(partial(repair, table) for table in PLATE_TABLES))
     log.info("repaired %d plates", changed_rows)

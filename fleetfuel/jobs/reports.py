@@ -10,9 +10,9 @@ from fleetfuel.operators.alerts import next_alert_state
 from fleetfuel.operators.comments import attach_comments
 from fleetfuel.operators.dashboard import alert_list, fleet_figures, largest_consumers, source_health, vehicle_list
 from fleetfuel.operators.events import in_months
-from fleetfuel.operators.ordering import numbered
 from fleetfuel.operators.statements import newest_events
 from fleetfuel.operators.usage import monthly_summary, most_used_first
+from fleetfuel.scaling.ordering import numbered
 from fleetfuel.session import concurrently
 from fleetfuel.settings import DEFAULTS, Settings
 from fleetfuel.tables import (
@@ -51,7 +51,9 @@ DASHBOARD_VEHICLES = Table(
     roster_date date, comment_text string""",
     "year_month",
 )
-DASHBOARD_ALERTS = Table("dashboard_alerts", f"{_ALERT_FIELDS}, limit_bucket_label string, {_PERSON_FIELDS}", "year_month")
+DASHBOARD_ALERTS = Table(
+    "dashboard_alerts", f"{_ALERT_FIELDS}, limit_bucket_label string, {_PERSON_FIELDS}", "year_month"
+)
 DASHBOARD_FLEET = Table(
     "dashboard_fleet",
     """year_month string, vehicles bigint, total_liters double, turpak_liters double, shell_liters double,
@@ -112,21 +114,24 @@ def write_monthly_report(
     """Replace the report of ``months`` (by default all). A month's files, read in name order, are sorted."""
 
     def summary_and_alerts() -> tuple[DataFrame, DataFrame]:
-        written = tx.replace(REPORT_SUMMARY, in_months(summary, months).orderBy("year_month", *most_used_first()), months)
+        most_used = in_months(summary, months).orderBy("year_month", *most_used_first())
+        written = tx.replace(REPORT_SUMMARY, most_used, months).read()
         active = next_alert_state(written, in_months(tx.read(ALERT_STATE), months), tx.as_of, settings)
         by_usage = active.orderBy("year_month", F.desc("usage_pct"), "plate", "limit_bucket")
-        return written, tx.replace(REPORT_ALERTS, by_usage, months)
+        return written, tx.replace(REPORT_ALERTS, by_usage, months).read()
 
     def details() -> DataFrame:
         newest = newest_events(in_months(tx.read(FUEL_EVENTS), months), DETAIL_ROWS, settings)
         one_file_each = newest.repartition("year_month").sortWithinPartitions("year_month", "rank_no")
-        return tx.replace(REPORT_DETAILS, one_file_each, months)
+        return tx.replace(REPORT_DETAILS, one_file_each, months).read()
 
     (written_summary, written_alerts), written_details = concurrently(tx.spark, summary_and_alerts, details)
     return MonthlyReport(written_summary, written_details, written_alerts)
 
 
-def publish_dashboard(tx: Transaction, settings: Settings = DEFAULTS, months: Collection[str] | None = None) -> DataFrame:
+def publish_dashboard(
+    tx: Transaction, settings: Settings = DEFAULTS, months: Collection[str] | None = None
+) -> DataFrame:
     """Replace the dashboard's datasets for ``months`` (by default all) and return its vehicle list.
 
     The events are read once. Alerts, fleet figures and top consumers all derive from the same vehicle
@@ -140,9 +145,9 @@ def publish_dashboard(tx: Transaction, settings: Settings = DEFAULTS, months: Co
     written, *_ = concurrently(
         tx.spark,
         lambda: tx.replace(DASHBOARD_VEHICLES, attach_comments(vehicles, tx.read(VEHICLE_COMMENTS)), months),
-        lambda: tx.store(DASHBOARD_ALERTS, alert_list(active, roster), months),
-        lambda: tx.store(DASHBOARD_FLEET, fleet_figures(vehicles), months),
-        lambda: tx.store(DASHBOARD_TOP, largest_consumers(vehicles), months),
-        lambda: tx.store(DASHBOARD_SOURCES, source_health(tx.read(IMPORT_RUNS))),
+        lambda: tx.replace(DASHBOARD_ALERTS, alert_list(active, roster), months),
+        lambda: tx.replace(DASHBOARD_FLEET, fleet_figures(vehicles), months),
+        lambda: tx.replace(DASHBOARD_TOP, largest_consumers(vehicles), months),
+        lambda: tx.replace(DASHBOARD_SOURCES, source_health(tx.read(IMPORT_RUNS))),
     )
-    return written
+    return written.read()

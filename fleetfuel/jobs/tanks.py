@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from fleetfuel.functions.times import moment, with_offset
 from fleetfuel.jobs.loading import upsert
-from fleetfuel.operators.layout import in_file_order
 from fleetfuel.operators.ownership import resolve_owners
 from fleetfuel.operators.refills import (
     REFILL_KEY,
@@ -23,6 +22,7 @@ from fleetfuel.operators.refills import (
     refills_among,
     with_calendar,
 )
+from fleetfuel.scaling.placement import in_file_order
 from fleetfuel.scratch import materialize
 from fleetfuel.session import concurrently
 from fleetfuel.settings import DEFAULTS, Settings
@@ -96,8 +96,10 @@ def load_tank_mart(
     concurrently(
         tx.spark,
         lambda: upsert(tx, TANK_MART, stamped, REFILL_KEY, [*latest_reading_first(), F.desc("loaded_at")]),
-        lambda: tx.store(
-            TANK_EXTRACTS, in_file_order(rows, "report_date", "report_id", then=["source_row_number"]), _report_days(rows)
+        lambda: tx.replace(
+            TANK_EXTRACTS,
+            in_file_order(rows, "report_date", "report_id", then=["source_row_number"]),
+            _report_days(rows),
         ),
     )
     return MartLoad(tx.read(TANK_MART), problems_among(rows))
@@ -120,5 +122,5 @@ def export_ranking(
         .withColumn("zoned_time", with_offset(F.col("event_datetime"), settings.time_zone))
         .withColumnsRenamed(RANKING_HEADERS)
     )
-    tx.store(TANK_RANKING, lines, _report_days(reports))
+    tx.replace(TANK_RANKING, lines, _report_days(reports))
     return ranking

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetfuel.functions.labels import bucket_label
 from fleetfuel.functions.times import moment
-from fleetfuel.operators.ordering import carried_over, first_per_key, in_slices
 from fleetfuel.operators.usage import BUCKET_LITERS, attach_limits, counted_events, usage_pct
+from fleetfuel.scaling.ordering import carried_over, first_per_key, in_slices
 from fleetfuel.settings import DEFAULTS, Settings
 
 STATE_KEY = ["year_month", "plate", "limit_bucket"]
@@ -30,7 +30,8 @@ def _per_active_bucket(rows: DataFrame, **figures: str) -> DataFrame:
     """One row per active bucket of each limited vehicle. In a figure, {bucket} and {liters} name its columns."""
 
     def entry(bucket: str) -> str:
-        values = (f"{value.format(bucket=bucket, liters=BUCKET_LITERS[bucket])} AS {name}" for name, value in figures.items())
+        names = {"bucket": bucket, "liters": BUCKET_LITERS[bucket]}
+        values = (f"{value.format(**names)} AS {name}" for name, value in figures.items())
         return f"struct('{bucket}' AS limit_bucket, {', '.join(values)})"
 
     active = f"if(limit_mode = 'separate', array({entry('turpak')}, {entry('cards')}), array({entry('combined')}))"
@@ -56,8 +57,12 @@ def active_buckets(summary: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 def due_alerts(summary: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per threshold that an active bucket has reached. ``status`` is the vehicle's, not the bucket's."""
-    reached = active_buckets(summary, settings).selectExpr("*", "explode_outer(reached) AS threshold_pct")
-    return reached.where("threshold_pct IS NOT NULL").withColumn("limit_bucket_label", bucket_label(F.col("limit_bucket")))
+    return (
+        active_buckets(summary, settings)
+        .withColumn("limit_bucket_label", bucket_label(F.col("limit_bucket")))
+        .selectExpr("*", "explode_outer(reached) AS threshold_pct")
+        .where("threshold_pct IS NOT NULL")
+    )
 
 
 def not_yet_in(alerts: DataFrame, known: DataFrame) -> DataFrame:
@@ -139,8 +144,10 @@ def threshold_crossings(events: DataFrame, limits: DataFrame, settings: Settings
         limit_liters="{bucket}_limit_liters",
     )
     # A rough test with a margin first spares most events the exact decimal divisions.
-    after, before = (f"try_divide(100 * double(consumed_{when}), double(limit_liters))" for when in ("liters", "before"))
-    near = steps.where(f"{after} > {min(settings.alert_thresholds) - 1} AND {before} < {max(settings.alert_thresholds) + 1}")
+    near = steps.where(
+        f"""try_divide(100 * double(consumed_liters), limit_liters) > {min(settings.alert_thresholds) - 1}
+        AND try_divide(100 * double(consumed_before), limit_liters) < {max(settings.alert_thresholds) + 1}"""
+    )
     rated = near.withColumns(
         {
             "usage_pct": usage_pct("consumed_liters", "limit_liters"),

@@ -11,8 +11,8 @@ from fleetfuel.functions.numbers import DISTANCE, LITERS, MONEY, PRICE, archive_
 from fleetfuel.functions.reuse import Steps, built_once, derive
 from fleetfuel.functions.text import filled, safe_text
 from fleetfuel.functions.times import parse_time, year_month
-from fleetfuel.operators.ordering import first_per_key, numbered
 from fleetfuel.operators.usage import in_scope
+from fleetfuel.scaling.ordering import first_per_key, numbered
 from fleetfuel.settings import DEFAULTS, Settings
 from fleetfuel.sources.field_names import TURPAK_OPTIONAL, TURPAK_RAW
 from fleetfuel.tables import EVENT_FIELDS, project

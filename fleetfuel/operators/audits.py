@@ -11,7 +11,7 @@ from fleetfuel.functions.arrays import text_array
 from fleetfuel.functions.labels import look_up
 from fleetfuel.functions.times import epoch_seconds, moment, month_of, start_of_month, whole_seconds, year_month
 from fleetfuel.operators.events import in_months, slice_events
-from fleetfuel.operators.layout import keep
+from fleetfuel.scaling.placement import keep
 from fleetfuel.settings import DEFAULTS, Settings
 from fleetfuel.sources.responses import FEED_SOURCES, LOADED_FEEDS
 
@@ -45,7 +45,8 @@ def response_outcomes(responses: DataFrame, sales: DataFrame, added: DataFrame)
     seen = sales.selectExpr(
         "response_id", "feed", "failure", "sale_no > 0 AS is_sale", "reject_reason IS NOT NULL AS is_rejected"
     )
-    not_loaded = responses.where(~F.col("feed").isin(*LOADED_FEEDS)).selectExpr("response_id", "feed", "true AS skipped")
+    other_feeds = responses.where(~F.col("feed").isin(*LOADED_FEEDS))
+    not_loaded = other_feeds.selectExpr("response_id", "feed", "true AS skipped")
     counts = [
         "max(feed) AS feed",
         "max(failure) AS failure",
@@ -111,7 +112,8 @@ def due_for_reload(batch: DataFrame, stored: DataFrame, as_of: datetime, setting
     That is the last few days, or the month so far for a source that has nothing stored in it.
     """
     this_month = in_months(stored, [month_of(as_of)]).where(F.col("source").isin(*FEED_SOURCES.values()))
-    up_to_date = this_month.select("source", moment(as_of - timedelta(days=settings.lookback_days)).alias("reload_from"))
+    recently = moment(as_of - timedelta(days=settings.lookback_days))
+    up_to_date = this_month.select("source", recently.alias("reload_from"))
     # At most one row for each of the three providers.
     joined = batch.join(F.broadcast(up_to_date.distinct()), "source", "left").withColumns(
         {"reload_from": F.coalesce("reload_from", moment(start_of_month(as_of))), "reload_to": moment(as_of)}
@@ -119,7 +121,9 @@ def due_for_reload(batch: DataFrame, stored: DataFrame, as_of: datetime, setting
     return keep(joined, "event_dt BETWEEN reload_from AND reload_to").drop("reload_to")
 
 
-def slice_outcomes(added: DataFrame, start: datetime, end: datetime, length: timedelta = timedelta(days=1)) -> DataFrame:
+def slice_outcomes(
+    added: DataFrame, start: datetime, end: datetime, length: timedelta = timedelta(days=1)
+) -> DataFrame:
     """Cut a period into slices and total the events of each. The last slice is clipped and includes its end."""
     count, seconds = math.ceil((end - start) / length), int(length.total_seconds())
     step = f"INTERVAL {seconds} SECONDS"

@@ -1,82 +1,12 @@
 """Vehicles that are linked, directly or through others, by having used the same fuel card."""
 
-import sys
-from collections.abc import Iterator
-from functools import reduce
-
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetfuel.functions.identifiers import clean_plate, has_plate, identifier
+from fleetfuel.scaling.components import connected_components
 from fleetfuel.scratch import materialize
 
-# Executors then need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _lowest_linked(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of ``count`` numbered nodes, the lowest number that the edges link it to."""
-    root = np.arange(count)
-    while left.size:
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while (root != root[root]).any():
-            root = root[root]
-        apart = root[left] != root[right]
-        left, right = root[left][apart], root[right][apart]
-    return root
-
-
-def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node in one partition of edges, the node of lowest priority that these edges link it to."""
-    batches = [batch for batch in batches if batch.num_rows]
-    if not batches:
-        return
-    edges = pa.Table.from_batches(batches)
-    ends = pa.chunked_array(edges["node"].chunks + edges["other"].chunks).combine_chunks().dictionary_encode()
-    codes = ends.indices.to_numpy()
-    priority = np.empty(len(ends.dictionary), np.int64)
-    priority[codes] = np.concatenate([edges["node_priority"].to_numpy(), edges["other_priority"].to_numpy()])
-    by_priority = np.argsort(priority)
-    nodes = ends.dictionary.take(by_priority)
-    left, right = np.split(np.argsort(by_priority)[codes], 2)
-    yield pa.record_batch({"node": nodes, "root": nodes.take(_lowest_linked(len(nodes), left, right))})
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Name the ``component`` of every ``node`` of an undirected graph whose edges join ``node`` and ``other``.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): in each pass every node is
-    merged into a neighbour of low random priority, which shrinks even a long chain by a constant
-    factor. Each task also merges whatever its own share of the edges connects, which saves the many
-    last passes over a graph that has become small. Rebalancing splits the edges of a hub over tasks.
-    """
-    merges = []
-    while True:
-        seed = len(merges)
-        roots = materialize(
-            edges.selectExpr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
-            .hint("rebalance", "node")
-            .selectExpr("*", f"xxhash64(node, {seed}) AS node_priority", f"xxhash64(other, {seed}) AS other_priority")
-            .mapInArrow(_local_roots, "node string, root string"),
-            "local-roots",
-        )
-        merged = roots.groupBy("node").agg(F.min("root").alias("component"))
-        merges.append(merged)
-        # A node that several tasks saw ties their roots together.
-        ties = roots.join(merged, "node").where("root != component")
-        edges = materialize(ties.selectExpr("root AS node", "component AS other").distinct(), "contracted-edges")
-        if edges.isEmpty():
-            break
-
-    def through(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        onward = materialize(later, "components").selectExpr("node AS component", "component AS final")
-        return earlier.join(onward, "component", "left").selectExpr("node", "coalesce(final, component) AS component")
-
-    return reduce(through, reversed(merges))
-
 
 def card_sharing(events: DataFrame) -> DataFrame:
     """One row per vehicle, with the lowest plate and the numbers of vehicles and cards of its group."""

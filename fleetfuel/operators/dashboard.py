@@ -12,10 +12,10 @@ from fleetfuel.functions.text import lower_cased, safe_text, trimmed
 from fleetfuel.operators.alerts import most_pressing_first
 from fleetfuel.operators.duplicates import fingerprint_rule, without_copies
 from fleetfuel.operators.events import in_months
-from fleetfuel.operators.layout import keep
-from fleetfuel.operators.ordering import first_per_key, top_per_group
 from fleetfuel.operators.roster import PERSON_COLUMNS, attach_roster
 from fleetfuel.operators.usage import BUCKET_LITERS, PROVIDER_SOURCES, attach_limits, monthly_summary, usage_pct
+from fleetfuel.scaling.ordering import first_per_key, top_per_group
+from fleetfuel.scaling.placement import keep
 from fleetfuel.settings import DEFAULTS, Settings
 
 NO_RUNS = "Нет запусков"

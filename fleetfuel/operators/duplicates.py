@@ -14,7 +14,7 @@ from fleetfuel.functions.identifiers import clean_plate, identifier_text
 from fleetfuel.functions.labels import upload_fuel_class
 from fleetfuel.functions.text import canonical_text, filled, lower_cased, or_empty
 from fleetfuel.functions.times import whole_seconds
-from fleetfuel.operators.ordering import first_per_key
+from fleetfuel.scaling.ordering import first_per_key
 
 
 @dataclass(frozen=True)

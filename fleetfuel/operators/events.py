@@ -13,8 +13,8 @@ from fleetfuel.functions.numbers import DISTANCE, LITERS, MONEY, PRICE, feed_num
 from fleetfuel.functions.reuse import Steps, built_once, derive
 from fleetfuel.functions.text import or_empty, trimmed
 from fleetfuel.functions.times import moment, parse_time, year_month
-from fleetfuel.operators.layout import keep
-from fleetfuel.operators.ordering import first_per_key
+from fleetfuel.scaling.ordering import first_per_key
+from fleetfuel.scaling.placement import keep
 
 TEXT_FIELDS = (
     "external_id",
@@ -149,7 +149,8 @@ def without_pump_money(events: DataFrame) -> DataFrame:
     """Zero the money of own-pump events, which carry litres only. ``changed`` marks those that had some."""
     had_money = " OR ".join(f"{column} != 0" for column in MONEY_FIELDS)
     zeroed = {
-        column: F.expr(f"if(source = 'turpak', CAST(0 AS {NUMBER_FIELDS[column]}), {column})") for column in MONEY_FIELDS
+        column: F.expr(f"if(source = 'turpak', CAST(0 AS {NUMBER_FIELDS[column]}), {column})")
+        for column in MONEY_FIELDS
     }
     return events.withColumns({"changed": F.expr(f"source = 'turpak' AND ({had_money})"), **zeroed})
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetfuel.operators.events import valid_events
 from fleetfuel.operators.exports import shell_export_events
-from fleetfuel.operators.ordering import carried_over, in_slices
+from fleetfuel.scaling.ordering import carried_over, in_slices
 from fleetfuel.scratch import materialize
 from fleetfuel.sources.inbox import IS_EXPORT, SHELL_EXPORT, read_tables
 from fleetfuel.sources.responses import SHELL_SALES
@@ -56,7 +56,8 @@ def route_polls(sales: DataFrame, files: DataFrame, fallback: bool = True) -> Ro
     chosen_files = exports.join(first_polls, "file_id", "left_semi")
     records = materialize(shell_export_events(read_tables(chosen_files, SHELL_EXPORT)), "fallback-records")
 
-    file_counts = records.where("error IS NULL").groupBy("file_id").agg(F.expr("count_if(reject_reason IS NULL) AS in_file"))
+    readable = records.where("error IS NULL")
+    file_counts = readable.groupBy("file_id").agg(F.expr("count_if(reject_reason IS NULL) AS in_file"))
     polls = sales.groupBy("response_id", "feed").agg(
         F.expr("every(failure IS NULL) AS answered"), F.expr("count_if(reject_reason IS NULL) AS in_response")
     )

@@ -25,7 +25,7 @@ from fleetfuel.operators.events import (
     TURPAK_LAYOUT,
     to_events,
 )
-from fleetfuel.operators.layout import keep
+from fleetfuel.scaling.placement import keep
 from fleetfuel.sources.field_names import (
     PETROL_API,
     PETROL_FLAT,

@@ -88,7 +88,8 @@ def score_fills(fills: DataFrame, habits: Habits) -> DataFrame:
     )
     for habit in HABITS:
         rare = habits.rare_values.where(f"habit = '{habit}'")
-        scored = scored.join(rare.selectExpr("plate", f"value AS {habit}", f"surprise AS {habit}_score"), ["plate", habit], "left")
+        surprises = rare.selectExpr("plate", f"value AS {habit}", f"surprise AS {habit}_score")
+        scored = scored.join(surprises, ["plate", habit], "left")
     parts = [f"{trait}_score" for trait in ("size", *HABITS)]
     strongest = " ".join(f"WHEN {part} THEN '{part.removesuffix('_score')}'" for part in parts)
     return scored.withColumns({part: F.expr(f"round(coalesce({part}, 0), 4)") for part in parts}).selectExpr(

@@ -14,8 +14,8 @@ from fleetfuel.functions.identifiers import clean_plate, has_plate
 from fleetfuel.functions.numbers import LIMIT, limit_number
 from fleetfuel.functions.text import filled, first_filled, lower_cased, trimmed
 from fleetfuel.functions.times import moment
-from fleetfuel.operators.layout import keep
-from fleetfuel.operators.ordering import first_per_key, next_id
+from fleetfuel.scaling.ordering import first_per_key, next_id
+from fleetfuel.scaling.placement import keep
 from fleetfuel.tables import VEHICLE_LIMITS
 
 # The words that switch ``unlimited`` on.

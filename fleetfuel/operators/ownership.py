@@ -8,7 +8,7 @@ from fleetfuel.functions.cells import cell_value, label_plate, report_time
 from fleetfuel.functions.identifiers import loose_plate
 from fleetfuel.functions.reuse import Steps, built_once, derive
 from fleetfuel.functions.text import first_filled, metadata_text, or_empty, trimmed
-from fleetfuel.operators.layout import keep, spread
+from fleetfuel.scaling.placement import keep, spread
 from fleetfuel.settings import DEFAULTS, Settings
 from fleetfuel.sources.reports import DEPARTMENT, FIRM, GROUPING, TIME, cell_under, has_headers
 
@@ -45,6 +45,12 @@ def unit_properties(units: DataFrame) -> DataFrame:
     )
 
 
+def _match_kind(**columns: str) -> str:
+    """Names the first kind of match whose column is filled."""
+    cases = " ".join(f"WHEN {column} IS NOT NULL THEN '{kind}'" for kind, column in columns.items())
+    return f"CASE {cases} ELSE 'none' END AS match_kind"
+
+
 def match_units(machines: DataFrame, properties: DataFrame) -> DataFrame:
     """Add ``unit_id``, ``firm`` and ``department`` by the exact ``gos_number``, else by the oldest loose match."""
     units = properties.selectExpr("gos_number", "first_unit_id", "struct(unit_id, firm, department) AS exact")
@@ -58,7 +64,7 @@ def match_units(machines: DataFrame, properties: DataFrame) -> DataFrame:
         .withColumn("unit", F.coalesce("exact", "loose"))
         .selectExpr(
             *machines.columns,
-            "CASE WHEN exact IS NOT NULL THEN 'exact' WHEN loose IS NOT NULL THEN 'loose' ELSE 'none' END AS match_kind",
+            _match_kind(exact="exact", loose="loose"),
             "unit.*",
         )
     )
@@ -89,7 +95,7 @@ def ownership_rows(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 
 def match_report_owners(refills: DataFrame, owners: DataFrame) -> DataFrame:
-    """Add ``firm`` and ``department`` from the same report's last row for the machine and time, else for the machine."""
+    """Add ``firm`` and ``department`` from the report's last row for the machine and time, else the machine."""
     machine = Window.partitionBy("report_id", "gos_number")
     same_time = machine.orderBy("event_datetime").rangeBetween(Window.currentRow, Window.currentRow)
     return (
@@ -99,14 +105,16 @@ def match_report_owners(refills: DataFrame, owners: DataFrame) -> DataFrame:
         .where("owner IS NULL")
         .selectExpr(
             *refills.columns,
-            "CASE WHEN by_time IS NOT NULL THEN 'time' WHEN by_plate IS NOT NULL THEN 'plate' ELSE 'none' END AS match_kind",
+            _match_kind(time="by_time", plate="by_plate"),
             "coalesce(by_time, by_plate).firm AS firm",
             "coalesce(by_time, by_plate).department AS department",
         )
     )
 
 
-def resolve_owners(refills: DataFrame, reports: DataFrame, units: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def resolve_owners(
+    refills: DataFrame, reports: DataFrame, units: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Add ``firm`` and ``department``, each the first real value in the unit list, the report or the refill's own row.
 
     Units are matched once per machine, not once per refill. ``refills`` is read twice.

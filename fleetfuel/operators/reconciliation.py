@@ -11,7 +11,7 @@ from fleetfuel.functions.text import lower_cased, or_empty, trimmed
 from fleetfuel.functions.times import from_whole_seconds, moment, whole_seconds
 from fleetfuel.operators.duplicates import is_shell_source
 from fleetfuel.operators.events import SHELL_LAYOUT, slice_events, valid_events
-from fleetfuel.operators.ordering import top_per_group
+from fleetfuel.scaling.ordering import top_per_group
 from fleetfuel.sources.responses import SHELL_ONLINE, SHELL_SALES, XML_FEEDS
 
 STORED = "stored"
@@ -41,7 +41,8 @@ def feed_totals(sales: DataFrame, stored: DataFrame, interval: tuple[datetime, d
     in_store = slice_events(stored, source=SHELL_LAYOUT.source, between=interval).selectExpr(
         f"'{STORED}' AS feed", "1 AS raw_rows", "event_dt", "liters", "external_id"
     )
-    every_side = sales.sparkSession.tvf.explode(text_array([*XML_FEEDS, STORED])).selectExpr("col AS feed", "0 AS raw_rows")
+    sides = sales.sparkSession.tvf.explode(text_array([*XML_FEEDS, STORED]))
+    every_side = sides.selectExpr("col AS feed", "0 AS raw_rows")
     return (
         _distinct_in_interval(sales, interval)
         .unionByName(in_store, allowMissingColumns=True)
@@ -67,7 +68,8 @@ def newest_per_feed(sales: DataFrame, interval: tuple[datetime, datetime], limit
 def disagreements(sales: DataFrame, stored: DataFrame) -> DataFrame:
     """The sales that a feed reports but that are missing from the other feed or from the stored events."""
     fields = ["plate", "event_dt", "liters", "amount_try", "fuel_type_raw"]
-    sightings = valid_events(sales).select("feed", *fields).union(stored.where(is_shell_source()).select(F.lit(STORED), *fields))
+    in_store = stored.where(is_shell_source()).select(F.lit(STORED), *fields)
+    sightings = valid_events(sales).select("feed", *fields).union(in_store)
     places = {"in_sales_feed": SHELL_SALES, "in_online_feed": SHELL_ONLINE, "in_store": STORED}
     return (
         sightings.groupBy(

@@ -21,8 +21,8 @@ from fleetfuel.functions.numbers import LEVEL, percent_number
 from fleetfuel.functions.reuse import Steps, built_once, derive
 from fleetfuel.functions.text import first_filled
 from fleetfuel.functions.times import time_text, whole_seconds, year_month
-from fleetfuel.operators.layout import keep, spread
-from fleetfuel.operators.ordering import first_per_key, with_neighbours
+from fleetfuel.scaling.ordering import first_per_key, with_neighbours
+from fleetfuel.scaling.placement import keep, spread
 from fleetfuel.settings import DEFAULTS, Settings
 from fleetfuel.sources.reports import (
     DEPARTMENT,
@@ -143,7 +143,11 @@ def refills_among(rows: DataFrame) -> DataFrame:
 def problems_among(rows: DataFrame) -> DataFrame:
     """The reports without a usable table, and the rows in a filling zone that lack plate or time."""
     return keep(rows, "reject_reason != 'outside_zone'").selectExpr(
-        "report_id", "report_date", "coalesce(source_row_number, 0) AS source_row_number", "reject_reason AS reason", "cells"
+        "report_id",
+        "report_date",
+        "coalesce(source_row_number, 0) AS source_row_number",
+        "reject_reason AS reason",
+        "cells",
     )
 
 
@@ -210,27 +214,27 @@ def nearest_sales(refills: DataFrame, archive: DataFrame, tolerance: timedelta =
     sales = archive.select(clean_plate("plate").alias("plate"), "ingest_seq", "event_dt", "liters")
     marks = (
         keep(sales, "plate != '' AND liters > 0")
-        .withColumn("at", whole_seconds(F.col("event_dt")))
-        .selectExpr("*", f"explode(sequence((`at` - {reach}) div {_DAY}, (`at` + {reach}) div {_DAY})) AS day")
-        .groupBy("at", "plate", "day")
-        .agg(F.expr("min(struct(ingest_seq, event_dt, liters, `at`)) AS mark"))
+        .withColumn("tick", whole_seconds(F.col("event_dt")))
+        .selectExpr("*", f"explode(sequence((tick - {reach}) div {_DAY}, (tick + {reach}) div {_DAY})) AS day")
+        .groupBy("tick", "plate", "day")
+        .agg(F.expr("min(struct(ingest_seq, event_dt, liters, tick)) AS mark"))
     )
     sensed = (
         refills.select(*REFILL_KEY)
         .distinct()
-        .withColumns({"plate": clean_plate("gos_number"), "at": whole_seconds(F.col("event_datetime"))})
-        .withColumn("day", F.expr(f"`at` div {_DAY}"))
+        .withColumns({"plate": clean_plate("gos_number"), "tick": whole_seconds(F.col("event_datetime"))})
+        .withColumn("day", F.expr(f"tick div {_DAY}"))
     )
     return (
         with_neighbours(sensed, marks, ["plate", "day"])
-        .withColumn("sale", F.expr("if(before IS NULL OR after.`at` - `at` < `at` - before.`at`, after, before)"))
-        .withColumn("sale", F.expr(f"if(abs(sale.`at` - `at`) <= {reach}, sale, NULL)"))
+        .withColumn("sale", F.expr("if(before IS NULL OR after.tick - tick < tick - before.tick, after, before)"))
+        .withColumn("sale", F.expr(f"if(abs(sale.tick - tick) <= {reach}, sale, NULL)"))
         .selectExpr(
             "gos_number",
             "event_datetime",
             "sale.ingest_seq AS sale_seq",
             "sale.event_dt AS sale_dt",
-            "sale.`at` - `at` AS gap_seconds",
+            "sale.tick - tick AS gap_seconds",
             "sale.liters",
         )
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetfuel.operators.ordering import with_neighbours
+from fleetfuel.scaling.ordering import with_neighbours
 
 ROSTER_COLUMNS = (
     "vehicle_model",
@@ -34,13 +34,14 @@ def attach_roster(rows: DataFrame, roster: DataFrame, columns: Sequence[str] = R
     """
     entry = f"struct({', '.join(columns)})"
     origin = "driver_file_name, driver_sheet_name"
-    marks = roster.groupBy("plate", F.expr(f"coalesce(unix_date(roster_date), {_UNDATED}) AS `at`")).agg(
+    per_day = roster.groupBy("plate", F.expr(f"coalesce(unix_date(roster_date), {_UNDATED}) AS tick")).agg(
         F.expr(f"max_by({entry}, struct({origin}, -bigint(row_no))) AS first_line"),
         F.expr(f"max_by({entry}, struct({origin}, row_no)) AS last_line"),
     )
-    timed = rows.withColumn("at", F.expr(f"coalesce(unix_date(date(last_event_dt)), {_UNTIMED})"))
-    placed = with_neighbours(timed, marks.selectExpr("plate", "`at`", "(`at`, first_line, last_line) AS mark"), ["plate"])
+    marks = per_day.selectExpr("plate", "tick", "struct(tick, first_line, last_line) AS mark")
+    timed = rows.withColumn("tick", F.expr(f"coalesce(unix_date(date(last_event_dt)), {_UNTIMED})"))
+    placed = with_neighbours(timed, marks, ["plate"])
     nearest = """CASE WHEN last_event_dt IS NULL THEN before.last_line
-                      WHEN before IS NULL OR after.`at` - `at` < `at` - before.`at` THEN after.first_line
+                      WHEN before IS NULL OR after.tick - tick < tick - before.tick THEN after.first_line
                       ELSE before.first_line END"""
     return placed.withColumn("nearest", F.expr(nearest)).selectExpr(*rows.columns, "nearest.*")

@@ -26,10 +26,15 @@ def active_vehicles(refuellings: DataFrame) -> DataFrame:
     sketched = (
         refuellings.where(has_plate("plate"))
         .groupBy("year_month", "source")
-        .agg(F.count("*").alias("operations"), F.hll_sketch_agg(clean_plate("plate"), _DISTINCT_COUNT_BITS).alias("plates"))
+        .agg(
+            F.count("*").alias("operations"),
+            F.hll_sketch_agg(clean_plate("plate"), _DISTINCT_COUNT_BITS).alias("plates"),
+        )
     )
     return (
         sketched.cube("year_month", "source")
-        .agg(F.sum("operations").alias("operations"), F.hll_sketch_estimate(F.hll_union_agg("plates")).alias("vehicles"))
+        .agg(
+            F.sum("operations").alias("operations"), F.hll_sketch_estimate(F.hll_union_agg("plates")).alias("vehicles")
+        )
         .fillna("all")
     )

@@ -8,8 +8,8 @@ from fleetfuel.functions.labels import brand_label
 from fleetfuel.functions.text import safe_text
 from fleetfuel.functions.times import whole_seconds
 from fleetfuel.operators.duplicates import fingerprint_rule, without_copies
-from fleetfuel.operators.ordering import numbered, top_per_group
 from fleetfuel.operators.usage import in_scope
+from fleetfuel.scaling.ordering import numbered, top_per_group
 from fleetfuel.settings import DEFAULTS, Settings
 
 _LISTED_COLUMNS = (
@@ -33,7 +33,8 @@ def _newest_first() -> list[Column]:
 
 def _statement_entries(events: DataFrame) -> DataFrame:
     """The refuellings of all vehicles, of any group, under their clean plates and without repeated Shell rows."""
-    return without_copies(events.where(has_plate("plate")).withColumn("plate", clean_plate("plate")), fingerprint_rule())
+    named = events.where(has_plate("plate")).withColumn("plate", clean_plate("plate"))
+    return without_copies(named, fingerprint_rule())
 
 
 def statement_lines(events: DataFrame) -> DataFrame:

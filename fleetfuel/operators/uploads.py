@@ -101,7 +101,9 @@ def _cleaning(as_of: datetime) -> Steps:
         "event_key": key,
         "external_id": key,
         "year_month": year_month(F.col("event_dt")),
-        "reject_reason": F.expr("CASE WHEN plate = '' THEN 'no_plate' WHEN coalesce(liters, 0) <= 0 THEN 'no_liters' END"),
+        "reject_reason": F.expr(
+            "CASE WHEN plate = '' THEN 'no_plate' WHEN coalesce(liters, 0) <= 0 THEN 'no_liters' END"
+        ),
     }
     return [cleaned, derived]
 

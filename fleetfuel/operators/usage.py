@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetfuel.functions.identifiers import clean_plate, has_plate
 from fleetfuel.functions.text import lower_cased
-from fleetfuel.operators.ordering import first_per_key
+from fleetfuel.scaling.ordering import first_per_key
 from fleetfuel.settings import DEFAULTS, Settings
 
 # Each limit bucket, and the column with the litres that count against it.

@@ -1,6 +1,13 @@
 """The alert queries restated in DuckDB SQL, for the tests."""
 
-from fleetfuel.plans.usage_sql import ACTIVE_BUCKETS, BUCKET_LABEL, LABELLED_ALERTS, counted_events, percent, with_limits
+from fleetfuel.plans.usage_sql import (
+    ACTIVE_BUCKETS,
+    BUCKET_LABEL,
+    LABELLED_ALERTS,
+    counted_events,
+    percent,
+    with_limits,
+)
 
 _KEY = "year_month, plate, limit_bucket, threshold_pct"
 _NOW = "TIMESTAMP '2026-05-28 18:00:00'"

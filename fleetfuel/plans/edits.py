@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetfuel.jobs import edits
 from fleetfuel.operators.comments import check_comment_edits
-from fleetfuel.operators.layout import keep
 from fleetfuel.plans.folder import location, read, trial
+from fleetfuel.scaling.placement import keep
 from fleetfuel.tables import ADMIN_EDITS, INBOX_FILES, VEHICLE_LIMITS, project
 
 _LIMIT_FIELDS = """plate string, limit_mode string, unlimited boolean, monthly_limit_liters decimal(12,2),

@@ -99,7 +99,8 @@ def petrol_day_slices(spark: SparkSession, data_dir: str, as_of: datetime = SNAP
 
 
 def _check(spark: SparkSession, data_dir: str, as_of: datetime, days: int | None) -> feeds.FeedCheck:
-    return feeds.check_shell_feeds(read(spark, data_dir, API_RESPONSES), read(spark, data_dir, FUEL_EVENTS), as_of, days)
+    responses, events = read(spark, data_dir, API_RESPONSES), read(spark, data_dir, FUEL_EVENTS)
+    return feeds.check_shell_feeds(responses, events, as_of, days)
 
 
 def reconcile_feeds(

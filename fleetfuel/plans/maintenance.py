@@ -48,5 +48,7 @@ def reset_month_alerts(spark: SparkSession, data_dir: str, month: str = month_of
     with trial(spark, data_dir, ALERT_LOG, ALERT_STATE) as tx:
         maintenance.reset_alerts(tx, month)
     key = ("year_month", "plate", "limit_bucket")
-    log = tx.read(ALERT_LOG).selectExpr("'alert_log' AS table_name", "log_id AS row_id", *key, "threshold_pct", "status")
+    log = tx.read(ALERT_LOG).selectExpr(
+        "'alert_log' AS table_name", "log_id AS row_id", *key, "threshold_pct", "status"
+    )
     return log.union(tx.read(ALERT_STATE).selectExpr("'alert_state'", "state_id", *key, "max_threshold_pct", "status"))

@@ -130,7 +130,11 @@ def export_monthly_report(spark: SparkSession, data_dir: str, months: Collection
 
 
 def recent_events(
-    spark: SparkSession, data_dir: str, months: Collection[str] | None = None, plate: str | None = None, limit: int = 500
+    spark: SparkSession,
+    data_dir: str,
+    months: Collection[str] | None = None,
+    plate: str | None = None,
+    limit: int = 500,
 ) -> DataFrame:
     """Each month's newest refuellings of the passenger fleet, optionally of some ``months`` or one ``plate``."""
     events = slice_events(read(spark, data_dir, FUEL_EVENTS), months, plate)

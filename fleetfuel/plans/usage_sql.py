@@ -101,7 +101,9 @@ def _newest_events(limit: int) -> str:
 
 
 def _contains_search_text(*fields: str) -> str:
-    line = " || ' ' || ".join(f"coalesce({field}, '')" for field in ("plate", "user_name", "grade", "directorate", *fields))
+    line = " || ' ' || ".join(
+        f"coalesce({field}, '')" for field in ("plate", "user_name", "grade", "directorate", *fields)
+    )
     return f"contains({lower_cased(line)}, 'lojistik')"
 
 

@@ -82,11 +82,11 @@ def next_id(stored: DataFrame | None, id_column: str) -> Column:
 def with_neighbours(rows: DataFrame, marks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each row the ``before`` (at or before its time) and ``after`` mark of its key.
 
-    Both sides have ``keys`` and a time ``at``; ``marks`` also has a struct ``mark`` and one row per
+    Both sides have ``keys`` and a time ``tick``; ``marks`` also has a struct ``mark`` and one row per
     key and time. The sides are merged into one timeline, so rows and marks are never paired up.
     """
     timeline = rows.unionByName(marks, allowMissingColumns=True)
-    window = f"IGNORE NULLS OVER (PARTITION BY {', '.join(keys)} ORDER BY `at`, mark IS NULL)"
+    window = f"IGNORE NULLS OVER (PARTITION BY {', '.join(keys)} ORDER BY tick, mark IS NULL)"
     return (
         timeline.selectExpr("*", f"lag(mark) {window} AS before", f"lead(mark) {window} AS after")
         .where("mark IS NULL")

@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetfuel.filesystem import SharedPath, TemporaryFolder
+from fleetfuel.filesystem import TemporaryFolder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -31,7 +31,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders that this thread makes within the block, so a long-running stream leaves none."""
+    """Remove the scratch folders that are made within the block, so that a long-running stream leaves none."""
     folder = TemporaryFolder(spark, checkpoint_folder(spark), "fleetfuel-scope")
     token = _scope.set(folder.location)
     try:

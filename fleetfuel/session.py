@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -39,5 +40,5 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions together, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

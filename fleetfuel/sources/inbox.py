@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from fleetfuel.functions.arrays import first_where
 from fleetfuel.functions.reuse import Steps, built_once, derive
-from fleetfuel.operators.layout import spread
-from fleetfuel.operators.ordering import numbered
+from fleetfuel.scaling.ordering import numbered
+from fleetfuel.scaling.placement import spread
 from fleetfuel.settings import DEFAULTS, Settings
 from fleetfuel.sources.delimited import any_text, csv_records, delimiter_of, encoding_of, mixed_csv_records, utf8_text
 from fleetfuel.sources.json_records import json_records

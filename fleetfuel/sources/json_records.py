@@ -30,6 +30,7 @@ def _as_grid(records: Column) -> Column:
 def json_records(text: Column) -> Column:
     """The export as lists of cell texts, led by a header of all keys that occur; null if it is no export."""
     records = bind(
-        parse_json(text), lambda value: F.coalesce(objects_in(list_at(value)), bind(object_at(value), _records_of_object))
+        parse_json(text),
+        lambda value: F.coalesce(objects_in(list_at(value)), bind(object_at(value), _records_of_object)),
     )
     return bind(records, _as_grid)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetfuel.functions.arrays import at_position
 from fleetfuel.functions.cells import cell_value, date_within, display_text, zone_named
 from fleetfuel.functions.reuse import Steps, built_once, derive
-from fleetfuel.operators.layout import keep, spread
+from fleetfuel.scaling.placement import keep, spread
 from fleetfuel.settings import DEFAULTS, Settings
 
 # The headers of the report tables.
@@ -73,7 +73,9 @@ def expand_rows(reports: DataFrame) -> DataFrame:
 
 def cell_texts(rows: DataFrame) -> DataFrame:
     """One row per working row and header, with the cell's value and its display text."""
-    headed = rows.selectExpr("report_id", "table_index", "row_no", "cells", "posexplode(headers) AS (index, header_text)")
+    headed = rows.selectExpr(
+        "report_id", "table_index", "row_no", "cells", "posexplode(headers) AS (index, header_text)"
+    )
     cell = F.expr("get(cells, index)")
     return headed.withColumns(
         {"column_no": F.expr("index + 1"), "cell_value": cell_value(cell), "display_text": display_text(cell)}

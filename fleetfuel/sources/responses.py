@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetfuel.operators.layout import spread
+from fleetfuel.scaling.placement import spread
 
 SHELL_SALES = "shell_sales"
 SHELL_ONLINE = "shell_online"

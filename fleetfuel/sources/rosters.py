@@ -8,7 +8,7 @@ from fleetfuel.functions.identifiers import clean_plate, has_plate
 from fleetfuel.functions.reuse import built_once
 from fleetfuel.functions.text import first_match, single_spaced
 from fleetfuel.functions.times import DOTTED_DATE, parse_time
-from fleetfuel.operators.layout import keep
+from fleetfuel.scaling.placement import keep
 from fleetfuel.sources.inbox import ROSTER, read_sheets
 
 # The sheets of the main fleet and of the substitute cars.

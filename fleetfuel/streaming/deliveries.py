@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetfuel.filesystem import SharedPath
-from fleetfuel.operators.layout import in_file_order
+from fleetfuel.scaling.placement import in_file_order
 from fleetfuel.scratch import scratch_folder, scratch_scope
 from fleetfuel.settings import DEFAULTS
 from fleetfuel.tables import Table

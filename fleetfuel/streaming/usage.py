@@ -25,7 +25,7 @@ def _update_usage(tx: Transaction, totals: DataFrame, settings: Settings) -> lis
     months = distinct_months(totals)
     rated = project(rate_usage(attach_limits(totals, tx.read(VEHICLE_LIMITS), settings)), MONTHLY_USAGE.schema)
     unchanged = in_months(tx.read(MONTHLY_USAGE), months).join(totals, ["year_month", "plate"], "left_anti")
-    tx.store(MONTHLY_USAGE, unchanged.unionByName(rated), months)
+    tx.replace(MONTHLY_USAGE, unchanged.unionByName(rated), months)
     return months
 
 
@@ -42,9 +42,11 @@ def raise_alerts(events: DataFrame, sink: Sink, settings: Settings = DEFAULTS) -
 
     def alert(tx: Transaction, totals: DataFrame) -> None:
         months = _update_usage(tx, totals, settings)
-        usage = in_months(tx.read(MONTHLY_USAGE), months)
+        usage = tx.read(MONTHLY_USAGE)
         concurrently(
-            tx.spark, lambda: dispatch_alerts(tx, usage, settings), lambda: refresh_alerts(tx, usage, settings, months)
+            tx.spark,
+            lambda: dispatch_alerts(tx, usage, settings, months),
+            lambda: refresh_alerts(tx, usage, settings, months),
         )
 
     return sink.start(monthly_totals(events.where("liters > 0"), settings), alert)

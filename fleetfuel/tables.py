@@ -31,9 +31,9 @@ class Table:
     def columns(self) -> list[str]:
         return [name.strip("`") for name, _ in _fields(self.schema)]
 
-    def with_notes(self, notes: str | None) -> "Table":
-        """The same table with further columns, which are null in files that were written without them."""
-        return replace(self, schema=f"{self.schema}, {notes}") if notes else self
+    def with_notes(self, notes: str) -> "Table":
+        """The same table with further columns, such as a row's origin. They are null in files that lack them."""
+        return replace(self, schema=f"{self.schema}, {notes}")
 
     def empty(self, spark: SparkSession) -> DataFrame:
         nulls = ", ".join(f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in _fields(self.schema))

@@ -10,7 +10,7 @@ fails when it tries to publish under a number that is taken.
 import json
 import time
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
@@ -79,6 +79,13 @@ class Snapshot:
         return reader.load([f"{base}/{folder}" for folder in folders]).transform(project, table.schema)
 
 
+@dataclass(frozen=True)
+class Written:
+    """The outcome of one write. ``read`` returns exactly its rows, from the new files."""
+
+    read: Callable[[], DataFrame]
+
+
 class Transaction(Snapshot):
     """The changes of one job run. Its reads see its own writes; nobody else's do until it is published."""
 
@@ -95,26 +102,14 @@ class Transaction(Snapshot):
         """Make an existing Parquet dataset the table's contents, without copying or ever changing it."""
         self._tables[table.name] = _Contents(adopted=path)
 
-    def append(self, table: Table, rows: DataFrame, notes: str | None = None) -> DataFrame:
-        """Add ``rows`` and return them as written.
+    def append(self, table: Table, rows: DataFrame) -> Written:
+        return self.replace(table, rows, partitions=())
 
-        ``notes`` is the schema of further columns, such as a row's origin. They are written and
-        returned too, but are not part of the table.
-        """
-        return self.replace(table, rows, (), notes)
-
-    def replace(
-        self, table: Table, rows: DataFrame, partitions: Collection | None = None, notes: str | None = None
-    ) -> DataFrame:
-        """Drop ``partitions`` (by default all), add ``rows`` and return them as written."""
-        written = table.with_notes(notes)
-        folders = self._write(written, rows)
+    def replace(self, table: Table, rows: DataFrame, partitions: Collection | None = None) -> Written:
+        """Put ``rows`` in the place of ``partitions``, by default of all. Rows of other partitions are appended."""
+        folders = self._write(table, rows)
         self._switch(table, partitions, folders)
-        return self._scan(written, folders)
-
-    def store(self, table: Table, rows: DataFrame, partitions: Collection | None = None) -> None:
-        """Like ``replace``, but without listing the new files in order to return them."""
-        self._switch(table, partitions, self._write(table, rows))
+        return Written(lambda: self._scan(table, folders))
 
     def drop(self, table: Table, partitions: Collection) -> None:
         """Take ``partitions`` out, so that none of the table's current files holds a row of theirs.
@@ -124,7 +119,7 @@ class Transaction(Snapshot):
         """
         self._switch(table, partitions, [])
         if self._contents(table).adopted:
-            self.store(table, self.read(table))
+            self.replace(table, self.read(table))
 
     def publish(self) -> None:
         draft = SharedPath(self.spark, f"{self._root}/_commits/{uuid.uuid4().hex}.draft")

@@ -23,6 +23,11 @@ def card_sharing_groups(sample):
             links["card", card].add(plate)
     groups = {plate: reachable(links, plate) for plate in plates - {""}}
     return [
-        {"plate": plate, "group_plate": min(group & plates), "group_vehicles": len(group & plates), "group_cards": len(group - plates)}
+        {
+            "plate": plate,
+            "group_plate": min(group & plates),
+            "group_vehicles": len(group & plates),
+            "group_cards": len(group - plates),
+        }
         for plate, group in groups.items()
     ]

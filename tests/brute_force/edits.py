@@ -11,14 +11,19 @@ _LIMITS = ("combined_limit_liters", "turpak_limit_liters", "cards_limit_liters")
 
 def _in_order(sample, kind):
     distinct = {edit["edit_id"]: edit for edit in sample.rows("admin_edits") if edit["kind"] == kind}
-    return [edit | {"plate": v.plate(edit["plate"]), "body": v.load_json(edit["body"])} for _, edit in sorted(distinct.items())]
+    return [
+        edit | {"plate": v.plate(edit["plate"]), "body": v.load_json(edit["body"])}
+        for _, edit in sorted(distinct.items())
+    ]
 
 
 def _effect(body):
     """The fields that an edit sets."""
     sent = {name: v.as_text(value) for name, value in body.items() if v.as_text(value)}
     sent.setdefault("combined_limit_liters", sent.get("monthly_limit_liters"))
-    effect = {name: v.decimal(re.sub("[ \xa0]", "", v.trim(sent.get(name))).replace(",", "."), 12, 2) for name in _LIMITS}
+    effect = {
+        name: v.decimal(re.sub("[ \xa0]", "", v.trim(sent.get(name))).replace(",", "."), 12, 2) for name in _LIMITS
+    }
     effect["limit_mode"] = sent.get("limit_mode")
     if flag := sent.get("unlimited"):
         says_yes = re.fullmatch("1|true|yes|y|on|да", v.lower(flag.strip()))
@@ -34,7 +39,11 @@ def _patched(sample, edits):
         if plate and isinstance(body, dict):
             row = table.get(plate, blank) | _effect(body)
             mode = "separate" if v.lower(v.trim(row["limit_mode"])) == "separate" else "combined"
-            table[plate] = row | {"plate": plate, "limit_mode": mode, "monthly_limit_liters": row["combined_limit_liters"]}
+            table[plate] = row | {
+                "plate": plate,
+                "limit_mode": mode,
+                "monthly_limit_liters": row["combined_limit_liters"],
+            }
     return list(table.values())
 
 
@@ -72,10 +81,15 @@ def merge_comments(sample):
         if edit["reason"] is None:
             earlier = comments.pop((edit["plate"], edit["year_month"]), {"created_at": edit["edited_at"]})
             if text := edit["comment"].strip():
-                comments[edit["plate"], edit["year_month"]] = earlier | edit | {"comment_text": text, "updated_at": edit["edited_at"]}
+                comments[edit["plate"], edit["year_month"]] = earlier | edit | {
+                    "comment_text": text,
+                    "updated_at": edit["edited_at"],
+                }
     return list(comments.values())
 
 
 def management_dashboard(sample):
     texts = {(row["plate"], row["year_month"]): row["comment_text"] for row in merge_comments(sample)}
-    return [row | {"comment_text": texts.get((row["plate"], row["year_month"]))} for row in sample.sql(DASHBOARD_VEHICLES)]
+    return [
+        row | {"comment_text": texts.get((row["plate"], row["year_month"]))} for row in sample.sql(DASHBOARD_VEHICLES)
+    ]

@@ -16,7 +16,13 @@ from tests.support import NOW
 
 MONTH_START = datetime(2026, 5, 1)
 SOURCES = {"shell_sales": "shell_excel", "petrol": "petrol", "turpak": "turpak"}
-NUMBERS = {"liters": (12, 3), "unit_price_try": (12, 4), "amount_try": (14, 2), "discount_try": (14, 2), "odometer": (14, 2)}
+NUMBERS = {
+    "liters": (12, 3),
+    "unit_price_try": (12, 4),
+    "amount_try": (14, 2),
+    "discount_try": (14, 2),
+    "odometer": (14, 2),
+}
 TEXTS = """external_id fuel_type_raw station_code station_name station_city receipt_no card_no card_type group_name
     sale_type department_code""".split()
 # Per layout: the source, the prefix of a hashed key and the hashed fields.
@@ -112,9 +118,13 @@ def _decode(response):
         return Decoded("bad_json")
     if response["feed"] == "turpak":
         usable = isinstance(body.get("salesList"), list | None)
-        return Decoded(sales=_objects(body, "salesList"), payload=body.get("salesList")) if usable else Decoded("refused")
+        return Decoded(
+            sales=_objects(body, "salesList"), payload=body.get("salesList")
+        ) if usable else Decoded("refused")
     status = next(filter(None, map(body.get, ("automaticResponseInfo", "AutomaticResponseInfo"))), {})
-    if v.trim(status.get("responseCode")) != "0000" and not re.search("ba[şs]ar", v.lower(status.get("responseMessage"))):
+    if v.trim(status.get("responseCode")) != "0000" and not re.search(
+        "ba[şs]ar", v.lower(status.get("responseMessage"))
+    ):
         return Decoded("refused")
     payload = body.get("jsoN_ReturnData")
     if type(payload) is str:
@@ -190,7 +200,11 @@ def unstored(sample, events, origin="response_id", number="sale_no"):
 
 def scan_soap_rows(sample):
     return [
-        response | {"sale_no": number, "field_names": [name for name, _ in sale], "field_values": [text for _, text in sale]}
+        response | {
+            "sale_no": number,
+            "field_names": [name for name, _ in sale],
+            "field_values": [text for _, text in sale],
+        }
         for response in responses(sample)
         if response["feed"].startswith("shell")
         for number, sale in enumerate(response["sales"], 1)
@@ -203,14 +217,26 @@ def unwrap_json_responses(sample):
         kind = {list: "list", dict: "object", type(None): "empty"}.get(type(response["payload"]), "scalar")
         found = {"payload_kind": kind, "sale_count": len(response["sales"]), "payload": response["payload"]}
         if response["feed"] in ("petrol", "turpak"):
-            rows.append(response | {"outcome": response["failure"] or "ok"} | (dict.fromkeys(found) if response["failure"] else found))
+            rows.append(
+                response
+                | {"outcome": response["failure"] or "ok"}
+                | (dict.fromkeys(found) if response["failure"] else found)
+            )
     return rows
 
 
 def flatten_nested_sales(sample):
-    keys = {"plate": "plate", "viu_id": "viuId", "card_no": "cardNo", "fleet_group_name": "fleetGroupName", "fleet_id": "fleetId"}
+    keys = {
+        "plate": "plate",
+        "viu_id": "viuId",
+        "card_no": "cardNo",
+        "fleet_group_name": "fleetGroupName",
+        "fleet_id": "fleetId",
+    }
     return [
-        response | {"sale_no": number, "sale_json": sale} | {column: v.as_text(sale.get(key)) for column, key in keys.items()}
+        response | {"sale_no": number, "sale_json": sale} | {
+            column: v.as_text(sale.get(key)) for column, key in keys.items()
+        }
         for response in responses(sample)
         if response["feed"] == "petrol"
         for number, sale in enumerate(response["sales"], 1)
@@ -299,7 +325,9 @@ def _this_month(sample, feed):
     if feed == "stored":
         events = [row for row in sample.rows("fuel_events") if row["source"] == "shell_excel"]
     else:
-        events = v.first_per(valid_events(sample, feed), lambda row: row["event_key"], lambda row: (row["response_id"], row["sale_no"]))
+        events = v.first_per(
+            valid_events(sample, feed), lambda row: row["event_key"], lambda row: (row["response_id"], row["sale_no"])
+        )
     return [row for row in events if MONTH_START <= row["event_dt"] <= NOW]
 
 
@@ -327,7 +355,9 @@ def newest_feed_events(sample):
     def newest(feed):
         return sorted(_this_month(sample, feed), key=lambda row: (NOW - row["event_dt"], row["event_key"]))[:15]
 
-    return [row | {"rank_no": rank} for feed in ("shell_sales", "shell_online") for rank, row in enumerate(newest(feed), 1)]
+    return [
+        row | {"rank_no": rank} for feed in ("shell_sales", "shell_online") for rank, row in enumerate(newest(feed), 1)
+    ]
 
 
 def shell_feed_gaps(sample):
@@ -362,7 +392,9 @@ def sync_cycle(sample):
     events = [row | {"amount_try": Decimal(0)} if row["source"] == "turpak" else row for row in events]
     kept = {row["ingest_seq"] for row in sample.sql(maintenance_sql.DEDUPE_NATURAL_KEY, fuel_events=events)}
     events = [row for row in events if row["ingest_seq"] in kept]
-    alerts = Counter((row["year_month"], row["plate"]) for row in sample.sql(alerts_sql.ALERT_DISPATCH, fuel_events=events))
+    alerts = Counter(
+        (row["year_month"], row["plate"]) for row in sample.sql(alerts_sql.ALERT_DISPATCH, fuel_events=events)
+    )
     summary = sample.sql(usage_sql.MONTHLY_VEHICLE_SUMMARY, fuel_events=events)
     return [row | {"new_alerts": alerts[row["year_month"], row["plate"]]} for row in summary]
 

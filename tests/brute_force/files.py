@@ -35,9 +35,14 @@ def _sheets(archive):
     def text(node, tag):
         return "".join(piece.data for inner in node.getElementsByTagName(tag) for piece in inner.childNodes)
 
-    shared = [text(item, "t") for item in nodes("sharedStrings.xml", "si")] if "xl/sharedStrings.xml" in archive.namelist() else []
+    shared = [
+        text(item, "t") for item in nodes("sharedStrings.xml", "si")
+    ] if "xl/sharedStrings.xml" in archive.namelist() else []
     formats = [style.getAttribute("numFmtId") for style in nodes("styles.xml", "cellXfs")[0].childNodes]
-    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in nodes("_rels/workbook.xml.rels", "Relationship")}
+    targets = {
+        link.getAttribute("Id"): link.getAttribute("Target")
+        for link in nodes("_rels/workbook.xml.rels", "Relationship")
+    }
 
     def value(cell):
         if cell.getAttribute("t") == "s":
@@ -54,7 +59,9 @@ def _sheets(archive):
 
     return {
         sheet.getAttribute("name"): {
-            int(row.getAttribute("r")): cells(row) for row in nodes(targets[sheet.getAttribute("r:id")], "row") if cells(row)
+            int(row.getAttribute("r")): cells(row)
+            for row in nodes(targets[sheet.getAttribute("r:id")], "row")
+            if cells(row)
         }
         for sheet in nodes("workbook.xml", "sheet")
     }
@@ -124,7 +131,10 @@ def tables(sample, folder):
 def named_records(table, header=None):
     """Row number to column name to text. Of equal names the first counts."""
     header = header or table["header"]
-    return {number: {name: _cell(cells, header.index(name)) or None for name in header if name} for number, cells in table["records"].items()}
+    return {
+        number: {name: _cell(cells, header.index(name)) or None for name in header if name}
+        for number, cells in table["records"].items()
+    }
 
 
 def scan_workbooks(sample):
@@ -168,7 +178,11 @@ def refused_files(sample):
 
 def _newest(sample, folder, until=datetime.max):
     suffix = ".xlsx" if folder == "shell_export" else ""
-    present = [table for table in tables(sample, folder) if table["file_name"].endswith(suffix) and table["modified_at"] <= until]
+    present = [
+        table
+        for table in tables(sample, folder)
+        if table["file_name"].endswith(suffix) and table["modified_at"] <= until
+    ]
     return max(present, key=lambda table: (table["modified_at"], table["file_id"]), default=None)
 
 
@@ -235,11 +249,16 @@ def source_failover(sample):
     for response in feeds.responses(sample):
         route, events, table = "api", feeds.valid(response["events"]), None
         if response["failure"]:
-            table = _newest(sample, "shell_export", response["fetched_at"]) if response["feed"] == "shell_sales" else None
+            table = _newest(
+                sample, "shell_export", response["fetched_at"]
+            ) if response["feed"] == "shell_sales" else None
             route, events = ("file", _shell_events(table)) if table and not table["error"] else ("none", [])
         if response["feed"] in feeds.SOURCES:
             status = "error" if route == "none" else "ok"
-            polls.append(response | {"route": route, "status": status, "file_id": table and table["file_id"], "valid_rows": len(events)})
+            polls.append(
+                response
+                | {"route": route, "status": status, "file_id": table and table["file_id"], "valid_rows": len(events)}
+            )
     return polls
 
 
@@ -277,7 +296,9 @@ def _upload_event(raw):
     row |= {"source": "shell_excel", "plate": v.plate(raw["plate"]), "event_dt": v.time(raw["event_dt"]) or NOW}
     row["fuel_type_norm"] = v.upload_class(raw["fuel_type_raw"])
     hashed = "source plate event_dt liters amount_try fuel_type_norm station_code station_name card_no receipt_no"
-    return row | {"event_key": v.digest(row, hashed)} | {name: row[name] or v.decimal("0", *size) for name, size in sizes.items()}
+    return row | {"event_key": v.digest(row, hashed)} | {
+        name: row[name] or v.decimal("0", *size) for name, size in sizes.items()
+    }
 
 
 def normalize_shell_upload(sample):
@@ -319,11 +340,15 @@ def _roster_cars(rows):
     for header_no in (3, 2, 1):
         header = [" ".join((name or "").split()) for name in rows.get(header_no, [])]
         indexes = {
-            column: next((index for index, name in enumerate(header) if name in (*accepted, *accepted[0].split(" / "))), None)
+            column: next(
+                (index for index, name in enumerate(header) if name in (*accepted, *accepted[0].split(" / "))), None
+            )
             for column, accepted in ROSTER_HEADERS.items()
         }
         below = [
-            {"row_no": number} | {column: "" if index is None else _cell(cells, index) for column, index in indexes.items()}
+            {"row_no": number} | {
+                column: "" if index is None else _cell(cells, index) for column, index in indexes.items()
+            }
             for number, cells in rows.items()
             if number > header_no
         ]
@@ -337,7 +362,14 @@ def load_rosters(sample):
     for file in sample.rows("inbox_files"):
         dates = [v.time(text) for text in re.findall(r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}", file["file_name"])[:1]]
         if file["folder"] == "roster" and _extension(file) == "xlsx" and None not in dates:
-            origin = {"file_id": file["file_id"], "driver_file_name": file["file_name"], "roster_date": dates[0].date() if dates else None}
+            origin = {
+                "file_id": file["file_id"],
+                "driver_file_name": file["file_name"],
+                "roster_date": dates[0].date() if dates else None,
+            }
             for sheet in ROSTER_SHEETS:
-                cars += [car | origin | {"driver_sheet_name": sheet} for car in _roster_cars(workbook(file["content"]).get(sheet, {}))]
+                cars += [
+                    car | origin | {"driver_sheet_name": sheet}
+                    for car in _roster_cars(workbook(file["content"]).get(sheet, {}))
+                ]
     return cars

@@ -42,7 +42,10 @@ def value(cell):
 
 
 def display(cell):
-    texts = (_member(leaf, "t text name n") if isinstance(leaf, dict) else v.as_text(leaf) for leaf in _leaves(v.load_json(cell)))
+    texts = (
+        _member(leaf, "t text name n") if isinstance(leaf, dict) else v.as_text(leaf)
+        for leaf in _leaves(v.load_json(cell))
+    )
     return " ".join(filter(None, map(v.trim, texts)))
 
 
@@ -83,7 +86,10 @@ def expand_report_rows(sample):
             is_child = (top["d"] or 0) > 0 and bool(top["subrows"])
             parent = {"is_child": is_child, "parent_grouping": grouping, "parent_date": _date_in(grouping)}
             working += [parent | {"cells": row and row["c"]} for row in (top["subrows"] if is_child else [top])]
-        rows += [table | row | {"row_no": number, "under": _by_header(table, row["cells"])} for number, row in enumerate(working, 1)]
+        rows += [
+            table | row | {"row_no": number, "under": _by_header(table, row["cells"])}
+            for number, row in enumerate(working, 1)
+        ]
     return rows
 
 
@@ -108,10 +114,17 @@ def select_report_table(sample):
         suitable = [
             table | {"hits": hits[report_id, table["table_index"]]}
             for table in tables
-            if table["top_rows"] and {GROUPING, TIME, PLACE} <= set(table["headers"] or []) and set(LEVELS) & set(table["headers"])
+            if table["top_rows"] and {GROUPING, TIME, PLACE} <= set(table["headers"] or []) and set(LEVELS) & set(
+                table["headers"]
+            )
         ]
         best = max(suitable, key=lambda table: (table["hits"], -table["table_index"]), default=None)
-        report = {"status": "no_zone" if best else "no_table", "table_index": None, "source_report_name": None, "hits": 0}
+        report = {
+            "status": "no_zone" if best else "no_table",
+            "table_index": None,
+            "source_report_name": None,
+            "hits": 0,
+        }
         if best and best["hits"]:
             name = best["table_label"] or best["table_name"] or f"table_{best['table_index']}"
             report = best | {"status": "ok", "source_report_name": name}
@@ -134,7 +147,9 @@ def _rows_in_zone(sample):
                 "source_row_number": row["row_no"],
                 "source_table_index": row["table_index"],
                 "source_report_name": report["source_report_name"],
-                "event_datetime": _true_time(shown) or (_true_time(f"{row['parent_date'] or _date_in(grouping)} {shown}") if shown else None),
+                "event_datetime": _true_time(shown) or (
+                    _true_time(f"{row['parent_date'] or _date_in(grouping)} {shown}") if shown else None
+                ),
                 LEVEL: level,
                 "risk_zone": "нет данных" if level is None else bands[sum(level >= bound for bound in (20, 40, 70))],
             }
@@ -168,7 +183,11 @@ def _band_counts(refills):
 
 def risk_zone_counts(sample):
     refills = _grouped(parse_tank_fills(sample), "report_id")
-    return [report | _band_counts(refills[report["report_id"],]) for report in select_report_table(sample) if report["status"] == "ok"]
+    return [
+        report | _band_counts(refills[report["report_id"],])
+        for report in select_report_table(sample)
+        if report["status"] == "ok"
+    ]
 
 
 def pivot_unit_properties(sample):
@@ -178,7 +197,12 @@ def pivot_unit_properties(sample):
         found = defaultdict(str, {v.trim(entry["n"]): v.real_value(entry["v"]) for entry in reversed(entries)})
         label = v.real_value(unit["nm"])
         if plate := v.real_value(found["registration_plate"] or _split(label)[0] or label):
-            row = {"gos_number": plate, "unit_id": unit["unit_id"], "firm": found["brand"], "department": found["vehicle_type"]}
+            row = {
+                "gos_number": plate,
+                "unit_id": unit["unit_id"],
+                "firm": found["brand"],
+                "department": found["vehicle_type"],
+            }
             machines[plate] = machines.get(plate, {"first_unit_id": unit["unit_id"]}) | row
     return list(machines.values())
 
@@ -228,7 +252,11 @@ def export_tank_ranking(sample):
         return row[LEVEL] is None, row[LEVEL] or 0, row["source_row_number"]
 
     return [
-        row | {"rank_no": rank, "firm": resolved(row, "firm", FIRM), "department": resolved(row, "department", DEPARTMENT)}
+        row | {
+            "rank_no": rank,
+            "firm": resolved(row, "firm", FIRM),
+            "department": resolved(row, "department", DEPARTMENT),
+        }
         for _, refills in sorted(_grouped(report_metadata_join(sample), "report_id").items())
         for rank, row in enumerate(sorted(refills, key=emptiest_first), 1)
     ]
@@ -236,12 +264,16 @@ def export_tank_ranking(sample):
 
 def tank_mart_load(sample):
     last_written = {(row["event_datetime"], row["gos_number"]): row for row in export_tank_ranking(sample)}
-    return [row | {"event_date": time.date(), "event_time": f"{time:%H:%M:%S}"} for (time, _), row in last_written.items()]
+    return [
+        row | {"event_date": time.date(), "event_time": f"{time:%H:%M:%S}"} for (time, _), row in last_written.items()
+    ]
 
 
 def tank_risk_by_owner(sample):
     mart = [row | {"year_month": f"{row['event_date']:%Y-%m}"} for row in tank_mart_load(sample)]
-    return [refills[0] | _band_counts(refills) for refills in _grouped(mart, "year_month", "firm", "department").values()]
+    return [
+        refills[0] | _band_counts(refills) for refills in _grouped(mart, "year_month", "firm", "department").values()
+    ]
 
 
 def refill_sale_match(sample):
@@ -260,6 +292,8 @@ def refill_sale_match(sample):
             if abs(sale["event_dt"] - time) <= timedelta(minutes=30)
         ]
         nothing = dict.fromkeys(("sale_seq", "sale_dt", "gap_seconds", "liters"))
-        best = min(pairs, key=lambda pair: (abs(pair["gap_seconds"]), pair["sale_dt"], pair["sale_seq"]), default=nothing)
+        best = min(
+            pairs, key=lambda pair: (abs(pair["gap_seconds"]), pair["sale_dt"], pair["sale_seq"]), default=nothing
+        )
         matches.append(best | {"gos_number": plate, "event_datetime": time})
     return matches

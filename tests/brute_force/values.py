@@ -88,7 +88,11 @@ def feed_class(name):
 
 
 def upload_class(name):
-    classes = [fuel for fuel, words in (("motorin", "motorin|diesel"), ("gasoline_95", "95|benzin|kursunsuz")) if re.search(words, fold(name))]
+    classes = [
+        fuel
+        for fuel, words in (("motorin", "motorin|diesel"), ("gasoline_95", "95|benzin|kursunsuz"))
+        if re.search(words, fold(name))
+    ]
     return [*classes, fold(name).replace(" ", "_")][0] if trim(name) else None
 
 

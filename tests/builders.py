@@ -55,7 +55,13 @@ def event(plate="01AA001", liters=40, time="2026-05-10 08:00:00", source="shell_
     number = fields.get("ingest_seq") or next(_ids)
     money = dict.fromkeys(("unit_price_try", "amount_try", "discount_try", "odometer"), 0)
     key = {"ingest_seq": number, "event_key": f"test:{number}", "created_at": NOW, "group_name": "#TSM BINEK ARAC"}
-    return money | key | {"source": source, "event_dt": time, "year_month": str(time)[:7], "plate": plate, "liters": liters} | fields
+    return money | key | {
+        "source": source,
+        "event_dt": time,
+        "year_month": str(time)[:7],
+        "plate": plate,
+        "liters": liters,
+    } | fields
 
 
 def limit(plate="01AA001", combined=None, mode="combined", **fields):
@@ -74,7 +80,13 @@ def edit(kind, plate, body, time="2026-05-20 10:00:00"):
 
 
 def pump_sale(sale_id=None, begin="2026-05-10T08:00:00", volume="40", day="2026-05-10", **fields):
-    return {"ingest_seq": next(_ids), "load_date": day, "sale_id": sale_id, "sale_begin": begin, "volume": volume} | fields
+    return {
+        "ingest_seq": next(_ids),
+        "load_date": day,
+        "sale_id": sale_id,
+        "sale_begin": begin,
+        "volume": volume,
+    } | fields
 
 
 def response(feed, body, status=200, fetched="2026-05-28 07:00:00"):
@@ -90,8 +102,8 @@ def xml_sale(tag="SalesTransactionInfo", **fields):
 
 
 def shell_response(*content, feed="shell_sales", **options):
-    envelope = f'<s:Envelope xmlns:s="urn:test"><s:Body><SalesResult>{"".join(content)}</SalesResult></s:Body></s:Envelope>'
-    return response(feed, envelope, **options)
+    body = f"<s:Body><SalesResult>{''.join(content)}</SalesResult></s:Body>"
+    return response(feed, f'<s:Envelope xmlns:s="urn:test">{body}</s:Envelope>', **options)
 
 
 def petrol_response(payload_json, info='{"responseCode": "0000"}'):
@@ -99,7 +111,12 @@ def petrol_response(payload_json, info='{"responseCode": "0000"}'):
 
 
 def turpak_response(*sales):
-    usual = {"saleBegin": "2026-05-27T09:00:00", "licensePlateNr": "01AA001", "volume": 40, "groupName": "#TSM BINEK ARAC"}
+    usual = {
+        "saleBegin": "2026-05-27T09:00:00",
+        "licensePlateNr": "01AA001",
+        "volume": 40,
+        "groupName": "#TSM BINEK ARAC",
+    }
     return response("turpak", {"salesList": [usual | sale for sale in sales]})
 
 
@@ -122,19 +139,26 @@ def workbook(sheets) -> bytes:
 
     def row(number, cells):
         letters = [first + second for first in ("", "A") for second in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
-        return f'<row r="{number}">{"".join(cell(f"{letter}{number}", value) for letter, value in zip(letters, cells))}</row>'
+        inner = "".join(cell(f"{letter}{number}", value) for letter, value in zip(letters, cells))
+        return f'<row r="{number}">{inner}</row>'
 
     numbers = dict(zip(sheets, range(len(sheets), 0, -1)))
     index = "".join(f'<sheet name={quoteattr(name)} r:id="r{number}"/>' for name, number in numbers.items())
-    targets = "".join(f'<Relationship Id="r{n}" Type="{links}/worksheet" Target="sheet{n}.xml"/>' for n in numbers.values())
+    targets = "".join(
+        f'<Relationship Id="r{n}" Type="{links}/worksheet" Target="sheet{n}.xml"/>' for n in numbers.values()
+    )
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         archive.writestr("xl/workbook.xml", f'<workbook {main} xmlns:r="{links}"><sheets>{index}</sheets></workbook>')
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{targets}</Relationships>")
-        archive.writestr("xl/styles.xml", f'<styleSheet {main}><cellXfs><xf/><xf numFmtId="22"/></cellXfs></styleSheet>')
+        archive.writestr(
+            "xl/styles.xml", f'<styleSheet {main}><cellXfs><xf/><xf numFmtId="22"/></cellXfs></styleSheet>'
+        )
         for name, rows in sheets.items():
             data = "".join(row(number, cells) for number, cells in enumerate(rows, 1))
-            archive.writestr(f"xl/sheet{numbers[name]}.xml", f"<worksheet {main}><sheetData>{data}</sheetData></worksheet>")
+            archive.writestr(
+                f"xl/sheet{numbers[name]}.xml", f"<worksheet {main}><sheetData>{data}</sheetData></worksheet>"
+            )
     return content.getvalue()
 
 
@@ -149,7 +173,13 @@ def refill_row(label="01AA001_CRANE", time="10.05.2026 05:00:00", level="50", pl
 
 def report_table(report_id, rows, headers=(GROUPING, TIME, PLACE, LEVELS[0]), index=0, day="2026-05-10", **fields):
     listed = None if headers is None else list(headers)
-    return {"report_id": report_id, "table_index": index, "report_date": day, "headers": listed, "top_rows": rows} | fields
+    return {
+        "report_id": report_id,
+        "table_index": index,
+        "report_date": day,
+        "headers": listed,
+        "top_rows": rows,
+    } | fields
 
 
 def unit(name, **properties):

@@ -18,7 +18,12 @@ from tests.support import Sample
 
 _SQL_MODULES = (alerts_sql, archive_sql, cleaning_sql, edits_sql, maintenance_sql, streams_sql, tanks_sql, usage_sql)
 
-STATEMENTS = {name: vars(module)[name.upper()] for module in _SQL_MODULES for name in QUERIES if name.upper() in vars(module)}
+STATEMENTS = {
+    name: vars(module)[name.upper()] for module in _SQL_MODULES for name in QUERIES if name.upper() in vars(module)
+}
 EXPECTED_ROWS = {name: partial(Sample.sql, statement=statement) for name, statement in STATEMENTS.items()} | {
-    name: vars(module)[name] for module in (cards, edits, feeds, files, tanks) for name in QUERIES if name in vars(module)
+    name: vars(module)[name]
+    for module in (cards, edits, feeds, files, tanks)
+    for name in QUERIES
+    if name in vars(module)
 }

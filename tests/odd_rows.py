@@ -140,7 +140,9 @@ def turpak_sales():
 def _shell_responses():
     fault = "<s:Fault><faultstring>made-up failure</faultstring></s:Fault>"
     wrapped = f"<Root><ProcessResult> inner </ProcessResult>{xml_sale(VOLUME='41')}</Root>"
-    repeated = shell_response(xml_sale(CARD_NO="12.0", DEALER_NAME=" A & <B> "), xml_sale(CARD_NO="12", DEALER_NAME="A & <B>"))
+    repeated = shell_response(
+        xml_sale(CARD_NO="12.0", DEALER_NAME=" A & <B> "), xml_sale(CARD_NO="12", DEALER_NAME="A & <B>")
+    )
     return [
         repeated,
         repeated,
@@ -149,7 +151,16 @@ def _shell_responses():
             '<s:salestransactioninfo kind="a>b"><Date>27.05.2026</Date><!-- <Fault/> --><plateno>8&#48;OD001</plateno>'
             "<Liter>5</Liter><LITER>6</LITER><RID/><Price><![CDATA[1,5]]></Price></s:salestransactioninfo>"
         ),
-        shell_response(xml_sale(SALE_DATE=IN_CLOCK_GAP, PLATE_NO="80OD001", VOLUME="40.005", PRODUCT="motorİn", SALE_AMOUNT="10", DEALER_NAME="x")),
+        shell_response(
+            xml_sale(
+                SALE_DATE=IN_CLOCK_GAP,
+                PLATE_NO="80OD001",
+                VOLUME="40.005",
+                PRODUCT="motorİn",
+                SALE_AMOUNT="10",
+                DEALER_NAME="x",
+            )
+        ),
         shell_response(xml_sale(VOLUME="0.0004"), xml_sale(PLATE_NO="-"), xml_sale(SALE_DATE="2026-05-28T18:00:01")),
         shell_response(escape(wrapped)),
         shell_response(escape(f"<OuterResult>{escape(wrapped)}</OuterResult>"), feed="shell_online"),
@@ -174,7 +185,9 @@ def _json_responses():
     return [
         petrol_response(nested),
         petrol_response(json.dumps(one_line.replace("30.0", "31.0"))),
-        petrol_response(json.dumps(json.dumps(one_line.replace("30.0", "32.0"))[1:-1]), '{"responseMessage": "BAŞARISIZ"}'),
+        petrol_response(
+            json.dumps(json.dumps(one_line.replace("30.0", "32.0"))[1:-1]), '{"responseMessage": "BAŞARISIZ"}'
+        ),
         petrol_response(f'[{{{flat}}}, "{{}}", [], {{{flat}, "FisNo": 2, "KDVli_Toplam_Tutari": null}}]'),
         petrol_response(f'{{"items": [{{"PlakaNo": "x"}}], "data": [{{{flat}, "Litre": 2, "FisNo": true}}]}}'),
         petrol_response(f'[{{"PlakaNo": "x"}}, {{{api}, "plate": "80OD003"}}]'),
@@ -184,7 +197,10 @@ def _json_responses():
         petrol_response("[]", "null"),
         turpak_response({"id": 5.0, "total": 9}, {"id": " "}, {"id": 5.0, "saleBegin": "2026-01-01"}),
         turpak_response({"saleId": "other names", "saleBegin": None, "date": "01.05.2026", "volume": "", "liters": 3}),
-        *(response("turpak", body) for body in ('{"salesList": "[]"}', '{"salesList": {}}', "[{}]", "{} {}", "{}]", None)),
+        *(
+            response("turpak", body)
+            for body in ('{"salesList": "[]"}', '{"salesList": {}}', "[{}]", "{} {}", "{}]", None)
+        ),
     ]
 
 
@@ -202,11 +218,22 @@ def inbox_files():
         ["", None],
         ["01.01.2020", "80OD001", None, None, "12,5", *[None] * 25, "far right"],
     ]
-    turkish = [[" İşlem Tarihi ", "İstasyon Adı", "Plaka", "Miktar (LT)", "Tutar (TL)"], [noon, "Kuzey", "80OD001", 5, 9]]
+    turkish = [
+        [" İşlem Tarihi ", "İstasyon Adı", "Plaka", "Miktar (LT)", "Tutar (TL)"],
+        [noon, "Kuzey", "80OD001", 5, 9],
+    ]
     export = workbook({"cover": [["x"]], "items": russian})
-    roster = [["Plaka"], ["PLAKA", " Пользователь  /\nKULLANICI", "Scala", "Грейд"], ["80 od 1", None, " B ", "C"], ["-", "x"], ["80OD1"]]
-    upload = 'Plate;Litres;PLATE;Total;"a,b,c,d,e,f"\r\n\r\nx;40 L;80od1;₺ 1.200,5;"two\r\nlines, ""quoted"""\r\n;1\r\n x ;4"5;80OD1;;'
-    stored_twin = "Date,Plaka,Miktar,Tutar,Ürün,Station,Card\n" + f"{IN_CLOCK_GAP},80OD001,40.004,10,Motorin,north gate,77\n" * 2
+    roster = [
+        ["Plaka"],
+        ["PLAKA", " Пользователь  /\nKULLANICI", "Scala", "Грейд"],
+        ["80 od 1", None, " B ", "C"],
+        ["-", "x"],
+        ["80OD1"],
+    ]
+    upload = 'Plate;Litres;PLATE;Total;"a,b,c,d,e,f"\r\n\r\n'
+    upload += 'x;40 L;80od1;₺ 1.200,5;"two\r\nlines, ""quoted"""\r\n;1\r\n x ;4"5;80OD1;;'
+    stored_twin = "Date,Plaka,Miktar,Tutar,Ürün,Station,Card\n"
+    stored_twin += f"{IN_CLOCK_GAP},80OD001,40.004,10,Motorin,north gate,77\n" * 2
     columns = '{"PlakaNo": ["80OD001", null], "Litre": [1.50, 2], "Alim_Tarihi": ["2026-05-01", ""], "": [1, 2]}'
     return [
         inbox_file("shell_export", "russian.xlsx", export, "2026-06-01 10:00:00"),
@@ -229,7 +256,9 @@ def inbox_files():
         inbox_file("petrol_export", "scalar.json", "5", "2026-07-01 00:00:00"),
         inbox_file("petrol_export", "twice.csv", "a,a,,b\n1,2,3\n1,2,3,4,5\n"),
         inbox_file("petrol_export", "not utf-8.csv", "PlakaNo\nŞ".encode("cp1254")),
-        inbox_file("limits", "list.csv", "\N{ZERO WIDTH NO-BREAK SPACE}plate,note,unlimited\n80OD009,,\n80od14,x,Да\n,y,1\n"),
+        inbox_file(
+            "limits", "list.csv", "\N{ZERO WIDTH NO-BREAK SPACE}plate,note,unlimited\n80OD009,,\n80od14,x,Да\n,y,1\n"
+        ),
         inbox_file("limits", "list.json", '[{"plate": "80OD015"}]'),
         inbox_file("roster", "a 01.05.2026 b 02.05.2026.xlsx", workbook({"other": roster, MAIN_SHEET: roster})),
         inbox_file("roster", "undated.xlsx", workbook({"Подменные Yedekler": [["Plaka"], ["80OD2"], ["Plaka"]]})),
@@ -249,7 +278,18 @@ def tank_reports():
         ZONE.split(" / "),
         f'["{ZONE}"'.encode(),
     )
-    levels = (b"19.995", b"20", b"39.990", b"1e2", "70 %", "99999", " ", {"t": "", "v": 0}, {"x": "5"}, [["1"], [], None, {"n": 2}])
+    levels = (
+        b"19.995",
+        b"20",
+        b"39.990",
+        b"1e2",
+        "70 %",
+        "99999",
+        " ",
+        {"t": "", "v": 0},
+        {"x": "5"},
+        [["1"], [], None, {"n": 2}],
+    )
     children = [
         refill_row("80TK1 DUMP TRUCK", {"t": "21:00", "v": 1}),
         refill_row("80TK1", "21:00:00", None),

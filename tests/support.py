@@ -27,7 +27,9 @@ class Sample:
         """Run DuckDB SQL over the tables, some of which may be replaced by other rows."""
         with duckdb.connect() as database:
             for name, table in self.tables.items():
-                database.register(name, pa.Table.from_pylist(replaced[name], table.schema) if name in replaced else table)
+                database.register(
+                    name, pa.Table.from_pylist(replaced[name], table.schema) if name in replaced else table
+                )
             result = database.sql(statement)
             return [dict(zip(result.columns, row)) for row in result.fetchall()]
 

@@ -48,7 +48,9 @@ def test_the_forecast_beats_doubling_on_a_held_out_month(spark, data_root, scale
 def test_events_after_the_cutoff_change_no_prediction(spark, sample):
     events = read(spark, sample.folder, FUEL_EVENTS)
     known = events.where(f"event_dt < TIMESTAMP_NTZ '{CUTOFF}'")
-    with_future, without = (values(forecast_month(rows, CUTOFF), "plate", "predicted_liters") for rows in (events, known))
+    with_future, without = (
+        values(forecast_month(rows, CUTOFF), "plate", "predicted_liters") for rows in (events, known)
+    )
     assert with_future == without
 
 
@@ -63,7 +65,12 @@ def test_planted_departures_are_the_only_fills_to_review(spark):
     def usual(car, day, **changes):
         time = datetime(2026, 1, 1, 8) + timedelta(days=3 * day, minutes=chance.randrange(200))
         station = f"road {day}" if car == 0 else f"home {car}"
-        habits = {"liters": round(chance.gauss(40, 4), 2), "time": time, "card_no": f"card{car}", "station_name": station}
+        habits = {
+            "liters": round(chance.gauss(40, 4), 2),
+            "time": time,
+            "card_no": f"card{car}",
+            "station_name": station,
+        }
         return event(f"CAR{car}", **habits | changes)
 
     planted = [
@@ -82,4 +89,6 @@ def test_planted_departures_are_the_only_fills_to_review(spark):
 def test_every_distinct_fill_of_the_sample_gets_one_finite_score(spark, sample):
     scores = unusual_fill_scores(spark, sample.folder)
     fills = describe_fills(read(spark, sample.folder, FUEL_EVENTS)).count()
-    assert values(scores, "count(*)", "count(DISTINCT ingest_seq)", "count_if(score BETWEEN 0 AND 1e6)") == [(fills,) * 3]
+    assert values(
+        scores, "count(*)", "count(DISTINCT ingest_seq)", "count_if(score BETWEEN 0 AND 1e6)"
+    ) == [(fills,) * 3]

@@ -34,7 +34,15 @@ def check(spark, function, examples):
 
 
 def test_plates(spark):
-    examples = {"6 ab-101": "06AB101", "033AB1": "33AB1", "123AB": "123AB", "000a": "00A", "007": "007", "ab 12": "AB12", None: ""}
+    examples = {
+        "6 ab-101": "06AB101",
+        "033AB1": "33AB1",
+        "123AB": "123AB",
+        "000a": "00A",
+        "007": "007",
+        "ab 12": "AB12",
+        None: "",
+    }
     check(spark, identifiers.clean_plate, examples)
 
 
@@ -57,7 +65,9 @@ def test_plates_agree_with_brute_force(spark, plates):
 )
 def test_number_dialects(spark, dialect, expected):
     inputs = ["1.234,56", "1,234.56", "1,234", "1 234,5", "1\xa0234,5", "45,5 L", "-----"]
-    assert apply(spark, lambda value: dialect(value, numbers.MONEY), inputs) == [each and Decimal(each) for each in expected]
+    assert apply(spark, lambda value: dialect(value, numbers.MONEY), inputs) == [
+        each and Decimal(each) for each in expected
+    ]
 
 
 @generated
@@ -99,16 +109,28 @@ def test_times_are_read_day_first_and_never_shifted(spark):
 
 @pytest.mark.parametrize(("zone", "offset"), [("Europe/Istanbul", "+03:00"), ("America/St_Johns", "-02:30")])
 def test_time_with_offset(spark, zone, offset):
-    check(spark, lambda value: times.with_offset(times.parse_time(value), zone), {"08.05.2026": f"2026-05-08T00:00:00{offset}"})
+    check(
+        spark,
+        lambda value: times.with_offset(times.parse_time(value), zone),
+        {"08.05.2026": f"2026-05-08T00:00:00{offset}"},
+    )
 
 
 def test_a_report_time_can_roll_over_into_the_next_day(spark):
-    examples = {"22:30": datetime(2026, 5, 9, 1, 30), "01.01.2026 00:00:01": datetime(2026, 1, 1, 3, 0, 1), "08.05.2026": None}
+    examples = {
+        "22:30": datetime(2026, 5, 9, 1, 30),
+        "01.01.2026 00:00:01": datetime(2026, 1, 1, 3, 0, 1),
+        "08.05.2026": None,
+    }
     check(spark, lambda shown: cells.report_time(shown, 3, F.lit("08.05.2026")), examples)
 
 
 def test_json_survives_a_round_trip_with_its_numbers_as_written(spark):
-    compact = ['{"a":[1.50,-0.0,1E+3,123456789012345678901234567890123456789012],"b":"1.50 \\"2\\" \\\\"}', "7.0", "null"]
+    compact = [
+        '{"a":[1.50,-0.0,1E+3,123456789012345678901234567890123456789012],"b":"1.50 \\"2\\" \\\\"}',
+        "7.0",
+        "null",
+    ]
     assert apply(spark, lambda value: documents.json_text(documents.parse_json(value)), compact) == compact
 
 

@@ -43,7 +43,9 @@ from tests.builders import (
 from tests.support import NOW
 
 LATER = NOW + timedelta(hours=1)
-SHELL_EXPORT = workbook({"items": [["Date", "Номерной знак", "Общий литр (л)"], ["27.05.2026 09:00", "1aa001", 40], ["Total"]]})
+SHELL_EXPORT = workbook(
+    {"items": [["Date", "Номерной знак", "Общий литр (л)"], ["27.05.2026 09:00", "1aa001", 40], ["Total"]]}
+)
 
 
 def test_a_cycle_that_stops_can_be_repeated_without_losing_or_doubling(spark, warehouse, stock, run, monkeypatch):
@@ -64,14 +66,19 @@ def test_a_cycle_that_stops_can_be_repeated_without_losing_or_doubling(spark, wa
         run(cycle.run_cycle, responses, **shell_only)
     assert warehouse.read(ALERT_LOG).isEmpty()
 
-    assert values(run(cycle.run_cycle, responses, **shell_only).alerts, "year_month", "threshold_pct") == [("2026-05", 80)]
+    assert values(
+        run(cycle.run_cycle, responses, **shell_only).alerts, "year_month", "threshold_pct"
+    ) == [("2026-05", 80)]
     assert run(cycle.run_cycle, responses, report=False, **shell_only).alerts.isEmpty()
     assert values(warehouse.read(FUEL_EVENTS), "int(liters)", "int(amount_try)", "station_name") == [
         (40, 0, "North"),
         (200, 0, None),
         (999, 99, None),
     ]
-    assert values(warehouse.read(IMPORT_RUNS), "rows_loaded", "source", "status") == [(0, "shell_excel", "ok"), (1, "shell_excel", "ok")]
+    assert values(warehouse.read(IMPORT_RUNS), "rows_loaded", "source", "status") == [
+        (0, "shell_excel", "ok"),
+        (1, "shell_excel", "ok"),
+    ]
     written = (ALERT_LOG, ALERT_STATE, reports.REPORT_SUMMARY, reports.REPORT_ALERTS, reports.REPORT_DETAILS)
     assert [warehouse.read(table).count() for table in written] == [1, 1, 1, 1, 2]
 
@@ -101,7 +108,9 @@ def test_a_sale_has_the_same_key_in_shells_feed_and_in_its_export(spark, warehou
 
 
 def test_responses_enter_ledger_and_quarantine_once(spark, warehouse, run):
-    responses = frame(spark, API_RESPONSES, turpak_response({"id": 1}, {"id": 1}, {"volume": -3}), response("petrol", "down"))
+    responses = frame(
+        spark, API_RESPONSES, turpak_response({"id": 1}, {"id": 1}, {"volume": -3}), response("petrol", "down")
+    )
     for as_of in (NOW, LATER):
         run(feeds.load_unseen_responses, responses, as_of=as_of)
         run(feeds.quarantine_rejects, responses, as_of=as_of)
@@ -109,7 +118,8 @@ def test_responses_enter_ledger_and_quarantine_once(spark, warehouse, run):
         ("error", 0, 0, 0, NOW),
         ("ok", 1, 1, 1, NOW),
     ]
-    assert values(warehouse.read(SALE_QUARANTINE), "reason", "coalesce(get_json_object(raw_text, '$.volume'), raw_text)") == [
+    evidence = "coalesce(get_json_object(raw_text, '$.volume'), raw_text)"
+    assert values(warehouse.read(SALE_QUARANTINE), "reason", evidence) == [
         ("failed_response", "down"),
         ("no_liters", "-3"),
     ]
@@ -119,7 +129,9 @@ def test_a_catch_up_period_can_be_run_again(spark, warehouse, run):
     sales = ", ".join(f'{{"plate": "A", "quantity": 1, "date": "2026-05-0{day}"}}' for day in (1, 3, 4))
     responses = frame(spark, API_RESPONSES, petrol_response(f"[{sales}]"))
     start = datetime(2026, 5, 1)
-    assert values(run(feeds.catch_up_petrol, responses, start, datetime(2026, 5, 3)), "slice_no", "new_events") == [(1, 1), (2, 1)]
+    assert values(
+        run(feeds.catch_up_petrol, responses, start, datetime(2026, 5, 3)), "slice_no", "new_events"
+    ) == [(1, 1), (2, 1)]
     assert values(run(feeds.catch_up_petrol, responses, start, NOW).where("new_events > 0"), "slice_no") == [4]
     assert warehouse.read(FUEL_EVENTS).count() == 3
 
@@ -142,7 +154,9 @@ def test_a_roster_file_replaces_its_namesake_and_an_empty_load_is_refused(spark,
     def roster(plate):
         return inbox_file("roster", "list 01.05.2026.xlsx", workbook({MAIN_SHEET: [["Plaka"], [plate]]}))
 
-    stock(DRIVER_ROSTER, roster_entry("KEPT", "2026-04-01", "x"), roster_entry("OLD", None, "x", "list 01.05.2026.xlsx"))
+    stock(
+        DRIVER_ROSTER, roster_entry("KEPT", "2026-04-01", "x"), roster_entry("OLD", None, "x", "list 01.05.2026.xlsx")
+    )
     assert run(files.load_roster_files, frame(spark, INBOX_FILES, roster("FIRST"), roster("SECOND"))).accepted
     assert not run(files.load_roster_files, frame(spark, INBOX_FILES, roster("-"))).accepted
     assert values(warehouse.read(DRIVER_ROSTER), "plate") == ["KEPT", "SECOND"]
@@ -180,7 +194,8 @@ def test_a_corrected_sale_moves_and_only_its_months_are_rewritten(spark, warehou
     run(archive.load_archive, frame(spark, TURPAK_SALES, *first))
     january = [folder for folder in warehouse.snapshot().folders(PUMP_ARCHIVE) if folder.endswith("2026-01")]
     run(archive.load_archive, frame(spark, TURPAK_SALES, pump_sale("moves", "2026-05-01"), first[1]), as_of=LATER)
-    assert values(warehouse.read(PUMP_ARCHIVE), "external_id", "get_json_object(raw_payload, '$.sale_begin')", "loaded_at") == [
+    raw_begin = "get_json_object(raw_payload, '$.sale_begin')"
+    assert values(warehouse.read(PUMP_ARCHIVE), "external_id", raw_begin, "loaded_at") == [
         ("far", "2026-01-01", NOW),
         ("moves", "2026-05-01", LATER),
         ("stays", "2026-04-01", NOW),
@@ -201,7 +216,9 @@ def test_a_backfill_takes_yesterday_by_default_and_a_dry_run_only_extracts(spark
     assert (line["liters"], line["raw_payload"]["volume"]) == ("1.500", "1,5")
 
 
-@pytest.mark.parametrize("period", [(date(2026, 5, 2), None), (None, date(2026, 5, 2)), (date(2026, 5, 2), date(2026, 5, 1))])
+@pytest.mark.parametrize(
+    "period", [(date(2026, 5, 2), None), (None, date(2026, 5, 2)), (date(2026, 5, 2), date(2026, 5, 1))]
+)
 def test_an_open_or_reversed_period_is_refused(period):
     with pytest.raises(ValueError, match="period"):
         archive.days_of_period(NOW.date(), *period)

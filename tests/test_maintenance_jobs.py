@@ -25,7 +25,9 @@ def test_duplicates_are_removed_from_the_given_months_only(warehouse, stock, run
 
 def test_pump_money_is_cleared_and_counted(warehouse, stock, run):
     assert run(maintenance.clear_pump_money).counts == {"pump_rows": 0, "changed": 0}
-    stock(FUEL_EVENTS, event(source="turpak", discount_try=1, card_no="7"), event(source="turpak"), event(discount_try=2))
+    stock(
+        FUEL_EVENTS, event(source="turpak", discount_try=1, card_no="7"), event(source="turpak"), event(discount_try=2)
+    )
     assert run(maintenance.clear_pump_money).counts == {"pump_rows": 2, "changed": 1}
     assert values(warehouse.read(FUEL_EVENTS), "int(discount_try)", "card_no") == [(0, None), (0, "7"), (2, None)]
 
@@ -44,9 +46,13 @@ def test_plates_are_repaired_in_all_tables_or_in_none(warehouse, stock, run):
     assert run(maintenance.repair_stored_plates).changed_rows == 0
 
 
-@pytest.mark.parametrize(("flag", "unlimited"), [("0 AS other", False), ("1 AS unlimited", True), ("'no' AS unlimited", False)])
+@pytest.mark.parametrize(
+    ("flag", "unlimited"), [("0 AS other", False), ("1 AS unlimited", True), ("'no' AS unlimited", False)]
+)
 def test_a_limit_table_without_todays_columns_is_migrated(spark, warehouse, run, flag, unlimited):
     legacy = spark.sql(f"SELECT 1 AS limit_id, 'A' AS plate, 250.5 AS monthly_limit_liters, {flag}")
     assert run(migrate_limits, legacy).counts == {"backfilled": 1}
-    migrated = values(warehouse.read(VEHICLE_LIMITS), "limit_mode", "unlimited", "combined_limit_liters", "cards_limit_liters")
+    migrated = values(
+        warehouse.read(VEHICLE_LIMITS), "limit_mode", "unlimited", "combined_limit_liters", "cards_limit_liters"
+    )
     assert migrated == [("combined", unlimited, 250.5, None)]

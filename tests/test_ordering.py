@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetfuel.operators.ordering import in_slices, next_id, numbered, top_per_group
+from fleetfuel.scaling.ordering import in_slices, next_id, numbered, top_per_group
 from tests.builders import values
 
 
@@ -34,7 +34,9 @@ def test_a_hot_group_is_shared_evenly_among_slices(skewed):
 @pytest.mark.parametrize("limit", [5, 1500])
 def test_top_rows_equal_a_plain_window(skewed, limit):
     result = top_per_group(skewed, ["name"], [F.desc("score"), "id"], limit)
-    assert values(result, "id", "rank_no") == values(in_one_window(skewed).where(f"rank_no <= {limit}"), "id", "rank_no")
+    assert values(result, "id", "rank_no") == values(
+        in_one_window(skewed).where(f"rank_no <= {limit}"), "id", "rank_no"
+    )
 
 
 def test_new_ids_follow_the_stored_ones_in_row_order(skewed):

@@ -40,7 +40,9 @@ def test_copies_are_discarded_before_the_shuffle(plan_of):
 
 def test_a_filter_on_parsed_values_does_not_parse_them_again(plan_of):
     plan = plan_of("incremental_slice")
-    assert not [line for line in plan.splitlines() if line.startswith("Condition") and re.search("regexp|from_json", line)]
+    assert not [
+        line for line in plan.splitlines() if line.startswith("Condition") and re.search("regexp|from_json", line)
+    ]
     assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plan, re.MULTILINE)) == 1
 
 

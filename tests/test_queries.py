@@ -50,7 +50,9 @@ def test_estimated_fleet_is_close_to_the_true_one(spark, sample):
 
 
 def test_fill_size_quantiles_are_real_sizes_of_about_the_right_rank(spark, sample):
-    groups = sample.sql("SELECT year_month, source, list(liters ORDER BY liters) AS sizes FROM fuel_events GROUP BY ALL")
+    groups = sample.sql(
+        "SELECT year_month, source, list(liters ORDER BY liters) AS sizes FROM fuel_events GROUP BY ALL"
+    )
     exact = {(group["year_month"], group["source"]): group["sizes"] for group in groups}
     estimates = QUERIES["fill_size_quantiles"](spark, sample.folder).collect()
     assert len(estimates) == len(exact)

@@ -22,7 +22,11 @@ def current_files(warehouse, table, partition):
 
 def test_the_report_is_sorted_and_a_rerun_replaces_only_its_month(warehouse, stock, run):
     def plates(table, month):
-        return [plate for file in current_files(warehouse, table, month) for plate in pq.read_table(file)["plate"].to_pylist()]
+        return [
+            plate
+            for file in current_files(warehouse, table, month)
+            for plate in pq.read_table(file)["plate"].to_pylist()
+        ]
 
     april = [event("A", 250, "2026-04-03"), event("B", 10, "2026-04-02"), event("C", 290, "2026-04-01")]
     stock(FUEL_EVENTS, *april, event("D", 290))
@@ -64,7 +68,8 @@ def test_loading_a_report_day_again_adds_no_rows(spark, warehouse, run):
     again = frame(spark, TANK_REPORTS, *days, report_table(4, [refill_row(level="5")]))
     run(tanks.load_tank_mart, again, units, days=[date(2026, 5, 10)], as_of=later)
     assert values(warehouse.read(TANK_MART), "report_id", "loaded_at") == [(2, NOW), (4, later)]
-    assert values(warehouse.read(tanks.TANK_EXTRACTS), "report_id", "cells[3]", "int(fuel_level_before_filling_pct)") == [
+    extracts = warehouse.read(tanks.TANK_EXTRACTS)
+    assert values(extracts, "report_id", "cells[3]", "int(fuel_level_before_filling_pct)") == [
         (1, '"10"', 10),
         (1, '"50"', 50),
         (2, '"50"', 50),
@@ -76,7 +81,9 @@ def test_loading_a_report_day_again_adds_no_rows(spark, warehouse, run):
 def test_the_ranking_is_a_semicolon_csv_per_day_that_a_rerun_replaces(spark, warehouse, run):
     rows = [refill_row("A_CRANE", level=None), refill_row("B", level="19,99")]
     units = frame(spark, TRACKER_UNITS, unit("B", brand='Yol; "İş"'))
-    first_run = frame(spark, TANK_REPORTS, report_table(1, rows, table_name="fills"), report_table(2, rows, day="2026-05-11"))
+    first_run = frame(
+        spark, TANK_REPORTS, report_table(1, rows, table_name="fills"), report_table(2, rows, day="2026-05-11")
+    )
     run(tanks.export_ranking, first_run, units)
     run(tanks.export_ranking, frame(spark, TANK_REPORTS, report_table(3, [], day="2026-05-11")), units)
 
@@ -95,4 +102,6 @@ def test_table_zone_and_time_shift_can_be_chosen(spark):
     report = frame(spark, TANK_REPORTS, *tables)
     assert values(choose_tables(report, table_index=1), "status") == ["no_zone"]
     elsewhere = replace(DEFAULTS, filling_zones=(ZONE, "Зелёная"), report_shift_hours=0)
-    assert values(read_refills(report, elsewhere, table_index=1), "filling_source", "hour(event_datetime)") == [("Зелёная", 5)]
+    assert values(
+        read_refills(report, elsewhere, table_index=1), "filling_source", "hour(event_datetime)"
+    ) == [("Зелёная", 5)]

@@ -48,7 +48,9 @@ def test_workbook_with_rich_text_custom_formats_and_implied_positions(spark):
     with zipfile.ZipFile(content, "w") as archive:
         for name, part in parts.items():
             archive.writestr(name, part)
-    files = frame(spark, INBOX_FILES, inbox_file("any", "good.xlsx", content.getvalue()), inbox_file("any", "bad.xlsx", "x"))
+    files = frame(
+        spark, INBOX_FILES, inbox_file("any", "good.xlsx", content.getvalue()), inbox_file("any", "bad.xlsx", "x")
+    )
     sheets = inbox.read_sheets(files)
     assert values(sheets, "file_name", "damaged") == [("bad.xlsx", True), ("good.xlsx", False)]
     assert values(inbox.sheet_rows(sheets), "row_no", "cells") == [

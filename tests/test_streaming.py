@@ -66,7 +66,9 @@ def test_every_sale_is_stored_once_however_late(warehouse, deliver):
 
 def test_a_better_late_copy_evicts_the_stored_one_but_no_other_sources_row(warehouse, stock, deliver):
     stock(FUEL_EVENTS, event(ingest_seq=1, source="petrol"), event(ingest_seq=2, source="petrol"))
-    deliver(loads.keep_best_shell_copies, FUEL_EVENTS, [event(ingest_seq=3)], [event(ingest_seq=4, station_name="North")])
+    deliver(
+        loads.keep_best_shell_copies, FUEL_EVENTS, [event(ingest_seq=3)], [event(ingest_seq=4, station_name="North")]
+    )
     assert values(warehouse.read(FUEL_EVENTS), "ingest_seq") == [1, 2, 4]
 
 
@@ -77,8 +79,13 @@ def test_an_old_delivery_that_comes_late_does_not_undo_a_correction(warehouse, d
 
 
 def test_no_event_is_counted_and_no_alert_raised_twice(warehouse, deliver):
-    deliver(usage.raise_alerts, FUEL_EVENTS, [event(liters=240)], [event(liters=30), event(liters=5, time="2025-01-01")])
-    assert values(warehouse.read(MONTHLY_USAGE), "year_month", "int(total_liters)") == [("2025-01", 5), ("2026-05", 270)]
+    deliver(
+        usage.raise_alerts, FUEL_EVENTS, [event(liters=240)], [event(liters=30), event(liters=5, time="2025-01-01")]
+    )
+    assert values(warehouse.read(MONTHLY_USAGE), "year_month", "int(total_liters)") == [
+        ("2025-01", 5),
+        ("2026-05", 270),
+    ]
     for table in (ALERT_OUTBOX, ALERT_LOG):
         assert values(warehouse.read(table), "threshold_pct", "usage_pct") == [(80, 80.0), (90, 90.0)]
     assert values(warehouse.read(ALERT_STATE), "first_threshold_pct", "max_threshold_pct") == [(80, 90)]

@@ -13,7 +13,15 @@ from fleetfuel.operators.events import slice_events
 from fleetfuel.operators.roster import attach_roster
 from fleetfuel.operators.usage import monthly_summary
 from fleetfuel.settings import Settings
-from fleetfuel.tables import ALERT_LOG, ALERT_OUTBOX, ALERT_STATE, DRIVER_ROSTER, FUEL_EVENTS, IMPORT_RUNS, VEHICLE_LIMITS
+from fleetfuel.tables import (
+    ALERT_LOG,
+    ALERT_OUTBOX,
+    ALERT_STATE,
+    DRIVER_ROSTER,
+    FUEL_EVENTS,
+    IMPORT_RUNS,
+    VEHICLE_LIMITS,
+)
 from tests.builders import event, frame, limit, roster_entry, values
 from tests.support import NOW
 
@@ -36,7 +44,13 @@ def fleet(spark):
         for source, amount in zip(("turpak", "shell_excel", "petrol"), amounts)
     ]
     separate = {"mode": "separate", "turpak_limit_liters": 100, "cards_limit_liters": 200}
-    limits = [limit("C", 300), limit("E", **separate), limit("F", **separate), limit("G", unlimited=True), limit("H", 0)]
+    limits = [
+        limit("C", 300),
+        limit("E", **separate),
+        limit("F", **separate),
+        limit("G", unlimited=True),
+        limit("H", 0),
+    ]
     return frame(spark, FUEL_EVENTS, *events), frame(spark, VEHICLE_LIMITS, *limits)
 
 
@@ -110,10 +124,16 @@ def test_a_reset_or_refresh_of_one_month_leaves_the_others(warehouse, stock, run
 
 
 def test_the_nearest_roster_may_lie_in_the_future(spark):
-    roster = frame(spark, DRIVER_ROSTER, roster_entry("A", "2026-05-01", "early"), roster_entry("A", "2026-05-11", "late"))
+    roster = frame(
+        spark, DRIVER_ROSTER, roster_entry("A", "2026-05-01", "early"), roster_entry("A", "2026-05-11", "late")
+    )
     times = ("2026-04-01", "2026-05-06 23:59:59", "2026-05-07", None)
-    rows = frame(spark, ALERT_STATE, *({"state_id": n, "plate": "A", "last_event_dt": time} for n, time in enumerate(times)))
-    assert values(attach_roster(rows, roster), "state_id", "user_name") == list(enumerate(["early", "early", "late", "late"]))
+    rows = frame(
+        spark, ALERT_STATE, *({"state_id": n, "plate": "A", "last_event_dt": time} for n, time in enumerate(times))
+    )
+    assert values(attach_roster(rows, roster), "state_id", "user_name") == list(
+        enumerate(["early", "early", "late", "late"])
+    )
 
 
 def test_as_a_search_mode_unlimited_overrides_the_stored_mode(spark):
@@ -131,4 +151,6 @@ def test_events_are_found_by_any_spelling_of_their_plate(spark):
 
 
 def test_a_source_without_runs_has_no_data(spark):
-    assert values(source_health(IMPORT_RUNS.empty(spark)), "status", "rows_loaded", "last_sync") == [("no_data", 0, None)] * 3
+    assert values(
+        source_health(IMPORT_RUNS.empty(spark)), "status", "rows_loaded", "last_sync"
+    ) == [("no_data", 0, None)] * 3
