@@ -2,7 +2,8 @@
 
 Each departure is measured as a surprise, in natural logarithms of the odds against it, so the four
 can be added. Surprises are relative to the vehicle: a new station means little for a car that is always
-somewhere new, and much for one that has used the same pump for months.
+somewhere new, and much for one that has used the same pump for months. A card is also judged from its
+own side, by how seldom this vehicle is the one that presents it.
 """
 
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ _USUAL_LOG_SIZE_VARIANCE = 0.1
 _PRIOR_FILLS = 3
 # A value that accounts for less than this share of a vehicle's refuellings is rare for it.
 _RARE_SHARE = 0.05
+# Cards are issued to vehicles, so any use of another vehicle's card starts at odds of about 1 in 50.
+_BORROWING_SURPRISE = 4.0
 
 
 @dataclass(frozen=True)
@@ -50,31 +53,41 @@ def describe_fills(events: DataFrame) -> DataFrame:
     )
 
 
+def _rare_values(counts: DataFrame) -> DataFrame:
+    """Seldom used values, each with how much less often it occurs than the value of a typical refuelling."""
+    totals = counts.groupBy("subject", "habit").agg(
+        F.sum("uses").alias("total"), F.expr("sum(uses * ln(uses)) / sum(uses) AS usual_log_uses")
+    )
+    rare = (
+        counts.join(materialize(totals, "habit-totals"), ["subject", "habit"])
+        .withColumn("surprise", F.expr("round(usual_log_uses - ln(uses), 4)"))
+        .where(f"surprise > 0 AND (uses = 1 OR uses < {_RARE_SHARE} * total)")
+    )
+    per_vehicle = rare.selectExpr(
+        f"""if(habit = 'holder',
+               struct(value AS plate, 'card' AS habit, subject AS value, surprise + {_BORROWING_SURPRISE} AS surprise),
+               struct(subject AS plate, habit, value, surprise)) AS entry"""
+    )
+    return per_vehicle.select("entry.*").groupBy("plate", "habit", "value").agg(F.sum("surprise").alias("surprise"))
+
+
 def learn_habits(fills: DataFrame) -> Habits:
     """Learn each vehicle's habits. They are written out, so joins with them can split a pool vehicle over tasks."""
     sizes = fills.groupBy("plate").agg(
         F.count("*").alias("fills"), F.expr("avg(ln(liters)) AS mean"), F.expr("var_pop(ln(liters)) AS variance")
     )
+    observed = [f"struct(plate AS subject, '{habit}' AS habit, {habit} AS value)" for habit in HABITS]
+    observed.append("struct(card AS subject, 'holder' AS habit, plate AS value)")
     counts = (
-        fills.unpivot("plate", list(HABITS), "habit", "value")
-        .where("value IS NOT NULL")
-        .groupBy("plate", "habit", "value")
+        fills.selectExpr(f"inline(array({', '.join(observed)}))")
+        .dropna()
+        .groupBy("subject", "habit", "value")
         .agg(F.count("*").alias("uses"))
     )
-    totals = counts.groupBy("plate", "habit").agg(
-        F.sum("uses").alias("total"), F.expr("sum(uses * ln(uses)) / sum(uses) AS usual_log_uses")
-    )
-    sizes, totals = concurrently(
-        fills.sparkSession, lambda: materialize(sizes, "fill-sizes"), lambda: materialize(totals, "habit-totals")
-    )
-    # How much less often a value is used than the value of the vehicle's typical refuelling.
-    rare_values = (
-        counts.join(totals, ["plate", "habit"])
-        .selectExpr("plate", "habit", "value", "usual_log_uses - ln(uses) AS surprise", "uses", "total")
-        .where(f"surprise > 0 AND (uses = 1 OR uses < {_RARE_SHARE} * total)")
-        .drop("uses", "total")
+    sizes, counts = concurrently(
+        fills.sparkSession, lambda: materialize(sizes, "fill-sizes"), lambda: materialize(counts, "habit-counts")
     )
-    return Habits(sizes, materialize(rare_values, "rare-values"))
+    return Habits(sizes, materialize(_rare_values(counts), "rare-values"))
 
 
 def score_fills(fills: DataFrame, habits: Habits) -> DataFrame:

@@ -75,7 +75,8 @@ def test_planted_departures_are_the_only_fills_to_review(spark):
 
     planted = [
         usual(1, 50, liters=400),
-        usual(2, 50, card_no="card3", station_name="far away", time="2026-06-01 03:00:00"),
+        usual(2, 50, station_name="far away", time="2026-06-01 03:00:00"),
+        usual(3, 50, card_no="card4"),
     ]
     newcomer = event("NEW", card_no=None)
     history = [usual(car, day) for car in range(10) for day in range(40)]
@@ -83,6 +84,7 @@ def test_planted_departures_are_the_only_fills_to_review(spark):
     scores = score_fills(fills, learn_habits(fills))
     assert values(scores.where("needs_review"), "ingest_seq") == [row["ingest_seq"] for row in planted]
     assert values(scores.where("liters = 400"), "main_reason") == ["size"]
+    assert values(scores.where("needs_review AND plate = 'CAR3'"), "main_reason") == ["card"]
     assert values(scores.where("plate IN ('CAR0', 'NEW')"), "max(station_score)", "max(card_score)") == [(0, 0)]
 
 
