@@ -166,9 +166,7 @@ def _tanks(tx: Transaction, args: Namespace) -> None:
 
 def _report(tx: Transaction, args: Namespace) -> None:
     """Write the monthly report."""
-    summary = reports.stored_summary(tx, args.settings, args.months)
-    report = reports.write_monthly_report(tx, summary, args.settings, args.months)
-    _show("Control totals", report.control_totals(), args)
+    _show("Control totals", reports.publish_report(tx, args.settings, args.months).control_totals(), args)
 
 
 def _dashboard(tx: Transaction, args: Namespace) -> None:

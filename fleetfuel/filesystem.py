@@ -18,11 +18,14 @@ class SharedPath:
         return self._fs.exists(self._path)
 
     def children(self) -> list[str]:
-        """The sorted names in this folder; none if the folder does not exist."""
-        if not self.exists():
-            return []
+        """The sorted names in this folder."""
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def last_match(self) -> str | None:
+        """The greatest name that this path matches as a glob, however many there are; None without a match."""
+        matches = self._fs.globStatus(self._path)
+        return matches[-1].getPath().getName() if matches else None
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

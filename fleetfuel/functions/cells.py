@@ -14,12 +14,20 @@ from fleetfuel.functions.times import CLOCK_TIME, DOTTED_DATE, parse_time
 DISPLAY_KEYS = ("t", "text", "name", "n")
 VALUE_KEYS = (*DISPLAY_KEYS, "v", "y")
 
-_PLAIN_SCALAR = rf'^(?:"[^"\\\x00-\x1f]*+"|{JSON_NUMBER})\z'
+# Nearly all cells are a number, a string without escapes, or such a string as "t" beside a time or coordinates.
+# These are read without the JSON parser.
+_UNESCAPED = r'[^"\\\x00-\x1f]'
+_SIMPLE_OBJECT = rf'\{{"t": ?"({_UNESCAPED}+)"(?:, ?"[vxy]": ?{JSON_NUMBER})*+\}}'
+_SIMPLE_CELL = rf'^(?:"({_UNESCAPED}*)"|({JSON_NUMBER})|{_SIMPLE_OBJECT})\z'
+
+
+def _simple_text(cell: Column) -> Column:
+    """The only text of a simple cell; null for any other cell."""
+    return F.when(cell.rlike(_SIMPLE_CELL), F.regexp_replace(cell, _SIMPLE_CELL, "$1$2$3"))
 
 
 def _read(cell: Column, read_parsed: Callable[[Column], Column]) -> Column:
-    """Most cells are a plain string or number, and these skip the JSON parser."""
-    return F.when(cell.rlike(_PLAIN_SCALAR), F.btrim(cell, F.lit('"'))).otherwise(bind(parse_json(cell), read_parsed))
+    return F.coalesce(_simple_text(cell), bind(parse_json(cell), read_parsed))
 
 
 def _leaves(value: Column, cell: Column) -> Column:
@@ -68,23 +76,23 @@ def display_text(cell: Column) -> Column:
     return or_empty(trimmed(_read(cell, of_value)))
 
 
-def zone_named(cell: Column, zones: Sequence[str]) -> Column:
-    """The first of the zones whose name occurs, in any case, in one string at any depth of the cell."""
-    # Printing the parsed cell resolves its escapes, except for quotes, backslashes and control characters.
-    printed = F.when(cell.rlike(_PLAIN_SCALAR), cell).otherwise(json_text(parse_json(cell)))
-    tokens = F.regexp_extract_all(printed, F.lit(f"{JSON_STRING}:?"), 0)
-    strings = F.transform(
-        F.filter(tokens, lambda token: ~token.endswith(":")),
-        lambda token: case_folded(F.when(token.contains("\\"), F.get_json_object(token, "$")).otherwise(token)),
-    )
+def _strings(cell: Column) -> Column:
+    """The strings at any depth of a cell, without the keys."""
+    tokens = F.regexp_extract_all(json_text(parse_json(cell)), F.lit(f"{JSON_STRING}:?"), 0)
+    values = F.filter(tokens, lambda token: ~token.endswith(":"))
+    parsed = F.transform(values, lambda token: F.get_json_object(token, "$"))
+    only_string = F.when(cell.contains('"'), _simple_text(cell))
+    return bind(only_string, lambda text: F.when(text.isNull(), parsed).otherwise(F.array(text)))
+
 
-    def first_zone(folded: Column) -> Column:
-        def occurs(zone: str) -> Column:
-            return F.exists(folded, lambda text: text.contains(case_folded(F.lit(zone))))
+def zone_named(cell: Column, zones: Sequence[str]) -> Column:
+    """The first of the zones whose name occurs, in any case, within one string of the cell."""
 
-        return F.coalesce(*(F.when(occurs(zone), zone) for zone in zones))
+    def occurs(zone: str, strings: Column) -> Column:
+        folded = case_folded(F.lit(zone))
+        return F.exists(strings, lambda text: text.contains(zone) | case_folded(text).contains(folded))
 
-    return bind(strings, first_zone)
+    return bind(_strings(cell), lambda strings: F.coalesce(*(F.when(occurs(zone, strings), zone) for zone in zones)))
 
 
 def date_within(text: Column | str) -> Column:
@@ -100,15 +108,15 @@ def report_time(shown: Column, shift_hours: int, day: Column | None = None) -> C
     return parse_time(complete) + F.make_dt_interval(hours=F.lit(shift_hours))
 
 
-def _label_parts(label: Column | str) -> Column:
-    return F.split(trimmed(label), r"(?Us)_|\s(?!.*_)", 2)
+def _label_part(label: Column | str, part: int) -> Column:
+    return or_empty(trimmed(F.regexp_extract(label, r"(?Us)^\s*+([^_]*+(?=_)|\S*+).?(.*)", part)))
 
 
 def label_plate(label: Column | str) -> Column:
     """The plate in a unit's label: what precedes the first '_', or else the first white space."""
-    return or_empty(trimmed(F.get(_label_parts(label), 0)))
+    return _label_part(label, 1)
 
 
 def label_vehicle_type(label: Column | str) -> Column:
     """The rest of a unit's label; '' if it is only a plate."""
-    return or_empty(trimmed(F.get(_label_parts(label), 1)))
+    return _label_part(label, 2)

@@ -2,19 +2,20 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from fleetfuel.functions.times import month_of
 from fleetfuel.jobs.alerts import dispatch_alerts, refresh_alerts
 from fleetfuel.jobs.feeds import sync_feeds
-from fleetfuel.jobs.reports import stored_summary, write_monthly_report
+from fleetfuel.jobs.reports import stored_summary, write_report
 from fleetfuel.operators.duplicates import natural_key_rule, without_copies
 from fleetfuel.operators.events import distinct_months, in_months, without_pump_money
 from fleetfuel.session import concurrently
 from fleetfuel.settings import DEFAULTS, Settings
 from fleetfuel.sources.responses import LOADED_FEEDS
-from fleetfuel.tables import FUEL_EVENTS, MONTHLY_USAGE
+from fleetfuel.tables import ALERT_STATE, FUEL_EVENTS, MONTHLY_USAGE
 from fleetfuel.warehouse import Transaction
 
 
@@ -51,10 +52,10 @@ def run_cycle(
     usage = tx.replace(MONTHLY_USAGE, stored_summary(tx, settings, months), months).read()
 
     steps = [
-        lambda: dispatch_alerts(tx, usage, settings, months, receipts),
-        lambda: refresh_alerts(tx, usage, settings, months),
+        partial(dispatch_alerts, tx, usage, settings, months, receipts),
+        partial(refresh_alerts, tx, usage, settings, months),
     ]
     if report:
-        steps.append(lambda: write_monthly_report(tx, usage, settings, months))
+        steps.append(partial(write_report, tx, usage, tx.read(ALERT_STATE), settings, months))
     queued, *_ = concurrently(tx.spark, *steps)
     return Cycle(usage, queued)

@@ -13,6 +13,7 @@ from fleetfuel.operators.events import in_months
 from fleetfuel.operators.statements import newest_events
 from fleetfuel.operators.usage import monthly_summary, most_used_first
 from fleetfuel.scaling.ordering import numbered
+from fleetfuel.scratch import materialize
 from fleetfuel.session import concurrently
 from fleetfuel.settings import DEFAULTS, Settings
 from fleetfuel.tables import (
@@ -108,25 +109,36 @@ def stored_summary(tables: Snapshot, settings: Settings = DEFAULTS, months: Coll
     return monthly_summary(in_months(tables.read(FUEL_EVENTS), months), tables.read(VEHICLE_LIMITS), settings)
 
 
-def write_monthly_report(
-    tx: Transaction, summary: DataFrame, settings: Settings = DEFAULTS, months: Collection[str] | None = None
+def write_report(
+    tx: Transaction, summary: DataFrame, state: DataFrame, settings: Settings, months: Collection[str] | None
 ) -> MonthlyReport:
-    """Replace the report of ``months`` (by default all). A month's files, read in name order, are sorted."""
+    """Replace the report of ``months`` (None for all), given their written summary and the stored alert state.
 
-    def summary_and_alerts() -> tuple[DataFrame, DataFrame]:
-        most_used = in_months(summary, months).orderBy("year_month", *most_used_first())
-        written = tx.replace(REPORT_SUMMARY, most_used, months).read()
-        active = next_alert_state(written, in_months(tx.read(ALERT_STATE), months), tx.as_of, settings)
-        by_usage = active.orderBy("year_month", F.desc("usage_pct"), "plate", "limit_bucket")
-        return written, tx.replace(REPORT_ALERTS, by_usage, months).read()
+    A month's files, read in the order of their names, are sorted.
+    """
+
+    def write_summary() -> DataFrame:
+        return tx.replace(REPORT_SUMMARY, summary.orderBy("year_month", *most_used_first()), months).read()
 
-    def details() -> DataFrame:
+    def write_details() -> DataFrame:
         newest = newest_events(in_months(tx.read(FUEL_EVENTS), months), DETAIL_ROWS, settings)
         one_file_each = newest.repartition("year_month").sortWithinPartitions("year_month", "rank_no")
         return tx.replace(REPORT_DETAILS, one_file_each, months).read()
 
-    (written_summary, written_alerts), written_details = concurrently(tx.spark, summary_and_alerts, details)
-    return MonthlyReport(written_summary, written_details, written_alerts)
+    def write_alerts() -> DataFrame:
+        active = next_alert_state(summary, in_months(state, months), tx.as_of, settings)
+        by_usage = active.orderBy("year_month", F.desc("usage_pct"), "plate", "limit_bucket")
+        return tx.replace(REPORT_ALERTS, by_usage, months).read()
+
+    return MonthlyReport(*concurrently(tx.spark, write_summary, write_details, write_alerts))
+
+
+def publish_report(
+    tx: Transaction, settings: Settings = DEFAULTS, months: Collection[str] | None = None
+) -> MonthlyReport:
+    """Replace the report of ``months`` (by default all) by one of the stored events, changing no other table."""
+    summary = materialize(stored_summary(tx, settings, months), "summary")
+    return write_report(tx, summary, tx.read(ALERT_STATE), settings, months)
 
 
 def publish_dashboard(

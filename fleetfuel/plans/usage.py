@@ -121,7 +121,7 @@ def latest_source_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_monthly_report(spark: SparkSession, data_dir: str, months: Collection[str] | None = None) -> DataFrame:
     """Write each month's Summary, Details and Alerts; returns control totals of the written datasets."""
     with trial(spark, data_dir, FUEL_EVENTS, VEHICLE_LIMITS, ALERT_STATE) as tx:
-        report = reports.write_monthly_report(tx, reports.stored_summary(tx, months=months), months=months)
+        report = reports.publish_report(tx, months=months)
     return project(
         report.control_totals(),
         """year_month string, dataset string, row_count bigint, vehicles bigint, liters double,

@@ -43,12 +43,12 @@ _DAMAGE = (
 )
 
 
-def _column_number(reference: str) -> int:
+def _column_number(address: str) -> int:
     number = 0
-    for letter in reference.rstrip("0123456789"):
+    for letter in address.rstrip("0123456789"):
         number = 26 * number + ord(letter) - ord("A") + 1
     if not 0 < number <= _LAST_COLUMN:
-        raise ValueError(f"no such cell: {reference}")
+        raise ValueError(f"no such cell: {address}")
     return number
 
 
@@ -124,8 +124,8 @@ class _Workbook:
                 row_no = int(row.get("r", row_no + 1))
                 texts, column = {}, 0
                 for cell in row:
-                    reference = cell.get("r")
-                    column = _column_number(reference) if reference else column + 1
+                    address = cell.get("r")
+                    column = _column_number(address) if address else column + 1
                     if text := self._cell_text(cell):
                         texts[column] = text
                 if texts:

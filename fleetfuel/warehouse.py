@@ -43,9 +43,9 @@ class Snapshot:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._root = root
-        commits = [name for name in SharedPath(spark, f"{root}/_commits").children() if name.endswith(".json")]
-        listed = json.loads(SharedPath(spark, f"{root}/_commits/{commits[-1]}").read_text()) if commits else {}
-        self._version = int(commits[-1].removesuffix(".json")) if commits else 0
+        commit = SharedPath(spark, f"{root}/_commits/*.json").last_match()
+        listed = json.loads(SharedPath(spark, f"{root}/_commits/{commit}").read_text()) if commit else {}
+        self._version = int(commit.removesuffix(".json")) if commit else 0
         self._tables = {name: _Contents(**contents) for name, contents in listed.items()}
 
     def read(self, table: Table) -> DataFrame:

@@ -65,7 +65,7 @@ def _true_time(text):
     return shown and shown + timedelta(hours=3)
 
 
-def _split(label):
+def split_label(label):
     plate, *kind = re.split("_" if "_" in v.trim(label) else r"\s", v.trim(label), maxsplit=1)
     return plate.strip(), "".join(kind).strip()
 
@@ -153,7 +153,7 @@ def _rows_in_zone(sample):
                 LEVEL: level,
                 "risk_zone": "нет данных" if level is None else bands[sum(level >= bound for bound in (20, 40, 70))],
             }
-            rows.append(row | parsed | dict(zip(("gos_number", "vehicle_type"), _split(grouping))))
+            rows.append(row | parsed | dict(zip(("gos_number", "vehicle_type"), split_label(grouping))))
     return rows
 
 
@@ -196,7 +196,7 @@ def pivot_unit_properties(sample):
         entries = [entry for block in ("pflds", "profile", "flds", "aflds") for entry in unit[block] or [] if entry]
         found = defaultdict(str, {v.trim(entry["n"]): v.real_value(entry["v"]) for entry in reversed(entries)})
         label = v.real_value(unit["nm"])
-        if plate := v.real_value(found["registration_plate"] or _split(label)[0] or label):
+        if plate := v.real_value(found["registration_plate"] or split_label(label)[0] or label):
             row = {
                 "gos_number": plate,
                 "unit_id": unit["unit_id"],
@@ -228,7 +228,7 @@ def report_metadata_join(sample):
             for top in filter(None, table["top_rows"] or []):
                 texts = {header: v.trim(value(cell)) for header, cell in _by_header(table, top["c"]).items()}
                 if texts[FIRM] or texts[DEPARTMENT]:
-                    machine = (table["report_id"], _split(texts[GROUPING])[0])
+                    machine = (table["report_id"], split_label(texts[GROUPING])[0])
                     owner = {"firm": texts[FIRM], "department": texts[DEPARTMENT]}
                     owners[machine] = owner | {"match_kind": "plate"}
                     owners[machine, _true_time(texts[TIME])] = owner | {"match_kind": "time"}

@@ -130,12 +130,12 @@ def workbook(sheets) -> bytes:
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     links = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
-    def cell(reference, value):
+    def cell(address, value):
         if isinstance(value, str):
-            return f'<c r="{reference}" t="inlineStr"><is><t xml:space="preserve">{escape(value)}</t></is></c>'
+            return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{escape(value)}</t></is></c>'
         if isinstance(value, datetime):
-            return f'<c r="{reference}" s="1"><v>{(value - datetime(1899, 12, 30)).total_seconds() / 86400}</v></c>'
-        return "" if value is None else f'<c r="{reference}"><v>{value}</v></c>'
+            return f'<c r="{address}" s="1"><v>{(value - datetime(1899, 12, 30)).total_seconds() / 86400}</v></c>'
+        return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
 
     def row(number, cells):
         letters = [first + second for first in ("", "A") for second in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]

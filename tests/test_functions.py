@@ -116,6 +116,13 @@ def test_time_with_offset(spark, zone, offset):
     )
 
 
+@generated
+@given(texts=many("01A", "_", " ", "\xa0", "\n", "КРАН"))
+def test_unit_labels_agree_with_brute_force(spark, texts):
+    both = apply(spark, lambda label: F.struct(cells.label_plate(label), cells.label_vehicle_type(label)), texts)
+    assert [tuple(row.values()) for row in both] == list(map(tanks.split_label, texts))
+
+
 def test_a_report_time_can_roll_over_into_the_next_day(spark):
     examples = {
         "22:30": datetime(2026, 5, 9, 1, 30),

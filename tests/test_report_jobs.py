@@ -30,10 +30,10 @@ def test_the_report_is_sorted_and_a_rerun_replaces_only_its_month(warehouse, sto
 
     april = [event("A", 250, "2026-04-03"), event("B", 10, "2026-04-02"), event("C", 290, "2026-04-01")]
     stock(FUEL_EVENTS, *april, event("D", 290))
-    run(reports.write_monthly_report, reports.stored_summary(warehouse.snapshot()))
+    run(reports.publish_report)
 
     stock(FUEL_EVENTS, event("E", 10))
-    may = run(reports.write_monthly_report, reports.stored_summary(warehouse.snapshot()), months=["2026-05"])
+    may = run(reports.publish_report, months=["2026-05"])
     assert plates(reports.REPORT_SUMMARY, "2026-05") == ["E"]
     assert plates(reports.REPORT_SUMMARY, "2026-04") == ["C", "A", "B"]
     assert plates(reports.REPORT_DETAILS, "2026-04") == ["A", "B", "C"]
