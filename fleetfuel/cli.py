@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetfuel import tables
 from fleetfuel.catalog import QUERIES
 from fleetfuel.functions.times import YEAR_MONTH
-from fleetfuel.jobs import archive, edits, feeds, files, maintenance, reports, tanks
+from fleetfuel.jobs import Refused, archive, edits, feeds, files, maintenance, reports, tanks
 from fleetfuel.jobs.cycle import run_cycle
 from fleetfuel.operators.duplicates import fingerprint_rule, natural_key_rule
 from fleetfuel.session import build_session
@@ -42,10 +42,6 @@ STREAM_SOURCES = {
 }
 
 
-class Refused(Exception):
-    """A job found that it must not change anything."""
-
-
 def _read(spark: SparkSession, table: Table, path: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
@@ -129,7 +125,7 @@ def _import(tx: Transaction, args: Namespace) -> None:
     """Import a file, or the files of a folder."""
     landed = inbox.land_files(tx.spark, args.path, args.kind, args.settings)
     if args.kind == inbox.LIMITS:
-        print(edits.load_limit_lists(tx, landed).counts)
+        edits.load_limit_lists(tx, landed)
     elif args.kind == inbox.ROSTER:
         if not files.load_roster_files(tx, landed).accepted:
             raise Refused("no roster file lists a vehicle")
@@ -145,7 +141,7 @@ def _import(tx: Transaction, args: Namespace) -> None:
 def _edit(tx: Transaction, args: Namespace) -> None:
     """Apply users' edits of limits and comments."""
     pending = _read(tx.spark, tables.ADMIN_EDITS, args.edits)
-    print(edits.apply_limit_edits(tx, pending).counts)
+    edits.apply_limit_edits(tx, pending)
     _show("Rejected comments", edits.merge_comment_edits(tx, pending).rejected, args)
 
 
@@ -177,12 +173,12 @@ def _dashboard(tx: Transaction, args: Namespace) -> None:
 
 def _dedupe(tx: Transaction, args: Namespace) -> None:
     """Remove Shell sales that are stored more than once."""
-    print(maintenance.remove_duplicates(tx, DUPLICATE_RULES[args.rule](), args.months).counts)
+    maintenance.remove_duplicates(tx, DUPLICATE_RULES[args.rule](), args.months)
 
 
-def _clear_pump_money(tx: Transaction, _args: Namespace) -> None:
+def _clear_pump_money(tx: Transaction, args: Namespace) -> None:
     """Clear price, amount and discount on own-pump events."""
-    print(maintenance.clear_pump_money(tx).counts)
+    maintenance.clear_pump_money(tx, args.months)
 
 
 def _repair_plates(tx: Transaction, args: Namespace) -> None:
@@ -191,17 +187,16 @@ def _repair_plates(tx: Transaction, args: Namespace) -> None:
     if not repair.applied:
         _show("Collisions", repair.changes.where("collides"), args)
         raise Refused("cleaning the plates would give two rows the same key")
-    print({"changed": repair.changed_rows})
 
 
 def _reset_alerts(tx: Transaction, args: Namespace) -> None:
     """Forget a month's alerts, so that they fire again."""
-    print(maintenance.reset_alerts(tx, args.month))
+    maintenance.reset_alerts(tx, args.month)
 
 
 def _migrate_limits(tx: Transaction, args: Namespace) -> None:
     """Replace the limit table by a migrated older one."""
-    print(edits.migrate_limits(tx, tx.spark.read.parquet(args.path)).counts)
+    edits.migrate_limits(tx, tx.spark.read.parquet(args.path))
 
 
 def _month(text: str) -> str:
@@ -269,9 +264,9 @@ def _parser() -> argparse.ArgumentParser:
 
     dedupe = job("dedupe", _dedupe)
     dedupe.add_argument("rule", choices=DUPLICATE_RULES)
-    for monthly in (dedupe, job("report", _report), job("dashboard", _dashboard)):
+    clear = job("clear-pump-money", _clear_pump_money)
+    for monthly in (dedupe, clear, job("report", _report), job("dashboard", _dashboard)):
         monthly.add_argument("--months", nargs="+", type=_month, help="by default all")
-    job("clear-pump-money", _clear_pump_money)
     job("repair-plates", _repair_plates)
     job("reset-alerts", _reset_alerts).add_argument("month", type=_month)
     job("migrate-limits", _migrate_limits, "path")

@@ -41,7 +41,7 @@ def value_at(value: Column, path: str = "$") -> Column:
 
 def embedded_at(value: Column, path: str) -> Column:
     """Input for ``parse_json`` from a document that stands at the path either as it is or inside a string."""
-    return F.ltrim(F.try_variant_get(value, path, "string"), F.lit(_MARK))
+    return F.btrim(F.try_variant_get(value, path, "string"), F.lit(_MARK))
 
 
 def text_at(value: Column, path: str = "$") -> Column:

@@ -1 +1,5 @@
 """Batch jobs. Each works inside the warehouse transaction that it is given and is safe to run again."""
+
+
+class Refused(ValueError):
+    """A job cannot be run as asked. Raising this inside a transaction leaves every table as it was."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetfuel.functions.times import moment
+from fleetfuel.jobs import Refused
 from fleetfuel.jobs.loading import new_ids, upsert
 from fleetfuel.operators.archive import (
     all_refuellings,
@@ -36,7 +37,10 @@ def load_archive(tx: Transaction, sales: DataFrame) -> None:
 
 
 def archive_responses(tx: Transaction, responses: DataFrame) -> None:
-    """Upsert all sales of landed Turpak responses. They count as later than everything archived so far."""
+    """Upsert all sales of landed Turpak responses. They count as later than everything archived so far.
+
+    This numbers the sales itself, so feed an archive either this way or from numbered raw sales, not both.
+    """
     in_order = raw_pump_sales(responses).orderBy("response_id", "sale_no")
     load_archive(tx, materialize(in_order.withColumn("ingest_seq", new_ids(tx, PUMP_ARCHIVE)), "sales"))
 
@@ -46,9 +50,9 @@ def days_of_period(today: date, first_day: date | None = None, last_day: date |
     if first_day is None and last_day is None:
         return [today - timedelta(days=1)]
     if first_day is None or last_day is None:
-        raise ValueError("a period needs both its first and its last day")
+        raise Refused("a period needs both its first and its last day")
     if last_day < first_day:
-        raise ValueError(f"the period ends on {last_day}, before it begins on {first_day}")
+        raise Refused(f"the period ends on {last_day}, before it begins on {first_day}")
     return [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
 
 

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from fleetfuel.functions.times import start_of_month
+from fleetfuel.jobs import Refused
 from fleetfuel.jobs.loading import append_events, append_new_events, record_runs, with_run_times
 from fleetfuel.operators.audits import response_outcomes, slice_outcomes, source_outcomes
 from fleetfuel.operators.events import RESPONSE_ORDER, new_events, slice_events, valid_events
@@ -66,7 +67,7 @@ def quarantine_rejects(tx: Transaction, responses: DataFrame) -> DataFrame:
 def catch_up_petrol(tx: Transaction, responses: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Append Petrol's new events of a period, and return what each 24-hour slice of it brought."""
     if end <= start:
-        raise ValueError(f"the period from {start} to {end} is empty")
+        raise Refused(f"the period from {start} to {end} is empty")
     sales = decode_once(responses, [PETROL])
     new = new_events(valid_events(sales), tx.read(FUEL_EVENTS), RESPONSE_ORDER)
     added = append_events(tx, slice_events(new, between=(start, end)), RESPONSE_ORDER)

@@ -12,6 +12,7 @@ from fleetfuel.jobs.loading import Rewrite, rewrite
 from fleetfuel.operators.duplicates import DuplicateRule, collapse_copies
 from fleetfuel.operators.events import in_months, without_pump_money
 from fleetfuel.operators.plate_repair import PLATE_TABLES, plate_changes, with_clean_plates
+from fleetfuel.scaling.placement import spread
 from fleetfuel.scratch import materialize
 from fleetfuel.session import concurrently
 from fleetfuel.tables import ALERT_LOG, ALERT_OUTBOX, ALERT_STATE, FUEL_EVENTS, Table
@@ -29,17 +30,21 @@ class PlateRepair:
     applied: bool
 
 
+def _events_to_rewrite(tx: Transaction, months: Collection[str] | None) -> DataFrame:
+    return spread(in_months(tx.read(FUEL_EVENTS), months), "ingest_seq")
+
+
 def remove_duplicates(tx: Transaction, rule: DuplicateRule, months: Collection[str] | None = None) -> Rewrite:
     """Rewrite the event table, or some months of it, without the rule's copies; counts the rows ``removed``."""
-    kept = collapse_copies(in_months(tx.read(FUEL_EVENTS), months), rule)
+    kept = collapse_copies(_events_to_rewrite(tx, months), rule)
     return rewrite(tx, FUEL_EVENTS.with_notes("copies bigint"), kept, months, removed="sum(copies - 1)")
 
 
-def clear_pump_money(tx: Transaction) -> Rewrite:
-    """Rewrite the event table with no money on own-pump events; counts the ``pump_rows`` and those ``changed``."""
-    zeroed = without_pump_money(tx.read(FUEL_EVENTS))
+def clear_pump_money(tx: Transaction, months: Collection[str] | None = None) -> Rewrite:
+    """Rewrite the event table, or some months, without pump money; counts the ``pump_rows`` and those ``changed``."""
+    zeroed = without_pump_money(_events_to_rewrite(tx, months))
     counts = {"pump_rows": "count_if(source = 'turpak')", "changed": "count_if(changed)"}
-    return rewrite(tx, FUEL_EVENTS.with_notes("changed boolean"), zeroed, **counts)
+    return rewrite(tx, FUEL_EVENTS.with_notes("changed boolean"), zeroed, months, **counts)
 
 
 def repair_stored_plates(tx: Transaction) -> PlateRepair:

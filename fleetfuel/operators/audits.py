@@ -88,6 +88,24 @@ def file_outcomes(records: DataFrame, added: DataFrame, *carried: str) -> DataFr
     )
 
 
+def upload_outcomes(records: DataFrame, added: DataFrame, kept: DataFrame) -> DataFrame:
+    """Per uploaded file: its status, what became of its records, and how many ``added`` ones were not ``kept``."""
+    survivors = kept.where(F.col("ingest_seq") >= added.select(F.min("ingest_seq")).scalar())
+    removed = added.join(survivors, "ingest_seq", "left_anti").groupBy("file_id").agg(F.count("*").alias("removed"))
+    per_file = file_outcomes(records, added, "file_key").join(removed, "file_id", "left")
+    return per_file.selectExpr(
+        "file_key",
+        "file_id",
+        "file_name",
+        "CASE WHEN error IS NOT NULL THEN 'error' WHEN inserted_rows > 0 THEN 'ok' ELSE 'warning' END AS status",
+        "inserted_rows AS imported_rows",
+        "if(error IS NULL, records - valid_rows, 0) AS skipped_rows",
+        "valid_rows - inserted_rows AS duplicates",
+        "coalesce(removed, 0) AS deduped_rows",
+        "error",
+    )
+
+
 def month_outcomes(batch: DataFrame, added: DataFrame, stored_before: DataFrame) -> DataFrame:
     """Per month that a batch of valid events touches: what it held, what was new and what is stored now."""
     parts = [

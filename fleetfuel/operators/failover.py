@@ -25,20 +25,22 @@ class Routing:
 def exports_at_hand(polls: DataFrame, exports: DataFrame) -> DataFrame:
     """For each poll, the ``file_id`` of the newest export that existed at its ``fetched_at``.
 
-    This is an as-of join without a key. Polls and files form one timeline that is cut into even slices,
-    and each slice starts from the newest file of the slices before it.
+    This is an as-of join in which all rows share one key, the feed. Polls and files form a timeline that is
+    cut into even slices, and each slice starts from the newest file of the slices before it.
     """
-    files = exports.selectExpr("modified_at AS time", "struct(modified_at, file_id) AS export")
-    timeline = polls.selectExpr("fetched_at AS time", "response_id").unionByName(files, allowMissingColumns=True)
-    sliced = in_slices(timeline, ["time", F.asc_nulls_first("response_id"), "export"])
+    files = exports.selectExpr(f"'{SHELL_SALES}' AS feed", "modified_at AS time", "(modified_at, file_id) AS export")
+    asked = polls.selectExpr("feed", "fetched_at AS time", "response_id")
+    timeline = asked.unionByName(files, allowMissingColumns=True)
+    sliced = in_slices(timeline, ["feed", "time", F.asc_nulls_first("response_id"), "export"])
+    part = ["feed", "slice"]
     carried = (
-        sliced.groupBy("slice")
+        sliced.groupBy(part)
         .agg(F.max("export").alias("export"))
-        .select("slice", carried_over(F.max("export")).alias("carried"))
+        .select(*part, carried_over(F.max("export"), ["feed"]).alias("carried"))
     )
-    so_far = Window.partitionBy("slice").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy(part).orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     newest = F.greatest("carried", F.max("export").over(so_far))
-    matched = sliced.join(carried, "slice").select("response_id", newest["file_id"].alias("file_id"))
+    matched = sliced.join(carried, part).select("response_id", newest["file_id"].alias("file_id"))
     return matched.where("response_id IS NOT NULL AND file_id IS NOT NULL")
 
 

@@ -13,6 +13,7 @@ from fleetfuel.functions.reuse import Steps, built_once, derive
 from fleetfuel.functions.text import folded_text, safe_text, trimmed
 from fleetfuel.functions.times import moment, parse_time, year_month
 from fleetfuel.operators.events import NUMBER_FIELDS, SHELL_LAYOUT, TEXT_FIELDS
+from fleetfuel.scaling.placement import keep
 from fleetfuel.sources.field_names import SHELL_UPLOAD_ROLES
 from fleetfuel.sources.inbox import record_rows
 
@@ -62,27 +63,23 @@ def match_roles(tables: DataFrame) -> DataFrame:
 
 def role_rows(tables: DataFrame) -> DataFrame:
     """One row per readable file and role, telling which header was chosen and how."""
-    named = F.zip_with(
-        text_array(SHELL_UPLOAD_ROLES),
-        "matches",
-        lambda role, match: F.struct(role.alias("role_name"), match.alias("match")),
+    roles = (
+        keep(match_roles(tables), "error IS NULL OR error = 'missing_columns'")
+        .withColumn("role_name", text_array(SHELL_UPLOAD_ROLES))
+        .selectExpr("file_id", "header", "inline(arrays_zip(role_name, matches)) AS (role_name, match)")
     )
-    readable = F.when(F.expr("error IS NULL OR error = 'missing_columns'"), named)
-    roles = match_roles(tables).select("file_id", "error", "header", F.inline(readable))
+    kind = "CASE WHEN match.exact THEN 'exact' WHEN match.column_no > 0 THEN 'contains' ELSE 'none' END"
     return roles.select(
         "file_id",
         "role_name",
-        F.expr("CASE WHEN match.exact THEN 'exact' WHEN match.column_no > 0 THEN 'contains' ELSE 'none' END").alias(
-            "match_kind"
-        ),
+        F.expr(kind).alias("match_kind"),
         F.expr("nullif(match.column_no, 0) AS column_no"),
         trimmed(at_position(F.col("header"), F.col("match.column_no"))).alias("header_text"),
-        "error",
     )
 
 
 @built_once
-def _cleaning(as_of: datetime) -> Steps:
+def _cleaning() -> Steps:
     numbers = {column: kind for column, kind in NUMBER_FIELDS.items() if column in SHELL_UPLOAD_ROLES}
     cleaned = {column: F.expr("string(NULL)") for column in TEXT_FIELDS}
     cleaned |= {column: upload_number(column, kind) for column, kind in numbers.items()}
@@ -91,7 +88,7 @@ def _cleaning(as_of: datetime) -> Steps:
     cleaned |= {
         "source": F.lit(SHELL_LAYOUT.source),
         "plate": clean_plate("plate"),
-        "event_dt": F.coalesce(parse_time("event_dt"), moment(as_of.replace(microsecond=0))),
+        "event_dt": F.coalesce(parse_time("event_dt"), "uploaded_at"),
         "fuel_type_norm": upload_fuel_class("fuel_type_raw"),
         "discount_try": F.lit(0).cast(NUMBER_FIELDS["discount_try"]),
     }
@@ -113,4 +110,5 @@ def upload_events(matched: DataFrame, as_of: datetime) -> DataFrame:
 
     Uploads are read leniently: numbers may carry units, and a sale without a readable time is dated ``as_of``.
     """
-    return derive(record_rows(matched, list(SHELL_UPLOAD_ROLES), F.col("matches.column_no")), _cleaning(as_of))
+    records = record_rows(matched, list(SHELL_UPLOAD_ROLES), F.col("matches.column_no"))
+    return derive(records, [{"uploaded_at": moment(as_of.replace(microsecond=0))}, *_cleaning()])

@@ -9,7 +9,7 @@ from fleetfuel.jobs import feeds
 from fleetfuel.jobs.cycle import run_cycle
 from fleetfuel.operators.audits import due_for_reload
 from fleetfuel.operators.events import valid_events
-from fleetfuel.operators.failover import route_polls
+from fleetfuel.operators.failover import Routing, route_polls
 from fleetfuel.operators.feeds import feed_events
 from fleetfuel.operators.reconciliation import disagreements
 from fleetfuel.plans.folder import SNAPSHOT_TIME, read, trial
@@ -74,10 +74,19 @@ def import_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.drop("started_at", "finished_at", "detail")
 
 
+def _routing(spark: SparkSession, data_dir: str, fallback: bool) -> Routing:
+    sales = feeds.decode_once(read(spark, data_dir, API_RESPONSES))
+    return route_polls(sales, read(spark, data_dir, INBOX_FILES), fallback)
+
+
 def source_failover(spark: SparkSession, data_dir: str, fallback: bool = True) -> DataFrame:
     """For every poll, whether its rows come from the response, from a Shell export or from nowhere."""
-    sales = feeds.decode_once(read(spark, data_dir, API_RESPONSES))
-    return route_polls(sales, read(spark, data_dir, INBOX_FILES), fallback).routes
+    return _routing(spark, data_dir, fallback).routes
+
+
+def consolidate_sources(spark: SparkSession, data_dir: str, fallback: bool = True) -> DataFrame:
+    """The valid events of all those responses and exports as one table, before any key is compared."""
+    return _routing(spark, data_dir, fallback).events
 
 
 def incremental_slice(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:

@@ -40,7 +40,7 @@ def in_slices(rows: DataFrame, order: Order) -> DataFrame:
     return materialize(placed, "slices")
 
 
-def carried_over(aggregate: Column, groups: Sequence[str] = ()) -> Column:
+def carried_over(aggregate: Column, groups: Sequence[str]) -> Column:
     """On a table with one row per group and slice: the aggregate over the group's earlier slices."""
     earlier = Window.partitionBy(*groups).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     return aggregate.over(earlier)

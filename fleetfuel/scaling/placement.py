@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal documents out to all cores before they are decoded, if they come from fewer files than cores.
+    """Deal rows out to all cores ahead of costly work on each, if they come from fewer files than cores.
 
     A large input has far more files than that and is left where it is, as is a micro-batch.
     """

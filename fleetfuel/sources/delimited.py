@@ -35,7 +35,7 @@ def encoding_of(content: Column) -> Column:
 
 def utf8_text(content: Column) -> Column:
     """The bytes as text, without a byte-order mark; null if they are not UTF-8."""
-    return F.ltrim(F.try_validate_utf8(content.cast("string")), F.lit("\N{ZERO WIDTH NO-BREAK SPACE}"))
+    return F.regexp_replace(F.try_validate_utf8(content.cast("string")), r"^\x{feff}", "")
 
 
 def any_text(content: Column) -> Column:

@@ -40,12 +40,13 @@ IS_EXPORT = f"folder = '{PETROL_EXPORT}' OR (folder = '{SHELL_EXPORT}' AND endsw
 
 def land_files(spark: SparkSession, path: str, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Read a file, a folder or a glob as inbox rows of ``folder``, numbered from the oldest file."""
-    files = spark.read.format("binaryFile").load(path)
-    ids = numbered(files.select("path", "modificationTime"), [], ["modificationTime", "path"], "file_id")
+    files = spark.read.format("binaryFile").load(path).withColumn("folder", F.lit(folder))
+    by_age = ["modificationTime", "path"]
+    ids = numbered(files.select("folder", *by_age), ["folder"], by_age, "file_id")
     in_utc = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL 1 MILLISECOND * unix_millis(modificationTime)")
     return files.join(ids.select("path", "file_id"), "path").select(
         "file_id",
-        F.lit(folder).alias("folder"),
+        "folder",
         F.substring_index("path", "/", -1).alias("file_name"),
         F.convert_timezone(F.lit("UTC"), F.lit(settings.time_zone), in_utc).alias("modified_at"),
         "content",

@@ -234,14 +234,28 @@ def import_month_audit(sample):
     return months
 
 
-def petrol_file_import(sample):
+def _all_petrol_events(sample):
     events = []
     for table in tables(sample, "petrol_export"):
         for number, record in named_records(table).items():
             raw = {column: record.get(name) for column, name in names.PETROL_FLAT.items()}
             raw["amount_try"] = record.get("KDVli_Toplam_Tutari", record.get("Fatura_Toplam_Tutari"))
             events.append(feeds.event(raw, "flat", file_id=table["file_id"], row_no=number))
-    return feeds.unstored(sample, feeds.valid(events), "file_id", "row_no")
+    return feeds.valid(events)
+
+
+def petrol_file_import(sample):
+    return feeds.unstored(sample, _all_petrol_events(sample), "file_id", "row_no")
+
+
+def import_file_audit(sample):
+    valid = Counter(row["file_id"] for row in _all_shell_events(sample) + _all_petrol_events(sample))
+    new = Counter(row["file_id"] for row in shell_workbook_import(sample) + petrol_file_import(sample))
+    exports = {table["file_id"]: table for table in tables(sample, "shell_export") + tables(sample, "petrol_export")}
+    return [
+        table | {"records": len(table["records"]), "valid_rows": valid[file_id], "inserted_rows": new[file_id]}
+        for file_id, table in exports.items()
+    ]
 
 
 def source_failover(sample):
@@ -262,6 +276,15 @@ def source_failover(sample):
     return polls
 
 
+def consolidate_sources(sample):
+    events, exports = feeds.valid_events(sample, *feeds.SOURCES), tables(sample, "shell_export")
+    unused = {table["file_id"]: _shell_events(table) for table in exports}
+    for poll in sorted(source_failover(sample), key=lambda poll: poll["response_id"]):
+        for row in unused.pop(poll["file_id"], []):
+            events.append(row | {"response_id": poll["response_id"], "sale_no": row["row_no"]})
+    return events
+
+
 def _roles(table):
     """Role to match kind and column index."""
     folded = list(enumerate(map(v.fold, table["header"])))

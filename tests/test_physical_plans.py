@@ -6,6 +6,7 @@ import pytest
 
 from fleetfuel.catalog import QUERIES
 from fleetfuel.jobs.reports import stored_summary
+from fleetfuel.operators.habits import HABITS, learn_habits, score_fills
 from fleetfuel.tables import FUEL_EVENTS
 from tests.builders import event, frame
 from tests.support import NOW
@@ -50,3 +51,17 @@ def test_a_months_summary_skips_the_other_months_folders(spark, warehouse, plan_
     with warehouse.transaction(NOW) as tx:
         tx.append(FUEL_EVENTS, frame(spark, FUEL_EVENTS, event(), event(time="2026-01-01")))
     assert re.search(r"PartitionFilters: .*year_month#\d+ = 2026-05", plan_of(stored_summary(tx, months=["2026-05"])))
+
+
+def test_the_look_up_of_a_pool_vehicles_habits_is_split_over_tasks(cluster_like, plan_of):
+    for option in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        cluster_like.conf.set(f"spark.sql.adaptive.{option}", "4k")
+    fills = cluster_like.range(20_000, numPartitions=8).selectExpr(
+        "id AS ingest_seq",
+        "if(id % 5 = 0, string(id % 499), 'POOL') AS plate",
+        "30 + id % 17 AS liters",
+        *(f"string(id % 3) AS {column}" for column in ("event_dt", "source", *HABITS)),
+    )
+    scores = score_fills(fills, learn_habits(fills))
+    assert scores.toArrow().num_rows == 20_000
+    assert "skew=true" in plan_of(scores)
