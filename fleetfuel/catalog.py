@@ -20,7 +20,7 @@ from fleetfuel.plans import (
     usage,
 )
 
-_MODULES = (feeds, imports, documents, cleaning, edits, maintenance, usage, alerts, archive, tanks, analytics, streams)
+_MODULES = (usage, alerts, cleaning, documents, edits, maintenance, archive, imports, feeds, tanks, analytics, streams)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: member

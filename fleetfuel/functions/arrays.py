@@ -26,7 +26,16 @@ def at_position(items: Column, position: Column) -> Column:
     return F.get(items, (position - 1).cast("int"))
 
 
+def _array_literal(values: Iterable[str]) -> str:
+    quoted = ("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values)
+    return f"CAST(array({', '.join(quoted)}) AS array<string>)"
+
+
 def text_array(values: Iterable[str]) -> Column:
     """A literal array of strings, built in one call to the JVM instead of several per item."""
-    quoted = ("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values)
-    return F.expr(f"CAST(array({', '.join(quoted)}) AS array<string>)")
+    return F.expr(_array_literal(values))
+
+
+def text_arrays(lists: Iterable[Iterable[str]]) -> Column:
+    """A literal array of such arrays."""
+    return F.expr(f"array({', '.join(map(_array_literal, lists))})")

@@ -157,6 +157,8 @@ def without_pump_money(events: DataFrame) -> DataFrame:
 
 def in_months(rows: DataFrame, months: Collection[str] | None) -> DataFrame:
     """The rows of the given yyyy-MM months, or all for None. Stored tables then skip the other months' folders."""
+    if isinstance(months, str):
+        raise TypeError(f"expected a collection of months, not the text {months!r}")
     return rows if months is None else rows.where(F.col("year_month").isin(*months))
 
 

@@ -4,18 +4,17 @@ Choices that hold for a whole response, such as which field names it uses, are m
 sales before that is exploded. Reading a feed therefore needs no shuffle of sales.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetfuel.functions.arrays import text_array
-from fleetfuel.functions.documents import text_at
+from fleetfuel.functions.arrays import at_position, bind, first_where, text_arrays
+from fleetfuel.functions.documents import json_text, text_at
 from fleetfuel.functions.identifiers import has_plate
 from fleetfuel.functions.numbers import LITERS, feed_number
 from fleetfuel.functions.reuse import Steps, built_once, derive
-from fleetfuel.functions.text import first_filled
 from fleetfuel.functions.times import parse_time
 from fleetfuel.operators.events import (
     PETROL_API_LAYOUT,
@@ -39,35 +38,54 @@ from fleetfuel.sources.payloads import read_petrol_responses, read_turpak_respon
 from fleetfuel.sources.responses import LOADED_FEEDS, PETROL, TURPAK, XML_FEEDS
 from fleetfuel.sources.soap import read_soap_responses
 
+# For each column, the name of the provider's field, or several names with the best first.
+FieldNames = Mapping[str, str | tuple[str, ...]]
 
-def _one_row_per_sale(decoded: DataFrame, raw_text: str, *carried: str) -> DataFrame:
+
+def _one_row_per_sale(decoded: DataFrame, *carried: str) -> DataFrame:
     """Explode ``sales``. A response without any keeps one row, numbered 0, so that it can be accounted for."""
-    exploded = decoded.withColumn("body", F.expr("if(failure IS NULL, NULL, body)")).selectExpr(
-        "response_id", "feed", "fetched_at", "failure", "body", *carried, "posexplode_outer(sales) AS (position, sale)"
-    )
-    return exploded.selectExpr(
-        "* EXCEPT (body, position)",
-        "coalesce(position + 1, 0) AS sale_no",
-        f"if(position IS NULL, body, {raw_text}) AS raw_text",
+    of_response = ("response_id", "feed", "fetched_at", "failure", "failed_body", *carried)
+    return (
+        decoded.withColumn("failed_body", F.expr("if(failure IS NULL, NULL, body)"))
+        .selectExpr(*of_response, "posexplode_outer(sales) AS (position, sale)")
+        .withColumn("sale_no", F.expr("coalesce(position + 1, 0)"))
     )
 
 
-def _in_sale_layout(sales: DataFrame, layout: str, fields: Mapping[str, str]) -> DataFrame:
-    values = (f"string({fields.get(column, 'NULL')}) AS {column}" for column in SALE_FIELDS)
-    return sales.selectExpr(
-        "response_id", "feed", "fetched_at", "failure", "sale_no", "raw_text", f"{layout} AS layout", *values
-    )
+def _named_texts(columns: Iterable[str]) -> list[str]:
+    return [f"texts[{index}] AS {column}" for index, column in enumerate(columns)]
+
+
+def _in_sale_layout(sales: DataFrame, reading: Steps) -> DataFrame:
+    """Apply steps that give each sale its ``layout``, its ``sale_text`` and the ``texts`` of ``SALE_FIELDS``."""
+    origin = ("response_id", "feed", "fetched_at", "failure", "sale_no", "layout")
+    raw_text = "coalesce(failed_body, sale_text) AS raw_text"
+    return derive(sales, reading).selectExpr(*origin, raw_text, *_named_texts(SALE_FIELDS))
+
+
+def _names_of(columns: Iterable[str], names: FieldNames) -> Column:
+    stated = (names.get(column, ()) for column in columns)
+    return text_arrays([aliases] if isinstance(aliases, str) else aliases for aliases in stated)
 
 
-def _first_filled_member(names: Collection[str]) -> str:
-    members = ", ".join(f"nullif(sale['{name}'], '')" for name in names)
-    return f"coalesce({members})" if names else "NULL"
+def _member_texts(sale: Column, names: Column) -> Column:
+    """For each list of names, the first such member of a JSON sale that is neither null nor ''."""
+
+    def best_text(aliases: Column) -> Column:
+        return first_where(F.transform(aliases, lambda name: text_at(sale[name])), lambda text: text != "")
+
+    return F.transform(names, best_text)
+
+
+def _reading_json(layout: Column, names: Column) -> Steps:
+    sale = F.col("sale")
+    return [{"layout": layout, "sale_text": json_text(sale), "texts": _member_texts(sale, names)}]
 
 
 @built_once
 def _choosing_xml_names() -> Steps:
     """Adds a response's distinct field ``names``, their comparable ``keys``, and the key ``chosen`` for each column."""
-    aliases = F.array(*(text_array(name.replace("_", "") for name in names) for names in SHELL_XML.values()))
+    aliases = text_arrays([name.replace("_", "") for name in SHELL_XML.get(column, ())] for column in SALE_FIELDS)
     return [
         {"names": F.expr("array_distinct(flatten(sales.field_names))")},
         {"keys": F.transform("names", lambda name: F.regexp_replace(F.upper(name), r"[^\p{L}\p{N}]", ""))},
@@ -75,49 +93,49 @@ def _choosing_xml_names() -> Steps:
     ]
 
 
+@built_once
+def _reading_xml() -> Steps:
+    def texts(keys: Column) -> Column:
+        return F.transform("chosen", lambda key: at_position(F.col("sale.field_values"), F.array_position(keys, key)))
+
+    own_keys = F.expr("transform(sale.field_names, name -> keys[array_position(names, name) - 1])")
+    return [{"layout": F.lit(SHELL_LAYOUT.name), "sale_text": F.to_json("sale"), "texts": bind(own_keys, texts)}]
+
+
 def shell_sales(responses: DataFrame, feeds: Collection[str]) -> DataFrame:
     """Shell's sales. Each column reads the first of its names that any sale of the response has."""
     resolved = derive(read_soap_responses(responses, feeds), _choosing_xml_names())
-    sales = _one_row_per_sale(resolved, "to_json(sale)", "names", "keys", "chosen").withColumn(
-        "sale_keys", F.expr("transform(sale.field_names, name -> keys[array_position(names, name) - 1])")
-    )
-    fields = {
-        column: f"get(sale.field_values, int(array_position(sale_keys, chosen[{index}])) - 1)"
-        for index, column in enumerate(SHELL_XML)
-    }
-    return _in_sale_layout(sales, f"'{SHELL_LAYOUT.name}'", fields)
+    return _in_sale_layout(_one_row_per_sale(resolved, "names", "keys", "chosen"), _reading_xml())
 
 
-@built_once
-def _sales_as_text() -> Steps:
-    return [{"sales": F.transform("sales", lambda sale: F.transform_values(sale, lambda _, value: text_at(value)))}]
+def _has_valid_sale(names: FieldNames) -> Column:
+    def is_valid(texts: Column) -> Column:
+        return has_plate(texts[0]) & (feed_number(texts[1], LITERS) > 0) & parse_time(texts[2]).isNotNull()
 
+    required = _names_of(("plate", "liters", "event_dt"), names)
+    return F.coalesce(F.exists("sales", lambda sale: bind(_member_texts(sale, required), is_valid)), F.lit(False))
 
-def _has_valid_sale(names: Mapping[str, Collection[str]]) -> Column:
-    def is_valid(sale: Column) -> Column:
-        def field(column: str) -> Column:
-            return first_filled(*(sale[name] for name in names[column]))
 
-        return (
-            has_plate(field("plate"))
-            & (feed_number(field("liters"), LITERS) > 0)
-            & parse_time(field("event_dt")).isNotNull()
-        )
+@built_once
+def _choosing_petrol_names() -> Steps:
+    """Adds whether a response is read by the ``flat`` names, and whether it ``has_amounts`` under these."""
+
+    def any_sale_has(column: str) -> Column:
+        return F.exists("sales", lambda sale: F.map_contains_key(sale, PETROL_FLAT[column]))
 
-    return F.coalesce(F.exists("sales", is_valid), F.lit(False))
+    flat = _has_valid_sale(PETROL_FLAT) | (any_sale_has("plate") & ~_has_valid_sale(PETROL_API))
+    return [{"flat": flat, "has_amounts": any_sale_has("amount_try")}]
 
 
 @built_once
-def _choosing_petrol_names() -> Steps:
-    """Adds whether a response is read by the ``flat`` names, and the ``amount_name`` that is then used."""
-    flat_names = {column: (name,) for column, name in PETROL_FLAT.items()}
-    looks_flat = F.expr(f"exists(sales, sale -> map_contains_key(sale, '{PETROL_FLAT['plate']}'))")
-    has_amount = f"exists(sales, sale -> map_contains_key(sale, '{PETROL_FLAT['amount_try']}'))"
-    choices = {
-        "flat": _has_valid_sale(flat_names) | (looks_flat & ~_has_valid_sale(PETROL_API)),
-        "amount_name": F.expr(f"if({has_amount}, '{PETROL_FLAT['amount_try']}', '{PETROL_INVOICE_TOTAL}')"),
-    }
-    return [*_sales_as_text(), choices]
+def _reading_petrol() -> Steps:
+    flat = F.col("flat")
+    names = (
+        F.when(~flat, _names_of(SALE_FIELDS, PETROL_API))
+        .when(F.col("has_amounts"), _names_of(SALE_FIELDS, PETROL_FLAT))
+        .otherwise(_names_of(SALE_FIELDS, PETROL_FLAT | {"amount_try": PETROL_INVOICE_TOTAL}))
+    )
+    return _reading_json(F.when(flat, PETROL_FLAT_LAYOUT.name).otherwise(PETROL_API_LAYOUT.name), names)
 
 
 def petrol_sales(responses: DataFrame) -> DataFrame:
@@ -126,29 +144,28 @@ def petrol_sales(responses: DataFrame) -> DataFrame:
     Where neither does, the flat plate field decides, so that rejects are explained in the right terms.
     """
     routed = derive(read_petrol_responses(responses), _choosing_petrol_names())
-    flat = {column: f"sale['{name}']" for column, name in PETROL_FLAT.items()} | {"amount_try": "sale[amount_name]"}
-    fields = {
-        column: f"if(flat, {flat.get(column, 'NULL')}, {_first_filled_member(PETROL_API.get(column, ()))})"
-        for column in SALE_FIELDS
-    }
-    layout = f"if(flat, '{PETROL_FLAT_LAYOUT.name}', '{PETROL_API_LAYOUT.name}')"
-    return _in_sale_layout(_one_row_per_sale(routed, "to_json(sale)", "flat", "amount_name"), layout, fields)
+    return _in_sale_layout(_one_row_per_sale(routed, "flat", "has_amounts"), _reading_petrol())
+
+
+@built_once
+def _reading_turpak() -> Steps:
+    return _reading_json(F.lit(TURPAK_LAYOUT.name), _names_of(SALE_FIELDS, TURPAK_API))
 
 
 def turpak_sales(responses: DataFrame) -> DataFrame:
     """The own pumps' sales, without their money."""
-    sales = _one_row_per_sale(derive(read_turpak_responses(responses), _sales_as_text()), "to_json(sale)")
-    fields = {column: f"sale['{name}']" for column, name in TURPAK_API.items()}
-    return _in_sale_layout(sales, f"'{TURPAK_LAYOUT.name}'", fields)
+    return _in_sale_layout(_one_row_per_sale(read_turpak_responses(responses)), _reading_turpak())
 
 
 def raw_pump_sales(responses: DataFrame) -> DataFrame:
     """Turpak's responses as raw pump sales for the archive. Each field takes the first of its names that is filled."""
-    decoded = derive(read_turpak_responses(responses), _sales_as_text())
-    sales = _one_row_per_sale(decoded, "to_json(sale)", "load_date").where("sale_no > 0")
-    aliases = TURPAK_RAW | TURPAK_OPTIONAL
-    fields = (f"{_first_filled_member(names)} AS {column}" for column, names in aliases.items())
-    return sales.selectExpr("response_id", "sale_no", "load_date", *fields)
+    names = TURPAK_RAW | TURPAK_OPTIONAL
+    return (
+        _one_row_per_sale(read_turpak_responses(responses), "load_date")
+        .where("sale_no > 0")
+        .withColumn("texts", _member_texts(F.col("sale"), _names_of(names, names)))
+        .selectExpr("response_id", "sale_no", "load_date", *_named_texts(names))
+    )
 
 
 def feed_events(responses: DataFrame, feeds: Collection[str] = LOADED_FEEDS) -> DataFrame:

@@ -89,7 +89,8 @@ def net_changes(changes: DataFrame) -> DataFrame:
 def apply_patches(limits: DataFrame, patches: DataFrame, as_of: datetime) -> DataFrame:
     """The next limit table. A patch changes the row stored under its exact plate, or starts one.
 
-    ``changes`` counts the changes behind each row; rows without any stay as they are.
+    ``changes`` counts the changes behind each row; rows without any stay as they are. Should the very
+    same spelling be stored twice, only the newer row, which is the one in effect, is carried over.
     """
     mode = lower_cased(trimmed(F.coalesce("patch.limit_mode", "limit_mode")))
     patched = {name: F.coalesce(f"patch.{name}", name) for name in _BUCKET_LIMITS}

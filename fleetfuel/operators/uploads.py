@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetfuel.functions.arrays import at_position, bind, first_position, text_array
+from fleetfuel.functions.arrays import at_position, bind, first_position, text_array, text_arrays
 from fleetfuel.functions.identifiers import clean_plate, digest, identifier
 from fleetfuel.functions.labels import upload_fuel_class
 from fleetfuel.functions.numbers import or_zero, upload_number
@@ -44,7 +44,7 @@ def _match(headers: Column, aliases: Column) -> Column:
 
 @built_once
 def _matching() -> Steps:
-    roles = F.array(*map(text_array, SHELL_UPLOAD_ROLES.values()))
+    roles = text_arrays(SHELL_UPLOAD_ROLES.values())
     matches = bind(
         F.transform("header", folded_text), lambda headers: F.transform(roles, lambda aliases: _match(headers, aliases))
     )

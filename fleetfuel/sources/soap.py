@@ -26,10 +26,6 @@ _DOCUMENT = """failure string, process_result string,
     sales array<struct<field_names: array<string>, field_values: array<string>>>"""
 
 
-def _name(element: ElementTree.Element) -> str:
-    return element.tag.rpartition("}")[2]
-
-
 def _text(element: ElementTree.Element) -> str:
     return element.text.strip() if element.text else ""
 
@@ -49,11 +45,12 @@ def _decode(document: str | None) -> tuple[str | None, str, list]:
         sale_tags = {tag for tag, name in names.items() if name.upper() in SALE_TAGS}
         result_tags = {tag for tag, name in names.items() if name.upper().endswith("RESULT")}
         sales = [element for element in elements if element.tag in sale_tags]
-        results = [(_name(element).upper(), _text(element)) for element in elements if element.tag in result_tags]
+        results = [(names[element.tag].upper(), _text(element)) for element in elements if element.tag in result_tags]
         process_result = process_result or dict(results).get("PROCESSRESULT", "")
         document = results[0][1] if results else ""
         if sales or not document.startswith("<"):
-            return None, process_result, [(list(map(_name, sale)), list(map(_text, sale))) for sale in sales]
+            fields = [([names[field.tag] for field in sale], list(map(_text, sale))) for sale in sales]
+            return None, process_result, fields
 
 
 def _decode_batch(bodies: pa.Array) -> pa.Array:
