@@ -7,6 +7,7 @@ import re
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import wraps
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,49 @@ STREAM_SOURCES = {
     "alerts": tables.FUEL_EVENTS,
 }
 
+Argument = tuple[str, dict]
+_COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], tuple[Argument, ...]]] = {}
+
+
+def _argument(name: str, description: str | None = None, **options) -> Argument:
+    return name, {"help": description, **options}
+
+
+def _month(text: str) -> str:
+    if not re.fullmatch(YEAR_MONTH, text):
+        raise argparse.ArgumentTypeError(f"{text!r} is not a month like 2026-05")
+    return text
+
+
+_WAREHOUSE = _argument("warehouse", "root folder of the stored tables")
+_RESPONSES = _argument("responses", "Parquet dataset of landed responses")
+_MONTHS = _argument("--months", "by default all", nargs="+", type=_month)
+
+
+def _command(name: str, *arguments: Argument) -> Callable:
+    """Register a function of the session and the parsed arguments as a command."""
+
+    def register(run: Callable[[SparkSession, Namespace], None]) -> Callable:
+        _COMMANDS[name] = run, arguments
+        return run
+
+    return register
+
+
+def _job(name: str, *arguments: Argument) -> Callable:
+    """Register a command that works in a transaction on the warehouse named by its first argument."""
+
+    def register(work: Callable[[Transaction, Namespace], None]) -> Callable:
+        @_command(name, _WAREHOUSE, *arguments)
+        @wraps(work)
+        def run(spark: SparkSession, args: Namespace) -> None:
+            with Warehouse(spark, args.warehouse).transaction(args.as_of or args.settings.now()) as tx:
+                work(tx, args)
+
+        return run
+
+    return register
+
 
 def _read(spark: SparkSession, table: Table, path: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
@@ -51,6 +95,12 @@ def _show(title: str, rows: DataFrame, args: Namespace) -> None:
     rows.show(args.rows, truncate=60)
 
 
+@_command(
+    "query",
+    _argument("data_dir", "folder with one Parquet dataset per table"),
+    _argument("name", ", ".join(QUERIES), choices=QUERIES, metavar="name"),
+    _argument("--output", "write the result to this new folder instead of printing it"),
+)
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of Parquet tables."""
     result = QUERIES[args.name](spark, args.data_dir)
@@ -60,12 +110,14 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         _show(args.name, result, args)
 
 
+@_command("show", _WAREHOUSE, _argument("table", choices=DATASETS))
 def _inspect(spark: SparkSession, args: Namespace) -> None:
     """Show a stored dataset and the folders that hold its current files."""
     snapshot, table = Warehouse(spark, args.warehouse).snapshot(), DATASETS[args.table]
     _show("\n".join(snapshot.folders(table)), snapshot.read(table), args)
 
 
+@_command("reconcile", _WAREHOUSE, _RESPONSES, _argument("--days", "by default the month so far", type=int))
 def _reconcile(spark: SparkSession, args: Namespace) -> None:
     """Compare Shell's two feeds with the stored events, changing nothing."""
     events = Warehouse(spark, args.warehouse).read(tables.FUEL_EVENTS)
@@ -75,6 +127,15 @@ def _reconcile(spark: SparkSession, args: Namespace) -> None:
     _show("Newest events", check.newest, args)
 
 
+@_command(
+    "stream",
+    _WAREHOUSE,
+    _argument("path", "folder in which deliveries land"),
+    _argument("checkpoint", "shared folder for the progress and state of this stream"),
+    _argument("job", choices=STREAM_SOURCES),
+    _argument("--interval", "such as '5 minutes'; without it, stop when all files are consumed"),
+    _argument("--max-files", "files per micro-batch", type=int),
+)
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Consume Parquet files as they land below a folder."""
     sink = Sink(Warehouse(spark, args.warehouse), args.checkpoint, args.settings.now, args.interval)
@@ -89,11 +150,21 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     starters[args.job]().awaitTermination()
 
 
+@_job("adopt", _argument("path", "Parquet dataset"), _argument("table", choices=DATASETS))
 def _adopt(tx: Transaction, args: Namespace) -> None:
     """Start a table from an existing Parquet dataset, without copying it."""
     tx.adopt(DATASETS[args.table], args.path)
 
 
+@_job(
+    "sync",
+    _RESPONSES,
+    _argument("--feeds", nargs="*", choices=LOADED_FEEDS, default=LOADED_FEEDS),
+    _argument("--fallback", "Shell exports to use where Shell's feed has failed"),
+    _argument("--receipts", "keys of delivered alerts; without it, alerts count as sent when queued"),
+    _argument("--report", action=argparse.BooleanOptionalAction, default=True),
+    _argument("--all-months", "also work on past months that received no events", action="store_true"),
+)
 def _sync(tx: Transaction, args: Namespace) -> None:
     """Load landed responses, rate usage, raise alerts and write the report."""
     cycle = run_cycle(
@@ -109,18 +180,38 @@ def _sync(tx: Transaction, args: Namespace) -> None:
     _show("New alerts", cycle.alerts.drop("message"), args)
 
 
+@_job(
+    "catch-up",
+    _RESPONSES,
+    _argument("start", type=datetime.fromisoformat),
+    _argument("end", type=datetime.fromisoformat),
+)
 def _catch_up(tx: Transaction, args: Namespace) -> None:
     """Load a period of Petrol's sales and show what each day brought."""
     slices = feeds.catch_up_petrol(tx, _read(tx.spark, tables.API_RESPONSES, args.responses), args.start, args.end)
     _show("Slices", slices.orderBy("slice_no"), args)
 
 
+@_job("ingest", _RESPONSES)
+def _ingest(tx: Transaction, args: Namespace) -> None:
+    """Load only the responses that were never loaded before, and account for each."""
+    runs = feeds.load_unseen_responses(tx, _read(tx.spark, tables.API_RESPONSES, args.responses))
+    _show("Responses", runs.groupBy("source", "status").sum("received", "invalid", "duplicates", "rows_loaded"), args)
+
+
+@_job("quarantine", _RESPONSES)
 def _quarantine(tx: Transaction, args: Namespace) -> None:
     """Keep failed responses and invalid sales for inspection."""
     rejects = feeds.quarantine_rejects(tx, _read(tx.spark, tables.API_RESPONSES, args.responses))
     _show("Rejects", rejects.groupBy("feed", "reason").count(), args)
 
 
+@_job(
+    "import",
+    _argument("path", "a file, a folder or a glob"),
+    _argument("kind", choices=inbox.FOLDER_FORMATS),
+    _argument("--newest", "of a provider's exports, take only the newest", action="store_true"),
+)
 def _import(tx: Transaction, args: Namespace) -> None:
     """Import a file, or the files of a folder."""
     landed = inbox.land_files(tx.spark, args.path, args.kind, args.settings)
@@ -138,6 +229,7 @@ def _import(tx: Transaction, args: Namespace) -> None:
         _show("Months", imported.months, args)
 
 
+@_job("edit", _argument("edits", "Parquet dataset of edits"))
 def _edit(tx: Transaction, args: Namespace) -> None:
     """Apply users' edits of limits and comments."""
     pending = _read(tx.spark, tables.ADMIN_EDITS, args.edits)
@@ -145,6 +237,14 @@ def _edit(tx: Transaction, args: Namespace) -> None:
     _show("Rejected comments", edits.merge_comment_edits(tx, pending).rejected, args)
 
 
+@_job(
+    "archive",
+    _argument("sales", "Parquet dataset of raw pump sales"),
+    _argument("--day", type=date.fromisoformat),
+    _argument("--first-day", type=date.fromisoformat),
+    _argument("--last-day", type=date.fromisoformat),
+    _argument("--dry-run", "write the extracts, but leave the archive untouched", action="store_true"),
+)
 def _archive(tx: Transaction, args: Namespace) -> None:
     """Archive the raw pump sales of one day, a period or, by default, yesterday."""
     sales = _read(tx.spark, tables.TURPAK_SALES, args.sales)
@@ -152,6 +252,13 @@ def _archive(tx: Transaction, args: Namespace) -> None:
     _show("Litres per day and group", totals.orderBy("load_date", "group_name"), args)
 
 
+@_job(
+    "tanks",
+    _argument("reports", "Parquet dataset of telematics reports"),
+    _argument("units", "Parquet dataset of telematics units"),
+    _argument("--days", "by default all", nargs="+", type=date.fromisoformat),
+    _argument("--table-index", "use this table of every report", type=int),
+)
 def _tanks(tx: Transaction, args: Namespace) -> None:
     """Load the tank-level mart and write the dispatchers' ranking."""
     inputs = _read(tx.spark, tables.TANK_REPORTS, args.reports), _read(tx.spark, tables.TRACKER_UNITS, args.units)
@@ -160,27 +267,32 @@ def _tanks(tx: Transaction, args: Namespace) -> None:
     _show("Reports and rows without a refill", load.problems, args)
 
 
+@_job("report", _MONTHS)
 def _report(tx: Transaction, args: Namespace) -> None:
     """Write the monthly report."""
     _show("Control totals", reports.publish_report(tx, args.settings, args.months).control_totals(), args)
 
 
+@_job("dashboard", _MONTHS)
 def _dashboard(tx: Transaction, args: Namespace) -> None:
     """Write the datasets of the management dashboard."""
     reports.publish_dashboard(tx, args.settings, args.months)
     _show("Fleet", tx.read(reports.DASHBOARD_FLEET), args)
 
 
+@_job("dedupe", _argument("rule", choices=DUPLICATE_RULES), _MONTHS)
 def _dedupe(tx: Transaction, args: Namespace) -> None:
     """Remove Shell sales that are stored more than once."""
     maintenance.remove_duplicates(tx, DUPLICATE_RULES[args.rule](), args.months)
 
 
+@_job("clear-pump-money", _MONTHS)
 def _clear_pump_money(tx: Transaction, args: Namespace) -> None:
     """Clear price, amount and discount on own-pump events."""
     maintenance.clear_pump_money(tx, args.months)
 
 
+@_job("repair-plates")
 def _repair_plates(tx: Transaction, args: Namespace) -> None:
     """Bring all stored plates to one spelling."""
     repair = maintenance.repair_stored_plates(tx)
@@ -189,22 +301,18 @@ def _repair_plates(tx: Transaction, args: Namespace) -> None:
         raise Refused("cleaning the plates would give two rows the same key")
 
 
+@_job("reset-alerts", _argument("month", type=_month))
 def _reset_alerts(tx: Transaction, args: Namespace) -> None:
     """Forget a month's alerts, so that they fire again."""
     maintenance.reset_alerts(tx, args.month)
 
 
+@_job("migrate-limits", _argument("path", "Parquet dataset of the older table"))
 def _migrate_limits(tx: Transaction, args: Namespace) -> None:
     """Replace the limit table by a migrated older one."""
     edits.migrate_limits(tx, tx.spark.read.parquet(args.path))
 
 
-def _month(text: str) -> str:
-    if not re.fullmatch(YEAR_MONTH, text):
-        raise argparse.ArgumentTypeError(f"{text!r} is not a month like 2026-05")
-    return text
-
-
 def _settings(path: str) -> Settings:
     stated = json.loads(Path(path).read_text(encoding="utf-8"))
     return Settings(**{name: tuple(value) if isinstance(value, list) else value for name, value in stated.items()})
@@ -216,65 +324,11 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--as-of", type=datetime.fromisoformat, help="the time that a job runs for; by default now")
     parser.add_argument("--rows", type=int, default=50, help="how many rows of a result to print")
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(name: str, run: Callable, *paths: str, description: str | None = None) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=description or run.__doc__, description=description or run.__doc__)
-        subparser.set_defaults(run=run)
-        for path in paths:
-            subparser.add_argument(path)
-        return subparser
-
-    def job(name: str, work: Callable[[Transaction, Namespace], None], *paths: str) -> argparse.ArgumentParser:
-        def run(spark: SparkSession, args: Namespace) -> None:
-            with Warehouse(spark, args.warehouse).transaction(args.as_of or args.settings.now()) as tx:
-                work(tx, args)
-
-        return command(name, run, "warehouse", *paths, description=work.__doc__)
-
-    query = command("query", _query, "data_dir")
-    query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
-    query.add_argument("--output", help="write the result to this new folder instead of printing it")
-    command("show", _inspect, "warehouse").add_argument("table", choices=DATASETS)
-    job("adopt", _adopt, "path").add_argument("table", choices=DATASETS)
-
-    sync = job("sync", _sync, "responses")
-    sync.add_argument("--feeds", nargs="*", choices=LOADED_FEEDS, default=LOADED_FEEDS)
-    sync.add_argument("--fallback", help="Shell exports to use where Shell's feed has failed")
-    sync.add_argument("--receipts", help="keys of delivered alerts; without it, alerts count as sent when queued")
-    sync.add_argument("--report", action=argparse.BooleanOptionalAction, default=True)
-    sync.add_argument("--all-months", action="store_true")
-    catch_up = job("catch-up", _catch_up, "responses")
-    catch_up.add_argument("start", type=datetime.fromisoformat)
-    catch_up.add_argument("end", type=datetime.fromisoformat)
-    job("quarantine", _quarantine, "responses")
-    command("reconcile", _reconcile, "warehouse", "responses").add_argument("--days", type=int)
-
-    importer = job("import", _import, "path")
-    importer.add_argument("kind", choices=inbox.FOLDER_FORMATS)
-    importer.add_argument("--newest", action="store_true", help="of a provider's exports, take only the newest")
-    job("edit", _edit, "edits")
-
-    archiver = job("archive", _archive, "sales")
-    for option in ("--day", "--first-day", "--last-day"):
-        archiver.add_argument(option, type=date.fromisoformat)
-    archiver.add_argument("--dry-run", action="store_true")
-    mart = job("tanks", _tanks, "reports", "units")
-    mart.add_argument("--days", nargs="+", type=date.fromisoformat)
-    mart.add_argument("--table-index", type=int)
-
-    dedupe = job("dedupe", _dedupe)
-    dedupe.add_argument("rule", choices=DUPLICATE_RULES)
-    clear = job("clear-pump-money", _clear_pump_money)
-    for monthly in (dedupe, clear, job("report", _report), job("dashboard", _dashboard)):
-        monthly.add_argument("--months", nargs="+", type=_month, help="by default all")
-    job("repair-plates", _repair_plates)
-    job("reset-alerts", _reset_alerts).add_argument("month", type=_month)
-    job("migrate-limits", _migrate_limits, "path")
-
-    stream = command("stream", _stream, "warehouse", "path", "checkpoint")
-    stream.add_argument("job", choices=STREAM_SOURCES)
-    stream.add_argument("--interval", help="such as '5 minutes'; without it, stop when all files are consumed")
-    stream.add_argument("--max-files", type=int, help="files per micro-batch")
+    for name, (run, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument, options in arguments:
+            command.add_argument(argument, **options)
     return parser
 
 

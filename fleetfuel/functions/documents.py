@@ -65,6 +65,7 @@ def objects_in(items: Column) -> Column:
 
 
 def is_number(value: Column) -> Column:
+    """Whether the value was written as a number rather than as a string of digits."""
     return value.cast("string").startswith(_MARK)
 
 

@@ -78,10 +78,12 @@ def brand_label(source: Column | str) -> Column:
 
 
 def bucket_label(bucket: Column) -> Column:
+    """A limit bucket as users see it; an unknown one stays as it is."""
     return F.coalesce(look_up(bucket, BUCKET_LABELS), bucket)
 
 
 def mode_label(limit_mode: Column, unlimited: Column) -> Column:
+    """A vehicle's kind of limit as users see it."""
     return F.when(unlimited, "Безлимит").when(limit_mode == "separate", "Раздельный").otherwise("Общий")
 
 

@@ -34,6 +34,7 @@ def _plain_decimal(text: Column, data_type: str) -> Column:
 
 
 def or_zero(number: Column | str, data_type: str) -> Column:
+    """The number, or 0 for null, without widening its type."""
     return F.coalesce(number, F.expr(f"CAST(0 AS {data_type})"))
 
 

@@ -14,10 +14,12 @@ PLACEHOLDERS = ("", "-", "--", "---", "-----", "нет данных", "Нет д
 
 
 def trimmed(text: Column | str) -> Column:
+    """The text without any Unicode white space at its ends."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def or_empty(text: Column | str) -> Column:
+    """The text, or '' for null."""
     return F.coalesce(text, F.lit(""))
 
 
@@ -32,6 +34,7 @@ def first_filled(*texts: Column | str) -> Column:
 
 
 def without(text: Column, characters: str) -> Column:
+    """The text with every occurrence of these characters removed."""
     for character in characters:
         text = F.replace(text, F.lit(character))
     return text

@@ -52,6 +52,7 @@ def whole_seconds(time: Column) -> Column:
 
 
 def from_whole_seconds(seconds: Column) -> Column:
+    """The inverse of ``whole_seconds``."""
     return moment(datetime.min) + seconds.cast("interval second")
 
 
@@ -69,8 +70,10 @@ def with_offset(time: Column, time_zone: str) -> Column:
 
 
 def month_of(value: datetime) -> str:
+    """The yyyy-MM bucket of a Python time."""
     return f"{value:%Y-%m}"
 
 
 def start_of_month(value: datetime) -> datetime:
+    """Midnight on the first day of a Python time's month."""
     return datetime(value.year, value.month, 1)

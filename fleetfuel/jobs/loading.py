@@ -75,6 +75,7 @@ def upsert(
 
 
 def with_run_times(tx: Transaction, runs: DataFrame) -> DataFrame:
+    """Add ``started_at`` and ``finished_at`` of the transaction so far."""
     return runs.withColumns({"started_at": moment(tx.as_of), "finished_at": moment(tx.clock())})
 
 

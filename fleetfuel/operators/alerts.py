@@ -9,6 +9,7 @@ from fleetfuel.functions.labels import bucket_label
 from fleetfuel.functions.times import moment
 from fleetfuel.operators.usage import BUCKET_LITERS, attach_limits, counted_events, usage_pct
 from fleetfuel.scaling.ordering import carried_over, first_per_key, in_slices
+from fleetfuel.scaling.placement import explode_computed
 from fleetfuel.settings import DEFAULTS, Settings
 
 STATE_KEY = ["year_month", "plate", "limit_bucket"]
@@ -57,12 +58,8 @@ def active_buckets(summary: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 def due_alerts(summary: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per threshold that an active bucket has reached. ``status`` is the vehicle's, not the bucket's."""
-    return (
-        active_buckets(summary, settings)
-        .withColumn("limit_bucket_label", bucket_label(F.col("limit_bucket")))
-        .selectExpr("*", "explode_outer(reached) AS threshold_pct")
-        .where("threshold_pct IS NOT NULL")
-    )
+    buckets = active_buckets(summary, settings).withColumn("limit_bucket_label", bucket_label(F.col("limit_bucket")))
+    return explode_computed(buckets, "reached", "threshold_no", "threshold_pct").drop("threshold_no")
 
 
 def not_yet_in(alerts: DataFrame, known: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from fleetfuel.functions.arrays import text_array
 from fleetfuel.functions.labels import look_up
 from fleetfuel.functions.times import epoch_seconds, moment, month_of, start_of_month, whole_seconds, year_month
 from fleetfuel.operators.events import in_months, slice_events
-from fleetfuel.scaling.placement import keep
+from fleetfuel.scaling.placement import where_computed
 from fleetfuel.settings import DEFAULTS, Settings
 from fleetfuel.sources.responses import FEED_SOURCES, LOADED_FEEDS
 
@@ -136,7 +136,7 @@ def due_for_reload(batch: DataFrame, stored: DataFrame, as_of: datetime, setting
     joined = batch.join(F.broadcast(up_to_date.distinct()), "source", "left").withColumns(
         {"reload_from": F.coalesce("reload_from", moment(start_of_month(as_of))), "reload_to": moment(as_of)}
     )
-    return keep(joined, "event_dt BETWEEN reload_from AND reload_to").drop("reload_to")
+    return where_computed(joined, "event_dt BETWEEN reload_from AND reload_to").drop("reload_to")
 
 
 def slice_outcomes(

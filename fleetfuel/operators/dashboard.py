@@ -15,7 +15,7 @@ from fleetfuel.operators.events import in_months
 from fleetfuel.operators.roster import PERSON_COLUMNS, attach_roster
 from fleetfuel.operators.usage import BUCKET_LITERS, PROVIDER_SOURCES, attach_limits, monthly_summary, usage_pct
 from fleetfuel.scaling.ordering import first_per_key, top_per_group
-from fleetfuel.scaling.placement import keep
+from fleetfuel.scaling.placement import where_computed
 from fleetfuel.settings import DEFAULTS, Settings
 
 NO_RUNS = "Нет запусков"
@@ -48,7 +48,7 @@ def alert_list(state: DataFrame, roster: DataFrame, limit: int | None = None) ->
 def known_plates(events: DataFrame, limits: DataFrame) -> DataFrame:
     """Every clean plate that ever refuelled or has a limit. Each spelling is cleaned only once."""
     spellings = events.select("plate").union(limits.select("plate")).distinct()
-    return keep(spellings.select(clean_plate("plate").alias("plate")), "plate != ''").distinct()
+    return where_computed(spellings.select(clean_plate("plate").alias("plate")), "plate != ''").distinct()
 
 
 def limit_list(

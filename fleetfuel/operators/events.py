@@ -14,7 +14,7 @@ from fleetfuel.functions.reuse import Steps, built_once, derive
 from fleetfuel.functions.text import or_empty, trimmed
 from fleetfuel.functions.times import moment, parse_time, year_month
 from fleetfuel.scaling.ordering import first_per_key
-from fleetfuel.scaling.placement import keep
+from fleetfuel.scaling.placement import where_computed
 
 TEXT_FIELDS = (
     "external_id",
@@ -132,7 +132,7 @@ def to_events(sales: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 
 def valid_events(events: DataFrame) -> DataFrame:
     """The sales with a time, a plate and positive litres. Refunds are thus left out."""
-    return keep(events, "reject_reason IS NULL")
+    return where_computed(events, "reject_reason IS NULL")
 
 
 def new_events(batch: DataFrame, stored: DataFrame, arrival: Sequence[str]) -> DataFrame:

@@ -24,7 +24,7 @@ from fleetfuel.operators.events import (
     TURPAK_LAYOUT,
     to_events,
 )
-from fleetfuel.scaling.placement import keep
+from fleetfuel.scaling.placement import where_computed
 from fleetfuel.sources.field_names import (
     PETROL_API,
     PETROL_FLAT,
@@ -192,4 +192,4 @@ def feed_events(responses: DataFrame, feeds: Collection[str] = LOADED_FEEDS) ->
 
 def rejected(events: DataFrame) -> DataFrame:
     """The failed responses and invalid sales among ``feed_events``, each with its ``reason`` and raw text."""
-    return keep(events, "reject_reason != 'no_sales'").withColumnRenamed("reject_reason", "reason")
+    return where_computed(events, "reject_reason != 'no_sales'").withColumnRenamed("reject_reason", "reason")

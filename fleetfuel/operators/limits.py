@@ -15,7 +15,7 @@ from fleetfuel.functions.numbers import LIMIT, limit_number
 from fleetfuel.functions.text import filled, first_filled, lower_cased, trimmed
 from fleetfuel.functions.times import moment
 from fleetfuel.scaling.ordering import first_per_key, next_id
-from fleetfuel.scaling.placement import keep
+from fleetfuel.scaling.placement import where_computed
 from fleetfuel.tables import VEHICLE_LIMITS
 
 # The words that switch ``unlimited`` on.
@@ -46,7 +46,7 @@ def changes_from_edits(edits: DataFrame) -> DataFrame:
             F.transform_values(object_at(parse_json("body")), as_text).alias("fields"),
         )
     )
-    return keep(changes, "fields IS NOT NULL")
+    return where_computed(changes, "fields IS NOT NULL")
 
 
 def changes_from_tables(tables: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def changes_from_tables(tables: DataFrame) -> DataFrame:
             names, transform(names, name -> nullif(get(cells, int(array_position(header, name)) - 1), ''))
         ) AS fields""",
     )
-    return keep(changes.withColumn("plate", clean_plate(F.col("fields.plate"))), "plate != ''")
+    return where_computed(changes.withColumn("plate", clean_plate(F.col("fields.plate"))), "plate != ''")
 
 
 def net_changes(changes: DataFrame) -> DataFrame:

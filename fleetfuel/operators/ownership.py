@@ -8,7 +8,7 @@ from fleetfuel.functions.cells import cell_value, label_plate, report_time
 from fleetfuel.functions.identifiers import loose_plate
 from fleetfuel.functions.reuse import Steps, built_once, derive
 from fleetfuel.functions.text import first_filled, metadata_text, or_empty, trimmed
-from fleetfuel.scaling.placement import keep, spread
+from fleetfuel.scaling.placement import spread, where_computed
 from fleetfuel.settings import DEFAULTS, Settings
 from fleetfuel.sources.reports import DEPARTMENT, FIRM, GROUPING, TIME, cell_under, has_headers
 
@@ -38,7 +38,7 @@ def _reading_properties() -> Steps:
 def unit_properties(units: DataFrame) -> DataFrame:
     """One row per ``gos_number``, with the firm and department of its newest telematics unit."""
     return (
-        keep(derive(units, _reading_properties()), "gos_number != ''")
+        where_computed(derive(units, _reading_properties()), "gos_number != ''")
         .groupBy("gos_number")
         .agg(F.expr("max(struct(unit_id, firm, department)) AS unit"), F.min("unit_id").alias("first_unit_id"))
         .select("gos_number", "unit.unit_id", "first_unit_id", "unit.firm", "unit.department")
@@ -87,8 +87,9 @@ def ownership_rows(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     """What the ownership tables of each report say last about a machine at a time, which may be null."""
     tables = spread(reports.where(has_headers(*_OWNERSHIP_HEADERS)), "report_id", "table_index")
     rows = tables.selectExpr("report_id", "table_index", "headers", "posexplode(top_rows.c) AS (position, cells)")
+    stated = derive(rows, _reading_owners(settings.report_shift_hours))
     return (
-        keep(derive(rows, _reading_owners(settings.report_shift_hours)), "owner.firm != '' OR owner.department != ''")
+        where_computed(stated, "owner.firm != '' OR owner.department != ''")
         .groupBy("report_id", "gos_number", "event_datetime")
         .agg(F.max("owner").alias("owner"))
     )

@@ -12,6 +12,7 @@ PLATE_TABLES = {FUEL_EVENTS: None, VEHICLE_LIMITS: ["plate"], ALERT_LOG: ALERT_K
 
 
 def with_clean_plates(rows: DataFrame) -> DataFrame:
+    """The rows as a repair would store them. Event keys stay as they are."""
     return rows.withColumn("plate", clean_plate("plate"))
 
 

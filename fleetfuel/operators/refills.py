@@ -22,7 +22,7 @@ from fleetfuel.functions.reuse import Steps, built_once, derive
 from fleetfuel.functions.text import first_filled
 from fleetfuel.functions.times import time_text, whole_seconds, year_month
 from fleetfuel.scaling.ordering import first_per_key, with_neighbours
-from fleetfuel.scaling.placement import keep, spread
+from fleetfuel.scaling.placement import spread, where_computed
 from fleetfuel.settings import DEFAULTS, Settings
 from fleetfuel.sources.reports import (
     DEPARTMENT,
@@ -137,12 +137,13 @@ def read_refill_rows(chosen: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
 
 def refills_among(rows: DataFrame) -> DataFrame:
-    return keep(rows, "reject_reason IS NULL").drop("headers", "cells", "reject_reason")
+    """Those of ``read_refill_rows`` that are refills."""
+    return where_computed(rows, "reject_reason IS NULL").drop("headers", "cells", "reject_reason")
 
 
 def problems_among(rows: DataFrame) -> DataFrame:
     """The reports without a usable table, and the rows in a filling zone that lack plate or time."""
-    return keep(rows, "reject_reason != 'outside_zone'").selectExpr(
+    return where_computed(rows, "reject_reason != 'outside_zone'").selectExpr(
         "report_id",
         "report_date",
         "coalesce(source_row_number, 0) AS source_row_number",
@@ -213,7 +214,7 @@ def nearest_sales(refills: DataFrame, archive: DataFrame, tolerance: timedelta =
     reach = int(tolerance.total_seconds())
     sales = archive.select(clean_plate("plate").alias("plate"), "ingest_seq", "event_dt", "liters")
     marks = (
-        keep(sales, "plate != '' AND liters > 0")
+        where_computed(sales, "plate != '' AND liters > 0")
         .withColumn("tick", whole_seconds(F.col("event_dt")))
         .selectExpr("*", f"explode(sequence((tick - {reach}) div {_DAY}, (tick + {reach}) div {_DAY})) AS day")
         .groupBy("tick", "plate", "day")

@@ -13,7 +13,7 @@ from fleetfuel.functions.reuse import Steps, built_once, derive
 from fleetfuel.functions.text import folded_text, safe_text, trimmed
 from fleetfuel.functions.times import moment, parse_time, year_month
 from fleetfuel.operators.events import NUMBER_FIELDS, SHELL_LAYOUT, TEXT_FIELDS
-from fleetfuel.scaling.placement import keep
+from fleetfuel.scaling.placement import where_computed
 from fleetfuel.sources.field_names import SHELL_UPLOAD_ROLES
 from fleetfuel.sources.inbox import record_rows
 
@@ -64,7 +64,7 @@ def match_roles(tables: DataFrame) -> DataFrame:
 def role_rows(tables: DataFrame) -> DataFrame:
     """One row per readable file and role, telling which header was chosen and how."""
     roles = (
-        keep(match_roles(tables), "error IS NULL OR error = 'missing_columns'")
+        where_computed(match_roles(tables), "error IS NULL OR error = 'missing_columns'")
         .withColumn("role_name", text_array(SHELL_UPLOAD_ROLES))
         .selectExpr("file_id", "header", "inline(arrays_zip(role_name, matches)) AS (role_name, match)")
     )

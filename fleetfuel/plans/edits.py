@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetfuel.jobs import edits
 from fleetfuel.operators.comments import check_comment_edits
 from fleetfuel.plans.folder import location, read, trial
-from fleetfuel.scaling.placement import keep
+from fleetfuel.scaling.placement import where_computed
 from fleetfuel.tables import ADMIN_EDITS, INBOX_FILES, VEHICLE_LIMITS, project
 
 _LIMIT_FIELDS = """plate string, limit_mode string, unlimited boolean, monthly_limit_liters decimal(12,2),
@@ -41,4 +41,5 @@ def merge_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_comment_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comment edits that cannot be applied, with the reason to give their authors."""
     checked = check_comment_edits(read(spark, data_dir, ADMIN_EDITS))
-    return keep(checked, "reject_reason IS NOT NULL").selectExpr("edit_id", "plate", "reject_reason AS reason")
+    rejected = where_computed(checked, "reject_reason IS NOT NULL")
+    return rejected.selectExpr("edit_id", "plate", "reject_reason AS reason")

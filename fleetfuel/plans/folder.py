@@ -17,6 +17,7 @@ SNAPSHOT_TIME = datetime(2026, 5, 28, 18, 0)
 
 
 def location(data_dir: str, table: Table) -> str:
+    """Where a data folder keeps the table."""
     return f"{data_dir}/{table.name}.parquet"
 
 
@@ -26,10 +27,12 @@ def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse in the shared checkpoint folder that lasts as long as the application."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
 def adopt_tables(tx: Transaction, data_dir: str, *tables: Table) -> None:
+    """Let the tables start from the data folder's datasets."""
     for table in tables:
         tx.adopt(table, location(data_dir, table))
 

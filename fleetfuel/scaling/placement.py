@@ -24,10 +24,19 @@ def in_file_order(rows: DataFrame, *order: str, then: Sequence[str] = ()) -> Dat
     return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order, *then)
 
 
-def keep(rows: DataFrame, condition: str) -> DataFrame:
+def where_computed(rows: DataFrame, condition: str) -> DataFrame:
     """Filter on computed columns without computing them twice.
 
     Spark pushes a plain filter below the projections and copies the parsing expressions into it.
     It cannot push one below a generator, so the condition is passed through a one-item explode.
     """
     return rows.selectExpr("*", f"explode(array({condition})) AS _keep").where("_keep").drop("_keep")
+
+
+def explode_computed(rows: DataFrame, items: str, number: str, item: str) -> DataFrame:
+    """One row per ``item`` of a computed list, with its ``number`` from 1, without computing the list twice.
+
+    From a plain explode Spark infers a filter on the list and pushes that down. From an outer one it does not.
+    """
+    exploded = rows.selectExpr(f"* EXCEPT ({items})", f"posexplode_outer({items}) AS (_index, {item})")
+    return exploded.where("_index IS NOT NULL").selectExpr("* EXCEPT (_index)", f"_index + 1 AS {number}")

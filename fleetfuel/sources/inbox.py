@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetfuel.functions.arrays import first_where
 from fleetfuel.functions.reuse import Steps, built_once, derive
 from fleetfuel.scaling.ordering import numbered
-from fleetfuel.scaling.placement import spread
+from fleetfuel.scaling.placement import explode_computed, spread
 from fleetfuel.settings import DEFAULTS, Settings
 from fleetfuel.sources.delimited import any_text, csv_records, delimiter_of, encoding_of, mixed_csv_records, utf8_text
 from fleetfuel.sources.json_records import json_records
@@ -54,6 +54,7 @@ def land_files(spark: SparkSession, path: str, folder: str, settings: Settings =
 
 
 def has_extension(*extensions: str) -> Column:
+    """Whether the file's name ends in one of the extensions, in any case."""
     return F.col("file_name").rlike(rf"(?i)\.(?:{'|'.join(extensions)})\z")
 
 
@@ -107,7 +108,7 @@ def record_rows(tables: DataFrame, names: Sequence[str], positions: Column) -> D
     """One row per record, with a column for each name. A file without records keeps one row, numbered 0.
 
     ``positions`` works on a file's row and lists, for each name, the column (from 1) that holds it,
-    or 0 if there is none.
+    or 0 if there is none. The file's ``error`` and its columns named ``file_…`` are handed on.
     """
     origin = [column for column in tables.columns if column.startswith("file_") or column == "error"]
     records = tables.withColumn("positions", positions).selectExpr(*origin, "positions", "inline_outer(records)")
@@ -117,19 +118,13 @@ def record_rows(tables: DataFrame, names: Sequence[str], positions: Column) -> D
 
 def record_cells(tables: DataFrame) -> DataFrame:
     """The tables in long form: one row per file, record and named column. Of equal names the first counts."""
-    named = tables.selectExpr(
+    named = tables.withColumn("names", F.expr("array_distinct(filter(header, name -> name != ''))"))
+    records = explode_computed(named, "records", "record_no", "record")
+    return explode_computed(records, "names", "name_no", "column_name").selectExpr(
         "file_id",
-        "records",
-        """transform(array_distinct(filter(header, name -> name != '')),
-                     name -> struct(name AS column_name, int(array_position(header, name)) AS column_no)) AS columns""",
-    )
-    records = named.selectExpr("file_id", "columns", "posexplode_outer(records) AS (position, record)")
-    cells = records.where("position IS NOT NULL").selectExpr("file_id", "position", "record", "inline_outer(columns)")
-    return cells.where("column_no IS NOT NULL").selectExpr(
-        "file_id",
-        "position + 1 AS record_no",
+        "record_no",
         "column_name",
-        "nullif(get(record.cells, column_no - 1), '') AS cell_text",
+        "nullif(get(record.cells, int(array_position(header, column_name)) - 1), '') AS cell_text",
     )
 
 

@@ -22,6 +22,7 @@ from fleetfuel.functions.documents import (
 )
 from fleetfuel.functions.reuse import Steps, built_once, derive
 from fleetfuel.functions.text import lower_cased, safe_text, trimmed
+from fleetfuel.scaling.placement import explode_computed
 from fleetfuel.sources.responses import PETROL, TURPAK, distinct_responses
 
 # How Petrol reports success: by this code, or by a message that contains one of these stems.
@@ -163,10 +164,9 @@ def payload_sale_rows(decoded: DataFrame) -> DataFrame:
         "fleet_group_name": "fleetGroupName",
         "fleet_id": "fleetId",
     }
-    sales = decoded.selectExpr("response_id", "shape", "posexplode_outer(sales) AS (position, sale)")
-    return sales.where("position IS NOT NULL").select(
+    return explode_computed(decoded, "sales", "sale_no", "sale").select(
         "response_id",
-        F.expr("position + 1 AS sale_no"),
+        "sale_no",
         "shape",
         *(text_at(F.col("sale")[key]).alias(column) for column, key in keys.items()),
         json_text(F.col("sale")).alias("sale_json"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetfuel.functions.arrays import at_position
 from fleetfuel.functions.cells import cell_value, date_within, display_text, zone_named
 from fleetfuel.functions.reuse import Steps, built_once, derive
-from fleetfuel.scaling.placement import keep, spread
+from fleetfuel.scaling.placement import spread, where_computed
 from fleetfuel.settings import DEFAULTS, Settings
 
 # The headers of the report tables.
@@ -24,6 +24,7 @@ def cell_under(header: str, cells: Column | str = "cells") -> Column:
 
 
 def has_headers(*headers: str) -> Column:
+    """Whether a table has all of these headers."""
     return F.expr(" AND ".join(f"array_contains(headers, '{header}')" for header in headers))
 
 
@@ -86,4 +87,4 @@ def rows_in_zone(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The working rows whose place names one of the fleet's filling zones. A text match, not geometry."""
     place = cell_under(PLACE)
     located = rows.where(has_headers(PLACE)).withColumn("filling_source", zone_named(place, settings.filling_zones))
-    return keep(located, "filling_source IS NOT NULL").withColumn("place", cell_value(place))
+    return where_computed(located, "filling_source IS NOT NULL").withColumn("place", cell_value(place))

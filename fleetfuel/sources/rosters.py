@@ -8,7 +8,7 @@ from fleetfuel.functions.identifiers import clean_plate, has_plate
 from fleetfuel.functions.reuse import built_once
 from fleetfuel.functions.text import first_match, single_spaced
 from fleetfuel.functions.times import DOTTED_DATE, parse_time
-from fleetfuel.scaling.placement import keep
+from fleetfuel.scaling.placement import where_computed
 from fleetfuel.sources.inbox import ROSTER, read_sheets
 
 # The sheets of the main fleet and of the substitute cars.
@@ -64,7 +64,7 @@ def read_rosters(files: DataFrame) -> DataFrame:
         .withColumns({"header": _sheet_header(), "roster_date": roster_date})
     )
     rows = sheets.selectExpr("file_id", "file_name", "sheet_name", "roster_date", "header", "inline(rows)")
-    cars = keep(rows, "row_no > header.row_no").selectExpr(
+    cars = where_computed(rows, "row_no > header.row_no").selectExpr(
         "file_id",
         "file_name AS driver_file_name",
         "sheet_name AS driver_sheet_name",
@@ -72,4 +72,4 @@ def read_rosters(files: DataFrame) -> DataFrame:
         "row_no",
         *(f"if(header.{column} = 0, '', get(cells, header.{column} - 1)) AS {column}" for column in ROSTER_HEADERS),
     )
-    return keep(cars.withColumn("plate", clean_plate("plate")), "plate != ''")
+    return where_computed(cars.withColumn("plate", clean_plate("plate")), "plate != ''")

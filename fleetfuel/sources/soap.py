@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetfuel.scaling.placement import explode_computed
 from fleetfuel.sources.responses import XML_FEEDS, distinct_responses
 
 # Executors then need no installed copy of this package.
@@ -77,5 +78,5 @@ def read_soap_responses(responses: DataFrame, feeds: Collection[str] = XML_FEEDS
 
 def soap_sale_rows(decoded: DataFrame) -> DataFrame:
     """One row per sale, numbered in document order, with its field names and values side by side."""
-    sales = decoded.selectExpr("response_id", "feed", "process_result", "posexplode(sales) AS (position, sale)")
-    return sales.selectExpr("response_id", "position + 1 AS sale_no", "feed", "process_result", "sale.*")
+    sales = explode_computed(decoded, "sales", "sale_no", "sale")
+    return sales.select("response_id", "sale_no", "feed", "process_result", "sale.*")

@@ -203,6 +203,16 @@ def test_a_corrected_sale_moves_and_only_its_months_are_rewritten(spark, warehou
     assert set(january) < set(warehouse.snapshot().folders(PUMP_ARCHIVE))
 
 
+def test_the_archive_takes_optional_fields_where_a_response_has_them(spark, warehouse, run):
+    plain = {"id": 1, "stationCode": "40"}
+    detailed = {"saleId": 2, "stationCode": "40", "station": " North ", "fisNo": "F-7", "discountAmount": 0}
+    run(archive.archive_responses, frame(spark, API_RESPONSES, turpak_response(plain, detailed)))
+    assert values(warehouse.read(PUMP_ARCHIVE), "event_key", "station_name", "receipt_no", "discount_try") == [
+        ("turpak_full:1", "40", "1", None),
+        ("turpak_full:2", "North", "F-7", 0),
+    ]
+
+
 def test_a_backfill_takes_yesterday_by_default_and_a_dry_run_only_extracts(spark, warehouse, run):
     sales = frame(spark, TURPAK_SALES, pump_sale("1", volume="1,5", day="2026-05-27"), pump_sale("2", day="2026-05-26"))
     run(archive.backfill_archive, sales, dry_run=True)

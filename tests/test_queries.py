@@ -1,8 +1,10 @@
 """Every named query, on the smallest sample plus the odd rows, against SQL or a brute-force twin."""
 
+import random
 from bisect import bisect_left, bisect_right
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 
 from fleetfuel.catalog import QUERIES
@@ -82,3 +84,15 @@ def test_streamed_alerts_are_those_of_a_batch_run(spark, sample):
 @pytest.mark.parametrize("query", ["vehicle_detail", "alert_history_replay", "source_failover", "card_sharing_groups"])
 def test_result_is_the_same_when_groups_span_many_partitions(cluster_like, sample, query):
     assert_same_rows(QUERIES[query](cluster_like, sample.folder).toArrow(), EXPECTED_ROWS[query](sample))
+
+
+@pytest.mark.parametrize(
+    ("query", "table"), [("stream_shell_dedupe", "fuel_events"), ("stream_archive_upsert", "turpak_sales")]
+)
+def test_a_stream_gives_the_same_result_from_shuffled_files(spark, sample, tmp_path, query, table):
+    rows = sample.tables[table]
+    shuffled = rows.take(random.Random(1).sample(range(rows.num_rows), rows.num_rows))
+    (tmp_path / f"{table}.parquet").mkdir()
+    for start in range(0, rows.num_rows, 150):
+        pq.write_table(shuffled.slice(start, 150), tmp_path / f"{table}.parquet" / f"{start}.parquet")
+    assert_same_rows(QUERIES[query](spark, str(tmp_path)).toArrow(), EXPECTED_ROWS[query](sample))
