@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetfuel.functions.times import moment
 from fleetfuel.operators.events import distinct_months, in_months, new_events
 from fleetfuel.scaling.ordering import Order, first_per_key, next_id
+from fleetfuel.scaling.sieve import possibly_among
 from fleetfuel.tables import FUEL_EVENTS, IMPORT_RUNS, Table, project
 from fleetfuel.warehouse import Transaction
 
@@ -67,8 +68,9 @@ def upsert(
     among = F.lit(True) if among is None else among
     stored, changes = tx.read(table), project(changes, table.schema)
     key = F.struct(*identity).alias("identity")
-    rivals = stored.where(among).select("year_month", key).join(changes.select(key).distinct(), "identity", "left_semi")
-    months = distinct_months(rivals)
+    incoming = changes.select(key).distinct()
+    suspects = possibly_among(stored.where(among).select("year_month", key), incoming, "identity")
+    months = distinct_months(suspects.join(incoming, "identity", "left_semi"))
     contested = in_months(stored, months)
     winners = first_per_key(contested.where(among).union(changes), identity, preference)
     tx.replace(table, winners.union(contested.where(~among)), months)

@@ -15,6 +15,7 @@ from fleetfuel.functions.text import or_empty, trimmed
 from fleetfuel.functions.times import moment, parse_time, year_month
 from fleetfuel.scaling.ordering import first_per_key
 from fleetfuel.scaling.placement import where_computed
+from fleetfuel.scaling.sieve import possibly_among
 
 TEXT_FIELDS = (
     "external_id",
@@ -138,10 +139,9 @@ def valid_events(events: DataFrame) -> DataFrame:
 def new_events(batch: DataFrame, stored: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """The first event, in order of ``arrival``, of each key that is not stored yet in any month.
 
-    The stored keys are first narrowed to those of the batch. If the batch is small enough for Spark to
-    broadcast its keys, the stored table is only scanned; otherwise its key column alone is shuffled.
+    Of the stored table only the key column is read, and only keys that may be in the batch are shuffled.
     """
-    known = stored.select("event_key").distinct().join(batch.select("event_key").distinct(), "event_key", "left_semi")
+    known = possibly_among(stored.select("event_key"), batch, "event_key").distinct()
     return first_per_key(batch, ["event_key"], arrival).join(known, "event_key", "left_anti")
 
 

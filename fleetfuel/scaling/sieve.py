@@ -1,0 +1,26 @@
+"""Thinning out a very large table before it is joined with a much smaller one."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The filter has at most this many rows of two longs, whatever the number of keys: 64 MiB.
+_WORDS = 2**22
+
+
+def _word_and_bits(key: str) -> tuple[str, str]:
+    """A key's place in the filter: one 64-bit word, and three bits in it taken from other parts of its hash."""
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {start}) & 63))" for start in (32, 40, 48))
+    return f"pmod(xxhash64({key}), {_WORDS}) AS _word", bits
+
+
+def possibly_among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` occurs in ``others``, and a few more, found without shuffling ``rows``.
+
+    This is a Bloom filter of fixed size; an exact join must follow. Spark adds one by itself only where
+    the keys would fit a broadcast anyway. With 30 million keys about 3 percent of unrelated rows pass,
+    and with many more it merely stops helping. The key must have the same type on both sides.
+    """
+    word, bits = _word_and_bits(key)
+    sieve = others.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _seen"))
+    passed = rows.selectExpr("*", word).join(F.broadcast(sieve), "_word").where(f"(({bits}) & ~_seen) = 0")
+    return passed.drop("_word", "_seen")

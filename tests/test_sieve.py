@@ -1,0 +1,13 @@
+import pytest
+
+from fleetfuel.scaling.sieve import possibly_among
+
+
+@pytest.mark.parametrize("key", ["'sale:' || id", "(nullif(id, 0), CAST(id / 7 AS decimal(12,3)))"])
+def test_the_sieve_passes_every_match_and_little_else(spark, key):
+    rows = spark.range(1_000_000).selectExpr("id", f"{key} AS key")
+    passed = possibly_among(rows, rows.where("id < 200000"), "key")
+    matches, others = passed.selectExpr("count_if(id < 200000)", "count_if(id >= 200000)").first()
+    assert passed.columns == rows.columns
+    assert matches == 200_000
+    assert others < 200
