@@ -19,14 +19,19 @@ from fleetfuel.operators.feeds import raw_pump_sales
 from fleetfuel.scaling.placement import in_file_order
 from fleetfuel.scratch import materialize
 from fleetfuel.session import concurrently
+from fleetfuel.sources.field_names import TURPAK_RAW
 from fleetfuel.tables import EVENT_FIELDS, PUMP_ARCHIVE, Table
 from fleetfuel.warehouse import Transaction
 
 REFUELLINGS_VIEW = "all_refuellings"
 
-# One JSON line per raw sale: its parsed columns, and the provider's own fields as ``raw_payload``.
+# One JSON line per raw sale: its parsed columns, and the provider's own fields as the object ``raw``.
+_RAW_FIELDS = ",".join(f"{column}:string" for column in TURPAK_RAW)
 PUMP_EXTRACTS = Table(
-    "pump_extracts", f"ingest_seq bigint, {EVENT_FIELDS}, raw_payload variant, load_date date", "load_date", "json"
+    name="pump_extracts",
+    schema=f"ingest_seq bigint, {EVENT_FIELDS}, raw struct<{_RAW_FIELDS}>, load_date date",
+    partition="load_date",
+    format="json",
 )
 
 
@@ -69,9 +74,9 @@ def backfill_archive(
     """
     days = days_of_period(tx.as_of.date(), first_day, last_day)
     in_period = sales.where(F.col("load_date").between(days[0], days[-1]))
-    parsed = parse_pump_sales(with_sale_keys(in_file_order(in_period, "load_date", "ingest_seq")))
+    by_day = in_file_order(in_period, "load_date", "ingest_seq").withColumn("raw", F.struct(*TURPAK_RAW))
 
-    steps = [lambda: tx.replace(PUMP_EXTRACTS, parsed.withColumn("raw_payload", F.parse_json("raw_payload")), days)]
+    steps = [lambda: tx.replace(PUMP_EXTRACTS, parse_pump_sales(with_sale_keys(by_day)), days)]
     if not dry_run:
         steps.append(lambda: load_archive(tx, in_period))
     concurrently(tx.spark, *steps)

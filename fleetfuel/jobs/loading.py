@@ -56,14 +56,14 @@ def append_new_events(tx: Transaction, batch: DataFrame, arrival: Sequence[str])
 def upsert(
     tx: Transaction, table: Table, changes: DataFrame, identity: Order, preference: Order, among: Column | None = None
 ) -> None:
-    """Merge ``changes`` into a monthly table, keeping of each identity the row that sorts first.
+    """Merge ``changes``, one row per identity, into a monthly table. Of two rivals the one that sorts first stays.
 
     Only months that hold a row with one of the incoming identities are rewritten; the others are
     appended to. A row that moves to another month therefore leaves no copy behind. Stored rows
     that fail the condition ``among`` compete with nothing and stay.
     """
     if not tx.has(table):
-        tx.replace(table, first_per_key(changes, identity, preference))
+        tx.append(table, changes)
         return
     among = F.lit(True) if among is None else among
     stored, changes = tx.read(table), project(changes, table.schema)

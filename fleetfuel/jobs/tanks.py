@@ -16,6 +16,7 @@ from fleetfuel.operators.refills import (
     choose_tables,
     emptiest_first,
     latest_reading_first,
+    latest_readings,
     problems_among,
     read_refill_rows,
     read_refills,
@@ -91,7 +92,7 @@ def load_tank_mart(
     """Extract the reports of ``days`` (by default all) and upsert their refills, one per machine and time."""
     reports = _of_days(reports, days)
     rows = materialize(read_refill_rows(choose_tables(reports, settings, table_index), settings), "report-rows")
-    refills = with_calendar(resolve_owners(refills_among(rows), reports, units, settings))
+    refills = with_calendar(resolve_owners(latest_readings(refills_among(rows)), reports, units, settings))
     stamped = refills.withColumn("loaded_at", moment(tx.as_of))
     concurrently(
         tx.spark,

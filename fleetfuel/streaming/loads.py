@@ -12,6 +12,7 @@ from fleetfuel.jobs.loading import append_new_events, upsert
 from fleetfuel.operators.duplicates import natural_key_rule
 from fleetfuel.operators.events import RESPONSE_ORDER, valid_events
 from fleetfuel.operators.feeds import feed_events
+from fleetfuel.scaling.ordering import first_per_key
 from fleetfuel.scratch import materialize
 from fleetfuel.streaming.deliveries import Sink
 from fleetfuel.tables import FUEL_EVENTS
@@ -32,7 +33,8 @@ def keep_best_shell_copies(events: DataFrame, sink: Sink) -> StreamingQuery:
     rule = natural_key_rule()
 
     def merge(tx: Transaction, batch: DataFrame) -> None:
-        upsert(tx, FUEL_EVENTS, batch, rule.identity, rule.preference, among=rule.applies)
+        best = first_per_key(batch, rule.identity, rule.preference)
+        upsert(tx, FUEL_EVENTS, best, rule.identity, rule.preference, among=rule.applies)
 
     return sink.start(events.where(rule.applies), merge)
 

@@ -223,7 +223,7 @@ def test_a_backfill_takes_yesterday_by_default_and_a_dry_run_only_extracts(spark
     [folder] = warehouse.snapshot().folders(archive.PUMP_EXTRACTS)
     [line] = [load_json(file.read_text()) for file in Path(folder).glob("*.json")]
     assert folder.endswith("load_date=2026-05-27")
-    assert (line["liters"], line["raw_payload"]["volume"]) == ("1.500", "1,5")
+    assert (line["liters"], line["raw"]["volume"]) == ("1.500", "1,5")
 
 
 @pytest.mark.parametrize(
