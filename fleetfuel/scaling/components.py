@@ -52,6 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     factor. Each task also merges whatever its own share of the edges connects, which saves the many
     last passes over a graph that has become small. Rebalancing splits the edges of a hub over tasks.
     """
+    node_type = edges.schema["node"].dataType.simpleString()
     merges = []
     while True:
         seed = len(merges)
@@ -59,7 +60,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges.selectExpr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
             .hint("rebalance", "node")
             .selectExpr("*", f"xxhash64(node, {seed}) AS node_priority", f"xxhash64(other, {seed}) AS other_priority")
-            .mapInArrow(_local_roots, "node string, root string"),
+            .mapInArrow(_local_roots, f"node {node_type}, root {node_type}"),
             "local-roots",
         )
         merged = roots.groupBy("node").agg(F.min("root").alias("component"))
