@@ -7,7 +7,7 @@ discounted by the share of its text that is links. The best container is kept, w
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,6 +46,19 @@ _ARTICLE_WORDS = frozenset("article content main post entry story body text".spl
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# A comment, a tag or a declaration. One that is never closed runs to the end of the page, so the scan stays linear,
+# which the standard library's parser does not promise for broken markup.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    | <(?P<closing>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
+    | <[!?/][^>]*+>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Elements whose content is not markup, and what ends them.
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style", "title", "textarea")}
+_BEYOND_UNICODE = re.compile(r"&#[0-9]{100,};?")
+
 _SHORT_PARAGRAPH = 25
 # The share of a paragraph's points that each container gets, from the nearest up.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -86,14 +99,14 @@ class _Paragraph:
     block: _Element
 
 
-def _element(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
+def _element(tag: str, attributes: dict[str, str], parent: _Element) -> _Element:
     """A new element, with what its tag and attributes tell and its nearest block, container and article."""
     element = _Element(tag, parent, tag in _NEVER_TEXT or tag in _FURNITURE_TAGS)
     words, role = {"header"} if tag == "header" else set(), attributes.get("role")
     if attributes:
-        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
+        names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
         words.update(word.lower() for word in _NAME_WORD.findall(names))
-        is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "") is not None
+        is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")) is not None
         element.is_furniture |= is_hidden or role in _FURNITURE_ROLES
     if parent.article or not words.isdisjoint(_ARTICLE_WORDS - {"main"}):
         words.discard("header")
@@ -107,11 +120,10 @@ def _element(tag: str, attributes: dict[str, str | None], parent: _Element) -> _
     return element
 
 
-class _PageReader(HTMLParser):
+class _PageReader:
     """Lists a page's elements and paragraphs in order, mending unclosed and stray tags as it goes."""
 
     def __init__(self):
-        super().__init__()
         root = _Element("", None)
         root.block = root.container = root
         self.elements = [root]
@@ -122,45 +134,62 @@ class _PageReader(HTMLParser):
         self._text: list[str] = []
         self._link_chars = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        position = 0
+        while markup := _MARKUP.search(html, position):
+            self._add_text(html[position : markup.start()])
+            position, tag = markup.end(), (markup["tag"] or "").lower()
+            is_empty = markup[0].endswith("/>") and tag != "a"
+            if tag and not markup["closing"]:
+                self._start(tag, markup["attributes"])
+            if markup["closing"] or is_empty:
+                self._end(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+        self._add_text(html[position:])
+        self._end_paragraph()
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in ("html", "head", "body"):
             return
         if tag in _BLOCKS:
-            self.end_paragraph()
+            self._end_paragraph()
             for ended in ("p", *_IMPLIED_ENDS.get(tag, ())):
                 if self._current.block.tag == ended:
-                    self.handle_endtag(ended)
+                    self._end(ended)
         elif tag == "br":
-            self.end_paragraph()
+            self._end_paragraph()
         elif tag == "a":
-            self.handle_endtag("a")
+            self._end("a")
             self._current.block.links += 1
         if tag not in _VOID:
-            self._current = _element(tag, dict(attrs), self._current)
+            stated = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+            self._current = _element(tag, stated, self._current)
             self.elements.append(self._current)
             self._open_tags[tag] += 1
             self._muting += self._mutes(self._current)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag in _BLOCKS:
-            self.end_paragraph()
+            self._end_paragraph()
         while self._open_tags[tag]:
             closed = self._current
             if closed.block is closed:
-                self.end_paragraph()
+                self._end_paragraph()
             self._current = closed.parent
             self._open_tags[closed.tag] -= 1
             self._muting -= self._mutes(closed)
             if closed.tag == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
-        if not self._muting:
-            self._text.append(data)
+    def _add_text(self, written: str) -> None:
+        if written and not self._muting:
+            text = unescape(_BEYOND_UNICODE.sub("\N{REPLACEMENT CHARACTER}", written))
+            self._text.append(text)
             if self._open_tags["a"]:
-                self._link_chars += len(data.strip())
+                self._link_chars += len(text.strip())
 
-    def end_paragraph(self) -> None:
+    def _end_paragraph(self) -> None:
         if text := " ".join("".join(self._text).split()):
             self.paragraphs.append(_Paragraph(text, self._link_chars, self._current.block))
         self._text, self._link_chars = [], 0
@@ -230,9 +259,7 @@ def _continues(sibling: _Element, best: _Element, best_score: float) -> bool:
 def main_text(html: str) -> str:
     """The paragraphs of one page's article, in order, one per line."""
     reader = _PageReader()
-    reader.feed(html)
-    reader.close()
-    reader.end_paragraph()
+    reader.read(html)
     elements, paragraphs = reader.elements, _without_furniture(reader.elements, reader.paragraphs)
     _measure(elements, paragraphs)
     _pass_points_up(paragraphs)
