@@ -8,6 +8,7 @@ A labelled text may be one sentence or a document. All sentences of a clean text
 toxic text toxic is learned along with the machine, as in multiple-instance learning (Andrews et al., NIPS 2002).
 """
 
+import string
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,6 +28,8 @@ from fleetfuel.scratch import materialize
 # Text without punctuation is read as several sentences of this many words.
 _LONGEST_SENTENCE = 40
 _LEAST_SPELLED_LETTERS = 4
+_STEM_LENGTHS = (4, 5, 6, 7)
+_SUSPECT_FROM, _SURE_FROM = 0.6, 0.8
 _RELABELLINGS = 3
 _SENTENCES_PER_KIND = 6000
 # A short text is judged as if it had this many more harmless words, so one doubtful word does not condemn it.
@@ -69,6 +72,9 @@ class _Sentences:
     def codes_of(self, chosen: np.ndarray) -> np.ndarray:
         return self.codes[ranges(self.bounds[chosen], self.bounds[chosen + 1] - self.bounds[chosen])]
 
+    def count_by_text(self, chosen: np.ndarray) -> np.ndarray:
+        return np.diff(bounds_of(chosen)[self.text_bounds])
+
     def highest_by_text(self, values: np.ndarray, least: float) -> np.ndarray:
         highest = np.full(len(self.text_bounds) - 1, least, values.dtype)
         np.maximum.at(highest, owners(self.text_bounds), values)
@@ -88,6 +94,18 @@ def _join_spelled(plain: pa.Array, codes: np.ndarray, text_bounds: np.ndarray) -
     return pa.concat_arrays([plain, spelled]), codes
 
 
+def _first_uses(codes: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """The places at which a word follows its predecessor for the first time in their text.
+
+    Only these count, or else a faint resemblance would add up to an insult in a text that keeps repeating itself.
+    """
+    radix = int(codes.max(initial=0)) + 2
+    before = np.insert(codes + 1, 0, 0)
+    before[text_bounds] = 0
+    use = pa.array((owners(text_bounds) * radix + before[:-1]) * radix + codes).dictionary_encode().indices.to_numpy()
+    return np.flatnonzero(np.diff(np.maximum.accumulate(use), prepend=-1))
+
+
 def _sentences(texts: pa.Array) -> _Sentences:
     """Cut after full stops and lines. Words lose their case and everything but letters and digits."""
     words = split_words(texts, WHITE_SPACE)
@@ -99,34 +117,46 @@ def _sentences(texts: pa.Array) -> _Sentences:
     bounds = np.flatnonzero(opens)
     for long in np.flatnonzero(np.diff(bounds) > _LONGEST_SENTENCE):
         opens[bounds[long] : bounds[long + 1] : _LONGEST_SENTENCE] = True
-    bounds = np.flatnonzero(opens)
 
     plain = pc.replace_substring_regex(pc.utf8_lower(written), r"[^\pL\pM\pN]+", "")
     plain, codes = _join_spelled(plain, words.codes, words.bounds)
     plain = plain.dictionary_encode()
-    return _Sentences(plain.dictionary, plain.indices.to_numpy()[codes], bounds, np.searchsorted(bounds, words.bounds))
+    codes = plain.indices.to_numpy()[codes]
+    kept = _first_uses(codes, words.bounds)
+    bounds = np.flatnonzero(np.diff(np.cumsum(opens)[kept], prepend=0, append=-1))
+    return _Sentences(plain.dictionary, codes[kept], bounds, bounds.searchsorted(kept.searchsorted(words.bounds)))
 
 
 def _evidence(sentences: _Sentences, margins: np.ndarray) -> np.ndarray:
-    """For each text, its worst sentence's margin, and how densely its sentences rise above the clean side's margin."""
+    """For each text: its worst margin, its number of toxic sentences, and how densely margins exceed clean ones."""
     count = len(sentences.text_bounds) - 1
     excess = np.bincount(owners(sentences.text_bounds), np.maximum(margins + 0.5, 0), count)
     per_hundred_words = 100 * excess / (np.diff(sentences.bounds[sentences.text_bounds]) + _PRIOR_WORDS)
-    return np.column_stack([sentences.highest_by_text(margins, -1).clip(max=1.5), np.log1p(4 * per_hundred_words)])
+    worst = sentences.highest_by_text(margins, -1).clip(max=1)
+    return np.column_stack([worst, np.log1p(sentences.count_by_text(margins > 0)), np.log1p(4 * per_hundred_words)])
 
 
 def _suspicion(sentences: _Sentences, in_toxic_text: np.ndarray) -> np.ndarray:
-    """For each word, a lower confidence bound (Wilson's) on its share of uses in toxic texts, given equal classes.
+    """For each word, a lower confidence bound on the share of its uses, or its stem's, that lies in toxic texts.
 
-    A use counts once per preceding word, so the ordinary words of a much copied text do not stand out.
+    This is Wilson's bound at three standard errors, with the classes weighted equally. A use counts once per
+    preceding word, so the ordinary words of a much copied text do not stand out.
     """
     size = len(sentences.vocabulary)
     contexts = np.roll(sentences.codes, 1).astype(np.int64) * size + sentences.codes
     is_toxic = np.repeat(in_toxic_text, np.diff(sentences.bounds))
     ordered = (np.sort(contexts[is_toxic == side]) for side in (True, False))
-    toxic, clean = (np.bincount(uses[np.diff(uses, prepend=-1) != 0] % size, minlength=size) for uses in ordered)
-    clean = clean * toxic.sum() / max(clean.sum(), 1)
-    return (toxic + 2 - 2 * np.sqrt(toxic * clean / (toxic + clean).clip(1e-9) + 1)) / (toxic + clean + 4)
+    bad, good = (np.bincount(uses[np.diff(uses, prepend=-1) != 0] % size, minlength=size) for uses in ordered)
+    even = bad.sum() / (bad.sum() + good.sum())
+
+    def bound(forms: pa.Array) -> np.ndarray:
+        form = forms.dictionary_encode().indices.to_numpy()
+        toxic, total = np.bincount(form, bad)[form], np.bincount(form, bad + good)[form]
+        share = (toxic + 4.5 - 3 * np.sqrt(toxic * (1 - toxic / total.clip(1)) + 2.25)) / (total + 9)
+        return share / even / (share / even + (1 - share) / (1 - even))
+
+    stems = (pc.utf8_slice_codeunits(sentences.vocabulary, 0, length) for length in _STEM_LENGTHS)
+    return np.max([bound(forms) for forms in (sentences.vocabulary, *stems)], axis=0)
 
 
 def _features(sentences: _Sentences, chosen: np.ndarray, landmarks: Landmarks, mapping: np.ndarray) -> np.ndarray:
@@ -139,12 +169,22 @@ def _features(sentences: _Sentences, chosen: np.ndarray, landmarks: Landmarks, m
     return features
 
 
+def _disguised(words: np.ndarray, random: np.random.Generator) -> list[str]:
+    """Each word with one character doubled or one letter inserted."""
+    places = random.integers([max(len(word), 1) for word in words])
+    letters = random.choice(list(string.ascii_lowercase), len(words))
+    return [
+        word[:place] + (letter if number % 2 else word[place : place + 1]) + word[place:]
+        for number, (word, place, letter) in enumerate(zip(words, places, letters))
+    ]
+
+
 def _fit(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityModel:
     sentences = _sentences(texts)
     text = owners(sentences.text_bounds)
     in_toxic_text, clean = toxic[text], np.flatnonzero(~toxic[text])
     if not in_toxic_text.any() or not len(clean):
-        return ToxicityModel(Landmarks([]), np.zeros(0), -1.0, np.zeros(2), -np.inf)
+        return ToxicityModel(Landmarks([]), np.zeros(0), -1.0, np.zeros(3), -np.inf)
     random = np.random.default_rng(0)
     vocabulary = np.array(sentences.vocabulary.to_pylist(), object)
 
@@ -160,17 +200,21 @@ def _fit(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityMode
     landmarks = Landmarks(vocabulary[np.union1d(suspects, lookalikes)])
     mapping = landmarks.nystroem_map()
 
-    # At first a sentence is as bad as its most suspect word, measured against what most toxic texts reach.
+    # At first a sentence is as bad as its most suspect word. A mislabelled text need have no toxic sentence at all.
     margins = np.maximum.reduceat(suspicion[sentences.codes], sentences.bounds[:-1])
-    margins -= 0.9 * np.quantile(sentences.highest_by_text(margins, 0)[toxic], 0.25)
+    margins -= min(_SUSPECT_FROM, np.median(sentences.highest_by_text(margins, 0)[toxic]))
+    is_suspect = margins >= 0
     negatives = some(clean)
+    # Disguised forms of the surest insults, as sentences of their own, teach the machine how far a match may stray.
+    insults = vocabulary[some(sentences.codes[suspicion[sentences.codes] > _SURE_FROM])[: is_suspect.sum() // 2]]
+    disguises = landmarks.project(_disguised(insults, random), mapping)
     for _ in range(_RELABELLINGS):
         is_worst = margins == sentences.highest_by_text(margins, -np.inf)[text]
-        positives = some(np.flatnonzero(in_toxic_text & (is_worst | (margins > 0))))
+        positives = some(np.flatnonzero(in_toxic_text & ((is_worst & is_suspect) | (margins > 0))))
         hardest = clean[np.argsort(-margins[clean], kind="stable")[: _SENTENCES_PER_KIND // _RELABELLINGS]]
         negatives = np.union1d(negatives, hardest)
-        chosen = np.concatenate([positives, negatives])
-        weights, bias = fit_svm(_features(sentences, chosen, landmarks, mapping), in_toxic_text[chosen], training.cost)
+        features = np.vstack([_features(sentences, np.append(negatives, positives), landmarks, mapping), disguises])
+        weights, bias = fit_svm(features, np.arange(len(features)) >= len(negatives), training.cost)
         margins = bias + sentences.sums(landmarks.project(vocabulary, mapping @ weights))
     curve = fit_balanced_logistic(_evidence(sentences, margins), toxic, ridge=0.001 * len(toxic))
     return ToxicityModel(landmarks, mapping @ weights, bias, *curve)
@@ -215,7 +259,7 @@ def _score(model: ToxicityModel, cache: WordCache, texts: pa.Array) -> dict:
     scores = sigmoid(_evidence(sentences, margins) @ model.curve_weights + model.curve_bias)
     return {
         "toxicity": scores * (np.diff(sentences.text_bounds) > 0),
-        "n_toxic_sentences": np.diff(bounds_of(margins > 0)[sentences.text_bounds]),
+        "n_toxic_sentences": sentences.count_by_text(margins > 0),
     }
 
 
