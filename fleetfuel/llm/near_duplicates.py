@@ -283,8 +283,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document of smallest id of each group, with all its columns.
 
-    An id stays once: of rows that repeat it, the one whose text sorts first. Rows without id go.
+    An id stays once: of rows that repeat it, the one that a hash of the texts picks. Rows without id go.
     """
     kept = near_duplicate_groups(docs, similarity, id_column, text_column).where("kept")
-    chosen = docs.join(kept, docs[id_column] == kept["doc_id"], "left_semi")
-    return first_per_key(chosen, [id_column], [F.col(text_column).asc_nulls_last()])
+    chosen = docs.select(F.col(id_column).alias("doc_id"), F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")
+    return first_per_key(chosen, ["doc_id"], [F.xxhash64(F.col("row")[text_column])]).select("row.*")
