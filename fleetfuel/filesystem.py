@@ -26,6 +26,9 @@ class SharedPath:
         matches = self._fs.globStatus(self._path)
         return matches[-1].getPath().getName() if matches else None
 
+    def modified_millis(self) -> int:
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -1,4 +1,4 @@
-"""Strict JSON of unknown shape, as Spark variants in which numbers keep the text they were written in.
+"""Small JSON values of unknown shape, such as edits and report cells, as variants that keep numbers as written.
 
 Spark's parser reprints numbers, so the card number 9900123.0 would lose its '.0' and 1.50 its last
 digit. ``parse_json`` therefore first wraps each number into a string that starts with a mark, a
@@ -15,9 +15,7 @@ JSON_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
 _MARK = "\ufdd0"
 _NEXT_NUMBER = rf'\G((?:[^"0-9-]+|{JSON_STRING})*+)({JSON_NUMBER})(?!\s*:)'
-_NEXT_BARE_QUOTE = r'(?s)\G((?:[^"\\]+|\\.)*+)"'
-_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_ANY_LENGTH}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
 
 def parse_json(text: Column | str) -> Column:
@@ -28,22 +26,6 @@ def parse_json(text: Column | str) -> Column:
     return bind(pair, lambda items: F.when(F.get(items, 1).cast("string") == _MARK, F.get(items, 0)))
 
 
-def unescaped(text: Column) -> Column:
-    """The text with one level of backslash escapes undone, or null if they are broken."""
-    quoted = F.concat(F.lit('["'), F.regexp_replace(text, _NEXT_BARE_QUOTE, r'$1\\"'), F.lit('"]'))
-    return F.get(F.from_json(quoted, "array<string>", {"allowUnquotedControlChars": "true", **_ANY_LENGTH}), 0)
-
-
-def value_at(value: Column, path: str = "$") -> Column:
-    """The value itself; null if it is absent or JSON null."""
-    return bind(F.try_variant_get(value, path, "variant"), lambda found: F.when(~F.is_variant_null(found), found))
-
-
-def embedded_at(value: Column, path: str) -> Column:
-    """Input for ``parse_json`` from a document that stands at the path either as it is or inside a string."""
-    return F.btrim(F.try_variant_get(value, path, "string"), F.lit(_MARK))
-
-
 def text_at(value: Column, path: str = "$") -> Column:
     """A string's text, a number as written, or the JSON of anything else; null if absent or null."""
     return F.replace(F.try_variant_get(value, path, "string"), F.lit(_MARK))
@@ -59,11 +41,6 @@ def object_at(value: Column, path: str = "$") -> Column:
     return F.try_variant_get(value, path, "map<string,variant>")
 
 
-def objects_in(items: Column) -> Column:
-    """Those items of a list that are objects, as maps."""
-    return F.array_compact(F.transform(items, lambda item: object_at(item)))
-
-
 def is_number(value: Column) -> Column:
     """Whether the value was written as a number rather than as a string of digits."""
     return value.cast("string").startswith(_MARK)

@@ -30,7 +30,7 @@ class FeedCheck:
 
 def decode_once(responses: DataFrame, feeds: Collection[str] = LOADED_FEEDS) -> DataFrame:
     """The responses' ``feed_events`` as a scratch table, for jobs that read them more than once."""
-    return materialize(feed_events(responses, feeds).drop("raw_text"), "sales")
+    return materialize(feed_events(responses, feeds), "sales")
 
 
 def sync_feeds(
@@ -61,7 +61,7 @@ def load_unseen_responses(tx: Transaction, responses: DataFrame) -> DataFrame:
 def quarantine_rejects(tx: Transaction, responses: DataFrame) -> DataFrame:
     """Keep failed responses and invalid sales, with their raw text, for inspection. Returns those not kept before."""
     unseen = responses.join(tx.read(SALE_QUARANTINE).select("response_id").distinct(), "response_id", "left_anti")
-    return tx.append(SALE_QUARANTINE, rejected(feed_events(unseen))).read()
+    return tx.append(SALE_QUARANTINE, rejected(feed_events(unseen, raw_text=True))).read()
 
 
 def catch_up_petrol(tx: Transaction, responses: DataFrame, start: datetime, end: datetime) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetfuel.functions.arrays import at_position, bind, first_where, text_arrays
-from fleetfuel.functions.documents import json_text, text_at
 from fleetfuel.functions.identifiers import has_plate
 from fleetfuel.functions.numbers import LITERS, feed_number
 from fleetfuel.functions.reuse import Steps, built_once, derive
@@ -34,8 +33,8 @@ from fleetfuel.sources.field_names import (
     TURPAK_OPTIONAL,
     TURPAK_RAW,
 )
-from fleetfuel.sources.payloads import read_petrol_responses, read_turpak_responses
-from fleetfuel.sources.responses import LOADED_FEEDS, PETROL, TURPAK, XML_FEEDS
+from fleetfuel.sources.payloads import read_json_responses
+from fleetfuel.sources.responses import LOADED_FEEDS, PETROL, TURPAK, XML_FEEDS, distinct_responses
 from fleetfuel.sources.soap import read_soap_responses
 
 # For each column, the name of the provider's field, or several names with the best first.
@@ -43,12 +42,19 @@ FieldNames = Mapping[str, str | tuple[str, ...]]
 
 
 def _one_row_per_sale(decoded: DataFrame, *carried: str) -> DataFrame:
-    """Explode ``sales``. A response without any keeps one row, numbered 0, so that it can be accounted for."""
-    of_response = ("response_id", "feed", "fetched_at", "failure", "failed_body", *carried)
+    """Explode ``sales``. A response without any keeps one row, numbered 0, so that it can be accounted for.
+
+    A response's first row also has its ``poll``: what was asked for and what the provider replied.
+    """
+    of_response = {
+        "failed_body": F.expr("if(failure IS NULL, NULL, body)"),
+        "poll": F.struct("window_start", "window_end", "http_status", "provider_code", "provider_message"),
+    }
+    origin = ("response_id", "feed", "fetched_at", "failure", *of_response, *carried)
     return (
-        decoded.withColumn("failed_body", F.expr("if(failure IS NULL, NULL, body)"))
-        .selectExpr(*of_response, "posexplode_outer(sales) AS (position, sale)")
-        .withColumn("sale_no", F.expr("coalesce(position + 1, 0)"))
+        decoded.withColumns(of_response)
+        .selectExpr(*origin, "posexplode_outer(sales) AS (position, sale)")
+        .withColumns({"sale_no": F.expr("coalesce(position + 1, 0)"), "poll": F.expr("if(position > 0, NULL, poll)")})
     )
 
 
@@ -58,7 +64,7 @@ def _named_texts(columns: Iterable[str]) -> list[str]:
 
 def _in_sale_layout(sales: DataFrame, reading: Steps) -> DataFrame:
     """Apply steps that give each sale its ``layout``, its ``sale_text`` and the ``texts`` of ``SALE_FIELDS``."""
-    origin = ("response_id", "feed", "fetched_at", "failure", "sale_no", "layout")
+    origin = ("response_id", "feed", "fetched_at", "failure", "poll", "sale_no", "layout")
     raw_text = "coalesce(failed_body, sale_text) AS raw_text"
     return derive(sales, reading).selectExpr(*origin, raw_text, *_named_texts(SALE_FIELDS))
 
@@ -72,14 +78,14 @@ def _member_texts(sale: Column, names: Column) -> Column:
     """For each list of names, the first such member of a JSON sale that is neither null nor ''."""
 
     def best_text(aliases: Column) -> Column:
-        return first_where(F.transform(aliases, lambda name: text_at(sale[name])), lambda text: text != "")
+        return first_where(F.transform(aliases, lambda name: sale["members"][name]), lambda text: text != "")
 
     return F.transform(names, best_text)
 
 
 def _reading_json(layout: Column, names: Column) -> Steps:
     sale = F.col("sale")
-    return [{"layout": layout, "sale_text": json_text(sale), "texts": _member_texts(sale, names)}]
+    return [{"layout": layout, "sale_text": sale["json"], "texts": _member_texts(sale, names)}]
 
 
 @built_once
@@ -121,7 +127,7 @@ def _choosing_petrol_names() -> Steps:
     """Adds whether a response is read by the ``flat`` names, and whether it ``has_amounts`` under these."""
 
     def any_sale_has(column: str) -> Column:
-        return F.exists("sales", lambda sale: F.map_contains_key(sale, PETROL_FLAT[column]))
+        return F.exists("sales", lambda sale: F.map_contains_key(sale["members"], PETROL_FLAT[column]))
 
     flat = _has_valid_sale(PETROL_FLAT) | (any_sale_has("plate") & ~_has_valid_sale(PETROL_API))
     return [{"flat": flat, "has_amounts": any_sale_has("amount_try")}]
@@ -138,12 +144,12 @@ def _reading_petrol() -> Steps:
     return _reading_json(F.when(flat, PETROL_FLAT_LAYOUT.name).otherwise(PETROL_API_LAYOUT.name), names)
 
 
-def petrol_sales(responses: DataFrame) -> DataFrame:
+def petrol_sales(responses: DataFrame, keep_json: bool = False) -> DataFrame:
     """Petrol's sales, read by the flat names if these give a valid event in the response, else by the API names.
 
     Where neither does, the flat plate field decides, so that rejects are explained in the right terms.
     """
-    routed = derive(read_petrol_responses(responses), _choosing_petrol_names())
+    routed = derive(read_json_responses(responses, [PETROL], keep_json), _choosing_petrol_names())
     return _in_sale_layout(_one_row_per_sale(routed, "flat", "has_amounts"), _reading_petrol())
 
 
@@ -152,42 +158,46 @@ def _reading_turpak() -> Steps:
     return _reading_json(F.lit(TURPAK_LAYOUT.name), _names_of(SALE_FIELDS, TURPAK_API))
 
 
-def turpak_sales(responses: DataFrame) -> DataFrame:
+def turpak_sales(responses: DataFrame, keep_json: bool = False) -> DataFrame:
     """The own pumps' sales, without their money."""
-    return _in_sale_layout(_one_row_per_sale(read_turpak_responses(responses)), _reading_turpak())
+    return _in_sale_layout(_one_row_per_sale(read_json_responses(responses, [TURPAK], keep_json)), _reading_turpak())
 
 
 def raw_pump_sales(responses: DataFrame) -> DataFrame:
     """Turpak's responses as raw pump sales for the archive. Each field takes the first of its names that is filled."""
     names = TURPAK_RAW | TURPAK_OPTIONAL
+    decoded = read_json_responses(distinct_responses(responses, [TURPAK]))
     return (
-        _one_row_per_sale(read_turpak_responses(responses), "load_date")
+        _one_row_per_sale(decoded, "date(window_start) AS load_date")
         .where("sale_no > 0")
         .withColumn("texts", _member_texts(F.col("sale"), _names_of(names, names)))
         .selectExpr("response_id", "sale_no", "load_date", *_named_texts(names))
     )
 
 
-def feed_events(responses: DataFrame, feeds: Collection[str] = LOADED_FEEDS) -> DataFrame:
+def feed_events(responses: DataFrame, feeds: Collection[str] = LOADED_FEEDS, raw_text: bool = False) -> DataFrame:
     """Every sale of the feeds as an event with its ``reject_reason``, plus one row per response without sales.
 
-    Those rows have ``sale_no`` 0 and the reason 'failed_response' or 'no_sales'.
+    Those rows have ``sale_no`` 0 and the reason 'failed_response' or 'no_sales'. A repeated response counts once.
+    On request each row also has its ``raw_text``: the sale as it was sent, or the body that failed.
     """
+    distinct = distinct_responses(responses, feeds)
     parts, layouts = [], []
     if xml_feeds := [feed for feed in feeds if feed in XML_FEEDS]:
-        parts.append(shell_sales(responses, xml_feeds))
+        parts.append(shell_sales(distinct, xml_feeds))
         layouts.append(SHELL_LAYOUT)
     if PETROL in feeds:
-        parts.append(petrol_sales(responses))
+        parts.append(petrol_sales(distinct, raw_text))
         layouts += [PETROL_FLAT_LAYOUT, PETROL_API_LAYOUT]
     if TURPAK in feeds:
-        parts.append(turpak_sales(responses))
+        parts.append(turpak_sales(distinct, raw_text))
         layouts.append(TURPAK_LAYOUT)
     if not parts:
         raise ValueError(f"no known feed among {list(feeds)}")
     reason = """CASE WHEN failure IS NOT NULL THEN 'failed_response'
                      WHEN sale_no = 0 THEN 'no_sales' ELSE reject_reason END"""
-    return to_events(reduce(DataFrame.unionByName, parts), layouts).withColumn("reject_reason", F.expr(reason))
+    events = to_events(reduce(DataFrame.unionByName, parts), layouts).withColumn("reject_reason", F.expr(reason))
+    return events if raw_text else events.drop("raw_text")
 
 
 def rejected(events: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from fleetfuel.functions.text import filled, first_filled, lower_cased, trimmed
 from fleetfuel.functions.times import moment
 from fleetfuel.scaling.ordering import first_per_key, next_id
 from fleetfuel.scaling.placement import where_computed
+from fleetfuel.sources.inbox import explode_records
 from fleetfuel.tables import VEHICLE_LIMITS
 
 # The words that switch ``unlimited`` on.
@@ -51,7 +52,7 @@ def changes_from_edits(edits: DataFrame) -> DataFrame:
 
 def changes_from_tables(tables: DataFrame) -> DataFrame:
     """The records of limit lists that have a plate. An empty cell is a field that is present and null."""
-    records = tables.selectExpr("file_id", "header", "array_distinct(header) AS names", "inline_outer(records)")
+    records = explode_records(tables.withColumn("names", F.array_distinct("header")), "file_id", "header", "names")
     changes = records.selectExpr(
         "(file_id, row_no) AS sequence",
         """map_from_arrays(

@@ -1,13 +1,14 @@
 """CSV files whose encoding and delimiter differ from file to file.
 
-Spark's CSV reader takes one encoding and one delimiter per scan. These expressions work on a file's
-bytes instead, so a whole folder of mixed files is read in one pass.
+Spark's CSV source takes one encoding and one delimiter per scan. Here both are found from each file's bytes, the
+file is cut into lines, and ``from_csv`` reads each line's fields. A folder of mixed files is thus one query.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetfuel.functions.arrays import at_position, bind, text_array
+from fleetfuel.functions.text import or_empty
 
 # The delimiters that are recognized; the first wins a tie.
 DELIMITERS = (";", ",", "\t", "|")
@@ -17,11 +18,11 @@ _CP1254 = {chr(code): bytes([code]).decode("cp1254", "ignore") for code in range
 _UNDEFINED_IN_CP1254 = "".join(latin for latin, turkish in _CP1254.items() if not turkish)
 _SWAPS = {latin: turkish for latin, turkish in _CP1254.items() if turkish not in ("", latin)}
 
-# In these patterns a semicolon stands for the file's delimiter. A quote counts only at a field's start.
-_QUOTED = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED}"?)?(?:[^;\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:[;]{_FIELD})*+"
-_NEXT_FIELD = rf"[;]({_FIELD})"
+# A quoted field, in which line breaks and delimiters do not count. The semicolon stands for the file's delimiter.
+_QUOTED = r'(?<![^;\n])"((?:[^"]++|"")*+)"?'
+_LINE = rf"(?:{_QUOTED}|[^\"\r\n]++|\"|\r(?!\n))++"
+# Two Unicode noncharacters that enclose stray text while its quotes are mended.
+_OPEN, _CLOSE = "\ufdd0", "\ufdd1"
 
 
 def encoding_of(content: Column) -> Column:
@@ -54,25 +55,38 @@ def delimiter_of(text: Column) -> Column:
     return bind(rests, lambda lengths: at_position(delimiters, F.array_position(lengths, F.array_min(lengths))))
 
 
-def csv_records(text: Column, delimiter: Column) -> Column:
-    """The text's records as lists of unquoted, untrimmed fields. Empty lines are skipped."""
+def _for_delimiter(pattern: str, delimiter: Column) -> Column:
+    return F.replace(F.lit(pattern), F.lit(";"), delimiter)
 
-    def pattern(template: str) -> Column:
-        return F.replace(F.lit(template), F.lit(";"), delimiter)
 
-    def unquoted(field: Column) -> Column:
-        inner, rest = (F.regexp_extract(field, f'(?s)^"({_QUOTED})"?(.*)', group) for group in (1, 2))
-        return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
+def csv_lines(text: Column, delimiter: Column) -> Column:
+    """The text of each record, which may hold quoted line breaks. Empty lines are skipped."""
+    return F.regexp_extract_all(text, _for_delimiter(_LINE, delimiter), 0)
 
-    def split_all(next_field: Column) -> Column:
-        return F.transform(
-            F.regexp_extract_all(text, pattern(_RECORD), 0),
-            lambda record: F.transform(F.regexp_extract_all(F.concat(delimiter, record), next_field, 1), unquoted),
-        )
 
-    return bind(pattern(_NEXT_FIELD), split_all)
+def _field_count(line: Column, delimiter: Column) -> Column:
+    bare = F.regexp_replace(line, _for_delimiter(_QUOTED, delimiter), F.lit(""))
+    return bind(bare, lambda text: F.length(text) - F.length(F.replace(text, delimiter)) + 1)
 
 
-def mixed_csv_records(content: Column) -> Column:
-    """The records of a CSV file of any recognized encoding and delimiter."""
-    return bind(any_text(content), lambda text: bind(delimiter_of(text), lambda mark: csv_records(text, mark)))
+def most_fields(files: DataFrame) -> int:
+    """The width that ``csv_cells`` needs for all ``lines`` of the files, each file with its ``delimiter``."""
+    lines = files.selectExpr("delimiter", "explode_outer(lines) AS line")
+    return lines.agg(F.max(_field_count(F.col("line"), F.col("delimiter")))).first()[0] or 1
+
+
+def _well_quoted(line: Column, delimiter: Column) -> Column:
+    """Close each quoted field at its very end. Spark would else trim what follows the quote, or keep the quotes."""
+    marked = F.regexp_replace(line, _for_delimiter(f"{_QUOTED}([^;]*+)", delimiter), F.lit(f'"$1{_OPEN}$2{_CLOSE}'))
+    escaped = F.regexp_replace(marked, rf'((?:{_OPEN}|\G(?!^))[^"{_CLOSE}]*+)"', '$1""')
+    return F.translate(escaped, _CLOSE + _OPEN, '"')
+
+
+def csv_cells(line: Column, delimiter: Column, width: int) -> Column:
+    """A line's unquoted, untrimmed fields, of which it has at most ``width``; '' for an empty one."""
+    names = [f"field_{number}" for number in range(width)]
+    schema = ", ".join(f"{name} string" for name in names)
+    mended, options = _well_quoted(line, delimiter), {"escape": '"', "maxColumns": str(width + 1)}
+    parsed = (F.when(delimiter == mark, F.from_csv(mended, schema, options | {"sep": mark})) for mark in DELIMITERS)
+    fields = bind(F.coalesce(*parsed), lambda record: F.array(*(record[name] for name in names)))
+    return F.transform(F.slice(fields, 1, _field_count(line, delimiter)), or_empty)

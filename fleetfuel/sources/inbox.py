@@ -1,22 +1,25 @@
 """Files that people drop into folders, held as one row per file with its bytes.
 
-A file is decoded inside its own row. Its header is therefore known before its records are exploded,
-and no step has to regroup rows by file.
+A file is opened inside its own row. Its header is therefore known before its records are exploded, and no step has
+to regroup rows by file. The fields of CSV records are read only after that.
 """
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetfuel.filesystem import SharedPath
 from fleetfuel.functions.arrays import first_where
 from fleetfuel.functions.reuse import Steps, built_once, derive
 from fleetfuel.scaling.ordering import numbered
 from fleetfuel.scaling.placement import explode_computed, spread
 from fleetfuel.settings import DEFAULTS, Settings
-from fleetfuel.sources.delimited import any_text, csv_records, delimiter_of, encoding_of, mixed_csv_records, utf8_text
-from fleetfuel.sources.json_records import json_records
+from fleetfuel.sources import delimited
+from fleetfuel.sources.json_records import json_rows
 from fleetfuel.sources.workbooks import workbook_sheets
 
 SHELL_EXPORT = "shell_export"
@@ -38,12 +41,26 @@ SHELL_EXPORT_SHEET = "items"
 IS_EXPORT = f"folder = '{PETROL_EXPORT}' OR (folder = '{SHELL_EXPORT}' AND endswith(file_name, '.xlsx'))"
 
 
+def _with_empty_files(scan: DataFrame) -> DataFrame:
+    """Add the files of zero bytes, which Spark lists but does not scan. Only these are looked at one by one."""
+    spark = scan.sparkSession
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    name = "regexp_replace({}, '^[^:]*:/*', '') AS name"
+    scanned = scan.selectExpr(name.format("_metadata.file_path"))
+    skipped = listed.selectExpr("uri", name.format("uri")).join(scanned, "name", "left_anti")
+    paths = [unquote(row.uri) for row in skipped.collect()]
+    times = [SharedPath(spark, path).modified_millis() for path in paths]
+    empty = spark.createDataFrame(pa.table([paths, times], pa.schema({"path": pa.string(), "millis": pa.int64()})))
+    files = scan.selectExpr("path", "unix_millis(modificationTime) AS millis", "content")
+    return files.union(empty.withColumn("content", F.lit(b"")))
+
+
 def land_files(spark: SparkSession, path: str, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Read a file, a folder or a glob as inbox rows of ``folder``, numbered from the oldest file."""
-    files = spark.read.format("binaryFile").load(path).withColumn("folder", F.lit(folder))
-    by_age = ["modificationTime", "path"]
+    files = _with_empty_files(spark.read.format("binaryFile").load(path)).withColumn("folder", F.lit(folder))
+    by_age = ["millis", "path"]
     ids = numbered(files.select("folder", *by_age), ["folder"], by_age, "file_id")
-    in_utc = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL 1 MILLISECOND * unix_millis(modificationTime)")
+    in_utc = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL 1 MILLISECOND * millis")
     return files.join(ids.select("path", "file_id"), "path").select(
         "file_id",
         "folder",
@@ -58,27 +75,42 @@ def has_extension(*extensions: str) -> Column:
     return F.col("file_name").rlike(rf"(?i)\.(?:{'|'.join(extensions)})\z")
 
 
-def _numbered_rows(records: Column) -> Column:
-    return F.transform(records, lambda cells, index: F.struct((index + 1).alias("row_no"), cells.alias("cells")))
+@built_once
+def _opening_csv(folder: str) -> Steps:
+    """Adds a CSV file's ``delimiter`` and ``lines``. Only uploads may be other than UTF-8 with commas."""
+    content, text = F.when(has_extension("csv"), F.col("content")), F.col("text")
+    is_upload = folder == SHELL_UPLOAD
+    return [
+        {"text": delimited.any_text(content) if is_upload else delimited.utf8_text(content)},
+        {"delimiter": delimited.delimiter_of(text) if is_upload else F.lit(",")},
+        {"lines": delimited.csv_lines(text, F.col("delimiter"))},
+    ]
+
+
+@built_once
+def _cells(record: str, width: int) -> Column:
+    """The cells of a record: those that it came with, or else the fields of its line."""
+    line = F.expr(f"{record}.line")
+    parsed = [F.when(line.isNotNull(), delimited.csv_cells(line, F.col("delimiter"), width))] if width else []
+    return F.coalesce(F.expr(f"{record}.cells"), *parsed)
 
 
 def _rows(folder: str, extension: str) -> Column:
     """All rows of a file in the given format, the header included; null if it cannot be read."""
-    content = F.col("content")
-    if extension == "xlsx":
-        sheets = workbook_sheets(F.when(has_extension("xlsx"), content))
-        if folder == SHELL_EXPORT:
-            return first_where(sheets, lambda sheet: sheet["sheet_name"] == SHELL_EXPORT_SHEET)["rows"]
-        return F.get(sheets, 0)["rows"]
+    if extension == "csv":
+        return F.expr("transform(lines, (line, index) -> (index + 1 AS row_no, NULL AS cells, line))")
+    content = F.when(has_extension(extension), F.col("content"))
     if extension == "json":
-        return _numbered_rows(json_records(utf8_text(content)))
-    if folder == SHELL_UPLOAD:
-        return _numbered_rows(mixed_csv_records(content))
-    return _numbered_rows(csv_records(utf8_text(content), F.lit(",")))
+        rows = json_rows(content)
+    elif folder == SHELL_EXPORT:
+        rows = first_where(workbook_sheets(content), lambda sheet: sheet["sheet_name"] == SHELL_EXPORT_SHEET)["rows"]
+    else:
+        rows = F.get(workbook_sheets(content), 0)["rows"]
+    return F.transform(rows, lambda row: row.withField("line", F.lit(None).cast("string")))
 
 
 @built_once
-def _reading(folder: str) -> Steps:
+def _reading(folder: str, width: int) -> Steps:
     formats = FOLDER_FORMATS[folder]
     error = (
         F.when(~has_extension(*formats), "unsupported_extension")
@@ -86,10 +118,10 @@ def _reading(folder: str) -> Steps:
         .when(F.expr("rows IS NULL"), "damaged")
     )
     return [
-        {"rows": F.coalesce(*(F.when(has_extension(extension), _rows(folder, extension)) for extension in formats))},
+        {"rows": F.coalesce(*(_rows(folder, extension) for extension in formats))},
         {
             "error": error,
-            "header": F.expr("coalesce(get(rows, 0).cells, array())"),
+            "header": F.coalesce(_cells("get(rows, 0)", width), F.array()),
             "records": F.expr("coalesce(slice(rows, 2, size(rows)), array())"),
         },
     ]
@@ -98,10 +130,29 @@ def _reading(folder: str) -> Steps:
 def read_tables(files: DataFrame, folder: str) -> DataFrame:
     """One row per file of the folder, with its ``header`` and its ``records``, or else an ``error``.
 
-    An error is 'unsupported_extension', 'empty', or 'damaged', which includes a Shell export
-    without its sheet.
+    An error is 'unsupported_extension', 'empty', or 'damaged', which includes a Shell export without its sheet.
+    ``explode_records`` reads the records. Spark's CSV parser must be told the most fields that a line has, so
+    CSV files are scanned for that at once, and the number is noted in the metadata of ``records``.
     """
-    return derive(spread(files.where(f"folder = '{folder}'"), "file_id"), _reading(folder)).drop("content", "rows")
+    files, width = spread(files.where(f"folder = '{folder}'"), "file_id"), 0
+    if "csv" in FOLDER_FORMATS[folder]:
+        files = derive(files, _opening_csv(folder))
+        width = delimited.most_fields(files.where(has_extension("csv")))
+    tables = derive(files, _reading(folder, width)).drop("content", "text", "lines", "rows")
+    return tables.withMetadata("records", {"width": width})
+
+
+def explode_records(tables: DataFrame, *carried: str) -> DataFrame:
+    """One row per record, with the ``carried`` columns of its file, its ``record_no``, ``row_no`` and ``cells``.
+
+    A file without records keeps one row, in which both numbers are 0.
+    """
+    return tables.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (position, record)").select(
+        *carried,
+        F.expr("coalesce(position + 1, 0) AS record_no"),
+        F.expr("coalesce(record.row_no, 0) AS row_no"),
+        _cells("record", tables.schema["records"].metadata["width"]).alias("cells"),
+    )
 
 
 def record_rows(tables: DataFrame, names: Sequence[str], positions: Column) -> DataFrame:
@@ -111,33 +162,30 @@ def record_rows(tables: DataFrame, names: Sequence[str], positions: Column) -> D
     or 0 if there is none. The file's ``error`` and its columns named ``file_…`` are handed on.
     """
     origin = [column for column in tables.columns if column.startswith("file_") or column == "error"]
-    records = tables.withColumn("positions", positions).selectExpr(*origin, "positions", "inline_outer(records)")
+    records = explode_records(tables.withColumn("positions", positions), *origin, "positions")
     cells = (f"get(cells, int(positions[{index}]) - 1) AS {name}" for index, name in enumerate(names))
-    return records.selectExpr(*origin, "coalesce(row_no, 0) AS row_no", *cells)
+    return records.selectExpr(*origin, "row_no", *cells)
 
 
 def record_cells(tables: DataFrame) -> DataFrame:
     """The tables in long form: one row per file, record and named column. Of equal names the first counts."""
-    named = tables.withColumn("names", F.expr("array_distinct(filter(header, name -> name != ''))"))
-    records = explode_computed(named, "records", "record_no", "record")
+    names = F.expr("array_distinct(filter(header, name -> name != '' AND size(records) > 0))")
+    records = explode_records(tables.withColumn("names", names), "file_id", "header", "names")
     return explode_computed(records, "names", "name_no", "column_name").selectExpr(
         "file_id",
         "record_no",
         "column_name",
-        "nullif(get(record.cells, int(array_position(header, column_name)) - 1), '') AS cell_text",
+        "nullif(get(cells, int(array_position(header, column_name)) - 1), '') AS cell_text",
     )
 
 
 def csv_upload_rows(files: DataFrame) -> DataFrame:
     """One row per record of the uploaded CSV files, with the encoding and the delimiter that were found."""
-    content, text = F.col("content"), F.col("text")
-    records = (
-        spread(files.where(f"folder = '{SHELL_UPLOAD}'").where(has_extension("csv")), "file_id")
-        .withColumns({"encoding": encoding_of(content), "text": any_text(content)})
-        .withColumn("delimiter", delimiter_of(text))
-        .select("file_id", "encoding", "delimiter", F.posexplode(csv_records(text, F.col("delimiter"))))
-    )
-    return records.selectExpr("file_id", "pos + 1 AS row_no", "encoding", "delimiter", "col AS cells")
+    uploads = spread(files.where(f"folder = '{SHELL_UPLOAD}'").where(has_extension("csv")), "file_id")
+    opened = derive(uploads.withColumn("encoding", delimited.encoding_of(F.col("content"))), _opening_csv(SHELL_UPLOAD))
+    cells = delimited.csv_cells(F.col("line"), F.col("delimiter"), delimited.most_fields(opened))
+    records = explode_computed(opened, "lines", "row_no", "line")
+    return records.select("file_id", "row_no", "encoding", "delimiter", cells.alias("cells"))
 
 
 def read_sheets(files: DataFrame) -> DataFrame:

@@ -1,36 +1,41 @@
 """JSON exports: a list of records, an object of equally long columns, or a single record."""
 
+import sys
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetfuel.functions.arrays import bind
-from fleetfuel.functions.documents import list_at, object_at, objects_in, parse_json, text_at
-
+from fleetfuel.sources.json_text import as_text, objects_among, read_json
 
-def _records_of_object(members: Column) -> Column:
-    def from_columns(columns: Column) -> Column:
-        first = F.coalesce(F.get(columns, 0), F.array())
-        aligned = F.forall(columns, lambda column: column.isNotNull() & (F.size(column) == F.size(first)))
-        records = F.transform(
-            first, lambda _, row: F.map_from_arrays(F.map_keys(members), F.transform(columns, lambda cells: cells[row]))
-        )
-        return F.when(aligned, records).when(members.isNotNull(), F.array(members))
+# Executors then need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-    return bind(F.transform(F.map_values(members), lambda value: list_at(value)), from_columns)
 
+def _rows(content: bytes | None) -> list[tuple[int, list]] | None:
+    try:
+        document = read_json((content or b"").decode("utf-8-sig"))
+    except ValueError:
+        return None
+    if isinstance(document, list):
+        records = objects_among(document)
+        header = list(dict.fromkeys(key for record in records for key in record))
+        rows = (map(record.get, header) for record in records)
+    elif isinstance(document, dict):
+        header, members = list(document), document.values()
+        in_columns = all(isinstance(member, list) for member in members) and len(set(map(len, members))) <= 1
+        rows = zip(*members) if in_columns else [members]
+    else:
+        return None
+    return list(enumerate([header, *(list(map(as_text, row)) for row in rows)], 1))
 
-def _as_grid(records: Column) -> Column:
-    def under(header: Column) -> Column:
-        rows = F.transform(records, lambda record: F.transform(header, lambda key: text_at(record[key])))
-        return F.concat(F.array(header), rows)
 
-    return bind(F.array_distinct(F.flatten(F.transform(records, lambda record: F.map_keys(record)))), under)
+def _decode_batch(contents: pa.Array) -> pa.Array:
+    row = pa.struct({"row_no": pa.int32(), "cells": pa.list_(pa.string())})
+    return pa.array([_rows(content.as_py()) for content in contents], pa.list_(row))
 
 
-def json_records(text: Column) -> Column:
-    """The export as lists of cell texts, led by a header of all keys that occur; null if it is no export."""
-    records = bind(
-        parse_json(text),
-        lambda value: F.coalesce(objects_in(list_at(value)), bind(object_at(value), _records_of_object)),
-    )
-    return bind(records, _as_grid)
+def json_rows(content: Column) -> Column:
+    """The export as numbered rows of cell texts, led by a header of all keys that occur; null if it is no export."""
+    return F.arrow_udf(_decode_batch, "array<struct<row_no: int, cells: array<string>>>")(content)

@@ -1,29 +1,27 @@
 """Petrol's and Turpak's JSON responses: the envelope, the payload inside it and the sales in that.
 
-Both readers give one row per response with its ``payload`` (null if empty), its ``sales`` as a list
-of maps, and a ``failure`` that is null, 'http_error', 'bad_json', 'refused' or 'bad_payload'.
+A small Arrow function opens each response and lists the members of its sales as text. It sets no limit on the
+size of a response. Everything after that is done with column expressions.
 """
 
-from collections.abc import Callable
+import json
+import re
+import sys
+from collections.abc import Collection, Iterator
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from fleetfuel.functions.arrays import bind, first_where, text_array
-from fleetfuel.functions.documents import (
-    embedded_at,
-    json_text,
-    list_at,
-    objects_in,
-    parse_json,
-    text_at,
-    unescaped,
-    value_at,
-)
-from fleetfuel.functions.reuse import Steps, built_once, derive
-from fleetfuel.functions.text import lower_cased, safe_text, trimmed
+from fleetfuel.functions.text import WHITE_SPACE
 from fleetfuel.scaling.placement import explode_computed
-from fleetfuel.sources.responses import PETROL, TURPAK, distinct_responses
+from fleetfuel.sources.json_text import as_text, objects_among, read_json, write_json
+from fleetfuel.sources.responses import JSON_FEEDS, PETROL, decode_responses
+
+# Executors then need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # How Petrol reports success: by this code, or by a message that contains one of these stems.
 SUCCESS_CODE = "0000"
@@ -31,131 +29,111 @@ SUCCESS_STEMS = ("başar", "basar")
 # The keys under which Petrol's payload may list its sales, best first.
 SALE_LIST_KEYS = ("purchaseInfoList", "salesList", "rows", "data", "items", "transactions")
 
+_SALE = pa.struct({"members": pa.map_(pa.string(), pa.string()), "json": pa.string()})
+_TEXTS = ("failure", "provider_code", "provider_message", "payload", "shape")
+_DOCUMENT = pa.struct({**dict.fromkeys(_TEXTS, pa.string()), "sales": pa.list_(_SALE)})
+
+
+def _open_turpak(envelope: dict) -> dict:
+    payload = envelope.get("salesList")
+    if payload is not None and not isinstance(payload, list):
+        return {"failure": "refused"}
+    return {"payload": payload, "shape": "list", "sales": objects_among(payload)}
+
+
+def _embedded(text: str) -> object:
+    """The JSON in a string, as it is or with one level of backslash escapes undone; None if the string is blank."""
+    text = text.strip(WHITE_SPACE) or "null"
+    try:
+        return read_json(text)
+    except ValueError:
+        quotable = re.sub(r'(?s)(\\.)|"', lambda found: found[1] or '\\"', text)
+        return read_json(json.loads(f'"{quotable}"', strict=False).encode(errors="replace").decode())
+
+
+def _nested_sales(payload: dict) -> Iterator[dict]:
+    """The transactions of all vehicles, each completed with those fields of its parents that it lacks."""
+    for customer in objects_among(payload.get("customers")):
+        for group in objects_among(customer.get("fleetGroups")):
+            for vehicle in objects_among(group.get("viuList")):
+                stated = {key: vehicle.get(key) for key in ("plate", "viuId", "cardNo")}
+                stated |= {"fleetGroupName": group.get("name"), "fleetId": group.get("fleetId")}
+                inherited = {key: "" if value is None else value for key, value in stated.items()}
+                yield from (inherited | sale for sale in objects_among(vehicle.get("transactions")))
+
+
+def _petrol_sales(payload: object) -> dict:
+    if isinstance(payload, list):
+        return {"shape": "list", "sales": objects_among(payload)}
+    members = payload if isinstance(payload, dict) else {}
+    for key in SALE_LIST_KEYS:
+        if isinstance(members.get(key), list):
+            return {"shape": key, "sales": objects_among(members[key])}
+    return {"shape": "customers", "sales": _nested_sales(members)}
+
+
+def _open_petrol(envelope: dict) -> dict:
+    info = envelope.get("automaticResponseInfo") or envelope.get("AutomaticResponseInfo")
+    info = info if isinstance(info, dict) else {}
+    code, message = ((as_text(info.get(key)) or "").strip(WHITE_SPACE) for key in ("responseCode", "responseMessage"))
+    reply = {"provider_code": code or None, "provider_message": message or None}
+    if code != SUCCESS_CODE and not any(stem in message.lower() for stem in SUCCESS_STEMS):
+        return reply | {"failure": "refused"}
+    payload = envelope.get("jsoN_ReturnData")
+    try:
+        payload = _embedded(payload) if isinstance(payload, str) else payload
+    except ValueError:
+        return reply | {"failure": "bad_payload"}
+    return reply | {"payload": payload} | _petrol_sales(payload)
+
+
+def _decode(feed: str, body: bytes | None, keep_json: bool) -> dict:
+    try:
+        envelope = read_json((body or b"").decode())
+    except ValueError:
+        envelope = None
+    if not isinstance(envelope, dict):
+        return {"failure": "bad_json", "sales": []}
+    opened = _open_petrol(envelope) if feed == PETROL else _open_turpak(envelope)
+
+    def kept(value: object) -> str | None:
+        return write_json(value) if keep_json and value is not None else None
+
+    sales = [(list(zip(sale, map(as_text, sale.values()))), kept(sale)) for sale in opened.get("sales", ())]
+    return opened | {"payload": kept(opened.get("payload")), "sales": sales}
+
+
+def read_json_responses(responses: DataFrame, feeds: Collection[str] = JSON_FEEDS, keep_json: bool = False) -> DataFrame:
+    """One row per response, with its ``sales`` or its ``failure``: 'http_error', 'bad_json', 'refused', 'bad_payload'.
+
+    Turpak's payload is its ``salesList``; anything there but a list refuses the request. Petrol's is JSON, or JSON
+    in a string that may be escaped once more. ``shape`` tells where the sales were found: in a bare 'list', under
+    one of the known keys, or nested below 'customers'. Each sale has its ``members`` as a map of text. Only with
+    ``keep_json`` does it also have its ``json``, and the response its ``payload``, which is null if empty.
+    """
 
-def _opening() -> Steps:
-    """Adds ``document``: the body of an answered call, if it is a JSON object."""
-    return [{"document": F.when(F.expr(r"answered AND body RLIKE r'^\s*\{'"), parse_json("body"))}]
-
-
-def _checking(providers_failure: Column) -> Steps:
-    """Adds ``failure``, and blanks a ``payload`` that is JSON null or belongs to a failed response."""
-    unreadable = F.expr("CASE WHEN NOT answered THEN 'http_error' WHEN document IS NULL THEN 'bad_json' END")
-    return [
-        {"failure": F.coalesce(unreadable, providers_failure)},
-        {"payload": F.expr("if(failure IS NULL AND NOT is_variant_null(payload), payload, NULL)")},
-    ]
-
-
-def _read(responses: DataFrame, feed: str, steps: Steps) -> DataFrame:
-    return derive(distinct_responses(responses, [feed]), steps).selectExpr(
-        "response_id", "feed", "fetched_at", "load_date", "body", "failure", "payload", "shape", "sales"
-    )
-
-
-@built_once
-def _turpak_steps() -> Steps:
-    payload = F.col("payload")
-    return [
-        *_opening(),
-        {"payload": value_at(F.col("document"), "$.salesList")},
-        *_checking(F.when(payload.isNotNull() & list_at(payload).isNull(), "refused")),
-        {"shape": F.lit("list"), "sales": F.coalesce(objects_in(list_at(payload)), F.array())},
-    ]
-
-
-def read_turpak_responses(responses: DataFrame) -> DataFrame:
-    """Turpak's payload is its ``salesList``; anything there but a list refuses the request."""
-    return _read(responses, TURPAK, _turpak_steps())
-
-
-def _petrol_accepted(document: Column) -> Column:
-    usual = "$.automaticResponseInfo"
-    info = F.when(text_at(document, usual) != "{}", value_at(document, usual))
-    accepted = bind(
-        F.coalesce(info, value_at(document, "$.AutomaticResponseInfo")),
-        lambda status: (trimmed(text_at(status, "$.responseCode")) == SUCCESS_CODE)
-        | lower_cased(text_at(status, "$.responseMessage")).rlike("|".join(SUCCESS_STEMS)),
-    )
-    return F.coalesce(accepted, F.lit(False))
-
-
-def _each(parent: Column, key: str, sales_of: Callable[[Column], Column]) -> Column:
-    """The sales of all children under ``key``, as one list."""
-    return F.flatten(F.array_compact(F.transform(list_at(parent, f"$.{key}"), lambda child: sales_of(child))))
-
-
-def _vehicle_sales(group: Column, vehicle: Column) -> Column:
-    """A vehicle's transactions, each completed with those fields of its parents that it lacks."""
-    origins = {
-        "plate": (vehicle, "$.plate"),
-        "viuId": (vehicle, "$.viuId"),
-        "cardNo": (vehicle, "$.cardNo"),
-        "fleetGroupName": (group, "$.name"),
-        "fleetId": (group, "$.fleetId"),
-    }
-    blank = F.expr("CAST('' AS variant)")
-    values = F.array(*(F.coalesce(value_at(parent, path), blank) for parent, path in origins.values()))
-    inherited = F.map_from_arrays(text_array(origins), values)
-    return F.transform(
-        objects_in(list_at(vehicle, "$.transactions")),
-        lambda sale: F.map_concat(sale, F.map_filter(inherited, lambda key, _: ~F.map_contains_key(sale, key))),
-    )
-
-
-def _nested_sales(payload: Column) -> Column:
-    def of_group(group: Column) -> Column:
-        return _each(group, "viuList", lambda vehicle: _vehicle_sales(group, vehicle))
-
-    return _each(payload, "customers", lambda customer: _each(customer, "fleetGroups", of_group))
-
+    @F.arrow_udf(from_arrow_type(_DOCUMENT))
+    def decode(names: pa.Array, bodies: pa.Array) -> pa.Array:
+        return pa.array([_decode(name.as_py(), body.as_py(), keep_json) for name, body in zip(names, bodies)], _DOCUMENT)
 
-@built_once
-def _petrol_steps() -> Steps:
-    document, text, payload = F.col("document"), F.col("payload_text"), F.col("payload")
-    failure = F.when(~_petrol_accepted(document), "refused").when(text.isNotNull() & payload.isNull(), "bad_payload")
-    paths = {"list": "$", **{key: f"$.{key}" for key in SALE_LIST_KEYS}}
-    lists = F.zip_with(
-        text_array(paths),
-        F.array(*(list_at(payload, path) for path in paths.values())),
-        lambda shape, items: F.struct(shape.alias("shape"), items.alias("items")),
-    )
-    return [
-        *_opening(),
-        {"payload_text": safe_text(embedded_at(document, "$.jsoN_ReturnData"))},
-        {"payload": F.coalesce(parse_json(text), parse_json(unescaped(text)))},
-        *_checking(failure),
-        {"listed": first_where(lists, lambda candidate: candidate["items"].isNotNull())},
-        {
-            "shape": F.expr("coalesce(listed.shape, 'customers')"),
-            "sales": F.coalesce(objects_in(F.col("listed.items")), _nested_sales(payload), F.array()),
-        },
-    ]
-
-
-def read_petrol_responses(responses: DataFrame) -> DataFrame:
-    """Petrol's payload is JSON, or JSON in a string that may be escaped once more.
-
-    ``shape`` tells where the sales were found: in a bare 'list', under one of the known keys, or
-    nested below 'customers'.
-    """
-    return _read(responses, PETROL, _petrol_steps())
+    return decode_responses(responses, feeds, decode("feed", F.col("body").cast("binary")))
 
 
-def describe_payloads(decoded: DataFrame) -> DataFrame:
+def describe_payloads(responses: DataFrame) -> DataFrame:
     """Per response: the outcome of the checks and, if it is 'ok', what the payload holds."""
     kind = """CASE WHEN payload IS NULL THEN 'empty' WHEN startswith(payload, '[') THEN 'list'
                    WHEN startswith(payload, '{') THEN 'object' ELSE 'scalar' END"""
-    return decoded.withColumn("payload", json_text(F.col("payload"))).selectExpr(
+    return read_json_responses(responses, keep_json=True).selectExpr(
         "response_id",
         "feed",
         "coalesce(failure, 'ok') AS outcome",
         f"if(failure IS NULL, {kind}, NULL) AS payload_kind",
         "if(failure IS NULL, bigint(size(sales)), NULL) AS sale_count",
-        "payload",
+        "if(failure IS NULL, payload, NULL) AS payload",
     )
 
 
-def payload_sale_rows(decoded: DataFrame) -> DataFrame:
+def petrol_sale_rows(responses: DataFrame) -> DataFrame:
     """One row per sale in document order, with its vehicle and group fields and the whole sale as JSON."""
     keys = {
         "plate": "plate",
@@ -164,10 +142,11 @@ def payload_sale_rows(decoded: DataFrame) -> DataFrame:
         "fleet_group_name": "fleetGroupName",
         "fleet_id": "fleetId",
     }
-    return explode_computed(decoded, "sales", "sale_no", "sale").select(
+    decoded = read_json_responses(responses, [PETROL], keep_json=True)
+    return explode_computed(decoded, "sales", "sale_no", "sale").selectExpr(
         "response_id",
         "sale_no",
         "shape",
-        *(text_at(F.col("sale")[key]).alias(column) for column, key in keys.items()),
-        json_text(F.col("sale")).alias("sale_json"),
+        *(f"sale.members['{key}'] AS {column}" for column, key in keys.items()),
+        "sale.json AS sale_json",
     )

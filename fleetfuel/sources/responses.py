@@ -2,10 +2,11 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetfuel.scaling.placement import spread
+from fleetfuel.scratch import materialize
 
 SHELL_SALES = "shell_sales"
 SHELL_ONLINE = "shell_online"
@@ -16,16 +17,30 @@ TURPAK = "turpak"
 FEED_SOURCES = {SHELL_SALES: "shell_excel", PETROL: "petrol", TURPAK: "turpak"}
 LOADED_FEEDS = tuple(FEED_SOURCES)
 XML_FEEDS = (SHELL_SALES, SHELL_ONLINE)
+JSON_FEEDS = (PETROL, TURPAK)
 
 
 def distinct_responses(responses: DataFrame, feeds: Collection[str]) -> DataFrame:
-    """Each response of the feeds once, with ``answered`` telling whether the HTTP call succeeded."""
-    distinct = responses.where(F.col("feed").isin(*feeds)).dropDuplicates(["response_id"])
-    return spread(distinct, "response_id").selectExpr(
-        "response_id",
-        "feed",
-        "fetched_at",
-        "date(window_start) AS load_date",
-        "body",
-        "coalesce(http_status < 400, false) AS answered",
+    """Each response of the feeds once.
+
+    Repeats are found from the id column alone and written down, so Spark knows how few they are and broadcasts
+    them. Only the bodies of repeated responses are then shuffled to meet their copies.
+    """
+    wanted = responses.where(F.col("feed").isin(*feeds))
+    repeated = materialize(wanted.groupBy("response_id").count().where("count > 1"), "repeated-responses")
+    once, again = (wanted.join(repeated, "response_id", how) for how in ("left_anti", "left_semi"))
+    return spread(once.unionByName(again.dropDuplicates(["response_id"])), "response_id")
+
+
+def decode_responses(responses: DataFrame, feeds: Collection[str], document: Column) -> DataFrame:
+    """The feeds' responses with the fields of their decoded ``document``, which include ``failure`` and ``sales``.
+
+    A failed HTTP call is an 'http_error' without sales, but its body is still read for what the provider said.
+    """
+    decoded = responses.where(F.col("feed").isin(*feeds)).withColumn("document", document)
+    return decoded.selectExpr(
+        "* EXCEPT (document)",
+        "document.* EXCEPT (failure, sales)",
+        "if(http_status < 400, document.failure, 'http_error') AS failure",
+        "if(http_status < 400, document.sales, array()) AS sales",
     )

@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from fleetfuel.scaling.placement import explode_computed
-from fleetfuel.sources.responses import XML_FEEDS, distinct_responses
+from fleetfuel.sources.responses import XML_FEEDS, decode_responses
 
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,60 +24,54 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The elements that hold one sale, in upper case.
 SALE_TAGS = ("SALESTRANSACTIONINFO", "SALESTRANSACTIONINFO_WITH_RID", "SHELL2CUSTRESPONSEOFONLINETRN")
 
-_DOCUMENT = """failure string, process_result string,
-    sales array<struct<field_names: array<string>, field_values: array<string>>>"""
+_SALE = pa.struct(dict.fromkeys(("field_names", "field_values"), pa.list_(pa.string())))
+_TEXTS = ("failure", "provider_code", "provider_message")
+_DOCUMENT = pa.struct({**dict.fromkeys(_TEXTS, pa.string()), "sales": pa.list_(_SALE)})
 
 
 def _text(element: ElementTree.Element) -> str:
     return element.text.strip() if element.text else ""
 
 
-def _decode(document: str | None) -> tuple[str | None, str, list]:
-    """Peel documents until one has sales or wraps nothing further: (failure, process result, sales)."""
-    process_result = ""
+def _decode(document: str | None) -> tuple[str | None, str | None, str | None, list]:
+    """Peel documents until one has sales or wraps nothing further: (failure, code, message, sales)."""
+    process_result = None
     while True:
         try:
             elements = list(ElementTree.fromstring(document or "").iter())
         except (ElementTree.ParseError, ValueError):
-            return "bad_xml", "", []
+            return "bad_xml", None, process_result, []
         names = {tag: tag.rpartition("}")[2] for tag in {element.tag for element in elements}}
         if "Fault" in names.values():
-            return "fault", "", []
+            fault = next(element for element in elements if names[element.tag] == "Fault")
+            stated = {names[part.tag]: _text(part) or None for part in reversed(fault)}
+            return "fault", stated.get("faultcode"), stated.get("faultstring"), []
 
         sale_tags = {tag for tag, name in names.items() if name.upper() in SALE_TAGS}
         result_tags = {tag for tag, name in names.items() if name.upper().endswith("RESULT")}
         sales = [element for element in elements if element.tag in sale_tags]
         results = [(names[element.tag].upper(), _text(element)) for element in elements if element.tag in result_tags]
-        process_result = process_result or dict(results).get("PROCESSRESULT", "")
+        process_result = process_result or dict(results).get("PROCESSRESULT") or None
         document = results[0][1] if results else ""
         if sales or not document.startswith("<"):
             fields = [([names[field.tag] for field in sale], list(map(_text, sale))) for sale in sales]
-            return None, process_result, fields
+            return None, None, process_result, fields
 
 
 def _decode_batch(bodies: pa.Array) -> pa.Array:
-    texts = pa.list_(pa.string())
-    sale = pa.struct({"field_names": texts, "field_values": texts})
-    document = pa.struct({"failure": pa.string(), "process_result": pa.string(), "sales": pa.list_(sale)})
-    return pa.array([_decode(body.as_py()) for body in bodies], document)
+    return pa.array([_decode(body.as_py()) for body in bodies], _DOCUMENT)
 
 
 def read_soap_responses(responses: DataFrame, feeds: Collection[str] = XML_FEEDS) -> DataFrame:
-    """One row per response, with its ``sales`` or its ``failure``: 'http_error', 'bad_xml' or 'fault'."""
-    decode = F.arrow_udf(_decode_batch, _DOCUMENT)
-    decoded = distinct_responses(responses, feeds).withColumn("document", decode(F.expr("if(answered, body, NULL)")))
-    return decoded.selectExpr(
-        "response_id",
-        "feed",
-        "fetched_at",
-        "body",
-        "if(answered, document.failure, 'http_error') AS failure",
-        "document.process_result",
-        "document.sales",
-    )
+    """One row per response, with its ``sales`` or its ``failure``: 'http_error', 'bad_xml' or 'fault'.
+
+    ``provider_code`` and ``provider_message`` are those of the fault. Without one, the message is the process result.
+    """
+    return decode_responses(responses, feeds, F.arrow_udf(_decode_batch, from_arrow_type(_DOCUMENT))("body"))
 
 
 def soap_sale_rows(decoded: DataFrame) -> DataFrame:
     """One row per sale, numbered in document order, with its field names and values side by side."""
     sales = explode_computed(decoded, "sales", "sale_no", "sale")
-    return sales.select("response_id", "sale_no", "feed", "process_result", "sale.*")
+    process_result = "coalesce(provider_message, '') AS process_result"
+    return sales.selectExpr("response_id", "sale_no", "feed", process_result, "sale.*")

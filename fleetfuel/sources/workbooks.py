@@ -5,6 +5,7 @@ executors. Numbers keep their stored text, so long card numbers never pass throu
 """
 
 import io
+import lzma
 import posixpath
 import re
 import sys
@@ -19,20 +20,24 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SHEETS = "array<struct<sheet_name: string, rows: array<struct<row_no: int, cells: array<string>>>>>"
+_ROW = pa.struct({"row_no": pa.int32(), "cells": pa.list_(pa.string())})
+_SHEETS = pa.list_(pa.struct({"sheet_name": pa.string(), "rows": pa.list_(_ROW)}))
 
 # The built-in number formats of the Office Open XML standard that show a date or a time.
 _DATE_FORMATS = {str(number) for number in (*range(14, 23), 45, 46, 47)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
 _LAST_COLUMN = 16384
+_LAST_ROW = 1048576
 
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     ElementTree.ParseError,
     ArithmeticError,
     EOFError,
@@ -122,6 +127,8 @@ class _Workbook:
                 if row.tag != row_tag:
                     continue
                 row_no = int(row.get("r", row_no + 1))
+                if not 0 < row_no <= _LAST_ROW:
+                    raise ValueError(f"no such row: {row_no}")
                 texts, column = {}, 0
                 for cell in row:
                     address = cell.get("r")
@@ -134,20 +141,15 @@ class _Workbook:
         return rows
 
 
-def _decode(content: bytes | None) -> list | None:
-    if not content:
-        return None
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            return _Workbook(archive).sheets()
-    except _DAMAGE:
-        return None
+def _decode(content: bytes | None) -> pa.Array:
+    """One file's sheets as an array of one value. Whatever is wrong with the file makes only that value null."""
+    with suppress(*_DAMAGE), zipfile.ZipFile(io.BytesIO(content)) as archive:
+        return pa.array([_Workbook(archive).sheets()], _SHEETS)
+    return pa.nulls(1, _SHEETS)
 
 
 def _decode_batch(contents: pa.Array) -> pa.Array:
-    row = pa.struct({"row_no": pa.int32(), "cells": pa.list_(pa.string())})
-    sheet = pa.struct({"sheet_name": pa.string(), "rows": pa.list_(row)})
-    return pa.array([_decode(content.as_py()) for content in contents], pa.list_(sheet))
+    return pa.concat_arrays([_decode(content.as_py()) for content in contents])
 
 
 def workbook_sheets(content: Column) -> Column:
@@ -156,4 +158,4 @@ def workbook_sheets(content: Column) -> Column:
     Cells run from column A to a row's last filled cell, with null for gaps. A number in a date
     format is given as yyyy-MM-dd HH:mm:ss.
     """
-    return F.arrow_udf(_decode_batch, _SHEETS)(content)
+    return F.arrow_udf(_decode_batch, from_arrow_type(_SHEETS))(content)

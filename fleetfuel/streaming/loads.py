@@ -23,7 +23,7 @@ def ingest_responses(responses: DataFrame, sink: Sink) -> StreamingQuery:
     """Store every sale of overlapping provider responses once. A failed response adds nothing and stops nothing."""
 
     def append(tx: Transaction, batch: DataFrame) -> None:
-        append_new_events(tx, materialize(valid_events(feed_events(batch)).drop("raw_text"), "sales"), RESPONSE_ORDER)
+        append_new_events(tx, materialize(valid_events(feed_events(batch)), "sales"), RESPONSE_ORDER)
 
     return sink.start(responses, append)
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetfuel.functions import cells, documents, identifiers, labels, numbers, text, times
-from fleetfuel.sources.delimited import csv_records
+from fleetfuel.sources.delimited import csv_cells, csv_lines
 from tests.brute_force import files, tanks
 from tests.brute_force import values as v
 
@@ -154,8 +154,12 @@ def test_cells_agree_with_brute_force(spark, texts):
     assert [tuple(row.values()) for row in both] == [(tanks.value(cell), tanks.display(cell)) for cell in texts]
 
 
+def csv_records(text):
+    return F.transform(csv_lines(text, F.lit("|")), lambda line: csv_cells(line, F.lit("|"), 20))
+
+
 @generated
 @given(texts=many("a", " ", "|", '"', '"x""y"', "\n", "\r\n", '"|\n"'))
 def test_csv_agrees_with_the_standard_library(spark, texts):
     expected = [list(files.csv_rows(each, "|").values()) for each in texts]
-    assert apply(spark, lambda value: csv_records(value, F.lit("|")), texts) == expected
+    assert apply(spark, csv_records, texts) == expected
