@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetfuel.jobs.loading import Rewrite, rewrite
 from fleetfuel.operators.comments import apply_comment_edits, check_comment_edits
@@ -15,7 +16,7 @@ from fleetfuel.operators.limits import (
 )
 from fleetfuel.scratch import materialize
 from fleetfuel.sources.inbox import LIMITS, read_tables
-from fleetfuel.tables import VEHICLE_COMMENTS, VEHICLE_LIMITS
+from fleetfuel.tables import APPLIED_EDITS, VEHICLE_COMMENTS, VEHICLE_LIMITS
 from fleetfuel.warehouse import Transaction
 
 
@@ -27,14 +28,21 @@ class CommentMerge:
     rejected: DataFrame
 
 
+def _take_new_edits(tx: Transaction, edits: DataFrame, kind: str) -> DataFrame:
+    """The edits of a kind that no run has applied yet. They count as applied once this transaction is published."""
+    new = edits.where(F.col("kind") == kind).join(tx.read(APPLIED_EDITS), "edit_id", "left_anti")
+    tx.append(APPLIED_EDITS, new.select("edit_id").distinct())
+    return new
+
+
 def _apply_changes(tx: Transaction, changes: DataFrame) -> Rewrite:
     patched = apply_patches(tx.read(VEHICLE_LIMITS), net_changes(changes), tx.as_of)
     return rewrite(tx, VEHICLE_LIMITS, patched, applied="sum(changes)", vehicles="count(changes)")
 
 
 def apply_limit_edits(tx: Transaction, edits: DataFrame) -> Rewrite:
-    """Patch the limit table with users' edits; counts the edits ``applied`` and the ``vehicles`` they touch."""
-    return _apply_changes(tx, changes_from_edits(edits))
+    """Patch the limit table with users' new edits; counts the edits ``applied`` and the ``vehicles`` they touch."""
+    return _apply_changes(tx, changes_from_edits(_take_new_edits(tx, edits, "limit")))
 
 
 def load_limit_lists(tx: Transaction, files: DataFrame) -> Rewrite:
@@ -49,7 +57,7 @@ def migrate_limits(tx: Transaction, legacy: DataFrame) -> Rewrite:
 
 
 def merge_comment_edits(tx: Transaction, edits: DataFrame) -> CommentMerge:
-    """Merge edits that are later than the stored comments into them."""
-    checked = materialize(check_comment_edits(edits), "comment-edits")
+    """Merge new edits into the stored comments. One that is delivered again changes nothing."""
+    checked = materialize(check_comment_edits(_take_new_edits(tx, edits, "comment")), "comment-edits")
     comments = tx.replace(VEHICLE_COMMENTS, apply_comment_edits(tx.read(VEHICLE_COMMENTS), checked)).read()
     return CommentMerge(comments, checked.where("reject_reason IS NOT NULL"))

@@ -68,6 +68,11 @@ TRACKER_UNITS = Table(
     """unit_id bigint, nm string, pflds array<struct<n:string,v:string>>, profile array<struct<n:string,v:string>>,
     flds array<struct<n:string,v:string>>, aflds array<struct<n:string,v:string>>""",
 )
+ALERT_RECEIPTS = Table(
+    "alert_receipts",
+    """receipt_id bigint, year_month string, plate string, limit_bucket string, threshold_pct int,
+    delivered_at timestamp_ntz""",
+)
 
 # What the jobs maintain.
 
@@ -78,6 +83,8 @@ EVENT_FIELDS = """event_key string, source string, external_id string, event_dt
     odometer decimal(14,2), sale_type string, department_code string"""
 
 FUEL_EVENTS = Table("fuel_events", f"ingest_seq bigint, {EVENT_FIELDS}, created_at timestamp_ntz", "year_month")
+RECEIVED_EVENTS = Table("received_events", f"{EVENT_FIELDS}, response_id bigint, sale_no int, fetched_at timestamp_ntz")
+REMOVED_EVENTS = Table("removed_events", "ingest_seq bigint, event_key string, removed_at timestamp_ntz")
 PUMP_ARCHIVE = Table(
     "pump_archive", f"ingest_seq bigint, {EVENT_FIELDS}, raw_payload string, loaded_at timestamp_ntz", "year_month"
 )
@@ -115,8 +122,16 @@ IMPORT_RUNS = Table(
 RESPONSE_RUNS = Table(
     "response_runs",
     """response_id bigint, source string, status string, received bigint, invalid bigint, duplicates bigint,
-    rows_loaded bigint, liters_loaded double, started_at timestamp_ntz, finished_at timestamp_ntz, detail string""",
+    rows_loaded bigint, liters_loaded double, started_at timestamp_ntz, finished_at timestamp_ntz, detail string,
+    feed string, window_start timestamp_ntz, window_end timestamp_ntz, http_status int, provider_code string,
+    provider_message string, fallback_file string""",
+)
+CYCLE_RUNS = Table(
+    "cycle_runs",
+    """cycle_at timestamp_ntz, source string, reload_from timestamp_ntz, responses bigint, failed bigint,
+    rows_loaded bigint, liters_loaded double, stored_rows bigint, new_alerts bigint""",
 )
+APPLIED_EDITS = Table("applied_edits", "edit_id bigint")
 FINISHED_UPLOADS = Table(
     "finished_uploads",
     """file_key string, file_id bigint, file_name string, status string, imported_rows bigint, skipped_rows bigint,
