@@ -21,6 +21,10 @@ class SharedPath:
         """The sorted names in this folder."""
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def matches(self) -> list[str]:
+        """The locations that this path matches as a glob."""
+        return [status.getPath().toString() for status in self._fs.globStatus(self._path) or ()]
+
     def last_match(self) -> str | None:
         """The greatest name that this path matches as a glob, however many there are; None without a match."""
         matches = self._fs.globStatus(self._path)

@@ -2,9 +2,9 @@
 
 Parquet has no transactions, and Spark cannot overwrite a folder that it is reading. So every write
 goes to a new folder, and a job ends by publishing a numbered JSON file that lists the current folders
-of each table. A job that stops earlier has changed nothing. Superseded folders are left to the
-retention rules of the storage; nothing is deleted here. There is one writer at a time: a second one
-fails when it tries to publish under a number that is taken.
+of each table. A job that stops earlier has changed nothing. Nothing is deleted here; superseded
+folders are listed for whoever looks after the storage. There is one writer at a time: a second one fails
+when it tries to publish under a number that is taken.
 """
 
 import json
@@ -68,6 +68,14 @@ class Snapshot:
         """The folders that hold the table's current files, for consumers outside Spark."""
         return [f"{self._root}/{table.name}/{folder}" for folder in self._contents(table).folders]
 
+    def superseded_folders(self, table: Table) -> list[str]:
+        """The table's folders that this commit no longer uses, without those of later or running transactions."""
+        base, current = f"{self._root}/{table.name}", set(self._contents(table).folders)
+        written = SharedPath(self.spark, f"{base}/batch=v*" + ("/*=*" if table.partition else "")).matches()
+        folders = (location[location.rindex("batch=v") :] for location in written)
+        finished = (name for name in folders if int(name.removeprefix("batch=v").partition("-")[0]) <= self._version)
+        return [f"{base}/{name}" for name in finished if name not in current]
+
     def _contents(self, table: Table) -> _Contents:
         return self._tables.get(table.name, _Contents())
 

@@ -62,6 +62,22 @@ def test_a_snapshot_stays_readable_after_later_commits(spark, warehouse):
     assert values(snapshot.read(PLAIN), "note") == ["old"]
 
 
+def test_every_folder_on_disk_is_current_or_listed_as_superseded(spark, warehouse):
+    with warehouse.transaction(NOW) as tx:
+        tx.append(MONTHLY, notes(spark, replaced="2026-01", dropped="05/2026", kept="2026-03"))
+    with warehouse.transaction(NOW) as tx:
+        tx.replace(MONTHLY, notes(spark, new="2026-01"), ["2026-01"])
+        tx.drop(MONTHLY, ["05/2026"])
+    on_disk = {str(folder) for folder in Path(warehouse.root, MONTHLY.name).glob("*/*=*")}
+    with warehouse.transaction(NOW) as running:
+        running.append(MONTHLY, notes(spark, unpublished="2026-01"))
+        snapshot = warehouse.snapshot()
+        superseded = snapshot.superseded_folders(MONTHLY)
+    assert sorted(superseded + snapshot.folders(MONTHLY)) == sorted(on_disk)
+    assert values(spark.read.parquet(*superseded), "note") == ["dropped", "replaced"]
+    assert snapshot.superseded_folders(PLAIN) == []
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_go_with_their_scope(spark):
     lasting = Path(scratch_folder(spark, "test").removeprefix("file:"))
     with scratch_scope(spark):
