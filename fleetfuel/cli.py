@@ -7,7 +7,7 @@ import re
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from functools import wraps
+from functools import reduce, wraps
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,9 @@ from fleetfuel import tables
 from fleetfuel.catalog import QUERIES
 from fleetfuel.functions.times import YEAR_MONTH
 from fleetfuel.jobs import Refused, archive, edits, feeds, files, maintenance, reports, tanks
-from fleetfuel.jobs.cycle import run_cycle
+from fleetfuel.jobs.alerts import pending_alerts
+from fleetfuel.jobs.cycle import run_cycle, run_due_cycles
+from fleetfuel.operators.archive import period_totals
 from fleetfuel.operators.duplicates import fingerprint_rule, natural_key_rule
 from fleetfuel.session import build_session
 from fleetfuel.settings import DEFAULTS, Settings
@@ -117,6 +119,34 @@ def _inspect(spark: SparkSession, args: Namespace) -> None:
     _show("\n".join(snapshot.folders(table)), snapshot.read(table), args)
 
 
+@_command("superseded", _WAREHOUSE)
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that hold only replaced or deleted rows, one per line, for a retention job."""
+    snapshot = Warehouse(spark, args.warehouse).snapshot()
+    for table in DATASETS.values():
+        for folder in snapshot.superseded_folders(table):
+            print(folder)
+
+
+@_command("pending-alerts", _WAREHOUSE)
+def _pending_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Show the queued alerts that no receipt has confirmed yet."""
+    _show("Pending", pending_alerts(Warehouse(spark, args.warehouse).snapshot()), args)
+
+
+@_command(
+    "totals",
+    _WAREHOUSE,
+    _argument("start", type=datetime.fromisoformat),
+    _argument("end", "not included", type=datetime.fromisoformat),
+    _argument("--group", "by default all vehicle groups"),
+)
+def _totals(spark: SparkSession, args: Namespace) -> None:
+    """Show a period's totals per source and vehicle group from the stored tables, changing nothing."""
+    refuellings = archive.stored_refuellings(Warehouse(spark, args.warehouse).snapshot())
+    _show("Totals", period_totals(refuellings, args.start, args.end, args.group).orderBy("group_name", "source"), args)
+
+
 @_command("reconcile", _WAREHOUSE, _RESPONSES, _argument("--days", "by default the month so far", type=int))
 def _reconcile(spark: SparkSession, args: Namespace) -> None:
     """Compare Shell's two feeds with the stored events, changing nothing."""
@@ -131,7 +161,7 @@ def _reconcile(spark: SparkSession, args: Namespace) -> None:
     "stream",
     _WAREHOUSE,
     _argument("path", "folder in which deliveries land"),
-    _argument("checkpoint", "shared folder for the progress and state of this stream"),
+    _argument("checkpoint", "shared folder for the progress of this stream"),
     _argument("job", choices=STREAM_SOURCES),
     _argument("--interval", "such as '5 minutes'; without it, stop when all files are consumed"),
     _argument("--max-files", "files per micro-batch", type=int),
@@ -161,25 +191,38 @@ def _adopt(tx: Transaction, args: Namespace) -> None:
     _RESPONSES,
     _argument("--feeds", nargs="*", choices=LOADED_FEEDS, default=LOADED_FEEDS),
     _argument("--fallback", "Shell exports to use where Shell's feed has failed"),
-    _argument("--receipts", "keys of delivered alerts; without it, alerts count as sent when queued"),
+    _argument("--shell-exports", "a file, or a folder whose newest file is loaded, if Shell's feed is off"),
+    _argument("--petrol-exports", "the same for Petrol"),
+    _argument("--receipts", "receipts of delivered alerts; without them, alerts count as sent when queued"),
     _argument("--report", action=argparse.BooleanOptionalAction, default=True),
     _argument("--all-months", "also work on past months that received no events", action="store_true"),
 )
 def _sync(tx: Transaction, args: Namespace) -> None:
     """Load landed responses, rate usage, raise alerts and write the report."""
+    paths = {inbox.SHELL_EXPORT: args.shell_exports, inbox.PETROL_EXPORT: args.petrol_exports}
+    landed = (inbox.land_files(tx.spark, path, folder, args.settings) for folder, path in paths.items() if path)
+    exports = list(map(inbox.newest_exports, landed))
     cycle = run_cycle(
         tx,
         _read(tx.spark, tables.API_RESPONSES, args.responses),
         args.settings,
         feeds=args.feeds,
         fallback_files=args.fallback and inbox.land_files(tx.spark, args.fallback, inbox.SHELL_EXPORT, args.settings),
-        receipts=args.receipts and tx.spark.read.parquet(args.receipts),
+        exports=reduce(DataFrame.union, exports) if exports else None,
+        receipts=args.receipts and _read(tx.spark, tables.ALERT_RECEIPTS, args.receipts),
         report=args.report,
         all_months=args.all_months,
     )
     _show("New alerts", cycle.alerts.drop("message"), args)
 
 
+@_job("schedule", _RESPONSES)
+def _schedule(tx: Transaction, args: Namespace) -> None:
+    """Work off the scheduled cycles that are due, each with its own responses and alerts."""
+    runs = run_due_cycles(tx, _read(tx.spark, tables.API_RESPONSES, args.responses), args.settings, tx.as_of)
+    _show("Cycles", runs.orderBy("cycle_at", "source"), args)
+
+
 @_job(
     "catch-up",
     _RESPONSES,

@@ -7,11 +7,44 @@ from pyspark.sql import functions as F
 
 from fleetfuel.functions.times import moment
 from fleetfuel.jobs.loading import new_ids
-from fleetfuel.operators.alerts import ALERT_KEY, alert_message, due_alerts, next_alert_state, not_yet_in
+from fleetfuel.operators.alerts import (
+    STATE_KEY,
+    alert_message,
+    due_alerts,
+    next_alert_state,
+    not_yet_in,
+    with_sending_time,
+)
 from fleetfuel.operators.events import in_months
+from fleetfuel.scaling.ordering import first_per_key
 from fleetfuel.settings import DEFAULTS, Settings
-from fleetfuel.tables import ALERT_LOG, ALERT_OUTBOX, ALERT_STATE
-from fleetfuel.warehouse import Transaction
+from fleetfuel.tables import ALERT_LOG, ALERT_OUTBOX, ALERT_STATE, project
+from fleetfuel.warehouse import Snapshot, Transaction
+
+
+def queue_alerts(
+    tx: Transaction, due: DataFrame, months: Collection[str] | None, receipts: DataFrame | None = None
+) -> DataFrame:
+    """Queue those ``due`` alerts of ``months`` that are new, as of their ``queued_at``, and log what was sent.
+
+    Whatever delivers the outbox hands back ``receipts``. An alert without one stays pending, unlogged, until a
+    later run finds one. Without ``receipts``, delivery is taken to be off and everything is logged at once.
+    """
+    for known in (ALERT_LOG, ALERT_OUTBOX):
+        due = not_yet_in(due, in_months(tx.read(known), months))
+    queued = tx.append(ALERT_OUTBOX, due.withColumn("message", alert_message())).read()
+    if receipts is None:
+        sent = pending_alerts(tx, months).withColumnRenamed("queued_at", "sent_at")
+    else:
+        confirmed = receipts.withColumnRenamed("delivered_at", "sent_at")
+        sent = with_sending_time(pending_alerts(tx), confirmed).where("sent_at IS NOT NULL")
+    tx.append(ALERT_LOG, sent.withColumn("log_id", new_ids(tx, ALERT_LOG)))
+    return queued
+
+
+def pending_alerts(tables: Snapshot, months: Collection[str] | None = None) -> DataFrame:
+    """The queued messages that are not logged as sent, and are thus to be delivered."""
+    return not_yet_in(in_months(tables.read(ALERT_OUTBOX), months), in_months(tables.read(ALERT_LOG), months))
 
 
 def dispatch_alerts(
@@ -21,32 +54,41 @@ def dispatch_alerts(
     months: Collection[str] | None = None,
     receipts: DataFrame | None = None,
 ) -> DataFrame:
-    """Queue the alerts that are newly due in ``months`` (by default all), log what was sent and return the new ones.
+    """Queue the alerts that are newly due in ``months`` (by default all), log what was sent and return the new ones."""
+    due = due_alerts(in_months(summary, months), settings).withColumn("queued_at", moment(tx.as_of))
+    return queue_alerts(tx, due, months, receipts)
 
-    Whatever delivers the outbox reports the keys of delivered alerts as ``receipts``. An alert without
-    a receipt stays in the outbox, unlogged, until a later run finds one. Without ``receipts``, delivery
-    is taken to be off and everything is logged at once.
-    """
-    due = due_alerts(in_months(summary, months), settings)
-    for known in (ALERT_LOG, ALERT_OUTBOX):
-        due = not_yet_in(due, in_months(tx.read(known), months))
-    messages = due.withColumns({"message": alert_message(), "queued_at": moment(tx.as_of)})
-    queued = tx.append(ALERT_OUTBOX, messages).read()
 
-    outbox = tx.read(ALERT_OUTBOX)
-    if receipts is None:
-        sent = not_yet_in(in_months(outbox, months), in_months(tx.read(ALERT_LOG), months))
-    else:
-        sent = not_yet_in(outbox.join(receipts, ALERT_KEY, "left_semi"), tx.read(ALERT_LOG))
-    tx.append(ALERT_LOG, sent.withColumns({"log_id": new_ids(tx, ALERT_LOG), "sent_at": moment(tx.as_of)}))
-    return queued
+def deliver_alerts(
+    tx: Transaction, summary: DataFrame, receipts: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Dispatch with delivery on. Returns the new and the still pending alerts, each 'delivered' or 'pending'."""
+    logged_before = tx.read(ALERT_LOG)
+    dispatch_alerts(tx, summary, settings, receipts=receipts)
+    offered = with_sending_time(not_yet_in(tx.read(ALERT_OUTBOX), logged_before), tx.read(ALERT_LOG))
+    return offered.withColumn("delivery", F.expr("if(sent_at IS NULL, 'pending', 'delivered')"))
+
+
+def store_alert_state(tx: Transaction, active: DataFrame, months: Collection[str] | None) -> DataFrame:
+    """Make ``active`` the alert state of ``months`` (None for all), giving new alerts an id, and return it."""
+    identified = active.withColumn("state_id", F.coalesce("state_id", new_ids(tx, ALERT_STATE)))
+    return tx.replace(ALERT_STATE, identified, months).read()
 
 
 def refresh_alerts(
-    tx: Transaction, summary: DataFrame, settings: Settings = DEFAULTS, months: Collection[str] | None = None
+    tx: Transaction,
+    summary: DataFrame,
+    settings: Settings = DEFAULTS,
+    months: Collection[str] | None = None,
+    keep_lapsed: bool = False,
 ) -> DataFrame:
-    """Replace the alert state of ``months`` (by default all) by the alerts active now, and return those."""
+    """Replace the alert state of ``months`` (by default all) by the alerts active now, and return those.
+
+    ``keep_lapsed`` leaves stored alerts in place that the summary does not show, for a summary that is incomplete.
+    """
     state = in_months(tx.read(ALERT_STATE), months)
     active = next_alert_state(in_months(summary, months), state, tx.as_of, settings)
-    identified = active.withColumn("state_id", F.coalesce("state_id", new_ids(tx, ALERT_STATE)))
-    return tx.replace(ALERT_STATE, identified, months).read()
+    if keep_lapsed:
+        rivals = project(active, ALERT_STATE.schema).selectExpr("*", "0 AS age").union(state.selectExpr("*", "1"))
+        active = first_per_key(rivals, STATE_KEY, ["age", F.desc("state_id")])
+    return store_alert_state(tx, active, months)

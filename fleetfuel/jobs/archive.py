@@ -20,8 +20,8 @@ from fleetfuel.scaling.placement import in_file_order
 from fleetfuel.scratch import materialize
 from fleetfuel.session import concurrently
 from fleetfuel.sources.field_names import TURPAK_RAW
-from fleetfuel.tables import EVENT_FIELDS, PUMP_ARCHIVE, Table
-from fleetfuel.warehouse import Transaction
+from fleetfuel.tables import EVENT_FIELDS, FUEL_EVENTS, PUMP_ARCHIVE, Table
+from fleetfuel.warehouse import Snapshot, Transaction
 
 REFUELLINGS_VIEW = "all_refuellings"
 
@@ -87,3 +87,8 @@ def publish_refuellings(events: DataFrame, archive: DataFrame, name: str = REFUE
     """Register the refuellings of all three providers as a view of the session, and return it."""
     all_refuellings(events, archive).createOrReplaceTempView(name)
     return events.sparkSession.table(name)
+
+
+def stored_refuellings(tables: Snapshot) -> DataFrame:
+    """Publish that view over the stored event table and archive, as of one commit. No raw sale is read."""
+    return publish_refuellings(tables.read(FUEL_EVENTS), tables.read(PUMP_ARCHIVE))

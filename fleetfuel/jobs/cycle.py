@@ -1,30 +1,91 @@
-"""The scheduled cycle: from landed responses to events, usage, alerts and the report."""
+"""The load cycle: from landed responses to events, usage, alerts and the report.
 
-from collections.abc import Collection
+A cycle's cost follows what is new. Finished responses are not decoded again, copies are removed before anything is
+written, and a stored month is rewritten only if one of its rows goes or changes.
+"""
+
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import partial
+from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fleetfuel.functions.times import month_of
-from fleetfuel.jobs.alerts import dispatch_alerts, refresh_alerts
-from fleetfuel.jobs.feeds import sync_feeds
+from fleetfuel.functions.times import moment, month_of
+from fleetfuel.jobs.alerts import dispatch_alerts, queue_alerts, refresh_alerts, store_alert_state
+from fleetfuel.jobs.feeds import receive, record_loads, record_responses
+from fleetfuel.jobs.files import read_newest_exports
+from fleetfuel.jobs.loading import record_runs, with_event_ids
 from fleetfuel.jobs.reports import stored_summary, write_report
-from fleetfuel.operators.duplicates import natural_key_rule, without_copies
-from fleetfuel.operators.events import distinct_months, in_months, without_pump_money
+from fleetfuel.operators import schedule
+from fleetfuel.operators.alerts import ALERT_KEY, due_alerts, next_alert_state
+from fleetfuel.operators.audits import export_outcomes, scheduled_runs
+from fleetfuel.operators.events import (
+    EVENT_ROW,
+    RESPONSE_ORDER,
+    distinct_months,
+    in_months,
+    new_events,
+    valid_events,
+    without_pump_money,
+)
+from fleetfuel.operators.usage import monthly_summary
+from fleetfuel.scaling.ordering import first_per_key
+from fleetfuel.scratch import materialize
 from fleetfuel.session import concurrently
 from fleetfuel.settings import DEFAULTS, Settings
 from fleetfuel.sources.responses import LOADED_FEEDS
-from fleetfuel.tables import ALERT_STATE, FUEL_EVENTS, MONTHLY_USAGE
+from fleetfuel.tables import (
+    ALERT_STATE,
+    CYCLE_RUNS,
+    FUEL_EVENTS,
+    MONTHLY_USAGE,
+    RECEIVED_EVENTS,
+    REMOVED_EVENTS,
+    VEHICLE_LIMITS,
+    project,
+)
 from fleetfuel.warehouse import Transaction
 
 
 @dataclass(frozen=True)
 class Cycle:
-    """The ``usage`` of the months that a cycle worked on, and the ``alerts`` that it queued."""
+    """The ``usage`` of the months that a cycle worked on, the ``alerts`` that it queued, and how ``exports`` fared."""
 
     usage: DataFrame
     alerts: DataFrame
+    exports: DataFrame | None
+
+
+@dataclass(frozen=True)
+class _Merge:
+    """The ``months`` that were examined (None for all), the new rows that were ``added``, and the ``lives`` of all."""
+
+    months: set[str] | None
+    added: DataFrame
+    lives: DataFrame
+
+
+def _merge_events(tx: Transaction, batch: DataFrame, cycles: Sequence[datetime], all_months: bool) -> _Merge:
+    """Store the new events of a batch, each of the cycle ``born_at``, without Shell copies and pump money.
+
+    The key of a removed copy is remembered, so that it is never loaded again.
+    """
+    stored, arrival = tx.read(FUEL_EVENTS), ("born_at", *RESPONSE_ORDER)
+    known = stored.select("event_key").union(tx.read(REMOVED_EVENTS).select("event_key"))
+    new = materialize(with_event_ids(tx, new_events(batch, known, arrival), arrival), "new-events")
+    months = None if all_months else {*map(month_of, cycles), *distinct_months(new)}
+    events = stored.unionByName(new, allowMissingColumns=True)
+    removed = materialize(schedule.removals(in_months(events, months), cycles[0]), "removed-events")
+
+    with_money = without_pump_money(in_months(stored, months)).where("changed").select("year_month")
+    changed = distinct_months(with_money.union(removed.where("born_at IS NULL").select("year_month")))
+    written = in_months(stored, changed).unionByName(new, allowMissingColumns=True)
+    kept = without_pump_money(written.join(removed, EVENT_ROW, "left_anti"))
+    concurrently(tx.spark, partial(tx.replace, FUEL_EVENTS, kept, changed), partial(tx.append, REMOVED_EVENTS, removed))
+    lives = events.join(removed.select(*EVENT_ROW, "removed_at"), EVENT_ROW, "left")
+    return _Merge(months, new.join(removed, EVENT_ROW, "left_anti"), lives)
 
 
 def run_cycle(
@@ -34,28 +95,101 @@ def run_cycle(
     *,
     feeds: Collection[str] = LOADED_FEEDS,
     fallback_files: DataFrame | None = None,
+    exports: DataFrame | None = None,
     receipts: DataFrame | None = None,
     report: bool = True,
     all_months: bool = False,
+    alert_months: Collection[str] | None = None,
 ) -> Cycle:
-    """Load the ``feeds``, tidy the event table, rate usage, raise alerts and write the ``report``.
+    """Load the live ``feeds``, tidy the event table, rate usage, raise alerts and write the ``report``.
+
+    ``fallback_files`` make up for failed Shell responses. ``exports``, as ``newest_exports`` chooses them, take the
+    place of the feeds that are off. Work after the load is confined to the current month and those that received
+    events, unless ``all_months`` is set; alerts and report may be confined further, to ``alert_months``. As
+    everything is published together, a cycle that stops can simply be started again.
+    """
+    live = receive(tx, responses, feeds, fallback_files) if feeds else None
+    switched_off = [feed for feed in LOADED_FEEDS if feed not in feeds]
+    records = None if exports is None else read_newest_exports(exports, switched_off)
+    parts = [RECEIVED_EVENTS.empty(tx.spark)]
+    if live:
+        parts.append(live.events)
+    if records is not None:
+        origin = ("NULL AS response_id", "row_no AS sale_no", "NULL AS fetched_at")
+        parts.append(valid_events(records).selectExpr("*", *origin))
+    batch = reduce(DataFrame.union, (project(part, RECEIVED_EVENTS.schema) for part in parts))
+    merge = _merge_events(tx, batch.withColumn("born_at", moment(tx.as_of)), [tx.as_of], all_months)
 
-    Work after the load is confined to the current month and those that received events, unless
-    ``all_months`` is set. As everything is published together, a cycle that stops can simply be
-    started again: it neither loses nor doubles an event or an alert.
+    def record() -> DataFrame | None:
+        if live:
+            record_loads(tx, live.polls, merge.added, feeds)
+        if records is None:
+            return None
+        outcomes = materialize(export_outcomes(records, merge.added, switched_off), "export-runs")
+        record_runs(tx, outcomes)
+        return outcomes
+
+    def evaluate() -> tuple[DataFrame, DataFrame]:
+        usage = tx.replace(MONTHLY_USAGE, stored_summary(tx, settings, merge.months), merge.months).read()
+        months = merge.months if alert_months is None else alert_months
+        summary = in_months(tx.read(MONTHLY_USAGE), months)
+        refresh = partial(refresh_alerts, tx, summary, settings, months)
+        queued, _ = concurrently(
+            tx.spark,
+            partial(dispatch_alerts, tx, summary, settings, months, receipts),
+            partial(write_report, tx, summary, refresh, settings, months) if report else refresh,
+        )
+        return usage, queued
+
+    evaluated, outcomes = concurrently(tx.spark, evaluate, record)
+    return Cycle(*evaluated, outcomes)
+
+
+def run_due_cycles(
+    tx: Transaction,
+    responses: DataFrame,
+    settings: Settings = DEFAULTS,
+    due_at: datetime | None = None,
+    all_months: bool = False,
+) -> DataFrame:
+    """Work off every scheduled cycle, up to ``due_at``, that has unfinished responses; returns their runs per source.
+
+    A response belongs to the last cycle before it was fetched. The tables end up as if the cycles had run in time
+    order, each raising the alerts of its own month, but a backlog of any length takes one pass. Copies are sought
+    in the months of the cycles and of their events, or in ``all_months``.
     """
-    added = sync_feeds(tx, responses, feeds, fallback_files) if feeds else FUEL_EVENTS.empty(tx.spark)
-    months = None if all_months else {month_of(tx.as_of), *distinct_months(added)}
-
-    tidy = without_copies(without_pump_money(in_months(tx.read(FUEL_EVENTS), months)), natural_key_rule())
-    tx.replace(FUEL_EVENTS, tidy, months)
-    usage = tx.replace(MONTHLY_USAGE, stored_summary(tx, settings, months), months).read()
-
-    steps = [
-        partial(dispatch_alerts, tx, usage, settings, months, receipts),
-        partial(refresh_alerts, tx, usage, settings, months),
-    ]
-    if report:
-        steps.append(partial(write_report, tx, usage, tx.read(ALERT_STATE), settings, months))
-    queued, *_ = concurrently(tx.spark, *steps)
-    return Cycle(usage, queued)
+    cycle_at = schedule.cycle_of(F.col("fetched_at"), settings)
+    live = receive(tx, responses if due_at is None else responses.where(cycle_at <= moment(due_at)), LOADED_FEEDS)
+    polls = materialize(live.polls.withColumn("cycle_at", cycle_at), "polls")
+    cycles = sorted(row.cycle_at for row in polls.select("cycle_at").distinct().collect())
+    if not cycles:
+        return CYCLE_RUNS.empty(tx.spark)
+    merge = _merge_events(tx, live.events.withColumn("born_at", cycle_at), cycles, all_months)
+    months, limits = set(map(month_of, cycles)), tx.read(VEHICLE_LIMITS)
+    usage = materialize(schedule.usage_by_cycle(merge.lives, limits, cycles, settings), "usage-by-cycle")
+
+    def refresh_state() -> None:
+        last = schedule.cycle_of_month(cycles)
+        absent = (F.col("born_at") > last) | (F.col("removed_at") <= last)
+        summary = monthly_summary(in_months(merge.lives, months).where(~absent.eqNullSafe(True)), limits, settings)
+        history = schedule.lasting_alerts(usage, in_months(tx.read(ALERT_STATE), months), settings)
+        active = next_alert_state(summary, history, tx.as_of, settings)
+        store_alert_state(tx, active.withColumn("last_seen_at", last), months)
+
+    def alert_and_record() -> DataFrame:
+        due = first_per_key(due_alerts(usage, settings), ALERT_KEY, ["cycle_at"])
+        queued = queue_alerts(tx, due.withColumnRenamed("cycle_at", "queued_at"), months)
+        alerts = queued.groupBy(F.col("queued_at").alias("cycle_at")).agg(F.expr("count(*) AS new_alerts"))
+        outcomes = schedule.cycle_outcomes(merge.lives, polls, cycles, settings).join(alerts, "cycle_at", "left")
+        runs = tx.append(CYCLE_RUNS, outcomes.fillna(0, "new_alerts")).read()
+        record_runs(tx, scheduled_runs(runs).orderBy("cycle_at"))
+        return runs
+
+    loaded = merge.lives.where("born_at IS NOT NULL AND NOT removed_at <=> born_at")
+    return concurrently(
+        tx.spark,
+        alert_and_record,
+        refresh_state,
+        partial(record_responses, tx, polls, loaded),
+        partial(tx.replace, MONTHLY_USAGE, stored_summary(tx, settings, merge.months), merge.months),
+    )[0]

@@ -5,16 +5,18 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetfuel.functions.times import start_of_month
 from fleetfuel.jobs import Refused
 from fleetfuel.jobs.loading import append_events, append_new_events, record_runs, with_run_times
 from fleetfuel.operators.audits import response_outcomes, slice_outcomes, source_outcomes
 from fleetfuel.operators.events import RESPONSE_ORDER, new_events, slice_events, valid_events
-from fleetfuel.operators.failover import route_polls
+from fleetfuel.operators.failover import Routing, route_polls
 from fleetfuel.operators.feeds import feed_events, rejected
 from fleetfuel.operators.reconciliation import feed_totals, newest_per_feed
 from fleetfuel.scratch import materialize
+from fleetfuel.session import concurrently
 from fleetfuel.sources.responses import LOADED_FEEDS, PETROL, XML_FEEDS
 from fleetfuel.tables import FUEL_EVENTS, RESPONSE_RUNS, SALE_QUARANTINE
 from fleetfuel.warehouse import Transaction
@@ -33,29 +35,57 @@ def decode_once(responses: DataFrame, feeds: Collection[str] = LOADED_FEEDS) ->
     return materialize(feed_events(responses, feeds), "sales")
 
 
+def _unfinished(tx: Transaction, responses: DataFrame) -> DataFrame:
+    """The responses that the ledger does not know. Their ids are listed first, so no finished body is shuffled."""
+    if not tx.has(RESPONSE_RUNS):
+        return responses
+    ids = responses.select("response_id").distinct().join(tx.read(RESPONSE_RUNS), "response_id", "left_anti")
+    return responses.join(materialize(ids, "unfinished-responses"), "response_id", "left_semi")
+
+
+def receive(
+    tx: Transaction, responses: DataFrame, feeds: Collection[str], fallback_files: DataFrame | None = None
+) -> Routing:
+    """Decode the feeds' unfinished responses. With ``fallback_files``, an export makes up for a failed Shell poll."""
+    return route_polls(decode_once(_unfinished(tx, responses), feeds), fallback_files)
+
+
+def record_responses(tx: Transaction, polls: DataFrame, added: DataFrame) -> DataFrame:
+    """Enter the polls in the response ledger, which marks them as finished, and return the entries."""
+    return tx.append(RESPONSE_RUNS, with_run_times(tx, response_outcomes(polls, added))).read()
+
+
+def record_loads(tx: Transaction, polls: DataFrame, added: DataFrame, feeds: Collection[str]) -> None:
+    """Enter each poll in the response ledger, and one run per feed in the run ledger."""
+    concurrently(
+        tx.spark,
+        lambda: record_responses(tx, polls, added),
+        lambda: record_runs(tx, source_outcomes(polls, added, feeds)),
+    )
+
+
 def sync_feeds(
     tx: Transaction,
     responses: DataFrame,
     feeds: Collection[str] = LOADED_FEEDS,
     fallback_files: DataFrame | None = None,
 ) -> DataFrame:
-    """Append the feeds' new events, record one run per source and return the events that were added.
-
-    With ``fallback_files``, a failed Shell response is made up for by the newest export among them.
-    """
-    sales = decode_once(responses, feeds)
-    batch = valid_events(sales) if fallback_files is None else route_polls(sales, fallback_files).events
-    added = append_new_events(tx, batch, RESPONSE_ORDER)
-    record_runs(tx, source_outcomes(sales, added, feeds))
+    """Append the new events that the feeds have brought since the last sync, record the runs and return the events."""
+    live = receive(tx, responses, feeds, fallback_files)
+    added = append_new_events(tx, live.events, RESPONSE_ORDER)
+    record_loads(tx, live.polls, added, feeds)
     return added
 
 
 def load_unseen_responses(tx: Transaction, responses: DataFrame) -> DataFrame:
-    """Load the responses that the response ledger does not know, enter each there and return the new entries."""
-    unseen = responses.join(tx.read(RESPONSE_RUNS), "response_id", "left_anti")
-    sales = decode_once(unseen)
-    added = append_new_events(tx, valid_events(sales), RESPONSE_ORDER)
-    return tx.append(RESPONSE_RUNS, with_run_times(tx, response_outcomes(unseen, sales, added))).read()
+    """Load the unfinished responses and return their ledger entries. Those of other feeds are entered as 'skipped'."""
+    unseen = _unfinished(tx, responses)
+    live = route_polls(decode_once(unseen))
+    others = unseen.where(~F.col("feed").isin(*LOADED_FEEDS)).selectExpr(
+        "response_id", "feed", "feed AS source", "'skipped' AS status", "'this feed is not loaded' AS detail"
+    )
+    polls = live.polls.unionByName(others.distinct(), allowMissingColumns=True)
+    return record_responses(tx, polls, append_new_events(tx, live.events, RESPONSE_ORDER))
 
 
 def quarantine_rejects(tx: Transaction, responses: DataFrame) -> DataFrame:

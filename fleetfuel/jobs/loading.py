@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetfuel.functions.times import moment
 from fleetfuel.operators.events import distinct_months, in_months, new_events
 from fleetfuel.scaling.ordering import Order, first_per_key, next_id
-from fleetfuel.scaling.sieve import possibly_among
+from fleetfuel.scratch import materialize
 from fleetfuel.tables import FUEL_EVENTS, IMPORT_RUNS, Table, project
 from fleetfuel.warehouse import Transaction
 
@@ -41,15 +41,19 @@ def new_ids(tx: Transaction, table: Table) -> Column:
     return next_id(tx.read(table) if tx.has(table) else None, table.columns[0])
 
 
+def with_event_ids(tx: Transaction, events: DataFrame, arrival: Sequence[str]) -> DataFrame:
+    """Stamp events and number them after all stored ones, in order of ``arrival``."""
+    stamps = {"ingest_seq": new_ids(tx, FUEL_EVENTS), "created_at": moment(tx.as_of)}
+    return events.orderBy(*arrival).withColumns(stamps)
+
+
 def append_events(tx: Transaction, events: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """Store events after all stored ones, in order of ``arrival``, whose first column is returned as their origin."""
-    stamps = {"ingest_seq": new_ids(tx, FUEL_EVENTS), "created_at": moment(tx.as_of)}
-    numbered = events.orderBy(*arrival).withColumns(stamps)
-    return tx.append(FUEL_EVENTS.with_notes(f"{arrival[0]} bigint"), numbered).read()
+    return tx.append(FUEL_EVENTS.with_notes(f"{arrival[0]} bigint"), with_event_ids(tx, events, arrival)).read()
 
 
 def append_new_events(tx: Transaction, batch: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    """Store the first event of each key that the event table lacks. ``batch`` is read twice."""
+    """Store the first event of each key that the event table lacks."""
     return append_events(tx, new_events(batch, tx.read(FUEL_EVENTS), arrival), arrival)
 
 
@@ -58,22 +62,23 @@ def upsert(
 ) -> None:
     """Merge ``changes``, one row per identity, into a monthly table. Of two rivals the one that sorts first stays.
 
-    Only months that hold a row with one of the incoming identities are rewritten; the others are
-    appended to. A row that moves to another month therefore leaves no copy behind. Stored rows
-    that fail the condition ``among`` compete with nothing and stay.
+    Changes that lose to a stored row, or tie with it, are dropped. Only months from which a row is displaced are
+    rewritten; the others are appended to. A row that moves to another month therefore leaves no copy behind.
+    Stored rows that fail the condition ``among`` compete with nothing and stay.
     """
     if not tx.has(table):
         tx.append(table, changes)
         return
-    among = F.lit(True) if among is None else among
-    stored, changes = tx.read(table), project(changes, table.schema)
-    key = F.struct(*identity).alias("identity")
-    incoming = changes.select(key).distinct()
-    suspects = possibly_among(stored.where(among).select("year_month", key), incoming, "identity")
-    months = distinct_months(suspects.join(incoming, "identity", "left_semi"))
-    contested = in_months(stored, months)
-    winners = first_per_key(contested.where(among).union(changes), identity, preference)
-    tx.replace(table, winners.union(contested.where(~among)), months)
+    key = F.struct(*identity) if among is None else F.when(among, F.struct(*identity))
+    stored = tx.read(table).withColumns({"identity": key, "is_change": F.lit(False)})
+    changes = materialize(project(changes, table.schema), "changes", tx.spark)
+    changes = changes.withColumns({"identity": key, "is_change": F.lit(True)})
+    contenders = stored.join(changes, "identity", "left_semi").unionByName(changes)
+    winners = first_per_key(contenders, ["identity"], [*preference, "is_change"]).where("is_change")
+    won = materialize(winners.select("identity"), "winning-changes")
+    months = distinct_months(stored.join(won, "identity", "left_semi"))
+    staying = in_months(stored, months).join(won, "identity", "left_anti")
+    tx.replace(table, staying.unionByName(changes.join(won, "identity", "left_semi")), months)
 
 
 def with_run_times(tx: Transaction, runs: DataFrame) -> DataFrame:

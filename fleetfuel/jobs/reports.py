@@ -1,6 +1,6 @@
 """Datasets for people: the monthly report and the management dashboard."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -110,10 +110,15 @@ def stored_summary(tables: Snapshot, settings: Settings = DEFAULTS, months: Coll
 
 
 def write_report(
-    tx: Transaction, summary: DataFrame, state: DataFrame, settings: Settings, months: Collection[str] | None
+    tx: Transaction,
+    summary: DataFrame,
+    active_alerts: Callable[[], DataFrame],
+    settings: Settings,
+    months: Collection[str] | None,
 ) -> MonthlyReport:
-    """Replace the report of ``months`` (None for all), given their written summary and the stored alert state.
+    """Replace the report of ``months`` (None for all), given their written summary.
 
+    ``active_alerts`` is called while the other two datasets are being written.
     A month's files, read in the order of their names, are sorted.
     """
 
@@ -126,8 +131,7 @@ def write_report(
         return tx.replace(REPORT_DETAILS, one_file_each, months).read()
 
     def write_alerts() -> DataFrame:
-        active = next_alert_state(summary, in_months(state, months), tx.as_of, settings)
-        by_usage = active.orderBy("year_month", F.desc("usage_pct"), "plate", "limit_bucket")
+        by_usage = active_alerts().orderBy("year_month", F.desc("usage_pct"), "plate", "limit_bucket")
         return tx.replace(REPORT_ALERTS, by_usage, months).read()
 
     return MonthlyReport(*concurrently(tx.spark, write_summary, write_details, write_alerts))
@@ -138,7 +142,8 @@ def publish_report(
 ) -> MonthlyReport:
     """Replace the report of ``months`` (by default all) by one of the stored events, changing no other table."""
     summary = materialize(stored_summary(tx, settings, months), "summary")
-    return write_report(tx, summary, tx.read(ALERT_STATE), settings, months)
+    state = in_months(tx.read(ALERT_STATE), months)
+    return write_report(tx, summary, lambda: next_alert_state(summary, state, tx.as_of, settings), settings, months)
 
 
 def publish_dashboard(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetfuel.functions.labels import bucket_label
 from fleetfuel.functions.times import moment
-from fleetfuel.operators.usage import BUCKET_LITERS, attach_limits, counted_events, usage_pct
+from fleetfuel.operators.usage import BUCKET_LITERS, attach_limits, counted_events, effective_limits, usage_pct
 from fleetfuel.scaling.ordering import carried_over, first_per_key, in_slices
 from fleetfuel.scaling.placement import explode_computed
 from fleetfuel.settings import DEFAULTS, Settings
@@ -127,7 +127,7 @@ def _running_liters(events: DataFrame, limits: DataFrame, settings: Settings) ->
         .select(*part, *(carried_over(F.sum(column), vehicle_month).alias(f"carried_{column}") for column in shares))
     )
     so_far = Window.partitionBy(part).orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return sliced.join(attach_limits(carried, limits, settings), part).withColumns(
+    return sliced.join(attach_limits(carried, effective_limits(limits), settings), part).withColumns(
         {f"running_{column}": F.sum(column).over(so_far) + F.zeroifnull(f"carried_{column}") for column in shares}
     )
 

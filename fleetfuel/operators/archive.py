@@ -1,6 +1,6 @@
 """The archive of all pump sales: every vehicle group, with money, each sale in its latest form."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from fleetfuel.functions.labels import archive_fuel_class
 from fleetfuel.functions.numbers import DISTANCE, LITERS, MONEY, PRICE, archive_number
 from fleetfuel.functions.reuse import Steps, built_once, derive
 from fleetfuel.functions.text import filled, safe_text
-from fleetfuel.functions.times import parse_time, year_month
+from fleetfuel.functions.times import moment, parse_time, year_month
 from fleetfuel.operators.usage import in_scope
 from fleetfuel.scaling.ordering import first_per_key, numbered
 from fleetfuel.settings import DEFAULTS, Settings
@@ -115,6 +115,30 @@ def totals_by_group(archive: DataFrame, *periods: str) -> DataFrame:
     return numbered(totals, periods, [F.desc("liters"), "group_name"], "rank_no")
 
 
+def period_totals(refuellings: DataFrame, start: datetime, end: datetime, group: str | None = None) -> DataFrame:
+    """Operations, vehicles, litres and money from ``start`` to just before ``end``, of all groups or of one.
+
+    There is a row per group and source, and one per group over 'all' sources.
+    """
+    name = F.coalesce(filled("group_name"), F.lit(NO_GROUP))
+    rows = refuellings.where((F.col("event_dt") >= moment(start)) & (F.col("event_dt") < moment(end)))
+    if group is not None:
+        rows = rows.where(name == group)
+    per_spelling = rows.groupBy(name.alias("group_name"), "source", "plate").agg(
+        *map(F.expr, ("count(*) AS operations", "sum(liters) AS liters", "sum(amount_try) AS amount_try"))
+    )
+    return (
+        per_spelling.withColumn("plate", filled(clean_plate("plate")))
+        .withColumn("source", F.expr("explode(array(source, 'all'))"))
+        .groupBy("source", "group_name")
+        .agg(
+            F.sum("operations").alias("operations"),
+            F.count_distinct("plate").alias("vehicles"),
+            *(F.expr(f"round(coalesce(sum({column}), 0), 2) AS {column}") for column in ("liters", "amount_try")),
+        )
+    )
+
+
 def daily_load_totals(sales: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Raw operations and litres per load day and vehicle group. A day that brought nothing shows zeros."""
     group = F.coalesce(safe_text("group_name"), F.lit(NO_GROUP)).alias("group_name")

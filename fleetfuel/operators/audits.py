@@ -3,74 +3,82 @@
 import math
 from collections.abc import Collection
 from datetime import datetime, timedelta
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfuel.functions.arrays import text_array
-from fleetfuel.functions.labels import look_up
 from fleetfuel.functions.times import epoch_seconds, moment, month_of, start_of_month, whole_seconds, year_month
 from fleetfuel.operators.events import in_months, slice_events
 from fleetfuel.scaling.placement import where_computed
 from fleetfuel.settings import DEFAULTS, Settings
-from fleetfuel.sources.responses import FEED_SOURCES, LOADED_FEEDS
+from fleetfuel.sources.responses import FEED_SOURCES
 
 
-def source_outcomes(sales: DataFrame, added: DataFrame, feeds: Collection[str]) -> DataFrame:
-    """One run per feed, from its ``feed_events`` and the events that were added.
+def _sources_of(spark: SparkSession, feeds: Collection[str]) -> DataFrame:
+    return spark.tvf.explode(text_array(FEED_SOURCES[feed] for feed in feeds)).toDF("source")
 
-    A source is 'skipped' without responses, and in 'error' only if all of them failed.
+
+def _together(*parts: DataFrame) -> DataFrame:
+    """The rows of all parts, to be summed up side by side without a join."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def source_outcomes(polls: DataFrame, added: DataFrame, feeds: Collection[str]) -> DataFrame:
+    """One run per feed, from its routed polls and the events that were added.
+
+    A source is 'skipped' without responses, and in 'error' only if no poll had rows to take from anywhere.
+    The ``detail`` gives the whole window and, if any poll failed, the account of the last one that did.
     """
-    seen = sales.selectExpr(
-        "feed", "sale_no <= 1 AS is_response", "failure IS NOT NULL AS is_failure", "sale_no > 0 AS is_sale"
-    )
-    asked = sales.sparkSession.tvf.explode(text_array(feeds)).toDF("feed")
-    per_source = (
-        seen.unionByName(asked, allowMissingColumns=True)
-        .withColumn("source", look_up(F.col("feed"), FEED_SOURCES))
-        .unionByName(added.selectExpr("source", "true AS is_new"), allowMissingColumns=True)
-        .groupBy("source")
-        .agg(*(F.count_if(f"is_{kind}").alias(kind) for kind in ("response", "failure", "sale", "new")))
-    )
-    return per_source.selectExpr(
-        "source",
-        "CASE WHEN new > 0 OR failure < response THEN 'ok' WHEN response > 0 THEN 'error' ELSE 'skipped' END AS status",
-        "new AS rows_loaded",
-        "format_string('responses=%d, failed=%d, received=%d', response, failure, sale) AS detail",
-    )
+    totals = [
+        "CASE WHEN any(status = 'ok') THEN 'ok' WHEN count(status) > 0 THEN 'error' ELSE 'skipped' END AS status",
+        "count(liters) AS rows_loaded",
+        """concat_ws('; ',
+            'window ' || min(window_start) || ' to ' || max(window_end),
+            format_string('responses=%d, failed=%d, received=%d', count(status), count(failure), nvl(sum(received), 0)),
+            'last failure: ' || max_by(detail, if(failure IS NULL, NULL, response_id))) AS detail""",
+    ]
+    rows = _together(polls, _sources_of(polls.sparkSession, feeds), added.select("source", "liters"))
+    return rows.groupBy("source").agg(*map(F.expr, totals))
 
 
-def response_outcomes(responses: DataFrame, sales: DataFrame, added: DataFrame) -> DataFrame:
-    """Per response: its status, and how its sales split into invalid, already known and newly loaded ones."""
-    seen = sales.selectExpr(
-        "response_id", "feed", "failure", "sale_no > 0 AS is_sale", "reject_reason IS NOT NULL AS is_rejected"
-    )
-    other_feeds = responses.where(~F.col("feed").isin(*LOADED_FEEDS))
-    not_loaded = other_feeds.selectExpr("response_id", "feed", "true AS skipped")
-    counts = [
-        "max(feed) AS feed",
-        "max(failure) AS failure",
-        "any(skipped) AS skipped",
-        "count_if(is_sale) AS received",
-        "count_if(is_sale AND is_rejected) AS invalid",
+def export_outcomes(records: DataFrame, added: DataFrame, feeds: Collection[str]) -> DataFrame:
+    """One run per feed that is off, from the records of the one export that stood in for it, if any."""
+    sources = _sources_of(records.sparkSession, feeds)
+    seen = records.selectExpr("source", "file_id", "file_name", "error", "reject_reason IS NULL AS is_valid")
+    totals = [
+        *(f"max({column}) AS {column}" for column in ("file_id", "file_name", "error")),
+        "count_if(is_valid) AS valid_rows",
         "count(liters) AS rows_loaded",
         "coalesce(sum(liters), 0) AS liters_loaded",
     ]
-    return (
-        seen.unionByName(not_loaded, allowMissingColumns=True)
-        .unionByName(added.select("response_id", "liters"), allowMissingColumns=True)
-        .groupBy("response_id")
-        .agg(*map(F.expr, counts))
-        .withColumn("source", F.coalesce(look_up(F.col("feed"), FEED_SOURCES), "feed"))
-        .selectExpr(
-            "*",
-            "CASE WHEN skipped THEN 'skipped' WHEN failure IS NULL THEN 'ok' ELSE 'error' END AS status",
-            "received - invalid - rows_loaded AS duplicates",
-            "coalesce(failure, format_string('feed=%s, received=%d', feed, received)) AS detail",
-        )
+    per_source = _together(seen, sources, added.select("source", "liters")).groupBy("source").agg(*map(F.expr, totals))
+    return per_source.join(sources, "source", "left_semi").selectExpr(
+        "*",
+        "CASE WHEN file_id IS NULL THEN 'skipped' WHEN error IS NULL THEN 'ok' ELSE 'error' END AS status",
+        "'feed is off; ' || nvl(file_name || ': ' || nvl(error, 'valid=' || valid_rows), 'no export') AS detail",
     )
 
 
+def scheduled_runs(cycles: DataFrame) -> DataFrame:
+    """Add the ``status`` and ``detail`` that the run ledger shows for each source's part in a scheduled cycle."""
+    return cycles.selectExpr(
+        "*",
+        "CASE WHEN responses = 0 THEN 'skipped' WHEN failed < responses THEN 'ok' ELSE 'error' END AS status",
+        """format_string('window %s to %s; responses=%d, failed=%d',
+            string(reload_from), string(cycle_at), responses, failed) AS detail""",
+    )
+
+
+def response_outcomes(polls: DataFrame, added: DataFrame) -> DataFrame:
+    """Add to each routed poll how its valid rows split into already known and newly loaded ones."""
+    loaded = added.groupBy("response_id").agg(F.expr("count(*) AS rows_loaded"), F.expr("sum(liters) AS liters_loaded"))
+    counts = ["received", "invalid", "valid_rows", "rows_loaded", "liters_loaded"]
+    counted = polls.join(loaded, "response_id", "left").fillna(0, counts)
+    return counted.withColumn("duplicates", F.expr("valid_rows - rows_loaded"))
+
+
 def file_outcomes(records: DataFrame, added: DataFrame, *carried: str) -> DataFrame:
     """Per file: its name, ``error`` and ``carried`` columns, and its numbers of records, valid ones and new ones."""
     of_file = ("file_name", "error", *carried)

@@ -1,7 +1,5 @@
 """The lists and figures that managers look at, derived from the monthly summary."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,17 +11,29 @@ from fleetfuel.operators.alerts import most_pressing_first
 from fleetfuel.operators.duplicates import fingerprint_rule, without_copies
 from fleetfuel.operators.events import in_months
 from fleetfuel.operators.roster import PERSON_COLUMNS, attach_roster
-from fleetfuel.operators.usage import BUCKET_LITERS, PROVIDER_SOURCES, attach_limits, monthly_summary, usage_pct
+from fleetfuel.operators.usage import (
+    BUCKET_LITERS,
+    PROVIDER_SOURCES,
+    attach_limits,
+    effective_limits,
+    monthly_summary,
+    monthly_totals,
+    rate_usage,
+    usage_pct,
+)
 from fleetfuel.scaling.ordering import first_per_key, top_per_group
 from fleetfuel.scaling.placement import where_computed
+from fleetfuel.scratch import materialize
 from fleetfuel.settings import DEFAULTS, Settings
 
 NO_RUNS = "Нет запусков"
 
 # The fields that each list is searched by.
-VEHICLE_SEARCH = ("plate", *PERSON_COLUMNS, "vehicle_model", "sources", "status", "mode_label")
-ALERT_SEARCH = ("plate", *PERSON_COLUMNS, "limit_bucket_label", "status")
-LIMIT_SEARCH = ("plate", *PERSON_COLUMNS)
+SEARCHED = {
+    "vehicles": ("plate", *PERSON_COLUMNS, "vehicle_model", "sources", "status", "mode_label"),
+    "alerts": ("plate", *PERSON_COLUMNS, "limit_bucket_label", "status"),
+    "limits": ("plate", *PERSON_COLUMNS),
+}
 
 _NEAR_LIMIT = "count_if(status IN ('WARNING', 'CRITICAL', 'EXCEEDED')) AS near_limit"
 _EXCEEDED = "count_if(status = 'EXCEEDED') AS exceeded"
@@ -51,52 +61,78 @@ def known_plates(events: DataFrame, limits: DataFrame) -> DataFrame:
     return where_computed(spellings.select(clean_plate("plate").alias("plate")), "plate != ''").distinct()
 
 
-def limit_list(
-    events: DataFrame, limits: DataFrame, roster: DataFrame, month: str, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Every known vehicle with its limits, its usage in the month and its user.
-
-    An idle vehicle shows zeros and 'OK'. A limit of 0 is shown as the default, which is what an editor starts from.
-    """
+def _limits_with_usage(events: DataFrame, limits: DataFrame, month: str, settings: Settings) -> DataFrame:
     figures = [*PROVIDER_SOURCES, "cards_liters", "total_liters", *(f"{bucket}_usage_pct" for bucket in BUCKET_LITERS)]
-    usage = monthly_summary(in_months(events, [month]), limits, settings).select(
+    usage = rate_usage(attach_limits(monthly_totals(in_months(events, [month]), settings), limits, settings)).select(
         "plate", "last_event_dt", "status", "worst_bucket", *figures
     )
     shown = {
         f"{bucket}_limit_liters": F.expr(f"coalesce(nullif({bucket}_limit_liters, 0), {settings.default_limit_liters})")
         for bucket in BUCKET_LITERS
     }
-    vehicles = (
+    return (
         attach_limits(known_plates(events, limits), limits, settings)
         .withColumns({"year_month": F.lit(month), **shown})
         .join(usage, "plate", "left")
         .fillna({"status": "OK", **dict.fromkeys(figures, 0)})
     )
-    return attach_roster(vehicles, roster, [*PERSON_COLUMNS, "roster_date"])
-
-
-def _matching(rows: DataFrame, fields: Sequence[str], text: str) -> DataFrame:
-    line = F.array_join(F.array(*fields), " ", "")
-    return rows.where(lower_cased(line).contains(lower_cased(trimmed(F.lit(text)))))
 
 
-def search_vehicles(vehicles: DataFrame, text: str, status: str | None = None) -> DataFrame:
-    """The rows of the vehicle list that contain the text in any case, optionally of one status."""
-    if status is not None:
-        vehicles = vehicles.where(F.col("status") == status)
-    return _matching(vehicles, VEHICLE_SEARCH, text)
+def limit_list(
+    events: DataFrame, limits: DataFrame, roster: DataFrame, month: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Every known vehicle with its limits, its usage in the month and its user.
 
+    An idle vehicle shows zeros and 'OK'. A limit of 0 is shown as the default, which is what an editor starts from.
+    """
+    vehicles = _limits_with_usage(events, effective_limits(limits), month, settings)
+    return attach_roster(vehicles, roster, [*PERSON_COLUMNS, "roster_date"])
 
-def search_alerts(alerts: DataFrame, text: str) -> DataFrame:
-    """The rows of the alert list that contain the text in any case."""
-    return _matching(alerts, ALERT_SEARCH, text)
 
+def search_lists(
+    events: DataFrame,
+    limits: DataFrame,
+    state: DataFrame,
+    roster: DataFrame,
+    text: str,
+    month: str,
+    status: str | None = None,
+    mode: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The rows of the vehicle list, the alert list and a month's limit list that contain the text in any case.
 
-def search_limits(vehicles: DataFrame, text: str, mode: str | None = None) -> DataFrame:
-    """The rows of the limit list that contain the text in any case. As a ``mode``, 'unlimited' overrides the others."""
+    Vehicles may be narrowed to a ``status`` and limits to a ``mode``, in which 'unlimited' overrides the others.
+    The lists share their work: the limits are reduced once, the events are summed up once, apart from the Shell
+    rows that must be searched for repeats, and all three lists meet the roster together.
+    """
+    rule = fingerprint_rule()
+    subtotals = events.groupBy("year_month", "plate", "source", "group_name").agg(
+        *map(F.expr, ("max(event_dt) AS event_dt", "sum(liters) AS liters", "sum(amount_try) AS amount_try"))
+    )
+    subtotals, limits = materialize(subtotals, "subtotals"), materialize(effective_limits(limits), "limits")
+    unrepeated = first_per_key(events.where(rule.applies), rule.identity, rule.preference).select(subtotals.columns)
+    totals = monthly_totals(subtotals.where(~rule.applies).union(unrepeated), settings)
+    vehicles = rate_usage(attach_limits(totals, limits, settings))
+    limited = _limits_with_usage(subtotals, limits, month, settings)
+    if status is not None:
+        vehicles = vehicles.where(F.col("status") == status)
     if mode is not None:
-        vehicles = vehicles.where(F.expr("if(unlimited, 'unlimited', limit_mode)") == mode)
-    return _matching(vehicles, LIMIT_SEARCH, text)
+        limited = limited.where(F.expr("if(unlimited, 'unlimited', limit_mode)") == mode)
+
+    shared = ("year_month", "plate", "status", "last_event_dt", "limit_mode", "unlimited")
+    rows = (
+        vehicles.selectExpr(*shared, "'vehicles' AS list_name", "'' AS limit_bucket", "sources")
+        .union(state.selectExpr(*shared, "'alerts'", "limit_bucket", "NULL"))
+        .union(limited.selectExpr(*shared, "'limits'", "''", "NULL"))
+    )
+    labels = {
+        "mode_label": mode_label(F.col("limit_mode"), F.col("unlimited")),
+        "limit_bucket_label": bucket_label(F.col("limit_bucket")),
+    }
+    fields = F.coalesce(*(F.when(F.col("list_name") == name, F.array(*names)) for name, names in SEARCHED.items()))
+    matches = lower_cased(F.array_join(fields, " ", "")).contains(lower_cased(trimmed(F.lit(text))))
+    return attach_roster(rows, roster, [*PERSON_COLUMNS, "vehicle_model"]).withColumns(labels).where(matches)
 
 
 def fleet_figures(summary: DataFrame) -> DataFrame:

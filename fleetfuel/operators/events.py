@@ -15,7 +15,6 @@ from fleetfuel.functions.text import or_empty, trimmed
 from fleetfuel.functions.times import moment, parse_time, year_month
 from fleetfuel.scaling.ordering import first_per_key
 from fleetfuel.scaling.placement import where_computed
-from fleetfuel.scaling.sieve import possibly_among
 
 TEXT_FIELDS = (
     "external_id",
@@ -40,6 +39,8 @@ NUMBER_FIELDS = {
 SALE_FIELDS = ("event_dt", "plate", *TEXT_FIELDS, *NUMBER_FIELDS)
 MONEY_FIELDS = ("unit_price_try", "amount_try", "discount_try")
 
+# What tells one stored row from another, also where rows were numbered elsewhere.
+EVENT_ROW = ["ingest_seq", "event_key"]
 # The order in which events count as having arrived. Of events with one key the first is stored.
 RESPONSE_ORDER = ("response_id", "event_dt", "plate", "sale_no")
 FILE_ORDER = ("file_id", "event_dt", "plate", "row_no")
@@ -139,10 +140,9 @@ def valid_events(events: DataFrame) -> DataFrame:
 def new_events(batch: DataFrame, stored: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """The first event, in order of ``arrival``, of each key that is not stored yet in any month.
 
-    Of the stored table only the key column is read, and only keys that may be in the batch are shuffled.
+    Of the stored table only the key column is read.
     """
-    known = possibly_among(stored.select("event_key"), batch, "event_key").distinct()
-    return first_per_key(batch, ["event_key"], arrival).join(known, "event_key", "left_anti")
+    return first_per_key(batch, ["event_key"], arrival).join(stored.select("event_key"), "event_key", "left_anti")
 
 
 def without_pump_money(events: DataFrame) -> DataFrame:

@@ -1,24 +1,25 @@
-"""Where each provider poll takes its rows from when Shell's feed is down."""
+"""How each provider poll ended, and where it takes its rows from when Shell's feed is down."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetfuel.functions.labels import look_up
 from fleetfuel.operators.events import valid_events
 from fleetfuel.operators.exports import shell_export_events
 from fleetfuel.scaling.ordering import carried_over, in_slices
 from fleetfuel.scratch import materialize
 from fleetfuel.sources.inbox import IS_EXPORT, SHELL_EXPORT, read_tables
-from fleetfuel.sources.responses import SHELL_SALES
-from fleetfuel.tables import EVENT_FIELDS, project
+from fleetfuel.sources.responses import FEED_SOURCES, SHELL_SALES
+from fleetfuel.tables import RECEIVED_EVENTS, project
 
 
 @dataclass(frozen=True)
 class Routing:
-    """``routes`` has one row per poll. ``events`` has the valid events of all chosen responses and files."""
+    """``polls`` has one row per poll. ``events`` has the valid events of all chosen responses and files."""
 
-    routes: DataFrame
+    polls: DataFrame
     events: DataFrame
 
 
@@ -44,33 +45,52 @@ def exports_at_hand(polls: DataFrame, exports: DataFrame) -> DataFrame:
     return matched.where("response_id IS NOT NULL AND file_id IS NOT NULL")
 
 
-def route_polls(sales: DataFrame, files: DataFrame, fallback: bool = True) -> Routing:
-    """Decide for every response among ``feed_events`` between its own sales, a Shell export and nothing.
+def _described(polls: DataFrame) -> DataFrame:
+    """Add each poll's ``route``, ``status``, ``valid_rows`` and a ``detail`` that says why it ended as it did."""
+    detail = """concat_ws('; ',
+        format_string('window %s to %s', string(window_start), string(window_end)),
+        coalesce(failure || coalesce(' (HTTP ' || http_status || ')', ''), 'received ' || received),
+        'code ' || provider_code,
+        provider_message,
+        if(route = 'file', 'fallback ', 'unreadable fallback ') || fallback_file)"""
+    return polls.withColumn("source", look_up(F.col("feed"), FEED_SOURCES)).selectExpr(
+        "*",
+        "CASE WHEN failure IS NULL THEN 'api' WHEN in_file IS NOT NULL THEN 'file' ELSE 'none' END AS route",
+        "if(route = 'none', 'error', 'ok') AS status",
+        "coalesce(in_file, received - invalid) AS valid_rows",
+        f"{detail} AS detail",
+    )
+
+
+def route_polls(sales: DataFrame, files: DataFrame | None = None) -> Routing:
+    """Decide for every response among ``feed_events`` between its own sales, a Shell export in ``files`` and nothing.
 
     A failed Shell poll falls back to the newest export at hand, and never to an older one. Only the
     files chosen are decoded, and each is handed on once, under the first poll that chose it.
     ``sales`` is read several times.
     """
-    exports = files.where(f"folder = '{SHELL_EXPORT}' AND ({IS_EXPORT}) AND {fallback}")
+    counts = ("count_if(sale_no > 0) AS received", "count_if(sale_no > 0 AND reject_reason IS NOT NULL) AS invalid")
+    polls = (
+        sales.groupBy("response_id", "feed", "fetched_at", "failure")
+        .agg(F.max("poll").alias("poll"), *map(F.expr, counts))
+        .selectExpr("* EXCEPT (poll)", "poll.*")
+    )
+    events = project(valid_events(sales), RECEIVED_EVENTS.schema)
+    if files is None:
+        no_file = ("bigint(NULL) AS file_id", "string(NULL) AS fallback_file", "bigint(NULL) AS in_file")
+        return Routing(_described(polls.selectExpr("*", *no_file)), events)
+
+    exports = files.where(f"folder = '{SHELL_EXPORT}' AND ({IS_EXPORT})")
     failed = sales.where(f"feed = '{SHELL_SALES}' AND failure IS NOT NULL")
     choices = materialize(exports_at_hand(failed, exports), "fallback-choices")
     first_polls = choices.groupBy("file_id").agg(F.min("response_id").alias("response_id"))
     chosen_files = exports.join(first_polls, "file_id", "left_semi")
     records = materialize(shell_export_events(read_tables(chosen_files, SHELL_EXPORT)), "fallback-records")
 
-    readable = records.where("error IS NULL")
-    file_counts = readable.groupBy("file_id").agg(F.expr("count_if(reject_reason IS NULL) AS in_file"))
-    polls = sales.groupBy("response_id", "feed").agg(
-        F.expr("every(failure IS NULL) AS answered"), F.expr("count_if(reject_reason IS NULL) AS in_response")
-    )
-    routes = polls.join(choices.join(file_counts, "file_id", "left"), "response_id", "left").selectExpr(
-        "response_id",
-        "feed",
-        "CASE WHEN answered THEN 'api' WHEN in_file IS NOT NULL THEN 'file' ELSE 'none' END AS route",
-        "if(route = 'none', 'error', 'ok') AS status",
-        "file_id",
-        "coalesce(in_file, in_response) AS valid_rows",
-    )
-    columns = f"{EVENT_FIELDS}, response_id bigint, sale_no int"
-    from_files = valid_events(records).join(first_polls, "file_id").withColumnRenamed("row_no", "sale_no")
-    return Routing(routes, project(valid_events(sales), columns).union(project(from_files, columns)))
+    # In an outage all polls choose one file. Joined to a written table, that key can be split over tasks.
+    per_file = records.groupBy("file_id", F.col("file_name").alias("fallback_file"))
+    per_file = per_file.agg(F.expr("if(count(error) = 0, count_if(reject_reason IS NULL), NULL) AS in_file"))
+    fallbacks = choices.join(materialize(per_file, "fallback-files"), "file_id", "left")
+    from_files = valid_events(records).join(first_polls, "file_id")
+    from_files = project(from_files.selectExpr("*", "row_no AS sale_no", "NULL AS fetched_at"), RECEIVED_EVENTS.schema)
+    return Routing(_described(polls.join(fallbacks, "response_id", "left")), events.union(from_files))

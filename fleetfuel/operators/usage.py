@@ -65,14 +65,14 @@ def effective_limits(limits: DataFrame) -> DataFrame:
 
 
 def attach_limits(rows: DataFrame, limits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add the mode and limits of each row's clean ``plate``, or the defaults. A stored 0 stays 0."""
+    """Add the mode and ``effective_limits`` of each row's clean ``plate``, or the defaults. A stored 0 stays 0."""
     default = f"CAST({settings.default_limit_liters} AS decimal(12,2))"
     filled_in = {f"{bucket}_limit_liters": f"coalesce({bucket}_limit_liters, {default})" for bucket in BUCKET_LITERS}
     filled_in |= {
         "limit_mode": "coalesce(nullif(limit_mode, ''), 'combined')",
         "unlimited": "coalesce(unlimited, false)",
     }
-    joined = rows.join(effective_limits(limits), "plate", "left")
+    joined = rows.join(limits, "plate", "left")
     return joined.withColumns({column: F.expr(value) for column, value in filled_in.items()})
 
 
@@ -113,7 +113,7 @@ def rate_usage(totals: DataFrame) -> DataFrame:
 
 def monthly_summary(events: DataFrame, limits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per month and vehicle that refuelled in it: totals, limits, usage and status."""
-    return rate_usage(attach_limits(monthly_totals(events, settings), limits, settings))
+    return rate_usage(attach_limits(monthly_totals(events, settings), effective_limits(limits), settings))
 
 
 def most_used_first() -> list[Column]:

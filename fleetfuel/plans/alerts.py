@@ -5,13 +5,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetfuel.jobs.alerts import dispatch_alerts, refresh_alerts
+from fleetfuel.jobs.alerts import deliver_alerts, dispatch_alerts, refresh_alerts
 from fleetfuel.jobs.reports import stored_summary
 from fleetfuel.operators.alerts import due_alerts, threshold_crossings, with_sending_time
 from fleetfuel.operators.dashboard import alert_list
 from fleetfuel.operators.usage import monthly_summary
 from fleetfuel.plans.folder import SNAPSHOT_TIME, read, trial
-from fleetfuel.tables import ALERT_LOG, ALERT_STATE, DRIVER_ROSTER, FUEL_EVENTS, VEHICLE_LIMITS, project
+from fleetfuel.tables import ALERT_LOG, ALERT_RECEIPTS, ALERT_STATE, DRIVER_ROSTER, FUEL_EVENTS, VEHICLE_LIMITS, project
 
 _ALERT_KEY = "year_month string, plate string, limit_bucket string, threshold_pct int"
 
@@ -32,6 +32,17 @@ def alert_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
         return dispatch_alerts(tx, stored_summary(tx)).drop("limit_liters", "queued_at")
 
 
+def alert_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue those alerts, but log only the ones that a receipt confirms; returns each as delivered or pending."""
+    with trial(spark, data_dir, FUEL_EVENTS, VEHICLE_LIMITS, ALERT_LOG) as tx:
+        offered = deliver_alerts(tx, stored_summary(tx), read(spark, data_dir, ALERT_RECEIPTS))
+    return project(
+        offered,
+        f"""{_ALERT_KEY}, usage_pct double, remaining_liters double, status string, message string, delivery string,
+        sent_at timestamp_ntz""",
+    )
+
+
 def refresh_alert_state(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, months: Collection[str] | None = None
 ) -> DataFrame:

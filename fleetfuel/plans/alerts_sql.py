@@ -26,6 +26,11 @@ SELECT {_KEY}, usage_pct, remaining_liters, status,
                  'Статус: ' || status) AS message
 FROM ({ALERT_CANDIDATES}) ANTI JOIN alert_log USING ({_KEY})"""
 
+ALERT_DELIVERY = f"""
+SELECT *, CASE WHEN sent_at IS NULL THEN 'pending' ELSE 'delivered' END AS delivery
+FROM ({ALERT_DISPATCH})
+LEFT JOIN (SELECT {_KEY}, min(delivered_at) AS sent_at FROM alert_receipts GROUP BY ALL) USING ({_KEY})"""
+
 REFRESH_ALERT_STATE = f"""
 SELECT year_month, plate, limit_bucket,
        coalesce(earlier.first_threshold_pct, 80) AS first_threshold_pct,

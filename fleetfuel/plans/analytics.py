@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetfuel.operators.card_groups import card_sharing
+from fleetfuel.operators.economy import monthly_economy
 from fleetfuel.operators.forecast import forecast_errors, forecast_month
 from fleetfuel.operators.habits import describe_fills, learn_habits, score_fills
 from fleetfuel.operators.sketches import fill_sizes
@@ -26,6 +27,11 @@ def fill_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_sizes(read(spark, data_dir, FUEL_EVENTS))
 
 
+def fuel_economy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's monthly distance and litres per 100 km, which tell heavy driving from heavy consumption."""
+    return monthly_economy(read(spark, data_dir, FUEL_EVENTS))
+
+
 def month_end_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 4, 16)) -> DataFrame:
     """Each vehicle's litres for the cutoff's month as forecast at the cutoff, beside what it really used."""
     forecast = forecast_month(read(spark, data_dir, FUEL_EVENTS), cutoff)

@@ -1,13 +1,19 @@
 """The pump archive, and the views over all three providers that build on it."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetfuel.jobs.archive import archive_responses, backfill_archive, load_archive, publish_refuellings
+from fleetfuel.jobs.archive import (
+    archive_responses,
+    backfill_archive,
+    load_archive,
+    publish_refuellings,
+    stored_refuellings,
+)
 from fleetfuel.operators import archive
 from fleetfuel.operators.sketches import active_vehicles
-from fleetfuel.plans.folder import read, trial
+from fleetfuel.plans.folder import SNAPSHOT_TIME, read, trial
 from fleetfuel.tables import API_RESPONSES, FUEL_EVENTS, PUMP_ARCHIVE, TURPAK_SALES, project
 
 _SALE_FIELDS = """external_id string, event_dt timestamp_ntz, year_month string, plate string, fuel_type_raw string,
@@ -56,6 +62,22 @@ def three_source_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(view, f"source string, ingest_seq bigint, {_SALE_FIELDS}")
 
 
+def analyst_period_totals(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = datetime(2026, 1, 1),
+    end: datetime = SNAPSHOT_TIME,
+    group: str | None = None,
+) -> DataFrame:
+    """Load the archive, then answer from the stored tables: a period's totals per source and vehicle group."""
+    with trial(spark, data_dir, FUEL_EVENTS) as tx:
+        load_archive(tx, read(spark, data_dir, TURPAK_SALES))
+    return project(
+        archive.period_totals(stored_refuellings(tx), start, end, group),
+        "source string, group_name string, operations bigint, vehicles bigint, liters double, amount_try double",
+    )
+
+
 def group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's operations and litres per month and vehicle group."""
     return project(

@@ -48,6 +48,15 @@ SELECT 'turpak_full' AS source, ingest_seq, {_SALE} FROM ({TURPAK_ARCHIVE_LOAD})
 UNION ALL
 SELECT source, ingest_seq, {_SALE} FROM fuel_events WHERE source IN ('shell_excel', 'petrol')"""
 
+ANALYST_PERIOD_TOTALS = f"""
+SELECT coalesce(source, 'all') AS source, name AS group_name, count(*) AS operations,
+       count(DISTINCT nullif({clean_plate("plate")}, '')) AS vehicles,
+       round(coalesce(sum(liters), 0), 2)::DOUBLE AS liters,
+       round(coalesce(sum(amount_try), 0), 2)::DOUBLE AS amount_try
+FROM (SELECT *, coalesce(nullif(group_name, ''), 'Без группы') AS name FROM ({THREE_SOURCE_VIEW}))
+WHERE event_dt >= TIMESTAMP '2026-01-01' AND event_dt < TIMESTAMP '2026-05-28 18:00:00'
+GROUP BY GROUPING SETS ((name, source), (name))"""
+
 GROUP_TOTALS = f"""
 WITH totals AS (
     SELECT year_month, coalesce(group_name, 'Без группы') AS group_name, count(*) AS operations,

@@ -1,18 +1,21 @@
 """Loading the providers' responses, and checking what these loads see."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetfuel.functions.times import start_of_month
+from fleetfuel.functions.times import month_of, start_of_month
 from fleetfuel.jobs import feeds
-from fleetfuel.jobs.cycle import run_cycle
+from fleetfuel.jobs.cycle import run_cycle, run_due_cycles
 from fleetfuel.operators.audits import due_for_reload
 from fleetfuel.operators.events import valid_events
 from fleetfuel.operators.failover import Routing, route_polls
 from fleetfuel.operators.feeds import feed_events
 from fleetfuel.operators.reconciliation import disagreements
 from fleetfuel.plans.folder import SNAPSHOT_TIME, read, trial
+from fleetfuel.sources.inbox import newest_exports
 from fleetfuel.sources.responses import PETROL, SHELL_SALES, TURPAK, XML_FEEDS
 from fleetfuel.tables import (
     ALERT_LOG,
@@ -21,6 +24,7 @@ from fleetfuel.tables import (
     EVENT_FIELDS,
     FUEL_EVENTS,
     INBOX_FILES,
+    RESPONSE_RUNS,
     VEHICLE_LIMITS,
     project,
 )
@@ -39,6 +43,27 @@ def sync_cycle(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TI
     )
 
 
+def scheduled_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off all twice-daily cycles of the landed responses; returns what each did for each source."""
+    with trial(spark, data_dir, FUEL_EVENTS, VEHICLE_LIMITS, ALERT_LOG, ALERT_STATE) as tx:
+        return run_due_cycles(tx, read(spark, data_dir, API_RESPONSES), all_months=True)
+
+
+def export_fed_sync(spark: SparkSession, data_dir: str, paths: Mapping[str, str] | None = None) -> DataFrame:
+    """Run a cycle with all feeds off, from the newest exports or those in ``paths``; returns each source's outcome."""
+    exports = newest_exports(read(spark, data_dir, INBOX_FILES), paths)
+    with trial(spark, data_dir, FUEL_EVENTS, VEHICLE_LIMITS, ALERT_LOG, ALERT_STATE) as tx:
+        no_responses, this_month = API_RESPONSES.empty(spark), [month_of(tx.as_of)]
+        cycle = run_cycle(tx, no_responses, feeds=(), exports=exports, all_months=True, alert_months=this_month)
+    totals = (F.count("*").alias("stored_rows"), F.sum("liters").alias("stored_liters"))
+    stored = tx.read(FUEL_EVENTS).groupBy("source").agg(*totals)
+    return project(
+        cycle.exports.join(stored, "source", "left").fillna(0, ["stored_rows", "stored_liters"]),
+        """source string, status string, file_id bigint, file_name string, valid_rows bigint, rows_loaded bigint,
+        liters_loaded double, stored_rows bigint, stored_liters double""",
+    )
+
+
 def _sync(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     with trial(spark, data_dir, FUEL_EVENTS) as tx:
         added = feeds.sync_feeds(tx, read(spark, data_dir, API_RESPONSES), [feed])
@@ -71,22 +96,36 @@ def import_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all responses and enter each in the ledger; returns how its sales were accounted for."""
     with trial(spark, data_dir, FUEL_EVENTS) as tx:
         runs = feeds.load_unseen_responses(tx, read(spark, data_dir, API_RESPONSES))
-    return runs.drop("started_at", "finished_at", "detail")
+    counts = ("received", "invalid", "duplicates", "rows_loaded", "liters_loaded")
+    return runs.select("response_id", "source", "status", *counts)
+
+
+def source_run_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync with Shell's exports as fallback; returns from the ledger why each poll ended as it did."""
+    with trial(spark, data_dir) as tx:
+        feeds.sync_feeds(tx, read(spark, data_dir, API_RESPONSES), fallback_files=read(spark, data_dir, INBOX_FILES))
+    return project(
+        tx.read(RESPONSE_RUNS),
+        """response_id bigint, feed string, status string, window_start timestamp_ntz, window_end timestamp_ntz,
+        http_status int, received bigint, provider_code string, provider_message string, fallback_file string,
+        detail string""",
+    )
 
 
 def _routing(spark: SparkSession, data_dir: str, fallback: bool) -> Routing:
     sales = feeds.decode_once(read(spark, data_dir, API_RESPONSES))
-    return route_polls(sales, read(spark, data_dir, INBOX_FILES), fallback)
+    return route_polls(sales, read(spark, data_dir, INBOX_FILES) if fallback else None)
 
 
 def source_failover(spark: SparkSession, data_dir: str, fallback: bool = True) -> DataFrame:
     """For every poll, whether its rows come from the response, from a Shell export or from nowhere."""
-    return _routing(spark, data_dir, fallback).routes
+    polls = _routing(spark, data_dir, fallback).polls
+    return polls.select("response_id", "feed", "route", "status", "file_id", "valid_rows")
 
 
 def consolidate_sources(spark: SparkSession, data_dir: str, fallback: bool = True) -> DataFrame:
     """The valid events of all those responses and exports as one table, before any key is compared."""
-    return _routing(spark, data_dir, fallback).events
+    return _routing(spark, data_dir, fallback).events.drop("fetched_at")
 
 
 def incremental_slice(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetfuel.plans.folder import SNAPSHOT_TIME, adopt_tables, location, scratch_warehouse
 from fleetfuel.plans.maintenance import SALE_COLUMNS
-from fleetfuel.scratch import scratch_folder
 from fleetfuel.streaming import loads, usage
 from fleetfuel.streaming.deliveries import Sink, replay
 from fleetfuel.tables import (
@@ -28,6 +27,13 @@ from fleetfuel.warehouse import Warehouse
 DELIVERIES = 3
 
 
+def _starting_with(spark: SparkSession, data_dir: str, *stored: Table) -> Warehouse:
+    warehouse = scratch_warehouse(spark)
+    with warehouse.transaction(SNAPSHOT_TIME) as tx:
+        adopt_tables(tx, data_dir, *stored)
+    return warehouse
+
+
 def _replayed(
     spark: SparkSession,
     data_dir: str,
@@ -35,21 +41,16 @@ def _replayed(
     source: Table,
     deliveries: int,
     *stored: Table,
-    in_order: bool = False,
 ) -> Warehouse:
     """A scratch warehouse that began with the folder's ``stored`` tables and has consumed all of ``source``."""
-    warehouse = scratch_warehouse(spark)
-    with warehouse.transaction(SNAPSHOT_TIME) as tx:
-        adopt_tables(tx, data_dir, *stored)
-    sink = Sink(warehouse, scratch_folder(spark, "stream"), clock=lambda: SNAPSHOT_TIME)
-    replay(spark, source, location(data_dir, source), lambda stream: job(stream, sink), deliveries, in_order)
+    warehouse = _starting_with(spark, data_dir, *stored)
+    replay(source, location(data_dir, source), job, warehouse, lambda: SNAPSHOT_TIME, deliveries)
     return warehouse
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Stream the responses into the event table; returns the events that were added, each with its response."""
-    job = loads.ingest_responses
-    warehouse = _replayed(spark, data_dir, job, API_RESPONSES, deliveries, FUEL_EVENTS, in_order=True)
+    warehouse = _replayed(spark, data_dir, loads.ingest_responses, API_RESPONSES, deliveries, FUEL_EVENTS)
     events = warehouse.read(FUEL_EVENTS.with_notes("response_id bigint"))
     return project(
         events.where("response_id IS NOT NULL"),
@@ -72,8 +73,8 @@ def stream_monthly_usage(spark: SparkSession, data_dir: str, deliveries: int = D
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Stream the events through the alerting; returns each alert that fired, with the usage at that moment."""
-    stored = (VEHICLE_LIMITS, ALERT_LOG, ALERT_STATE)
-    warehouse = _replayed(spark, data_dir, usage.raise_alerts, FUEL_EVENTS, deliveries, *stored)
+    warehouse = _starting_with(spark, data_dir, VEHICLE_LIMITS, ALERT_LOG, ALERT_STATE)
+    usage.replay_alerts(location(data_dir, FUEL_EVENTS), warehouse, lambda: SNAPSHOT_TIME, deliveries)
     return warehouse.read(ALERT_OUTBOX).select(
         "year_month", "plate", "limit_bucket", "threshold_pct", "limit_liters", "usage_pct"
     )

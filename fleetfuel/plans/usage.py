@@ -1,7 +1,6 @@
 """Usage against limits, by vehicle, directorate and fleet, and the lists that managers work with."""
 
 from collections.abc import Collection
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -97,17 +96,9 @@ def search_registry(
     month: str = _CURRENT_MONTH,
 ) -> DataFrame:
     """The rows that contain a text among vehicles of a ``status``, all alerts, and limits of a ``mode``."""
-    events, limits, roster = (read(spark, data_dir, table) for table in (FUEL_EVENTS, VEHICLE_LIMITS, DRIVER_ROSTER))
-    vehicles = dashboard.search_vehicles(dashboard.vehicle_list(events, limits, roster), text, status)
-    alerts = dashboard.search_alerts(dashboard.alert_list(read(spark, data_dir, ALERT_STATE), roster), text)
-    limited = dashboard.search_limits(dashboard.limit_list(events, limits, roster, month), text, mode)
-    shown = ("status", "user_name", "directorate")
-    lists = (
-        vehicles.selectExpr("'vehicles' AS list_name", "year_month", "plate", "'' AS limit_bucket", *shown),
-        alerts.selectExpr("'alerts'", "year_month", "plate", "limit_bucket", *shown),
-        limited.selectExpr("'limits'", "year_month", "plate", "''", *shown),
-    )
-    return reduce(DataFrame.union, lists)
+    tables = (read(spark, data_dir, table) for table in (FUEL_EVENTS, VEHICLE_LIMITS, ALERT_STATE, DRIVER_ROSTER))
+    found = dashboard.search_lists(*tables, text, month, status, mode)
+    return found.select("list_name", "year_month", "plate", "limit_bucket", "status", "user_name", "directorate")
 
 
 def latest_source_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ class Settings:
         passenger_group: The vehicle group whose pump sales count against limits.
         default_limit_liters: The monthly limit of a bucket for which none is stored.
         alert_thresholds: The usage percentages that raise an alert.
+        cycle_hours: The hours of the day at which a load cycle is scheduled.
         lookback_days: How far back a regular sync reloads a source that has data this month.
         filling_zones: Names of the telematics zones around the fleet's own pumps, best first.
         report_shift_hours: How many hours early the telematics reports show their times.
@@ -23,6 +24,7 @@ class Settings:
     passenger_group: str = "#TSM_BINEK_ARAC"
     default_limit_liters: int = 300
     alert_thresholds: tuple[int, ...] = (80, 90, 100)
+    cycle_hours: tuple[int, ...] = (7, 18)
     lookback_days: int = 2
     filling_zones: tuple[str, ...] = ("Yakıt istasyon / АЗС",)
     report_shift_hours: int = 3

@@ -103,7 +103,9 @@ def _decode(feed: str, body: bytes | None, keep_json: bool) -> dict:
     return opened | {"payload": kept(opened.get("payload")), "sales": sales}
 
 
-def read_json_responses(responses: DataFrame, feeds: Collection[str] = JSON_FEEDS, keep_json: bool = False) -> DataFrame:
+def read_json_responses(
+    responses: DataFrame, feeds: Collection[str] = JSON_FEEDS, keep_json: bool = False
+) -> DataFrame:
     """One row per response, with its ``sales`` or its ``failure``: 'http_error', 'bad_json', 'refused', 'bad_payload'.
 
     Turpak's payload is its ``salesList``; anything there but a list refuses the request. Petrol's is JSON, or JSON
@@ -114,7 +116,8 @@ def read_json_responses(responses: DataFrame, feeds: Collection[str] = JSON_FEED
 
     @F.arrow_udf(from_arrow_type(_DOCUMENT))
     def decode(names: pa.Array, bodies: pa.Array) -> pa.Array:
-        return pa.array([_decode(name.as_py(), body.as_py(), keep_json) for name, body in zip(names, bodies)], _DOCUMENT)
+        decoded = (_decode(name.as_py(), body.as_py(), keep_json) for name, body in zip(names, bodies))
+        return pa.array(list(decoded), _DOCUMENT)
 
     return decode_responses(responses, feeds, decode("feed", F.col("body").cast("binary")))
 

@@ -1,16 +1,13 @@
 """Streams of Parquet deliveries, and the loop that commits each micro-batch to the warehouse."""
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetfuel.filesystem import SharedPath
-from fleetfuel.scaling.placement import in_file_order
 from fleetfuel.scratch import scratch_folder, scratch_scope
 from fleetfuel.settings import DEFAULTS
 from fleetfuel.tables import Table
@@ -23,7 +20,7 @@ class Sink:
 
     Attributes:
         warehouse: Gets one transaction per micro-batch.
-        checkpoint: A shared folder for the stream's progress and state; starting again with it resumes.
+        checkpoint: A shared folder for the stream's progress; starting again with it resumes.
         clock: Gives the time that stamps a micro-batch's rows.
         interval: Such as '5 minutes'. Without it, the stream takes what has landed and then stops.
     """
@@ -52,35 +49,24 @@ def read_deliveries(spark: SparkSession, table: Table, path: str, max_files: int
 
 
 def replay(
-    spark: SparkSession,
     table: Table,
     path: str,
-    start: Callable[[DataFrame], StreamingQuery],
+    job: Callable[[DataFrame, Sink], StreamingQuery],
+    warehouse: Warehouse,
+    clock: Callable[[], datetime],
     deliveries: int,
-    in_order: bool = False,
 ) -> None:
-    """Feed a stored dataset to a streaming job in several deliveries, to build its tables and state from history.
+    """Feed a stored dataset to a streaming job in several deliveries, to build its tables from history.
 
-    A dataset with enough files is streamed as it lies. Otherwise, or if the job needs its rows ``in_order``,
-    it is cut into ranges of its first column; the job is then started anew for each and resumes from its checkpoint.
+    Each delivery is a range of the table's first column, streamed from the files where they lie. The job is started
+    anew for each, in order, and continues from the warehouse.
     """
-    rows, arrival = spark.read.schema(table.schema).parquet(path), table.columns[0]
-    files = len(rows.inputFiles())
-    if files >= max(deliveries, 2) and not in_order:
-        reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / deliveries))
-        start(reader.parquet(path)).awaitTermination()
-        return
-
-    folder = scratch_folder(spark, "replay")
-    cuts = rows.approxQuantile(arrival, [part / deliveries for part in range(1, deliveries)], 0.01)
-    delivery = F.expr(" + ".join(["0", *(f"int(double({arrival}) > {cut})" for cut in cuts)]))
-    cut_up = in_file_order(rows.withColumn("delivery", delivery), "delivery", arrival)
-    cut_up.write.partitionBy("delivery").parquet(f"{folder}/held")
-
-    SharedPath(spark, f"{folder}/landed").make_folder()
-    stream = read_deliveries(spark, table, f"{folder}/landed")
-    for number in range(deliveries):
-        held = SharedPath(spark, f"{folder}/held/delivery={number}")
-        if held.exists():
-            held.move_to(f"{folder}/landed/{number}")
-            start(stream).awaitTermination()
+    spark, arrival = warehouse.spark, table.columns[0]
+    shares = [part / deliveries for part in range(1, deliveries + 1)]
+    cuts = spark.read.schema(table.schema).parquet(path).approxQuantile(arrival, shares, 0.01)[:-1]
+    # As a glob, the path may name a single file as well as a folder.
+    folder, _, name = path.rstrip("/").rpartition("/")
+    stream = spark.readStream.schema(table.schema).parquet(f"{folder or '.'}/{{{name}}}")
+    for after, last in pairwise([-(2**63), *sorted(set(map(int, cuts))), 2**63 - 1]):
+        sink = Sink(warehouse, scratch_folder(spark, "stream"), clock)
+        job(stream.where(f"{arrival} > {after} AND {arrival} <= {last}"), sink).awaitTermination()

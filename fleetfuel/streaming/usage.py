@@ -1,52 +1,67 @@
 """Streams that keep monthly usage and alerts current as events arrive.
 
-Totals per vehicle and month live in Spark's state store, which counts every event exactly once across
-restarts. No month is ever closed, so a late event updates its own. Each micro-batch yields the full totals
-of the vehicles that it touched, and writing those a second time changes nothing.
+The event table is the state. A delivery's events are stored unless they already are, and the months that received
+any are then totalled anew from that table. So the streams continue from whatever is stored, see rows that other
+jobs removed, never close a month, and count nothing twice when a micro-batch is handed over again.
 """
 
+from collections.abc import Callable
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetfuel.jobs.alerts import dispatch_alerts, refresh_alerts
-from fleetfuel.operators.events import distinct_months, in_months
-from fleetfuel.operators.usage import attach_limits, monthly_totals, rate_usage
-from fleetfuel.scratch import materialize
+from fleetfuel.jobs.reports import stored_summary
+from fleetfuel.operators.events import EVENT_ROW, distinct_months
 from fleetfuel.session import concurrently
 from fleetfuel.settings import DEFAULTS, Settings
-from fleetfuel.streaming.deliveries import Sink
-from fleetfuel.tables import MONTHLY_USAGE, VEHICLE_LIMITS, project
-from fleetfuel.warehouse import Transaction
-
-
-def _update_usage(tx: Transaction, totals: DataFrame, settings: Settings) -> list[str]:
-    """Put the changed totals, rated against today's limits, into the usage table. Returns the months touched."""
-    totals = materialize(totals, "totals", tx.spark)
-    months = distinct_months(totals)
-    rated = project(rate_usage(attach_limits(totals, tx.read(VEHICLE_LIMITS), settings)), MONTHLY_USAGE.schema)
-    unchanged = in_months(tx.read(MONTHLY_USAGE), months).join(totals, ["year_month", "plate"], "left_anti")
-    tx.replace(MONTHLY_USAGE, unchanged.unionByName(rated), months)
+from fleetfuel.streaming.deliveries import Sink, replay
+from fleetfuel.tables import FUEL_EVENTS, MONTHLY_USAGE
+from fleetfuel.warehouse import Transaction, Warehouse
+
+
+def _update_usage(tx: Transaction, batch: DataFrame, settings: Settings) -> list[str]:
+    """Store the batch's new events and rate their months against today's limits. Returns those months."""
+    new = batch.dropDuplicates(EVENT_ROW).join(tx.read(FUEL_EVENTS), EVENT_ROW, "left_anti")
+    months = distinct_months(tx.append(FUEL_EVENTS, new).read())
+    if months:
+        tx.replace(MONTHLY_USAGE, stored_summary(tx, settings, months), months)
     return months
 
 
 def track_usage(events: DataFrame, sink: Sink, settings: Settings = DEFAULTS) -> StreamingQuery:
     """Keep each vehicle's month-to-date litres and limit status in the usage table."""
-    return sink.start(monthly_totals(events, settings), lambda tx, totals: _update_usage(tx, totals, settings))
+    return sink.start(events, partial(_update_usage, settings=settings))
 
 
-def raise_alerts(events: DataFrame, sink: Sink, settings: Settings = DEFAULTS) -> StreamingQuery:
+def raise_alerts(
+    events: DataFrame, sink: Sink, settings: Settings = DEFAULTS, replaying: bool = False
+) -> StreamingQuery:
     """Track usage, queue and log each alert as soon as it is due, and refresh the alert state of the months touched.
 
-    Refunds are ignored, so usage only rises and the same alerts fire in whatever order events come.
+    Refunds are ignored, so usage only rises and the same alerts fire in whatever order events come. While
+    ``replaying`` history the totals are incomplete, so no stored alert ends.
     """
 
-    def alert(tx: Transaction, totals: DataFrame) -> None:
-        months = _update_usage(tx, totals, settings)
-        usage = tx.read(MONTHLY_USAGE)
-        concurrently(
-            tx.spark,
-            lambda: dispatch_alerts(tx, usage, settings, months),
-            lambda: refresh_alerts(tx, usage, settings, months),
-        )
+    def alert(tx: Transaction, batch: DataFrame) -> None:
+        if months := _update_usage(tx, batch, settings):
+            usage = tx.read(MONTHLY_USAGE)
+            concurrently(
+                tx.spark,
+                partial(dispatch_alerts, tx, usage, settings, months),
+                partial(refresh_alerts, tx, usage, settings, months, keep_lapsed=replaying),
+            )
 
-    return sink.start(monthly_totals(events.where("liters > 0"), settings), alert)
+    return sink.start(events.where("liters > 0"), alert)
+
+
+def replay_alerts(
+    path: str, warehouse: Warehouse, clock: Callable[[], datetime], deliveries: int, settings: Settings = DEFAULTS
+) -> None:
+    """Stream stored events through the alerting. Only when all are in do the alerts end that they do not bear out."""
+    replay(FUEL_EVENTS, path, partial(raise_alerts, settings=settings, replaying=True), warehouse, clock, deliveries)
+    with warehouse.transaction(clock()) as tx:
+        usage = tx.read(MONTHLY_USAGE)
+        refresh_alerts(tx, usage, settings, distinct_months(usage))

@@ -41,6 +41,7 @@ class Decoded:
     process_result: str = ""
     payload: object = None
     shape: str = "list"
+    fault: tuple = ()
 
 
 def event(raw, layout, **origin):
@@ -72,7 +73,8 @@ def _xml(body):
         return [node for node in nodes if re.fullmatch(pattern, node.localName)]
 
     if named("Fault"):
-        return Decoded("fault")
+        parts = {node.localName: text(node) for node in reversed(named("Fault")[0].childNodes)}
+        return Decoded("fault", fault=(parts.get("faultcode"), parts.get("faultstring")))
     sales = [
         [(child.localName, text(child)) for child in node.childNodes if isinstance(child, minidom.Element)]
         for node in named("(?i)salestransactioninfo(_with_rid)?|shell2custresponseofonlinetrn")
@@ -135,6 +137,18 @@ def _decode(response):
     return Decoded("bad_payload") if payload is v.MALFORMED else _petrol_sales(payload)
 
 
+def provider_reply(response):
+    """The code and the message in a body, whatever its HTTP status."""
+    stated = None, None
+    if response["feed"] == "shell_sales":
+        decoded = _xml(response["body"])
+        stated = decoded.fault or (None, decoded.process_result)
+    elif response["feed"] == "petrol" and isinstance(body := v.load_json(response["body"]), dict):
+        status = body.get("automaticResponseInfo") or body.get("AutomaticResponseInfo") or {}
+        stated = status.get("responseCode"), status.get("responseMessage")
+    return dict(zip(("provider_code", "provider_message"), (v.trim(text) or None for text in stated)))
+
+
 def _raw_fields(feed, sales):
     """Per layout that the feed may use, the sales with their fields under the event columns' names."""
     if feed.startswith("shell"):

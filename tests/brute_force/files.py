@@ -248,8 +248,12 @@ def petrol_file_import(sample):
     return feeds.unstored(sample, _all_petrol_events(sample), "file_id", "row_no")
 
 
+def export_events(sample):
+    return _all_shell_events(sample) + _all_petrol_events(sample)
+
+
 def import_file_audit(sample):
-    valid = Counter(row["file_id"] for row in _all_shell_events(sample) + _all_petrol_events(sample))
+    valid = Counter(row["file_id"] for row in export_events(sample))
     new = Counter(row["file_id"] for row in shell_workbook_import(sample) + petrol_file_import(sample))
     exports = {table["file_id"]: table for table in tables(sample, "shell_export") + tables(sample, "petrol_export")}
     return [

@@ -1,6 +1,8 @@
 """A data folder as seen without Spark, and the comparison of query results with expected rows."""
 
+import re
 from collections import Counter
+from configparser import ConfigParser
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -13,7 +15,7 @@ from tests.brute_force.values import Number, load_json
 
 NOW = datetime(2026, 5, 28, 18, 0)
 TABLE_NAMES = """fuel_events vehicle_limits alert_log alert_state import_runs driver_roster admin_edits turpak_sales
-    api_responses inbox_files tank_reports tracker_units""".split()
+    api_responses inbox_files tank_reports tracker_units alert_receipts""".split()
 JSON_COLUMNS = ("payload", "sale_json")
 
 
@@ -52,7 +54,7 @@ def _comparable_json(value):
 
 
 def assert_same_rows(actual: pa.Table, expected: list[dict]):
-    """Compare in any order, on the columns of the actual result."""
+    """Compare in any order, on the columns of the actual result; ``assert_shape`` sees that none is lost."""
 
     def counted(rows):
         readers = {name: _comparable_json if name in JSON_COLUMNS else _comparable for name in actual.column_names}
@@ -67,3 +69,12 @@ def assert_same_rows(actual: pa.Table, expected: list[dict]):
         f"{actual.column_names}\n{len(surplus)} unexpected: {sorted(surplus, key=str)[:3]}"
         f"\n{len(missing)} missing: {sorted(missing, key=str)[:3]}"
     )
+
+
+def assert_shape(name, schema, rows: pa.Table):
+    """The query has exactly its stated columns and types, in order, and no two rows share its key."""
+    shapes = ConfigParser()
+    shapes.read(Path(__file__).with_name("result_shapes.ini"))
+    columns = [f"{field.name} {field.dataType.simpleString()}" for field in schema]
+    assert columns == re.split(r",\s", shapes[name]["columns"])
+    assert rows.group_by(shapes[name]["key"].split(", ")).aggregate([]).num_rows == rows.num_rows

@@ -1,10 +1,13 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from fleetfuel.cli import main
-from fleetfuel.tables import ALERT_LOG, VEHICLE_LIMITS
-from tests.builders import values
+from fleetfuel.jobs.archive import load_archive
+from fleetfuel.tables import ALERT_LOG, TURPAK_SALES, VEHICLE_LIMITS
+from tests.builders import frame, pump_sale, values
 
 
 def test_a_limit_file_and_settings_decide_the_alerts_of_a_sync(spark, sample, warehouse, tmp_path):
@@ -34,3 +37,20 @@ def test_a_query_can_be_written_to_a_folder(spark, sample, tmp_path):
 def test_a_malformed_month_is_a_usage_error():
     with pytest.raises(SystemExit):
         main(["reset-alerts", "anywhere", "2026-13"])
+
+
+def test_analysts_get_totals_from_the_stored_archive_and_see_later_loads(spark, warehouse, run, capsys):
+    def totals():
+        assert main(["totals", warehouse.root, "2026-05-01", "2026-06-01", "--group", "Cranes"], spark) == 0
+        return re.findall(r"\| *all\| *Cranes\| *(\d+)\|.*?\| *([\d.]+)\|", capsys.readouterr().out)
+
+    run(load_archive, frame(spark, TURPAK_SALES, pump_sale("1", group_name="Cranes"), pump_sale("2")))
+    assert totals() == [("1", "40.00")]
+    run(load_archive, frame(spark, TURPAK_SALES, pump_sale("2", volume="5", group_name="Cranes")))
+    commits = set(Path(warehouse.root, "_commits").iterdir())
+    assert totals() == [("2", "45.00")]
+    assert set(Path(warehouse.root, "_commits").iterdir()) == commits
+
+    assert main(["superseded", warehouse.root], spark) == 0
+    [folder] = capsys.readouterr().out.splitlines()
+    assert "pump_archive/batch=v1-" in folder

@@ -7,11 +7,14 @@ import pytest
 
 from fleetfuel.jobs import archive, cycle, edits, feeds, files, reports
 from fleetfuel.operators.failover import route_polls
+from fleetfuel.plans.folder import adopt_tables, read
+from fleetfuel.sources.inbox import newest_exports
 from fleetfuel.tables import (
     ADMIN_EDITS,
     ALERT_LOG,
     ALERT_STATE,
     API_RESPONSES,
+    CYCLE_RUNS,
     DRIVER_ROSTER,
     FUEL_EVENTS,
     IMPORT_RUNS,
@@ -22,6 +25,7 @@ from fleetfuel.tables import (
     TURPAK_SALES,
     VEHICLE_LIMITS,
 )
+from tests.brute_force.cycles import schedule
 from tests.brute_force.values import load_json
 from tests.builders import (
     MAIN_SHEET,
@@ -40,7 +44,7 @@ from tests.builders import (
     workbook,
     xml_sale,
 )
-from tests.support import NOW
+from tests.support import NOW, assert_same_rows
 
 LATER = NOW + timedelta(hours=1)
 SHELL_EXPORT = workbook(
@@ -76,7 +80,7 @@ def test_a_cycle_that_stops_can_be_repeated_without_losing_or_doubling(spark, wa
         (999, 99, None),
     ]
     assert values(warehouse.read(IMPORT_RUNS), "rows_loaded", "source", "status") == [
-        (0, "shell_excel", "ok"),
+        (0, "shell_excel", "skipped"),
         (1, "shell_excel", "ok"),
     ]
     written = (ALERT_LOG, ALERT_STATE, reports.REPORT_SUMMARY, reports.REPORT_ALERTS, reports.REPORT_DETAILS)
@@ -92,8 +96,77 @@ def test_one_failing_source_does_not_affect_the_others_and_shell_falls_back_to_a
         ("shell_excel", "ok", 1),
         ("turpak", "skipped", 0),
     ]
-    switched_off = route_polls(feeds.decode_once(responses, ["shell_sales"]), exports, fallback=False)
-    assert values(switched_off.routes, "route", "file_id") == [("none", None)]
+    switched_off = route_polls(feeds.decode_once(responses, ["shell_sales"]), files=None)
+    assert values(switched_off.polls, "route", "file_id") == [("none", None)]
+
+    fault = shell_response("<s:Fault><faultstring>made-up outage</faultstring></s:Fault>")
+    run(feeds.sync_feeds, frame(spark, API_RESPONSES, fault), ["shell_sales"], exports, as_of=LATER)
+    [again] = warehouse.read(IMPORT_RUNS).where("hour(started_at) = 19").collect()
+    assert (again.status, again.rows_loaded) == ("ok", 0)
+    assert all(part in again.detail for part in ("2026-05-26", "made-up outage", "export.xlsx"))
+
+
+def test_a_cycle_writes_only_what_changes_and_a_rerun_decodes_and_writes_nothing(spark, warehouse, run):
+    def event_files():
+        return set(Path(warehouse.root, FUEL_EVENTS.name).rglob("*.parquet"))
+
+    with warehouse.transaction(NOW) as tx:
+        tx.append(FUEL_EVENTS, frame(spark, FUEL_EVENTS, event(time="2026-05-27 09:00:00", station_name="North")))
+    stored = set(warehouse.snapshot().folders(FUEL_EVENTS))
+    landed = shell_response(xml_sale(), xml_sale(VOLUME="7"))
+    run(cycle.run_cycle, frame(spark, API_RESPONSES, landed), feeds=["shell_sales"], report=False, all_months=True)
+    assert stored < set(warehouse.snapshot().folders(FUEL_EVENTS))
+
+    written = event_files()
+    # Were the finished response decoded again, this body would add a sale.
+    tampered = frame(spark, API_RESPONSES, landed | {"body": shell_response(xml_sale(VOLUME="9"))["body"]})
+    run(cycle.run_cycle, tampered, feeds=["shell_sales"], report=False, all_months=True, as_of=LATER)
+    assert event_files() == written
+    assert values(warehouse.read(FUEL_EVENTS), "int(liters)") == [7, 40]
+    assert values(warehouse.read(IMPORT_RUNS), "started_at", "rows_loaded") == [(NOW, 1), (LATER, 0)]
+
+
+def test_a_feed_that_is_off_takes_its_newest_export_beside_a_live_feed(spark, warehouse, run):
+    landed = [
+        inbox_file("shell_export", "export.xlsx", SHELL_EXPORT),
+        inbox_file("petrol_export", "older.csv", "PlakaNo,Litre,Alim_Tarihi\nA,1,2026-05-01", "2026-05-01"),
+        inbox_file("petrol_export", "broken.json", "{"),
+    ]
+    responses = frame(spark, API_RESPONSES, turpak_response({"id": 1, "volume": 210}))
+    options = {"feeds": ["turpak"], "exports": newest_exports(frame(spark, INBOX_FILES, *landed)), "report": False}
+    assert values(run(cycle.run_cycle, responses, **options).alerts, "threshold_pct") == [80]
+    assert values(warehouse.read(IMPORT_RUNS), "source", "status", "rows_loaded", "split(detail, '; ')[1]") == [
+        ("petrol", "error", 0, "broken.json: damaged"),
+        ("shell_excel", "ok", 1, "export.xlsx: valid=1"),
+        ("turpak", "ok", 1, "responses=1, failed=0, received=1"),
+    ]
+    assert values(run(cycle.run_cycle, responses, **options).exports, "rows_loaded") == [0, 0]
+
+
+def test_due_cycles_continue_from_the_written_tables_as_if_run_one_by_one(spark, sample, warehouse, run):
+    with warehouse.transaction(NOW) as tx:
+        adopt_tables(tx, sample.folder, FUEL_EVENTS, VEHICLE_LIMITS, ALERT_LOG, ALERT_STATE)
+    responses = read(spark, sample.folder, API_RESPONSES)
+    ran = [run(cycle.run_due_cycles, responses, due_at=due, all_months=True) for due in (datetime(2026, 5, 20), None)]
+    assert not any(runs.isEmpty() for runs in ran)
+    assert run(cycle.run_due_cycles, responses).isEmpty()
+
+    runs, state = schedule(sample)
+    assert_same_rows(warehouse.read(CYCLE_RUNS).toArrow(), runs)
+    assert_same_rows(warehouse.read(ALERT_STATE).drop("state_id").toArrow(), state)
+    assert warehouse.read(IMPORT_RUNS).count() == len(runs)
+
+
+def test_an_edit_that_is_delivered_again_changes_nothing(spark, run):
+    old = [edit("comment", plate, {"comment": "old"}) for plate in "AB"]
+    old.append(edit("limit", "A", {"combined_limit_liters": 100}))
+    new = [edit("comment", "A", {"comment": "new"}), edit("comment", "B", {"comment": ""})]
+    new.append(edit("limit", "A", {"combined_limit_liters": 500}))
+    for delivery in (old, new, old):
+        limits = run(edits.apply_limit_edits, frame(spark, ADMIN_EDITS, *delivery))
+        merged = run(edits.merge_comment_edits, frame(spark, ADMIN_EDITS, *delivery))
+    assert values(merged.comments, "plate", "comment_text") == [("A", "new")]
+    assert (values(limits.rows, "combined_limit_liters"), limits.counts["applied"]) == ([500], 0)
 
 
 def test_a_sale_has_the_same_key_in_shells_feed_and_in_its_export(spark, warehouse, run):
@@ -200,7 +273,10 @@ def test_a_corrected_sale_moves_and_only_its_months_are_rewritten(spark, warehou
         ("moves", "2026-05-01", LATER),
         ("stays", "2026-04-01", NOW),
     ]
-    assert set(january) < set(warehouse.snapshot().folders(PUMP_ARCHIVE))
+    folders = warehouse.snapshot().folders(PUMP_ARCHIVE)
+    assert set(january) < set(folders)
+    run(archive.load_archive, frame(spark, TURPAK_SALES, *first), as_of=LATER)
+    assert warehouse.snapshot().folders(PUMP_ARCHIVE) == folders
 
 
 def test_the_archive_takes_optional_fields_where_a_response_has_them(spark, warehouse, run):

@@ -7,6 +7,7 @@ import pytest
 from fleetfuel.catalog import QUERIES
 from fleetfuel.jobs.reports import stored_summary
 from fleetfuel.operators.habits import HABITS, learn_habits, score_fills
+from fleetfuel.sources.responses import LOADED_FEEDS
 from fleetfuel.tables import FUEL_EVENTS
 from tests.builders import event, frame
 from tests.support import NOW
@@ -23,7 +24,7 @@ def plan_of(spark, sample, capsys):
 
 @pytest.mark.parametrize(
     "query",
-    ["search_registry", "flatten_nested_sales", "scan_mixed_csv", "refill_sale_match", "archive_completeness"],
+    ["search_registry", "scan_mixed_csv", "refill_sale_match", "archive_completeness"],
 )
 def test_work_stays_in_the_jvm_and_in_many_tasks(plan_of, query):
     assert not re.search("EvalPython|CartesianProduct|NestedLoopJoin|SinglePartition", plan_of(query))
@@ -44,7 +45,21 @@ def test_a_filter_on_parsed_values_does_not_parse_them_again(plan_of):
     assert not [
         line for line in plan.splitlines() if line.startswith("Condition") and re.search("regexp|from_json", line)
     ]
-    assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plan, re.MULTILINE)) == 1
+    assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plan, re.MULTILINE)) == len(LOADED_FEEDS)
+
+
+@pytest.mark.parametrize("query", ["scan_soap_rows", "flatten_nested_sales"])
+def test_only_repeated_responses_are_shuffled_to_meet_their_copies(plan_of, query):
+    tree = plan_of(query).split("\n\n")[0]
+    unrepeated, repeated = tree.split("Union")[1].split("SortAggregate", 1)
+    assert "BroadcastHashJoin LeftAnti" in unrepeated and " Exchange" not in unrepeated
+    assert "BroadcastHashJoin LeftSemi" in repeated
+    assert tree.count("EvalPython") == tree.count("ArrowEvalPython") == 1
+
+
+def test_the_search_reads_the_roster_once_and_of_the_events_only_shells_again(plan_of):
+    scanned = re.findall(r"^Location: .*/(\w+)\.parquet", plan_of("search_registry"), re.MULTILINE)
+    assert sorted(scanned) == ["alert_state", "driver_roster", "fuel_events"]
 
 
 def test_a_months_summary_skips_the_other_months_folders(spark, warehouse, plan_of):

@@ -6,28 +6,53 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
 
 from fleetfuel.catalog import QUERIES
 from fleetfuel.plans.alerts_sql import ALERT_CANDIDATES, ALERT_DISPATCH
 from fleetfuel.plans.archive_sql import EXACT_ACTIVE_FLEET
+from tests.brute_force.cycles import poll_details
 from tests.expectations import EXPECTED_ROWS
-from tests.support import assert_same_rows
+from tests.support import Sample, assert_same_rows, assert_shape
 
 WITHOUT_EXACT_RESULT = {
     "active_fleet_estimate",
     "fill_size_quantiles",
     "month_end_forecast",
+    "source_run_details",
     "stream_threshold_alerts",
     "unusual_fill_scores",
 }
 
 
+def shaped_result(name, spark, folder):
+    result = QUERIES[name](spark, folder)
+    rows = result.toArrow()
+    assert_shape(name, result.schema, rows)
+    return rows
+
+
+def shaped_rows(name, spark, folder):
+    return [Row(**row) for row in shaped_result(name, spark, folder).to_pylist()]
+
+
+@pytest.fixture(scope="module")
+def large_sample(data_root):
+    """Enough vehicles and refuellings that the sketches have to approximate."""
+    return Sample(data_root / "sf0.1")
+
+
+@pytest.fixture(params=["sample", "large_sample"])
+def either_sample(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, sample):
     """On small data a query mostly waits for planning, so the selected ones run side by side."""
     names = [item.callspec.params["name"] for item in request.session.items if item.originalname == "test_exact_result"]
     pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(lambda query: query(spark, sample.folder).toArrow(), QUERIES[name]) for name in names}
+    yield {name: pool.submit(shaped_result, name, spark, sample.folder) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
@@ -42,21 +67,23 @@ def test_exact_result(results, sample, name):
     assert_same_rows(results[name].result(), expected)
 
 
-def test_estimated_fleet_is_close_to_the_true_one(spark, sample):
+def test_estimated_fleet_is_close_to_the_true_one(spark, either_sample):
+    sample = either_sample
     exact = {(row["year_month"], row["source"]): row for row in sample.sql(EXACT_ACTIVE_FLEET)}
-    estimates = QUERIES["active_fleet_estimate"](spark, sample.folder).collect()
+    estimates = shaped_rows("active_fleet_estimate", spark, sample.folder)
     assert len(estimates) == len(exact)
     for row in estimates:
         assert row.operations == exact[row.year_month, row.source]["operations"]
         assert row.vehicles == pytest.approx(exact[row.year_month, row.source]["vehicles"], rel=0.05, abs=2)
 
 
-def test_fill_size_quantiles_are_real_sizes_of_about_the_right_rank(spark, sample):
+def test_fill_size_quantiles_are_real_sizes_of_about_the_right_rank(spark, either_sample):
+    sample = either_sample
     groups = sample.sql(
         "SELECT year_month, source, list(liters ORDER BY liters) AS sizes FROM fuel_events GROUP BY ALL"
     )
     exact = {(group["year_month"], group["source"]): group["sizes"] for group in groups}
-    estimates = QUERIES["fill_size_quantiles"](spark, sample.folder).collect()
+    estimates = shaped_rows("fill_size_quantiles", spark, sample.folder)
     assert len(estimates) == len(exact)
     for row in estimates:
         sizes = exact[row.year_month, row.source]
@@ -67,13 +94,27 @@ def test_fill_size_quantiles_are_real_sizes_of_about_the_right_rank(spark, sampl
             assert bisect_left(sizes, size) + 1 - slack <= share * len(sizes) <= bisect_right(sizes, size) + slack
 
 
+def test_the_forecast_has_its_columns(spark, sample):
+    assert shaped_rows("month_end_forecast", spark, sample.folder)
+
+
+def test_each_polls_detail_names_its_window_failure_message_and_fallback(spark, sample):
+    expected = {poll["response_id"]: poll for poll in poll_details(sample)}
+    found = shaped_result("source_run_details", spark, sample.folder)
+    assert_same_rows(found.drop_columns("detail"), expected.values())
+    named = ("window_start", "window_end", "failure", "provider_message", "fallback_file")
+    assert all(any(poll[part] for poll in expected.values()) for part in named)
+    for row in found.to_pylist():
+        assert all(str(expected[row["response_id"]][part] or "") in row["detail"] for part in named)
+
+
 def test_streamed_alerts_are_those_of_a_batch_run(spark, sample):
     def by_key(rows):
         return {(row["year_month"], row["plate"], row["limit_bucket"], row["threshold_pct"]): row for row in rows}
 
     sales = [row for row in sample.rows("fuel_events") if row["liters"] > 0]
     final = by_key(sample.sql(ALERT_CANDIDATES, fuel_events=sales))
-    fired = QUERIES["stream_threshold_alerts"](spark, sample.folder).collect()
+    fired = shaped_rows("stream_threshold_alerts", spark, sample.folder)
     assert len(fired) == len(by_key(fired))
     assert by_key(fired).keys() == by_key(sample.sql(ALERT_DISPATCH, fuel_events=sales)).keys()
     for key, alert in by_key(fired).items():

@@ -1,13 +1,15 @@
-"""Reading real folders, and workbook features beyond those of the samples."""
+"""Reading real folders, and documents beyond those of the samples. The damaged ones are made up for the tests."""
 
 import io
 import os
 import zipfile
 from datetime import datetime
 
+from fleetfuel.jobs.files import import_shell_uploads
 from fleetfuel.sources import inbox
-from fleetfuel.tables import INBOX_FILES
-from tests.builders import frame, inbox_file, values, workbook
+from fleetfuel.sources.payloads import read_json_responses
+from fleetfuel.tables import API_RESPONSES, IMPORT_RUNS, INBOX_FILES
+from tests.builders import frame, inbox_file, response, values, workbook
 
 
 def test_files_of_a_folder_are_numbered_by_age_and_dated_in_the_fleets_zone(spark, tmp_path):
@@ -56,3 +58,40 @@ def test_workbook_with_rich_text_custom_formats_and_implied_positions(spark):
     assert values(inbox.sheet_rows(sheets), "row_no", "cells") == [
         (2, ["bold and plain", None, "2026-05-08 12:00:00", "46150.5", "result", "9900100000003064"])
     ]
+
+
+def test_a_workbook_with_an_impossible_row_is_reported_and_stops_nothing(spark):
+    good = workbook({"only": [["a"]]})
+    parts, content = zipfile.ZipFile(io.BytesIO(good)), io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for name in parts.namelist():
+            archive.writestr(name, parts.read(name).replace(b'<row r="1"', b'<row r="3000000000"'))
+    files = [inbox_file("any", "good.xlsx", good), inbox_file("any", "bad.xlsx", content.getvalue())]
+    sheets = inbox.read_sheets(frame(spark, INBOX_FILES, *files).coalesce(1))
+    assert values(sheets, "file_name", "damaged") == [("bad.xlsx", True), ("good.xlsx", False)]
+
+
+def test_a_file_of_zero_bytes_in_a_real_folder_gets_an_error_run(spark, warehouse, run, tmp_path):
+    folder = tmp_path / "up loads"
+    folder.mkdir()
+    (folder / "boş 100%.csv").touch()
+    (folder / "dolu ş+.csv").write_text("Plaka;Miktar\nA;1")
+    run(import_shell_uploads, inbox.land_files(spark, str(folder), inbox.SHELL_UPLOAD))
+    assert values(warehouse.read(IMPORT_RUNS), "status", "split(detail, ',')[0]") == [
+        ("error", "boş 100%.csv: empty"),
+        ("ok", "dolu ş+.csv: skipped=0"),
+    ]
+
+
+def test_a_response_of_140_mib_yields_every_sale_with_its_numbers_as_written(spark):
+    sale = """'{"id": 7.50, "padding": "' || repeat('x', int(1048576 + id)) || '"},'"""
+    body = f"""'{{"salesList": [' || repeat({sale}, 140) || '{{"id": 1E+3}}]}}' AS body"""
+    huge = spark.range(1, numPartitions=1).selectExpr("'turpak' AS feed", "200 AS http_status", body)
+    [decoded] = read_json_responses(huge).selectExpr("failure", "transform(sales, s -> s.members.id) AS ids").collect()
+    assert (decoded.failure, decoded.ids) == (None, ["7.50"] * 140 + ["1E+3"])
+
+
+def test_half_a_surrogate_pair_and_endless_nesting_stop_nothing(spark):
+    bodies = [r'{"salesList": [{"id": "\ud83d \ud83d\ude00 \\ud83d"}]}', '{"salesList": ' + "[" * 100_000]
+    decoded = read_json_responses(frame(spark, API_RESPONSES, *(response("turpak", body) for body in bodies)))
+    assert values(decoded, "failure", "get(sales, 0).members.id") == [(None, "\ufffd 😀 \\ud83d"), ("bad_json", None)]

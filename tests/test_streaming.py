@@ -1,11 +1,16 @@
 """Streams whose deliveries come out of order, and that crash between a commit and their checkpoint."""
 
+import random
 from contextlib import contextmanager
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetfuel.jobs.cycle import run_cycle
+from fleetfuel.plans.alerts_sql import REFRESH_ALERT_STATE
+from fleetfuel.plans.folder import adopt_tables
 from fleetfuel.streaming import loads, usage
 from fleetfuel.streaming.deliveries import Sink, read_deliveries
 from fleetfuel.tables import (
@@ -17,10 +22,11 @@ from fleetfuel.tables import (
     MONTHLY_USAGE,
     PUMP_ARCHIVE,
     TURPAK_SALES,
+    VEHICLE_LIMITS,
 )
 from fleetfuel.warehouse import Warehouse
 from tests.builders import as_arrow, event, pump_sale, response, turpak_response, values
-from tests.support import NOW
+from tests.support import NOW, assert_same_rows
 
 
 class CrashingWarehouse(Warehouse):
@@ -89,3 +95,30 @@ def test_no_event_is_counted_and_no_alert_raised_twice(warehouse, deliver):
     for table in (ALERT_OUTBOX, ALERT_LOG):
         assert values(warehouse.read(table), "threshold_pct", "usage_pct") == [(80, 80.0), (90, 90.0)]
     assert values(warehouse.read(ALERT_STATE), "first_threshold_pct", "max_threshold_pct") == [(80, 90)]
+
+
+def test_a_stream_continues_from_stored_usage_and_alerts(warehouse, stock, run, deliver):
+    stock(FUEL_EVENTS, event(liters=280), event("OTHER", 250))
+    earlier = NOW - timedelta(days=3)
+    run(run_cycle, API_RESPONSES.empty(warehouse.spark), feeds=(), report=False, as_of=earlier)
+    delivered = event(liters=30)
+    deliver(usage.raise_alerts, FUEL_EVENTS, [delivered], [delivered])
+    assert values(warehouse.read(MONTHLY_USAGE), "int(total_liters)", "status") == [(250, "WARNING"), (310, "EXCEEDED")]
+    assert values(warehouse.read(ALERT_LOG).where("day(sent_at) = 28"), "threshold_pct") == [100]
+    state = values(warehouse.read(ALERT_STATE), "max_threshold_pct", "first_triggered_at")
+    assert state == [(80, earlier), (100, earlier)]
+
+
+@pytest.mark.parametrize(("deliveries", "files"), [(1, 1), (2, 5), (3, 1)])
+def test_a_replay_leaves_the_alert_state_of_a_batch_run(sample, warehouse, tmp_path, deliveries, files):
+    rows = sample.tables["fuel_events"]
+    order = random.Random(1).sample(range(rows.num_rows), rows.num_rows)
+    (tmp_path / "events").mkdir()
+    for number in range(files):
+        pq.write_table(rows.take(order[number::files]), tmp_path / "events" / f"{number}.parquet")
+    with warehouse.transaction(NOW) as tx:
+        adopt_tables(tx, sample.folder, VEHICLE_LIMITS, ALERT_LOG, ALERT_STATE)
+    usage.replay_alerts(str(tmp_path / "events"), warehouse, lambda: NOW, deliveries)
+    sales = [row for row in sample.rows("fuel_events") if row["liters"] > 0]
+    expected = sample.sql(REFRESH_ALERT_STATE, fuel_events=sales)
+    assert_same_rows(warehouse.read(ALERT_STATE).drop("state_id").toArrow(), expected)

@@ -4,11 +4,11 @@ from datetime import timedelta
 
 import pytest
 
-from fleetfuel.jobs.alerts import dispatch_alerts, refresh_alerts
+from fleetfuel.jobs.alerts import deliver_alerts, dispatch_alerts, refresh_alerts
 from fleetfuel.jobs.maintenance import reset_alerts
 from fleetfuel.jobs.reports import stored_summary
 from fleetfuel.operators.alerts import due_alerts
-from fleetfuel.operators.dashboard import fleet_figures, search_limits, source_health
+from fleetfuel.operators.dashboard import fleet_figures, search_lists, source_health
 from fleetfuel.operators.events import slice_events
 from fleetfuel.operators.roster import attach_roster
 from fleetfuel.operators.usage import monthly_summary
@@ -16,6 +16,7 @@ from fleetfuel.settings import Settings
 from fleetfuel.tables import (
     ALERT_LOG,
     ALERT_OUTBOX,
+    ALERT_RECEIPTS,
     ALERT_STATE,
     DRIVER_ROSTER,
     FUEL_EVENTS,
@@ -103,10 +104,18 @@ def test_an_alert_is_sent_once_while_its_state_comes_and_goes(warehouse, stock):
 def test_an_undelivered_alert_stays_unlogged_and_is_not_queued_twice(warehouse, stock, run):
     stock(FUEL_EVENTS, event(liters=275))
     summary = stored_summary(warehouse.snapshot())
-    queued = run(dispatch_alerts, summary, receipts=ALERT_LOG.empty(warehouse.spark))
+
+    def deliver(*confirmed):
+        alert = {"year_month": "2026-05", "plate": "01AA001", "limit_bucket": "combined"}
+        receipts = (alert | {"threshold_pct": level, "delivered_at": f"2026-05-{day}"} for level, day in confirmed)
+        offered = run(deliver_alerts, summary, frame(warehouse.spark, ALERT_RECEIPTS, *receipts))
+        return values(offered, "threshold_pct", "delivery")
+
+    assert deliver() == [(80, "pending"), (90, "pending")]
     assert warehouse.read(ALERT_LOG).isEmpty()
-    assert run(dispatch_alerts, summary, receipts=queued.where("threshold_pct = 80")).isEmpty()
-    assert values(warehouse.read(ALERT_LOG), "threshold_pct", "sent_at") == [(80, NOW)]
+    assert deliver((80, 29), (80, 28), (100, 28)) == [(80, "delivered"), (90, "pending")]
+    assert deliver((80, 27)) == [(90, "pending")]
+    assert values(warehouse.read(ALERT_LOG), "threshold_pct", "day(sent_at)") == [(80, 28)]
     assert values(warehouse.read(ALERT_OUTBOX), "threshold_pct") == [80, 90]
 
 
@@ -137,12 +146,16 @@ def test_the_nearest_roster_may_lie_in_the_future(spark):
 
 
 def test_as_a_search_mode_unlimited_overrides_the_stored_mode(spark):
-    vehicles = frame(spark, VEHICLE_LIMITS, limit("A"), limit("B", unlimited=True)).selectExpr(
-        "*", "'İş %' AS user_name", "string(NULL) AS grade", "'Depo' AS directorate"
-    )
-    assert values(search_limits(vehicles, " iŞ %  D", "combined"), "plate") == ["A"]
-    assert values(search_limits(vehicles, "", "unlimited"), "plate") == ["B"]
-    assert values(search_limits(vehicles, "i%"), "plate") == []
+    limits = frame(spark, VEHICLE_LIMITS, limit("A"), limit("B", unlimited=True))
+    roster = frame(spark, DRIVER_ROSTER, *(roster_entry(plate, None, "İş %", directorate="Depo") for plate in "AB"))
+
+    def search(text, mode=None):
+        tables = FUEL_EVENTS.empty(spark), limits, ALERT_STATE.empty(spark), roster
+        return values(search_lists(*tables, text, "2026-05", mode=mode), "plate")
+
+    assert search(" iŞ %  D", "combined") == ["A"]
+    assert search("", "unlimited") == ["B"]
+    assert search("i%") == []
 
 
 def test_events_are_found_by_any_spelling_of_their_plate(spark):
