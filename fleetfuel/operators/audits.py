@@ -1,11 +1,11 @@
 """Accounts of what loads received and stored, and the slices in which they load."""
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import datetime, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetfuel.functions.arrays import text_array
@@ -16,13 +16,12 @@ from fleetfuel.settings import DEFAULTS, Settings
 from fleetfuel.sources.responses import FEED_SOURCES
 
 
-def _sources_of(spark: SparkSession, feeds: Collection[str]) -> DataFrame:
-    return spark.tvf.explode(text_array(FEED_SOURCES[feed] for feed in feeds)).toDF("source")
-
-
-def _together(*parts: DataFrame) -> DataFrame:
-    """The rows of all parts, to be summed up side by side without a join."""
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+def _per_source(feeds: Collection[str], totals: Iterable[str], *parts: DataFrame) -> DataFrame:
+    """The SQL ``totals`` over the rows of all parts side by side, for exactly the sources of the feeds."""
+    sources = [FEED_SOURCES[feed] for feed in feeds]
+    listed = parts[0].sparkSession.tvf.explode(text_array(sources)).toDF("source")
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts, listed)
+    return rows.where(F.col("source").isin(sources)).groupBy("source").agg(*map(F.expr, totals))
 
 
 def source_outcomes(polls: DataFrame, added: DataFrame, feeds: Collection[str]) -> DataFrame:
@@ -39,13 +38,11 @@ def source_outcomes(polls: DataFrame, added: DataFrame, feeds: Collection[str])
             format_string('responses=%d, failed=%d, received=%d', count(status), count(failure), nvl(sum(received), 0)),
             'last failure: ' || max_by(detail, if(failure IS NULL, NULL, response_id))) AS detail""",
     ]
-    rows = _together(polls, _sources_of(polls.sparkSession, feeds), added.select("source", "liters"))
-    return rows.groupBy("source").agg(*map(F.expr, totals))
+    return _per_source(feeds, totals, polls, added.select("source", "liters"))
 
 
 def export_outcomes(records: DataFrame, added: DataFrame, feeds: Collection[str]) -> DataFrame:
     """One run per feed that is off, from the records of the one export that stood in for it, if any."""
-    sources = _sources_of(records.sparkSession, feeds)
     seen = records.selectExpr("source", "file_id", "file_name", "error", "reject_reason IS NULL AS is_valid")
     totals = [
         *(f"max({column}) AS {column}" for column in ("file_id", "file_name", "error")),
@@ -53,8 +50,7 @@ def export_outcomes(records: DataFrame, added: DataFrame, feeds: Collection[str]
         "count(liters) AS rows_loaded",
         "coalesce(sum(liters), 0) AS liters_loaded",
     ]
-    per_source = _together(seen, sources, added.select("source", "liters")).groupBy("source").agg(*map(F.expr, totals))
-    return per_source.join(sources, "source", "left_semi").selectExpr(
+    return _per_source(feeds, totals, seen, added.select("source", "liters")).selectExpr(
         "*",
         "CASE WHEN file_id IS NULL THEN 'skipped' WHEN error IS NULL THEN 'ok' ELSE 'error' END AS status",
         "'feed is off; ' || nvl(file_name || ': ' || nvl(error, 'valid=' || valid_rows), 'no export') AS detail",
