@@ -14,7 +14,8 @@ def card_sharing(events: DataFrame) -> DataFrame:
     vehicle = F.concat(F.lit("v"), clean_plate("plate"))
     # A vehicle without a card is linked to itself, so that it forms a group too.
     card = F.coalesce(F.concat(F.lit("c"), identifier("card_no")), vehicle)
-    members = connected_components(spellings.select(vehicle.alias("node"), card.alias("other"))).selectExpr(
+    edges = materialize(spellings.select(vehicle.alias("node"), card.alias("other")), "card-uses")
+    members = connected_components(edges).selectExpr(
         "component", "if(startswith(node, 'v'), substr(node, 2), NULL) AS plate"
     )
     groups = members.groupBy("component").agg(

@@ -44,35 +44,40 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"node": nodes, "root": nodes.take(_lowest_linked(len(nodes), left, right))})
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
     """Name the ``component`` of every ``node`` of an undirected graph whose edges join ``node`` and ``other``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): in each pass every node is
     merged into a neighbour of low random priority, which shrinks even a long chain by a constant
     factor. Each task also merges whatever its own share of the edges connects, which saves the many
     last passes over a graph that has become small. Rebalancing splits the edges of a hub over tasks.
+    Tasks are sized by counting the edges, in both directions, so ``edges`` is read twice.
     """
     node_type = edges.schema["node"].dataType.simpleString()
     merges = []
     while True:
-        seed = len(merges)
+        seed, tasks = len(merges), 2 * edges.count() // edges_per_task + 1
+        if tasks > 1:
+            both_ways = "inline(array(struct(node, other), struct(other AS node, node AS other)))"
+            edges = edges.selectExpr(both_ways).hint("rebalance", "node")
         roots = materialize(
-            edges.selectExpr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
-            .hint("rebalance", "node")
+            edges.coalesce(tasks)
             .selectExpr("*", f"xxhash64(node, {seed}) AS node_priority", f"xxhash64(other, {seed}) AS other_priority")
             .mapInArrow(_local_roots, f"node {node_type}, root {node_type}"),
             "local-roots",
         )
+        if tasks == 1:
+            merges.append(roots.withColumnRenamed("root", "component"))
+            break
         merged = roots.groupBy("node").agg(F.min("root").alias("component"))
         merges.append(merged)
         # A node that several tasks saw ties their roots together.
         ties = roots.join(merged, "node").where("root != component")
         edges = materialize(ties.selectExpr("root AS node", "component AS other").distinct(), "contracted-edges")
-        if edges.isEmpty():
-            break
 
     def through(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        onward = materialize(later, "components").selectExpr("node AS component", "component AS final")
-        return earlier.join(onward, "component", "left").selectExpr("node", "coalesce(final, component) AS component")
+        onward = later.selectExpr("node AS component", "component AS final")
+        joined = earlier.join(onward, "component", "left")
+        return materialize(joined.selectExpr("node", "coalesce(final, component) AS component"), "components")
 
     return reduce(through, reversed(merges))

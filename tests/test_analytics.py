@@ -19,7 +19,8 @@ from tests.builders import event, frame, values
 CUTOFF = datetime(2026, 4, 16)
 
 
-def test_a_long_chain_a_hub_and_loose_ends_form_the_right_components(cluster_like):
+@pytest.mark.parametrize("edges_per_task", [100, 10**6])
+def test_a_long_chain_a_hub_and_loose_ends_form_the_right_components(cluster_like, edges_per_task):
     chance = random.Random(1)
     edges = [(f"chain{n}", f"chain{n + 1}") for n in range(300)] + [("hub", f"spoke{n}") for n in range(300)]
     edges += [(f"any{chance.randrange(200)}", f"any{chance.randrange(200)}") for _ in range(120)] + [("alone", "alone")]
@@ -29,7 +30,7 @@ def test_a_long_chain_a_hub_and_loose_ends_form_the_right_components(cluster_lik
         links[other].add(node)
 
     graph = cluster_like.createDataFrame(pa.table(list(zip(*edges)), ["node", "other"]))
-    labels = values(connected_components(graph), "node", "component")
+    labels = values(connected_components(graph, edges_per_task), "node", "component")
     for node, component in labels:
         found[component].add(node)
     assert len(labels) == len(links)
