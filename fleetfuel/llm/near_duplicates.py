@@ -4,7 +4,8 @@ A sketch is the k smallest values of one hash function over a document's word sh
 values propose pairs, the sketch of a pair's union estimates its similarity, and the full sets decide.
 
 Only the groups are wanted, not every link. So each list is first compared with one leader, which joins a group
-of any size in linear time, and then only those members are paired that are still apart and could be alike.
+of any size in linear time, and then only those members are paired that are still apart. Where a list is crowded,
+as with the pages of one template, exact bounds on the members' whole sets decide which of them could be alike.
 """
 
 from collections.abc import Iterator
@@ -26,8 +27,9 @@ from fleetfuel.scaling.ordering import first_per_key
 from fleetfuel.scratch import materialize
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-# A longer list is worth a count of its members' shingles before any of them are paired.
+# The members of a longer list are listed again, by their whole sets, before any of them are paired.
 _CROWDED_LIST = 16
+_PARITY_WORDS = 16
 # A longer list is paired block by block, so that no task has to hold or walk all of it.
 _LIST_BLOCK = 512
 
@@ -57,7 +59,7 @@ class Similarity:
 
     def is_reached(self, common: str, size: str, other_size: str) -> str:
         """SQL that tells whether sets of these sizes are linked if they have ``common`` shingles."""
-        return f"100 * {common} >= {self.percent} * ({size} + {other_size} - {common})"
+        return f"{100 + self.percent} * {common} >= {self.percent} * ({size} + {other_size})"
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -88,7 +90,10 @@ def _sketch(similarity: Similarity, texts: pa.Array) -> dict:
 
 
 def _list_shingles(width: int, texts: pa.Array) -> dict:
-    return {"shingles": list(_shingle_sets(texts, width))}
+    """Each whole set, and its parity in many bins. Two sets differ in at least as many shingles as parity bits."""
+    sets, bins = list(_shingle_sets(texts, width)), 64 * _PARITY_WORDS
+    odd = (np.bincount(shingles % bins, minlength=bins) % 2 for shingles in sets)
+    return {"sketch": sets, "parity": [np.packbits(bits).view(np.int64) for bits in odd]}
 
 
 def _count_common(width: int, texts: pa.Array, other_texts: pa.Array) -> dict:
@@ -108,8 +113,8 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _indexed_values(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each set, the rarest values of its sketch: just so many that a similar sketch has one among its own.
+def _indexed_values(sets: DataFrame, matches_needed: str) -> DataFrame:
+    """For each set, the rarest values of its sketch: so many that a sketch with ``matches_needed`` indexes one too.
 
     Boilerplate is thus indexed only for documents that hold little else, and a unique value never is.
     """
@@ -119,7 +124,7 @@ def _indexed_values(sets: DataFrame, similarity: Similarity) -> DataFrame:
         retained.join(shared, "value")
         .groupBy("node", "length")
         .agg(F.expr("sort_array(collect_list(struct(count, value))) AS shared"))
-        .selectExpr("*", f"size(shared) - {similarity.matches_needed('length')} + 1 AS indexed")
+        .selectExpr("*", f"size(shared) - {matches_needed} + 1 AS indexed")
         .where("indexed > 0")
         .selectExpr("node", "length - size(shared) AS unshared", "slice(shared.value, 1, indexed) AS values")
     )
@@ -127,13 +132,13 @@ def _indexed_values(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _inverted_lists(indexed: DataFrame) -> DataFrame:
     """The members of all lists of two or more, each with its list's ``leader``: the least peculiar member."""
-    members = indexed.selectExpr("node", "unshared", "posexplode(values) AS (place, value)")
+    members = indexed.selectExpr("node", "unshared", "explode(values) AS value")
     lists = members.groupBy("value").agg(F.expr("min(struct(unshared, node)).node AS leader"), F.expr("count(*) AS n"))
     return members.join(materialize(lists.where("n > 1").drop("n"), "leaders"), "value").drop("unshared")
 
 
 def _with_texts(sets: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = materialize(sets.selectExpr("struct(doc_id, text_hash) AS row", "node", "n_shingles", "sketch"), "wanted")
+    wanted = sets.selectExpr("struct(doc_id, text_hash) AS row", "node", "n_shingles", "sketch")
     found = texts.selectExpr("struct(doc_id, text_hash) AS row", "text").join(wanted, "row")
     return found.drop("row").dropDuplicates(["node"])
 
@@ -159,60 +164,56 @@ def _links(pairs: DataFrame, listed: DataFrame, similarity: Similarity) -> DataF
     return materialize(links.select("node", "other"), "links")
 
 
-def _unsettled_members(followers: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of lists that span several groups. ``in_main`` tells those of the list's largest group."""
-    placed = followers.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = materialize(placed.drop("leader"), "placed")
+def _in_mixed_lists(members: DataFrame) -> DataFrame:
+    """The members of lists that span several groups. ``in_main`` tells those of the list's largest ``component``."""
     mixed = (
-        placed.groupBy("value", "component")
+        members.groupBy("value", "component")
         .count()
         .groupBy("value")
         .agg(F.expr("max(struct(count, component)) AS main"), F.expr("sum(count) AS n_members"))
         .where("n_members > main.count")
     )
-    return placed.join(materialize(mixed, "mixed-lists"), "value").selectExpr(
+    found = members.join(materialize(mixed, "mixed-lists"), "value").selectExpr(
         "* EXCEPT (main)", "component = main.component AS in_main", "main.count AS n_main"
     )
+    return materialize(found, "unsettled")
 
 
-def _with_reach(members: DataFrame, listed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add ``reach``: the most shingles that a member can have in common with another member of its list.
+def _pairs_in_short_lists(members: DataFrame) -> DataFrame:
+    """The members of one list that are still apart. No member has more than ``_CROWDED_LIST`` partners in a list."""
+    others = members.selectExpr("value", "node AS other", "component AS other_component")
+    return members.join(others, "value").where("component < other_component").select("node", "other").distinct()
 
-    In crowded lists, shingles that only one member has are ruled out. That is what keeps the pages of one
-    template, which are all somewhat alike, from being compared with each other.
+
+def _listed_by_whole_sets(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """Inverted lists of the rarest shingles of the texts, which miss no link (Xiao et al., WWW 2008).
+
+    ``reach`` is the most that a member has in common with another whom it first meets in this list.
     """
-    crowded = f"n_members > {_CROWDED_LIST}"
-    texts = listed.select("node", "text").join(members.where(crowded), "node", "left_semi")
     list_shingles = partial(_list_shingles, similarity.shingle_words)
-    private = (
-        annotate(texts, [F.col("text")], "shingles array<long>", lambda: list_shingles)
-        .selectExpr("node", "explode(shingles) AS shingle")
-        .groupBy("shingle")
-        .agg(F.expr("min(node) AS node"), F.expr("count(*) AS holders"))
-        .where("holders = 1")
-        .groupBy("node")
-        .agg(F.expr("count(*) AS n_private"))
-    )
+    whole = annotate(crowd, [F.col("text")], "sketch array<long>, parity array<long>", lambda: list_shingles)
+    whole = materialize(whole.selectExpr("* EXCEPT (text)", "bigint(size(sketch)) AS n_shingles"), "whole-sets")
+    indexed = _indexed_values(whole, f"int(({similarity.percent}L * length + 99) div 100)")
     return (
-        members.join(listed.select("node", "n_shingles"), "node")
-        .join(private, "node", "left")
-        .withColumn("reach", F.expr(f"n_shingles - if({crowded}, coalesce(n_private, 0), 0)"))
+        materialize(indexed.join(whole.drop("sketch"), "node"), "indexed-shingles")
+        .selectExpr("*", "posexplode(values) AS (place, value)")
+        .selectExpr("* EXCEPT (values, unshared, place)", "n_shingles - unshared - place AS reach")
     )
 
 
-def _pairs_across_groups(members: DataFrame, indexed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each pair of a list's members that is still apart and within reach, once: from the first list they share.
+def _pairs_in_crowds(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of one list that are still apart, and whose reach and parity allow a link.
 
-    The smaller set of a pair seeks the larger. Members of a list's main group never meet each other.
+    The smaller set of a pair seeks the larger, and only if its own reach would do for a set of its size. Members of
+    a list's main group never meet each other.
     """
-    members = members.join(indexed.select("node", "values"), "node").selectExpr(
+    members = members.selectExpr(
         "value",
         "in_main",
         f"(n_main - 1) div {_LIST_BLOCK} + 1 AS main_blocks",
         f"(n_members - n_main - 1) div {_LIST_BLOCK} + 1 AS side_blocks",
-        "struct(node, component, n_shingles, reach, slice(values, 1, place) AS earlier) AS member",
+        "struct(node, component, n_shingles, reach, parity) AS member",
     )
-    members = materialize(members, "unsettled")
     sought = members.selectExpr(
         "value",
         "if(in_main, side_blocks, 0) + pmod(xxhash64(member.node), if(in_main, main_blocks, side_blocks)) AS block",
@@ -221,28 +222,32 @@ def _pairs_across_groups(members: DataFrame, indexed: DataFrame, similarity: Sim
     seekers = members.where(similarity.is_reached("member.reach", "member.n_shingles", "member.n_shingles")).selectExpr(
         "value", "explode(sequence(0, side_blocks + if(in_main, 0, main_blocks) - 1)) AS block", "member AS a"
     )
+    differing = " + ".join(f"bit_count(a.parity[{word}] ^ b.parity[{word}])" for word in range(_PARITY_WORDS))
+    most_common = f"least(a.reach, b.reach, (a.n_shingles + b.n_shingles - ({differing})) div 2)"
     return (
         seekers.join(sought, ["value", "block"])
         .where("a.component != b.component AND (a.n_shingles, a.node) < (b.n_shingles, b.node)")
-        .where(similarity.is_reached("least(a.reach, b.reach)", "a.n_shingles", "b.n_shingles"))
-        .where("NOT arrays_overlap(a.earlier, b.earlier)")
+        .where(similarity.is_reached(most_common, "a.n_shingles", "b.n_shingles"))
         .selectExpr("a.node AS node", "b.node AS other")
+        .distinct()
     )
 
 
 def _groups_of_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
-    indexed = materialize(_indexed_values(sets, similarity), "indexed-values")
+    indexed = materialize(_indexed_values(sets, similarity.matches_needed("length")), "indexed-values")
     members = materialize(_inverted_lists(indexed), "lists")
     listed = materialize(_with_texts(sets.join(members, "node", "left_semi"), texts), "listed-sets")
     followers = members.where("node != leader")
     to_leaders = followers.selectExpr("node", "leader AS other").distinct()
-    groups = materialize(connected_components(_links(to_leaders, listed, similarity)), "groups")
-
-    unsettled = _with_reach(_unsettled_members(followers, groups), listed, similarity)
-    further = _links(_pairs_across_groups(unsettled, indexed, similarity), listed, similarity)
-    if further.isEmpty():
-        return groups
+    groups = connected_components(_links(to_leaders, listed, similarity))
+
+    placed = followers.join(groups, "node", "left").selectExpr("value", "node", "nvl(component, node) AS component")
+    unsettled, is_crowded = _in_mixed_lists(placed), F.col("n_members") > _CROWDED_LIST
+    crowd = unsettled.where(is_crowded).select("node", "component").distinct()
+    relisted = _listed_by_whole_sets(crowd.join(listed.select("node", "text"), "node"), similarity)
+    in_crowds = _pairs_in_crowds(_in_mixed_lists(relisted), similarity)
+    further = _links(_pairs_in_short_lists(unsettled.where(~is_crowded)).union(in_crowds), listed, similarity)
     return connected_components(groups.selectExpr("node", "component AS other").unionByName(further))
 
 

@@ -64,9 +64,10 @@ def test_crowds_of_near_copies_and_of_template_pages_are_not_compared_pair_by_pa
     base, template = unique_words("base", 200), unique_words("template", 100)
     copies = [edited(base, seed, 1) for seed in range(1200)]
     pages = [template + unique_words(seed, 15) for seed in range(1200)]
-    groups = near_duplicate_groups(documents(spark, enumerate(copies + pages)))
-    assert values(groups.where("kept"), "doc_id") == [0, *range(1200, 2400)]
-    assert sum(compared) < 10 * 2400
+    far = [[word if (n - seed) % 20 else "x" for n, word in enumerate(base)] + [str(seed)] for seed in range(600)]
+    groups = near_duplicate_groups(documents(spark, enumerate(copies + pages + far)))
+    assert values(groups.where("kept"), "doc_id") == [0, *range(1200, 2420)]
+    assert sum(compared) < 10 * 3000
 
 
 @pytest.mark.parametrize("percent", [80, 85])
