@@ -6,6 +6,7 @@ discounted by the share of its text that is links. The best container is kept, w
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from html import unescape
 
@@ -43,6 +44,8 @@ _FURNITURE_WORDS = frozenset(
     header masthead footer""".split()
 )
 _ARTICLE_WORDS = frozenset("article content main post entry story body text".split())
+# Names such as "has-sidebar" and "tag-social", which describe the page around an element or file it.
+_REMARK = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*|\bcomments-(?:open|closed)")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -105,7 +108,7 @@ def _element(tag: str, attributes: dict[str, str], parent: _Element) -> _Element
     words, role = {"header"} if tag == "header" else set(), attributes.get("role")
     if attributes:
         names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
-        words.update(word.lower() for word in _NAME_WORD.findall(names))
+        words.update(word.lower() for word in _NAME_WORD.findall(_REMARK.sub("", names)))
         is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")) is not None
         element.is_furniture |= is_hidden or role in _FURNITURE_ROLES
     if parent.article or not words.isdisjoint(_ARTICLE_WORDS - {"main"}):
@@ -212,16 +215,29 @@ def _measure(elements: list[_Element], paragraphs: list[_Paragraph]) -> None:
         element.parent.link_chars += element.link_chars
 
 
-def _without_furniture(elements: list[_Element], paragraphs: list[_Paragraph]) -> list[_Paragraph]:
+def _without(
+    is_furniture: Callable[[_Element], bool], elements: list[_Element], paragraphs: list[_Paragraph]
+) -> list[_Paragraph]:
     _measure(elements, paragraphs)
+    for element in elements[1:]:
+        element.is_furniture |= element.parent.is_furniture or is_furniture(element)
+    return [paragraph for paragraph in paragraphs if not paragraph.block.is_furniture]
+
+
+def _without_furniture(elements: list[_Element], paragraphs: list[_Paragraph]) -> list[_Paragraph]:
+    """A suspect element stays only if it holds the headline and most of the text that is no plain furniture."""
     for element in reversed(elements[1:]):
         element.parent.links += element.links
         element.parent.holds_headline |= element.holds_headline
-    for element in elements[1:]:
-        wraps_page = element.holds_headline and element.tag != "header" and 2 * element.chars > elements[0].chars
+
+    def is_plain(element: _Element) -> bool:
         is_menu = element.links >= 3 and element.tag in ("ul", "ol") and element.link_density > 0.9
-        element.is_furniture |= element.parent.is_furniture or is_menu or (element.is_suspect and not wraps_page)
-    return [paragraph for paragraph in paragraphs if not paragraph.block.is_furniture]
+        return is_menu or (element.is_suspect and not element.holds_headline)
+
+    def is_masthead(element: _Element) -> bool:
+        return element.is_suspect and (element.tag == "header" or 2 * element.chars <= elements[0].chars)
+
+    return _without(is_masthead, elements, _without(is_plain, elements, paragraphs))
 
 
 def _pass_points_up(paragraphs: list[_Paragraph]) -> None:

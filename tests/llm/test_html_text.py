@@ -24,7 +24,8 @@ LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}, that you may lik
         f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}</article><footer>{CHATTER}</footer>",
         f"<div><div><p>Short teaser.</p></div><div>{STORY}</div><div><a href='/'>{CHATTER}</a></div></div>",
         f"<main>{STORY}<section id='readerComments'><article><p>{CHATTER}</p></article></section></main>",
-        f"<div class='cookie-notice'>We use cookies.</div><div class='content has-sidebar'><div>{STORY}</div></div>",
+        f"<div class='cookie-notice'>{CHATTER}</div><div class='sidebar-left layout'><div>{STORY}</div></div>",
+        f"<div id=masthead><h1>Site</h1></div><div class='has-sidebar tag-social'>{STORY.replace('h1', 'h2')}</div>",
         f"<form><div>{STORY}</div><form><label>Search</label><button>Go</button></form></form>",
         f"<article><header><h1>Calm water</h1></header><div><p>{FIRST}</div><aside>Ad</aside><p>{SECOND}</article>",
         f"<h1>Calm water</h1><div><p>{FIRST}</p></div><div class=ad>{CHATTER}</div><div><p>{SECOND}</p></div>",
