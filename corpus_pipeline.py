@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 documents with the columns they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from fleetfuel.llm.queries import TRAINING_MIXTURE, read_table, word_tokenizatio
 from fleetfuel.llm.token_files import checksum_token_files, write_token_files
 from fleetfuel.llm.topics import with_topics
 from fleetfuel.scratch import materialize, scratch_folder
+from fleetfuel.session import build_session
 
 LEAST_LANGUAGE_SCORE = 0.4
 
@@ -78,3 +81,16 @@ def run(spark: SparkSession, sf_dir: str, token_path: str | None = None) -> Data
     for name, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return write(spark, docs, sf_dir, token_path)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into the token files of a training run.")
+    parser.add_argument("data_dir", help="folder with the Parquet datasets of the documents and the benchmark")
+    parser.add_argument("token_path", help="new folder for the token files")
+    args = parser.parse_args()
+    written = run(build_session(), args.data_dir, args.token_path)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
