@@ -58,48 +58,72 @@ _WORDINGS = [
     ("apache-1.1", "apache", "this product includes software developed by the apache software foundation"),
     ("apache-2.0", "compliance", f"you may not use this file except in compliance with the {_LICENSE} you may obtain"),
     ("apache-2.0", "asf", "licensed to the apache software foundation asf under one or more contributor"),
+    ("apache-2.0", "reproduction", "terms and conditions for use reproduction and distribution"),
     ("artistic-1.0", "semblance", "copyright holder maintains some semblance of artistic control"),
+    ("artistic-2.0", "artistic", "copyright holder maintains some artistic control over the development"),
     ("beerware", "beer", "you think this stuff is worth it you can buy (?:me|us) a beer in return"),
+    ("blessing", "blessing", "in place of a legal notice here is a blessing"),
     ("blueoak-1.0.0", "protecting", "as much permission to work with this software as possible while protecting"),
     ("bsd", "redistribution", _BSD),
     ("bsd-2-clause", "redistribution", f"{_BSD}{_CLAUSES} with the distribution this software is"),
     ("bsd-3-clause", "endorse", f"{_BSD}{_CLAUSES} be used to endorse or promote"),
-    ("bsd-4-clause", "advertising", f"{_BSD}{_CLAUSES} all advertising materials{_CLAUSES} promote products"),
     ("bsd-3-clause-clear", "patent", "no express or implied licenses to any party s patent rights are granted"),
+    ("bsd-4-clause", "advertising", f"{_BSD}{_CLAUSES} all advertising materials{_CLAUSES} promote products"),
     ("bsl-1.0", "organization", "permission is hereby granted free of charge to any person or organization obtaining"),
     ("busl-1.1", "anniversary", "on the change date or the fourth anniversary of the first publicly available"),
     ("cc0-1.0", "waived", "has waived all copyright and related or neighbou?ring rights"),
+    ("cc0-1.0", "affirmer", "affirmer hereby overtly fully permanently irrevocably and unconditionally waives"),
+    ("cddl", "cddl", "cddl header (?:start|end)"),
+    ("commons-clause", "sell", "the license does not grant to you the right to sell the software"),
     ("elastic-2.0", "hosted", "you may not provide the software to third parties as a hosted or managed service"),
+    ("fair", "instrument", "usage of the works is permitted provided that this instrument is retained"),
     ("fsfap", "royalty", "with or without modification are permitted in any medium without royalty"),
+    ("fsful", "unlimited", "the free software foundation gives unlimited permission to copy"),
+    ("ftl", "freetype", "this file is part of the freetype project and may only be used"),
     ("gfdl", "invariant", "with no invariant sections (?:with )?no front cover texts"),
     ("hpnd", "supporting", "that copyright notice and this permission notice appear in supporting documentation"),
     ("ijg", "jpeg", "based in part on the work of the independent jpeg group"),
     ("isc", "fee", "for any purpose with or without fee is hereby granted provided that the above copyright notice"),
     ("json", "evil", "the software shall be used for good not evil"),
     ("libpng", "png", "the png reference library is supplied as is"),
+    ("lppl", "lppl", "this work has the lppl maintenance status"),
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
     ("mpl-2.0", "mpl", "if a copy of the mpl was not distributed with this file"),
     ("ms-pl", "governs", "this license governs use of the accompanying software"),
     ("ncsa", "deal", "to deal with the software without restriction"),
+    ("nist-pd", "nist", "works of nist employees are not subject to copyright protection"),
     ("ofl", "font", "neither the font software nor any of its individual components"),
+    ("ogl-uk", "sector", "contains public sector information"),
     ("openssl", "openssl", "this product includes software developed by the openssl project"),
+    ("php", "php", "this product includes php software freely available from"),
     ("postgresql", "fee", "for any purpose without fee and without a written agreement is hereby granted"),
-    ("blessing", "blessing", "in place of a legal notice here is a blessing"),
+    ("tcl", "authors", "the authors hereby grant permission to use copy modify distribute and license this"),
+    ("unicode", "unicode", "to any person obtaining a copy of the unicode data files"),
     ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("us-government", "government", "(?:a )?work of the (?:united states|u s|us) (?:federal )?government"),
+    ("vim", "charityware", "vim is charityware"),
     ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
 ]
 
-# Addresses at which licences are published. Those of Creative Commons and GNU follow from their tables below.
+# Addresses at which licences are published. Those of Creative Commons follow from its table below.
 _ADDRESSES = [
+    ("agpl", "agpl", "gnu org licenses agpl"),
     ("apache-2.0", "apache", "apache org licenses license 2 0"),
+    ("artistic-2.0", "perlfoundation", "perlfoundation org artistic license 2 ?0"),
+    ("blueoak-1.0.0", "blueoakcouncil", "blueoakcouncil org license 1 0 0"),
     ("bsd-2-clause", "opensource", "opensource org licenses? bsd 2 clause"),
     ("bsd-3-clause", "opensource", "opensource org licenses? bsd 3 clause"),
     ("bsl-1.0", "boost", "boost org license 1 0"),
     ("cc0-1.0", "publicdomain", "creativecommons org publicdomain zero 1 0"),
+    ("cecill", "cecill", "cecill info licences"),
     ("epl-1.0", "eclipse", "eclipse org legal epl v10"),
     ("epl-2.0", "eclipse", "eclipse org legal epl (?:2 0|v20)"),
+    ("gfdl", "fdl", "gnu org (?:licenses|copyleft) fdl"),
+    ("gpl", "gpl", "gnu org (?:licenses(?: old licenses)?|copyleft) gpl"),
     ("isc", "opensource", "opensource org licenses? isc"),
+    ("lgpl", "lgpl lesser", "gnu org (?:licenses(?: old licenses)? lgpl|copyleft lesser)"),
+    ("lppl", "lppl", "latex project org lppl"),
     ("mit", "mit", "opensource org licenses? mit|mit license org"),
     ("mpl-2.0", "mozilla", "mozilla org (?:en us )?mpl 2 0"),
     ("odbl-1.0", "opendatacommons", "opendatacommons org licenses odbl"),
@@ -107,7 +131,9 @@ _ADDRESSES = [
     ("ofl", "sil openfontlicense", "scripts sil org ofl|openfontlicense org"),
     ("pddl-1.0", "opendatacommons", "opendatacommons org licenses pddl"),
     ("public-domain", "publicdomain", "creativecommons org publicdomain mark 1 0"),
+    ("unicode", "unicode", "unicode org (?:license|copyright)"),
     ("unlicense", "unlicense", "unlicense org"),
+    ("w3c", "w3", "w3 org consortium legal"),
     ("wtfpl", "wtfpl", "wtfpl net"),
 ]
 
@@ -177,35 +203,52 @@ _CC_CONDITIONS = {
 _CC_LICENSES = ["by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd"]
 _CC_VERSIONS = ["1.0", "2.0", "2.5", "3.0", "4.0"]
 
-# Licences without versions, by name. Their labels are also recognised in SPDX tags.
+# Licences that their name identifies. Their labels are also recognised in SPDX tags.
 _NAMES = [
     ("0bsd", "0bsd bsd", "0bsd|(?:zero|0) clause bsd|bsd zero clause"),
+    ("aladdin", "aladdin", f"aladdin free public {_LICENSE}"),
     ("beerware", "beerware ware", f"beer ?ware {_LICENSE}"),
+    ("bitstream-vera", "bitstream", f"bitstream vera (?:fonts? )?{_LICENSE}"),
     ("bsd-2-clause", "bsd", f"(?:bsd 2 clause|(?:2 clause|two clause|simplified) bsd)(?: {_LICENSE})?"),
+    ("bsd-2-clause-patent", "patent", f"bsd (?:2 clause )?(?:plus )?patent {_LICENSE}"),
     ("bsd-3-clause", "bsd", f"(?:bsd 3 clause|(?:3 clause|three clause|new|modified) bsd)(?: {_LICENSE})?"),
     ("bsd-3-clause-clear", "bsd", f"clear bsd {_LICENSE}|bsd 3 clause clear"),
     ("bsd-4-clause", "bsd", f"(?:bsd 4 clause|(?:4 clause|four clause|original) bsd)(?: {_LICENSE})?"),
     ("cc0-1.0", "cc0 cc commons", "(?:cc0|cc zero|creative commons (?:zero|cc0))(?: 1 0)?(?: universal)?"),
     ("curl", "curl", f"curl {_LICENSE}"),
+    ("dl-de-by-2.0", "datenlizenz", "datenlizenz deutschland namensnennung (?:version )?2 0"),
+    ("dl-de-zero-2.0", "datenlizenz", "datenlizenz deutschland zero"),
+    ("erlpl-1.1", "erlang", f"erlang public {_LICENSE}"),
     ("ftl", "freetype", f"freetype (?:project )?{_LICENSE}"),
     ("hpnd", "historical", "historical permission notice and disclaimer"),
     ("icu", "icu", f"icu {_LICENSE}"),
     ("imagemagick", "imagemagick", f"imagemagick {_LICENSE}"),
+    ("info-zip", "zip", f"info zip {_LICENSE}"),
+    ("ipa", "ipa", f"ipa font {_LICENSE}"),
     ("isc", "isc", f"isc {_LICENSE}d?|{_UNDER}isc"),
+    ("libpng", "libpng", f"libpng {_LICENSE}"),
+    ("miros", "miros", f"miros {_LICENSE}"),
     ("mit", "mit expat", f"(?:mit|expat) (?:style )?{_LICENSE}d?|{_UNDER}mit(?: {_LICENSE})?|{_LICENSE} mit"),
     ("mit-0", "mit", f"(?:{_UNDER})?mit (?:no attribution|0 {_LICENSE})"),
     ("ms-pl", "microsoft", f"microsoft public {_LICENSE}"),
     ("ms-rl", "microsoft", f"microsoft reciprocal {_LICENSE}"),
     ("ncsa", "ncsa", f"ncsa (?:open source )?{_LICENSE}"),
+    ("ngpl", "nethack", f"nethack general public {_LICENSE}"),
+    ("ntp", "ntp", f"ntp {_LICENSE}"),
     ("openssl", "openssl ssleay", f"(?:openssl|ssleay) {_LICENSE}"),
+    ("opubl-1.0", "publication", f"open publication {_LICENSE}"),
     ("postgresql", "postgresql", f"postgresql {_LICENSE}"),
     ("ruby", "ruby", f"ruby (?:s )?{_LICENSE}|same terms as ruby"),
+    ("sendmail", "sendmail", f"sendmail {_LICENSE}"),
+    ("sissl", "sun", f"sun industry standards source {_LICENSE}"),
     ("sleepycat", "sleepycat", f"sleepycat (?:public )?{_LICENSE}"),
     ("unicode", "unicode", f"unicode (?:inc )?{_LICENSE}"),
     ("unlicense", "unlicense", "the unlicense"),
     ("vim", "vim", f"vim {_LICENSE}"),
     ("w3c", "w3c", f"w3c (?:software|document)(?: and document)?(?: notice and)? {_LICENSE}"),
+    ("watcom-1.0", "watcom", f"open watcom public {_LICENSE}"),
     ("wtfpl", "wtfpl want", f"wtfpl|do what the [^ ]+ you want to public {_LICENSE}"),
+    ("wxwindows", "wxwindows", f"wxwindows (?:library )?{_LICENSE}"),
     ("x11", "x11", f"x11 {_LICENSE}"),
     ("zlib", "zlib", f"zlib (?:libpng )?{_LICENSE}"),
 ]
@@ -213,21 +256,27 @@ _NAMES = [
 # Statements that settle the terms without naming one licence, and riders to licences.
 _STATEMENTS = [
     ("artistic", "perl", "under the same terms as perl(?: itself)?"),
+    ("autoconf-exception", "autoconf", "autoconf configure script exception"),
+    ("bison-exception", "bison", "contains part or all of the bison parser skeleton"),
     ("bsd", "bsd", f"bsd (?:style |like )?{_LICENSE}d?"),
     ("classpath-exception", "classpath", "classpath exception"),
     ("commons-clause", "commons", "commons clause"),
+    ("font-exception", "font", "as a special exception if you create a document which uses this font"),
     ("gcc-exception", "gcc", "gcc runtime library exception"),
     ("gpl", "publique", "licence publique générale(?: gnu)?"),
     ("gpl", "licencia", "licencia pública general(?: de)?(?: gnu)?"),
     ("llvm-exception", "llvm", "llvm exceptions?"),
     ("no-ai-training", "train training", "not be used (?:to train|for training) (?:any )?(?:ai|machine learning)"),
+    ("no-ai-training", "mining", "rights (?:are reserved )?(?:including those )?for text and data mining"),
     ("no-redistribution", "reproduced", "no part of this [^ ]+ may be reproduced"),
     ("no-redistribution", "redistributed", "may not be (?:[^ ]+ ){0,5}redistributed"),
     ("non-commercial", "commercial noncommercial", "for (?:[^ ]+ ){0,2}non ?commercial (?:use|purposes) only"),
     ("openrail", "openrail rail", "(?:creativeml|bigscience|bigcode) open ?rail(?: m)?"),
+    ("personal-use", "personal", "for (?:your )?personal use only"),
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
     ("proprietary", "prohibited", "unauthori[sz]ed (?:copying|reproduction|distribution) (?:[^ ]+ ){0,8}prohibited"),
     ("proprietary", "agreement", f"end user {_LICENSE} agreement"),
+    ("proprietary", "property", "licensed materials property of"),
     ("public-domain", "domain", "(?:released|placed|dedicated|is|are) (?:in|into|to) the public domain"),
     ("public-domain", "domaine", "dans le domaine public"),
     ("public-domain", "dominio", "(?:de|en el) dominio público"),
@@ -238,6 +287,9 @@ _STATEMENTS = [
     ("reserved", "reservados", "todos los derechos reservados|todos os direitos reservados"),
     ("reserved", "riservati", "tutti i diritti riservati"),
     ("reserved", "voorbehouden", "alle rechten voorbehouden"),
+    ("reserved", "zastrzeżone", "wszelkie prawa zastrzeżone"),
+    ("reserved", "förbehållna", "alla rättigheter förbehållna"),
+    ("reserved", "saklıdır", "tüm hakları saklıdır"),
 ]
 
 # Signs that some terms apply.
@@ -246,9 +298,11 @@ _HINTS = [
     ("cc", "reserved", "some rights reserved"),
     ("copyleft", "copyleft", "copyleft"),
     ("copyright", "copyright ©", "(?:copyright (?:c |© )?|© )(?:19|20)[0-9][0-9]"),
+    ("free-software", "redistribute", "is free software you can redistribute it"),
     ("see-license-file", "license licence copying", f"(?:see|in) (?:the )?(?:{_LICENSE}|copying) (?:file|txt|md)"),
     ("unknown-license", "under", f"{_UNDER}(?:[^ ]+ ){{1,5}}?{_LICENSE}"),
     ("unknown-license", "spdx", f"{_SPDX} [^ ]+"),
+    ("used-by-permission", "permission", "(?:reprinted|reproduced|used) (?:by|with) (?:kind )?permission"),
 ]
 
 
