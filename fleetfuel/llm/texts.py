@@ -80,11 +80,11 @@ class Words:
     text_starts: np.ndarray
 
 
-def words_by_kind(units: np.ndarray, kinds: np.ndarray, text_bounds: np.ndarray) -> Words:
-    """Words as the longest runs of bytes or code points of one kind. Kind 0 belongs to no word."""
+def words_by_kind(units: np.ndarray, kinds: np.ndarray, text_bounds: np.ndarray, breaks: Sequence[int] = ()) -> Words:
+    """Words as runs of bytes or code points of one kind, which also end at ``breaks``. Kind 0 is in no word."""
     is_cut = np.ones(len(units) + 1, bool)
     is_cut[1:-1] = kinds[1:] != kinds[:-1]
-    is_cut[text_bounds] = True
+    is_cut[text_bounds] = is_cut[np.asarray(breaks, np.intp)] = True
     cuts = np.flatnonzero(is_cut)
     runs = np.flatnonzero(kinds[cuts[:-1]])
     coded = binary_array(units, cuts).take(runs).dictionary_encode()
@@ -93,10 +93,10 @@ def words_by_kind(units: np.ndarray, kinds: np.ndarray, text_bounds: np.ndarray)
     return Words(coded.dictionary, coded.indices.to_numpy(), bounds, starts, cuts[runs + 1], text_bounds[:-1])
 
 
-def split_words(texts: pa.Array, separators: bytes, lower: bool = True) -> Words:
-    """Words as runs of UTF-8 bytes between ASCII ``separators``; ``lower`` folds A to Z and nothing else."""
+def split_words(texts: pa.Array, separators: bytes) -> Words:
+    """Words as runs of UTF-8 bytes between ASCII ``separators``, with A to Z and nothing else lower-cased."""
     data, text_bounds = flat_bytes(texts)
-    data = data.tobytes().lower() if lower else data.tobytes()
+    data = data.tobytes().lower()
     kinds = data.translate(bytes(code not in separators for code in range(256)))
     return words_by_kind(np.frombuffer(data, np.uint8), np.frombuffer(kinds, bool), text_bounds)
 
@@ -104,16 +104,20 @@ def split_words(texts: pa.Array, separators: bytes, lower: bool = True) -> Words
 class WordCache:
     """Remembers what a costly function gave for each word. It starts afresh when it has ``capacity`` words."""
 
-    def __init__(self, compute: Callable[[list], Sequence], capacity: int = 1_000_000):
+    def __init__(self, compute: Callable[[list], pa.Array], capacity: int = 2_000_000):
         self._compute = compute
         self._capacity = capacity
-        self._known = {}
+        self._words, self._values = [], []
 
-    def values(self, vocabulary: pa.Array) -> list:
+    def values(self, vocabulary: pa.Array) -> pa.Array:
         """The function's value for each of the distinct words."""
-        if len(self._known) >= self._capacity:
-            self._known.clear()
-        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, self._compute(new), strict=True))
-        return list(map(self._known.__getitem__, words))
+        if sum(map(len, self._words)) >= self._capacity:
+            self._words, self._values = [], []
+        asked_at = pc.index_in(pa.chunked_array(self._words, vocabulary.type), vocabulary).fill_null(-1).to_numpy()
+        known_at = np.full(len(vocabulary), -1)
+        known_at[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
+        new = vocabulary.filter(known_at < 0)
+        known_at[known_at < 0] = len(asked_at) + np.arange(len(new))
+        self._words.append(new)
+        self._values.append(self._compute(new.to_numpy(zero_copy_only=False).tolist()))
+        return pa.concat_arrays(self._values).take(known_at)

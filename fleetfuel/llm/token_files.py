@@ -24,23 +24,33 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetfuel.llm.huffman import Coded, HuffmanCode, code_lengths
-from fleetfuel.llm.ragged import bounds_of, flat_bytes, runs_within
+from fleetfuel.llm.ragged import binary_array, bounds_of, flat_bytes, runs_within
 from fleetfuel.llm.steps import tidy_steps
-from fleetfuel.llm.texts import WHITE_SPACE, WordCache, pieces, split_words, text_of
+from fleetfuel.llm.texts import WHITE_SPACE, WordCache, Words, pieces, text_of, words_by_kind
 from fleetfuel.scratch import materialize
 
 _SEGMENT = "offset long, doc_ids array<long>, lengths array<long>, checkpoints array<long>, payload binary"
 _SEGMENT_TOKENS = 2**18
 _ROW_GROUP_BYTES = 16 * 2**20
 _WORDS_PER_CALL = 256
+# New words grow rarer as a task reads on, so a task that encodes by word takes several partitions of the input.
+_PARTITIONS_PER_TASK = 8
+_DIVIDER = " \0 "
+# Without the apostrophe, which opens contractions, and the brackets and bars that enclose special tokens.
+_MARKS = b'.,;:!?"()*#$%&'
+_SPACE, _LETTER, _MARK, _OTHER = range(4)
+_BYTE_CLASSES = bytes(
+    _SPACE if code in WHITE_SPACE else _LETTER if bytes([code]).isalpha() else _MARK if code in _MARKS else _OTHER
+    for code in range(256)
+)
 
 
 @dataclass(frozen=True)
 class Tokenization:
     """A tokenizer file of the ``tokenizers`` library, and the id that ends each document.
 
-    ``by_word`` declares that the tokenizer drops white space and never looks across it. Each distinct word is
-    then encoded once per task, which gives the same ids several times faster.
+    ``by_word`` declares that the tokenizer drops white space, and looks neither across it nor from an ASCII letter
+    into the punctuation after it. A task then encodes each distinct word only once, for the same ids.
     """
 
     file: str
@@ -48,15 +58,30 @@ class Tokenization:
     by_word: bool = False
 
 
-def _ids_of_words(tokenizer: Tokenizer, id_type: np.dtype, words: list[str]) -> list[bytes]:
-    encoded = []
+def _independent_words(texts: pa.Array) -> Words:
+    """Cut at white space, and between an ASCII letter and a punctuation mark."""
+    data, text_bounds = flat_bytes(texts)
+    classes = np.frombuffer(data.tobytes().translate(_BYTE_CLASSES), np.uint8)
+    breaks = 1 + np.flatnonzero((classes[:-1] == _LETTER) & (classes[1:] == _MARK))
+    return words_by_kind(data, classes != _SPACE, text_bounds, breaks)
+
+
+def _ids_of_text(tokenizer: Tokenizer, id_type: np.dtype, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, id_type)
+
+
+def _ids_of_words(encode: Callable[[str], np.ndarray], words: list[str]) -> pa.Array:
+    """Encode many words per call, each followed by a divider. Should the dividers not add up, encode each alone."""
+    encoded, divider = [pa.array([], pa.large_binary())], encode(_DIVIDER)
     for first in range(0, len(words), _WORDS_PER_CALL):
         some = words[first : first + _WORDS_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, id_type).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * id_type.itemsize
-        encoded += [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
-    return encoded
+        ids = encode(_DIVIDER.join([*some, ""]))
+        ends = np.flatnonzero(ids == divider) if len(divider) == 1 else []
+        if len(ends) == len(some):
+            encoded.append(binary_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))))
+        else:
+            encoded.append(pa.array([encode(word).tobytes() for word in some], pa.large_binary()))
+    return pa.concat_arrays(encoded)
 
 
 def _tokenize(
@@ -65,22 +90,19 @@ def _tokenize(
     tokenizer = Tokenizer.from_str(definition.value)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    cache = WordCache(partial(_ids_of_words, tokenizer, id_type))
+    encode = partial(_ids_of_text, tokenizer, id_type)
+    cache = WordCache(partial(_ids_of_words, encode))
     end = np.array(tokenization.end_id, id_type).tobytes()
 
     def by_word(texts: pa.Array) -> Iterator[np.ndarray]:
-        words = split_words(texts, WHITE_SPACE, lower=False)
-        of_word = pa.array(cache.values(words.vocabulary.cast(pa.large_string())), pa.large_binary())
-        data, bounds = flat_bytes(of_word.take(words.codes))
+        words = _independent_words(texts)
+        data, bounds = flat_bytes(cache.values(words.vocabulary.cast(pa.large_string())).take(words.codes))
         return (data[start:stop] for start, stop in pairwise(bounds[words.bounds]))
 
-    def by_text(texts: pa.Array) -> Iterator[np.ndarray]:
-        return (np.array(tokenizer.encode(text, add_special_tokens=False).ids, id_type) for text in texts.to_pylist())
-
-    encode = by_word if tokenization.by_word else by_text
     for batch in batches:
         for doc_ids, texts in pieces(batch.to_struct_array()):
-            yield pa.record_batch({"doc_id": doc_ids, "ids": [ids.tobytes() + end for ids in encode(texts)]})
+            encoded = by_word(texts) if tokenization.by_word else map(encode, texts.to_pylist())
+            yield pa.record_batch({"doc_id": doc_ids, "ids": [ids.tobytes() + end for ids in encoded]})
 
 
 def _count_ids(id_count: int, id_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,6 +153,9 @@ def write_token_files(
     id_type = np.min_scalar_type(id_count - 1)
     tokenize = partial(_tokenize, spark.sparkContext.broadcast(definition), tokenization, id_type)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), text_of(text_column).alias("text"))
+    if tokenization.by_word:
+        tasks = texts.rdd.getNumPartitions() // _PARTITIONS_PER_TASK
+        texts = texts.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
 
     with tidy_steps(spark):
         tokenized = materialize(texts.mapInArrow(tokenize, "doc_id long, ids binary"), "token-ids")

@@ -255,7 +255,7 @@ def train_toxicity_model(
 
 def _score(model: ToxicityModel, cache: WordCache, texts: pa.Array) -> dict:
     sentences = _sentences(texts)
-    margins = model.bias + sentences.sums(np.array(cache.values(sentences.vocabulary)))
+    margins = model.bias + sentences.sums(cache.values(sentences.vocabulary).to_numpy())
     scores = sigmoid(_evidence(sentences, margins) @ model.curve_weights + model.curve_bias)
     return {
         "toxicity": scores * (np.diff(sentences.text_bounds) > 0),
@@ -272,6 +272,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     """
 
     def start() -> Annotator:
-        return partial(_score, model, WordCache(lambda words: model.landmarks.project(words, model.weights).tolist()))
+        return partial(_score, model, WordCache(lambda words: pa.array(model.landmarks.project(words, model.weights))))
 
     return annotate(docs, [text_of(text_column)], "toxicity double, n_toxic_sentences long", start)

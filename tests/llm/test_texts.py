@@ -24,8 +24,9 @@ def test_runs_keep_to_their_limit_but_lose_no_large_item():
 
 def test_a_full_cache_starts_afresh():
     asked = []
-    cache = WordCache(lambda words: asked.append(words) or list(map(len, words)), capacity=3)
-    assert [cache.values(pa.array(words)) for words in (["a", "bb"], ["bb", "ccc"], ["a"])] == [[1, 2], [2, 3], [1]]
+    cache = WordCache(lambda words: asked.append(words) or pa.array(map(len, words)), capacity=3)
+    found = [cache.values(pa.array(words)).to_pylist() for words in (["a", "bb"], ["ccc", "bb"], ["a"])]
+    assert found == [[1, 2], [3, 2], [1]]
     assert asked == [["a", "bb"], ["ccc"], ["a"]]
 
 

@@ -1,15 +1,18 @@
 import os
 import zlib
 from itertools import accumulate, product
+from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from fleetfuel.llm import queries
+from fleetfuel.llm import queries, token_files
 from fleetfuel.llm.huffman import Coded, HuffmanCode, code_lengths
 from fleetfuel.llm.token_files import Tokenization, read_token_files, read_token_range, write_token_files
 from tests.builders import values
@@ -47,6 +50,19 @@ def test_any_range_decodes_from_its_own_blocks(symbols, block_size, data):
     assert code.decode(blanked, start, stop).tolist() == symbols[start:stop]
 
 
+@settings(deadline=None, max_examples=5)
+@given(st.lists(st.lists(st.sampled_from([*"aJs'.,! \n7İ\u030c\xa0", "<|endoftext|>"])).map("".join), min_size=200))
+@example(["a \0 b\0", "c"])
+def test_encoding_by_word_gives_the_ids_of_whole_texts(texts):
+    tokenization = queries.word_tokenization()
+    definition = SimpleNamespace(value=Path(tokenization.file).read_text("utf-8"))
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    [encoded] = token_files._tokenize(definition, tokenization, np.dtype("<u2"), [batch])
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in encoded["ids"].to_pylist()] == list(
+        map(encoder(tokenization), texts)
+    )
+
+
 def test_the_query_agrees_with_the_tokenizer(cluster_like, corpus_dir, corpus_table):
     docs = corpus_table("documents").sort_by("doc_id").to_pydict()
     ids = list(map(encoder(queries.word_tokenization()), docs["text"]))
