@@ -30,10 +30,15 @@ _PUBLISHED = "(?: as published by the free software foundation)?(?: either)?"
 _OR_LATER = f"(?: of the {_LICENSE})? or (?:at your option )?(?:any )?(?:later|newer|higher)(?: version)?"
 
 
-def _version(number: str) -> str:
-    """A version as it is written after a name: "version 2", "v2.0", "2.0". A final zero may be left out."""
+def _digits(number: str) -> str:
+    """A version number, whose final zero may be left out."""
     digits = number.replace(".", " ")
-    return "(?:version |ver |v |v)?" + (f"{digits[:-2]}(?: 0)?" if number.endswith(".0") else digits)
+    return f"{digits[:-2]}(?: 0)?" if number.endswith(".0") else digits
+
+
+def _version(number: str) -> str:
+    """A version as it is written after a name: "version 2", "v2.0", "2.0"."""
+    return f"(?:version |ver |v |v)?{_digits(number)}"
 
 
 # Phrases that are reported wherever they stand, even inside a more exact detection.
@@ -330,7 +335,8 @@ def _gnu_rules() -> Iterator[Rule]:
     for short, keyword, name, versions in _GNU_FAMILIES:
         for number in versions.split():
             keywords = f"{keyword} {short} {short}{number[0]} {short}v{number[0]}"
-            written = f"(?:gnu )?(?:{name}(?: {short})?{_PUBLISHED} |{short} ?){_version(number)}"
+            apart = f"(?:{name}(?: {short})?{_PUBLISHED}|{short}) {_version(number)}"
+            written = f"(?:gnu )?(?:{apart}|{short}v?{_digits(number)})"
             yield Rule(VERSIONED, f"{short}-{number}-or-later", keywords, written + _OR_LATER)
             yield Rule(VERSIONED, f"{short}-{number}", keywords, f"{written}|{_version(number)} of the gnu {name}")
             yield from map(_tag, (f"{short}-{number}", f"{short}-{number}-or-later"))
