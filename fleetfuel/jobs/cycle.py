@@ -17,7 +17,7 @@ from fleetfuel.jobs.alerts import dispatch_alerts, queue_alerts, refresh_alerts,
 from fleetfuel.jobs.feeds import receive, record_loads, record_responses
 from fleetfuel.jobs.files import read_newest_exports
 from fleetfuel.jobs.loading import record_runs, with_event_ids
-from fleetfuel.jobs.reports import stored_summary, write_report
+from fleetfuel.jobs.reports import write_alerts, write_details, write_summary
 from fleetfuel.operators import schedule
 from fleetfuel.operators.alerts import ALERT_KEY, due_alerts, next_alert_state
 from fleetfuel.operators.audits import export_outcomes, scheduled_runs
@@ -58,34 +58,49 @@ class Cycle:
     exports: DataFrame | None
 
 
-@dataclass(frozen=True)
 class _Merge:
-    """The ``months`` that were examined (None for all), the new rows that were ``added``, and the ``lives`` of all."""
+    """A batch of events, each of the cycle ``born_at``, weighed against the stored ones.
 
-    months: set[str] | None
-    added: DataFrame
-    lives: DataFrame
+    What is new and which Shell copies go is settled and written down at once. The event table itself is written by
+    ``store``, which can run beside the steps that read ``events``.
 
+    Attributes:
+        months: The months that were examined, or None for all.
+        lives: All stored and new rows, with ``born_at`` and ``removed_at``.
+        events: The next event table for those months, without copies and pump money.
+        added: The new rows that outlived their own cycle.
+    """
 
-def _merge_events(tx: Transaction, batch: DataFrame, cycles: Sequence[datetime], all_months: bool) -> _Merge:
-    """Store the new events of a batch, each of the cycle ``born_at``, without Shell copies and pump money.
+    def __init__(self, tx: Transaction, batch: DataFrame, cycles: Sequence[datetime], all_months: bool):
+        self._tx, self._stored = tx, tx.read(FUEL_EVENTS)
+        known = self._stored.select("event_key").union(tx.read(REMOVED_EVENTS).select("event_key"))
+        arrival = ("born_at", *RESPONSE_ORDER)
+        self._new = materialize(with_event_ids(tx, new_events(batch, known, arrival), arrival), "new-events")
+        self.months = None if all_months else {*map(month_of, cycles), *distinct_months(self._new)}
+        self._removed = materialize(schedule.removals(self._rows(self.months), cycles[0]), "removed-events")
 
-    The key of a removed copy is remembered, so that it is never loaded again.
-    """
-    stored, arrival = tx.read(FUEL_EVENTS), ("born_at", *RESPONSE_ORDER)
-    known = stored.select("event_key").union(tx.read(REMOVED_EVENTS).select("event_key"))
-    new = materialize(with_event_ids(tx, new_events(batch, known, arrival), arrival), "new-events")
-    months = None if all_months else {*map(month_of, cycles), *distinct_months(new)}
-    events = stored.unionByName(new, allowMissingColumns=True)
-    removed = materialize(schedule.removals(in_months(events, months), cycles[0]), "removed-events")
-
-    with_money = without_pump_money(in_months(stored, months)).where("changed").select("year_month")
-    changed = distinct_months(with_money.union(removed.where("born_at IS NULL").select("year_month")))
-    written = in_months(stored, changed).unionByName(new, allowMissingColumns=True)
-    kept = without_pump_money(written.join(removed, EVENT_ROW, "left_anti"))
-    concurrently(tx.spark, partial(tx.replace, FUEL_EVENTS, kept, changed), partial(tx.append, REMOVED_EVENTS, removed))
-    lives = events.join(removed.select(*EVENT_ROW, "removed_at"), EVENT_ROW, "left")
-    return _Merge(months, new.join(removed, EVENT_ROW, "left_anti"), lives)
+        fates = self._removed.select(*EVENT_ROW, "removed_at")
+        self.lives = self._rows(None).join(fates, EVENT_ROW, "left")
+        self.events = self._kept(self.months)
+        self.added = self._new.join(self._removed.where("removed_at = born_at"), EVENT_ROW, "left_anti")
+
+    def store(self) -> None:
+        """Append the new rows, rewrite the months that change, and remember removed keys so that they stay out."""
+        with_money = without_pump_money(in_months(self._stored, self.months)).where("changed").select("year_month")
+        changed = distinct_months(with_money.union(self._removed.where("born_at IS NULL").select("year_month")))
+        self._tx.replace(FUEL_EVENTS, self._kept(changed), changed)
+        self._tx.append(REMOVED_EVENTS, self._removed)
+
+    def _rows(self, stored_months: Collection[str] | None) -> DataFrame:
+        return in_months(self._stored, stored_months).unionByName(self._new, allowMissingColumns=True)
+
+    def _kept(self, stored_months: Collection[str] | None) -> DataFrame:
+        return without_pump_money(self._rows(stored_months).join(self._removed, EVENT_ROW, "left_anti"))
+
+
+def _store_usage(tx: Transaction, merge: _Merge, settings: Settings) -> DataFrame:
+    usage = monthly_summary(merge.events, tx.read(VEHICLE_LIMITS), settings)
+    return tx.replace(MONTHLY_USAGE, usage, merge.months).read()
 
 
 def run_cycle(
@@ -118,7 +133,8 @@ def run_cycle(
         origin = ("NULL AS response_id", "row_no AS sale_no", "NULL AS fetched_at")
         parts.append(valid_events(records).selectExpr("*", *origin))
     batch = reduce(DataFrame.union, (project(part, RECEIVED_EVENTS.schema) for part in parts))
-    merge = _merge_events(tx, batch.withColumn("born_at", moment(tx.as_of)), [tx.as_of], all_months)
+    merge = _Merge(tx, batch.withColumn("born_at", moment(tx.as_of)), [tx.as_of], all_months)
+    months = merge.months if alert_months is None else alert_months
 
     def record() -> DataFrame | None:
         if live:
@@ -129,19 +145,21 @@ def run_cycle(
         record_runs(tx, outcomes)
         return outcomes
 
+    def refresh(summary: DataFrame) -> None:
+        active = refresh_alerts(tx, summary, settings, months)
+        if report:
+            write_alerts(tx, active, months)
+
     def evaluate() -> tuple[DataFrame, DataFrame]:
-        usage = tx.replace(MONTHLY_USAGE, stored_summary(tx, settings, merge.months), merge.months).read()
-        months = merge.months if alert_months is None else alert_months
+        usage = _store_usage(tx, merge, settings)
         summary = in_months(tx.read(MONTHLY_USAGE), months)
-        refresh = partial(refresh_alerts, tx, summary, settings, months)
-        queued, _ = concurrently(
-            tx.spark,
-            partial(dispatch_alerts, tx, summary, settings, months, receipts),
-            partial(write_report, tx, summary, refresh, settings, months) if report else refresh,
-        )
-        return usage, queued
-
-    evaluated, outcomes = concurrently(tx.spark, evaluate, record)
+        steps = [partial(dispatch_alerts, tx, summary, settings, months, receipts), partial(refresh, summary)]
+        if report:
+            steps.append(partial(write_summary, tx, summary, months))
+        return usage, concurrently(tx.spark, *steps)[0]
+
+    details = [partial(write_details, tx, merge.events, settings, months)] if report else []
+    evaluated, outcomes, *_ = concurrently(tx.spark, evaluate, record, merge.store, *details)
     return Cycle(*evaluated, outcomes)
 
 
@@ -164,7 +182,7 @@ def run_due_cycles(
     cycles = sorted(row.cycle_at for row in polls.select("cycle_at").distinct().collect())
     if not cycles:
         return CYCLE_RUNS.empty(tx.spark)
-    merge = _merge_events(tx, live.events.withColumn("born_at", cycle_at), cycles, all_months)
+    merge = _Merge(tx, live.events.withColumn("born_at", cycle_at), cycles, all_months)
     months, limits = set(map(month_of, cycles)), tx.read(VEHICLE_LIMITS)
     usage = materialize(schedule.usage_by_cycle(merge.lives, limits, cycles, settings), "usage-by-cycle")
 
@@ -185,11 +203,11 @@ def run_due_cycles(
         record_runs(tx, scheduled_runs(runs).orderBy("cycle_at"))
         return runs
 
-    loaded = merge.lives.where("born_at IS NOT NULL AND NOT removed_at <=> born_at")
     return concurrently(
         tx.spark,
         alert_and_record,
         refresh_state,
-        partial(record_responses, tx, polls, loaded),
-        partial(tx.replace, MONTHLY_USAGE, stored_summary(tx, settings, merge.months), merge.months),
+        partial(record_responses, tx, polls, merge.added),
+        partial(_store_usage, tx, merge, settings),
+        merge.store,
     )[0]

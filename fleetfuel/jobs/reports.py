@@ -1,6 +1,6 @@
 """Datasets for people: the monthly report and the management dashboard."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -109,32 +109,22 @@ def stored_summary(tables: Snapshot, settings: Settings = DEFAULTS, months: Coll
     return monthly_summary(in_months(tables.read(FUEL_EVENTS), months), tables.read(VEHICLE_LIMITS), settings)
 
 
-def write_report(
-    tx: Transaction,
-    summary: DataFrame,
-    active_alerts: Callable[[], DataFrame],
-    settings: Settings,
-    months: Collection[str] | None,
-) -> MonthlyReport:
-    """Replace the report of ``months`` (None for all), given their written summary.
-
-    ``active_alerts`` is called while the other two datasets are being written.
-    A month's files, read in the order of their names, are sorted.
-    """
+def write_summary(tx: Transaction, summary: DataFrame, months: Collection[str] | None) -> DataFrame:
+    """Replace the report's vehicles of ``months`` (None for all). A month's files, in order of name, are sorted."""
+    return tx.replace(REPORT_SUMMARY, summary.orderBy("year_month", *most_used_first()), months).read()
 
-    def write_summary() -> DataFrame:
-        return tx.replace(REPORT_SUMMARY, summary.orderBy("year_month", *most_used_first()), months).read()
 
-    def write_details() -> DataFrame:
-        newest = newest_events(in_months(tx.read(FUEL_EVENTS), months), DETAIL_ROWS, settings)
-        one_file_each = newest.repartition("year_month").sortWithinPartitions("year_month", "rank_no")
-        return tx.replace(REPORT_DETAILS, one_file_each, months).read()
+def write_details(tx: Transaction, events: DataFrame, settings: Settings, months: Collection[str] | None) -> DataFrame:
+    """Replace the report's newest events of ``months`` (None for all), one sorted file per month."""
+    newest = newest_events(in_months(events, months), DETAIL_ROWS, settings)
+    one_file_each = newest.repartition("year_month").sortWithinPartitions("year_month", "rank_no")
+    return tx.replace(REPORT_DETAILS, one_file_each, months).read()
 
-    def write_alerts() -> DataFrame:
-        by_usage = active_alerts().orderBy("year_month", F.desc("usage_pct"), "plate", "limit_bucket")
-        return tx.replace(REPORT_ALERTS, by_usage, months).read()
 
-    return MonthlyReport(*concurrently(tx.spark, write_summary, write_details, write_alerts))
+def write_alerts(tx: Transaction, active: DataFrame, months: Collection[str] | None) -> DataFrame:
+    """Replace the report's alerts of ``months`` (None for all) by the ``active`` ones, highest usage first."""
+    by_usage = active.orderBy("year_month", F.desc("usage_pct"), "plate", "limit_bucket")
+    return tx.replace(REPORT_ALERTS, by_usage, months).read()
 
 
 def publish_report(
@@ -142,8 +132,14 @@ def publish_report(
 ) -> MonthlyReport:
     """Replace the report of ``months`` (by default all) by one of the stored events, changing no other table."""
     summary = materialize(stored_summary(tx, settings, months), "summary")
-    state = in_months(tx.read(ALERT_STATE), months)
-    return write_report(tx, summary, lambda: next_alert_state(summary, state, tx.as_of, settings), settings, months)
+    active = next_alert_state(summary, in_months(tx.read(ALERT_STATE), months), tx.as_of, settings)
+    written = concurrently(
+        tx.spark,
+        lambda: write_summary(tx, summary, months),
+        lambda: write_details(tx, tx.read(FUEL_EVENTS), settings, months),
+        lambda: write_alerts(tx, active, months),
+    )
+    return MonthlyReport(*written)
 
 
 def publish_dashboard(

@@ -66,7 +66,7 @@ def test_a_cycle_that_stops_can_be_repeated_without_losing_or_doubling(spark, wa
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(cycle, "write_report", stop)
+        patch.setattr(cycle, "write_alerts", stop)
         run(cycle.run_cycle, responses, **shell_only)
     assert warehouse.read(ALERT_LOG).isEmpty()
 
