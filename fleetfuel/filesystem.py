@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# A write option for folders that nobody reads before their writer has returned or committed them.
+WITHOUT_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class SharedPath:
     """A path on HDFS, an object store or a mounted disk, reached through Spark's Hadoop client."""

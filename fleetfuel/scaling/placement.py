@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _file_count(rows: DataFrame) -> int:
+    """Counted in the JVM, since ``inputFiles`` would fetch every name."""
+    return len(rows._jdf.inputFiles())
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores ahead of costly work on each, if they come from fewer files than cores.
 
     A large input has far more files than that and is left where it is, as is a micro-batch.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, F.xxhash64(*keys)) if 0 < len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores, F.xxhash64(*keys)) if 0 < _file_count(rows) < cores else rows
 
 
 def in_file_order(rows: DataFrame, *order: str, then: Sequence[str] = ()) -> DataFrame:
@@ -20,7 +25,7 @@ def in_file_order(rows: DataFrame, *order: str, then: Sequence[str] = ()) -> Dat
 
     Rows that are equal in ``order`` stay in one file, where ``then`` sorts them.
     """
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles()))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, _file_count(rows))
     return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order, *then)
 
 

@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetfuel.filesystem import TemporaryFolder
+from fleetfuel.filesystem import WITHOUT_SUCCESS_FILE, TemporaryFolder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -49,5 +49,5 @@ def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None
     """
     spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**WITHOUT_SUCCESS_FILE).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

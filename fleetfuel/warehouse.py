@@ -19,7 +19,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetfuel.filesystem import SharedPath
+from fleetfuel.filesystem import WITHOUT_SUCCESS_FILE, SharedPath
 from fleetfuel.session import configure
 from fleetfuel.tables import Table, project
 
@@ -137,7 +137,8 @@ class Transaction(Snapshot):
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         batch = f"batch=v{self._version + 1}-{uuid.uuid4().hex}"
         path = f"{self._root}/{table.name}/{batch}"
-        project(rows, table.schema).write.save(path, table.format, partitionBy=table.partition, **table.options)
+        writer = project(rows, table.schema).write.options(**WITHOUT_SUCCESS_FILE, **table.options)
+        writer.save(path, table.format, partitionBy=table.partition)
         if table.partition is None:
             return [batch]
         return [f"{batch}/{name}" for name in SharedPath(self.spark, path).children() if "=" in name]
