@@ -58,7 +58,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document repeat benchmark items, a digest of those items' ids, and the verdict."""
+    """How many words of each document repeat benchmark items, a digest of those items' ids, and if it is too many."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return found.selectExpr(
         "doc_id",

@@ -1,8 +1,8 @@
 """Shards of equal bytes through fixed virtual slots.
 
 Records are hashed into thousands of slots, and a small versioned map gives each slot its shard. Rebalancing edits
-the map, so only the records of the slots that it moves change shard. Everything here is a DataFrame function; the
-driver holds one number per slot.
+the map, so only the records of the slots that it moves change shard. Records meet only DataFrame functions;
+nothing is collected but one number per slot.
 """
 
 from dataclasses import dataclass, replace
