@@ -1,4 +1,4 @@
-"""Jobs of several steps that keep no more on disk than their next step needs."""
+"""Jobs of several steps that hold no more on disk and in memory than their next step needs."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -8,22 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetfuel.scratch import scratch_folder, scratch_scope
 from fleetfuel.session import configure
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPTIONS = {
+    # Every step ends in a table on shared storage, so no later step and no recovery needs its shuffle files.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and Python hold several copies of a batch, outside the memory that Spark manages.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8000000",
+}
 
 
 @contextmanager
 def tidy_steps(spark: SparkSession) -> Iterator[None]:
-    """Within the block, shuffle files go when their query ends; its scratch tables go when the block ends.
-
-    Every step ends in a table on shared storage, so no later step and no recovery needs those files.
-    """
-    before = configure(spark).conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    """Within the block, shuffle files go when their query ends; its scratch tables go when the block ends."""
+    before = {name: configure(spark).conf.get(name) for name in _OPTIONS}
     try:
+        for name, value in _OPTIONS.items():
+            spark.conf.set(name, value)
         with scratch_scope(spark):
             yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def result_of(spark: SparkSession, purpose: str, steps: Callable[[], DataFrame]) -> DataFrame:

@@ -33,6 +33,7 @@ def pieces(rows: pa.StructArray, limit: int = PIECE_BYTES) -> Iterator[list[pa.A
     sizes = sum(pc.binary_length(column).to_numpy() + 1 for column in rows.flatten() if _is_text(column))
     for run in runs_within(sizes, limit):
         yield rows[run].flatten()
+    pa.default_memory_pool().release_unused()
 
 
 def _is_text(column: pa.Array) -> bool:
