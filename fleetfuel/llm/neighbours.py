@@ -24,6 +24,7 @@ from fleetfuel.scaling.ordering import top_per_group
 from fleetfuel.scratch import materialize
 
 _BLOCK_COLUMNS = 16
+_TILE = "list int, ids array<long>, radii array<double>, vectors binary"
 _TILE_NUMBERS = 2**18
 _QUERIES_PER_STEP = 128
 _CALIBRATION_QUERIES = 400
@@ -109,31 +110,36 @@ def _fit_lists(sample: np.ndarray, total_rows: int, options: IndexOptions) -> tu
     return centroids, int(np.quantile(np.concatenate(needed), options.target_recall, method="higher"))
 
 
-def _pack(rotation: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    width = len(rotation.value)
+def _column_blocks(vectors: np.ndarray, rotation: np.ndarray) -> list[np.ndarray]:
+    return [vectors @ rotation[:, block] for block in _steps(len(rotation), _BLOCK_COLUMNS)]
+
+
+def _pack(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         _, firsts, sizes = np.unique(batch["list"].to_numpy(), return_index=True, return_counts=True)
         for members in map(batch.slice, firsts, sizes):
             for step in _steps(len(members), max(1, _TILE_NUMBERS // max(width, 64))):
                 tile = members[step]
-                vectors = _matrix(tile["vector"], width)
-                rotated = vectors @ rotation.value
                 yield pa.record_batch(
                     {
                         "list": tile["list"][:1],
                         "ids": [tile["id"].to_numpy()],
                         "radii": [tile["radius"].to_numpy()],
-                        "vectors": [vectors.tobytes()],
-                        "blocks": [[rotated[:, block].tobytes() for block in _steps(width, _BLOCK_COLUMNS)]],
+                        "vectors": [_matrix(tile["vector"], width).tobytes()],
                     }
                 )
 
 
-def _tiles(members: DataFrame, rotation: Broadcast) -> DataFrame:
-    """Pack rows of ``list``, ``id``, ``vector`` and ``radius``. Ranges of ids split a long list over many tasks."""
-    schema = "list int, ids array<long>, radii array<double>, vectors binary, blocks array<binary>"
-    ordered = members.repartitionByRange("list", "id").sortWithinPartitions("list", "id")
-    return ordered.mapInArrow(partial(_pack, rotation), schema)
+def _pack_with_blocks(rotation: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    width = len(rotation.value)
+    for tile in _pack(width, batches):
+        blocks = _column_blocks(np.frombuffer(tile["vectors"][0].as_py()).reshape(-1, width), rotation.value)
+        yield tile.append_column("blocks", pa.array([[block.tobytes() for block in blocks]]))
+
+
+def _in_list_order(members: DataFrame) -> DataFrame:
+    """Ranges of ids split a long list over many tasks."""
+    return members.repartitionByRange("list", "id").sortWithinPartitions("list", "id")
 
 
 def build_index(
@@ -165,7 +171,8 @@ def build_index(
 
     def steps() -> DataFrame:
         members = materialize(vectors.withColumns({"list": home_list("vector"), "radius": F.lit(0.0)}), "filed-vectors")
-        return _tiles(members, shared_rotation).drop("radii")
+        pack = partial(_pack_with_blocks, shared_rotation)
+        return _in_list_order(members).mapInArrow(pack, f"{_TILE}, blocks array<binary>").drop("radii")
 
     tiles = result_of(spark, "vector-index", steps)
     sizes = dict(tiles.groupBy("list").agg(F.sum(F.size("ids"))).collect())
@@ -196,10 +203,15 @@ class Tile:
     blocks: list[np.ndarray]
 
     @classmethod
-    def unpack(cls, stored: pa.StructScalar) -> "Tile":
-        ids = stored["ids"].values.to_numpy()
-        packed = stored["vectors"], *stored["blocks"]
-        vectors, *blocks = (np.frombuffer(data.as_py()).reshape(len(ids), -1) for data in packed)
+    def unpack(cls, packed: pa.StructScalar, rotation: np.ndarray | None = None) -> "Tile":
+        """A tile with its stored blocks. Queries travel without any and are given the ``rotation`` instead."""
+        ids = packed["ids"].values.to_numpy()
+
+        def matrix(data: pa.BinaryScalar) -> np.ndarray:
+            return np.frombuffer(data.as_py()).reshape(len(ids), -1)
+
+        vectors = matrix(packed["vectors"])
+        blocks = list(map(matrix, packed["blocks"])) if rotation is None else _column_blocks(vectors, rotation)
         return cls(ids, vectors, blocks)
 
     def __getitem__(self, rows: slice) -> "Tile":
@@ -238,10 +250,13 @@ def _scan(queries: Tile, members: Tile, radii: np.ndarray, limits: np.ndarray, k
     return pa.record_batch({"query_id": queries.ids[query], "vec_id": ids, "distance": distances})
 
 
-def _scan_tiles(limits: np.ndarray, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan_tiles(
+    rotation: Broadcast, limits: np.ndarray, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for asking, stored in zip(batch["asking"], batch["stored"]):
-            queries, members, radii = Tile.unpack(asking), Tile.unpack(stored), asking["radii"].values.to_numpy()
+            queries, members = Tile.unpack(asking, rotation.value), Tile.unpack(stored)
+            radii = asking["radii"].values.to_numpy()
             for step in _steps(len(radii), _QUERIES_PER_STEP):
                 yield _scan(queries[step], members, radii[step], limits, k)
 
@@ -273,7 +288,7 @@ def search(
     """
     spark, width, sizes, probes = queries.sparkSession, len(index.rotation), index.list_sizes, index.probes
     centroids, rotation = map(spark.sparkContext.broadcast, (index.centroids, index.rotation))
-    scan = partial(_scan_tiles, abandon_limits(width, significance), k)
+    scan = partial(_scan_tiles, rotation, abandon_limits(width, significance), k)
 
     @F.arrow_udf("array<int>")
     def probed_lists(batch: pa.Array) -> pa.Array:
@@ -281,7 +296,8 @@ def search(
 
     def scanned(asked: DataFrame, lists: str) -> DataFrame:
         visits = asked.selectExpr("id", "vector", "radius", f"explode({lists}) AS list")
-        asking = materialize(_tiles(visits, rotation).selectExpr("list", "struct(*) AS asking"), "query-tiles")
+        asking = _in_list_order(visits).mapInArrow(partial(_pack, width), _TILE)
+        asking = materialize(asking.selectExpr("list", "struct(*) AS asking"), "query-tiles")
         meetings = index.tiles.selectExpr("list", "struct(*) AS stored").join(asking, "list")
         return meetings.mapInArrow(scan, "query_id long, vec_id long, distance double")
 
