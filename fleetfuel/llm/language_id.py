@@ -63,6 +63,7 @@ _UNSEEN_SHARE = 0.02
 # No single word counts for more than this against a candidate, so a name or a loan word opens no span.
 _MOST_EVIDENCE = 8.0
 _RULED_OUT = -1e4
+_QUOTATION_WEIGHT = 0.25
 
 
 @dataclass(frozen=True)
@@ -193,31 +194,38 @@ def best_labels(scores: np.ndarray, codes: np.ndarray, bounds: np.ndarray, penal
     return labels
 
 
+def _span_weights(text: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """A span between two spans of one other language is taken for a quotation, and counts less."""
+    weights = np.ones(len(labels))
+    weights[1:-1][(text[:-2] == text[2:]) & (labels[:-2] == labels[2:])] = _QUOTATION_WEIGHT
+    return weights
+
+
 def _identify(model: LanguageModel, penalty: float, alphabet: _Alphabet, texts: pa.Array) -> dict:
     words = alphabet.split(texts)
     scripts, letters = alphabet.describe(words.vocabulary)
     scores = _word_scores(model, words.vocabulary, scripts)
     labels = best_labels(scores, words.codes, words.bounds, penalty)
     text, count, width = owners(words.bounds), len(texts), len(model.languages)
-    names = np.array(model.languages, object)
+    opens = np.diff(text * width + labels, prepend=-1) != 0
 
-    letters_in_all = np.bincount(text, letters[words.codes], count)
-    known_letters = (letters * model.writes.any(0)[scripts])[words.codes]
-    letters_by_label = np.bincount(text * width + labels, known_letters, count * width).reshape(count, width)
-    winner = letters_by_label.argmax(1)
+    votes = letters[words.codes] * _span_weights(text[opens], labels[opens])[np.cumsum(opens) - 1]
+    all_votes = np.bincount(text, votes, count)
+    is_known = model.writes.any(0)[scripts][words.codes]
+    votes_by_label = np.bincount(text * width + labels, votes * is_known, count * width).reshape(count, width)
+    winner = votes_by_label.argmax(1)
     won = labels == winner[text]
     won_text, won_codes = text[won], words.codes[won]
     evidence = np.stack([np.bincount(won_text, column[won_codes], count) for column in scores.T], axis=1)
     odds = np.exp(evidence - evidence.max(1, keepdims=True))
     confidence = odds[np.arange(count), winner] / odds.sum(1)
 
-    opens = np.diff(text * width + labels, prepend=-1) != 0
-    lettered = letters_in_all[text] > 0
-    first, last = np.flatnonzero(opens & lettered), np.flatnonzero(np.roll(opens, -1) & lettered)
+    names, has_letters = np.array(model.languages, object), all_votes > 0
+    first, last = np.flatnonzero(opens & has_letters[text]), np.flatnonzero(np.roll(opens, -1) & has_letters[text])
     base = words.text_starts[text[first]]
     return {
-        "lang_pred": np.where(letters_in_all > 0, names[winner], UNDETERMINED),
-        "lang_score": confidence * letters_by_label.max(1) / letters_in_all.clip(1),
+        "lang_pred": np.where(has_letters, names[winner], UNDETERMINED),
+        "lang_score": confidence * votes_by_label.max(1) / np.where(has_letters, all_votes, 1),
         "lang_spans": struct_lists(
             text[first],
             count,
@@ -234,8 +242,9 @@ def identify_languages(
     """Add each text's languages. The new columns replace any of the same name:
 
     - ``lang_spans``: its stretches of one language, as half-open ranges of code points from 0;
-    - ``lang_pred``: the language of most letters; of equals, the first by name;
-    - ``lang_score``: that language's share of the letters times the probability that its spans are in it.
+    - ``lang_pred``: the language of most letters, of which those in a quotation count a quarter; of equals, the
+      first by name;
+    - ``lang_score``: that language's share of these letters times the probability that its spans are in it.
 
     A null or letterless text is ``und`` with score 0 and no spans. Words of a script that no language is written in
     go with their neighbours and lower the score; a text of only such words gets the first language and score 0. A
