@@ -164,8 +164,9 @@ def _links(pairs: DataFrame, listed: DataFrame, similarity: Similarity) -> DataF
     return materialize(links.select("node", "other"), "links")
 
 
-def _in_mixed_lists(members: DataFrame) -> DataFrame:
+def _in_mixed_lists(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The members of lists that span several groups. ``in_main`` tells those of the list's largest ``component``."""
+    members = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = (
         members.groupBy("value", "component")
         .count()
@@ -197,29 +198,34 @@ def _listed_by_whole_sets(crowd: DataFrame, similarity: Similarity) -> DataFrame
     return (
         materialize(indexed.join(whole.drop("sketch"), "node"), "indexed-shingles")
         .selectExpr("*", "posexplode(values) AS (place, value)")
-        .selectExpr("* EXCEPT (values, unshared, place)", "n_shingles - unshared - place AS reach")
+        .withColumns({"reach": F.expr("n_shingles - unshared - place"), "previous": F.expr("get(values, place - 1)")})
+        .drop("values", "unshared", "place")
     )
 
 
-def _pairs_in_crowds(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _pairs_in_crowds(members: DataFrame, similarity: Similarity, leaders_only: bool) -> DataFrame:
     """The members of one list that are still apart, and whose reach and parity allow a link.
 
     The smaller set of a pair seeks the larger, and only if its own reach would do for a set of its size. Members of
-    a list's main group never meet each other.
+    a list's main group never meet each other, nor do two that have met in their previous list.
     """
     members = members.selectExpr(
         "value",
         "in_main",
         f"(n_main - 1) div {_LIST_BLOCK} + 1 AS main_blocks",
         f"(n_members - n_main - 1) div {_LIST_BLOCK} + 1 AS side_blocks",
-        "struct(node, component, n_shingles, reach, parity) AS member",
+        "struct(node, component, n_shingles, reach, parity, previous) AS member",
     )
     sought = members.selectExpr(
         "value",
         "if(in_main, side_blocks, 0) + pmod(xxhash64(member.node), if(in_main, main_blocks, side_blocks)) AS block",
         "member AS b",
     )
-    seekers = members.where(similarity.is_reached("member.reach", "member.n_shingles", "member.n_shingles")).selectExpr(
+    seekers = members.where(similarity.is_reached("member.reach", "member.n_shingles", "member.n_shingles"))
+    if leaders_only:
+        most_central = [F.expr("member.n_shingles - 2 * member.reach"), "member.node"]
+        seekers = first_per_key(seekers, ["value"], most_central)
+    seekers = seekers.selectExpr(
         "value", "explode(sequence(0, side_blocks + if(in_main, 0, main_blocks) - 1)) AS block", "member AS a"
     )
     differing = " + ".join(f"bit_count(a.parity[{word}] ^ b.parity[{word}])" for word in range(_PARITY_WORDS))
@@ -227,6 +233,7 @@ def _pairs_in_crowds(members: DataFrame, similarity: Similarity) -> DataFrame:
     return (
         seekers.join(sought, ["value", "block"])
         .where("a.component != b.component AND (a.n_shingles, a.node) < (b.n_shingles, b.node)")
+        .where("(a.previous = b.previous) IS NOT TRUE")
         .where(similarity.is_reached(most_common, "a.n_shingles", "b.n_shingles"))
         .selectExpr("a.node AS node", "b.node AS other")
         .distinct()
@@ -242,13 +249,18 @@ def _groups_of_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) -
     to_leaders = followers.selectExpr("node", "leader AS other").distinct()
     groups = connected_components(_links(to_leaders, listed, similarity))
 
-    placed = followers.join(groups, "node", "left").selectExpr("value", "node", "nvl(component, node) AS component")
-    unsettled, is_crowded = _in_mixed_lists(placed), F.col("n_members") > _CROWDED_LIST
-    crowd = unsettled.where(is_crowded).select("node", "component").distinct()
-    relisted = _listed_by_whole_sets(crowd.join(listed.select("node", "text"), "node"), similarity)
-    in_crowds = _pairs_in_crowds(_in_mixed_lists(relisted), similarity)
-    further = _links(_pairs_in_short_lists(unsettled.where(~is_crowded)).union(in_crowds), listed, similarity)
-    return connected_components(groups.selectExpr("node", "component AS other").unionByName(further))
+    def regrouped(known: DataFrame, pairs: DataFrame) -> DataFrame:
+        pairs = materialize(pairs, "pairs")
+        if pairs.isEmpty():
+            return known
+        return connected_components(_links(pairs, listed, similarity).union(known.select("node", "component")))
+
+    unsettled, is_crowded = _in_mixed_lists(followers, groups), F.col("n_members") > _CROWDED_LIST
+    crowd = listed.select("node", "text").join(unsettled.where(is_crowded), "node", "left_semi")
+    crowd = _listed_by_whole_sets(crowd, similarity)
+    to_leaders = _pairs_in_crowds(_in_mixed_lists(crowd, groups), similarity, leaders_only=True)
+    groups = regrouped(groups, _pairs_in_short_lists(unsettled.where(~is_crowded)).union(to_leaders))
+    return regrouped(groups, _pairs_in_crowds(_in_mixed_lists(crowd, groups), similarity, leaders_only=False))
 
 
 def near_duplicate_groups(
