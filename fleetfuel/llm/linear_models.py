@@ -23,9 +23,11 @@ def _newton(features: np.ndarray, loss: Loss, ridge: float) -> tuple[np.ndarray,
     for _ in range(50):
         _, slope, curvature = loss(design @ weights)
         gradient = design.T @ slope + ridges * weights
-        curved = design[curvature > 0]
-        curved *= np.sqrt(curvature[curvature > 0, None])
-        step = np.linalg.solve(curved.T @ curved + np.diag(ridges), gradient)
+        hessian = np.diag(ridges)
+        for rows in np.array_split(np.flatnonzero(curvature), 16):
+            curved = design[rows] * np.sqrt(curvature[rows, None])
+            hessian += curved.T @ curved
+        step = np.linalg.solve(hessian, gradient)
         current = objective(weights)
         if gradient @ step < 1e-6 * current:
             break

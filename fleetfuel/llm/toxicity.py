@@ -102,8 +102,13 @@ def _first_uses(codes: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     radix = int(codes.max(initial=0)) + 2
     before = np.insert(codes + 1, 0, 0)
     before[text_bounds] = 0
-    use = pa.array((owners(text_bounds) * radix + before[:-1]) * radix + codes).dictionary_encode().indices.to_numpy()
-    return np.flatnonzero(np.diff(np.maximum.accumulate(use), prepend=-1))
+    is_first = np.empty(len(codes), bool)
+    for run in runs_within(np.diff(text_bounds), 2**16):
+        bounds = text_bounds[run.start : run.stop + 1]
+        own = slice(bounds[0], bounds[-1])
+        use = pa.array((owners(bounds) * radix + before[own]) * radix + codes[own]).dictionary_encode().indices
+        is_first[own] = np.diff(np.maximum.accumulate(use.to_numpy()), prepend=-1)
+    return np.flatnonzero(is_first)
 
 
 def _sentences(texts: pa.Array) -> _Sentences:
@@ -123,7 +128,8 @@ def _sentences(texts: pa.Array) -> _Sentences:
     plain = plain.dictionary_encode()
     codes = plain.indices.to_numpy()[codes]
     kept = _first_uses(codes, words.bounds)
-    bounds = np.flatnonzero(np.diff(np.cumsum(opens)[kept], prepend=0, append=-1))
+    bounds = kept.searchsorted(np.flatnonzero(opens))
+    bounds = bounds[np.diff(bounds, prepend=-1) > 0]
     return _Sentences(plain.dictionary, codes[kept], bounds, bounds.searchsorted(kept.searchsorted(words.bounds)))
 
 
@@ -181,6 +187,7 @@ def _disguised(words: np.ndarray, random: np.random.Generator) -> list[str]:
 
 def _fit(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityModel:
     sentences = _sentences(texts)
+    pa.default_memory_pool().release_unused()
     text = owners(sentences.text_bounds)
     in_toxic_text, clean = toxic[text], np.flatnonzero(~toxic[text])
     if not in_toxic_text.any() or not len(clean):
