@@ -29,6 +29,7 @@ from fleetfuel.scratch import materialize
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # The members of a longer list are listed again, by their whole sets, before any of them are paired.
 _CROWDED_LIST = 16
+_MOST_STRAYS = 64
 _PARITY_WORDS = 16
 # A longer list is paired block by block, so that no task has to hold or walk all of it.
 _LIST_BLOCK = 512
@@ -104,12 +105,20 @@ def _count_common(width: int, texts: pa.Array, other_texts: pa.Array) -> dict:
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
-    """One ``node`` per shingle set, with a document that has it. Copies merge before the shuffle."""
+    """One ``node`` per shingle set, with a document that has it. Copies merge before the shuffle.
+
+    Much copied sets get low numbers and so lead their lists in a tie: they tend to be what others are edited from.
+    """
+    node = "monotonically_increasing_id() - shiftleft(bigint(log2(copies)), 56) AS node"
     return (
         sketches.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(F.expr("min(doc_id) AS lowest_id"), F.expr("min(struct(doc_id, text_hash, n_shingles, sketch)) AS one"))
-        .selectExpr("monotonically_increasing_id() AS node", "digest", "lowest_id", "one.*")
+        .agg(
+            F.expr("count(*) AS copies"),
+            F.expr("min(doc_id) AS lowest_id"),
+            F.expr("min(struct(doc_id, text_hash, n_shingles, sketch)) AS one"),
+        )
+        .selectExpr(node, "digest", "lowest_id", "one.*")
     )
 
 
@@ -203,6 +212,12 @@ def _listed_by_whole_sets(crowd: DataFrame, similarity: Similarity) -> DataFrame
     )
 
 
+def _wants_leaders(members: DataFrame, similarity: Similarity) -> bool:
+    """Whether some list has so many seekers outside its main group that its first leader must have been a poor one."""
+    strays = members.where(f"NOT in_main AND {similarity.is_reached('reach', 'n_shingles', 'n_shingles')}")
+    return not strays.groupBy("value").count().where(f"count > {_MOST_STRAYS}").isEmpty()
+
+
 def _pairs_in_crowds(members: DataFrame, similarity: Similarity, leaders_only: bool) -> DataFrame:
     """The members of one list that are still apart, and whose reach and parity allow a link.
 
@@ -250,17 +265,18 @@ def _groups_of_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) -
     groups = connected_components(_links(to_leaders, listed, similarity))
 
     def regrouped(known: DataFrame, pairs: DataFrame) -> DataFrame:
-        pairs = materialize(pairs, "pairs")
-        if pairs.isEmpty():
-            return known
         return connected_components(_links(pairs, listed, similarity).union(known.select("node", "component")))
 
     unsettled, is_crowded = _in_mixed_lists(followers, groups), F.col("n_members") > _CROWDED_LIST
     crowd = listed.select("node", "text").join(unsettled.where(is_crowded), "node", "left_semi")
     crowd = _listed_by_whole_sets(crowd, similarity)
-    to_leaders = _pairs_in_crowds(_in_mixed_lists(crowd, groups), similarity, leaders_only=True)
-    groups = regrouped(groups, _pairs_in_short_lists(unsettled.where(~is_crowded)).union(to_leaders))
-    return regrouped(groups, _pairs_in_crowds(_in_mixed_lists(crowd, groups), similarity, leaders_only=False))
+    apart = _in_mixed_lists(crowd, groups)
+    # This step only saves work: the last one finds the same groups with or without it.
+    if _wants_leaders(apart, similarity):
+        groups = regrouped(groups, _pairs_in_crowds(apart, similarity, leaders_only=True))
+        apart = _in_mixed_lists(crowd, groups)
+    in_crowds = _pairs_in_crowds(apart, similarity, leaders_only=False)
+    return regrouped(groups, _pairs_in_short_lists(unsettled.where(~is_crowded)).union(in_crowds))
 
 
 def near_duplicate_groups(

@@ -42,6 +42,13 @@ def test_the_query_agrees_with_a_comparison_of_all_pairs(spark, corpus_table, tm
     assert by_id(result) == sql_by_id(NEAR_DUPLICATES, documents=table)
 
 
+def test_the_groups_are_the_same_when_crowds_get_second_leaders(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_wants_leaders", lambda *_: True)
+    rows = list(enumerate(awkward_texts()[:-3]))
+    groups = near_duplicate_groups(documents(spark, rows), Similarity(3, 85))
+    assert by_id(groups) == sql_by_id(NEAR_DUPLICATES, documents=document_table(rows))
+
+
 def test_odd_rows_and_no_rows(spark):
     one, other = prose(1, 40), prose(2, 40)
     rows = [(5, one), (5, one), (5, other), (3, other), (None, one), (9, one), (7, None), (8, None), (None, "alone")]
