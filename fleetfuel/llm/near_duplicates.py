@@ -279,6 +279,27 @@ def _groups_of_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) -
     return regrouped(groups, _pairs_in_short_lists(unsettled.where(~is_crowded)).union(in_crowds))
 
 
+def _grouped_rows(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> DataFrame:
+    """The result of ``near_duplicate_groups``, with a ``text_hash`` and ``component`` that part the rows of one id."""
+    texts = docs.select(F.col(id_column).alias("doc_id"), text_of(text_column).alias("text"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    sketch, schema = partial(_sketch, similarity), "n_shingles long, digest binary, sketch array<long>"
+    sketches = materialize(annotate(texts, [F.col("text")], schema, lambda: sketch).drop("text"), "sketches")
+    sets = materialize(_distinct_sets(sketches), "sets")
+    grouped = sets.join(_groups_of_sets(sets, texts, similarity), "node", "left")
+    grouped = grouped.selectExpr("digest", "lowest_id", "coalesce(component, node) AS component")
+    grouped = materialize(grouped, "grouped-sets")
+    names = materialize(grouped.groupBy("component").agg(F.expr("min(lowest_id) AS name")), "group-names")
+    return sketches.join(grouped.join(names, "component"), "digest", "left").selectExpr(
+        "doc_id",
+        "n_shingles",
+        "coalesce(name, doc_id) AS component_id",
+        "(doc_id = component_id) IS TRUE AS kept",
+        "text_hash",
+        "component",
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -292,32 +313,28 @@ def near_duplicate_groups(
     wordless text is linked with nothing. A row without id links others but is never kept. Texts of any length are
     read whole, other columns are ignored, and no rows give no rows.
     """
-    texts = docs.select(F.col(id_column).alias("doc_id"), text_of(text_column).alias("text"))
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    sketch = partial(_sketch, similarity)
-
-    def steps() -> DataFrame:
-        schema = "n_shingles long, digest binary, sketch array<long>"
-        sketches = materialize(annotate(texts, [F.col("text")], schema, lambda: sketch).drop("text"), "sketches")
-        sets = materialize(_distinct_sets(sketches), "sets")
-        grouped = sets.join(_groups_of_sets(sets, texts, similarity), "node", "left")
-        grouped = grouped.selectExpr("digest", "lowest_id", "coalesce(component, node) AS component")
-        grouped = materialize(grouped, "grouped-sets")
-        names = materialize(grouped.groupBy("component").agg(F.expr("min(lowest_id) AS name")), "group-names")
-        return sketches.join(grouped.join(names, "component"), "digest", "left").selectExpr(
-            "doc_id", "n_shingles", "coalesce(name, doc_id) AS component_id", "(doc_id = component_id) IS TRUE AS kept"
-        )
 
-    return result_of(docs.sparkSession, "near-duplicates", steps)
+    def groups() -> DataFrame:
+        return _grouped_rows(docs, similarity, id_column, text_column).drop("text_hash", "component")
+
+    return result_of(docs.sparkSession, "near-duplicates", groups)
 
 
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Keep the document of smallest id of each group, with all its columns.
+    """Keep exactly one row of each group, with all its columns: one of the smallest id.
 
-    An id stays once: of rows that repeat it, the one that a hash of the texts picks. Rows without id go.
+    Between the group's rows of that id, a hash of the text decides and then the other columns. Unlike texts that
+    share an id are in different groups, and each stays or goes with its own. A wordless text stays, once per id.
+    Rows without id go.
     """
-    kept = near_duplicate_groups(docs, similarity, id_column, text_column).where("kept")
-    chosen = docs.select(F.col(id_column).alias("doc_id"), F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")
-    return first_per_key(chosen, ["doc_id"], [F.xxhash64(F.col("row")[text_column])]).select("row.*")
+
+    def keepers() -> DataFrame:
+        kept = _grouped_rows(docs, similarity, id_column, text_column).where("kept")
+        return kept.groupBy("doc_id", "component").agg(F.min("text_hash").alias("text_hash")).drop("component")
+
+    key = {"doc_id": F.col(id_column), "text_hash": F.xxhash64(text_of(text_column))}
+    rows = docs.select(*(column.alias(name) for name, column in key.items()), F.struct("*").alias("row"))
+    chosen = rows.join(result_of(docs.sparkSession, "keepers", keepers), list(key), "left_semi")
+    return first_per_key(chosen, list(key), [F.col("row").dropFields(text_column).cast("string")]).select("row.*")

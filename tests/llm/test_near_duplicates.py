@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from fleetfuel.llm import near_duplicates, queries
-from fleetfuel.llm.near_duplicates import Similarity, near_duplicate_groups
+from fleetfuel.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from fleetfuel.llm.queries_sql import NEAR_DUPLICATES
 from tests.builders import values
 from tests.llm.support import by_id, data_folder, document_table, documents, prose, side_by_side, sql_by_id
@@ -65,6 +65,15 @@ def test_odd_rows_and_no_rows(spark):
     assert none.isEmpty()
 
 
+def test_each_group_keeps_one_row_where_unlike_texts_share_an_id(spark):
+    copied = prose("copied", 40)
+    own = [(number, " ".join(prose(number, 40)), "first") for number in range(1, 9)]
+    again = [(number, text, "second") for number, text, _ in own]
+    rows = [*again, *own, *((number, copied, "copy") for number in range(9))]
+    kept = drop_near_duplicates(documents(spark, rows, ("row", "text_hash", "component")))
+    assert values(kept, "doc_id", "text", "lang") == [(0, " ".join(copied), "copy"), *own]
+
+
 def test_crowds_of_near_copies_and_of_template_pages_are_not_compared_pair_by_pair(spark, monkeypatch):
     compared, links = [], near_duplicates._links
     monkeypatch.setattr(near_duplicates, "_links", lambda *given: compared.append(given[0].count()) or links(*given))
