@@ -4,7 +4,8 @@ Vectors are filed under the nearest of some centroids, turned by a random rotati
 A query probes its nearest lists. After the rotation, the distance over the first columns is a fair sample of the
 whole, so a hypothesis test can abandon a candidate before the rest of it is read. Survivors are measured exactly.
 
-Neither side is broadcast: both are packed into tiles of bounded size, which are joined by list.
+Neither side is broadcast: both are packed into tiles of bounded size, which are joined by list. A long list is
+dealt into parts first, so the number of tasks grows with the rows and not just with the lists.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetfuel.llm.ragged import bounds_of
+from fleetfuel.llm.ragged import binary_array, bounds_of
 from fleetfuel.llm.steps import result_of
 from fleetfuel.scaling.ordering import top_per_group
 from fleetfuel.scratch import materialize
@@ -26,18 +27,20 @@ from fleetfuel.scratch import materialize
 _BLOCK_COLUMNS = 16
 _TILE = "list int, ids array<long>, radii array<double>, vectors binary"
 _TILE_NUMBERS = 2**18
+_TILES_PER_PART = 16
 _QUERIES_PER_STEP = 128
 _CALIBRATION_QUERIES = 400
 
 
 @dataclass(frozen=True)
 class IndexOptions:
-    """``sample_rows`` bounds the sample that fits the centroids and decides how many lists a query probes.
+    """``sample_rows`` and ``sample_bytes`` bound the sample that fits the centroids and sets the number of probes.
 
-    As many are probed as hold ``target_recall`` of the true ``neighbours`` of rows that the fit did not see.
+    As many lists are probed as hold ``target_recall`` of the true ``neighbours`` of rows that the fit did not see.
     """
 
     sample_rows: int = 20_000
+    sample_bytes: int = 128 * 2**20
     target_recall: float = 0.98
     neighbours: int = 10
     seed: int = 0
@@ -114,11 +117,15 @@ def _column_blocks(vectors: np.ndarray, rotation: np.ndarray) -> list[np.ndarray
     return [vectors @ rotation[:, block] for block in _steps(len(rotation), _BLOCK_COLUMNS)]
 
 
+def _tile_rows(width: int) -> int:
+    return max(1, _TILE_NUMBERS // max(width, 64))
+
+
 def _pack(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         _, firsts, sizes = np.unique(batch["list"].to_numpy(), return_index=True, return_counts=True)
         for members in map(batch.slice, firsts, sizes):
-            for step in _steps(len(members), max(1, _TILE_NUMBERS // max(width, 64))):
+            for step in _steps(len(members), _tile_rows(width)):
                 tile = members[step]
                 yield pa.record_batch(
                     {
@@ -158,8 +165,9 @@ def build_index(
     vectors = result_of(spark, "vectors", lambda: _one_per_id(usable, width))
 
     random = np.random.default_rng(options.seed)
-    drawn = vectors.where(f"pmod(xxhash64(id, {options.seed}), {total}) < {options.sample_rows}")
-    drawn = drawn.orderBy(F.xxhash64("id")).limit(options.sample_rows).toArrow()
+    sample_rows = min(options.sample_rows, options.sample_bytes // (8 * width))
+    drawn = vectors.where(f"pmod(xxhash64(id, {options.seed}), {total}) < {sample_rows}")
+    drawn = drawn.orderBy(F.xxhash64("id")).limit(sample_rows).toArrow()
     sample = random.permutation(np.unique(_matrix(drawn["vector"].combine_chunks(), width), axis=0))
     centroids, probes = _fit_lists(sample, total, options)
     rotation = np.linalg.qr(random.standard_normal((width, width))).Q
@@ -214,9 +222,20 @@ class Tile:
         blocks = list(map(matrix, packed["blocks"])) if rotation is None else _column_blocks(vectors, rotation)
         return cls(ids, vectors, blocks)
 
-    def __getitem__(self, rows: slice) -> "Tile":
+    def __getitem__(self, rows: slice | np.ndarray) -> "Tile":
         return Tile(self.ids[rows], self.vectors[rows], [block[rows] for block in self.blocks])
 
+    def contenders(self, k: int) -> "Tile":
+        """The rows that can be among any query's nearest ``k``.
+
+        Ids ascend and break ties, so of equal vectors these are the first ``k`` and one more for the query's own row.
+        """
+        count, width = self.vectors.shape
+        codes = binary_array(self.vectors.ravel(), width * np.arange(count + 1)).dictionary_encode().indices.to_numpy()
+        order = np.argsort(codes, kind="stable")
+        copies_before = np.arange(count) - np.searchsorted(codes[order], codes[order])
+        return self[np.sort(order[copies_before <= k])]
+
 
 def surviving_pairs(queries: Tile, members: Tile, radii: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
     """The pairs of rows for which no block of columns refutes that the member is within the query's radius."""
@@ -255,7 +274,7 @@ def _scan_tiles(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for asking, stored in zip(batch["asking"], batch["stored"]):
-            queries, members = Tile.unpack(asking, rotation.value), Tile.unpack(stored)
+            queries, members = Tile.unpack(asking, rotation.value), Tile.unpack(stored).contenders(k)
             radii = asking["radii"].values.to_numpy()
             for step in _steps(len(radii), _QUERIES_PER_STEP):
                 yield _scan(queries[step], members, radii[step], limits, k)
@@ -272,6 +291,17 @@ def _probed_lists(centroids: np.ndarray, sizes: np.ndarray, probes: int, k: int,
     return pa.concat_arrays(lists)
 
 
+def _meetings(index: VectorIndex, asking: DataFrame) -> DataFrame:
+    """Each tile of queries with each stored tile of its list, joined by list and ``part``.
+
+    The stored tiles are on the right because a merge join holds that side of a key in memory, and a part is small.
+    """
+    counts = np.ceil(index.list_sizes / (_TILES_PER_PART * _tile_rows(len(index.rotation)))).astype(int).clip(1)
+    parts = f"array({', '.join(map(str, counts))})[list]"
+    stored = index.tiles.selectExpr("list", f"int(pmod(xxhash64(ids[0]), {parts})) AS part", "struct(*) AS stored")
+    return asking.selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS part").join(stored, ["list", "part"])
+
+
 def search(
     index: VectorIndex,
     queries: DataFrame,
@@ -298,8 +328,7 @@ def search(
         visits = asked.selectExpr("id", "vector", "radius", f"explode({lists}) AS list")
         asking = _in_list_order(visits).mapInArrow(partial(_pack, width), _TILE)
         asking = materialize(asking.selectExpr("list", "struct(*) AS asking"), "query-tiles")
-        meetings = index.tiles.selectExpr("list", "struct(*) AS stored").join(asking, "list")
-        return meetings.mapInArrow(scan, "query_id long, vec_id long, distance double")
+        return _meetings(index, asking).mapInArrow(scan, "query_id long, vec_id long, distance double")
 
     def nearest(found: DataFrame) -> DataFrame:
         return top_per_group(found, ["query_id"], ["distance", "vec_id"], k)

@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fleetfuel.llm import queries
+from fleetfuel.llm import neighbours, queries
 from fleetfuel.llm.neighbours import Tile, abandon_limits, build_index, measure_recall, search, surviving_pairs
 from tests.builders import values
 from tests.llm.support import data_folder
@@ -42,6 +42,31 @@ def test_clustered_vectors_need_few_lists(spark):
     assert measure_recall(index, rows.where("vec_id % 50 = 0")) >= 0.95
 
 
+def test_a_long_list_is_dealt_into_parts_and_loses_no_neighbour(cluster_like, monkeypatch):
+    monkeypatch.setattr(neighbours, "_TILE_NUMBERS", 64 * 20)
+    monkeypatch.setattr(neighbours, "_TILES_PER_PART", 2)
+    vectors = np.random.default_rng(3).normal(size=(600, 8)).astype(np.float32).astype(float)
+    vectors[::3] = vectors[0]
+    rows = cluster_like.createDataFrame(table(vectors))
+    index = build_index(rows, neighbours.IndexOptions(sample_bytes=1000))
+    assert index.list_sizes.tolist() == [600]
+
+    meetings = neighbours._meetings(index, cluster_like.sql("SELECT 0 AS list"))
+    met = meetings.selectExpr("part", "explode(stored.ids)").groupBy("part").count()
+    sizes = values(met, "count")
+    assert sum(sizes) == 600 and max(sizes) <= 150
+
+    found = search(index, rows.where("vec_id < 6"), k=3, significance=0)
+    ranked = (np.argsort(np.linalg.norm(vectors - vector, axis=1), kind="stable") for vector in vectors[:6])
+    true = [(query, *hit) for query, ids in enumerate(ranked) for hit in enumerate(ids[ids != query][:3], 1)]
+    assert values(found, "query_id", "rank", "vec_id") == true
+
+
+def test_copies_that_lose_every_tie_are_not_scanned():
+    vectors = np.array([[1.0, 1], [2, 1], [1, 1], [1, 1], [1, 1], [2, 1], [1, 2]])
+    assert Tile(np.arange(7), vectors, [vectors]).contenders(2).ids.tolist() == [0, 1, 2, 3, 5, 6]
+
+
 def test_the_tests_abandon_far_candidates_early_and_near_ones_rarely():
     random = np.random.default_rng(2)
     directions = random.normal(size=(20_000, 64))
