@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetfuel.functions.times import moment
 from fleetfuel.jobs import Refused
-from fleetfuel.jobs.loading import new_ids, upsert
+from fleetfuel.jobs.loading import new_ids, replace_changed, upsert
 from fleetfuel.operators.archive import (
     all_refuellings,
     build_archive,
@@ -76,7 +76,7 @@ def backfill_archive(
     in_period = sales.where(F.col("load_date").between(days[0], days[-1]))
     by_day = in_file_order(in_period, "load_date", "ingest_seq").withColumn("raw", F.struct(*TURPAK_RAW))
 
-    steps = [lambda: tx.replace(PUMP_EXTRACTS, parse_pump_sales(with_sale_keys(by_day)), days)]
+    steps = [lambda: replace_changed(tx, PUMP_EXTRACTS, parse_pump_sales(with_sale_keys(by_day)), days)]
     if not dry_run:
         steps.append(lambda: load_archive(tx, in_period))
     concurrently(tx.spark, *steps)

@@ -12,7 +12,7 @@ from fleetfuel.operators.events import distinct_months, in_months, new_events
 from fleetfuel.scaling.ordering import Order, first_per_key, next_id
 from fleetfuel.scratch import materialize
 from fleetfuel.tables import FUEL_EVENTS, IMPORT_RUNS, Table, project
-from fleetfuel.warehouse import Transaction
+from fleetfuel.warehouse import Transaction, Written
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +36,34 @@ def rewrite(
     return Rewrite(written, observation.get)
 
 
+def _fingerprints(table: Table, rows: DataFrame) -> dict:
+    """For each partition, the sum of its rows' hashes. The calendar bounds their number."""
+    # CSV writes an empty text as it writes null.
+    cell = "nullif(string(`{0}`), '') AS `{0}`" if table.format == "csv" else "`{0}`"
+    line = f"to_json(struct({', '.join(map(cell.format, table.columns))}))"
+    total = F.expr(f"sum(CAST(xxhash64({line}) AS decimal(38,0)))")
+    return dict(project(rows, table.schema).groupBy(table.partition).agg(total).collect())
+
+
+def replace_changed(tx: Transaction, table: Table, rows: DataFrame, partitions: Collection | None) -> Written:
+    """Put ``rows`` in the place of ``partitions`` (None for all), but keep the files of those that would not change.
+
+    An export that is run again then leaves no second copy, and its readers' paths stay valid. The outcome reads
+    all of ``partitions``, whether written or kept.
+    """
+
+    def current() -> DataFrame:
+        stored = tx.read(table)
+        return stored if partitions is None else stored.where(F.col(table.partition).isin(*partitions))
+
+    outdated = partitions
+    if before := tx.has(table) and _fingerprints(table, current()):
+        same = [partition for partition, _ in before.items() & _fingerprints(table, rows).items()]
+        rows, outdated = rows.where(~F.col(table.partition).isin(same).eqNullSafe(True)), before.keys() - same
+    tx.replace(table, rows, outdated)
+    return Written(current)
+
+
 def new_ids(tx: Transaction, table: Table) -> Column:
     """Values for the table's first column that lie above all stored ones."""
     return next_id(tx.read(table) if tx.has(table) else None, table.columns[0])

@@ -1,11 +1,12 @@
 """Datasets for people: the monthly report and the management dashboard."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetfuel.jobs.loading import replace_changed
 from fleetfuel.operators.alerts import next_alert_state
 from fleetfuel.operators.comments import attach_comments
 from fleetfuel.operators.dashboard import alert_list, fleet_figures, largest_consumers, source_health, vehicle_list
@@ -26,10 +27,12 @@ from fleetfuel.tables import (
     VEHICLE_LIMITS,
     Table,
 )
-from fleetfuel.warehouse import Snapshot, Transaction
+from fleetfuel.warehouse import Snapshot, Transaction, Written
 
 DETAIL_ROWS = 5000
 
+Writer = Callable[[Transaction, Table, DataFrame, Collection[str] | None], Written]
+
 _ALERT_FIELDS = """year_month string, plate string, limit_bucket string, first_threshold_pct int,
     max_threshold_pct int, usage_pct double, remaining_liters double, status string, limit_liters double,
     consumed_liters double, total_amount_try double, limit_mode string, sources string, last_event_dt timestamp_ntz,
@@ -109,35 +112,48 @@ def stored_summary(tables: Snapshot, settings: Settings = DEFAULTS, months: Coll
     return monthly_summary(in_months(tables.read(FUEL_EVENTS), months), tables.read(VEHICLE_LIMITS), settings)
 
 
-def write_summary(tx: Transaction, summary: DataFrame, months: Collection[str] | None) -> DataFrame:
+def write_summary(
+    tx: Transaction, summary: DataFrame, months: Collection[str] | None, write: Writer = Transaction.replace
+) -> DataFrame:
     """Replace the report's vehicles of ``months`` (None for all). A month's files, in order of name, are sorted."""
-    return tx.replace(REPORT_SUMMARY, summary.orderBy("year_month", *most_used_first()), months).read()
+    return write(tx, REPORT_SUMMARY, summary.orderBy("year_month", *most_used_first()), months).read()
 
 
-def write_details(tx: Transaction, events: DataFrame, settings: Settings, months: Collection[str] | None) -> DataFrame:
+def write_details(
+    tx: Transaction,
+    events: DataFrame,
+    settings: Settings,
+    months: Collection[str] | None,
+    write: Writer = Transaction.replace,
+) -> DataFrame:
     """Replace the report's newest events of ``months`` (None for all), one sorted file per month."""
     newest = newest_events(in_months(events, months), DETAIL_ROWS, settings)
     one_file_each = newest.repartition("year_month").sortWithinPartitions("year_month", "rank_no")
-    return tx.replace(REPORT_DETAILS, one_file_each, months).read()
+    return write(tx, REPORT_DETAILS, one_file_each, months).read()
 
 
-def write_alerts(tx: Transaction, active: DataFrame, months: Collection[str] | None) -> DataFrame:
+def write_alerts(
+    tx: Transaction, active: DataFrame, months: Collection[str] | None, write: Writer = Transaction.replace
+) -> DataFrame:
     """Replace the report's alerts of ``months`` (None for all) by the ``active`` ones, highest usage first."""
     by_usage = active.orderBy("year_month", F.desc("usage_pct"), "plate", "limit_bucket")
-    return tx.replace(REPORT_ALERTS, by_usage, months).read()
+    return write(tx, REPORT_ALERTS, by_usage, months).read()
 
 
 def publish_report(
     tx: Transaction, settings: Settings = DEFAULTS, months: Collection[str] | None = None
 ) -> MonthlyReport:
-    """Replace the report of ``months`` (by default all) by one of the stored events, changing no other table."""
+    """Replace the report of ``months`` (by default all) by one of the stored events, changing no other table.
+
+    Where a dataset's month comes out as it was, it keeps its files.
+    """
     summary = materialize(stored_summary(tx, settings, months), "summary")
     active = next_alert_state(summary, in_months(tx.read(ALERT_STATE), months), tx.as_of, settings)
     written = concurrently(
         tx.spark,
-        lambda: write_summary(tx, summary, months),
-        lambda: write_details(tx, tx.read(FUEL_EVENTS), settings, months),
-        lambda: write_alerts(tx, active, months),
+        lambda: write_summary(tx, summary, months, replace_changed),
+        lambda: write_details(tx, tx.read(FUEL_EVENTS), settings, months, replace_changed),
+        lambda: write_alerts(tx, active, months, replace_changed),
     )
     return MonthlyReport(*written)
 

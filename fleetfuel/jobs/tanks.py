@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetfuel.functions.times import moment, with_offset
-from fleetfuel.jobs.loading import upsert
+from fleetfuel.jobs.loading import replace_changed, upsert
 from fleetfuel.operators.ownership import resolve_owners
 from fleetfuel.operators.refills import (
     REFILL_KEY,
@@ -97,7 +97,8 @@ def load_tank_mart(
     concurrently(
         tx.spark,
         lambda: upsert(tx, TANK_MART, stamped, REFILL_KEY, [*latest_reading_first(), F.desc("loaded_at")]),
-        lambda: tx.replace(
+        lambda: replace_changed(
+            tx,
             TANK_EXTRACTS,
             in_file_order(rows, "report_date", "report_id", then=["source_row_number"]),
             _report_days(rows),
@@ -114,7 +115,10 @@ def export_ranking(
     days: Collection[date] | None = None,
     table_index: int | None = None,
 ) -> DataFrame:
-    """Replace the CSV files of ``days`` (by default all) by each report's refills, emptiest tank first."""
+    """Replace the CSV files of ``days`` (by default all) by each report's refills, emptiest tank first.
+
+    A day whose ranking is unchanged keeps its files.
+    """
     reports = _of_days(reports, days)
     refills = materialize(read_refills(reports, settings, table_index), "refills")
     ranking = materialize(emptiest_first(resolve_owners(refills, reports, units, settings)), "ranking")
@@ -123,5 +127,5 @@ def export_ranking(
         .withColumn("zoned_time", with_offset(F.col("event_datetime"), settings.time_zone))
         .withColumnsRenamed(RANKING_HEADERS)
     )
-    tx.replace(TANK_RANKING, lines, _report_days(reports))
+    replace_changed(tx, TANK_RANKING, lines, _report_days(reports))
     return ranking

@@ -20,6 +20,10 @@ def current_files(warehouse, table, partition):
     return sorted(Path(folder).glob("part-*"))
 
 
+def files_on_disk(warehouse, table, partition):
+    return sorted(Path(warehouse.root, table.name).glob(f"*/*={partition}/part-*"))
+
+
 def test_the_report_is_sorted_and_a_rerun_replaces_only_its_month(warehouse, stock, run):
     def plates(table, month):
         return [
@@ -43,6 +47,28 @@ def test_the_report_is_sorted_and_a_rerun_replaces_only_its_month(warehouse, sto
     assert values(may.control_totals(), "dataset", "row_count") == [("Alerts", 0), ("Details", 1), ("Summary", 1)]
 
 
+def test_a_repeated_report_writes_only_the_months_that_changed(warehouse, stock, run):
+    april, datasets = event("A", 290, "2026-04-03"), (reports.REPORT_SUMMARY, reports.REPORT_DETAILS)
+    stock(FUEL_EVENTS, event("A", 5, "2026-03-03"), april, event("B", 10))
+    run(reports.publish_report)
+    before = [files_on_disk(warehouse, table, "2026-04") for table in datasets]
+
+    stock(FUEL_EVENTS, event("C", 7, "2026-02-03"), april, event("B", 20))
+    again = run(reports.publish_report)
+    assert all(before) and [files_on_disk(warehouse, table, "2026-04") for table in datasets] == before
+    assert values(again.summary, "year_month", "total_liters") == [("2026-02", 7), ("2026-04", 290), ("2026-05", 20)]
+
+
+def test_a_repeated_export_leaves_one_set_of_files_per_day_on_disk(spark, warehouse, run):
+    rows, units = [refill_row("A_CRANE", level=None), refill_row("B", level="19,99")], TRACKER_UNITS.empty(spark)
+    day = frame(spark, TANK_REPORTS, report_table(1, rows))
+    for job, table in ((tanks.export_ranking, tanks.TANK_RANKING), (tanks.load_tank_mart, tanks.TANK_EXTRACTS)):
+        run(job, day, units)
+        first = current_files(warehouse, table, "2026-05-10")
+        run(job, day, units, as_of=NOW + timedelta(hours=1))
+        assert files_on_disk(warehouse, table, "2026-05-10") == current_files(warehouse, table, "2026-05-10") == first
+
+
 def test_all_parts_of_the_dashboard_rest_on_the_same_deduplicated_rows(warehouse, stock, run):
     stock(FUEL_EVENTS, event("A", 250), event("a", 250))
     stock(DRIVER_ROSTER, roster_entry("A", "2026-01-01", "someone"))
