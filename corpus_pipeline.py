@@ -30,15 +30,17 @@ def _packed(docs: DataFrame, *needed: str) -> DataFrame:
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the identified language, by a model learned from the documents' own labels.
 
-    Documents go if they have no letters or no language prevails in them. Without any label, all go.
+    Documents go if they have no letters or no language prevails in them. Without any label there is nothing to judge
+    them by, so all that have letters stay, as ``und``.
     """
-    identified = identify_languages(_packed(docs, "text"), train_language_model(docs))
-    kept = identified.where(F.col("lang_score") >= LEAST_LANGUAGE_SCORE)
+    model = train_language_model(docs)
+    passes = F.col("lang_score") >= LEAST_LANGUAGE_SCORE if model.languages else F.size("lang_spans") > 0
+    kept = identify_languages(_packed(docs, "text"), model).where(passes)
     return kept.withColumn("document", F.col("document").withField("lang", F.col("lang_pred"))).select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, once. Rows without id go; wordless texts stay."""
+    """Keep one row of each group of near copies, of its smallest id. Rows without id go; wordless texts stay."""
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 

@@ -41,6 +41,12 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, monkeyp
         assert set(values(rows, *CLASHING)) == {("extra",) * len(CLASHING)}
 
 
+def test_a_corpus_without_language_labels_keeps_its_texts(spark, tmp_path):
+    docs = documents(spark, [(1, prose(1, 20)), (2, prose(2, 20, "east")), (3, "1234"), (4, None)])
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, str(tmp_path))
+    assert values(kept, "doc_id", "lang") == [(1, "und"), (2, "und")]
+
+
 @pytest.mark.parametrize(("rows", "counts"), [([], [0] * 5), ([(1, None), (2, ""), (None, None)], [0, 2, 3, 0, 3])])
 def test_every_stage_takes_no_rows_and_rows_of_nulls(spark, tmp_path, rows, counts):
     folder, docs = data_folder(tmp_path, benchmark=BENCHMARK), documents(spark, rows)
