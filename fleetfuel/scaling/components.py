@@ -16,7 +16,7 @@ from fleetfuel.scratch import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _lowest_linked(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def lowest_linked(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of ``count`` numbered nodes, the lowest number that the edges link it to."""
     root = np.arange(count)
     while left.size:
@@ -41,7 +41,7 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     by_priority = np.argsort(priority)
     nodes = ends.dictionary.take(by_priority)
     left, right = np.split(np.argsort(by_priority)[codes], 2)
-    yield pa.record_batch({"node": nodes, "root": nodes.take(_lowest_linked(len(nodes), left, right))})
+    yield pa.record_batch({"node": nodes, "root": nodes.take(lowest_linked(len(nodes), left, right))})
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
