@@ -21,12 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetfuel.llm.steps import result_of
-from fleetfuel.llm.texts import WHITE_SPACE, annotate, split_words, text_of
+from fleetfuel.llm.texts import annotate, shingle_sets, text_of
 from fleetfuel.scaling.components import connected_components
 from fleetfuel.scaling.ordering import first_per_key
 from fleetfuel.scratch import materialize
 
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 # The members of a longer list are listed again, by their whole sets, before any of them are paired.
 _CROWDED_LIST = 16
 _MOST_STRAYS = 64
@@ -63,26 +62,8 @@ class Similarity:
         return f"{100 + self.percent} * {common} >= {self.percent} * ({size} + {other_size})"
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """For each text, the sorted distinct 64-bit hashes of its shingles."""
-    words = split_words(texts, WHITE_SPACE)
-    vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
-    # The padding after each text completes the only shingle of a short one.
-    padded = np.insert(hashes[words.codes], np.repeat(words.bounds[1:], width - 1), 0)
-    shingles = np.zeros(len(padded) - width + 1, np.uint64)
-    for place in range(width):
-        shingles += padded[place : place + len(shingles)]
-        shingles *= _MIXER
-        shingles ^= shingles >> np.uint64(32)
-    for number, count in enumerate(np.diff(words.bounds).tolist()):
-        first = words.bounds[number] + number * (width - 1)
-        own = np.sort(shingles[first : first + max(count - width + 1, min(count, 1))].view(np.int64))
-        yield np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]])
-
-
 def _sketch(similarity: Similarity, texts: pa.Array) -> dict:
-    sets = list(_shingle_sets(texts, similarity.shingle_words))
+    sets = list(shingle_sets(texts, similarity.shingle_words))
     return {
         "n_shingles": [len(shingles) for shingles in sets],
         "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
@@ -92,14 +73,14 @@ def _sketch(similarity: Similarity, texts: pa.Array) -> dict:
 
 def _list_shingles(width: int, texts: pa.Array) -> dict:
     """Each whole set, and its parity in many bins. Two sets differ in at least as many shingles as parity bits."""
-    sets, bins = list(_shingle_sets(texts, width)), 64 * _PARITY_WORDS
+    sets, bins = list(shingle_sets(texts, width)), 64 * _PARITY_WORDS
     odd = (np.bincount(shingles % bins, minlength=bins) % 2 for shingles in sets)
     return {"sketch": sets, "parity": [np.packbits(bits).view(np.int64) for bits in odd]}
 
 
 def _count_common(width: int, texts: pa.Array, other_texts: pa.Array) -> dict:
     distinct = pa.concat_arrays([texts, other_texts]).dictionary_encode()
-    sets = list(_shingle_sets(distinct.dictionary, width))
+    sets = list(shingle_sets(distinct.dictionary, width))
     pairs = distinct.indices.to_numpy().reshape(2, -1).T
     return {"common": [len(np.intersect1d(sets[one], sets[other], assume_unique=True)) for one, other in pairs]}
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetfuel.llm.decontamination import find_contamination
 from fleetfuel.llm.html_text import extract_main_text
+from fleetfuel.llm.jaccard_join import JaccardJoin, similar_groups
 from fleetfuel.llm.language_id import identify_languages, train_language_model
 from fleetfuel.llm.licenses import scan_licenses
 from fleetfuel.llm.mixing import Mixture, Smoothed, draw_mixture, fit_mixture
@@ -146,3 +147,8 @@ def mixture_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     described = with_topics(read_table(spark, data_dir, "documents"))
     described = materialize(described.select("doc_id", "source", "lang", "topic", "n_tokens"), "document-topics")
     return draw_mixture(described, TRAINING_MIXTURE, fit_mixture(described, TRAINING_MIXTURE))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group by an exact join: those reached by links of 85 percent on four-word shingles."""
+    return similar_groups(read_table(spark, data_dir, "documents"), JaccardJoin(gram_words=4, percent=85))

@@ -6,14 +6,18 @@ _LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercas
 _SPACED_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+')"
 _PLAIN_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
-NEAR_DUPLICATES = f"""
+
+def _linked_groups(shingle_words: int) -> str:
+    following = ", ".join(f"lead(word, {distance}) OVER text" for distance in range(1, shingle_words))
+    return f"""
 WITH RECURSIVE
 words AS (
     SELECT doc_id, len(list) AS n_words, unnest(list) AS word, generate_subscripts(list, 1) AS place
     FROM (SELECT doc_id, {_SPACED_WORDS} AS list FROM documents)),
 shingles AS (
-    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text) AS shingle
-    FROM words WINDOW text AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n_words - 2, 1)),
+    SELECT DISTINCT doc_id, concat_ws(' ', word, {following}) AS shingle
+    FROM words WINDOW text AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n_words - {shingle_words - 1}, 1)),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
 overlap AS (
     SELECT a.doc_id, b.doc_id AS other, count(*) AS common
@@ -25,8 +29,12 @@ links AS (
 reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM sizes
     UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other)
-SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
-FROM sizes JOIN reached USING (doc_id) GROUP BY 1, 2"""
+SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY 1, 2"""
+
+
+NEAR_DUPLICATES = f"SELECT *, doc_id = component_id AS kept FROM ({_linked_groups(3)})"
+
+SIMILAR_DOCUMENTS = _linked_groups(4)
 
 BENCHMARK_OVERLAP = f"""
 WITH texts AS (SELECT doc_id, {_PLAIN_WORDS} AS list FROM documents),

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -20,6 +21,8 @@ PIECE_BYTES = 4 * 2**20
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 Annotator = Callable[..., Mapping[str, object]]
 
 
@@ -102,6 +105,24 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
     return words_by_kind(np.frombuffer(data, np.uint8), np.frombuffer(kinds, bool), text_bounds)
 
 
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """For each text, the sorted distinct 64-bit hashes of its shingles of ``width`` words."""
+    words = split_words(texts, WHITE_SPACE)
+    vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
+    # The padding after each text completes the only shingle of a short one.
+    padded = np.insert(hashes[words.codes], np.repeat(words.bounds[1:], width - 1), 0)
+    shingles = np.zeros(len(padded) - width + 1, np.uint64)
+    for place in range(width):
+        shingles += padded[place : place + len(shingles)]
+        shingles *= _MIXER
+        shingles ^= shingles >> np.uint64(32)
+    for number, count in enumerate(np.diff(words.bounds).tolist()):
+        first = words.bounds[number] + number * (width - 1)
+        own = np.sort(shingles[first : first + max(count - width + 1, min(count, 1))].view(np.int64))
+        yield np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]])
+
+
 class WordCache:
     """Remembers what a costly function gave for each word. It starts afresh when it has ``capacity`` words."""
 
