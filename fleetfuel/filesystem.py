@@ -20,6 +20,13 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
+    def qualified(self) -> str:
+        """The location with its file system and from its root."""
+        return self._fs.makeQualified(self._path).toString()
+
     def children(self) -> list[str]:
         """The sorted names in this folder."""
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
@@ -34,7 +41,9 @@ class SharedPath:
         return matches[-1].getPath().getName() if matches else None
 
     def modified_millis(self) -> int:
-        return self._fs.getFileStatus(self._path).getModificationTime()
+        """When the file or folder last changed, or the latest of those that this path matches as a glob."""
+        found = [self._fs.getFileStatus(self._path)] if self.exists() else self._fs.globStatus(self._path) or ()
+        return max((status.getModificationTime() for status in found), default=0)
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -54,6 +63,12 @@ class SharedPath:
         finally:
             stream.close()
 
+    def copy_to(self, location: str) -> None:
+        """Make this file's bytes the contents of another, which may exist."""
+        target = SharedPath(self._spark, location)
+        streams = self._fs.open(self._path), target._fs.create(target._path, True)
+        getattr(self._spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes(*streams, self._fs.getConf(), True)
+
     def move_to(self, location: str) -> None:
         """Rename to a name that is still free."""
         target = SharedPath(self._spark, location)

@@ -38,4 +38,4 @@ def text_array(values: Iterable[str]) -> Column:
 
 def text_arrays(lists: Iterable[Iterable[str]]) -> Column:
     """A literal array of such arrays."""
-    return F.expr(f"array({', '.join(map(_array_literal, lists))})")
+    return F.expr(f"CAST(array({', '.join(map(_array_literal, lists))}) AS array<array<string>>)")

@@ -1,16 +1,12 @@
-"""The sales in landed provider responses, brought to one layout.
+"""The sales in landed provider responses, brought to one layout."""
 
-Choices that hold for a whole response, such as which field names it uses, are made on its list of
-sales before that is exploded. Reading a feed therefore needs no shuffle of sales.
-"""
-
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetfuel.functions.arrays import at_position, bind, first_where, text_arrays
+from fleetfuel.functions.arrays import at_position, first_where, text_arrays
 from fleetfuel.functions.identifiers import has_plate
 from fleetfuel.functions.numbers import LITERS, feed_number
 from fleetfuel.functions.reuse import Steps, built_once, derive
@@ -21,6 +17,7 @@ from fleetfuel.operators.events import (
     SALE_FIELDS,
     SHELL_LAYOUT,
     TURPAK_LAYOUT,
+    Layout,
     to_events,
 )
 from fleetfuel.scaling.placement import where_computed
@@ -33,158 +30,131 @@ from fleetfuel.sources.field_names import (
     TURPAK_OPTIONAL,
     TURPAK_RAW,
 )
-from fleetfuel.sources.payloads import read_json_responses
+from fleetfuel.sources.payloads import read_json_sales
 from fleetfuel.sources.responses import LOADED_FEEDS, PETROL, TURPAK, XML_FEEDS, distinct_responses
-from fleetfuel.sources.soap import read_soap_responses
+from fleetfuel.sources.soap import read_soap_sales
 
 # For each column, the name of the provider's field, or several names with the best first.
 FieldNames = Mapping[str, str | tuple[str, ...]]
 
-
-def _one_row_per_sale(decoded: DataFrame, *carried: str) -> DataFrame:
-    """Explode ``sales``. A response without any keeps one row, numbered 0, so that it can be accounted for.
-
-    A response's first row also has its ``poll``: what was asked for and what the provider replied.
-    """
-    of_response = {
-        "failed_body": F.expr("if(failure IS NULL, NULL, body)"),
-        "poll": F.struct("window_start", "window_end", "http_status", "provider_code", "provider_message"),
-    }
-    origin = ("response_id", "feed", "fetched_at", "failure", *of_response, *carried)
-    return (
-        decoded.withColumns(of_response)
-        .selectExpr(*origin, "posexplode_outer(sales) AS (position, sale)")
-        .withColumns({"sale_no": F.expr("coalesce(position + 1, 0)"), "poll": F.expr("if(position > 0, NULL, poll)")})
-    )
+SHELL_ALIASES = [SHELL_XML.get(column, ()) for column in SALE_FIELDS]
 
 
 def _named_texts(columns: Iterable[str]) -> list[str]:
     return [f"texts[{index}] AS {column}" for index, column in enumerate(columns)]
 
 
-def _in_sale_layout(sales: DataFrame, reading: Steps) -> DataFrame:
-    """Apply steps that give each sale its ``layout``, its ``sale_text`` and the ``texts`` of ``SALE_FIELDS``."""
-    origin = ("response_id", "feed", "fetched_at", "failure", "poll", "sale_no", "layout")
-    raw_text = "coalesce(failed_body, sale_text) AS raw_text"
-    return derive(sales, reading).selectExpr(*origin, raw_text, *_named_texts(SALE_FIELDS))
-
+def _in_sale_layout(sales: DataFrame, *carried: str) -> DataFrame:
+    """From decoded rows with their ``layout``, their ``sale_text`` and the ``texts`` of ``SALE_FIELDS``.
 
-def _names_of(columns: Iterable[str], names: FieldNames) -> Column:
-    stated = (names.get(column, ()) for column in columns)
-    return text_arrays([aliases] if isinstance(aliases, str) else aliases for aliases in stated)
+    A response's first row also has its ``poll``: what was asked for and what the provider replied.
+    """
+    origin = ("response_id", "feed", "fetched_at", "failure", "sale_no", "layout")
+    poll = "if(sale_no > 1, NULL, (window_start, window_end, http_status, provider_code, provider_message)) AS poll"
+    raw_text = "coalesce(string(failed_body), if(sale_no > 0, sale_text, NULL)) AS raw_text"
+    return sales.selectExpr(*origin, *carried, poll, raw_text, *_named_texts(SALE_FIELDS))
 
 
-def _member_texts(sale: Column, names: Column) -> Column:
-    """For each list of names, the first such member of a JSON sale that is neither null nor ''."""
+def _member_texts(columns: Iterable[str], names: FieldNames) -> Column:
+    """For each column, the first of its names under which a JSON sale has a member that is neither null nor ''."""
 
     def best_text(aliases: Column) -> Column:
-        return first_where(F.transform(aliases, lambda name: sale["members"][name]), lambda text: text != "")
-
-    return F.transform(names, best_text)
-
+        return first_where(F.transform(aliases, lambda name: F.col("members")[name]), lambda text: text != "")
 
-def _reading_json(layout: Column, names: Column) -> Steps:
-    sale = F.col("sale")
-    return [{"layout": layout, "sale_text": sale["json"], "texts": _member_texts(sale, names)}]
-
-
-@built_once
-def _choosing_xml_names() -> Steps:
-    """Adds a response's distinct field ``names``, their comparable ``keys``, and the key ``chosen`` for each column."""
-    aliases = text_arrays([name.replace("_", "") for name in SHELL_XML.get(column, ())] for column in SALE_FIELDS)
-    return [
-        {"names": F.expr("array_distinct(flatten(sales.field_names))")},
-        {"keys": F.transform("names", lambda name: F.regexp_replace(F.upper(name), r"[^\p{L}\p{N}]", ""))},
-        {"chosen": F.transform(aliases, lambda names: F.get(F.array_intersect(names, "keys"), 0))},
-    ]
+    stated = (names.get(column, ()) for column in columns)
+    return F.transform(text_arrays([aliases] if isinstance(aliases, str) else aliases for aliases in stated), best_text)
 
 
 @built_once
 def _reading_xml() -> Steps:
-    def texts(keys: Column) -> Column:
-        return F.transform("chosen", lambda key: at_position(F.col("sale.field_values"), F.array_position(keys, key)))
+    texts = F.transform("positions", lambda position: at_position(F.col("field_values"), position))
+    sale_text = F.to_json(F.struct("field_names", "field_values"))
+    return [{"layout": F.lit(SHELL_LAYOUT.name), "sale_text": sale_text, "texts": texts}]
 
-    own_keys = F.expr("transform(sale.field_names, name -> keys[array_position(names, name) - 1])")
-    return [{"layout": F.lit(SHELL_LAYOUT.name), "sale_text": F.to_json("sale"), "texts": bind(own_keys, texts)}]
 
-
-def shell_sales(responses: DataFrame, feeds: Collection[str]) -> DataFrame:
-    """Shell's sales. Each column reads the first of its names that any sale of the response has."""
-    resolved = derive(read_soap_responses(responses, feeds), _choosing_xml_names())
-    return _in_sale_layout(_one_row_per_sale(resolved, "names", "keys", "chosen"), _reading_xml())
-
-
-def _has_valid_sale(names: FieldNames) -> Column:
-    def is_valid(texts: Column) -> Column:
-        return has_plate(texts[0]) & (feed_number(texts[1], LITERS) > 0) & parse_time(texts[2]).isNotNull()
-
-    required = _names_of(("plate", "liters", "event_dt"), names)
-    return F.coalesce(F.exists("sales", lambda sale: bind(_member_texts(sale, required), is_valid)), F.lit(False))
-
-
-@built_once
-def _choosing_petrol_names() -> Steps:
-    """Adds whether a response is read by the ``flat`` names, and whether it ``has_amounts`` under these."""
-
-    def any_sale_has(column: str) -> Column:
-        return F.exists("sales", lambda sale: F.map_contains_key(sale["members"], PETROL_FLAT[column]))
-
-    flat = _has_valid_sale(PETROL_FLAT) | (any_sale_has("plate") & ~_has_valid_sale(PETROL_API))
-    return [{"flat": flat, "has_amounts": any_sale_has("amount_try")}]
+def shell_sales(decoded: DataFrame, *carried: str) -> DataFrame:
+    """Shell's sales and their ``carried`` columns, from XML that was decoded with ``SHELL_ALIASES``."""
+    return _in_sale_layout(derive(decoded, _reading_xml()), *carried)
 
 
 @built_once
-def _reading_petrol() -> Steps:
-    flat = F.col("flat")
-    names = (
-        F.when(~flat, _names_of(SALE_FIELDS, PETROL_API))
-        .when(F.col("has_amounts"), _names_of(SALE_FIELDS, PETROL_FLAT))
-        .otherwise(_names_of(SALE_FIELDS, PETROL_FLAT | {"amount_try": PETROL_INVOICE_TOTAL}))
-    )
-    return _reading_json(F.when(flat, PETROL_FLAT_LAYOUT.name).otherwise(PETROL_API_LAYOUT.name), names)
+def _reading_petrol(by_response: bool) -> Steps:
+    def anywhere(holds: Column) -> Column:
+        return (F.bool_or(holds).over(Window.partitionBy("response_id")) if by_response else holds).eqNullSafe(True)
+
+    def is_valid(texts: str) -> Column:
+        plate, liters, time = (F.col(texts)[SALE_FIELDS.index(name)] for name in ("plate", "liters", "event_dt"))
+        return F.when(has_plate(plate), (feed_number(liters, LITERS) > 0) & parse_time(time).isNotNull())
+
+    def flat_text(text: Column, index: Column) -> Column:
+        is_unstated = (index == SALE_FIELDS.index("amount_try")) & ~F.col("has_amounts")
+        return F.when(is_unstated, F.col("invoice_total")).otherwise(text)
+
+    readings = {
+        "flat_texts": _member_texts(SALE_FIELDS, PETROL_FLAT),
+        "api_texts": _member_texts(SALE_FIELDS, PETROL_API),
+        "invoice_total": F.col("members")[PETROL_INVOICE_TOTAL],
+        "has_flat_plate": F.map_contains_key("members", PETROL_FLAT["plate"]),
+        "has_amounts": F.map_contains_key("members", PETROL_FLAT["amount_try"]),
+    }
+    flat = anywhere(is_valid("flat_texts")) | (anywhere(F.col("has_flat_plate")) & ~anywhere(is_valid("api_texts")))
+    chosen = {
+        "layout": F.when(F.col("flat"), PETROL_FLAT_LAYOUT.name).otherwise(PETROL_API_LAYOUT.name),
+        "sale_text": F.col("sale_json"),
+        "texts": F.when(F.col("flat"), F.transform("flat_texts", flat_text)).otherwise(F.col("api_texts")),
+    }
+    return [readings, {"flat": flat, "has_amounts": anywhere(F.col("has_amounts"))}, chosen]
 
 
 def petrol_sales(responses: DataFrame, keep_json: bool = False) -> DataFrame:
     """Petrol's sales, read by the flat names if these give a valid event in the response, else by the API names.
 
-    Where neither does, the flat plate field decides, so that rejects are explained in the right terms.
+    Where neither does, the flat plate field decides, so that rejects are explained in the right terms. A response's
+    sales stem from one row, so they fit one window. A stream has no such windows, and there each sale decides alone.
     """
-    routed = derive(read_json_responses(responses, [PETROL], keep_json), _choosing_petrol_names())
-    return _in_sale_layout(_one_row_per_sale(routed, "flat", "has_amounts"), _reading_petrol())
+    decoded = read_json_sales(responses, [PETROL], keep_json)
+    return _in_sale_layout(derive(decoded, _reading_petrol(not responses.isStreaming)))
 
 
 @built_once
 def _reading_turpak() -> Steps:
-    return _reading_json(F.lit(TURPAK_LAYOUT.name), _names_of(SALE_FIELDS, TURPAK_API))
+    texts = _member_texts(SALE_FIELDS, TURPAK_API)
+    return [{"layout": F.lit(TURPAK_LAYOUT.name), "sale_text": F.col("sale_json"), "texts": texts}]
 
 
 def turpak_sales(responses: DataFrame, keep_json: bool = False) -> DataFrame:
     """The own pumps' sales, without their money."""
-    return _in_sale_layout(_one_row_per_sale(read_json_responses(responses, [TURPAK], keep_json)), _reading_turpak())
+    return _in_sale_layout(derive(read_json_sales(responses, [TURPAK], keep_json), _reading_turpak()))
 
 
 def raw_pump_sales(responses: DataFrame) -> DataFrame:
     """Turpak's responses as raw pump sales for the archive. Each field takes the first of its names that is filled."""
     names = TURPAK_RAW | TURPAK_OPTIONAL
-    decoded = read_json_responses(distinct_responses(responses, [TURPAK]))
     return (
-        _one_row_per_sale(decoded, "date(window_start) AS load_date")
+        read_json_sales(distinct_responses(responses, [TURPAK]))
         .where("sale_no > 0")
-        .withColumn("texts", _member_texts(F.col("sale"), _names_of(names, names)))
-        .selectExpr("response_id", "sale_no", "load_date", *_named_texts(names))
+        .withColumn("texts", _member_texts(names, names))
+        .selectExpr("response_id", "sale_no", "date(window_start) AS load_date", *_named_texts(names))
     )
 
 
+def sale_events(sales: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """Sales in the one layout as events. A response's row without a sale is a 'failed_response' or has 'no_sales'."""
+    reason = """CASE WHEN failure IS NOT NULL THEN 'failed_response'
+                     WHEN sale_no = 0 THEN 'no_sales' ELSE reject_reason END"""
+    return to_events(sales, layouts).withColumn("reject_reason", F.expr(reason))
+
+
 def feed_events(responses: DataFrame, feeds: Collection[str] = LOADED_FEEDS, raw_text: bool = False) -> DataFrame:
     """Every sale of the feeds as an event with its ``reject_reason``, plus one row per response without sales.
 
-    Those rows have ``sale_no`` 0 and the reason 'failed_response' or 'no_sales'. A repeated response counts once.
-    On request each row also has its ``raw_text``: the sale as it was sent, or the body that failed.
+    Those rows have ``sale_no`` 0. A repeated response counts once, except in a stream. On request each row also has
+    its ``raw_text``: the sale as it was sent, or the body that failed.
     """
-    distinct = distinct_responses(responses, feeds)
+    distinct = responses if responses.isStreaming else distinct_responses(responses, feeds)
     parts, layouts = [], []
     if xml_feeds := [feed for feed in feeds if feed in XML_FEEDS]:
-        parts.append(shell_sales(distinct, xml_feeds))
+        parts.append(shell_sales(read_soap_sales(distinct, xml_feeds, SHELL_ALIASES)))
         layouts.append(SHELL_LAYOUT)
     if PETROL in feeds:
         parts.append(petrol_sales(distinct, raw_text))
@@ -194,9 +164,7 @@ def feed_events(responses: DataFrame, feeds: Collection[str] = LOADED_FEEDS, raw
         layouts.append(TURPAK_LAYOUT)
     if not parts:
         raise ValueError(f"no known feed among {list(feeds)}")
-    reason = """CASE WHEN failure IS NOT NULL THEN 'failed_response'
-                     WHEN sale_no = 0 THEN 'no_sales' ELSE reject_reason END"""
-    events = to_events(reduce(DataFrame.unionByName, parts), layouts).withColumn("reject_reason", F.expr(reason))
+    events = sale_events(reduce(DataFrame.unionByName, parts), layouts)
     return events if raw_text else events.drop("raw_text")
 
 

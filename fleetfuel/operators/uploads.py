@@ -49,7 +49,7 @@ def _matching() -> Steps:
         F.transform("header", folded_text), lambda headers: F.transform(roles, lambda aliases: _match(headers, aliases))
     )
     lacking = " OR ".join(f"matches[{list(SHELL_UPLOAD_ROLES).index(role)}].column_no = 0" for role in REQUIRED_ROLES)
-    error = F.expr(f"coalesce(error, if(size(records) > 0 AND ({lacking}), 'missing_columns', NULL))")
+    error = F.expr(f"coalesce(error, if(record_count > 0 AND ({lacking}), 'missing_columns', NULL))")
     return [{"matches": matches}, {"error": error}]
 
 

@@ -48,7 +48,11 @@ def carried_over(aggregate: Column, groups: Sequence[str]) -> Column:
 
 def numbered(rows: DataFrame, groups: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number the rows of each group from 1, without ever sending a whole group to one task."""
-    sliced = in_slices(rows, [*groups, *order])
+    return numbered_slices(in_slices(rows, [*groups, *order]), groups, name)
+
+
+def numbered_slices(sliced: DataFrame, groups: Sequence[str], name: str) -> DataFrame:
+    """Number each group's rows from 1, given the ``slice`` and ``place`` that they have in a written table."""
     sizes = sliced.groupBy(*groups, "slice").agg(F.count("*").alias("size"), F.min("place").alias("first_place"))
     offset = F.coalesce(carried_over(F.sum("size"), groups), F.lit(0)) + F.expr("1 - first_place")
     offsets = sizes.select(*groups, "slice", offset.alias("offset"))

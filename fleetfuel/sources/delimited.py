@@ -2,9 +2,10 @@
 
 Spark's CSV source takes one encoding and one delimiter per scan. Here both are found from each file's bytes, the
 file is cut into lines, and ``from_csv`` reads each line's fields. A folder of mixed files is thus one query.
+Files that are large enough to split are left to that source; see ``csv_scans``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fleetfuel.functions.arrays import at_position, bind, text_array
@@ -12,6 +13,8 @@ from fleetfuel.functions.text import or_empty
 
 # The delimiters that are recognized; the first wins a tie.
 DELIMITERS = (";", ",", "\t", "|")
+# A quote inside a quoted field is doubled.
+QUOTING = {"escape": '"'}
 
 # Spark cannot decode cp1254, so such a file is read as Latin-1 and the characters that differ are swapped.
 _CP1254 = {chr(code): bytes([code]).decode("cp1254", "ignore") for code in range(0x80, 0x100)}
@@ -21,6 +24,8 @@ _SWAPS = {latin: turkish for latin, turkish in _CP1254.items() if turkish not in
 # A quoted field, in which line breaks and delimiters do not count. The semicolon stands for the file's delimiter.
 _QUOTED = r'(?<![^;\n])"((?:[^"]++|"")*+)"?'
 _LINE = rf"(?:{_QUOTED}|[^\"\r\n]++|\"|\r(?!\n))++"
+_FIELDS_PER_GROUP = 16
+_GROUP = rf"\G(?:(?:{_QUOTED})?+[^;]*+[;]){{{_FIELDS_PER_GROUP}}}"
 # Two Unicode noncharacters that enclose stray text while its quotes are mended.
 _OPEN, _CLOSE = "\ufdd0", "\ufdd1"
 
@@ -39,11 +44,15 @@ def utf8_text(content: Column) -> Column:
     return F.regexp_replace(F.try_validate_utf8(content.cast("string")), r"^\x{feff}", "")
 
 
+def as_cp1254(latin: Column) -> Column:
+    """The text whose cp1254 bytes were read as Latin-1."""
+    return F.translate(latin, "".join(_SWAPS), "".join(_SWAPS.values()))
+
+
 def any_text(content: Column) -> Column:
     """The bytes as text, in the encoding that ``encoding_of`` finds."""
     latin = F.decode(content, "ISO-8859-1")
-    turkish = F.translate(latin, "".join(_SWAPS), "".join(_SWAPS.values()))
-    return F.coalesce(utf8_text(content), F.when(encoding_of(content) == "cp1254", turkish), latin)
+    return F.coalesce(utf8_text(content), F.when(encoding_of(content) == "cp1254", as_cp1254(latin)), latin)
 
 
 def delimiter_of(text: Column) -> Column:
@@ -64,17 +73,12 @@ def csv_lines(text: Column, delimiter: Column) -> Column:
     return F.regexp_extract_all(text, _for_delimiter(_LINE, delimiter), 0)
 
 
-def _field_count(line: Column, delimiter: Column) -> Column:
+def field_count(line: Column, delimiter: Column) -> Column:
+    """One more than the delimiters outside quotes."""
     bare = F.regexp_replace(line, _for_delimiter(_QUOTED, delimiter), F.lit(""))
     return bind(bare, lambda text: F.length(text) - F.length(F.replace(text, delimiter)) + 1)
 
 
-def most_fields(files: DataFrame) -> int:
-    """The width that ``csv_cells`` needs for all ``lines`` of the files, each file with its ``delimiter``."""
-    lines = files.selectExpr("delimiter", "explode_outer(lines) AS line")
-    return lines.agg(F.max(_field_count(F.col("line"), F.col("delimiter")))).first()[0] or 1
-
-
 def _well_quoted(line: Column, delimiter: Column) -> Column:
     """Close each quoted field at its very end. Spark would else trim what follows the quote, or keep the quotes."""
     marked = F.regexp_replace(line, _for_delimiter(f"{_QUOTED}([^;]*+)", delimiter), F.lit(f'"$1{_OPEN}$2{_CLOSE}'))
@@ -82,11 +86,20 @@ def _well_quoted(line: Column, delimiter: Column) -> Column:
     return F.translate(escaped, _CLOSE + _OPEN, '"')
 
 
-def csv_cells(line: Column, delimiter: Column, width: int) -> Column:
-    """A line's unquoted, untrimmed fields, of which it has at most ``width``; '' for an empty one."""
-    names = [f"field_{number}" for number in range(width)]
-    schema = ", ".join(f"{name} string" for name in names)
-    mended, options = _well_quoted(line, delimiter), {"escape": '"', "maxColumns": str(width + 1)}
-    parsed = (F.when(delimiter == mark, F.from_csv(mended, schema, options | {"sep": mark})) for mark in DELIMITERS)
-    fields = bind(F.coalesce(*parsed), lambda record: F.array(*(record[name] for name in names)))
-    return F.transform(F.slice(fields, 1, _field_count(line, delimiter)), or_empty)
+def csv_cells(line: Column, delimiter: Column) -> Column:
+    """A line's unquoted, untrimmed fields; '' for an empty one.
+
+    Spark's parser needs a fixed number of fields, so a line with quotes is parsed in groups of that many. A line thus
+    costs what its own length does, however wide any other is.
+    """
+    names = [f"field_{number}" for number in range(_FIELDS_PER_GROUP)]
+    schema = ", ".join(f"{name} string" for name in (*names, "rest"))
+
+    def fields_of(group: Column) -> Column:
+        parsed = (F.when(delimiter == mark, F.from_csv(group, schema, {**QUOTING, "sep": mark})) for mark in DELIMITERS)
+        return bind(F.coalesce(*parsed), lambda record: F.array(*(or_empty(record[name]) for name in names)))
+
+    padded = F.concat(_well_quoted(line, delimiter), F.repeat(delimiter, _FIELDS_PER_GROUP))
+    groups = F.regexp_extract_all(padded, _for_delimiter(_GROUP, delimiter), 0)
+    unquoted = F.slice(F.flatten(F.transform(groups, fields_of)), 1, field_count(line, delimiter))
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, F.concat(F.lit("\\"), delimiter)))

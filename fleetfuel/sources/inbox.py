@@ -1,26 +1,28 @@
 """Files that people drop into folders, held as one row per file with its bytes.
 
 A file is opened inside its own row. Its header is therefore known before its records are exploded, and no step has
-to regroup rows by file. The fields of CSV records are read only after that.
+to regroup rows by file. The fields of CSV records are read only after that. A large CSV file in a real folder is
+the exception: its row holds its header and, as ``scan``, how to read the rest of it in many tasks.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from urllib.parse import unquote
+from functools import partial, reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfuel.filesystem import SharedPath
 from fleetfuel.functions.arrays import first_where
 from fleetfuel.functions.reuse import Steps, built_once, derive
-from fleetfuel.scaling.ordering import numbered
 from fleetfuel.scaling.placement import explode_computed, spread
+from fleetfuel.scratch import materialize
 from fleetfuel.settings import DEFAULTS, Settings
 from fleetfuel.sources import delimited
+from fleetfuel.sources.csv_scans import CSV_SCAN, large_csv_files, scan_records
 from fleetfuel.sources.json_records import json_rows
+from fleetfuel.sources.listing import exact_path, list_files, numbered_by_age, with_contents
 from fleetfuel.sources.workbooks import workbook_sheets
+from fleetfuel.tables import INBOX_FILES
 
 SHELL_EXPORT = "shell_export"
 SHELL_UPLOAD = "shell_upload"
@@ -37,37 +39,39 @@ FOLDER_FORMATS = {
     ROSTER: ("xlsx",),
 }
 SHELL_EXPORT_SHEET = "items"
-# The files among which a provider's newest export is sought.
+# The files among which a provider's newest export is sought, in a real folder and among inbox rows.
+EXPORT_PATTERNS = {SHELL_EXPORT: "*.xlsx", PETROL_EXPORT: "*"}
 IS_EXPORT = f"folder = '{PETROL_EXPORT}' OR (folder = '{SHELL_EXPORT}' AND endswith(file_name, '.xlsx'))"
 
 
-def _with_empty_files(scan: DataFrame) -> DataFrame:
-    """Add the files of zero bytes, which Spark lists but does not scan. Only these are looked at one by one."""
-    spark = scan.sparkSession
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    name = "regexp_replace({}, '^[^:]*:/*', '') AS name"
-    scanned = scan.selectExpr(name.format("_metadata.file_path"))
-    skipped = listed.selectExpr("uri", name.format("uri")).join(scanned, "name", "left_anti")
-    paths = [unquote(row.uri) for row in skipped.collect()]
-    times = [SharedPath(spark, path).modified_millis() for path in paths]
-    empty = spark.createDataFrame(pa.table([paths, times], pa.schema({"path": pa.string(), "millis": pa.int64()})))
-    files = scan.selectExpr("path", "unix_millis(modificationTime) AS millis", "content")
-    return files.union(empty.withColumn("content", F.lit(b"")))
+def _as_inbox_rows(listed: DataFrame, path: str, folder: str) -> DataFrame:
+    """Add to listed files their ``content``. Of a file that Spark's CSV source will scan, that is only the header."""
+    listed = listed.withColumn("folder", F.lit(folder))
+    large = large_csv_files(listed.where(has_extension("csv") & F.lit("csv" in FOLDER_FORMATS[folder])))
+    if large is None:
+        return with_contents(listed, path).selectExpr(*INBOX_FILES.columns, f"CAST(NULL AS {CSV_SCAN}) AS scan")
+    if folder != SHELL_UPLOAD:
+        large = large.where("scan.encoding = 'utf-8' AND scan.delimiter = ','")
+    whole = with_contents(listed, path, except_for=[file.uri for file in large.select("uri").collect()])
+    return large.unionByName(whole, allowMissingColumns=True).select(*INBOX_FILES.columns, "scan")
 
 
 def land_files(spark: SparkSession, path: str, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Read a file, a folder or a glob as inbox rows of ``folder``, numbered from the oldest file."""
-    files = _with_empty_files(spark.read.format("binaryFile").load(path)).withColumn("folder", F.lit(folder))
-    by_age = ["millis", "path"]
-    ids = numbered(files.select("folder", *by_age), ["folder"], by_age, "file_id")
-    in_utc = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL 1 MILLISECOND * millis")
-    return files.join(ids.select("path", "file_id"), "path").select(
-        "file_id",
-        "folder",
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.convert_timezone(F.lit("UTC"), F.lit(settings.time_zone), in_utc).alias("modified_at"),
-        "content",
-    )
+    return _as_inbox_rows(numbered_by_age(list_files(spark, path, settings)), path, folder)
+
+
+def land_newest_export(spark: SparkSession, path: str, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The most recently modified export under a path as an inbox row, or no row. Of equals, the last by name.
+
+    The choice is made from the listing, so no other file is opened. A path that names a file takes that file.
+    """
+    pattern = "*" if SharedPath(spark, path).is_file() else EXPORT_PATTERNS[folder]
+    newest = list_files(spark, path, settings, pattern).orderBy(F.desc("millis"), F.desc("uri")).limit(1)
+    newest = materialize(newest.withColumn("file_id", F.lit(1).cast("long")), "newest-file")
+    if (chosen := newest.first()) is None:
+        return INBOX_FILES.with_notes(f"scan {CSV_SCAN}").empty(spark)
+    return _as_inbox_rows(newest, exact_path(chosen.uri), folder)
 
 
 def has_extension(*extensions: str) -> Column:
@@ -88,10 +92,9 @@ def _opening_csv(folder: str) -> Steps:
 
 
 @built_once
-def _cells(record: str, width: int) -> Column:
+def _cells(record: str, may_be_csv: bool) -> Column:
     """The cells of a record: those that it came with, or else the fields of its line."""
-    line = F.expr(f"{record}.line")
-    parsed = [F.when(line.isNotNull(), delimited.csv_cells(line, F.col("delimiter"), width))] if width else []
+    parsed = [delimited.csv_cells(F.expr(f"{record}.line"), F.col("delimiter"))] if may_be_csv else []
     return F.coalesce(F.expr(f"{record}.cells"), *parsed)
 
 
@@ -110,7 +113,7 @@ def _rows(folder: str, extension: str) -> Column:
 
 
 @built_once
-def _reading(folder: str, width: int) -> Steps:
+def _reading(folder: str) -> Steps:
     formats = FOLDER_FORMATS[folder]
     error = (
         F.when(~has_extension(*formats), "unsupported_extension")
@@ -121,25 +124,34 @@ def _reading(folder: str, width: int) -> Steps:
         {"rows": F.coalesce(*(_rows(folder, extension) for extension in formats))},
         {
             "error": error,
-            "header": F.coalesce(_cells("get(rows, 0)", width), F.array()),
+            "header": F.coalesce(_cells("get(rows, 0)", "csv" in formats), F.array()),
             "records": F.expr("coalesce(slice(rows, 2, size(rows)), array())"),
         },
     ]
 
 
+def _of_scan(files: DataFrame, field: str) -> Column:
+    """What is known of a file that will be scanned; null for others, as for all that were not landed from a path."""
+    return F.col("scan")[field] if "scan" in files.columns else F.lit(None)
+
+
+def file_key(files: DataFrame) -> Column:
+    """A hash of a file's name, time and content."""
+    contents = F.sha2("content", 256), _of_scan(files, "checksum")
+    return F.sha2(F.concat_ws("|", "file_name", "modified_at", *contents), 256)
+
+
 def read_tables(files: DataFrame, folder: str) -> DataFrame:
-    """One row per file of the folder, with its ``header`` and its ``records``, or else an ``error``.
+    """One row per file of the folder, with its ``header`` and ``record_count``, or else an ``error``.
 
     An error is 'unsupported_extension', 'empty', or 'damaged', which includes a Shell export without its sheet.
-    ``explode_records`` reads the records. Spark's CSV parser must be told the most fields that a line has, so
-    CSV files are scanned for that at once, and the number is noted in the metadata of ``records``.
+    ``explode_records`` reads the records.
     """
-    files, width = spread(files.where(f"folder = '{folder}'"), "file_id"), 0
+    files = spread(files.where(f"folder = '{folder}'"), "file_id")
     if "csv" in FOLDER_FORMATS[folder]:
         files = derive(files, _opening_csv(folder))
-        width = delimited.most_fields(files.where(has_extension("csv")))
-    tables = derive(files, _reading(folder, width)).drop("content", "text", "lines", "rows")
-    return tables.withMetadata("records", {"width": width})
+    tables = derive(files, _reading(folder)).drop("content", "text", "lines", "rows")
+    return tables.withColumn("record_count", F.coalesce(_of_scan(files, "records"), F.size("records").cast("long")))
 
 
 def explode_records(tables: DataFrame, *carried: str) -> DataFrame:
@@ -147,12 +159,24 @@ def explode_records(tables: DataFrame, *carried: str) -> DataFrame:
 
     A file without records keeps one row, in which both numbers are 0.
     """
-    return tables.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (position, record)").select(
+    held, scanned = _apart(tables, *carried)
+    records = held.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (position, record)").select(
         *carried,
         F.expr("coalesce(position + 1, 0) AS record_no"),
         F.expr("coalesce(record.row_no, 0) AS row_no"),
-        _cells("record", tables.schema["records"].metadata["width"]).alias("cells"),
+        _cells("record", "delimiter" in tables.columns).alias("cells"),
     )
+    if scanned is None:
+        return records
+    return records.union(scanned.selectExpr(*carried, "row_no - 1", "row_no", "cells"))
+
+
+def _apart(files: DataFrame, *carried: str) -> tuple[DataFrame, DataFrame | None]:
+    """The files whose rows hold their records, and the records of the others, if any, with ``carried`` columns."""
+    if "scan" not in files.columns or (records := scan_records(files.select("scan").dropna())) is None:
+        return files, None
+    owners = files.where("scan IS NOT NULL").select("scan.uri", *carried)
+    return files.where("scan IS NULL"), records.join(materialize(owners, "scanned-files"), "uri")
 
 
 def record_rows(tables: DataFrame, names: Sequence[str], positions: Column) -> DataFrame:
@@ -169,7 +193,7 @@ def record_rows(tables: DataFrame, names: Sequence[str], positions: Column) -> D
 
 def record_cells(tables: DataFrame) -> DataFrame:
     """The tables in long form: one row per file, record and named column. Of equal names the first counts."""
-    names = F.expr("array_distinct(filter(header, name -> name != '' AND size(records) > 0))")
+    names = F.expr("array_distinct(filter(header, name -> name != '' AND record_count > 0))")
     records = explode_records(tables.withColumn("names", names), "file_id", "header", "names")
     return explode_computed(records, "names", "name_no", "column_name").selectExpr(
         "file_id",
@@ -182,10 +206,13 @@ def record_cells(tables: DataFrame) -> DataFrame:
 def csv_upload_rows(files: DataFrame) -> DataFrame:
     """One row per record of the uploaded CSV files, with the encoding and the delimiter that were found."""
     uploads = spread(files.where(f"folder = '{SHELL_UPLOAD}'").where(has_extension("csv")), "file_id")
-    opened = derive(uploads.withColumn("encoding", delimited.encoding_of(F.col("content"))), _opening_csv(SHELL_UPLOAD))
-    cells = delimited.csv_cells(F.col("line"), F.col("delimiter"), delimited.most_fields(opened))
+    encoding = F.coalesce(_of_scan(files, "encoding"), delimited.encoding_of(F.col("content")))
+    opened = derive(uploads.withColumn("encoding", encoding), _opening_csv(SHELL_UPLOAD))
+    described = ("file_id", "row_no", "encoding", "delimiter", "cells")
     records = explode_computed(opened, "lines", "row_no", "line")
-    return records.select("file_id", "row_no", "encoding", "delimiter", cells.alias("cells"))
+    records = records.withColumn("cells", delimited.csv_cells(F.col("line"), F.col("delimiter"))).select(*described)
+    _, scanned = _apart(opened, "file_id", "encoding", "delimiter")
+    return records if scanned is None else records.union(scanned.select(*described))
 
 
 def read_sheets(files: DataFrame) -> DataFrame:
@@ -209,5 +236,6 @@ def newest_exports(files: DataFrame, explicit_paths: Mapping[str, str] | None =
     explicit_paths = explicit_paths or {}
     newest = files.where(IS_EXPORT).groupBy("folder").agg(F.expr("max_by(file_id, (modified_at, file_id))"))
     ids = [file_id for folder, file_id in newest.collect() if folder not in explicit_paths]
-    named = (land_files(files.sparkSession, path, folder) for folder, path in explicit_paths.items())
-    return reduce(DataFrame.unionByName, named, files.where(F.col("file_id").isin(ids)))
+    named = (land_newest_export(files.sparkSession, path, folder) for folder, path in explicit_paths.items())
+    chosen = files.where(F.col("file_id").isin(ids))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named, chosen)

@@ -1,6 +1,6 @@
 """Petrol's and Turpak's JSON responses: the envelope, the payload inside it and the sales in that.
 
-A small Arrow function opens each response and lists the members of its sales as text. It sets no limit on the
+A small Arrow function opens each response and yields its sales as rows of text. It sets no limit on the
 size of a response. Everything after that is done with column expressions.
 """
 
@@ -8,17 +8,14 @@ import json
 import re
 import sys
 from collections.abc import Collection, Iterator
+from functools import partial
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from fleetfuel.functions.text import WHITE_SPACE
-from fleetfuel.scaling.placement import explode_computed
 from fleetfuel.sources.json_text import as_text, objects_among, read_json, write_json
-from fleetfuel.sources.responses import JSON_FEEDS, PETROL, decode_responses
+from fleetfuel.sources.responses import JSON_FEEDS, PETROL, decode_sales
 
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,9 +26,7 @@ SUCCESS_STEMS = ("başar", "basar")
 # The keys under which Petrol's payload may list its sales, best first.
 SALE_LIST_KEYS = ("purchaseInfoList", "salesList", "rows", "data", "items", "transactions")
 
-_SALE = pa.struct({"members": pa.map_(pa.string(), pa.string()), "json": pa.string()})
-_TEXTS = ("failure", "provider_code", "provider_message", "payload", "shape")
-_DOCUMENT = pa.struct({**dict.fromkeys(_TEXTS, pa.string()), "sales": pa.list_(_SALE)})
+_REPLY = "provider_code string, provider_message string, shape string"
 
 
 def _open_turpak(envelope: dict) -> dict:
@@ -87,52 +82,56 @@ def _open_petrol(envelope: dict) -> dict:
     return reply | {"payload": payload} | _petrol_sales(payload)
 
 
-def _decode(feed: str, body: bytes | None, keep_json: bool) -> dict:
+def _decode(feed: str, body: bytes) -> dict:
     try:
-        envelope = read_json((body or b"").decode())
+        envelope = read_json(body.decode())
     except ValueError:
         envelope = None
     if not isinstance(envelope, dict):
-        return {"failure": "bad_json", "sales": []}
-    opened = _open_petrol(envelope) if feed == PETROL else _open_turpak(envelope)
+        return {"failure": "bad_json"}
+    return _open_petrol(envelope) if feed == PETROL else _open_turpak(envelope)
 
-    def kept(value: object) -> str | None:
-        return write_json(value) if keep_json and value is not None else None
 
-    sales = [(list(zip(sale, map(as_text, sale.values()))), kept(sale)) for sale in opened.get("sales", ())]
-    return opened | {"payload": kept(opened.get("payload")), "sales": sales}
+def _open(keep_json: bool, feed: str, body: bytes) -> tuple:
+    def read_sale(sale: dict) -> tuple:
+        return list(zip(sale, map(as_text, sale.values()))), write_json(sale) if keep_json else None
 
+    reply = _decode(feed, body)
+    return reply, list(reply.get("sales", ())), read_sale
 
-def read_json_responses(
-    responses: DataFrame, feeds: Collection[str] = JSON_FEEDS, keep_json: bool = False
-) -> DataFrame:
-    """One row per response, with its ``sales`` or its ``failure``: 'http_error', 'bad_json', 'refused', 'bad_payload'.
+
+def _open_as_payload(feed: str, body: bytes) -> tuple:
+    def read_payload(payload: object) -> tuple:
+        return None if payload is None else write_json(payload), sum(1 for _ in reply["sales"])
+
+    reply = _decode(feed, body)
+    return reply, [reply.get("payload")], read_payload
+
+
+def read_json_sales(responses: DataFrame, feeds: Collection[str] = JSON_FEEDS, keep_json: bool = False) -> DataFrame:
+    """The rows of ``decode_sales``, with each sale's ``members`` as a map of text.
+
+    A body fails as 'bad_json', 'refused' or 'bad_payload'.
 
     Turpak's payload is its ``salesList``; anything there but a list refuses the request. Petrol's is JSON, or JSON
     in a string that may be escaped once more. ``shape`` tells where the sales were found: in a bare 'list', under
-    one of the known keys, or nested below 'customers'. Each sale has its ``members`` as a map of text. Only with
-    ``keep_json`` does it also have its ``json``, and the response its ``payload``, which is null if empty.
+    one of the known keys, or nested below 'customers'. Only with ``keep_json`` does a sale have its ``sale_json``.
     """
-
-    @F.arrow_udf(from_arrow_type(_DOCUMENT))
-    def decode(names: pa.Array, bodies: pa.Array) -> pa.Array:
-        decoded = (_decode(name.as_py(), body.as_py(), keep_json) for name, body in zip(names, bodies))
-        return pa.array(list(decoded), _DOCUMENT)
-
-    return decode_responses(responses, feeds, decode("feed", F.col("body").cast("binary")))
+    of_sale = "members map<string, string>, sale_json string"
+    return decode_sales(responses, feeds, partial(_open, keep_json), _REPLY, of_sale)
 
 
 def describe_payloads(responses: DataFrame) -> DataFrame:
     """Per response: the outcome of the checks and, if it is 'ok', what the payload holds."""
     kind = """CASE WHEN payload IS NULL THEN 'empty' WHEN startswith(payload, '[') THEN 'list'
                    WHEN startswith(payload, '{') THEN 'object' ELSE 'scalar' END"""
-    return read_json_responses(responses, keep_json=True).selectExpr(
+    return decode_sales(responses, JSON_FEEDS, _open_as_payload, _REPLY, "payload string, sales bigint").selectExpr(
         "response_id",
         "feed",
         "coalesce(failure, 'ok') AS outcome",
         f"if(failure IS NULL, {kind}, NULL) AS payload_kind",
-        "if(failure IS NULL, bigint(size(sales)), NULL) AS sale_count",
-        "if(failure IS NULL, payload, NULL) AS payload",
+        "sales AS sale_count",
+        "payload",
     )
 
 
@@ -145,11 +144,11 @@ def petrol_sale_rows(responses: DataFrame) -> DataFrame:
         "fleet_group_name": "fleetGroupName",
         "fleet_id": "fleetId",
     }
-    decoded = read_json_responses(responses, [PETROL], keep_json=True)
-    return explode_computed(decoded, "sales", "sale_no", "sale").selectExpr(
+    sales = read_json_sales(responses, [PETROL], keep_json=True).where("sale_no > 0")
+    return sales.selectExpr(
         "response_id",
         "sale_no",
         "shape",
-        *(f"sale.members['{key}'] AS {column}" for column, key in keys.items()),
-        "sale.json AS sale_json",
+        *(f"members['{key}'] AS {column}" for column, key in keys.items()),
+        "sale_json",
     )

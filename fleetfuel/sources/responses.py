@@ -1,13 +1,22 @@
 """Provider responses as they were landed: one row per HTTP answer, with its body as text."""
 
-from collections.abc import Collection
+import sys
+from collections.abc import Callable, Collection, Iterator
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fleetfuel.scaling.placement import spread
 from fleetfuel.scratch import materialize
 
+# Executors then need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SHELL_SALES = "shell_sales"
 SHELL_ONLINE = "shell_online"
 PETROL = "petrol"
@@ -19,6 +28,13 @@ LOADED_FEEDS = tuple(FEED_SOURCES)
 XML_FEEDS = (SHELL_SALES, SHELL_ONLINE)
 JSON_FEEDS = (PETROL, TURPAK)
 
+SALES_PER_BATCH = 4096
+_BYTES_PER_BATCH = 8 * 2**20
+_ACCOUNT = pa.schema({"sale_no": "int32", "failure": "string", "failed_body": "binary", "sale_count": "int64"})
+
+# From a feed and a body: what holds for the whole response, its sales, and a function that makes a row of a sale.
+Opener = Callable[[str, bytes], tuple[dict, list, Callable[..., tuple]]]
+
 
 def distinct_responses(responses: DataFrame, feeds: Collection[str]) -> DataFrame:
     """Each response of the feeds once.
@@ -32,15 +48,46 @@ def distinct_responses(responses: DataFrame, feeds: Collection[str]) -> DataFram
     return spread(once.unionByName(again.dropDuplicates(["response_id"])), "response_id")
 
 
-def decode_responses(responses: DataFrame, feeds: Collection[str], document: Column) -> DataFrame:
-    """The feeds' responses with the fields of their decoded ``document``, which include ``failure`` and ``sales``.
+def _sale_batches(
+    open_body: Opener, of_response: pa.Schema, of_sale: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    row_type = pa.struct([("response", pa.int32()), *_ACCOUNT, *of_response, *of_sale])
+    no_sale = [(None,) * len(of_sale)]
+
+    def as_batch(responses: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
+        response, *decoded = pa.array(rows, row_type).flatten()
+        origin = responses.drop_columns("body").take(response)
+        return pa.record_batch([*origin.columns, *decoded], [*origin.schema.names, *row_type.names[1:]])
+
+    for batch in batches:
+        rows, size = [], 0
+        called = zip(batch["feed"].to_pylist(), batch["http_status"].to_pylist(), batch["body"])
+        for number, (feed, status, body) in enumerate(called):
+            body = body.as_py()
+            reply, sales, read_sale = open_body(feed, body or b"")
+            failure = "http_error" if status is None or status >= 400 else reply.get("failure")
+            count = 0 if failure else len(sales)
+            stated = (failure, body if failure else None, count, *map(reply.get, of_response.names))
+            for sale_no, sale in enumerate(map(read_sale, sales), 1) if count else enumerate(no_sale):
+                rows.append((number, sale_no, *stated, *sale))
+                size += len(body or b"") // max(count, 1)
+                if len(rows) >= SALES_PER_BATCH or size >= _BYTES_PER_BATCH:
+                    yield as_batch(batch, rows)
+                    rows, size = [], 0
+        yield as_batch(batch, rows)
+
+
+def decode_sales(
+    responses: DataFrame, feeds: Collection[str], open_body: Opener, of_response: str, of_sale: str
+) -> DataFrame:
+    """One row per sale of the feeds' responses, as ``sale_no`` of ``sale_count``. They leave Python in bounded batches.
 
-    A failed HTTP call is an 'http_error' without sales, but its body is still read for what the provider said.
+    A response without sales keeps one row, numbered 0, which has its ``failure`` and ``failed_body`` if it failed. A
+    failed HTTP call is an 'http_error', but its body is still read for what the provider said. The other columns are
+    the response's own, without its body, and those that the schemas ``of_response`` and ``of_sale`` name.
     """
-    decoded = responses.where(F.col("feed").isin(*feeds)).withColumn("document", document)
-    return decoded.selectExpr(
-        "* EXCEPT (document)",
-        "document.* EXCEPT (failure, sales)",
-        "if(http_status < 400, document.failure, 'http_error') AS failure",
-        "if(http_status < 400, document.sales, array()) AS sales",
-    )
+    wanted = responses.where(F.col("feed").isin(*feeds)).withColumn("body", F.col("body").cast("binary"))
+    schemas = [to_arrow_schema(StructType.fromDDL(schema)) for schema in (of_response, of_sale)]
+    added = (field for schema in (_ACCOUNT, *schemas) for field in from_arrow_schema(schema))
+    decode = partial(_sale_batches, open_body, *schemas)
+    return wanted.mapInArrow(decode, StructType([*wanted.drop("body").schema, *added]))

@@ -1,22 +1,18 @@
-"""Shell's XML responses.
+"""Shell's XML responses of any layout.
 
-Spark's XML reader needs one exact row tag and known field names. These documents vary in prefix, case,
-depth and field names, and may hold a second document as text, so a small Arrow function lists the
-fields of each sale. Everything after that is done with column expressions.
+They vary in prefix, case, depth and field names, and may hold a second document as text, so a small Arrow function
+lists the fields of each sale. Files of a known layout need no Python; see ``soap_files``.
 """
 
 import sys
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Sequence
+from functools import cache, partial
 from xml.etree import ElementTree
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from fleetfuel.scaling.placement import explode_computed
-from fleetfuel.sources.responses import XML_FEEDS, decode_responses
+from fleetfuel.sources.responses import XML_FEEDS, decode_sales
 
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,21 +20,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The elements that hold one sale, in upper case.
 SALE_TAGS = ("SALESTRANSACTIONINFO", "SALESTRANSACTIONINFO_WITH_RID", "SHELL2CUSTRESPONSEOFONLINETRN")
 
-_SALE = pa.struct(dict.fromkeys(("field_names", "field_values"), pa.list_(pa.string())))
-_TEXTS = ("failure", "provider_code", "provider_message")
-_DOCUMENT = pa.struct({**dict.fromkeys(_TEXTS, pa.string()), "sales": pa.list_(_SALE)})
+# For each wanted column, the names that its field may have, best first.
+Aliases = Sequence[Sequence[str]]
 
 
 def _text(element: ElementTree.Element) -> str:
     return element.text.strip() if element.text else ""
 
 
-def _decode(document: str | None) -> tuple[str | None, str | None, str | None, list]:
+def _decode(document: str) -> tuple[str | None, str | None, str | None, list]:
     """Peel documents until one has sales or wraps nothing further: (failure, code, message, sales)."""
     process_result = None
     while True:
         try:
-            elements = list(ElementTree.fromstring(document or "").iter())
+            elements = list(ElementTree.fromstring(document).iter())
         except (ElementTree.ParseError, ValueError):
             return "bad_xml", None, process_result, []
         names = {tag: tag.rpartition("}")[2] for tag in {element.tag for element in elements}}
@@ -54,24 +49,51 @@ def _decode(document: str | None) -> tuple[str | None, str | None, str | None, l
         process_result = process_result or dict(results).get("PROCESSRESULT") or None
         document = results[0][1] if results else ""
         if sales or not document.startswith("<"):
-            fields = [([names[field.tag] for field in sale], list(map(_text, sale))) for sale in sales]
-            return None, None, process_result, fields
+            return None, None, process_result, sales
 
 
-def _decode_batch(bodies: pa.Array) -> pa.Array:
-    return pa.array([_decode(body.as_py()) for body in bodies], _DOCUMENT)
+def _comparable(name: str) -> str:
+    return "".join(filter(str.isalnum, name.upper()))
 
 
-def read_soap_responses(responses: DataFrame, feeds: Collection[str] = XML_FEEDS) -> DataFrame:
-    """One row per response, with its ``sales`` or its ``failure``: 'http_error', 'bad_xml' or 'fault'.
+def chosen_fields(names: Iterable[str], aliases: Aliases) -> list[set[str]]:
+    """For each column, those of a response's field names that spell its best alias by their letters and digits."""
+    spellings = {}
+    for name in names:
+        spellings.setdefault(_comparable(name), set()).add(name)
+    return [next(filter(None, map(spellings.get, map(_comparable, listed))), set()) for listed in aliases]
+
+
+def _open(aliases: Aliases, _feed: str, body: bytes) -> tuple:
+    *reply, sales = _decode(body.decode(errors="replace"))
+    names = {tag: tag.rpartition("}")[2] for tag in {field.tag for sale in sales for field in sale}}
+    chosen = chosen_fields(names.values(), aliases)
+
+    @cache
+    def positions(*own: str) -> list[int]:
+        return [min((own.index(name) + 1 for name in spellings if name in own), default=0) for spellings in chosen]
+
+    def read_sale(sale: ElementTree.Element) -> tuple:
+        own = [names[field.tag] for field in sale]
+        return own, list(map(_text, sale)), positions(*own)
+
+    return dict(zip(("failure", "provider_code", "provider_message"), reply)), sales, read_sale
+
+
+def read_soap_sales(responses: DataFrame, feeds: Collection[str] = XML_FEEDS, aliases: Aliases = ()) -> DataFrame:
+    """The rows of ``decode_sales``, with ``field_names`` and ``field_values``. A failure is 'bad_xml' or 'fault'.
 
     ``provider_code`` and ``provider_message`` are those of the fault. Without one, the message is the process result.
+    For each list of ``aliases``, ``positions`` tells which field has the first name that any sale of the response has,
+    counting from 1; 0 if this sale lacks it.
     """
-    return decode_responses(responses, feeds, F.arrow_udf(_decode_batch, from_arrow_type(_DOCUMENT))("body"))
+    of_sale = "field_names array<string>, field_values array<string>, positions array<int>"
+    reply = "provider_code string, provider_message string"
+    return decode_sales(responses, feeds, partial(_open, aliases), reply, of_sale)
 
 
 def soap_sale_rows(decoded: DataFrame) -> DataFrame:
-    """One row per sale, numbered in document order, with its field names and values side by side."""
-    sales = explode_computed(decoded, "sales", "sale_no", "sale")
+    """Only the sales, numbered in document order, with their field names and values side by side."""
     process_result = "coalesce(provider_message, '') AS process_result"
-    return sales.selectExpr("response_id", "sale_no", "feed", process_result, "sale.*")
+    sales = decoded.where("sale_no > 0")
+    return sales.selectExpr("response_id", "sale_no", "feed", process_result, "field_names", "field_values")

@@ -27,7 +27,7 @@ def plan_of(spark, sample, capsys):
     ["search_registry", "scan_mixed_csv", "refill_sale_match", "archive_completeness"],
 )
 def test_work_stays_in_the_jvm_and_in_many_tasks(plan_of, query):
-    assert not re.search("EvalPython|CartesianProduct|NestedLoopJoin|SinglePartition", plan_of(query))
+    assert not re.search("EvalPython|MapInArrow|CartesianProduct|NestedLoopJoin|SinglePartition", plan_of(query))
 
 
 def test_the_summary_reads_few_columns_and_sums_before_the_shuffle(plan_of):
@@ -45,7 +45,7 @@ def test_a_filter_on_parsed_values_does_not_parse_them_again(plan_of):
     assert not [
         line for line in plan.splitlines() if line.startswith("Condition") and re.search("regexp|from_json", line)
     ]
-    assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plan, re.MULTILINE)) == len(LOADED_FEEDS)
+    assert len(re.findall(r"^\(\d+\) MapInArrow", plan, re.MULTILINE)) == len(LOADED_FEEDS)
 
 
 @pytest.mark.parametrize("query", ["scan_soap_rows", "flatten_nested_sales"])
@@ -54,7 +54,7 @@ def test_only_repeated_responses_are_shuffled_to_meet_their_copies(plan_of, quer
     unrepeated, repeated = tree.split("Union")[1].split("SortAggregate", 1)
     assert "BroadcastHashJoin LeftAnti" in unrepeated and " Exchange" not in unrepeated
     assert "BroadcastHashJoin LeftSemi" in repeated
-    assert tree.count("EvalPython") == tree.count("ArrowEvalPython") == 1
+    assert tree.count("MapInArrow") == 1 and "EvalPython" not in tree
 
 
 def test_the_search_reads_the_roster_once_and_of_the_events_only_shells_again(plan_of):

@@ -5,9 +5,11 @@ import os
 import zipfile
 from datetime import datetime
 
+import pyarrow as pa
+
 from fleetfuel.jobs.files import import_shell_uploads
-from fleetfuel.sources import inbox
-from fleetfuel.sources.payloads import read_json_responses
+from fleetfuel.sources import inbox, responses
+from fleetfuel.sources.payloads import read_json_sales
 from fleetfuel.tables import API_RESPONSES, IMPORT_RUNS, INBOX_FILES
 from tests.builders import frame, inbox_file, response, values, workbook
 
@@ -87,11 +89,22 @@ def test_a_response_of_140_mib_yields_every_sale_with_its_numbers_as_written(spa
     sale = """'{"id": 7.50, "padding": "' || repeat('x', int(1048576 + id)) || '"},'"""
     body = f"""'{{"salesList": [' || repeat({sale}, 140) || '{{"id": 1E+3}}]}}' AS body"""
     huge = spark.range(1, numPartitions=1).selectExpr("'turpak' AS feed", "200 AS http_status", body)
-    [decoded] = read_json_responses(huge).selectExpr("failure", "transform(sales, s -> s.members.id) AS ids").collect()
-    assert (decoded.failure, decoded.ids) == (None, ["7.50"] * 140 + ["1E+3"])
+    decoded = values(read_json_sales(huge), "failure", "sale_no", "members.id")
+    assert decoded == [(None, *sale) for sale in enumerate(["7.50"] * 140 + ["1E+3"], 1)]
 
 
 def test_half_a_surrogate_pair_and_endless_nesting_stop_nothing(spark):
     bodies = [r'{"salesList": [{"id": "\ud83d \ud83d\ude00 \\ud83d"}]}', '{"salesList": ' + "[" * 100_000]
-    decoded = read_json_responses(frame(spark, API_RESPONSES, *(response("turpak", body) for body in bodies)))
-    assert values(decoded, "failure", "get(sales, 0).members.id") == [(None, "\ufffd 😀 \\ud83d"), ("bad_json", None)]
+    decoded = read_json_sales(frame(spark, API_RESPONSES, *(response("turpak", body) for body in bodies)))
+    assert values(decoded, "failure", "members.id") == [(None, "\ufffd 😀 \\ud83d"), ("bad_json", None)]
+
+
+def test_the_sales_of_one_response_leave_the_decoder_in_bounded_batches():
+    def batch_sizes(count, body):
+        landed = pa.record_batch({"feed": ["turpak"], "http_status": [200], "body": [body]})
+        schemas = pa.schema([]), pa.schema({"number": "int64"})
+        batches = responses._sale_batches(lambda *_: ({}, range(count), lambda sale: (sale,)), *schemas, [landed])
+        return [batch.num_rows for batch in batches]
+
+    assert batch_sizes(10_000, b"{}") == [4096, 4096, 1808]
+    assert batch_sizes(20, bytes(20 * 2**20)) == [8, 8, 4]
