@@ -1,13 +1,16 @@
 """Sending each alert once, and keeping the list of active alerts."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetfuel.functions.times import moment
+from fleetfuel.jobs.edits import apply_limit_edits
 from fleetfuel.jobs.loading import new_ids
 from fleetfuel.operators.alerts import (
+    ALERT_KEY,
     STATE_KEY,
     alert_message,
     due_alerts,
@@ -15,29 +18,60 @@ from fleetfuel.operators.alerts import (
     not_yet_in,
     with_sending_time,
 )
-from fleetfuel.operators.events import in_months
-from fleetfuel.scaling.ordering import first_per_key
+from fleetfuel.operators.events import distinct_months, in_months
+from fleetfuel.operators.usage import VEHICLE_MONTH, monthly_summary
+from fleetfuel.scratch import materialize
+from fleetfuel.session import concurrently
 from fleetfuel.settings import DEFAULTS, Settings
-from fleetfuel.tables import ALERT_LOG, ALERT_OUTBOX, ALERT_STATE, project
+from fleetfuel.tables import ALERT_LOG, ALERT_OUTBOX, ALERT_STATE, FUEL_EVENTS, MONTHLY_USAGE, project
 from fleetfuel.warehouse import Snapshot, Transaction
 
 
+def _unjudged(stored: DataFrame, current: DataFrame, key: list[str], judged: DataFrame) -> DataFrame:
+    """The ``stored`` alerts that no ``current`` one replaces, of vehicles and months that are not ``judged``."""
+    return stored.join(judged, VEHICLE_MONTH, "left_anti").join(current, key, "left_anti")
+
+
+def _requeue(tx: Transaction, unsent: DataFrame, months: Collection[str], judged: DataFrame | None) -> None:
+    """Give the pending messages of ``months`` the figures of the ``unsent`` alerts, and withdraw the others."""
+    outbox, pending = in_months(tx.read(ALERT_OUTBOX), months), pending_alerts(tx, months)
+    sent = outbox.join(in_months(tx.read(ALERT_LOG), months), ALERT_KEY, "left_semi")
+    kept = sent.unionByName(unsent.drop("queued_at").join(pending.select(*ALERT_KEY, "queued_at"), ALERT_KEY))
+    if judged is not None:
+        kept = kept.unionByName(_unjudged(pending, unsent, ALERT_KEY, judged))
+    tx.replace(ALERT_OUTBOX, kept, months)
+
+
 def queue_alerts(
-    tx: Transaction, due: DataFrame, months: Collection[str] | None, receipts: DataFrame | None = None
+    tx: Transaction,
+    due: DataFrame,
+    months: Collection[str] | None,
+    receipts: DataFrame | None = None,
+    judged: DataFrame | None = None,
 ) -> DataFrame:
-    """Queue those ``due`` alerts of ``months`` that are new, as of their ``queued_at``, and log what was sent.
+    """Make the ``due`` alerts that were never sent the pending messages of ``months``; returns those that are new.
+
+    A new message is queued as of its ``queued_at``, and one that was pending gets today's figures. One that is no
+    longer due is withdrawn: it is not logged even if its receipt comes, and can fire when it is due again. If ``due``
+    covers only some vehicles and months, ``judged`` lists those whose messages may be withdrawn.
 
     Whatever delivers the outbox hands back ``receipts``. An alert without one stays pending, unlogged, until a
     later run finds one. Without ``receipts``, delivery is taken to be off and everything is logged at once.
     """
-    for known in (ALERT_LOG, ALERT_OUTBOX):
-        due = not_yet_in(due, in_months(tx.read(known), months))
-    queued = tx.append(ALERT_OUTBOX, due.withColumn("message", alert_message())).read()
+    unsent = not_yet_in(due, in_months(tx.read(ALERT_LOG), months)).withColumn("message", alert_message())
+    unsent = project(unsent, ALERT_OUTBOX.schema)
+    if waiting := pending_months(tx, months):
+        unsent = materialize(unsent, "unsent-alerts")
+        _requeue(tx, unsent, waiting, judged)
+        queued = tx.append(ALERT_OUTBOX, not_yet_in(unsent, in_months(tx.read(ALERT_OUTBOX), waiting))).read()
+        offered = in_months(tx.read(ALERT_OUTBOX), months).join(unsent, ALERT_KEY, "left_semi")
+    else:
+        offered = queued = tx.append(ALERT_OUTBOX, unsent).read()
     if receipts is None:
-        sent = pending_alerts(tx, months).withColumnRenamed("queued_at", "sent_at")
+        sent = offered.withColumnRenamed("queued_at", "sent_at")
     else:
         confirmed = receipts.withColumnRenamed("delivered_at", "sent_at")
-        sent = with_sending_time(pending_alerts(tx), confirmed).where("sent_at IS NOT NULL")
+        sent = with_sending_time(offered, confirmed).where("sent_at IS NOT NULL")
     tx.append(ALERT_LOG, sent.withColumn("log_id", new_ids(tx, ALERT_LOG)))
     return queued
 
@@ -47,22 +81,28 @@ def pending_alerts(tables: Snapshot, months: Collection[str] | None = None) -> D
     return not_yet_in(in_months(tables.read(ALERT_OUTBOX), months), in_months(tables.read(ALERT_LOG), months))
 
 
+def pending_months(tables: Snapshot, months: Collection[str] | None = None) -> list[str]:
+    """Those of the ``months`` (by default of all) that have such messages."""
+    return distinct_months(pending_alerts(tables, months)) if tables.has(ALERT_OUTBOX) else []
+
+
 def dispatch_alerts(
     tx: Transaction,
     summary: DataFrame,
     settings: Settings = DEFAULTS,
     months: Collection[str] | None = None,
     receipts: DataFrame | None = None,
+    judged: DataFrame | None = None,
 ) -> DataFrame:
-    """Queue the alerts that are newly due in ``months`` (by default all), log what was sent and return the new ones."""
+    """Queue the alerts that are due in ``months`` (by default all) as ``queue_alerts`` does; returns the new ones."""
     due = due_alerts(in_months(summary, months), settings).withColumn("queued_at", moment(tx.as_of))
-    return queue_alerts(tx, due, months, receipts)
+    return queue_alerts(tx, due, months, receipts, judged)
 
 
 def deliver_alerts(
     tx: Transaction, summary: DataFrame, receipts: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Dispatch with delivery on. Returns the new and the still pending alerts, each 'delivered' or 'pending'."""
+    """Dispatch with delivery on. Returns the due alerts that were not logged before, each 'delivered' or 'pending'."""
     logged_before = tx.read(ALERT_LOG)
     dispatch_alerts(tx, summary, settings, receipts=receipts)
     offered = with_sending_time(not_yet_in(tx.read(ALERT_OUTBOX), logged_before), tx.read(ALERT_LOG))
@@ -80,15 +120,33 @@ def refresh_alerts(
     summary: DataFrame,
     settings: Settings = DEFAULTS,
     months: Collection[str] | None = None,
-    keep_lapsed: bool = False,
+    judged: DataFrame | None = None,
 ) -> DataFrame:
-    """Replace the alert state of ``months`` (by default all) by the alerts active now, and return those.
+    """Replace the alert state of ``months`` (by default all) by the alerts active now, and return it.
 
-    ``keep_lapsed`` leaves stored alerts in place that the summary does not show, for a summary that is incomplete.
+    If the summary covers only some vehicles and months, ``judged`` lists those whose stored alerts may end.
     """
     state = in_months(tx.read(ALERT_STATE), months)
-    active = next_alert_state(in_months(summary, months), state, tx.as_of, settings)
-    if keep_lapsed:
-        rivals = project(active, ALERT_STATE.schema).selectExpr("*", "0 AS age").union(state.selectExpr("*", "1"))
-        active = first_per_key(rivals, STATE_KEY, ["age", F.desc("state_id")])
+    active = project(next_alert_state(in_months(summary, months), state, tx.as_of, settings), ALERT_STATE.schema)
+    if judged is not None:
+        active = active.unionByName(_unjudged(state, active, STATE_KEY, judged))
     return store_alert_state(tx, active, months)
+
+
+def follow_limit_edits(
+    tx: Transaction, edits: DataFrame, receipts: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Apply new limit edits and carry them through to the usage, the outbox, the alert log and the alert state.
+
+    Returns each alert that was pending or is now due and unsent, with its ``queued_usage_pct`` and its ``outcome``:
+    'delivered' or 'pending' with today's figures, or 'withdrawn' without any.
+    """
+    queued = pending_alerts(tx).selectExpr(*ALERT_KEY, "usage_pct AS queued_usage_pct")
+    limits = apply_limit_edits(tx, edits).rows
+    summary = tx.replace(MONTHLY_USAGE, monthly_summary(tx.read(FUEL_EVENTS), limits, settings)).read()
+    offered, _ = concurrently(
+        tx.spark,
+        partial(deliver_alerts, tx, summary, receipts, settings),
+        partial(refresh_alerts, tx, summary, settings),
+    )
+    return queued.join(offered, ALERT_KEY, "full").withColumn("outcome", F.expr("coalesce(delivery, 'withdrawn')"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetfuel.functions.times import moment
 from fleetfuel.jobs import Refused
-from fleetfuel.jobs.loading import new_ids, replace_changed, upsert
+from fleetfuel.jobs.keys import StoredKeys
+from fleetfuel.jobs.loading import replace_changed, upsert
 from fleetfuel.operators.archive import (
     all_refuellings,
     build_archive,
@@ -38,7 +39,8 @@ PUMP_EXTRACTS = Table(
 def load_archive(tx: Transaction, sales: DataFrame) -> None:
     """Upsert raw pump sales. A row replaces the archived sale, and its load stamp, only if it arrived later."""
     changes = build_archive(sales).withColumn("loaded_at", moment(tx.as_of))
-    upsert(tx, PUMP_ARCHIVE, changes, ["event_key"], [F.desc("ingest_seq"), "loaded_at"])
+    latest_first = [F.desc("ingest_seq"), "loaded_at"]
+    upsert(tx, PUMP_ARCHIVE, changes, ["event_key"], latest_first, locate=StoredKeys(tx, PUMP_ARCHIVE).among)
 
 
 def archive_responses(tx: Transaction, responses: DataFrame) -> None:
@@ -47,7 +49,7 @@ def archive_responses(tx: Transaction, responses: DataFrame) -> None:
     This numbers the sales itself, so feed an archive either this way or from numbered raw sales, not both.
     """
     in_order = raw_pump_sales(responses).orderBy("response_id", "sale_no")
-    load_archive(tx, materialize(in_order.withColumn("ingest_seq", new_ids(tx, PUMP_ARCHIVE)), "sales"))
+    load_archive(tx, materialize(in_order.withColumn("ingest_seq", StoredKeys(tx, PUMP_ARCHIVE).next_ids()), "sales"))
 
 
 def days_of_period(today: date, first_day: date | None = None, last_day: date | None = None) -> list[date]:

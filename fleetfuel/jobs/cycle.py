@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetfuel.functions.times import moment, month_of
-from fleetfuel.jobs.alerts import dispatch_alerts, queue_alerts, refresh_alerts, store_alert_state
+from fleetfuel.jobs.alerts import dispatch_alerts, pending_months, queue_alerts, refresh_alerts, store_alert_state
 from fleetfuel.jobs.feeds import receive, record_loads, record_responses
 from fleetfuel.jobs.files import read_newest_exports
-from fleetfuel.jobs.loading import record_runs, with_event_ids
-from fleetfuel.jobs.reports import write_alerts, write_details, write_summary
+from fleetfuel.jobs.freshness import fingerprint, folders_by_month, note_inputs, noted_inputs, usage_inputs
+from fleetfuel.jobs.loading import new_events, record_runs
+from fleetfuel.jobs.reports import REPORT_TABLES, write_alerts, write_details, write_summary
 from fleetfuel.operators import schedule
 from fleetfuel.operators.alerts import ALERT_KEY, due_alerts, next_alert_state
 from fleetfuel.operators.audits import export_outcomes, scheduled_runs
@@ -26,7 +27,6 @@ from fleetfuel.operators.events import (
     RESPONSE_ORDER,
     distinct_months,
     in_months,
-    new_events,
     valid_events,
     without_pump_money,
 )
@@ -37,6 +37,8 @@ from fleetfuel.session import concurrently
 from fleetfuel.settings import DEFAULTS, Settings
 from fleetfuel.sources.responses import LOADED_FEEDS
 from fleetfuel.tables import (
+    ALERT_LOG,
+    ALERT_OUTBOX,
     ALERT_STATE,
     CYCLE_RUNS,
     FUEL_EVENTS,
@@ -48,6 +50,9 @@ from fleetfuel.tables import (
 )
 from fleetfuel.warehouse import Transaction
 
+# As long as none of these changes, a cycle without new events would write them again as they are.
+_SETTLED_TABLES = (FUEL_EVENTS, VEHICLE_LIMITS, MONTHLY_USAGE, ALERT_OUTBOX, ALERT_LOG, ALERT_STATE, *REPORT_TABLES)
+
 
 @dataclass(frozen=True)
 class Cycle:
@@ -58,11 +63,16 @@ class Cycle:
     exports: DataFrame | None
 
 
+def _unknown(tx: Transaction, batch: DataFrame) -> DataFrame:
+    """The batch's events whose keys are neither stored nor were ever removed as copies."""
+    return materialize(new_events(tx, batch, ("born_at", *RESPONSE_ORDER), [REMOVED_EVENTS]), "new-events")
+
+
 class _Merge:
-    """A batch of events, each of the cycle ``born_at``, weighed against the stored ones.
+    """New events, each of the cycle ``born_at``, weighed against the stored ones.
 
-    What is new and which Shell copies go is settled and written down at once. The event table itself is written by
-    ``store``, which can run beside the steps that read ``events``.
+    Which Shell copies go is settled and written down at once. The event table itself is written by ``store``, which
+    can run beside the steps that read ``events``.
 
     Attributes:
         months: The months that were examined, or None for all.
@@ -71,12 +81,10 @@ class _Merge:
         added: The new rows that outlived their own cycle.
     """
 
-    def __init__(self, tx: Transaction, batch: DataFrame, cycles: Sequence[datetime], all_months: bool):
+    def __init__(self, tx: Transaction, new: DataFrame, cycles: Sequence[datetime], all_months: bool):
         self._tx, self._stored = tx, tx.read(FUEL_EVENTS)
-        known = self._stored.select("event_key").union(tx.read(REMOVED_EVENTS).select("event_key"))
-        arrival = ("born_at", *RESPONSE_ORDER)
-        self._new = materialize(with_event_ids(tx, new_events(batch, known, arrival), arrival), "new-events")
-        self.months = None if all_months else {*map(month_of, cycles), *distinct_months(self._new)}
+        self._new = new
+        self.months = None if all_months else {*map(month_of, cycles), *distinct_months(new), *pending_months(tx)}
         self._removed = materialize(schedule.removals(self._rows(self.months), cycles[0]), "removed-events")
 
         fates = self._removed.select(*EVENT_ROW, "removed_at")
@@ -103,6 +111,11 @@ def _store_usage(tx: Transaction, merge: _Merge, settings: Settings) -> DataFram
     return tx.replace(MONTHLY_USAGE, usage, merge.months).read()
 
 
+def _usage_notes(tx: Transaction, merge: _Merge, settings: Settings) -> dict[str, str]:
+    """What the stored usage now rests on, so that a stream can continue from it without reading events."""
+    return usage_inputs(tx, merge.months or folders_by_month(tx, MONTHLY_USAGE), settings)
+
+
 def run_cycle(
     tx: Transaction,
     responses: DataFrame,
@@ -120,8 +133,9 @@ def run_cycle(
 
     ``fallback_files`` make up for failed Shell responses. ``exports``, as ``newest_exports`` chooses them, take the
     place of the feeds that are off. Work after the load is confined to the current month and those that received
-    events, unless ``all_months`` is set; alerts and report may be confined further, to ``alert_months``. As
-    everything is published together, a cycle that stops can simply be started again.
+    events or have pending alerts, unless ``all_months`` is set; alerts and report may be confined further, to
+    ``alert_months``. If nothing is new and no table has changed since the last such cycle, only the runs are recorded.
+    As everything is published together, a cycle that stops can simply be started again.
     """
     live = receive(tx, responses, feeds, fallback_files) if feeds else None
     switched_off = [feed for feed in LOADED_FEEDS if feed not in feeds]
@@ -133,18 +147,28 @@ def run_cycle(
         origin = ("NULL AS response_id", "row_no AS sale_no", "NULL AS fetched_at")
         parts.append(valid_events(records).selectExpr("*", *origin))
     batch = reduce(DataFrame.union, (project(part, RECEIVED_EVENTS.schema) for part in parts))
-    merge = _Merge(tx, batch.withColumn("born_at", moment(tx.as_of)), [tx.as_of], all_months)
-    months = merge.months if alert_months is None else alert_months
+    new = _unknown(tx, batch.withColumn("born_at", moment(tx.as_of)))
+
+    def standing(over_all_months: bool) -> str:
+        options = (settings, month_of(tx.as_of), report, over_all_months, alert_months and sorted(alert_months))
+        return fingerprint(*options, receipts is None, *map(tx.contents, _SETTLED_TABLES))
 
-    def record() -> DataFrame | None:
+    def record(added: DataFrame) -> DataFrame | None:
         if live:
-            record_loads(tx, live.polls, merge.added, feeds)
+            record_loads(tx, live.polls, added, feeds)
         if records is None:
             return None
-        outcomes = materialize(export_outcomes(records, merge.added, switched_off), "export-runs")
+        outcomes = materialize(export_outcomes(records, added, switched_off), "export-runs")
         record_runs(tx, outcomes)
         return outcomes
 
+    notes = noted_inputs(tx)
+    is_settled = notes.get("cycle") in (standing(True), standing(all_months))
+    if is_settled and new.isEmpty() and (receipts is None or not pending_months(tx)):
+        return Cycle(MONTHLY_USAGE.empty(tx.spark), ALERT_OUTBOX.empty(tx.spark), record(new))
+    merge = _Merge(tx, new, [tx.as_of], all_months)
+    months = merge.months if alert_months is None else alert_months
+
     def refresh(summary: DataFrame) -> None:
         active = refresh_alerts(tx, summary, settings, months)
         if report:
@@ -159,7 +183,8 @@ def run_cycle(
         return usage, concurrently(tx.spark, *steps)[0]
 
     details = [partial(write_details, tx, merge.events, settings, months)] if report else []
-    evaluated, outcomes, *_ = concurrently(tx.spark, evaluate, record, merge.store, *details)
+    evaluated, outcomes, *_ = concurrently(tx.spark, evaluate, partial(record, merge.added), merge.store, *details)
+    note_inputs(tx, notes | _usage_notes(tx, merge, settings) | {"cycle": standing(all_months)})
     return Cycle(*evaluated, outcomes)
 
 
@@ -182,7 +207,7 @@ def run_due_cycles(
     cycles = sorted(row.cycle_at for row in polls.select("cycle_at").distinct().collect())
     if not cycles:
         return CYCLE_RUNS.empty(tx.spark)
-    merge = _Merge(tx, live.events.withColumn("born_at", cycle_at), cycles, all_months)
+    merge = _Merge(tx, _unknown(tx, live.events.withColumn("born_at", cycle_at)), cycles, all_months)
     months, limits = set(map(month_of, cycles)), tx.read(VEHICLE_LIMITS)
     usage = materialize(schedule.usage_by_cycle(merge.lives, limits, cycles, settings), "usage-by-cycle")
 
@@ -203,11 +228,13 @@ def run_due_cycles(
         record_runs(tx, scheduled_runs(runs).orderBy("cycle_at"))
         return runs
 
-    return concurrently(
+    runs, *_ = concurrently(
         tx.spark,
         alert_and_record,
         refresh_state,
         partial(record_responses, tx, polls, merge.added),
         partial(_store_usage, tx, merge, settings),
         merge.store,
-    )[0]
+    )
+    note_inputs(tx, noted_inputs(tx) | _usage_notes(tx, merge, settings))
+    return runs

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from fleetfuel.functions.times import start_of_month
 from fleetfuel.jobs import Refused
-from fleetfuel.jobs.loading import append_events, append_new_events, record_runs, with_run_times
+from fleetfuel.jobs.loading import append_events, append_new_events, new_events, record_runs, with_run_times
 from fleetfuel.operators.audits import response_outcomes, slice_outcomes, source_outcomes
-from fleetfuel.operators.events import RESPONSE_ORDER, new_events, slice_events, valid_events
+from fleetfuel.operators.events import RESPONSE_ORDER, slice_events, valid_events
 from fleetfuel.operators.failover import Routing, route_polls
 from fleetfuel.operators.feeds import feed_events, rejected
 from fleetfuel.operators.reconciliation import feed_totals, newest_per_feed
 from fleetfuel.scratch import materialize
 from fleetfuel.session import concurrently
 from fleetfuel.sources.responses import LOADED_FEEDS, PETROL, XML_FEEDS
-from fleetfuel.tables import FUEL_EVENTS, RESPONSE_RUNS, SALE_QUARANTINE
+from fleetfuel.tables import RESPONSE_RUNS, SALE_QUARANTINE
 from fleetfuel.warehouse import Transaction
 
 
@@ -99,8 +99,8 @@ def catch_up_petrol(tx: Transaction, responses: DataFrame, start: datetime, end:
     if end <= start:
         raise Refused(f"the period from {start} to {end} is empty")
     sales = decode_once(responses, [PETROL])
-    new = new_events(valid_events(sales), tx.read(FUEL_EVENTS), RESPONSE_ORDER)
-    added = append_events(tx, slice_events(new, between=(start, end)), RESPONSE_ORDER)
+    new = new_events(tx, valid_events(sales), RESPONSE_ORDER)
+    added = append_events(tx, slice_events(new, between=(start, end)), "response_id")
     return slice_outcomes(added, start, end)
 
 

@@ -1,14 +1,15 @@
 """The ways in which jobs write: append what is new, replace by key, count in passing and record the run."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleetfuel.functions.times import moment
-from fleetfuel.operators.events import distinct_months, in_months, new_events
+from fleetfuel.jobs.keys import StoredKeys
+from fleetfuel.operators.events import distinct_months, in_months, in_months_of
 from fleetfuel.scaling.ordering import Order, first_per_key, next_id
 from fleetfuel.scratch import materialize
 from fleetfuel.tables import FUEL_EVENTS, IMPORT_RUNS, Table, project
@@ -69,27 +70,54 @@ def new_ids(tx: Transaction, table: Table) -> Column:
     return next_id(tx.read(table) if tx.has(table) else None, table.columns[0])
 
 
-def with_event_ids(tx: Transaction, events: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    """Stamp events and number them after all stored ones, in order of ``arrival``."""
-    stamps = {"ingest_seq": new_ids(tx, FUEL_EVENTS), "created_at": moment(tx.as_of)}
-    return events.orderBy(*arrival).withColumns(stamps)
+def new_events(
+    tx: Transaction, batch: DataFrame, arrival: Sequence[str], also_known: Sequence[Table] = ()
+) -> DataFrame:
+    """The first event, in order of ``arrival``, of each key that no month of the event table holds.
+
+    They are stamped, and numbered in that order after all stored events. The keys of the tables ``also_known`` stay
+    out too. ``batch`` is read more than once.
+    """
+    stored, new = StoredKeys(tx, FUEL_EVENTS), first_per_key(batch, ["event_key"], arrival)
+    for keys in (stored, *(StoredKeys(tx, table) for table in also_known)):
+        new = new.join(keys.among(batch), "event_key", "left_anti")
+    return new.orderBy(*arrival).withColumns({"ingest_seq": stored.next_ids(), "created_at": moment(tx.as_of)})
 
 
-def append_events(tx: Transaction, events: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    """Store events after all stored ones, in order of ``arrival``, whose first column is returned as their origin."""
-    return tx.append(FUEL_EVENTS.with_notes(f"{arrival[0]} bigint"), with_event_ids(tx, events, arrival)).read()
+def append_events(tx: Transaction, events: DataFrame, origin: str) -> DataFrame:
+    """Store ``new_events`` and return them with the id that tells their ``origin``."""
+    return tx.append(FUEL_EVENTS.with_notes(f"{origin} bigint"), events).read()
 
 
 def append_new_events(tx: Transaction, batch: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    """Store the first event of each key that the event table lacks."""
-    return append_events(tx, new_events(batch, tx.read(FUEL_EVENTS), arrival), arrival)
+    """Store the first event of each key that the event table lacks. ``arrival`` begins with their origin."""
+    return append_events(tx, new_events(tx, batch, arrival), arrival[0])
+
+
+def winning_changes(stored: DataFrame, changes: DataFrame, preference: Order) -> DataFrame:
+    """The ``identity`` of each change that sorts before all its stored rivals, and the ``rival_months`` of these."""
+    rivals = stored.join(changes, "identity", "left_semi").withColumn("is_change", F.lit(False))
+    rival_months = F.expr("collect_set(if(is_change, NULL, year_month)) OVER (PARTITION BY identity)")
+    contenders = rivals.unionByName(changes.withColumn("is_change", F.lit(True)))
+    contenders = contenders.withColumn("rival_months", rival_months)
+    winners = first_per_key(contenders, ["identity"], [*preference, "is_change"])
+    return winners.where("is_change").select("identity", "rival_months")
 
 
 def upsert(
-    tx: Transaction, table: Table, changes: DataFrame, identity: Order, preference: Order, among: Column | None = None
+    tx: Transaction,
+    table: Table,
+    changes: DataFrame,
+    identity: Order,
+    preference: Order,
+    among: Column | None = None,
+    locate: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Merge ``changes``, one row per identity, into a monthly table. Of two rivals the one that sorts first stays.
 
+    Rivals are sought only in the changes' own months, which suits an identity that holds the time. Otherwise
+    ``locate`` must give, for the changes, the ``year_month`` of their stored rivals.
+
     Changes that lose to a stored row, or tie with it, are dropped. Only months from which a row is displaced are
     rewritten; the others are appended to. A row that moves to another month therefore leaves no copy behind.
     Stored rows that fail the condition ``among`` compete with nothing and stay.
@@ -98,13 +126,11 @@ def upsert(
         tx.append(table, changes)
         return
     key = F.struct(*identity) if among is None else F.when(among, F.struct(*identity))
-    stored = tx.read(table).withColumns({"identity": key, "is_change": F.lit(False)})
-    changes = materialize(project(changes, table.schema), "changes", tx.spark)
-    changes = changes.withColumns({"identity": key, "is_change": F.lit(True)})
-    contenders = stored.join(changes, "identity", "left_semi").unionByName(changes)
-    winners = first_per_key(contenders, ["identity"], [*preference, "is_change"]).where("is_change")
-    won = materialize(winners.select("identity"), "winning-changes")
-    months = distinct_months(stored.join(won, "identity", "left_semi"))
+    stored = tx.read(table).withColumn("identity", key)
+    changes = materialize(project(changes, table.schema), "changes", tx.spark).withColumn("identity", key)
+    nearby = in_months_of(stored, locate(changes) if locate else changes)
+    won = materialize(winning_changes(nearby, changes, preference), "winning-changes")
+    months = distinct_months(won.selectExpr("explode(rival_months) AS year_month"))
     staying = in_months(stored, months).join(won, "identity", "left_anti")
     tx.replace(table, staying.unionByName(changes.join(won, "identity", "left_semi")), months)
 

@@ -6,11 +6,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetfuel.jobs.export_folder import ExportFolder
 from fleetfuel.jobs.loading import replace_changed
 from fleetfuel.operators.alerts import next_alert_state
 from fleetfuel.operators.comments import attach_comments
 from fleetfuel.operators.dashboard import alert_list, fleet_figures, largest_consumers, source_health, vehicle_list
-from fleetfuel.operators.events import in_months
+from fleetfuel.operators.events import distinct_months, in_months
 from fleetfuel.operators.statements import newest_events
 from fleetfuel.operators.usage import monthly_summary, most_used_first
 from fleetfuel.scaling.ordering import numbered
@@ -48,6 +49,7 @@ REPORT_DETAILS = Table(
     "year_month",
 )
 REPORT_ALERTS = Table("report_alerts", _ALERT_FIELDS, "year_month")
+REPORT_TABLES = (REPORT_SUMMARY, REPORT_DETAILS, REPORT_ALERTS)
 
 DASHBOARD_VEHICLES = Table(
     "dashboard_vehicles",
@@ -141,19 +143,26 @@ def write_alerts(
 
 
 def publish_report(
-    tx: Transaction, settings: Settings = DEFAULTS, months: Collection[str] | None = None
+    tx: Transaction,
+    settings: Settings = DEFAULTS,
+    months: Collection[str] | None = None,
+    folder: ExportFolder | None = None,
 ) -> MonthlyReport:
     """Replace the report of ``months`` (by default all) by one of the stored events, changing no other table.
 
-    Where a dataset's month comes out as it was, it keeps its files.
+    It goes to the fixed paths of a ``folder``, or else to the warehouse, where a dataset's month that comes out as it
+    was keeps its files.
     """
     summary = materialize(stored_summary(tx, settings, months), "summary")
     active = next_alert_state(summary, in_months(tx.read(ALERT_STATE), months), tx.as_of, settings)
+    write = folder.write if folder else replace_changed
+    if folder and months is None:
+        months = distinct_months(summary)
     written = concurrently(
         tx.spark,
-        lambda: write_summary(tx, summary, months, replace_changed),
-        lambda: write_details(tx, tx.read(FUEL_EVENTS), settings, months, replace_changed),
-        lambda: write_alerts(tx, active, months, replace_changed),
+        lambda: write_summary(tx, summary, months, write),
+        lambda: write_details(tx, tx.read(FUEL_EVENTS), settings, months, write),
+        lambda: write_alerts(tx, active, months, write),
     )
     return MonthlyReport(*written)
 

@@ -13,7 +13,6 @@ from fleetfuel.functions.numbers import DISTANCE, LITERS, MONEY, PRICE, feed_num
 from fleetfuel.functions.reuse import Steps, built_once, derive
 from fleetfuel.functions.text import or_empty, trimmed
 from fleetfuel.functions.times import moment, parse_time, year_month
-from fleetfuel.scaling.ordering import first_per_key
 from fleetfuel.scaling.placement import where_computed
 
 TEXT_FIELDS = (
@@ -137,14 +136,6 @@ def valid_events(events: DataFrame) -> DataFrame:
     return where_computed(events, "reject_reason IS NULL")
 
 
-def new_events(batch: DataFrame, stored: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    """The first event, in order of ``arrival``, of each key that is not stored yet in any month.
-
-    Of the stored table only the key column is read.
-    """
-    return first_per_key(batch, ["event_key"], arrival).join(stored.select("event_key"), "event_key", "left_anti")
-
-
 def without_pump_money(events: DataFrame) -> DataFrame:
     """Zero the money of own-pump events, which carry litres only. ``changed`` marks those that had some."""
     had_money = " OR ".join(f"{column} != 0" for column in MONEY_FIELDS)
@@ -162,6 +153,13 @@ def in_months(rows: DataFrame, months: Collection[str] | None) -> DataFrame:
     return rows if months is None else rows.where(F.col("year_month").isin(*months))
 
 
+def in_months_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows of the months that occur in ``others``. Spark prunes a stored table's folders by them as it runs."""
+    # The calendar bounds the broadcast. Dynamic pruning is planned only for a side that has a filter.
+    months = others.where("year_month >= ''").select("year_month").distinct()
+    return rows.join(F.broadcast(months), "year_month", "left_semi")
+
+
 def distinct_months(rows: DataFrame) -> list[str]:
     """The months that occur. The calendar bounds this list, however many rows there are."""
     return sorted(row.year_month for row in rows.select("year_month").distinct().collect())

@@ -17,7 +17,7 @@ from fleetfuel.functions.times import moment, month_of, year_month
 from fleetfuel.operators.alerts import STATE_KEY, active_buckets
 from fleetfuel.operators.duplicates import natural_key_rule
 from fleetfuel.operators.events import EVENT_ROW, in_months
-from fleetfuel.operators.usage import attach_limits, counted_events, effective_limits, rate_usage
+from fleetfuel.operators.usage import counted_events, rated
 from fleetfuel.settings import DEFAULTS, Settings
 from fleetfuel.sources.responses import FEED_SOURCES
 
@@ -122,7 +122,7 @@ def usage_by_cycle(
     )
     so_far = Window.partitionBy("plate", "year_month").orderBy("cycle_at")
     totals = changes.withColumns({column: F.sum(column).over(so_far).cast("decimal(18,3)") for column in shares})
-    return rate_usage(attach_limits(totals, effective_limits(limits), settings))
+    return rated(totals, limits, settings)
 
 
 def lasting_alerts(usage: DataFrame, state: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -3,6 +3,9 @@
 Litres and percentages are decimals throughout, so no result depends on the order of summing.
 """
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from fleetfuel.functions.text import lower_cased
 from fleetfuel.scaling.ordering import first_per_key
 from fleetfuel.settings import DEFAULTS, Settings
 
+VEHICLE_MONTH = ["year_month", "plate"]
 # Each limit bucket, and the column with the litres that count against it.
 BUCKET_LITERS = {"combined": "total_liters", "turpak": "turpak_liters", "cards": "cards_liters"}
 # Each provider's litre column, and the source that feeds it.
@@ -50,12 +54,26 @@ def monthly_totals(events: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     ]
     return (
         counted_events(events, settings)
-        .groupBy("year_month", "plate")
+        .groupBy(VEHICLE_MONTH)
         .agg(*map(F.expr, totals))
         .withColumn("cards_liters", F.expr("CAST(shell_liters + petrol_liters AS decimal(18,3))"))
     )
 
 
+def added_totals(gains: Iterable[DataFrame], losses: Iterable[DataFrame]) -> DataFrame:
+    """Add up tables of ``monthly_totals``. The ``losses`` are the totals of events that the ``gains`` count twice."""
+    liters = (*PROVIDER_SOURCES, "cards_liters", "total_liters")
+    sums = {"tx_count": "bigint", **dict.fromkeys(liters, "decimal(18,3)"), "total_amount_try": "decimal(18,2)"}
+    parts = [part.select(*VEHICLE_MONTH, "sources", "last_event_dt", *sums) for part in gains]
+    parts += [part.selectExpr(*VEHICLE_MONTH, "NULL", "NULL", *(f"-{name}" for name in sums)) for part in losses]
+    totals = [
+        "array_join(sort_array(array_distinct(flatten(collect_set(split(sources, ', '))))), ', ') AS sources",
+        "max(last_event_dt) AS last_event_dt",
+        *(f"CAST(sum({name}) AS {data_type}) AS {name}" for name, data_type in sums.items()),
+    ]
+    return reduce(DataFrame.union, parts).groupBy(VEHICLE_MONTH).agg(*map(F.expr, totals)).where("tx_count > 0")
+
+
 def effective_limits(limits: DataFrame) -> DataFrame:
     """One row per clean plate. Where a plate is stored in several spellings, the newest row holds."""
     cleaned = limits.withColumns({"plate": clean_plate("plate"), "limit_mode": lower_cased("limit_mode")})
@@ -111,9 +129,14 @@ def rate_usage(totals: DataFrame) -> DataFrame:
     )
 
 
+def rated(totals: DataFrame, limits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Totals under clean plates, with their limits from the stored ``limits``, their usage and their status."""
+    return rate_usage(attach_limits(totals, effective_limits(limits), settings))
+
+
 def monthly_summary(events: DataFrame, limits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per month and vehicle that refuelled in it: totals, limits, usage and status."""
-    return rate_usage(attach_limits(monthly_totals(events, settings), effective_limits(limits), settings))
+    return rated(monthly_totals(events, settings), limits, settings)
 
 
 def most_used_first() -> list[Column]:

@@ -1,6 +1,7 @@
 """The streaming jobs, each fed with one of the folder's tables in several deliveries."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -62,7 +63,8 @@ def stream_ingest(spark: SparkSession, data_dir: str, deliveries: int = DELIVERI
 
 def stream_monthly_usage(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Stream the events into the usage table; returns each vehicle's latest figures per month."""
-    warehouse = _replayed(spark, data_dir, usage.track_usage, FUEL_EVENTS, deliveries, VEHICLE_LIMITS)
+    count = partial(usage.track_usage, whole_table=True)
+    warehouse = _replayed(spark, data_dir, count, FUEL_EVENTS, deliveries, VEHICLE_LIMITS)
     return project(
         warehouse.read(MONTHLY_USAGE),
         """year_month string, plate string, tx_count bigint, last_event_dt timestamp_ntz, turpak_liters double,

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,11 @@ class Sink:
         return writer.trigger(**trigger).foreachBatch(commit).start()
 
 
+def stream_id(spark: SparkSession) -> str:
+    """Within a micro-batch, the id that its stream keeps for as long as it resumes from the same checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def read_deliveries(spark: SparkSession, table: Table, path: str, max_files: int | None = None) -> DataFrame:
     """The Parquet files that land below a folder, oldest first, as a stream with the table's schema."""
     options = {"recursiveFileLookup": True} | ({"maxFilesPerTrigger": max_files} if max_files else {})
@@ -58,15 +64,23 @@ def replay(
 ) -> None:
     """Feed a stored dataset to a streaming job in several deliveries, to build its tables from history.
 
-    Each delivery is a range of the table's first column, streamed from the files where they lie. The job is started
-    anew for each, in order, and continues from the warehouse.
+    Each delivery is a range of the table's first column, streamed from the files where they lie by a source of its
+    own. The job is started once per delivery, in order, and resumes from one checkpoint; a source lists no file
+    until its turn has come.
     """
     spark, arrival = warehouse.spark, table.columns[0]
     shares = [part / deliveries for part in range(1, deliveries + 1)]
     cuts = spark.read.schema(table.schema).parquet(path).approxQuantile(arrival, shares, 0.01)[:-1]
+    ranges = list(pairwise([-(2**63), *sorted(set(map(int, cuts))), 2**63 - 1]))
     # As a glob, the path may name a single file as well as a folder.
     folder, _, name = path.rstrip("/").rpartition("/")
-    stream = spark.readStream.schema(table.schema).parquet(f"{folder or '.'}/{{{name}}}")
-    for after, last in pairwise([-(2**63), *sorted(set(map(int, cuts))), 2**63 - 1]):
-        sink = Sink(warehouse, scratch_folder(spark, "stream"), clock)
-        job(stream.where(f"{arrival} > {after} AND {arrival} <= {last}"), sink).awaitTermination()
+
+    def delivery(number: int, landed: int) -> DataFrame:
+        reader = spark.readStream.schema(table.schema).option("pathGlobFilter", "*" if number <= landed else "/")
+        after, last = ranges[number]
+        return reader.parquet(f"{folder or '.'}/{{{name}}}").where(f"{arrival} > {after} AND {arrival} <= {last}")
+
+    sink = Sink(warehouse, scratch_folder(spark, "stream"), clock)
+    for landed in range(len(ranges)):
+        stream = reduce(DataFrame.union, (delivery(number, landed) for number in range(len(ranges))))
+        job(stream, sink).awaitTermination()

@@ -1,16 +1,20 @@
 """Streams that keep the event table and the pump archive current.
 
-None of them uses a watermark: a sale may come months late, and a better copy must still be able to
+By default none of them uses a watermark: a sale may come months late, and a better copy must still be able to
 evict a stored one. The stored table is the state, and merging the same micro-batch twice changes nothing.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetfuel.functions.times import epoch_seconds, year_month
 from fleetfuel.jobs.archive import load_archive
 from fleetfuel.jobs.loading import append_new_events, upsert
 from fleetfuel.operators.duplicates import natural_key_rule
-from fleetfuel.operators.events import RESPONSE_ORDER, valid_events
+from fleetfuel.operators.events import RESPONSE_ORDER, SALE_FIELDS, valid_events
 from fleetfuel.operators.feeds import feed_events
 from fleetfuel.scaling.ordering import first_per_key
 from fleetfuel.scratch import materialize
@@ -19,21 +23,53 @@ from fleetfuel.tables import FUEL_EVENTS
 from fleetfuel.warehouse import Transaction
 
 
-def ingest_responses(responses: DataFrame, sink: Sink) -> StreamingQuery:
-    """Store every sale of overlapping provider responses once. A failed response adds nothing and stops nothing."""
+def _recent_sales(responses: DataFrame, watermark: str) -> DataFrame:
+    """The valid sales that are neither behind the watermark nor exact repeats of one seen within it."""
+    # A sale dated after its own response must not move the watermark past all that follow.
+    sold_at = F.timestamp_seconds(epoch_seconds(F.least("event_dt", "fetched_at"), "UTC"))
+    version = F.xxhash64(F.to_json(F.struct(*SALE_FIELDS)))
+    sales = valid_events(feed_events(responses)).withColumns({"sold_at": sold_at, "version": version})
+    return sales.withWatermark("sold_at", watermark).dropDuplicatesWithinWatermark(["event_key", "version"])
+
+
+def ingest_responses(responses: DataFrame, sink: Sink, watermark: str | None = None) -> StreamingQuery:
+    """Store every sale of overlapping provider responses once. A failed response adds nothing and stops nothing.
+
+    Sales of any age are accepted, unless a ``watermark`` such as '2 days' is given. Spark's state store then removes
+    the repeats that overlapping polls bring before they are looked up, and sales that lie further than that behind the
+    newest one are lost; ``late_sales`` tells how many. Each of the two modes needs a checkpoint of its own.
+    """
 
-    def append(tx: Transaction, batch: DataFrame) -> None:
-        append_new_events(tx, materialize(valid_events(feed_events(batch)), "sales"), RESPONSE_ORDER)
+    def append(tx: Transaction, sales: DataFrame) -> None:
+        append_new_events(tx, materialize(sales, "sales", tx.spark), RESPONSE_ORDER)
 
-    return sink.start(responses, append)
+    if watermark:
+        return sink.start(_recent_sales(responses, watermark), append)
+    return sink.start(responses, lambda tx, batch: append(tx, valid_events(feed_events(batch))))
+
+
+def late_sales(query: StreamingQuery, poll_seconds: int = 10) -> Iterator[tuple[int, int]]:
+    """Wait for a stream to end. Meanwhile, yield each micro-batch that dropped late rows, and how many."""
+    reported, has_ended = -1, False
+    while not has_ended:
+        has_ended = query.awaitTermination(poll_seconds)
+        for progress in query.recentProgress:
+            dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            if dropped and progress.batchId > reported:
+                reported = progress.batchId
+                yield reported, dropped
 
 
 def keep_best_shell_copies(events: DataFrame, sink: Sink) -> StreamingQuery:
-    """Hold one row per Shell sale in the event table: the best-described copy that has arrived so far."""
+    """Hold one row per Shell sale in the event table: the best-described copy that has arrived so far.
+
+    A sale is filed under the month of its time, and only there are its copies sought.
+    """
     rule = natural_key_rule()
 
     def merge(tx: Transaction, batch: DataFrame) -> None:
         best = first_per_key(batch, rule.identity, rule.preference)
+        best = best.withColumn("year_month", year_month(F.col("event_dt")))
         upsert(tx, FUEL_EVENTS, best, rule.identity, rule.preference, among=rule.applies)
 
     return sink.start(events.where(rule.applies), merge)

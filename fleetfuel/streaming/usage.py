@@ -1,67 +1,141 @@
 """Streams that keep monthly usage and alerts current as events arrive.
 
-The event table is the state. A delivery's events are stored unless they already are, and the months that received
-any are then totalled anew from that table. So the streams continue from whatever is stored, see rows that other
-jobs removed, never close a month, and count nothing twice when a micro-batch is handed over again.
+Spark's state store holds the running totals of all that a stream has been delivered, one row per month and vehicle,
+and hands on the rows that a delivery changed. What they have grown by since the last commit is added to the usage
+table, so totals that were stored before still count, and a micro-batch that is handed over again adds nothing. Only
+these vehicles are rated anew, and no month is ever closed.
+
+No stored events are read, unless another job has changed a month of them since its usage was written. That month is
+then totalled once more, so that evicted and imported rows show.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetfuel.jobs.alerts import dispatch_alerts, refresh_alerts
-from fleetfuel.jobs.reports import stored_summary
-from fleetfuel.operators.events import EVENT_ROW, distinct_months
+from fleetfuel.jobs.freshness import note_inputs, noted_inputs, usage_inputs
+from fleetfuel.jobs.keys import StoredKeys
+from fleetfuel.operators.events import EVENT_ROW, distinct_months, in_months
+from fleetfuel.operators.usage import VEHICLE_MONTH, added_totals, monthly_totals, rated
+from fleetfuel.scratch import materialize
 from fleetfuel.session import concurrently
 from fleetfuel.settings import DEFAULTS, Settings
-from fleetfuel.streaming.deliveries import Sink, replay
-from fleetfuel.tables import FUEL_EVENTS, MONTHLY_USAGE
+from fleetfuel.streaming.deliveries import Sink, replay, stream_id
+from fleetfuel.tables import COUNTED_TOTALS, FUEL_EVENTS, MONTHLY_USAGE, VEHICLE_LIMITS, project
 from fleetfuel.warehouse import Transaction, Warehouse
 
 
-def _update_usage(tx: Transaction, batch: DataFrame, settings: Settings) -> list[str]:
-    """Store the batch's new events and rate their months against today's limits. Returns those months."""
-    new = batch.dropDuplicates(EVENT_ROW).join(tx.read(FUEL_EVENTS), EVENT_ROW, "left_anti")
-    months = distinct_months(tx.append(FUEL_EVENTS, new).read())
-    if months:
-        tx.replace(MONTHLY_USAGE, stored_summary(tx, settings, months), months)
-    return months
+@dataclass(frozen=True)
+class _Update:
+    """The ``usage`` of the vehicles whose totals a micro-batch has changed, and the ``months`` that they lie in."""
+
+    usage: DataFrame
+    months: list[str]
+
+
+def _with_rows_of(stored: DataFrame, changed: DataFrame, key: list[str]) -> DataFrame:
+    return stored.join(changed, key, "left_anti").unionByName(changed.select(stored.columns))
+
+
+def _rate(tx: Transaction, totals: DataFrame, settings: Settings) -> DataFrame:
+    return materialize(rated(totals, tx.read(VEHICLE_LIMITS), settings), "changed-usage", tx.spark)
+
+
+def _take_as_usage(tx: Transaction, running: DataFrame, settings: Settings) -> _Update:
+    """Put the running totals in the place of their vehicles' usage."""
+    changed = _rate(tx, running, settings)
+    months = distinct_months(changed)
+    tx.replace(MONTHLY_USAGE, _with_rows_of(in_months(tx.read(MONTHLY_USAGE), months), changed, VEHICLE_MONTH), months)
+    return _Update(changed, months)
+
+
+def _store_events(tx: Transaction, events: DataFrame) -> DataFrame:
+    """Append the rows that the event table lacks, and return the others: the repeats."""
+    new = events.dropDuplicates(EVENT_ROW).join(StoredKeys(tx, FUEL_EVENTS).among(events), EVENT_ROW, "left_anti")
+    return project(events, FUEL_EVENTS.schema).exceptAll(tx.append(FUEL_EVENTS, new).read())
 
 
-def track_usage(events: DataFrame, sink: Sink, settings: Settings = DEFAULTS) -> StreamingQuery:
-    """Keep each vehicle's month-to-date litres and limit status in the usage table."""
-    return sink.start(events, partial(_update_usage, settings=settings))
+def _add_to_usage(tx: Transaction, batch: DataFrame, settings: Settings) -> _Update:
+    """Store a micro-batch's events, and add to the usage what its running totals have grown by, less the repeats."""
+    batch = materialize(batch.withColumn("stream_id", F.lit(stream_id(tx.spark))), "delivery", tx.spark)
+    running, months, notes = batch.where("event IS NULL"), distinct_months(batch), noted_inputs(tx)
+    outdated = [month for month, inputs in usage_inputs(tx, months, settings).items() if notes.get(month) != inputs]
+    usage = in_months(tx.read(MONTHLY_USAGE), set(months).difference(outdated))
+    gains = [running, usage.join(running, VEHICLE_MONTH, "left_semi")]
+    if outdated:
+        gains.append(monthly_totals(in_months(tx.read(FUEL_EVENTS), outdated), settings))
+
+    counted, own_row = in_months(tx.read(COUNTED_TOTALS), months), ["stream_id", *VEHICLE_MONTH]
+    repeats = monthly_totals(_store_events(tx, batch.where("event IS NOT NULL").select("event.*")), settings)
+    grown = running.join(counted, [*own_row, "tx_count"], "left_anti")
+    losses = [counted.join(running, own_row, "left_semi"), repeats.join(grown, VEHICLE_MONTH, "left_semi")]
+
+    changed = _rate(tx, added_totals(gains, losses), settings)
+    concurrently(
+        tx.spark,
+        partial(tx.replace, MONTHLY_USAGE, _with_rows_of(usage, changed, VEHICLE_MONTH), months),
+        partial(tx.replace, COUNTED_TOTALS, _with_rows_of(counted, running, own_row), months),
+        partial(note_inputs, tx, notes | usage_inputs(tx, months, settings)),
+    )
+    return _Update(changed, months)
+
+
+def _tracking(
+    events: DataFrame, settings: Settings, whole_table: bool
+) -> tuple[DataFrame, Callable[[Transaction, DataFrame], _Update]]:
+    """The streaming aggregate, and what to do with each micro-batch of it. Events to be stored pass beside it."""
+    running = monthly_totals(events, settings)
+    if whole_table:
+        return running, partial(_take_as_usage, settings=settings)
+    delivered = events.selectExpr("year_month", "struct(*) AS event")
+    return running.unionByName(delivered, allowMissingColumns=True), partial(_add_to_usage, settings=settings)
+
+
+def track_usage(
+    events: DataFrame, sink: Sink, settings: Settings = DEFAULTS, whole_table: bool = False
+) -> StreamingQuery:
+    """Keep each vehicle's month-to-date litres and limit status in the usage table.
+
+    The events are added to the event table, and a row that it holds already counts only once. If the source is itself
+    the ``whole_table`` of events, with each row once, they are only counted, and nothing stored is added to them.
+    """
+    return sink.start(*_tracking(events, settings, whole_table))
 
 
 def raise_alerts(
-    events: DataFrame, sink: Sink, settings: Settings = DEFAULTS, replaying: bool = False
+    events: DataFrame, sink: Sink, settings: Settings = DEFAULTS, whole_table: bool = False
 ) -> StreamingQuery:
-    """Track usage, queue and log each alert as soon as it is due, and refresh the alert state of the months touched.
+    """Track usage, queue and log each alert as soon as it is due, and refresh the alert state of the vehicles touched.
 
-    Refunds are ignored, so usage only rises and the same alerts fire in whatever order events come. While
-    ``replaying`` history the totals are incomplete, so no stored alert ends.
+    Refunds are ignored, so usage only rises and the same alerts fire in whatever order events come. The totals of a
+    ``whole_table`` begin at nothing, so they end no stored alert.
     """
+    stream, update_usage = _tracking(events.where("liters > 0"), settings, whole_table)
 
     def alert(tx: Transaction, batch: DataFrame) -> None:
-        if months := _update_usage(tx, batch, settings):
-            usage = tx.read(MONTHLY_USAGE)
-            concurrently(
-                tx.spark,
-                partial(dispatch_alerts, tx, usage, settings, months),
-                partial(refresh_alerts, tx, usage, settings, months, keep_lapsed=replaying),
-            )
+        update = update_usage(tx, batch)
+        judged = update.usage.limit(0) if whole_table else update.usage
+        concurrently(
+            tx.spark,
+            partial(dispatch_alerts, tx, update.usage, settings, update.months, judged=judged),
+            partial(refresh_alerts, tx, update.usage, settings, update.months, judged=judged),
+        )
 
-    return sink.start(events.where("liters > 0"), alert)
+    return sink.start(stream, alert)
 
 
 def replay_alerts(
     path: str, warehouse: Warehouse, clock: Callable[[], datetime], deliveries: int, settings: Settings = DEFAULTS
 ) -> None:
-    """Stream stored events through the alerting. Only when all are in do the alerts end that they do not bear out."""
-    replay(FUEL_EVENTS, path, partial(raise_alerts, settings=settings, replaying=True), warehouse, clock, deliveries)
+    """Stream a table of events through the alerting. Only at its end do the alerts end that it does not bear out."""
+    job = partial(raise_alerts, settings=settings, whole_table=True)
+    replay(FUEL_EVENTS, path, job, warehouse, clock, deliveries)
     with warehouse.transaction(clock()) as tx:
         usage = tx.read(MONTHLY_USAGE)
         refresh_alerts(tx, usage, settings, distinct_months(usage))

@@ -140,6 +140,13 @@ FINISHED_UPLOADS = Table(
 SALE_QUARANTINE = Table(
     "sale_quarantine", "response_id bigint, sale_no int, feed string, reason string, failure string, raw_text string"
 )
+TABLE_FINDINGS = Table(
+    "table_findings", "table_name string, row_id bigint, rule string, plate string, first_row_id bigint"
+)
+TABLE_CHECKS = Table(
+    "table_checks",
+    "table_name string, rule string, rows_checked bigint, rows_at_fault bigint, checked_at timestamp_ntz",
+)
 DRIVER_ROSTER = Table(
     "driver_roster",
     """plate string, vehicle_model string, grade string, user_name string, job_position string, directorate string,
@@ -168,3 +175,12 @@ MONTHLY_USAGE = Table(
     display_usage_pct decimal(18,2), display_remaining_liters decimal(18,2), status string, worst_bucket string""",
     "year_month",
 )
+# Each usage stream's running totals as of its last commit, which the usage table thus includes.
+COUNTED_TOTALS = Table(
+    "counted_totals",
+    """stream_id string, year_month string, plate string, tx_count bigint, turpak_liters decimal(18,3),
+    shell_liters decimal(18,3), petrol_liters decimal(18,3), cards_liters decimal(18,3), total_liters decimal(18,3),
+    total_amount_try decimal(18,2)""",
+    "year_month",
+)
+COMPUTED_FROM = Table("computed_from", "subject string, inputs string")

@@ -25,16 +25,16 @@ from fleetfuel.tables import Table, project
 
 
 @dataclass(frozen=True)
-class _Contents:
+class Contents:
     """Where a table's rows are: its own folders, and an adopted dataset less the partitions replaced since."""
 
     folders: list[str] = field(default_factory=list)
     adopted: str | None = None
     replaced: list[str] = field(default_factory=list)
 
-    def without(self, partitions: set[str]) -> "_Contents":
+    def without(self, partitions: set[str]) -> "Contents":
         kept = [folder for folder in self.folders if unquote(folder.rpartition("=")[2]) not in partitions]
-        return _Contents(kept, self.adopted, sorted(partitions.union(self.replaced)) if self.adopted else [])
+        return Contents(kept, self.adopted, sorted(partitions.union(self.replaced)) if self.adopted else [])
 
 
 class Snapshot:
@@ -42,15 +42,15 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._root = root
+        self.root = root
         commit = SharedPath(spark, f"{root}/_commits/*.json").last_match()
         listed = json.loads(SharedPath(spark, f"{root}/_commits/{commit}").read_text()) if commit else {}
         self._version = int(commit.removesuffix(".json")) if commit else 0
-        self._tables = {name: _Contents(**contents) for name, contents in listed.items()}
+        self._tables = {name: Contents(**contents) for name, contents in listed.items()}
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows. One that was never written is empty but has its columns."""
-        contents = self._contents(table)
+        contents = self.contents(table)
         if contents.adopted is None:
             return self._scan(table, contents.folders)
         adopted = self.spark.read.schema(table.schema).parquet(contents.adopted)
@@ -62,27 +62,27 @@ class Snapshot:
 
     def has(self, table: Table) -> bool:
         """Whether the table has any files."""
-        return self._contents(table) != _Contents()
+        return self.contents(table) != Contents()
 
     def folders(self, table: Table) -> list[str]:
         """The folders that hold the table's current files, for consumers outside Spark."""
-        return [f"{self._root}/{table.name}/{folder}" for folder in self._contents(table).folders]
+        return [f"{self.root}/{table.name}/{folder}" for folder in self.contents(table).folders]
 
     def superseded_folders(self, table: Table) -> list[str]:
         """The table's folders that this commit no longer uses, without those of later or running transactions."""
-        base, current = f"{self._root}/{table.name}", set(self._contents(table).folders)
+        base, current = f"{self.root}/{table.name}", set(self.contents(table).folders)
         written = SharedPath(self.spark, f"{base}/batch=v*" + ("/*=*" if table.partition else "")).matches()
         folders = (location[location.rindex("batch=v") :] for location in written)
         finished = (name for name in folders if int(name.removeprefix("batch=v").partition("-")[0]) <= self._version)
         return [f"{base}/{name}" for name in finished if name not in current]
 
-    def _contents(self, table: Table) -> _Contents:
-        return self._tables.get(table.name, _Contents())
+    def contents(self, table: Table) -> Contents:
+        return self._tables.get(table.name, Contents())
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return table.empty(self.spark)
-        base = f"{self._root}/{table.name}"
+        base = f"{self.root}/{table.name}"
         reader = self.spark.read.format(table.format).schema(table.schema).options(basePath=base, **table.options)
         return reader.load([f"{base}/{folder}" for folder in folders]).transform(project, table.schema)
 
@@ -108,7 +108,7 @@ class Transaction(Snapshot):
 
     def adopt(self, table: Table, path: str) -> None:
         """Make an existing Parquet dataset the table's contents, without copying or ever changing it."""
-        self._tables[table.name] = _Contents(adopted=path)
+        self._tables[table.name] = Contents(adopted=path)
 
     def append(self, table: Table, rows: DataFrame) -> Written:
         return self.replace(table, rows, partitions=())
@@ -126,17 +126,17 @@ class Transaction(Snapshot):
         in its files, so the rest of it is written anew.
         """
         self._switch(table, partitions, [])
-        if self._contents(table).adopted:
+        if self.contents(table).adopted:
             self.replace(table, self.read(table))
 
     def publish(self) -> None:
-        draft = SharedPath(self.spark, f"{self._root}/_commits/{uuid.uuid4().hex}.draft")
+        draft = SharedPath(self.spark, f"{self.root}/_commits/{uuid.uuid4().hex}.draft")
         draft.write_text(json.dumps({name: asdict(contents) for name, contents in self._tables.items()}))
-        draft.move_to(f"{self._root}/_commits/{self._version + 1:010d}.json")
+        draft.move_to(f"{self.root}/_commits/{self._version + 1:010d}.json")
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         batch = f"batch=v{self._version + 1}-{uuid.uuid4().hex}"
-        path = f"{self._root}/{table.name}/{batch}"
+        path = f"{self.root}/{table.name}/{batch}"
         writer = project(rows, table.schema).write.options(**WITHOUT_SUCCESS_FILE, **table.options)
         writer.save(path, table.format, partitionBy=table.partition)
         if table.partition is None:
@@ -144,7 +144,7 @@ class Transaction(Snapshot):
         return [f"{batch}/{name}" for name in SharedPath(self.spark, path).children() if "=" in name]
 
     def _switch(self, table: Table, partitions: Collection | None, folders: list[str]) -> None:
-        kept = _Contents() if partitions is None else self._contents(table).without(set(map(str, partitions)))
+        kept = Contents() if partitions is None else self.contents(table).without(set(map(str, partitions)))
         self._tables[table.name] = replace(kept, folders=kept.folders + folders)
 
 

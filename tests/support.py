@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from configparser import ConfigParser
+from contextlib import contextmanager
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -44,6 +45,11 @@ def _comparable(value):
     return value
 
 
+def _rounded_apart(row, other):
+    """Whether two rows differ only where a float sum fell on either side of a rounding boundary."""
+    return all(a == b or (type(a) is type(b) is float and abs(a - b) < 1.5e-9) for a, b in zip(row, other))
+
+
 def _comparable_json(value):
     """Neither key order nor spacing matters, but whether a value is a number, and how it is written, does."""
     if isinstance(value, dict):
@@ -64,7 +70,10 @@ def assert_same_rows(actual: pa.Table, expected: list[dict]):
         return row | {name: load_json(row[name]) for name in JSON_COLUMNS if row.get(name) is not None}
 
     got, wanted = counted(map(parsed, actual.to_pylist())), counted(expected)
-    surplus, missing = list(got - wanted), list(wanted - got)
+    surplus, missing = list((got - wanted).elements()), list((wanted - got).elements())
+    while surplus and (twin := next((row for row in missing if _rounded_apart(surplus[-1], row)), None)):
+        surplus.pop()
+        missing.remove(twin)
     assert not surplus and not missing, (
         f"{actual.column_names}\n{len(surplus)} unexpected: {sorted(surplus, key=str)[:3]}"
         f"\n{len(missing)} missing: {sorted(missing, key=str)[:3]}"
@@ -78,3 +87,15 @@ def assert_shape(name, schema, rows: pa.Table):
     columns = [f"{field.name} {field.dataType.simpleString()}" for field in schema]
     assert columns == re.split(r",\s", shapes[name]["columns"])
     assert rows.group_by(shapes[name]["key"].split(", ")).aggregate([]).num_rows == rows.num_rows
+
+
+@contextmanager
+def unreadable(warehouse, table, month="*"):
+    """Within the block, a job fails if it opens one of the table's present files of that month."""
+    files = {file: file.read_bytes() for file in Path(warehouse.root, table.name).glob(f"*/*={month}/*.parquet")}
+    assert files
+    for file, content in files.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in files.items():
+        file.write_bytes(content)

@@ -12,6 +12,7 @@ from fleetfuel.sources.inbox import newest_exports
 from fleetfuel.tables import (
     ADMIN_EDITS,
     ALERT_LOG,
+    ALERT_RECEIPTS,
     ALERT_STATE,
     API_RESPONSES,
     CYCLE_RUNS,
@@ -126,6 +127,30 @@ def test_a_cycle_writes_only_what_changes_and_a_rerun_decodes_and_writes_nothing
     assert values(warehouse.read(IMPORT_RUNS), "started_at", "rows_loaded") == [(NOW, 1), (LATER, 0)]
 
 
+def test_a_cycle_with_nothing_new_writes_only_its_runs_until_a_table_changes(spark, warehouse, stock, run):
+    responses = frame(spark, API_RESPONSES, turpak_response({"id": 1, "volume": 250}))
+
+    def tables_written():
+        before = set(Path(warehouse.root).glob("*/batch=*"))
+        run(cycle.run_cycle, responses, feeds=["turpak"])
+        return {folder.parent.name for folder in set(Path(warehouse.root).glob("*/batch=*")) - before}
+
+    assert reports.REPORT_SUMMARY.name in tables_written()
+    assert tables_written() == {IMPORT_RUNS.name, RESPONSE_RUNS.name}
+    stock(VEHICLE_LIMITS, limit(combined=270))
+    assert reports.REPORT_SUMMARY.name in tables_written()
+    assert values(warehouse.read(ALERT_LOG), "threshold_pct") == [80, 90]
+
+
+def test_a_late_receipt_is_logged_in_the_next_months_cycle(spark, warehouse, stock, run):
+    stock(FUEL_EVENTS, event(liters=250))
+    alert = {"year_month": "2026-05", "plate": "01AA001", "limit_bucket": "combined", "threshold_pct": 80}
+    for as_of, confirmed in ((NOW, []), (datetime(2026, 6, 1), [alert | {"delivered_at": LATER}])):
+        receipts = frame(spark, ALERT_RECEIPTS, *confirmed)
+        run(cycle.run_cycle, API_RESPONSES.empty(spark), feeds=(), receipts=receipts, report=False, as_of=as_of)
+    assert values(warehouse.read(ALERT_LOG), "sent_at") == [LATER]
+
+
 def test_a_feed_that_is_off_takes_its_newest_export_beside_a_live_feed(spark, warehouse, run):
     landed = [
         inbox_file("shell_export", "export.xlsx", SHELL_EXPORT),

@@ -3,14 +3,18 @@
 import random
 from contextlib import contextmanager
 from datetime import timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetfuel.jobs.cycle import run_cycle
+from fleetfuel.jobs.maintenance import remove_duplicates
+from fleetfuel.operators.duplicates import natural_key_rule
 from fleetfuel.plans.alerts_sql import REFRESH_ALERT_STATE
-from fleetfuel.plans.folder import adopt_tables
+from fleetfuel.plans.folder import adopt_tables, in_doubles
+from fleetfuel.plans.usage_sql import MONTHLY_VEHICLE_SUMMARY
 from fleetfuel.streaming import loads, usage
 from fleetfuel.streaming.deliveries import Sink, read_deliveries
 from fleetfuel.tables import (
@@ -23,10 +27,11 @@ from fleetfuel.tables import (
     PUMP_ARCHIVE,
     TURPAK_SALES,
     VEHICLE_LIMITS,
+    project,
 )
 from fleetfuel.warehouse import Warehouse
-from tests.builders import as_arrow, event, pump_sale, response, turpak_response, values
-from tests.support import NOW, assert_same_rows
+from tests.builders import as_arrow, event, frame, limit, pump_sale, response, turpak_response, values
+from tests.support import NOW, assert_same_rows, unreadable
 
 
 class CrashingWarehouse(Warehouse):
@@ -60,6 +65,21 @@ def deliver(spark, warehouse, tmp_path):
     return run_stream
 
 
+@pytest.fixture
+def resume(spark, warehouse, tmp_path):
+    """Lands one more delivery, and runs a job on it from the same checkpoint as before."""
+    landed = tmp_path / "landed"
+    landed.mkdir()
+
+    def run_stream(job, table, *rows, at=NOW):
+        pq.write_table(as_arrow(table, rows), landed / f"{len(list(landed.iterdir()))}.parquet")
+        query = job(read_deliveries(spark, table, str(landed)), Sink(warehouse, str(tmp_path / "progress"), lambda: at))
+        query.awaitTermination()
+        return query
+
+    return run_stream
+
+
 def test_every_sale_is_stored_once_however_late(warehouse, deliver):
     first = [turpak_response({"id": 1}), response("turpak", None, 503)]
     second = [turpak_response({"id": 1, "volume": 99}, {"id": 2, "saleBegin": "2019-01-01"})]
@@ -122,3 +142,64 @@ def test_a_replay_leaves_the_alert_state_of_a_batch_run(sample, warehouse, tmp_p
     sales = [row for row in sample.rows("fuel_events") if row["liters"] > 0]
     expected = sample.sql(REFRESH_ALERT_STATE, fuel_events=sales)
     assert_same_rows(warehouse.read(ALERT_STATE).drop("state_id").toArrow(), expected)
+
+
+def test_running_totals_live_in_the_state_store_and_no_stored_event_is_read(warehouse, run, resume):
+    run(run_cycle, frame(warehouse.spark, API_RESPONSES, turpak_response({"volume": 280})), report=False)
+    resume(usage.track_usage, FUEL_EVENTS, event("OTHER", 1, "2026-04-01"))
+    with unreadable(warehouse, FUEL_EVENTS, "2026-05"):
+        for liters, total in ((30, 310), (5, 315)):
+            query = resume(usage.track_usage, FUEL_EVENTS, event(liters=liters))
+            assert values(warehouse.read(MONTHLY_USAGE), "total_liters") == [1, total]
+    [state] = query.lastProgress.stateOperators
+    assert (state.operatorName, state.numRowsTotal, state.numRowsUpdated) == ("stateStoreSave", 2, 1)
+
+
+def test_rows_that_other_jobs_evict_or_total_show_once(warehouse, stock, run, resume):
+    def totals_after(*events):
+        resume(usage.track_usage, FUEL_EVENTS, *events)
+        return values(warehouse.read(MONTHLY_USAGE), "plate", "tx_count", "total_liters")
+
+    stock(FUEL_EVENTS, event("A", 100))
+    assert totals_after(event("A", 100)) == [("A", 2, 200)]
+    run(remove_duplicates, natural_key_rule())
+    assert totals_after(event("B", 1)) == [("A", 1, 100), ("B", 1, 1)]
+    run(run_cycle, API_RESPONSES.empty(warehouse.spark), feeds=(), report=False)
+    assert totals_after(event("A", 7)) == [("A", 2, 107), ("B", 1, 1)]
+
+
+def test_overlapping_deliveries_add_up_to_the_summary_of_a_batch_run(sample, warehouse, stock, run, resume):
+    rows = random.Random(2).sample(sample.rows("fuel_events"), 400)
+    stock(FUEL_EVENTS, *rows[:100])
+    run(adopt_tables, sample.folder, VEHICLE_LIMITS)
+    for delivery in (rows[50:250] + rows[200:220], rows[230:]):
+        resume(usage.track_usage, FUEL_EVENTS, *delivery)
+    found = project(warehouse.read(MONTHLY_USAGE), in_doubles(MONTHLY_USAGE.schema))
+    assert_same_rows(found.toArrow(), sample.sql(MONTHLY_VEHICLE_SUMMARY, fuel_events=rows))
+    assert warehouse.read(FUEL_EVENTS).count() == len(rows)
+
+
+def test_only_the_vehicles_of_a_delivery_are_rated_again(warehouse, stock, resume):
+    later = NOW + timedelta(hours=1)
+    resume(usage.raise_alerts, FUEL_EVENTS, event("A", 250), event("B", 250), event("C", 250))
+    stock(VEHICLE_LIMITS, limit("A", 1000), limit("B", 1000))
+    resume(usage.raise_alerts, FUEL_EVENTS, event("B", 1), event("C", 1), at=later)
+    assert values(warehouse.read(MONTHLY_USAGE), "plate", "status") == [("A", "WARNING"), ("B", "OK"), ("C", "WARNING")]
+    assert values(warehouse.read(ALERT_STATE), "plate", "last_seen_at") == [("A", NOW), ("C", later)]
+
+
+def test_a_shell_copy_is_sought_in_its_own_month_only(warehouse, resume):
+    resume(loads.keep_best_shell_copies, FUEL_EVENTS, event(ingest_seq=1, time="2026-01-01"), event(ingest_seq=2))
+    with unreadable(warehouse, FUEL_EVENTS, "2026-01"):
+        resume(loads.keep_best_shell_copies, FUEL_EVENTS, event(ingest_seq=3, station_name="X", year_month="2026-01"))
+    assert values(warehouse.read(FUEL_EVENTS), "ingest_seq") == [1, 3]
+
+
+def test_a_watermark_outlives_a_restart_and_its_late_sales_are_reported(warehouse, resume):
+    job = partial(loads.ingest_responses, watermark="2 days")
+    first = resume(job, API_RESPONSES, turpak_response({"id": 1}, {"id": 2, "saleBegin": "2099-01-01"}))
+    late, in_time = {"id": 3, "saleBegin": "2026-05-25"}, {"id": 4, "saleBegin": "2026-05-26T08:00:00"}
+    second = resume(job, API_RESPONSES, turpak_response({"id": 1}, {"id": 1, "volume": 99}, late, in_time))
+    assert [dropped for query in (first, second) for _, dropped in loads.late_sales(query)] == [1]
+    assert second.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 1
+    assert values(warehouse.read(FUEL_EVENTS), "external_id", "liters") == [("1", 40), ("2", 40), ("4", 40)]

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-from fleetfuel.jobs.alerts import deliver_alerts, dispatch_alerts, refresh_alerts
+from fleetfuel.jobs.alerts import deliver_alerts, dispatch_alerts, follow_limit_edits, pending_alerts, refresh_alerts
 from fleetfuel.jobs.maintenance import reset_alerts
 from fleetfuel.jobs.reports import stored_summary
 from fleetfuel.operators.alerts import due_alerts
@@ -14,6 +14,7 @@ from fleetfuel.operators.roster import attach_roster
 from fleetfuel.operators.usage import monthly_summary
 from fleetfuel.settings import Settings
 from fleetfuel.tables import (
+    ADMIN_EDITS,
     ALERT_LOG,
     ALERT_OUTBOX,
     ALERT_RECEIPTS,
@@ -23,7 +24,7 @@ from fleetfuel.tables import (
     IMPORT_RUNS,
     VEHICLE_LIMITS,
 )
-from tests.builders import event, frame, limit, roster_entry, values
+from tests.builders import edit, event, frame, limit, roster_entry, values
 from tests.support import NOW
 
 
@@ -119,6 +120,28 @@ def test_an_undelivered_alert_stays_unlogged_and_is_not_queued_twice(warehouse,
     assert values(warehouse.read(ALERT_OUTBOX), "threshold_pct") == [80, 90]
 
 
+def test_an_unsent_alert_follows_the_limit_and_a_withdrawn_one_can_fire_again(spark, warehouse, stock, run):
+    stock(FUEL_EVENTS, event(liters=275))
+    run(dispatch_alerts, stored_summary(warehouse.snapshot()), receipts=ALERT_RECEIPTS.empty(spark))
+    alert = {"year_month": "2026-05", "plate": "01AA001", "limit_bucket": "combined", "delivered_at": NOW}
+    receipts = frame(spark, ALERT_RECEIPTS, alert | {"threshold_pct": 90})
+    raised, lifted, lowered = (edit("limit", "01AA001", {"combined_limit_liters": to}) for to in (330, 1000, 290))
+
+    def follow(*edits):
+        outcomes = run(follow_limit_edits, frame(spark, ADMIN_EDITS, *edits), receipts)
+        return values(outcomes, "threshold_pct", "outcome", "queued_usage_pct", "usage_pct")
+
+    assert follow(raised) == [(80, "pending", 91.67, 83.33), (90, "withdrawn", 91.67, None)]
+    assert values(pending_alerts(warehouse.snapshot()), "message LIKE '%83.33%'") == [True]
+    assert follow(lifted) == [(80, "withdrawn", 83.33, None)]
+    assert run(deliver_alerts, stored_summary(warehouse.snapshot()), receipts).isEmpty()
+    assert warehouse.read(ALERT_LOG).isEmpty() and warehouse.read(ALERT_STATE).isEmpty()
+
+    assert follow(lowered) == [(80, "pending", None, 94.83), (90, "delivered", None, 94.83)]
+    assert follow(raised, lifted) == [(80, "pending", 94.83, 94.83)]
+    assert values(warehouse.read(ALERT_LOG), "threshold_pct", "usage_pct") == [(90, 94.83)]
+
+
 def test_a_reset_or_refresh_of_one_month_leaves_the_others(warehouse, stock, run):
     stock(FUEL_EVENTS, *(event(liters=250, time=f"2026-{month}-01") for month in ("03", "04", "05")))
     summary = stored_summary(warehouse.snapshot())
