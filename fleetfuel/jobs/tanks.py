@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetfuel.functions.times import moment, with_offset
+from fleetfuel.jobs.export_folder import ExportFolder
 from fleetfuel.jobs.loading import replace_changed, upsert
 from fleetfuel.operators.ownership import resolve_owners
 from fleetfuel.operators.refills import (
@@ -114,10 +115,11 @@ def export_ranking(
     settings: Settings = DEFAULTS,
     days: Collection[date] | None = None,
     table_index: int | None = None,
+    folder: ExportFolder | None = None,
 ) -> DataFrame:
     """Replace the CSV files of ``days`` (by default all) by each report's refills, emptiest tank first.
 
-    A day whose ranking is unchanged keeps its files.
+    They go to the fixed paths of a ``folder``, or else to the warehouse, where an unchanged day keeps its files.
     """
     reports = _of_days(reports, days)
     refills = materialize(read_refills(reports, settings, table_index), "refills")
@@ -127,5 +129,6 @@ def export_ranking(
         .withColumn("zoned_time", with_offset(F.col("event_datetime"), settings.time_zone))
         .withColumnsRenamed(RANKING_HEADERS)
     )
-    replace_changed(tx, TANK_RANKING, lines, _report_days(reports))
+    write = folder.write if folder else replace_changed
+    write(tx, TANK_RANKING, lines, _report_days(reports))
     return ranking

@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetfuel.jobs.export_folder import ExportFolder
 from fleetfuel.scratch import scratch_folder
 from fleetfuel.session import configure
 from fleetfuel.tables import Table
@@ -48,3 +49,8 @@ def trial(spark: SparkSession, data_dir: str, *stored: Table, as_of: datetime =
 def in_doubles(schema: str) -> str:
     """The schema with its exact figures as the floating-point numbers that reports show."""
     return re.sub(r"decimal\(\d+,\d+\)", "double", schema)
+
+
+def export_folder(spark: SparkSession, location: str | None) -> ExportFolder:
+    """The folder that a caller has named for exports, or else a new one that lasts as long as the application."""
+    return ExportFolder(spark, location or scratch_folder(spark, "exports"))

@@ -7,7 +7,7 @@ from fleetfuel.operators import ownership, refills
 from fleetfuel.operators.archive import build_archive
 from fleetfuel.operators.audits import report_calendar
 from fleetfuel.operators.refills import TANK_LEVEL
-from fleetfuel.plans.folder import read, trial
+from fleetfuel.plans.folder import export_folder, read, trial
 from fleetfuel.scratch import materialize
 from fleetfuel.sources.reports import cell_texts, expand_rows, rows_in_zone
 from fleetfuel.tables import TANK_REPORTS, TRACKER_UNITS, TURPAK_SALES
@@ -87,10 +87,11 @@ def tank_mart_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.mart.drop("loaded_at", "year_month")
 
 
-def export_tank_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_tank_ranking(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the dispatchers' CSV files; returns each report's refills ranked from the emptiest tank."""
+    inputs = read(spark, data_dir, TANK_REPORTS), read(spark, data_dir, TRACKER_UNITS)
     with trial(spark, data_dir) as tx:
-        ranking = export_ranking(tx, read(spark, data_dir, TANK_REPORTS), read(spark, data_dir, TRACKER_UNITS))
+        ranking = export_ranking(tx, *inputs, folder=export_folder(spark, folder))
     machine = ("gos_number", "vehicle_type", "firm", "department")
     reading = ("event_datetime", TANK_LEVEL, "risk_zone")
     return ranking.select("report_id", "rank_no", "source_row_number", *machine, *reading, "source_report_name")

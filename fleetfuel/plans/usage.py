@@ -1,17 +1,19 @@
 """Usage against limits, by vehicle, directorate and fleet, and the lists that managers work with."""
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetfuel.functions.times import month_of
 from fleetfuel.jobs import reports
 from fleetfuel.jobs.edits import merge_comment_edits
+from fleetfuel.jobs.publishing import publish
 from fleetfuel.operators import dashboard, statements
 from fleetfuel.operators.events import slice_events
 from fleetfuel.operators.roster import attach_roster
 from fleetfuel.operators.usage import monthly_summary, monthly_totals
-from fleetfuel.plans.folder import SNAPSHOT_TIME, in_doubles, read, trial
+from fleetfuel.plans.folder import SNAPSHOT_TIME, export_folder, in_doubles, read, trial
 from fleetfuel.tables import (
     ADMIN_EDITS,
     ALERT_STATE,
@@ -19,6 +21,8 @@ from fleetfuel.tables import (
     FUEL_EVENTS,
     IMPORT_RUNS,
     MONTHLY_USAGE,
+    TANK_REPORTS,
+    TRACKER_UNITS,
     VEHICLE_LIMITS,
     project,
 )
@@ -109,10 +113,12 @@ def latest_source_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_monthly_report(spark: SparkSession, data_dir: str, months: Collection[str] | None = None) -> DataFrame:
+def export_monthly_report(
+    spark: SparkSession, data_dir: str, months: Collection[str] | None = None, folder: str | None = None
+) -> DataFrame:
     """Write each month's Summary, Details and Alerts; returns control totals of the written datasets."""
     with trial(spark, data_dir, FUEL_EVENTS, VEHICLE_LIMITS, ALERT_STATE) as tx:
-        report = reports.publish_report(tx, months=months)
+        report = reports.publish_report(tx, months=months, folder=export_folder(spark, folder))
     return project(
         report.control_totals(),
         """year_month string, dataset string, row_count bigint, vehicles bigint, liters double,
@@ -120,6 +126,15 @@ def export_monthly_report(spark: SparkSession, data_dir: str, months: Collection
     )
 
 
+def publish_reports(
+    spark: SparkSession, data_dir: str, folder: str | None = None, month: str | None = None, day: date | None = None
+) -> DataFrame:
+    """Publish the monthly reports and daily tank lists under fixed paths; returns their entries in the catalogue."""
+    inputs = read(spark, data_dir, TANK_REPORTS), read(spark, data_dir, TRACKER_UNITS)
+    with trial(spark, data_dir, FUEL_EVENTS, VEHICLE_LIMITS, ALERT_STATE) as tx:
+        return publish(tx, export_folder(spark, folder).location, *inputs, month=month, day=day)
+
+
 def recent_events(
     spark: SparkSession,
     data_dir: str,

@@ -14,7 +14,7 @@ from fleetfuel.plans import (
     tanks_sql,
     usage_sql,
 )
-from tests.brute_force import cards, cycles, edits, feeds, files, tanks
+from tests.brute_force import cards, cycles, edits, feeds, files, publishing, tanks
 from tests.support import Sample
 
 _SQL_MODULES = (alerts_sql, analytics_sql, archive_sql, cleaning_sql, edits_sql)
@@ -25,7 +25,7 @@ STATEMENTS = {
 }
 EXPECTED_ROWS = {name: partial(Sample.sql, statement=statement) for name, statement in STATEMENTS.items()} | {
     name: vars(module)[name]
-    for module in (cards, cycles, edits, feeds, files, tanks)
+    for module in (cards, cycles, edits, feeds, files, publishing, tanks)
     for name in QUERIES
     if name in vars(module)
 }
