@@ -7,7 +7,7 @@ import re
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from functools import reduce, wraps
+from functools import partial, reduce, wraps
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +16,17 @@ from fleetfuel import tables
 from fleetfuel.catalog import QUERIES
 from fleetfuel.functions.times import YEAR_MONTH
 from fleetfuel.jobs import Refused, archive, edits, feeds, files, maintenance, reports, tanks
-from fleetfuel.jobs.alerts import pending_alerts
+from fleetfuel.jobs.alerts import follow_limit_edits, pending_alerts
 from fleetfuel.jobs.cycle import run_cycle, run_due_cycles
+from fleetfuel.jobs.export_folder import ExportFolder
+from fleetfuel.jobs.publishing import publish
 from fleetfuel.operators.archive import period_totals
 from fleetfuel.operators.duplicates import fingerprint_rule, natural_key_rule
 from fleetfuel.session import build_session
 from fleetfuel.settings import DEFAULTS, Settings
 from fleetfuel.sources import inbox
 from fleetfuel.sources.responses import LOADED_FEEDS
+from fleetfuel.sources.soap_files import SALES_RESPONSE, XmlLayout
 from fleetfuel.streaming import loads, usage
 from fleetfuel.streaming.deliveries import Sink, read_deliveries
 from fleetfuel.tables import Table
@@ -61,6 +64,12 @@ def _month(text: str) -> str:
 _WAREHOUSE = _argument("warehouse", "root folder of the stored tables")
 _RESPONSES = _argument("responses", "Parquet dataset of landed responses")
 _MONTHS = _argument("--months", "by default all", nargs="+", type=_month)
+_FOLDER = _argument("--folder", "write to fixed paths below this folder instead of the warehouse")
+
+
+def _from_json(kind: type, path: str) -> object:
+    stated = json.loads(Path(path).read_text(encoding="utf-8"))
+    return kind(**{name: tuple(value) if isinstance(value, list) else value for name, value in stated.items()})
 
 
 def _command(name: str, *arguments: Argument) -> Callable:
@@ -92,6 +101,10 @@ def _read(spark: SparkSession, table: Table, path: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def _export_folder(tx: Transaction, args: Namespace) -> ExportFolder | None:
+    return ExportFolder(tx.spark, args.folder) if args.folder else None
+
+
 def _show(title: str, rows: DataFrame, args: Namespace) -> None:
     print(title)
     rows.show(args.rows, truncate=60)
@@ -165,19 +178,22 @@ def _reconcile(spark: SparkSession, args: Namespace) -> None:
     _argument("job", choices=STREAM_SOURCES),
     _argument("--interval", "such as '5 minutes'; without it, stop when all files are consumed"),
     _argument("--max-files", "files per micro-batch", type=int),
+    _argument("--watermark", "for ingest, such as '2 days': drop sales that come later than that; by default none"),
+    _argument("--whole-table", "for usage and alerts: the folder holds all events, each once", action="store_true"),
 )
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Consume Parquet files as they land below a folder."""
     sink = Sink(Warehouse(spark, args.warehouse), args.checkpoint, args.settings.now, args.interval)
     stream = read_deliveries(spark, STREAM_SOURCES[args.job], args.path, args.max_files)
     starters = {
-        "ingest": lambda: loads.ingest_responses(stream, sink),
+        "ingest": lambda: loads.ingest_responses(stream, sink, args.watermark),
         "shell-dedupe": lambda: loads.keep_best_shell_copies(stream, sink),
         "archive": lambda: loads.archive_pump_sales(stream, sink),
-        "usage": lambda: usage.track_usage(stream, sink, args.settings),
-        "alerts": lambda: usage.raise_alerts(stream, sink, args.settings),
+        "usage": lambda: usage.track_usage(stream, sink, args.settings, args.whole_table),
+        "alerts": lambda: usage.raise_alerts(stream, sink, args.settings, args.whole_table),
     }
-    starters[args.job]().awaitTermination()
+    for batch_id, dropped in loads.late_sales(starters[args.job]()):
+        print(f"Micro-batch {batch_id} dropped {dropped} late sales.")
 
 
 @_job("adopt", _argument("path", "Parquet dataset"), _argument("table", choices=DATASETS))
@@ -200,8 +216,7 @@ def _adopt(tx: Transaction, args: Namespace) -> None:
 def _sync(tx: Transaction, args: Namespace) -> None:
     """Load landed responses, rate usage, raise alerts and write the report."""
     paths = {inbox.SHELL_EXPORT: args.shell_exports, inbox.PETROL_EXPORT: args.petrol_exports}
-    landed = (inbox.land_files(tx.spark, path, folder, args.settings) for folder, path in paths.items() if path)
-    exports = list(map(inbox.newest_exports, landed))
+    exports = [inbox.land_newest_export(tx.spark, path, kind, args.settings) for kind, path in paths.items() if path]
     cycle = run_cycle(
         tx,
         _read(tx.spark, tables.API_RESPONSES, args.responses),
@@ -257,7 +272,8 @@ def _quarantine(tx: Transaction, args: Namespace) -> None:
 )
 def _import(tx: Transaction, args: Namespace) -> None:
     """Import a file, or the files of a folder."""
-    landed = inbox.land_files(tx.spark, args.path, args.kind, args.settings)
+    land = inbox.land_newest_export if args.newest and args.kind in inbox.EXPORT_PATTERNS else inbox.land_files
+    landed = land(tx.spark, args.path, args.kind, args.settings)
     if args.kind == inbox.LIMITS:
         edits.load_limit_lists(tx, landed)
     elif args.kind == inbox.ROSTER:
@@ -267,16 +283,34 @@ def _import(tx: Transaction, args: Namespace) -> None:
         _show("Files", files.import_shell_uploads(tx, landed).drop("file_key"), args)
     else:
         job = files.import_shell_exports if args.kind == inbox.SHELL_EXPORT else files.import_petrol_exports
-        imported = job(tx, inbox.newest_exports(landed) if args.newest else landed)
+        imported = job(tx, landed)
         _show("Files", imported.files, args)
         _show("Months", imported.months, args)
 
 
-@_job("edit", _argument("edits", "Parquet dataset of edits"))
+@_job(
+    "import-xml",
+    _argument("path", "a file, a folder or a glob"),
+    _argument("--layout", "JSON file with their layout", type=partial(_from_json, XmlLayout), default=SALES_RESPONSE),
+)
+def _import_xml(tx: Transaction, args: Namespace) -> None:
+    """Import Shell's responses that were saved as XML files."""
+    _show("Files", files.import_shell_responses(tx, args.path, args.layout, args.settings).files, args)
+
+
+@_job(
+    "edit",
+    _argument("edits", "Parquet dataset of edits"),
+    _argument("--receipts", "receipts of delivered alerts; with them, the alerts follow the new limits at once"),
+)
 def _edit(tx: Transaction, args: Namespace) -> None:
     """Apply users' edits of limits and comments."""
     pending = _read(tx.spark, tables.ADMIN_EDITS, args.edits)
-    edits.apply_limit_edits(tx, pending)
+    if args.receipts:
+        receipts = _read(tx.spark, tables.ALERT_RECEIPTS, args.receipts)
+        _show("Alerts", follow_limit_edits(tx, pending, receipts, args.settings).groupBy("outcome").count(), args)
+    else:
+        edits.apply_limit_edits(tx, pending)
     _show("Rejected comments", edits.merge_comment_edits(tx, pending).rejected, args)
 
 
@@ -301,19 +335,41 @@ def _archive(tx: Transaction, args: Namespace) -> None:
     _argument("units", "Parquet dataset of telematics units"),
     _argument("--days", "by default all", nargs="+", type=date.fromisoformat),
     _argument("--table-index", "use this table of every report", type=int),
+    _FOLDER,
 )
 def _tanks(tx: Transaction, args: Namespace) -> None:
     """Load the tank-level mart and write the dispatchers' ranking."""
     inputs = _read(tx.spark, tables.TANK_REPORTS, args.reports), _read(tx.spark, tables.TRACKER_UNITS, args.units)
     load = tanks.load_tank_mart(tx, *inputs, args.settings, args.days, args.table_index)
-    tanks.export_ranking(tx, *inputs, args.settings, args.days, args.table_index)
+    tanks.export_ranking(tx, *inputs, args.settings, args.days, args.table_index, _export_folder(tx, args))
     _show("Reports and rows without a refill", load.problems, args)
 
 
-@_job("report", _MONTHS)
+@_job("report", _MONTHS, _FOLDER)
 def _report(tx: Transaction, args: Namespace) -> None:
     """Write the monthly report."""
-    _show("Control totals", reports.publish_report(tx, args.settings, args.months).control_totals(), args)
+    report = reports.publish_report(tx, args.settings, args.months, _export_folder(tx, args))
+    _show("Control totals", report.control_totals(), args)
+
+
+@_job(
+    "publish",
+    _argument("folder", "where readers look for the reports"),
+    _argument("reports", "Parquet dataset of telematics reports"),
+    _argument("units", "Parquet dataset of telematics units"),
+    _argument("--month", "only this month's report", type=_month),
+    _argument("--day", "only this day's tank list", type=date.fromisoformat),
+)
+def _publish(tx: Transaction, args: Namespace) -> None:
+    """Publish the monthly reports and daily tank lists under fixed paths, with a catalogue."""
+    inputs = _read(tx.spark, tables.TANK_REPORTS, args.reports), _read(tx.spark, tables.TRACKER_UNITS, args.units)
+    _show("Published", publish(tx, args.folder, *inputs, args.settings, args.month, args.day), args)
+
+
+@_job("check")
+def _check(tx: Transaction, args: Namespace) -> None:
+    """Check the stored tables' unique keys and rules, and write the rows at fault to table_findings."""
+    _show("Checks", maintenance.check_tables(tx, settings=args.settings).totals.orderBy("table_name", "rule"), args)
 
 
 @_job("dashboard", _MONTHS)
@@ -356,14 +412,10 @@ def _migrate_limits(tx: Transaction, args: Namespace) -> None:
     edits.migrate_limits(tx, tx.spark.read.parquet(args.path))
 
 
-def _settings(path: str) -> Settings:
-    stated = json.loads(Path(path).read_text(encoding="utf-8"))
-    return Settings(**{name: tuple(value) if isinstance(value, list) else value for name, value in stated.items()})
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleetfuel", description="Fleet refuelling analytics on Apache Spark.")
-    parser.add_argument("--settings", type=_settings, default=DEFAULTS, help="JSON file with business parameters")
+    settings = partial(_from_json, Settings)
+    parser.add_argument("--settings", type=settings, default=DEFAULTS, help="JSON file with business parameters")
     parser.add_argument("--as-of", type=datetime.fromisoformat, help="the time that a job runs for; by default now")
     parser.add_argument("--rows", type=int, default=50, help="how many rows of a result to print")
     commands = parser.add_subparsers(required=True, metavar="command")

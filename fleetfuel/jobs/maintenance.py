@@ -1,21 +1,24 @@
-"""Corrections to stored tables."""
+"""Checks of, and corrections to, stored tables."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetfuel.functions.times import moment
 from fleetfuel.jobs.loading import Rewrite, rewrite
 from fleetfuel.operators.duplicates import DuplicateRule, collapse_copies
 from fleetfuel.operators.events import in_months, without_pump_money
+from fleetfuel.operators.integrity import UNIQUE_KEYS, broken_rules, rule_totals
 from fleetfuel.operators.plate_repair import PLATE_TABLES, plate_changes, with_clean_plates
 from fleetfuel.scaling.placement import spread
 from fleetfuel.scratch import materialize
 from fleetfuel.session import concurrently
-from fleetfuel.tables import ALERT_LOG, ALERT_OUTBOX, ALERT_STATE, FUEL_EVENTS, Table
+from fleetfuel.settings import DEFAULTS, Settings
+from fleetfuel.tables import ALERT_LOG, ALERT_OUTBOX, ALERT_STATE, FUEL_EVENTS, TABLE_CHECKS, TABLE_FINDINGS, Table
 from fleetfuel.warehouse import Transaction
 
 log = logging.getLogger(__name__)
@@ -30,6 +33,14 @@ class PlateRepair:
     applied: bool
 
 
+@dataclass(frozen=True)
+class TableCheck:
+    """The ``findings``, one per row and broken rule, and the ``totals`` per table and rule."""
+
+    findings: DataFrame
+    totals: DataFrame
+
+
 def _events_to_rewrite(tx: Transaction, months: Collection[str] | None) -> DataFrame:
     return spread(in_months(tx.read(FUEL_EVENTS), months), "ingest_seq")
 
@@ -83,3 +94,17 @@ def reset_alerts(tx: Transaction, month: str) -> dict[str, int]:
     deleted = {table.name: count for table, count in zip(counted, concurrently(tx.spark, *counts, *drops))}
     log.info("deleted from %s: %s", month, deleted)
     return deleted
+
+
+def check_tables(
+    tx: Transaction, tables: Mapping[Table, DataFrame] | None = None, settings: Settings = DEFAULTS
+) -> TableCheck:
+    """Check the given rows of ``tables``, by default the stored events, limits and alerts, and change none of them.
+
+    The findings replace those of the last check, and the totals are added to the history of checks.
+    """
+    tables = tables or {table: tx.read(table) for table in UNIQUE_KEYS}
+    found = concurrently(tx.spark, *(partial(broken_rules, *checked, settings) for checked in tables.items()))
+    findings = tx.replace(TABLE_FINDINGS, reduce(DataFrame.union, found)).read()
+    totals = rule_totals(tables, findings).withColumn("checked_at", moment(tx.as_of))
+    return TableCheck(findings, tx.append(TABLE_CHECKS, totals).read())

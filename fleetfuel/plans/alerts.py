@@ -5,13 +5,22 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetfuel.jobs.alerts import deliver_alerts, dispatch_alerts, refresh_alerts
+from fleetfuel.jobs.alerts import deliver_alerts, dispatch_alerts, follow_limit_edits, refresh_alerts
 from fleetfuel.jobs.reports import stored_summary
 from fleetfuel.operators.alerts import due_alerts, threshold_crossings, with_sending_time
 from fleetfuel.operators.dashboard import alert_list
 from fleetfuel.operators.usage import monthly_summary
 from fleetfuel.plans.folder import SNAPSHOT_TIME, read, trial
-from fleetfuel.tables import ALERT_LOG, ALERT_RECEIPTS, ALERT_STATE, DRIVER_ROSTER, FUEL_EVENTS, VEHICLE_LIMITS, project
+from fleetfuel.tables import (
+    ADMIN_EDITS,
+    ALERT_LOG,
+    ALERT_RECEIPTS,
+    ALERT_STATE,
+    DRIVER_ROSTER,
+    FUEL_EVENTS,
+    VEHICLE_LIMITS,
+    project,
+)
 
 _ALERT_KEY = "year_month string, plate string, limit_bucket string, threshold_pct int"
 
@@ -43,6 +52,19 @@ def alert_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def limit_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue the alerts, then apply the limit edits and deliver; returns each as delivered, pending or withdrawn."""
+    edits, receipts = read(spark, data_dir, ADMIN_EDITS), read(spark, data_dir, ALERT_RECEIPTS)
+    with trial(spark, data_dir, FUEL_EVENTS, VEHICLE_LIMITS, ALERT_LOG, ALERT_STATE) as tx:
+        dispatch_alerts(tx, stored_summary(tx), receipts=ALERT_RECEIPTS.empty(spark))
+        outcomes = follow_limit_edits(tx, edits, receipts)
+    return project(
+        outcomes,
+        f"""{_ALERT_KEY}, outcome string, queued_usage_pct double, usage_pct double, remaining_liters double,
+        status string, message string, sent_at timestamp_ntz""",
+    )
+
+
 def refresh_alert_state(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, months: Collection[str] | None = None
 ) -> DataFrame:

@@ -5,14 +5,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetfuel.operators.assignments import charge_periods, driver_periods
 from fleetfuel.operators.card_groups import card_sharing
 from fleetfuel.operators.economy import monthly_economy
 from fleetfuel.operators.forecast import forecast_errors, forecast_month
 from fleetfuel.operators.habits import describe_fills, learn_habits, score_fills
+from fleetfuel.operators.prices import station_prices
 from fleetfuel.operators.sketches import fill_sizes
 from fleetfuel.plans.folder import read
 from fleetfuel.scratch import materialize
-from fleetfuel.tables import FUEL_EVENTS
+from fleetfuel.tables import DRIVER_ROSTER, FUEL_EVENTS, project
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +34,25 @@ def fuel_economy(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_economy(read(spark, data_dir, FUEL_EVENTS))
 
 
+def driver_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which one driver had a car, each with the refuellings that fall to it."""
+    periods = driver_periods(read(spark, data_dir, DRIVER_ROSTER))
+    return project(
+        charge_periods(periods, read(spark, data_dir, FUEL_EVENTS)),
+        """plate string, period_no int, driver string, first_roster_date date, last_roster_date date,
+        operations bigint, liters double, amount_try double""",
+    )
+
+
+def station_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each station charged per month and fuel, against what the fleet paid for that fuel on the same days."""
+    return project(
+        station_prices(read(spark, data_dir, FUEL_EVENTS)),
+        """year_month string, source string, station string, fuel_class string, operations bigint, liters double,
+        amount_try double, expected_try double, price_index double""",
+    )
+
+
 def month_end_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 4, 16)) -> DataFrame:
     """Each vehicle's litres for the cutoff's month as forecast at the cutoff, beside what it really used."""
     forecast = forecast_month(read(spark, data_dir, FUEL_EVENTS), cutoff)

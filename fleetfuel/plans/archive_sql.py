@@ -8,7 +8,7 @@ from fleetfuel.plans.cleaning_sql import (
     parsed_time,
     safe_text,
 )
-from fleetfuel.plans.usage_sql import IN_SCOPE
+from fleetfuel.plans.maintenance_sql import IN_SCOPE
 
 _SALE = """external_id, event_dt, year_month, plate, fuel_type_raw, fuel_type_norm, liters, unit_price_try, amount_try,
     station_code, card_no, group_name, odometer, department_code"""

@@ -49,6 +49,16 @@ def archive_number(text: str, data_type: str) -> str:
     return _decimal(f"replace(replace({trimmed(text)}, ' ', ''), ',', '.')", data_type)
 
 
+def main_class(name: str) -> str:
+    product = lower_cased(trimmed(name))
+    return f"""CASE WHEN {product} IN ('motorin', 'motorin ultra force', 'motorin ecoforce',
+                                       'motorin - shell vp diesel', 'diesel', 'eurodiesel') THEN 'diesel'
+        WHEN {product} IN ('benzin', 'kurşunsuz benzin', 'kurşunsuz 95 - shell vp', '95 oktan', '98 oktan')
+            THEN 'gasoline'
+        WHEN {product} IN ('lpg', 'otogaz') THEN 'lpg'
+        ELSE 'other' END"""
+
+
 def upload_class(name: str) -> str:
     return f"""CASE WHEN {safe_text(name)} IS NULL THEN NULL
         WHEN regexp_matches({folded(name)}, 'motorin|diesel') THEN 'motorin'
@@ -118,17 +128,11 @@ SELECT ingest_seq,
 FROM turpak_sales"""
 
 CLASSIFY_FUEL = f"""
-WITH named AS (SELECT *, {lower_cased(trimmed("product_name"))} AS product FROM turpak_sales)
 SELECT ingest_seq,
-       CASE WHEN product IN ('motorin', 'motorin ultra force', 'motorin ecoforce', 'motorin - shell vp diesel',
-                             'diesel', 'eurodiesel') THEN 'diesel'
-            WHEN product IN ('benzin', 'kurşunsuz benzin', 'kurşunsuz 95 - shell vp', '95 oktan', '98 oktan')
-                THEN 'gasoline'
-            WHEN product IN ('lpg', 'otogaz') THEN 'lpg'
-            ELSE 'other' END AS main_class,
+       {main_class("product_name")} AS main_class,
        {upload_class("product_name")} AS upload_class,
        {archive_class("product_name")} AS archive_class
-FROM named"""
+FROM turpak_sales"""
 
 CLEAN_TIMESTAMPS = f"""
 WITH timed AS (SELECT *, {parsed_time(SALE_TIME_TEXT)} AS stated FROM turpak_sales)

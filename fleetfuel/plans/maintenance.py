@@ -1,4 +1,4 @@
-"""Corrections to the stored tables."""
+"""Checks of, and corrections to, the stored tables."""
 
 from collections.abc import Collection
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetfuel.functions.times import month_of
 from fleetfuel.jobs import maintenance
 from fleetfuel.operators.duplicates import fingerprint_rule, natural_key_rule
+from fleetfuel.operators.integrity import UNIQUE_KEYS
 from fleetfuel.operators.plate_repair import PLATE_TABLES
 from fleetfuel.plans.folder import SNAPSHOT_TIME, trial
 from fleetfuel.tables import ALERT_LOG, ALERT_STATE, FUEL_EVENTS
@@ -52,3 +53,9 @@ def reset_month_alerts(spark: SparkSession, data_dir: str, month: str = month_of
         "'alert_log' AS table_name", "log_id AS row_id", *key, "threshold_pct", "status"
     )
     return log.union(tx.read(ALERT_STATE).selectExpr("'alert_state'", "state_id", *key, "max_threshold_pct", "status"))
+
+
+def check_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the stored tables' unique keys and the rules that the loads assume; returns every row that breaks one."""
+    with trial(spark, data_dir, *UNIQUE_KEYS) as tx:
+        return maintenance.check_tables(tx).findings

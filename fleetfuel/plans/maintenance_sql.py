@@ -1,7 +1,8 @@
-"""The corrections to stored tables restated in DuckDB SQL, for the tests."""
+"""The checks of, and corrections to, stored tables restated in DuckDB SQL, for the tests."""
 
 from fleetfuel.plans.cleaning_sql import canonical, clean_plate, identifier, lower_cased, upload_class
 
+IN_SCOPE = "(source != 'turpak' OR upper(replace(trim(coalesce(group_name, ''), ' '), ' ', '_')) = '#TSM_BINEK_ARAC')"
 _SALE = "ingest_seq, source, event_key, event_dt, plate, liters, amount_try, station_name"
 
 DEDUPE_NATURAL_KEY = f"""
@@ -52,3 +53,22 @@ FROM alert_log WHERE year_month != '2026-05'
 UNION ALL
 SELECT 'alert_state', state_id, year_month, plate, limit_bucket, max_threshold_pct, status
 FROM alert_state WHERE year_month != '2026-05'"""
+
+CHECK_STORED_TABLES = f"""
+WITH keyed AS (
+    SELECT 'fuel_events' AS table_name, ingest_seq AS row_id, plate, [event_key] AS unique_key FROM fuel_events
+    UNION ALL SELECT 'vehicle_limits', limit_id, plate, [plate] FROM vehicle_limits
+    UNION ALL SELECT 'alert_state', state_id, plate, [year_month, plate, limit_bucket] FROM alert_state
+    UNION ALL SELECT 'alert_log', log_id, plate, [year_month, plate, limit_bucket, threshold_pct::VARCHAR]
+              FROM alert_log),
+tested AS (
+    SELECT ingest_seq, plate, unnest(['wrong_month', 'invalid_sale', 'unknown_source', 'out_of_scope']) AS rule,
+           unnest([year_month != strftime(event_dt, '%Y-%m'), {clean_plate("plate")} = '' OR liters <= 0,
+                   source NOT IN ('turpak', 'shell_excel', 'petrol'), NOT {IN_SCOPE}]) AS is_broken
+    FROM fuel_events)
+SELECT table_name, row_id, 'repeated_key' AS rule, plate,
+       min(row_id) OVER (PARTITION BY table_name, unique_key) AS first_row_id
+FROM keyed QUALIFY row_id > first_row_id
+UNION ALL SELECT 'fuel_events', ingest_seq, rule, plate, NULL FROM tested WHERE is_broken
+UNION ALL SELECT 'vehicle_limits', limit_id, 'unknown_mode', plate, NULL FROM vehicle_limits
+          WHERE {lower_cased("limit_mode")} NOT IN ('combined', 'separate')"""

@@ -1,9 +1,8 @@
 """Usage, rosters and the managers' lists restated in DuckDB SQL, for the tests."""
 
 from fleetfuel.plans.cleaning_sql import clean_plate, folded, identifier, lower_cased, safe_text
-from fleetfuel.plans.maintenance_sql import EVENTS_WITHOUT_REPEATS
+from fleetfuel.plans.maintenance_sql import EVENTS_WITHOUT_REPEATS, IN_SCOPE
 
-IN_SCOPE = "(source != 'turpak' OR upper(replace(trim(coalesce(group_name, ''), ' '), ' ', '_')) = '#TSM_BINEK_ARAC')"
 BUCKET_LABEL = """CASE limit_bucket WHEN 'combined' THEN 'Общий' WHEN 'turpak' THEN 'Turpak'
                                     WHEN 'cards' THEN 'Карты Shell и Petrol' ELSE limit_bucket END"""
 

@@ -2,6 +2,8 @@
 
 import re
 
+from fleetfuel.operators.alerts import ALERT_KEY
+from fleetfuel.plans.alerts_sql import ALERT_DELIVERY, ALERT_DISPATCH
 from fleetfuel.plans.usage_sql import DASHBOARD_VEHICLES
 from tests.brute_force import files
 from tests.brute_force import values as v
@@ -51,6 +53,23 @@ def patch_limits(sample):
     return _patched(sample, [(edit["plate"], edit["body"]) for edit in _in_order(sample, "limit")])
 
 
+def limit_change_alerts(sample):
+    def by_key(alerts):
+        return {tuple((name, alert[name]) for name in ALERT_KEY): alert for alert in alerts}
+
+    limits = [{"limit_id": 2**62 + number} | row for number, row in enumerate(patch_limits(sample))]
+    queued, due = by_key(sample.sql(ALERT_DISPATCH)), by_key(sample.sql(ALERT_DELIVERY, vehicle_limits=limits))
+    nothing = dict.fromkeys(("usage_pct", "remaining_liters", "status", "message", "sent_at", "delivery"))
+    assert queued.keys() - due.keys() and due.keys() - queued.keys()
+    return [
+        dict(key)
+        | due.get(key, nothing)
+        | {"outcome": due.get(key, nothing)["delivery"] or "withdrawn"}
+        | {"queued_usage_pct": queued.get(key, nothing)["usage_pct"]}
+        for key in queued | due
+    ]
+
+
 def load_limit_files(sample):
     tables = sorted(files.tables(sample, "limits"), key=lambda table: table["file_id"])
     records = [record for table in tables for record in files.named_records(table).values()]

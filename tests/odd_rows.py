@@ -55,6 +55,7 @@ def fuel_events():
         event("80OD006", 50, year_month="2026-04"),
         *(event("80OD007", time=time) for time in ("2026-05-06", "2026-04-01", "2026-06-07")),
         event("80OD008", -5),
+        *(event("80OD008", time=time, event_key="repeated") for time in ("2026-01-02", "2026-02-02", "2026-02-03")),
     ]
 
 

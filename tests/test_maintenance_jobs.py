@@ -6,7 +6,7 @@ from fleetfuel.jobs import maintenance
 from fleetfuel.jobs.edits import migrate_limits
 from fleetfuel.operators.duplicates import fingerprint_rule, natural_key_rule
 from fleetfuel.tables import FUEL_EVENTS, VEHICLE_LIMITS
-from tests.builders import event, limit, values
+from tests.builders import event, frame, limit, values
 
 
 @pytest.mark.parametrize(("rule", "kept"), [(natural_key_rule, [2]), (fingerprint_rule, [1, 2])])
@@ -56,3 +56,18 @@ def test_a_limit_table_without_todays_columns_is_migrated(spark, warehouse, run,
         warehouse.read(VEHICLE_LIMITS), "limit_mode", "unlimited", "combined_limit_liters", "cards_limit_liters"
     )
     assert migrated == [("combined", unlimited, 250.5, None)]
+
+
+def test_a_check_counts_every_rule_and_changes_no_table(warehouse, stock, run):
+    stock(FUEL_EVENTS, event(event_key="twice", ingest_seq=1), event("-", time="2026-01-01", event_key="twice"))
+    before = warehouse.snapshot().contents(FUEL_EVENTS)
+    check = run(maintenance.check_tables)
+    assert values(check.findings, "rule", "plate", "first_row_id") == [
+        ("invalid_sale", "-", None),
+        ("repeated_key", "-", 1),
+    ]
+    assert values(check.totals, "rows_checked", "rows_at_fault") == [(0, 0)] * 4 + [(2, 0)] * 3 + [(2, 1)] * 2
+    assert warehouse.snapshot().contents(FUEL_EVENTS) == before
+
+    given = {VEHICLE_LIMITS: frame(warehouse.spark, VEHICLE_LIMITS, limit("A", mode="SEPARATE"))}
+    assert run(maintenance.check_tables, given).findings.isEmpty()
