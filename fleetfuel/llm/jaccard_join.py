@@ -95,7 +95,8 @@ def _contenders(sets: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFra
     own = holders.agg(F.expr("if(count(*) = 1, min(node), NULL) AS node")).where("node IS NOT NULL")
     counted = sets.select("node", "origin", "n_shingles").join(own.groupBy("node").count(), "node", "left")
     wanted = materialize(counted.where(join.could_link("n_shingles - coalesce(count, 0)")), "wanted-texts")
-    found = texts.join(wanted, "origin").dropDuplicates(["node"])
+    # The wanted texts are a share of the corpus, so they are never broadcast. The join's order also finds repeats.
+    found = texts.join(wanted.hint("merge"), "origin").dropDuplicates(["origin"])
     listed = annotate(found, [F.col("text")], "grams array<long>", lambda: partial(_list_grams, join))
     return listed.select("node", "n_shingles", "grams")
 
