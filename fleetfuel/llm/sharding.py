@@ -5,7 +5,7 @@ the map, so only the records of the slots that it moves change shard. Records me
 nothing is collected but one number per slot.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,27 +15,25 @@ from fleetfuel.filesystem import SharedPath
 
 @dataclass(frozen=True)
 class Records:
-    """The expressions that sharding needs: each record's identity, its size, and the group it should stay with."""
+    """The expressions that sharding needs: each record's size, and the group that it stays with."""
 
-    identity: Column
     size: Column
     group: Column
 
     @classmethod
-    def of_texts(cls, id_column: str = "doc_id", text_column: str = "text") -> "Records":
+    def of_texts(cls, text_column: str = "text") -> "Records":
         """Documents that weigh their UTF-8 bytes plus one for a separator. Equal texts stay together."""
         size = F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long") + 1
-        return cls(F.col(id_column), size, F.col(text_column))
+        return cls(size, F.col(text_column))
 
 
 @dataclass(frozen=True)
 class SlotMap:
-    """The shard of each slot. Records whose group falls into a ``spread`` slot are hashed again, one by one."""
+    """The shard of each slot."""
 
     version: int
     shard_count: int
     shards: tuple[int, ...]
-    spread: frozenset[int] = frozenset()
 
     @classmethod
     def initial(cls, shard_count: int, slot_count: int = 4096) -> "SlotMap":
@@ -43,11 +41,7 @@ class SlotMap:
         return cls(0, shard_count, tuple(slot % shard_count for slot in range(slot_count)))
 
     def slot_of(self, records: Records) -> Column:
-        home = F.pmod(F.xxhash64(records.group), len(self.shards))
-        if not self.spread:
-            return home.cast("int")
-        alone = F.pmod(F.xxhash64(records.identity, records.group), len(self.shards))
-        return F.when(home.isin(*self.spread), alone).otherwise(home).cast("int")
+        return F.pmod(F.xxhash64(records.group), len(self.shards)).cast("int")
 
     def shard_of(self, slot: Column) -> Column:
         return F.get(F.expr(f"array({', '.join(map(str, self.shards))})"), slot)
@@ -89,25 +83,19 @@ def rebalance(
 ) -> SlotMap:
     """The next version of the map, edited until the rows' bytes are even; optionally for another number of shards.
 
-    ``tolerance`` is the accepted gap between two shards, as a share of the mean. A slot that outweighs a whole shard
-    is spread, which is the only case in which a group is parted. Of equal moves the lowest slot is taken, a null
+    ``tolerance`` is the accepted gap between two shards, as a share of the mean. No group is ever parted, so a larger
+    gap can remain, but never one beyond the bytes of the heaviest slot. Of equal moves the lowest slot is taken, a null
     size weighs nothing, and no rows change nothing.
     """
     shard_count = shard_count or current.shard_count
-    weights = slot_bytes(rows, records, current)
-    fair_share = sum(weights) / shard_count
-    too_heavy = {slot for slot, weight in enumerate(weights) if weight > fair_share}
-    if not too_heavy <= current.spread:
-        current = replace(current, spread=current.spread | too_heavy)
-        weights = slot_bytes(rows, records, current)
-    shards = _evened_out(current.shards, weights, shard_count, tolerance)
-    return SlotMap(current.version + 1, shard_count, shards, current.spread)
+    shards = _evened_out(current.shards, slot_bytes(rows, records, current), shard_count, tolerance)
+    return SlotMap(current.version + 1, shard_count, shards)
 
 
 def assign_shards(rows: DataFrame, records: Records, slot_map: SlotMap) -> DataFrame:
     """Add ``virtual_slot`` and ``shard``, without a join or a shuffle. They replace columns of the same name.
 
-    Null is a group and an identity like any other. Rows that repeat both stay in one shard.
+    Null is a group like any other. A group of any size, and so every repeated row, stays in one shard.
     """
     slotted = rows.withColumn("virtual_slot", slot_map.slot_of(records))
     return slotted.withColumn("shard", slot_map.shard_of(F.col("virtual_slot")))
@@ -124,7 +112,6 @@ def save_slot_map(spark: SparkSession, slot_map: SlotMap, path: str) -> None:
     spark.range(len(slot_map.shards), numPartitions=1).select(
         slot.alias("virtual_slot"),
         slot_map.shard_of(slot).alias("shard"),
-        slot.isin(list(slot_map.spread)).alias("is_spread"),
         F.lit(slot_map.shard_count).alias("shard_count"),
     ).write.parquet(f"{path}/version={slot_map.version:06d}")
 
@@ -136,5 +123,4 @@ def load_slot_map(spark: SparkSession, path: str, version: int | None = None) ->
         latest = next(name for name in reversed(folders) if SharedPath(spark, f"{path}/{name}/_SUCCESS").exists())
         version = int(latest.removeprefix("version="))
     slots = sorted(spark.read.parquet(f"{path}/version={version:06d}").collect())
-    spread = frozenset(slot.virtual_slot for slot in slots if slot.is_spread)
-    return SlotMap(version, slots[0].shard_count, tuple(slot.shard for slot in slots), spread)
+    return SlotMap(version, slots[0].shard_count, tuple(slot.shard for slot in slots))

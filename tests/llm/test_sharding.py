@@ -1,7 +1,9 @@
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import count
 
 import pytest
+import xxhash
 from pyspark.errors import AnalysisException
 
 from fleetfuel.llm import queries
@@ -12,6 +14,7 @@ from fleetfuel.llm.sharding import (
     load_slot_map,
     rebalance,
     save_slot_map,
+    slot_bytes,
     write_shards,
 )
 from tests.builders import values
@@ -37,11 +40,38 @@ def test_the_query_gives_even_shards_with_gapless_places(cluster_like, corpus_di
     assert max(sizes) < 1.002 * min(sizes)
 
 
-def test_a_group_of_copies_that_outweighs_a_shard_is_spread(spark, capsys):
-    rows = spark.range(30_000).selectExpr("id AS doc_id", "if(id % 3 = 0, md5('same'), md5(string(id))) AS text")
+def test_the_query_equals_balancing_the_slots_by_hand(spark, tmp_path):
+    rows = [(number, "much copied" if number % 3 == 0 else "x" * (number % 701)) for number in range(1500)]
+
+    def slot_of(text):
+        text_hash = xxhash.xxh64_intdigest(text.encode(), 42)
+        return xxhash.xxh64_intdigest(text_hash.to_bytes(8, "little"), 42) % 4096
+
+    weights = Counter()
+    for _, text in rows:
+        weights[slot_of(text)] += len(text) + 1
+    shard_of = {slot: slot % 8 for slot in weights}
+    while True:
+        load = [sum(weights[slot] for slot in weights if shard_of[slot] == shard) for shard in range(8)]
+        gaps = {slot: load[shard] - min(load) for slot, shard in shard_of.items()}
+        helpful = [slot for slot, gap in gaps.items() if gap > max(weights[slot], sum(load) / 8000)]
+        if not helpful:
+            break
+        best = min(helpful, key=lambda slot: (-gaps[slot], -shard_of[slot], abs(gaps[slot] - 2 * weights[slot]), slot))
+        shard_of[best] = load.index(min(load))
+    places, expected = defaultdict(count), []
+    for slot, doc_id in sorted((slot_of(text), doc_id) for doc_id, text in rows):
+        expected.append((doc_id, shard_of[slot], next(places[shard_of[slot]])))
+    found = queries.document_shards(spark, data_folder(tmp_path, documents=document_table(rows)))
+    assert values(found, "doc_id", "shard", "slot") == sorted(expected)
+
+
+def test_no_group_is_parted_and_no_gap_exceeds_the_heaviest_slot(spark, capsys):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, md5('same'), md5(string(id div 3))) AS text")
     slot_map = rebalance(rows, Records.of_texts(), SlotMap.initial(8))
     sizes = loads(rows, slot_map)
-    assert len(slot_map.spread) == 1 and len(sizes) == 8 and sizes[-1] < 1.002 * sizes[0]
+    assert sizes[-1] == max(slot_bytes(rows, Records.of_texts(), slot_map)) and sizes[-2] < 1.002 * sizes[0]
+    assert assign_shards(rows, Records.of_texts(), slot_map).distinct().count() == 10_001
     assign_shards(rows, Records.of_texts(), slot_map).explain()
     plan = capsys.readouterr().out
     assert "Exchange" not in plan and "Python" not in plan
