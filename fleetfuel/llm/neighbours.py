@@ -8,9 +8,9 @@ Neither side is broadcast: both are packed into tiles of bounded size, which are
 dealt into parts first, so the number of tasks grows with the rows and not just with the lists.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from math import isqrt
 
 import numpy as np
@@ -149,19 +149,8 @@ def _in_list_order(members: DataFrame) -> DataFrame:
     return members.repartitionByRange("list", "id").sortWithinPartitions("list", "id")
 
 
-def build_index(
-    rows: DataFrame, options: IndexOptions = IndexOptions(), id_column: str = "vec_id", vector_column: str = "embedding"
-) -> VectorIndex:
-    """Index every usable row.
-
-    A row takes no part if it has no id, or its vector is null, all zero, holds a null or non-finite number, or has
-    another length than most (of equally common lengths, the greater). An id counts once, with the least of its
-    vectors. Other columns are ignored, and no rows give an index in which nothing is found.
-    """
-    spark = rows.sparkSession
-    usable = _usable(rows, id_column, vector_column)
-    widths = usable.groupBy(F.size("vector").alias("width")).count()
-    total, width = widths.selectExpr("max(struct(count, width))").first()[0] or (1, 1)
+def _build_index(usable: DataFrame, width: int, total: int, options: IndexOptions) -> VectorIndex:
+    spark = usable.sparkSession
     vectors = result_of(spark, "vectors", lambda: _one_per_id(usable, width))
 
     random = np.random.default_rng(options.seed)
@@ -187,6 +176,19 @@ def build_index(
     return VectorIndex(tiles, rotation, centroids, np.array([sizes.get(n, 0) for n in range(len(centroids))]), probes)
 
 
+def build_indexes(
+    rows: DataFrame, options: IndexOptions = IndexOptions(), id_column: str = "vec_id", vector_column: str = "embedding"
+) -> list[VectorIndex]:
+    """Index every usable row. Vectors of different lengths have no distance, so each length gets an index of its own.
+
+    A row takes no part if it has no id, or its vector is null, all zero, or holds a null or non-finite number. An id
+    counts once per length, with the least of its vectors. Other columns are ignored, and no rows give no index.
+    """
+    usable = _usable(rows, id_column, vector_column)
+    widths = sorted(usable.groupBy(F.size("vector")).count().collect())
+    return [_build_index(usable, width, total, options) for width, total in widths]
+
+
 def abandon_limits(width: int, significance: float) -> np.ndarray:
     """After each block of columns: the share of a squared distance that they exceed only with that probability.
 
@@ -314,7 +316,8 @@ def search(
 
     The distance is Euclidean, in double precision, between the vectors as given. Ties go to the smaller id, and the
     row with the query's own id is skipped. Each test wrongly abandons a neighbour with a probability of at most
-    ``significance``. Queries follow the rules of ``build_index``; one that takes no part has no rows.
+    ``significance``. Queries follow the rules of ``build_indexes``; one that takes no part, or is not of the index's
+    length, has no rows.
     """
     spark, width, sizes, probes = queries.sparkSession, len(index.rotation), index.list_sizes, index.probes
     centroids, rotation = map(spark.sparkContext.broadcast, (index.centroids, index.rotation))
@@ -347,6 +350,12 @@ def search(
     return result_of(spark, "neighbours", steps)
 
 
+def search_indexes(indexes: Sequence[VectorIndex], queries: DataFrame, **options) -> DataFrame:
+    """``search`` for each query among the vectors of its own length."""
+    nothing = queries.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, distance double").limit(0)
+    return reduce(DataFrame.union, (search(index, queries, **options) for index in indexes), nothing)
+
+
 def measure_recall(index: VectorIndex, queries: DataFrame, k: int = 10, **columns: str) -> float:
     """The share of true neighbours that ``search`` finds, against a scan of every list in full; 1 if there are none."""
     found = search(index, queries, k, **columns)

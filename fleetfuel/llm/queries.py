@@ -12,7 +12,7 @@ from fleetfuel.llm.language_id import identify_languages, train_language_model
 from fleetfuel.llm.licenses import scan_licenses
 from fleetfuel.llm.mixing import Mixture, Smoothed, draw_mixture, fit_mixture
 from fleetfuel.llm.near_duplicates import Similarity, near_duplicate_groups
-from fleetfuel.llm.neighbours import build_index, search
+from fleetfuel.llm.neighbours import build_indexes, search_indexes
 from fleetfuel.llm.sharding import Records, SlotMap, assign_shards, load_slot_map, rebalance, save_slot_map
 from fleetfuel.llm.token_files import Tokenization, checksum_token_files, write_token_files
 from fleetfuel.llm.topics import with_topics
@@ -119,7 +119,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.xxhash64(texts.group).alias("text_hash"),
     )
     measured = materialize(measured, "document-sizes")
-    records = Records(F.col("doc_id"), F.col("size"), F.col("text_hash"))
+    records = Records(F.col("size"), F.col("text_hash"))
     maps = scratch_folder(spark, "slot-maps")
     save_slot_map(spark, rebalance(measured, records, SlotMap.initial(SHARD_COUNT)), maps)
     assigned = assign_shards(measured, records, load_slot_map(spark, maps))
@@ -138,7 +138,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings of every row whose id is divisible by 100, among all rows."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    found = search(build_index(embeddings), embeddings.where("vec_id % 100 = 0"))
+    found = search_indexes(build_indexes(embeddings), embeddings.where("vec_id % 100 = 0"))
     return found.withColumnRenamed("distance", "score")
 
 

@@ -3,7 +3,15 @@ import pyarrow as pa
 import pytest
 
 from fleetfuel.llm import neighbours, queries
-from fleetfuel.llm.neighbours import Tile, abandon_limits, build_index, measure_recall, search, surviving_pairs
+from fleetfuel.llm.neighbours import (
+    Tile,
+    abandon_limits,
+    build_indexes,
+    measure_recall,
+    search,
+    search_indexes,
+    surviving_pairs,
+)
 from tests.builders import values
 from tests.llm.support import data_folder
 
@@ -37,7 +45,7 @@ def test_clustered_vectors_need_few_lists(spark):
     random = np.random.default_rng(1)
     vectors = 6 * random.normal(size=(30, 24))[random.integers(0, 30, 4000)] + random.normal(size=(4000, 24))
     rows = spark.createDataFrame(table(vectors))
-    index = build_index(rows)
+    [index] = build_indexes(rows)
     assert index.list_sizes.sum() == 4000 and index.probes < len(index.centroids) / 4
     assert measure_recall(index, rows.where("vec_id % 50 = 0")) >= 0.95
 
@@ -48,7 +56,7 @@ def test_a_long_list_is_dealt_into_parts_and_loses_no_neighbour(cluster_like, mo
     vectors = np.random.default_rng(3).normal(size=(600, 8)).astype(np.float32).astype(float)
     vectors[::3] = vectors[0]
     rows = cluster_like.createDataFrame(table(vectors))
-    index = build_index(rows, neighbours.IndexOptions(sample_bytes=1000))
+    [index] = build_indexes(rows, neighbours.IndexOptions(sample_bytes=1000))
     assert index.list_sizes.tolist() == [600]
 
     meetings = neighbours._meetings(index, cluster_like.sql("SELECT 0 AS list"))
@@ -85,14 +93,14 @@ def test_the_tests_abandon_far_candidates_early_and_near_ones_rarely():
 
 
 def test_odd_rows(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 2.0, 3.0]]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(0, [1.0, 0.0]), (5, [1.0, 2.0]), (5, [1.0, 2.0]), (5, [9.0, 9.0]), (3, [1.0, -2.0]), (4, [3e38, 0.0])]
-    rows += [(None, [1.0, 0.0]), *enumerate(unusable, 10)]
+    rows += [(None, [1.0, 0.0]), *enumerate(unusable, 10), (20, [1.0, 2.0, 3.0]), (6, [1.0, 2.0, 7.0])]
     vectors = spark.createDataFrame(rows, VECTORS).selectExpr("*", "0 AS id", "0 AS list", "0 AS vector", "0 AS rank")
-    found = search(build_index(vectors), vectors.where("vec_id = 0 OR vec_id >= 10"))
-    assert values(found, *found.columns) == [(0, 1, 3, 2), (0, 2, 5, 2), (0, 3, 4, pytest.approx(3e38))]
+    found = search_indexes(build_indexes(vectors), vectors.where("vec_id = 0 OR vec_id >= 10"))
+    assert values(found, *found.columns) == [(0, 1, 3, 2), (0, 2, 5, 2), (0, 3, 4, pytest.approx(3e38)), (20, 1, 6, 4)]
 
 
 def test_an_empty_index_finds_nothing(spark):
-    index = build_index(spark.createDataFrame([], VECTORS))
-    assert search(index, spark.createDataFrame([(1, [1.0])], VECTORS)).isEmpty()
+    indexes = build_indexes(spark.createDataFrame([], VECTORS))
+    assert search_indexes(indexes, spark.createDataFrame([(1, [1.0])], VECTORS)).isEmpty()
