@@ -7,21 +7,21 @@ given a penalty for every switch of language.
 
 import sys
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetfuel.llm.ragged import bounds_of, flat_bytes, owners, struct_lists
+from fleetfuel.llm.ragged import bounds_of, flat_bytes, owners, ranges, struct_lists
 from fleetfuel.llm.texts import PIECE_BYTES, Annotator, Words, annotate, pieces, text_of, words_by_kind
 
 UNDETERMINED = "und"
-# With this many languages the model, which is broadcast, takes 64 MiB.
-MOST_LANGUAGES = 256
 
 # The Unicode blocks of the major scripts. Letters outside them count as one further script.
 SCRIPT_RANGES = {
@@ -64,16 +64,27 @@ _UNSEEN_SHARE = 0.02
 _MOST_EVIDENCE = 8.0
 _RULED_OUT = -1e4
 _QUOTATION_WEIGHT = 0.25
+_LANGUAGES_COUNTED_AT_ONCE = 64
+_BLOCK_WORDS = 512
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language, the log probabilities of hashed character n-grams and the scripts it is written in."""
+    """For each language, the hashed character n-grams that it has shown, their log probabilities, and its scripts.
+
+    A language takes at most 384 KiB, and a stray label no more than its few texts bring.
+    """
 
     languages: list[str]
-    log_chances: np.ndarray
+    buckets: list[np.ndarray]
+    log_chances: list[np.ndarray]
     writes: np.ndarray
 
+    def all_log_chances(self, language: int) -> np.ndarray:
+        chances = np.full(_BUCKETS, np.log(_UNSEEN_SHARE / _BUCKETS), np.float32)
+        chances[self.buckets[language]] = self.log_chances[language]
+        return chances
+
 
 class _Alphabet:
     """The script and the lower case of every code point. Script 0 is for what belongs to no word."""
@@ -121,76 +132,114 @@ def _grams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield word[shift:][inside], (hashes[inside] >> (32 - _BUCKET_BITS)).astype(np.intp)
 
 
-def _count_features(languages: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's counts of n-grams and of words per script, as the filled cells of a table with a row per language."""
-    alphabet = _Alphabet()
-    counts = np.zeros((len(languages), _BUCKETS + _SCRIPTS))
+def _filled_cells(counts: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Empty the counts into rows. Every label has the cell of script 0, so one without words is known too."""
+    while counts:
+        label, row = counts.popitem()
+        cells = np.append(np.flatnonzero(row), _BUCKETS).astype(np.int32)
+        yield pa.record_batch({"label": pa.repeat(label, len(cells)), "cell": cells, "count": row[cells]})
+
+
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's counts of n-grams and of words per script, as the filled cells of a table with a row per label."""
+    alphabet, counts = _Alphabet(), defaultdict(partial(np.zeros, _BUCKETS + _SCRIPTS))
     for batch in batches:
         for labels, texts in pieces(batch.to_struct_array()):
-            labels = np.array([languages.index(label) for label in labels.to_pylist()])
-            for language in np.unique(labels):
-                words = alphabet.split(texts.filter(labels == language))
+            for label in labels.unique().to_pylist():
+                words = alphabet.split(texts.filter(pc.equal(labels, label)))
                 uses = np.bincount(words.codes, minlength=len(words.vocabulary))
                 for word, bucket in _grams(words.vocabulary):
-                    counts[language, :_BUCKETS] += np.bincount(bucket, uses[word], _BUCKETS)
-                counts[language, _BUCKETS:] += np.bincount(alphabet.describe(words.vocabulary)[0], uses, _SCRIPTS)
-    cells = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": cells.astype(np.int32), "count": counts.ravel()[cells]})
+                    counts[label][:_BUCKETS] += np.bincount(bucket, uses[word], _BUCKETS)
+                counts[label][_BUCKETS:] += np.bincount(alphabet.describe(words.vocabulary)[0], uses, _SCRIPTS)
+                if len(counts) > _LANGUAGES_COUNTED_AT_ONCE:
+                    yield from _filled_cells(counts)
+    yield from _filled_cells(counts)
 
 
 def train_language_model(docs: DataFrame, label_column: str = "lang", text_column: str = "text") -> LanguageModel:
-    """Count the n-grams and scripts of all rows that have a label. Repeated rows count each time.
+    """Count the n-grams and scripts of all rows that have a label, for any number of labels.
 
-    Without such rows the model knows no language. More than ``MOST_LANGUAGES`` labels are refused.
+    Repeated rows count each time. Without labelled rows the model knows no language.
     """
     labelled = docs.select(F.col(label_column).cast("string").alias("label"), text_of(text_column).alias("text"))
-    labelled = labelled.where("label IS NOT NULL")
-    languages = sorted(row.label for row in labelled.select("label").distinct().take(MOST_LANGUAGES + 1))
-    if len(languages) > MOST_LANGUAGES:
-        raise ValueError(f"{label_column} names more than {MOST_LANGUAGES} languages")
-    cells = labelled.mapInArrow(partial(_count_features, languages), "cell int, count double")
-    cells = cells.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros((len(languages), _BUCKETS + _SCRIPTS))
-    counts.flat[cells["cell"].to_numpy()] = cells["count"].to_numpy()
-    grams, scripts = (part / part.sum(1, keepdims=True).clip(1) for part in np.hsplit(counts, [_BUCKETS]))
-    chances = (1 - _UNSEEN_SHARE) * grams + _UNSEEN_SHARE / _BUCKETS
-    return LanguageModel(languages, np.log(chances).astype(np.float32), scripts >= _LEAST_SCRIPT_SHARE)
+    counted = (
+        labelled.where("label IS NOT NULL")
+        .mapInArrow(_count_features, "label string, cell int, count double")
+        .groupBy("label", "cell")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("label")
+        .agg(F.expr("collect_list(struct(cell, count)) AS cells"))
+        .toArrow()
+        .sort_by("label")
+    )
+    buckets, log_chances, writes = [], [], np.zeros((len(counted), _SCRIPTS), bool)
+    for language, row in enumerate(counted["cells"]):
+        cells, counts = (field.to_numpy() for field in row.values.flatten())
+        grams, scripts = counts[cells < _BUCKETS], counts[cells >= _BUCKETS]
+        chances = (1 - _UNSEEN_SHARE) * grams / max(grams.sum(), 1) + _UNSEEN_SHARE / _BUCKETS
+        buckets.append(cells[cells < _BUCKETS].astype(np.uint16))
+        log_chances.append(np.log(chances).astype(np.float32))
+        writes[language, cells[cells >= _BUCKETS] - _BUCKETS] = scripts / max(scripts.sum(), 1) >= _LEAST_SCRIPT_SHARE
+    return LanguageModel(counted["label"].to_pylist(), buckets, log_chances, writes)
 
 
 def _word_scores(model: LanguageModel, vocabulary: pa.Array, scripts: np.ndarray) -> np.ndarray:
     """For each word and language, how far it trails the word's best candidate, in natural logarithms."""
     candidates = model.writes.T[scripts]
     scores = np.zeros(candidates.shape, np.float32)
-    for word, bucket in _grams(vocabulary):
-        for language in np.flatnonzero(candidates.any(0)):
-            scores[:, language] += np.bincount(word, model.log_chances[language, bucket], len(scores))
+    word, bucket = map(np.concatenate, zip(*_grams(vocabulary)))
+    for language in np.flatnonzero(candidates.any(0)):
+        scores[:, language] = np.bincount(word, model.all_log_chances(language)[bucket], len(scores))
     best = scores.max(1, keepdims=True, where=candidates, initial=-np.inf)
     # N-grams of all lengths cover the same letters, so together they count once.
     scores = np.where(candidates, ((scores - best) / _LONGEST_GRAM).clip(-_MOST_EVIDENCE), _RULED_OUT)
     return scores * candidates.any(1, keepdims=True)
 
 
+def _side_by_side(blocks: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """The blocks, longest first, and for each step how many of them still have a word."""
+    blocks = blocks[np.argsort(-lengths[blocks])]
+    return blocks, np.searchsorted(-lengths[blocks], -np.arange(lengths[blocks[0]])).tolist()
+
+
 def best_labels(scores: np.ndarray, codes: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
     """The Viterbi path of each text: the labels of greatest total ``scores[code, label]`` less a penalty per switch.
 
-    All texts advance together, one word per step.
+    Texts are cut into blocks, which all advance together, one word per step. A block starts from a guess of what its
+    neighbour will hand over, and is run again until that was right. The penalty soon wipes out a wrong guess, so twice
+    is usually enough, and the result is exactly that of one pass over the whole text.
     """
-    lengths = np.diff(bounds)
-    longest_first = np.argsort(-lengths)
-    firsts = bounds[longest_first]
-    running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0))).tolist()
-    labels = np.empty(len(codes), np.intp)
-    worth_keeping = np.empty((len(codes), scores.shape[1]), bool)
-    trailing = np.zeros((len(lengths), scores.shape[1]), scores.dtype)
-    for step, count in enumerate(running):
-        at = firsts[:count] + step
-        trailing = np.maximum(trailing[:count], -penalty) + scores.take(codes[at], axis=0)
-        trailing -= trailing.max(1, keepdims=True)
-        labels[at], worth_keeping[at] = trailing.argmax(1), trailing >= -penalty
-    for step in range(len(running) - 1, 0, -1):
-        before = firsts[: running[step]] + (step - 1)
-        following = labels[before + 1]
-        labels[before] = np.where(worth_keeping[before, following], following, labels[before])
+    block_counts = -(-np.diff(bounds) // _BLOCK_WORDS)
+    text = owners(bounds_of(block_counts))
+    firsts = bounds[text] + _BLOCK_WORDS * ranges(np.zeros_like(block_counts), block_counts)
+    lengths = np.minimum(bounds[text + 1] - firsts, _BLOCK_WORDS)
+    lasts, continuing = firsts + lengths - 1, np.flatnonzero(firsts > bounds[text])
+
+    leading, worth_keeping = np.empty(len(codes), np.intp), np.empty((len(codes), scores.shape[1]), bool)
+    entering, leaving = np.zeros((2, len(text), scores.shape[1]), scores.dtype)
+    pending = np.arange(len(text))
+    while len(pending):
+        pending, running = _side_by_side(pending, lengths)
+        carried, starts = entering[pending], firsts[pending]
+        for step, count in enumerate(running):
+            at = starts[:count] + step
+            trailing = carried[:count] + scores.take(codes[at], axis=0)
+            trailing -= trailing.max(1, keepdims=True)
+            leading[at], worth_keeping[at] = trailing.argmax(1), trailing >= -penalty
+            np.maximum(trailing, -penalty, out=carried[:count])
+        leaving[pending] = carried
+        pending = continuing[(entering[continuing] != leaving[continuing - 1]).any(1)]
+        entering[pending] = leaving[pending - 1]
+
+    labels, following, pending = np.empty_like(leading), leading[lasts], np.arange(len(text))
+    while len(pending):
+        pending, running = _side_by_side(pending, lengths)
+        label, ends = following[pending], lasts[pending]
+        for step, count in enumerate(running):
+            at, label = ends[:count] - step, label[:count]
+            labels[at] = label = np.where(worth_keeping[at, label], label, leading[at])
+        pending = continuing[following[continuing - 1] != labels[firsts[continuing]]] - 1
+        following[pending] = labels[firsts[pending + 1]]
     return labels
 
 
@@ -248,10 +297,11 @@ def identify_languages(
 
     A null or letterless text is ``und`` with score 0 and no spans. Words of a script that no language is written in
     go with their neighbours and lower the score; a text of only such words gets the first language and score 0. A
-    model without languages calls everything ``und``. Each row is judged alone and whole, repeated or not.
+    model without languages calls everything ``und``. Each row is judged alone and whole, repeated or not, and no rows
+    give no rows.
     """
     if not model.languages:
-        model = LanguageModel([UNDETERMINED], np.zeros((1, _BUCKETS), np.float32), np.zeros((1, _SCRIPTS), bool))
+        model = LanguageModel([UNDETERMINED], [], [], np.zeros((1, _SCRIPTS), bool))
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def start() -> Annotator:
