@@ -1,8 +1,8 @@
 """Finding passages of benchmark items in training documents.
 
 Each task cuts its documents into shards, builds an FM-index over the words of a shard and searches it for every
-window of the benchmark. The corpus is never shuffled. The benchmark is broadcast in blocks of bounded size, with
-one pass over the corpus per block.
+window of the benchmark. The corpus is read once and never shuffled. The benchmark is broadcast in blocks of bounded
+size, at four bytes a word, and all of them are searched in each index.
 """
 
 from collections.abc import Iterator
@@ -12,38 +12,41 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetfuel.llm.fm_index import FmIndex
-from fleetfuel.llm.ragged import ranges, struct_lists
-from fleetfuel.llm.texts import NOT_ALPHANUMERIC, PIECE_BYTES, Annotator, Words, annotate, split_words, text_of
-from fleetfuel.scratch import materialize
+from fleetfuel.llm.ragged import bounds_of, owners, ranges, struct_lists
+from fleetfuel.llm.texts import NOT_ALPHANUMERIC, PIECE_BYTES, Words, annotate, split_words, text_of
 
 _SPANS = "array<struct<first_word: long, end_word: long, first_byte: long, end_byte: long>>"
 _FINDINGS = f"n_words long, n_hit long, item_ids array<string>, spans {_SPANS}"
 
 
 @dataclass(frozen=True)
-class _Windows:
-    """The test phrases of some items. Each is ``codes[end - length:end]`` and belongs to ``item_ids[item]``."""
+class _Items:
+    """A block of the benchmark. Item ``i`` has the id ``ids[i]`` and the words ``codes[bounds[i]:bounds[i + 1]]``."""
 
     vocabulary: pa.Array
     codes: np.ndarray
-    ends: np.ndarray
-    lengths: np.ndarray
-    items: np.ndarray
-    item_ids: list[str | None]
+    bounds: np.ndarray
+    ids: list[str | None]
 
+    @classmethod
+    def of(cls, items: list[tuple[str | None, str]]) -> "_Items":
+        words = split_words(pa.array([text for _, text in items], pa.large_string()), NOT_ALPHANUMERIC)
+        return cls(words.vocabulary, words.codes, words.bounds, [item_id for item_id, _ in items])
 
-def _windows(items: list[tuple[str | None, str]], width: int) -> _Windows:
-    words = split_words(pa.array([text for _, text in items], pa.large_string()), NOT_ALPHANUMERIC)
-    sizes = np.diff(words.bounds)
-    lengths = np.minimum(sizes, width)
-    counts = np.where(sizes > 0, sizes - lengths + 1, 0)
-    item = np.repeat(np.arange(len(items), dtype=np.int32), counts)
-    ends = ranges(words.bounds[:-1] + lengths, counts).astype(np.int32)
-    return _Windows(words.vocabulary, words.codes, ends, lengths[item].astype(np.int32), item, [i for i, _ in items])
+    def windows(self, width: int, is_missing: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The item, the end and the length of each test phrase of which no word is missing."""
+        sizes = np.diff(self.bounds)
+        lengths = np.minimum(sizes, width)
+        counts = np.where(sizes > 0, sizes - lengths + 1, 0)
+        item, ends = owners(bounds_of(counts)), ranges(self.bounds[:-1] + lengths, counts)
+        missing_before = bounds_of(is_missing)
+        is_whole = missing_before[ends] == missing_before[ends - lengths[item]]
+        return item[is_whole], ends[is_whole], lengths[item[is_whole]]
 
 
 def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, str]]]:
@@ -59,19 +62,20 @@ def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | Non
     yield block
 
 
-def _occurrences(words: Words, windows: _Windows) -> tuple[np.ndarray, np.ndarray, list[set[str]]]:
+def _occurrences(
+    words: Words, index: FmIndex, items: _Items, width: int
+) -> tuple[np.ndarray, np.ndarray, list[set[str]]]:
     """The first and end word of each occurrence of a window in the shard, and the items found in each text."""
     count = len(words.bounds) - 1
-    # Each text ends with a symbol of its own, which no phrase can cross.
-    index = FmIndex(np.insert(words.codes + count, words.bounds[1:], np.arange(count)))
-    symbols = pc.add(pc.index_in(windows.vocabulary, words.vocabulary), count).fill_null(-1).to_numpy()
-    first_rows, row_counts = index.search(symbols[windows.codes], windows.ends, windows.lengths)
+    symbols = pc.add(pc.index_in(items.vocabulary, words.vocabulary), count).fill_null(-1).to_numpy()[items.codes]
+    item, ends, lengths = items.windows(width, symbols < 0)
+    first_rows, row_counts = index.search(symbols, ends, lengths)
 
     # Items that share a phrase find the same rows, which are located once.
     phrases: dict[tuple[int, int, int], set[str | None]] = {}
     for window in np.flatnonzero(row_counts):
-        phrase = first_rows[window], row_counts[window], windows.lengths[window]
-        phrases.setdefault(phrase, set()).add(windows.item_ids[windows.items[window]])
+        phrase = first_rows[window], row_counts[window], lengths[window]
+        phrases.setdefault(phrase, set()).add(items.ids[item[window]])
     first_rows, row_counts, lengths = np.array(list(phrases), np.int64).reshape(-1, 3).T
     positions = index.locate(ranges(first_rows, row_counts))
     phrase = np.repeat(np.arange(len(phrases)), row_counts)
@@ -93,20 +97,17 @@ def _merged(words: Words, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndar
     return text[opens], firsts[opens], ends[np.roll(opens, -1)]
 
 
-def _search_shard(windows: _Windows, texts: pa.Array, known_items: pa.Array, known_spans: pa.Array) -> dict:
-    """Add what one block of the benchmark finds in the texts to what earlier blocks found."""
+def _search_shard(blocks: list[Broadcast], width: int, texts: pa.Array) -> dict:
+    """Index the texts once, and let every block of the benchmark pass the index."""
     words = split_words(texts, NOT_ALPHANUMERIC)
-    firsts, ends, items = _occurrences(words, windows)
-    known, base = known_spans.flatten(), np.repeat(words.bounds[:-1], known_spans.value_lengths())
-    text, firsts, ends = _merged(
-        words,
-        np.concatenate([firsts, base + known.field("first_word").to_numpy()]),
-        np.concatenate([ends, base + known.field("end_word").to_numpy()]),
-    )
+    # Each text ends with a symbol of its own, which no phrase can cross.
+    index = FmIndex(np.insert(words.codes + len(texts), words.bounds[1:], np.arange(len(texts))))
+    firsts, ends, items = zip(*(_occurrences(words, index, _Items(**block.value), width) for block in blocks))
+    text, firsts, ends = _merged(words, np.concatenate(firsts), np.concatenate(ends))
     return {
         "n_words": np.diff(words.bounds),
         "n_hit": np.bincount(text, ends - firsts, len(texts)).astype(np.int64),
-        "item_ids": [sorted(new.union(old)) for new, old in zip(items, known_items.to_pylist())],
+        "item_ids": [sorted(set().union(*found)) for found in zip(*items)],
         "spans": struct_lists(
             text,
             len(texts),
@@ -118,15 +119,6 @@ def _search_shard(windows: _Windows, texts: pa.Array, known_items: pa.Array, kno
     }
 
 
-def _search(docs: DataFrame, text: Column, known: list[Column], windows: _Windows, shard_bytes: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(vars(windows))
-
-    def start() -> Annotator:
-        return partial(_search_shard, _Windows(**shared.value))
-
-    return annotate(docs, [text, *known], _FINDINGS, start, shard_bytes)
-
-
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -148,14 +140,16 @@ def find_contamination(
     - ``contaminated``: whether some words are hit, and at least ``least_percent`` of them.
 
     Each row is judged alone and whole, so repeated rows stay repeated. A null text has no words, in a document as in
-    an item. An item without id marks words but is not listed. An empty benchmark marks nothing.
+    an item. An item without id marks words but is not listed. An empty benchmark marks nothing, and no documents
+    give no rows.
     """
     items = benchmark.select(F.col("item_id").cast("string"), text_of("text"))
-    known = [F.array().cast("array<string>"), F.array().cast(_SPANS)]
-    for number, block in enumerate(_blocks(items, block_bytes)):
-        if number:
-            docs, known = materialize(docs, "searched"), [F.col("item_ids"), F.col("spans")]
-        docs = _search(docs, text_of(text_column), known, _windows(block, window_words), shard_bytes)
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    blocks = [broadcast(vars(_Items.of(block))) for block in _blocks(items, block_bytes)]
+    # Every shard meets the whole benchmark, so a large benchmark is worth fewer and larger shards.
+    shard_bytes = max(shard_bytes, block_bytes) if len(blocks) > 1 else shard_bytes
+    search = partial(_search_shard, blocks, window_words)
+    docs = annotate(docs, [text_of(text_column)], _FINDINGS, lambda: search, shard_bytes)
     return docs.withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {least_percent} * n_words"))
 
 

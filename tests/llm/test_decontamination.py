@@ -62,3 +62,12 @@ def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), spark.createDataFrame([(1, "a")], ITEMS)).isEmpty()
     found = find_contamination(documents(spark, [(1, "a b")]), spark.createDataFrame([], ITEMS))
     assert values(found, "n_words", "n_hit", "contaminated") == [(2, 0, False)]
+
+
+def test_a_benchmark_of_several_blocks_takes_one_pass(spark, capsys):
+    items = spark.createDataFrame([(number, f"item {number}") for number in range(3)], ITEMS)
+    found = find_contamination(documents(spark, [(1, "item 0, item 2")]), items, block_bytes=8)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "parquet" not in plan
+    assert values(found, "n_hit", "item_ids") == [(4, ["0", "2"])]
