@@ -2,6 +2,7 @@
 
 Every paragraph earns points for its length and commas and passes them up to its ancestors. An ancestor's points are
 discounted by the share of its text that is links. The best container is kept, with those siblings that continue it.
+What an element is named, and that it is marked as an article, only weighs the points.
 """
 
 import re
@@ -36,12 +37,15 @@ _FURNITURE_TAGS = frozenset("nav aside footer menu dialog".split())
 _FURNITURE_ROLES = frozenset(
     "navigation banner complementary contentinfo search form menu menubar dialog alert alertdialog".split()
 )
-# Words in a class or id that tell page furniture, and words that tell an article.
-_FURNITURE_WORDS = frozenset(
+# Words in a class or id that tell readers' comments, other page furniture, rows of links or buttons, and an article.
+_COMMENT_WORDS = frozenset("comment comments reply replies disqus".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
     """ad ads adsense advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent
-    gdpr notice popup modal paywall newsletter subscribe signup login comment comments reply replies disqus sidebar
-    widget related recommended share sharing social menu nav navbar navigation breadcrumb breadcrumbs pagination pager
-    header masthead footer""".split()
+    gdpr notice popup modal newsletter subscribe signup login sidebar widget header masthead footer""".split()
+)
+_LINK_ROW_WORDS = frozenset(
+    """related recommended share sharing social menu nav navbar navigation breadcrumb breadcrumbs pagination pager
+    paywall""".split()
 )
 _ARTICLE_WORDS = frozenset("article content main post entry story body text".split())
 # Names such as "has-sidebar" and "tag-social", which describe the page around an element or file it.
@@ -66,6 +70,15 @@ _SHORT_PARAGRAPH = 25
 # The share of a paragraph's points that each container gets, from the nearest up.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _SIBLING_SHARE = 0.2
+_MOST_COMMAS = 10
+# The points from which a block reads like prose, and the link density from which it does not.
+_PROSE_POINTS = 3
+_LINK_ROW_DENSITY = 0.25
+# The share of their points that paragraphs keep inside what is named like furniture, and inside what may be a wrapper.
+_FURNITURE_TRUST = 0.02
+_WRAPPER_TRUST = 0.2
+# Doubted paragraphs are the article only if they keep this many points.
+_LEAST_DOUBTED_POINTS = 0.15
 
 
 @dataclass(slots=True, eq=False)
@@ -73,17 +86,20 @@ class _Element:
     tag: str
     parent: "_Element | None"
     is_furniture: bool = False
-    # Looks like furniture, but may turn out to wrap the whole page.
-    is_suspect: bool = False
+    words: frozenset[str] = frozenset()
     bonus: float = 1.0
+    trust: float = 1.0
+    # The nearest elements of each kind, which may be this one. A doubted element has less trust than its parent.
     block: "_Element | None" = None
     container: "_Element | None" = None
     article: "_Element | None" = None
+    doubted: "_Element | None" = None
     holds_headline: bool = False
     is_kept: bool = False
-    chars: int = 0
-    link_chars: int = 0
+    chars: float = 0
+    link_chars: float = 0
     links: int = 0
+    prose: float = 0.0
     points: float = 0.0
 
     @property
@@ -101,6 +117,13 @@ class _Paragraph:
     link_chars: int
     block: _Element
 
+    @property
+    def points(self) -> float:
+        length = len(self.text)
+        commas = min(sum(map(self.text.count, ",，、،")), _MOST_COMMAS)
+        earned = length / _SHORT_PARAGRAPH if length < _SHORT_PARAGRAPH else 1 + commas + min(length / 100, 3)
+        return earned * self.block.trust
+
 
 def _element(tag: str, attributes: dict[str, str], parent: _Element) -> _Element:
     """A new element, with what its tag and attributes tell and its nearest block, container and article."""
@@ -113,7 +136,8 @@ def _element(tag: str, attributes: dict[str, str], parent: _Element) -> _Element
         element.is_furniture |= is_hidden or role in _FURNITURE_ROLES
     if parent.article or not words.isdisjoint(_ARTICLE_WORDS - {"main"}):
         words.discard("header")
-    element.is_suspect = tag == "form" or (tag not in _HEADINGS and not words.isdisjoint(_FURNITURE_WORDS))
+    if tag not in _HEADINGS:
+        element.words = frozenset(words)
     is_article = tag in ("article", "main") or role in ("article", "main")
     element.bonus = 4 if is_article else 1 if words.isdisjoint(_ARTICLE_WORDS) else 1.5
     element.holds_headline = tag in ("h1", "main")
@@ -133,7 +157,8 @@ class _PageReader:
         self.paragraphs: list[_Paragraph] = []
         self._current = root
         self._open_tags = Counter()
-        self._muting = 0
+        self._muting = self._open_labels = 0
+        self._has_running_text = False
         self._text: list[str] = []
         self._link_chars = 0
 
@@ -171,6 +196,7 @@ class _PageReader:
             self.elements.append(self._current)
             self._open_tags[tag] += 1
             self._muting += self._mutes(self._current)
+            self._open_labels += self._is_label(self._current)
 
     def _end(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -182,6 +208,7 @@ class _PageReader:
             self._current = closed.parent
             self._open_tags[closed.tag] -= 1
             self._muting -= self._mutes(closed)
+            self._open_labels -= self._is_label(closed)
             if closed.tag == tag:
                 break
 
@@ -189,79 +216,83 @@ class _PageReader:
         if written and not self._muting:
             text = unescape(_BEYOND_UNICODE.sub("\N{REPLACEMENT CHARACTER}", written))
             self._text.append(text)
+            self._has_running_text |= not (self._open_labels or text.isspace())
             if self._open_tags["a"]:
                 self._link_chars += len(text.strip())
 
     def _end_paragraph(self) -> None:
-        if text := " ".join("".join(self._text).split()):
+        if self._has_running_text and (text := " ".join("".join(self._text).split())):
             self.paragraphs.append(_Paragraph(text, self._link_chars, self._current.block))
-        self._text, self._link_chars = [], 0
+        self._text, self._link_chars, self._has_running_text = [], 0, False
 
     @staticmethod
     def _mutes(element: _Element) -> bool:
-        """Inline furniture has no paragraph of its own to drop later, so its text is skipped at once."""
-        return (element.is_furniture or element.is_suspect) and element.block is not element
+        """What is inline and never shown has no paragraph of its own to drop later, so it is skipped at once."""
+        return element.is_furniture and element.block is not element
+
+    @staticmethod
+    def _is_label(element: _Element) -> bool:
+        """Inline text that is named like furniture stays in running text and in code, but makes no paragraph alone."""
+        is_inline = element.block is not element and element.block.tag != "pre"
+        return is_inline and not element.words.isdisjoint(_FURNITURE_WORDS)
 
 
 def _measure(elements: list[_Element], paragraphs: list[_Paragraph]) -> None:
-    """Set the length of every element's text, and of its links' text, from the given paragraphs."""
+    """Set the length of every element's text and of its links, and all its points, as far as they are trusted."""
     for element in elements:
-        element.chars = element.link_chars = 0
+        element.chars = element.link_chars = element.prose = 0
     for paragraph in paragraphs:
-        paragraph.block.chars += len(paragraph.text)
-        paragraph.block.link_chars += paragraph.link_chars
+        paragraph.block.chars += len(paragraph.text) * paragraph.block.trust
+        paragraph.block.link_chars += paragraph.link_chars * paragraph.block.trust
+        paragraph.block.prose += paragraph.points
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
+        element.parent.prose += element.prose
 
 
-def _without(
-    is_furniture: Callable[[_Element], bool], elements: list[_Element], paragraphs: list[_Paragraph]
-) -> list[_Paragraph]:
-    _measure(elements, paragraphs)
-    for element in elements[1:]:
-        element.is_furniture |= element.parent.is_furniture or is_furniture(element)
-    return [paragraph for paragraph in paragraphs if not paragraph.block.is_furniture]
+def _own_trust(element: _Element) -> float:
+    """How far a block's name lowers the points within it. A name alone removes nothing."""
+    if not element.words.isdisjoint(_FURNITURE_WORDS):
+        is_named_as_article = element.words.isdisjoint(_COMMENT_WORDS) and not element.words.isdisjoint(_ARTICLE_WORDS)
+        return _WRAPPER_TRUST if element.holds_headline or is_named_as_article else _FURNITURE_TRUST
+    if element.tag == "form":
+        return _WRAPPER_TRUST
+    if element.words.isdisjoint(_LINK_ROW_WORDS):
+        return 1
+    is_text = element.prose >= _PROSE_POINTS or element.bonus > 1 or element.tag in ("td", "th", "tr")
+    return 1 if is_text and element.link_density < _LINK_ROW_DENSITY else _FURNITURE_TRUST
 
 
 def _without_furniture(elements: list[_Element], paragraphs: list[_Paragraph]) -> list[_Paragraph]:
-    """A suspect element stays only if it holds the headline and most of the text that is no plain furniture."""
+    """Drop what tags, roles and bare lists of links show to be furniture, and set how far the rest is trusted."""
+    _measure(elements, paragraphs)
     for element in reversed(elements[1:]):
         element.parent.links += element.links
         element.parent.holds_headline |= element.holds_headline
-
-    def is_plain(element: _Element) -> bool:
+    for element in elements[1:]:
         is_menu = element.links >= 3 and element.tag in ("ul", "ol") and element.link_density > 0.9
-        return is_menu or (element.is_suspect and not element.holds_headline)
-
-    def is_masthead(element: _Element) -> bool:
-        return element.is_suspect and (element.tag == "header" or 2 * element.chars <= elements[0].chars)
-
-    return _without(is_masthead, elements, _without(is_plain, elements, paragraphs))
+        element.is_furniture |= element.parent.is_furniture or is_menu
+        own_trust = _own_trust(element) if element.block is element else 1
+        element.trust = element.parent.trust * own_trust
+        element.doubted = element if own_trust < 1 else element.parent.doubted
+    return [paragraph for paragraph in paragraphs if not paragraph.block.is_furniture]
 
 
 def _pass_points_up(paragraphs: list[_Paragraph]) -> None:
+    """The nearest containers get their shares, and an ``<article>`` all of the points, however far up it is."""
     for paragraph in paragraphs:
-        length = len(paragraph.text)
-        commas = sum(map(paragraph.text.count, ",，、،"))
-        points = length / _SHORT_PARAGRAPH if length < _SHORT_PARAGRAPH else 1 + commas + min(length / 100, 3)
-        container = paragraph.block.container
+        shares, container, article = {}, paragraph.block.container, paragraph.block.article
         for share in _SHARES:
-            container.points += share * points
+            shares[container] = share
             if not container.parent:
                 break
             container = container.parent.container
-
-
-def _best_container(elements: list[_Element]) -> _Element:
-    """The element of highest score, within the page's own article if it marks one; of equals, the first."""
-    marked = [element for element in elements if element.article and element.score]
-    best = max(marked or elements, key=lambda element: element.score)
-    if best.article and best.article.tag == "article":
-        return best.article
-    while best.parent and best.parent.chars == best.chars and best is not best.article:
-        best = best.parent
-    return best
+        if article and article.tag == "article":
+            shares[article] = 1
+        points = paragraph.points
+        for ancestor, share in shares.items():
+            ancestor.points += share * points
 
 
 def _continues(sibling: _Element, best: _Element, best_score: float) -> bool:
@@ -272,6 +303,33 @@ def _continues(sibling: _Element, best: _Element, best_score: float) -> bool:
     return sibling.score >= _SIBLING_SHARE * best_score and sibling.link_density < 0.5
 
 
+def _best_with_siblings(elements: list[_Element], paragraphs: list[_Paragraph]) -> list[_Paragraph]:
+    """The paragraphs of the element of highest score, and of the siblings that continue it."""
+    best = max(elements, key=lambda element: element.score)
+    if not (best_score := best.score):
+        return []
+    while best.parent and best.parent.chars == best.chars and best is not best.article:
+        best = best.parent
+    best.is_kept = True
+    for element in elements[1:]:
+        is_sibling = element.parent is best.parent
+        element.is_kept |= element.parent.is_kept or (is_sibling and _continues(element, best, best_score))
+    return [paragraph for paragraph in paragraphs if paragraph.block.is_kept]
+
+
+def _without_doubted(paragraphs: list[_Paragraph]) -> list[_Paragraph]:
+    """A doubted element stays only if it wraps the paragraphs that have won most points in spite of the doubt."""
+    won = Counter({None: 0})
+    for paragraph in paragraphs:
+        won[paragraph.block.doubted] += paragraph.points
+    [(wrapper, points)] = won.most_common(1)
+    cleared = {None}
+    while wrapper and points >= _LEAST_DOUBTED_POINTS:
+        cleared.add(wrapper)
+        wrapper = wrapper.parent.doubted
+    return [paragraph for paragraph in paragraphs if paragraph.block.doubted in cleared]
+
+
 def main_text(html: str) -> str:
     """The paragraphs of one page's article, in order, one per line."""
     reader = _PageReader()
@@ -279,15 +337,7 @@ def main_text(html: str) -> str:
     elements, paragraphs = reader.elements, _without_furniture(reader.elements, reader.paragraphs)
     _measure(elements, paragraphs)
     _pass_points_up(paragraphs)
-    best_score = max(element.score for element in elements)
-    if not best_score:
-        return ""
-    best = _best_container(elements)
-    best.is_kept = True
-    for element in elements[1:]:
-        is_sibling = element.parent is best.parent
-        element.is_kept |= element.parent.is_kept or (is_sibling and _continues(element, best, best_score))
-    return "\n".join(paragraph.text for paragraph in paragraphs if paragraph.block.is_kept)
+    return "\n".join(paragraph.text for paragraph in _without_doubted(_best_with_siblings(elements, paragraphs)))
 
 
 def _extract(pages: pa.Array) -> dict:
@@ -302,6 +352,7 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     space. Blocks, and the lines that ``<br>`` ends, are joined by a line feed.
 
     A null or empty page, or one of only furniture and links, gives ``''``. Pages of any length or depth are read
-    whole, however broken their markup. Each row is judged alone, repeated or not.
+    whole, however broken their markup. Of containers with equal scores the first wins. Each row is judged alone,
+    repeated or not, and no rows give no rows.
     """
     return annotate(pages, [text_of(html_column)], "text string", lambda: _extract)

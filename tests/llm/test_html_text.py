@@ -2,7 +2,7 @@ import html
 import re
 
 import pytest
-from hypothesis import given
+from hypothesis import assume, given
 from hypothesis import strategies as st
 
 from fleetfuel.llm import queries
@@ -15,6 +15,7 @@ FIRST = "The ferry left at dawn, crossed the strait, and reached the island befo
 SECOND = "Nobody on board, not even the cook, had seen such calm water."
 CHATTER = "Well, I disagree, strongly, with all of this, and, frankly, so should you. " * 5
 STORY = f"<h1>Calm water</h1><p>{FIRST}</p><p>{SECOND}</p>"
+UNMARKED = STORY.replace("h1", "h2")
 LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}, that you may like</a>' for n in range(9))
 
 
@@ -32,6 +33,12 @@ LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}, that you may lik
         f"<div>{CHATTER}</div><article>{STORY}<ul>{LINKS}</ul><p hidden>x<p style='display: none'>y</article>",
         f"<table><tr><td><ul>{LINKS}</ul><td>Calm water<br>{FIRST}<br><br>{SECOND}</table>",
         f"<title>x</title><script>write('</p>')</script><style>p {{}}</style></div><!-- <p>no -->{STORY}<!-- open",
+        f"<div class=content-sidebar-wrap><div>{UNMARKED}</div><div class=sidebar>{CHATTER}</div></div>",
+        f"<main><div class=content-sidebar-wrap>{UNMARKED}<p class=ad>Buy this.</p></div></main>",
+        f"<article class='post social-policy'>{UNMARKED}<div class=share><a href=/>Share</a> this</div></article>",
+        f"<div class='article-body paywall'>{UNMARKED}<span class=ad>Advertisement</span></div>",
+        f"<form><div>{UNMARKED}</div></form>",
+        f"<div>{UNMARKED}</div><div id=comments>{f'<div class=comment-body>{CHATTER}</div>' * 50}</div>",
     ],
 )
 def test_the_article_is_found_in_many_layouts(page):
@@ -40,7 +47,35 @@ def test_the_article_is_found_in_many_layouts(page):
 
 def test_references_white_space_and_inline_markup():
     page = "<p> A&amp;B &#x1F600;&nbsp;\n&lt;i&gt; un<b>broken</b> <a href=x>link<p>next<span class=ad>!</span></p>"
-    assert main_text(page) == "A&B 😀 <i> unbroken link\nnext"
+    assert main_text(page) == "A&B 😀 <i> unbroken link\nnext!"
+
+
+@pytest.mark.parametrize(
+    "paragraph",
+    [
+        '<p>It closed at <span class="share-price">41.20</span> on Monday.</p>',
+        '<p>See the <a class="related-link">earlier report</a> for details.</p>',
+        '<pre><code><span class="hljs-comment"># a remark in code</span></code></pre>',
+        f'<section id="related-work"><p>{FIRST}</p></section>',
+        '<table><tr><td class="share-price">41.20</td></tr></table>',
+    ],
+)
+def test_a_name_removes_no_text_of_the_article(paragraph):
+    assert main_text(f"<div>{STORY}{paragraph}</div>").split("\n")[3:] == [re.sub("<.*?>", "", paragraph)]
+
+
+@given(st.lists(st.lists(st.tuples(st.integers(25, 400), st.integers(0, 9), st.booleans()), min_size=1), min_size=2))
+def test_the_container_with_most_points_outside_links_wins(containers):
+    page, scores, texts = "", [], []
+    for container in containers:
+        written = [("," * commas).ljust(length, "x") for length, commas, _ in container]
+        tags = ["<p><a>" if is_link else "<p>" for _, _, is_link in container]
+        page += "<section>" * 5 + f"<div>.</div><div>{''.join(map(str.__add__, tags, written))}" + "</section>" * 5
+        linked = sum(length for length, _, is_link in container if is_link) / sum(map(len, written))
+        scores.append((1 - linked) * sum(1 + commas + min(length / 100, 3) for length, commas, _ in container))
+        texts.append("\n".join(written))
+    assume(max(scores) > 0.5)
+    assert main_text(page) in [text for text, score in zip(texts, scores) if score > max(scores) - 1e-9]
 
 
 def test_of_equal_articles_in_different_places_the_first_is_taken():
