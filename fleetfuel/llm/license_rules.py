@@ -23,7 +23,7 @@ DENIAL, TAG, WORDING, VERSIONED, NAMED, PHRASE, HINT = 100, 99, 95, 90, 75, 50,
 
 _LICENSE = "licen[cs]e"
 _UNDER = "(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the terms of )?(?:the |an? )?"
-_SPDX = "spdx license identifier"
+SPDX_TAG = "spdx license identifier"
 _BSD = "redistribution and use in source and binary forms"
 _CLAUSES = "(?: [^ ]+){1,110}?"
 _PUBLISHED = "(?: as published by the free software foundation)?(?: either)?"
@@ -31,9 +31,9 @@ _OR_LATER = f"(?: of the {_LICENSE})? or (?:at your option )?(?:any )?(?:later|n
 
 
 def _digits(number: str) -> str:
-    """A version number, whose final zero may be left out."""
+    """A version number, whose final zero may be left out unless another digit stands in its place."""
     digits = number.replace(".", " ")
-    return f"{digits[:-2]}(?: 0)?" if number.endswith(".0") else digits
+    return f"{digits[:-2]}(?: 0|(?! [1-9] ))" if number.endswith(".0") else digits
 
 
 def _version(number: str) -> str:
@@ -306,7 +306,7 @@ _HINTS = [
     ("free-software", "redistribute", "is free software you can redistribute it"),
     ("see-license-file", "license licence copying", f"(?:see|in) (?:the )?(?:{_LICENSE}|copying) (?:file|txt|md)"),
     ("unknown-license", "under", f"{_UNDER}(?:[^ ]+ ){{1,5}}?{_LICENSE}"),
-    ("unknown-license", "spdx", f"{_SPDX} [^ ]+"),
+    ("unknown-license", "spdx", f"{SPDX_TAG} [^ ]+"),
     ("used-by-permission", "permission", "(?:reprinted|reproduced|used) (?:by|with) (?:kind )?permission"),
 ]
 
@@ -316,7 +316,7 @@ def _words(label: str) -> str:
 
 
 def _tag(label: str) -> Rule:
-    return Rule(TAG, label, "spdx", f"{_SPDX} {_words(label)}")
+    return Rule(TAG, label, "spdx", f"{SPDX_TAG} {_words(label)}")
 
 
 def _family_rules() -> Iterator[Rule]:

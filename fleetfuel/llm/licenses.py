@@ -16,10 +16,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from fleetfuel.llm.license_rules import RULES, Rule
+from fleetfuel.llm.license_rules import RULES, SPDX_TAG, TAG, Rule
+from fleetfuel.llm.ragged import flat_bytes
 from fleetfuel.llm.texts import NOT_ALPHANUMERIC, annotate, split_words, text_of
 
 _DETECTION = "struct<label: string, first_word: long, end_word: long, priority: int, is_base: boolean>"
+_OPERAND_WORDS = 16
 
 
 class Detection(NamedTuple):
@@ -61,6 +63,10 @@ class Scanner:
         self._keywords = pa.array(list(gated), pa.large_binary())
         self._gated = list(gated.values())
         self._compiled = cache(lambda pattern: re.compile(f" (?:{pattern})(?= )".encode()))
+        tags = (rule for rule in rules if rule.priority == TAG and rule.pattern.startswith(SPDX_TAG))
+        self._tagged = {rule.pattern.removeprefix(SPDX_TAG).strip().encode(): rule.label for rule in tags}
+        identifiers = b"|".join(map(re.escape, sorted(self._tagged, key=len, reverse=True)))
+        self._operand = re.compile(b"(?:only )?(?:with (?:[^ ]+ ){1,5}?)?(?:or|and) (%s) " % identifiers)
 
     def detect(self, words: Sequence[bytes], rules: Iterable[Rule]) -> Iterator[Detection]:
         """Every match of the rules in one text's words."""
@@ -72,6 +78,21 @@ class Scanner:
                 position = match.start()
                 yield Detection(rule.label, first_word, first_word + match[0].count(b" "), rule.priority, rule.is_base)
 
+    def _operands(self, words: Sequence[bytes], tag: Detection) -> Iterator[Detection]:
+        """The further licences of a tag that holds an expression, such as "MIT OR Apache-2.0"."""
+        end = tag.end_word
+        while match := self._operand.match(b" ".join([*words[end : end + _OPERAND_WORDS], b""])):
+            first, end = end, end + match[0].count(b" ")
+            yield Detection(self._tagged[match[1]], first, end, TAG, False)
+
+    def _statements(self, words: Sequence[bytes], has_plus: np.ndarray, rules: Iterable[Rule]) -> Iterator[Detection]:
+        """The matches and their operands. A plus sign right after a version stands for "or later"."""
+        for match in self.detect(words, rules):
+            for found in (match, *(self._operands(words, match) if match.priority == TAG else ())):
+                or_later = f"{found.label}-or-later"
+                is_open = has_plus[found.end_word - 1] and or_later in self._tagged.values()
+                yield found._replace(label=or_later) if is_open else found
+
     def __call__(self, texts: pa.Array) -> dict:
         words = split_words(texts, NOT_ALPHANUMERIC)
         keyword = pc.index_in(words.vocabulary, self._keywords).fill_null(-1).to_numpy()[words.codes]
@@ -81,11 +102,14 @@ class Scanner:
         for text, found in set(zip(text_at.tolist(), keyword[places].tolist())):
             opened[text].update(self._gated[found])
 
+        data, text_bounds = flat_bytes(texts)
         licenses = [[] for _ in range(len(texts))]
         for text, numbers in opened.items():
-            own = words.vocabulary.take(words.codes[words.bounds[text] : words.bounds[text + 1]])
+            span = slice(words.bounds[text], words.bounds[text + 1])
+            own = words.vocabulary.take(words.codes[span]).to_numpy(zero_copy_only=False)
+            has_plus = data[: text_bounds[text + 1]].take(words.ends[span], mode="clip") == ord("+")
             rules = (self._rules[number] for number in sorted(numbers))
-            licenses[text] = resolve(self.detect(own.to_numpy(zero_copy_only=False), rules), len(own))
+            licenses[text] = resolve(self._statements(own, has_plus, rules), len(own))
         return {
             "n_words": np.diff(words.bounds),
             "licenses": licenses,
@@ -100,7 +124,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES, text_column: s
     comment marks and punctuation do not disturb a rule. Each detection has its label, its half-open range of words
     from 0, its priority and whether it is a base phrase. The score is the highest priority over 100, or 0.
 
-    A null text has no words. Each row is scanned alone and whole, repeated or not.
+    A null text has no words. Each row is scanned alone and whole, repeated or not, and no rows give no rows.
     """
     schema = f"n_words long, licenses array<{_DETECTION}>, license_score double"
     return annotate(docs, [text_of(text_column)], schema, partial(Scanner, rules))

@@ -21,6 +21,13 @@ BSD = """Redistribution and use in source and binary forms are permitted provide
         ("Licensed under the Apache License,\n * Version 2.0", ["apache-2.0"]),
         ("// SPDX-License-Identifier: GPL-2.0-or-later", ["gpl-2.0-or-later"]),
         ("SPDX-License-Identifier: MIT-0", ["mit-0"]),
+        ("SPDX-License-Identifier: MIT OR Apache-2.0", ["mit", "apache-2.0"]),
+        (
+            "SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR LGPL-2.1+ AND MIT",
+            ["gpl-2.0", "lgpl-2.1-or-later", "mit"],
+        ),
+        ("GPL-2.0+", ["gpl-2.0-or-later"]),
+        ("GNU GPL 3.5", ["gpl"]),
         ("the GNU Lesser General Public License, version 2.1", ["lgpl-2.1"]),
         ("the GNU Affero General Public License", ["agpl"]),
         (
