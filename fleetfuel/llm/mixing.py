@@ -113,7 +113,10 @@ def _rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
         cells = materialize(cells, "raked")
         if cells.where(f"abs({probability} - before) > {mixture.tolerance}").isEmpty():
             break
-    return cells.selectExpr("cell", "tokens", f"{probability} AS probability")
+    for dimension in range(len(mixture.targets)):
+        cells = margins.add(cells, dimension, f"tokens * {probability}", f"drawn_{dimension}")
+    residuals = ", ".join(f"try_divide(drawn_{number}, goal_{number}) - 1" for number in range(len(mixture.targets)))
+    return cells.selectExpr("cell", "tokens", f"{probability} AS probability", f"array({residuals}) AS residuals")
 
 
 def fit_mixture(docs: DataFrame, mixture: Mixture, tokens_column: str = "n_tokens") -> DataFrame:
@@ -121,7 +124,8 @@ def fit_mixture(docs: DataFrame, mixture: Mixture, tokens_column: str = "n_token
 
     Null is a value like any other under a smoothed target. Null and negative token counts are 0, and a cell without
     tokens has no row. Repeated rows count each time. Where the cells cannot meet all targets together, the last
-    dimension's are met best.
+    dimension's are met best. ``residuals`` tells, for each of a cell's values, by what share its expected tokens
+    exceed its target. No rows give no cells.
     """
 
     def steps() -> DataFrame:
@@ -136,11 +140,11 @@ def draw_mixture(
     """Add each document's ``probability`` from ``fit_mixture``, 0 if its cell has none, and whether it is ``sampled``.
 
     The draw is a hash of the seed and the id, so it is the same in every run and retry. Rows of one id, or without
-    one, share a draw. The new columns replace any of the same name.
+    one, share a draw. The cell's ``residuals`` come along. The new columns replace any of the same name.
     """
     # The join key borrows the name of a result column, so that it cannot clash with another.
-    rates = fitted.selectExpr("cell AS sampled", "probability")
-    rated = docs.withColumn("sampled", mixture.cell()).drop("probability").join(rates, "sampled", "left")
+    rates = fitted.selectExpr("cell AS sampled", "probability", "residuals")
+    rated = docs.withColumn("sampled", mixture.cell()).drop("probability", "residuals").join(rates, "sampled", "left")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_column)), 11) / 2.0**53
     probability = F.coalesce("probability", F.lit(0.0))
     return rated.drop("sampled").withColumns({"probability": probability, "sampled": draw < probability})

@@ -2,6 +2,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 from fleetfuel.llm import mixing, queries
 from fleetfuel.llm.mixing import Mixture, Smoothed, draw_mixture, fit_mixture
@@ -53,7 +54,7 @@ def test_odd_rows_and_a_source_that_is_too_small_for_its_share(spark):
     docs = spark.createDataFrame(rows, CELLS).selectExpr("*", "0 AS cell", "0 AS probability", "0 AS sampled")
     mixture = Mixture({"source": Smoothed(0), "lang": {"x": 1, "absent": 5}}, token_share=0.5)
     drawn = draw_mixture(docs, mixture, fit_mixture(docs, mixture))
-    assert drawn.columns == docs.columns
+    assert sorted(drawn.columns) == sorted([*docs.columns, "residuals"])
     assert values(drawn, "doc_id", "round(probability, 3)") == [
         (None, 0.5),
         *[(1, 0.49)] * 2,
@@ -63,6 +64,13 @@ def test_odd_rows_and_a_source_that_is_too_small_for_its_share(spark):
     assert values(drawn.where("sampled AND doc_id > 1"), "doc_id") == [2]
 
 
+def test_targets_that_cannot_be_met_together_show_in_the_residuals(spark):
+    docs = spark.createDataFrame([(1, "a", "x", 100), (2, "b", "y", 100)], CELLS)
+    mixture = Mixture({"source": {"a": 3, "b": 1}, "lang": Smoothed(0)}, token_share=0.2, most_sweeps=4)
+    assert values(fit_mixture(docs, mixture), "transform(residuals, share -> round(share, 3))") == [[-0.333, 0], [1, 0]]
+    assert draw_mixture(docs.limit(0), mixture, fit_mixture(docs.limit(0), mixture)).isEmpty()
+
+
 def test_topics_and_token_counts(spark):
     rows = [(1, None), (2, ""), (3, "Court, COURT; a doctor's patient"), (4, "court doctor"), (5, "x " * 10**5 + "api")]
     assert values(with_topics(documents(spark, rows, ["topic"])), "doc_id", "topic", "n_tokens") == [
@@ -85,3 +93,7 @@ def test_the_query_expects_each_values_smoothed_share(spark, corpus_dir, corpus_
         level = supply.total() / 2 / sum(tokens**target.power for tokens in supply.values())
         goals = {value: min(tokens, level * tokens**target.power) for value, tokens in supply.items()}
         assert dict(expected) == pytest.approx(goals, rel=0.01)
+    seed = xxhash.xxh64_intdigest(bytes(4), 42)
+    for row in rows:
+        draw = (xxhash.xxh64_intdigest(row.doc_id.to_bytes(8, "little"), seed) >> 11) / 2**53
+        assert row.sampled == (draw < row.probability) and max(map(abs, row.residuals)) < 0.01
