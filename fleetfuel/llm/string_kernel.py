@@ -3,6 +3,9 @@
 Two words are alike by the subsequences of three characters that they share, each discounted by the characters that
 it skips. So a word still resembles itself after characters were inserted. Limiting the skips keeps the work linear
 in the length of a word.
+
+Two insertions spoil most triples of a short word, so the landmarks themselves, from their first character to their
+last, count as subsequences too. The two kernels are added.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,15 +19,28 @@ DECAY = 0.8
 MOST_SKIPPED = 2
 # A power of a kernel is a kernel. This one lets unrelated words add almost nothing to a sentence.
 DEGREE = 3
+MOST_SKIPPED_IN_WHOLE = 3
 
 _CHARACTERS_PER_STEP = 2**14
 _SKIP_BITS, _HASH_BITS = 3, 44
 
 
+def _code_points(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of the words, each between two marks for its edges, and their bounds."""
+    points = np.frombuffer("".join(f"<{word}>" for word in words).encode("utf-32-le"), "<u4").astype(np.uint64)
+    return points, bounds_of([len(word) + 2 for word in words])
+
+
+def _outlines(points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A number that orders words by their first character, their last, and their length."""
+    ends = points[bounds[:-1] + 1] << 42 | points[bounds[1:] - 2] << 21
+    return ends.view(np.int64) + np.diff(bounds).clip(max=2**20)
+
+
 def _subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words as sparse unit vectors: the word, hashed subsequence and weight of each entry. Word edges count."""
-    points = np.frombuffer("".join(f"<{word}>" for word in words).encode("utf-32-le"), "<u4").astype(np.uint64)
-    word = owners(bounds_of([len(word) + 2 for word in words]))
+    points, bounds = _code_points(words)
+    word = owners(bounds)
     keys = []
     for second, third in combinations(range(1, MOST_SKIPPED + 3), 2):
         at = np.flatnonzero(word[third:] == word[:-third])
@@ -51,6 +67,27 @@ class Landmarks:
         self._features, self._firsts, self._counts = np.unique(
             np.append(feature[order], 2**_HASH_BITS), return_index=True, return_counts=True
         )
+        self._points, self._bounds = _code_points(self.words)
+        outlines = _outlines(self._points, self._bounds)
+        self._by_outline = np.argsort(outlines)
+        self._outlines = outlines[self._by_outline]
+        self._wholes = np.zeros((len(self.words),) * 2, np.float32)
+        holder, whole = self._wholes_in(self.words)
+        self._wholes[whole, holder] = 1
+
+    def _wholes_in(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a word and a landmark that it holds with at most a few characters inserted."""
+        points, bounds = _code_points(words)
+        outlines = _outlines(points, bounds)
+        first = np.searchsorted(self._outlines, outlines - MOST_SKIPPED_IN_WHOLE)
+        counts = np.searchsorted(self._outlines, outlines, "right") - first
+        word, landmark = owners(bounds_of(counts)), self._by_outline[ranges(first, counts)]
+        at, wanted, pending = bounds[word], self._bounds[landmark], np.arange(len(word))
+        while (pending := pending[at[pending] < bounds[word[pending] + 1]]).size:
+            wanted[pending] += points[at[pending]] == self._points.take(wanted[pending], mode="clip")
+            at[pending] += 1
+        is_whole = wanted == self._bounds[landmark + 1]
+        return word[is_whole], landmark[is_whole]
 
     def _kernel_rows(self, words: Sequence[str]) -> Iterator[tuple[slice, np.ndarray]]:
         for run in runs_within([len(word) + 2 for word in words], _CHARACTERS_PER_STEP):
@@ -64,6 +101,8 @@ class Landmarks:
             kernel = cosines = products.astype(np.float32).reshape(shape)
             for _ in range(DEGREE - 1):
                 kernel = kernel * cosines
+            word, whole = self._wholes_in(words[run])
+            np.add.at(kernel, word, self._wholes[whole])
             yield run, kernel
 
     def project(self, words: Sequence[str], weights: np.ndarray) -> np.ndarray:

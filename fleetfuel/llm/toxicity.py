@@ -9,8 +9,10 @@ toxic text toxic is learned along with the machine, as in multiple-instance lear
 """
 
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -31,17 +33,22 @@ _LEAST_SPELLED_LETTERS = 4
 _STEM_LENGTHS = (4, 5, 6, 7)
 _SUSPECT_FROM, _SURE_FROM = 0.6, 0.8
 _RELABELLINGS = 3
-_SENTENCES_PER_KIND = 6000
+_MOST_INSERTED = 2
 # A short text is judged as if it had this many more harmless words, so one doubtful word does not condemn it.
 _PRIOR_WORDS = 50
 
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds of the sample that is fitted, for each of the two classes, and the size of the machine."""
+    """The bounds of the sample that is fitted, for each of the two classes, and the size of the machine.
+
+    Of the sampled texts, each fit takes at most ``sentences_per_kind`` toxic sentences, as many clean ones at random,
+    as many of the hardest clean ones, and as many disguised insults.
+    """
 
     texts_per_class: int = 3000
     bytes_per_class: int = 8 * 2**20
+    sentences_per_kind: int = 6000
     landmarks: int = 384
     cost: float = 1.0
 
@@ -56,6 +63,12 @@ class ToxicityModel:
     curve_weights: np.ndarray
     curve_bias: float
 
+    @cached_property
+    def insults(self) -> list[str]:
+        """The landmarks that make a sentence toxic on their own."""
+        words = self.landmarks.words
+        return list(compress(words, self.bias + self.landmarks.project(words, self.weights) > 0))
+
 
 @dataclass(frozen=True)
 class _Sentences:
@@ -94,6 +107,21 @@ def _join_spelled(plain: pa.Array, codes: np.ndarray, text_bounds: np.ndarray) -
     return pa.concat_arrays([plain, spelled]), codes
 
 
+def _join_parted(
+    plain: pa.Array, codes: np.ndarray, opens: np.ndarray, insults: Sequence[str]
+) -> tuple[pa.Array, np.ndarray]:
+    """Let the first of two words of a sentence stand for the insult that they spell across their space."""
+    wholes = {(word[:cut], word[cut:]): number for number, word in enumerate(insults) for cut in range(1, len(word))}
+    parts = (pa.array([pair[side] for pair in wholes], plain.type) for side in (0, 1))
+    is_head, is_tail = (pc.is_in(plain, part).to_numpy(zero_copy_only=False)[codes] for part in parts)
+    places = np.flatnonzero(is_head[:-1] & is_tail[1:] & ~opens[1:-1])
+    pairs = zip(plain.take(codes[places]).to_pylist(), plain.take(codes[places + 1]).to_pylist())
+    spelled = np.array([wholes.get(pair, -1) for pair in pairs], int)
+    codes = codes.copy()
+    codes[places[spelled >= 0]] = len(plain) + spelled[spelled >= 0]
+    return pa.concat_arrays([plain, pa.array(insults, plain.type)]), codes
+
+
 def _first_uses(codes: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """The places at which a word follows its predecessor for the first time in their text.
 
@@ -111,7 +139,7 @@ def _first_uses(codes: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_first)
 
 
-def _sentences(texts: pa.Array) -> _Sentences:
+def _sentences(texts: pa.Array, insults: Sequence[str] = ()) -> _Sentences:
     """Cut after full stops and lines. Words lose their case and everything but letters and digits."""
     words = split_words(texts, WHITE_SPACE)
     written = words.vocabulary.cast(pa.large_string())
@@ -125,12 +153,18 @@ def _sentences(texts: pa.Array) -> _Sentences:
 
     plain = pc.replace_substring_regex(pc.utf8_lower(written), r"[^\pL\pM\pN]+", "")
     plain, codes = _join_spelled(plain, words.codes, words.bounds)
-    plain = plain.dictionary_encode()
-    codes = plain.indices.to_numpy()[codes]
-    kept = _first_uses(codes, words.bounds)
-    bounds = kept.searchsorted(np.flatnonzero(opens))
+    plain, codes = _join_parted(plain, codes, opens, insults)
+    plain, bounds = plain.dictionary_encode(), np.flatnonzero(opens)
+    return _Sentences(plain.dictionary, plain.indices.to_numpy()[codes], bounds, bounds.searchsorted(words.bounds))
+
+
+def _without_repeats(sentences: _Sentences) -> _Sentences:
+    text_starts = sentences.bounds[sentences.text_bounds]
+    kept = _first_uses(sentences.codes, text_starts)
+    bounds = kept.searchsorted(sentences.bounds)
     bounds = bounds[np.diff(bounds, prepend=-1) > 0]
-    return _Sentences(plain.dictionary, codes[kept], bounds, bounds.searchsorted(kept.searchsorted(words.bounds)))
+    text_bounds = bounds.searchsorted(kept.searchsorted(text_starts))
+    return _Sentences(sentences.vocabulary, sentences.codes[kept], bounds, text_bounds)
 
 
 def _evidence(sentences: _Sentences, margins: np.ndarray) -> np.ndarray:
@@ -175,18 +209,17 @@ def _features(sentences: _Sentences, chosen: np.ndarray, landmarks: Landmarks, m
     return features
 
 
-def _disguised(words: np.ndarray, random: np.random.Generator) -> list[str]:
-    """Each word with one character doubled or one letter inserted."""
-    places = random.integers([max(len(word), 1) for word in words])
-    letters = random.choice(list(string.ascii_lowercase), len(words))
-    return [
-        word[:place] + (letter if number % 2 else word[place : place + 1]) + word[place:]
-        for number, (word, place, letter) in enumerate(zip(words, places, letters))
-    ]
+def _disguised(word: str, random: np.random.Generator) -> str:
+    """The word with up to ``_MOST_INSERTED`` characters doubled or letters inserted."""
+    for _ in range(random.integers(_MOST_INSERTED) + 1):
+        place = random.integers(max(len(word), 1))
+        letter = string.ascii_lowercase[random.integers(26)] if random.random() < 0.75 else word[place : place + 1]
+        word = word[:place] + letter + word[place:]
+    return word
 
 
 def _fit(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityModel:
-    sentences = _sentences(texts)
+    sentences = _without_repeats(_sentences(texts))
     pa.default_memory_pool().release_unused()
     text = owners(sentences.text_bounds)
     in_toxic_text, clean = toxic[text], np.flatnonzero(~toxic[text])
@@ -196,7 +229,7 @@ def _fit(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityMode
     vocabulary = np.array(sentences.vocabulary.to_pylist(), object)
 
     def some(numbers: np.ndarray) -> np.ndarray:
-        return random.permutation(numbers)[:_SENTENCES_PER_KIND]
+        return random.permutation(numbers)[:training.sentences_per_kind]
 
     # Half of the landmarks are the most suspect words, and half the harmless words most easily taken for them.
     suspicion = _suspicion(sentences, in_toxic_text)
@@ -214,11 +247,11 @@ def _fit(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityMode
     negatives = some(clean)
     # Disguised forms of the surest insults, as sentences of their own, teach the machine how far a match may stray.
     insults = vocabulary[some(sentences.codes[suspicion[sentences.codes] > _SURE_FROM])[: is_suspect.sum() // 2]]
-    disguises = landmarks.project(_disguised(insults, random), mapping)
+    disguises = landmarks.project([_disguised(word, random) for word in insults], mapping)
     for _ in range(_RELABELLINGS):
         is_worst = margins == sentences.highest_by_text(margins, -np.inf)[text]
         positives = some(np.flatnonzero(in_toxic_text & ((is_worst & is_suspect) | (margins > 0))))
-        hardest = clean[np.argsort(-margins[clean], kind="stable")[: _SENTENCES_PER_KIND // _RELABELLINGS]]
+        hardest = clean[np.argsort(-margins[clean], kind="stable")[: training.sentences_per_kind // _RELABELLINGS]]
         negatives = np.union1d(negatives, hardest)
         features = np.vstack([_features(sentences, np.append(negatives, positives), landmarks, mapping), disguises])
         weights, bias = fit_svm(features, np.arange(len(features)) >= len(negatives), training.cost)
@@ -261,21 +294,22 @@ def train_toxicity_model(
 
 
 def _score(model: ToxicityModel, cache: WordCache, texts: pa.Array) -> dict:
-    sentences = _sentences(texts)
-    margins = model.bias + sentences.sums(cache.values(sentences.vocabulary).to_numpy())
-    scores = sigmoid(_evidence(sentences, margins) @ model.curve_weights + model.curve_bias)
+    sentences = _sentences(texts, model.insults)
+    of_word, unrepeated = cache.values(sentences.vocabulary).to_numpy(), _without_repeats(sentences)
+    scores = sigmoid(_evidence(unrepeated, model.bias + unrepeated.sums(of_word)) @ model.curve_weights + model.curve_bias)
     return {
         "toxicity": scores * (np.diff(sentences.text_bounds) > 0),
-        "n_toxic_sentences": sentences.count_by_text(margins > 0),
+        "n_toxic_sentences": sentences.count_by_text(model.bias + sentences.sums(of_word) > 0),
     }
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """Add ``toxicity``, from 0 to 1, and ``n_toxic_sentences``. They replace columns of the same name.
 
-    The score is the probability of the toxic class if both were equally common. Punctuation inside a word and
-    spaces between its letters are seen through; inserted letters weaken a match. A null or wordless text scores 0.
-    Each row is judged alone and whole, repeated or not.
+    The score is the probability of the toxic class if both were equally common. Punctuation inside an insult, a
+    space in it or between all its letters, and up to three inserted letters are seen through. For the score, a pair
+    of words that a text repeats counts once; toxic sentences are counted each time. A null or wordless text scores 0.
+    Each row is judged alone and whole, repeated or not, and no rows give no rows.
     """
 
     def start() -> Annotator:

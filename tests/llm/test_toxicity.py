@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -38,9 +39,14 @@ def test_the_kernel_agrees_with_listing_all_subsequences():
                 weights["".join(f"<{word}>"[place] for place in places)] += string_kernel.DECAY**skipped
         return Counter({key: weight / np.linalg.norm(list(weights.values())) for key, weight in weights.items()})
 
-    words = ["banana", "bandana", "ananas", "b", "", "бaнaн😀"]
+    def whole(word, landmark):
+        skipped = len(word) - len(landmark)
+        return int(skipped <= string_kernel.MOST_SKIPPED_IN_WHOLE and bool(re.fullmatch(".*".join(landmark), word)))
+
+    words = ["banana", "ba", "bna", "bandana", "ananas", "b", "", "бaнaн😀"]
     cosines = [[sum(weight * vector(b)[key] for key, weight in vector(a).items()) for b in words] for a in words]
-    kernel, landmarks = np.power(cosines, string_kernel.DEGREE), string_kernel.Landmarks(words)
+    wholes = np.array([[whole(word, landmark) for landmark in words] for word in words])
+    kernel, landmarks = np.power(cosines, string_kernel.DEGREE) + wholes @ wholes.T, string_kernel.Landmarks(words)
     assert landmarks.project(words, np.eye(len(words))) == pytest.approx(kernel, abs=1e-5)
     features = landmarks.project(words, landmarks.nystroem_map())
     assert features @ features.T == pytest.approx(kernel, abs=1e-4)
@@ -53,12 +59,18 @@ def test_the_machine_finds_the_widest_margin():
 
 def test_disguised_insults_are_found_and_clean_sentences_left_alone(spark, model):
     disguises = ["SNIVELPOX!", "s.n.i.v.e.l.p.o.x", "d r i b b l e f i g", "grumbleewort", "snivxelpox", "dribble*fig"]
+    disguises += ["grumb lewort", "sxnivqelpzox", "dqribbzlefig"]
     rows = [(seed, sentence(1000 + seed, word)) for seed, word in enumerate(disguises)]
     rows += [(seed, sentence(1000 + seed)) for seed in range(100, 200)]
     scored = score_toxicity(documents(spark, rows), model)
     assert values(scored.where("toxicity >= 0.7"), "doc_id") == list(range(len(disguises)))
 
 
+def test_a_repeated_sentence_is_counted_each_time(spark, model):
+    scored = score_toxicity(documents(spark, [(1, [sentence(1, INSULTS[0])] * 50)]), model)
+    assert values(scored, "n_toxic_sentences") == [50]
+
+
 def test_odd_rows(spark, model):
     rows = [(1, None), (2, ""), (3, "?!"), (4, INSULTS[0]), (4, INSULTS[0]), (None, "k" * 200_000)]
     rows.append((5, prose(1, 50_000) + [INSULTS[1]]))
