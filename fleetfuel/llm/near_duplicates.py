@@ -8,7 +8,6 @@ of any size in linear time, and then only those members are paired that are stil
 as with the pages of one template, exact bounds on the members' whole sets decide which of them could be alike.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate

@@ -167,7 +167,7 @@ def build_prefix_trie(
     columns: TurnColumns = TurnColumns(),
     shard_turns: int = 2**17,
 ) -> PrefixTrie:
-    """The trie of the conversations whose turns are the ``rows``. Those of ``conversations`` belong to it even if empty.
+    """The trie of the conversations whose turns are the ``rows``. Those of ``conversations`` count even if empty.
 
     Turns are ordered by number, null first; equal numbers by role and then by digest. Two turns are the same if their
     role and whole text are, with null taken as empty. Every row is a turn, also a repeated one; rows of no

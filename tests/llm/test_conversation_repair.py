@@ -51,7 +51,7 @@ def test_a_very_long_conversation_is_planned_whole():
 @pytest.mark.parametrize("costs", [EditCosts(), EditCosts(1, 1, 1, 1)])
 def test_repairs_are_those_of_brute_force(cluster_like, costs):
     rows = random_turns(costs.delete, 300, ROLES, TEXTS, longest=9)
-    rows += [(conv_id, turn, "user", "Under a number that is taken.") for conv_id, turn, _, _ in rows[::11]] + rows[::17]
+    rows += [(conv_id, turn, "user", "Its number is taken.") for conv_id, turn, _, _ in rows[::11]] + rows[::17]
     empty = cluster_like.range(-102, -100).toDF("conv_id")
     repairs = repair_conversations(cluster_like.createDataFrame(turn_table(rows)), empty, costs)
     assert_like_brute_force(repairs, rows, range(-102, -100), costs)

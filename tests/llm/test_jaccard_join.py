@@ -1,5 +1,4 @@
 import random
-import re
 from itertools import combinations
 
 import numpy as np
@@ -38,7 +37,7 @@ def ordered(sets):
 
 
 def grams_of(text, width):
-    words = re.findall(rb"[^\x20\x09-\x0d]+", (" ".join(text) if isinstance(text, list) else text or "").encode().lower())
+    words = (" ".join(text) if isinstance(text, list) else text or "").encode().lower().split()
     return frozenset(tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, min(len(words), 1))))
 
 
