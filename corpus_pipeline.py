@@ -1,7 +1,8 @@
 """From raw documents to the token files of a training run.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
-documents with the columns they were given.
+documents with the columns they were given, also those whose names an operator uses for its own results. Every stage
+reads texts of any length whole, and gives no rows for no rows.
 """
 
 import argparse
@@ -31,7 +32,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Set ``lang`` to the identified language, by a model learned from the documents' own labels.
 
     Documents go if they have no letters or no language prevails in them. Without any label there is nothing to judge
-    them by, so all that have letters stay, as ``und``.
+    them by, so all that have letters stay, as ``und``. A null text has none. Each row is judged alone, repeated or not.
     """
     model = train_language_model(docs)
     passes = F.col("lang_score") >= LEAST_LANGUAGE_SCORE if model.languages else F.size("lang_spans") > 0
@@ -45,20 +46,29 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which a twentieth of the words repeat the folder's benchmark. Others stay unchanged."""
+    """Drop the documents in which a twentieth of the words repeat the folder's benchmark.
+
+    Others stay unchanged, null and empty texts among them. Each row is judged alone, repeated or not.
+    """
     found = find_contamination(_packed(docs, "text"), read_table(spark, sf_dir, "benchmark"))
     return found.where("NOT contaminated").select("document.*")
 
 
 def draw_training_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a sample that meets the target shares of sources, languages and topics. Null is a value like any other."""
+    """Keep a sample that meets the target shares of sources, languages and topics.
+
+    Null is a value like any other. The id decides the draw, so repeated rows stay or go together.
+    """
     described = with_topics(_packed(docs, "doc_id", "text", "lang", "source"))
     drawn = draw_mixture(described, TRAINING_MIXTURE, fit_mixture(described, TRAINING_MIXTURE))
     return drawn.where("sampled").select("document.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None) -> DataFrame:
-    """Write the token files, by default to a scratch folder, and return each document's place and checksum in them."""
+    """Write the token files, by default to a scratch folder, and return each document's place and checksum in them.
+
+    A null text is written as just the end id, and a repeated row each time.
+    """
     path = path or scratch_folder(spark, "token-files")
     write_token_files(docs, path, word_tokenization())
     return checksum_token_files(spark, path)
