@@ -7,7 +7,6 @@ What an element is named, and that it is marked as an article, only weighs the p
 
 import re
 from collections import Counter
-from collections.abc import Callable
 from dataclasses import dataclass
 from html import unescape
 

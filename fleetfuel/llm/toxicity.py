@@ -296,7 +296,8 @@ def train_toxicity_model(
 def _score(model: ToxicityModel, cache: WordCache, texts: pa.Array) -> dict:
     sentences = _sentences(texts, model.insults)
     of_word, unrepeated = cache.values(sentences.vocabulary).to_numpy(), _without_repeats(sentences)
-    scores = sigmoid(_evidence(unrepeated, model.bias + unrepeated.sums(of_word)) @ model.curve_weights + model.curve_bias)
+    evidence = _evidence(unrepeated, model.bias + unrepeated.sums(of_word))
+    scores = sigmoid(evidence @ model.curve_weights + model.curve_bias)
     return {
         "toxicity": scores * (np.diff(sentences.text_bounds) > 0),
         "n_toxic_sentences": sentences.count_by_text(model.bias + sentences.sums(of_word) > 0),
