@@ -81,10 +81,11 @@ class _Merge:
         added: The new rows that outlived their own cycle.
     """
 
-    def __init__(self, tx: Transaction, new: DataFrame, cycles: Sequence[datetime], all_months: bool):
-        self._tx, self._stored = tx, tx.read(FUEL_EVENTS)
-        self._new = new
-        self.months = None if all_months else {*map(month_of, cycles), *distinct_months(new), *pending_months(tx)}
+    def __init__(
+        self, tx: Transaction, new: DataFrame, cycles: Sequence[datetime], all_months: bool, also: Collection[str] = ()
+    ):
+        self._tx, self._stored, self._new = tx, tx.read(FUEL_EVENTS), new
+        self.months = None if all_months else {*map(month_of, cycles), *distinct_months(new), *also}
         self._removed = materialize(schedule.removals(self._rows(self.months), cycles[0]), "removed-events")
 
         fates = self._removed.select(*EVENT_ROW, "removed_at")
@@ -162,11 +163,11 @@ def run_cycle(
         record_runs(tx, outcomes)
         return outcomes
 
-    notes = noted_inputs(tx)
+    notes, awaiting_receipts = noted_inputs(tx), [] if receipts is None else pending_months(tx)
     is_settled = notes.get("cycle") in (standing(True), standing(all_months))
-    if is_settled and new.isEmpty() and (receipts is None or not pending_months(tx)):
+    if is_settled and not awaiting_receipts and new.isEmpty():
         return Cycle(MONTHLY_USAGE.empty(tx.spark), ALERT_OUTBOX.empty(tx.spark), record(new))
-    merge = _Merge(tx, new, [tx.as_of], all_months)
+    merge = _Merge(tx, new, [tx.as_of], all_months, awaiting_receipts)
     months = merge.months if alert_months is None else alert_months
 
     def refresh(summary: DataFrame) -> None:

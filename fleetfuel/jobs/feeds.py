@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetfuel.functions.times import start_of_month
 from fleetfuel.jobs import Refused
+from fleetfuel.jobs.keys import StoredKeys
 from fleetfuel.jobs.loading import append_events, append_new_events, new_events, record_runs, with_run_times
 from fleetfuel.operators.audits import response_outcomes, slice_outcomes, source_outcomes
 from fleetfuel.operators.events import RESPONSE_ORDER, slice_events, valid_events
@@ -18,7 +19,7 @@ from fleetfuel.operators.reconciliation import feed_totals, newest_per_feed
 from fleetfuel.scratch import materialize
 from fleetfuel.session import concurrently
 from fleetfuel.sources.responses import LOADED_FEEDS, PETROL, XML_FEEDS
-from fleetfuel.tables import RESPONSE_RUNS, SALE_QUARANTINE
+from fleetfuel.tables import FUEL_EVENTS, RESPONSE_RUNS, SALE_QUARANTINE
 from fleetfuel.warehouse import Transaction
 
 
@@ -46,8 +47,15 @@ def _unfinished(tx: Transaction, responses: DataFrame) -> DataFrame:
 def receive(
     tx: Transaction, responses: DataFrame, feeds: Collection[str], fallback_files: DataFrame | None = None
 ) -> Routing:
-    """Decode the feeds' unfinished responses. With ``fallback_files``, an export makes up for a failed Shell poll."""
-    return route_polls(decode_once(_unfinished(tx, responses), feeds), fallback_files)
+    """Decode the feeds' unfinished responses. With ``fallback_files``, an export makes up for a failed Shell poll.
+
+    Meanwhile the stored keys, which the sales will be looked up in, are brought up to date.
+    """
+
+    def decode() -> Routing:
+        return route_polls(decode_once(_unfinished(tx, responses), feeds), fallback_files)
+
+    return concurrently(tx.spark, decode, lambda: StoredKeys(tx, FUEL_EVENTS))[0]
 
 
 def record_responses(tx: Transaction, polls: DataFrame, added: DataFrame) -> DataFrame:

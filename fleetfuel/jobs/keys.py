@@ -5,7 +5,9 @@ partition of their own, and a look-up reads the partitions of the current folder
 and a transaction that fails leaves nothing wrong behind.
 """
 
-from functools import reduce
+from collections.abc import Collection
+from dataclasses import dataclass
+from functools import partial, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 
 from fleetfuel.filesystem import WITHOUT_SUCCESS_FILE, SharedPath
 from fleetfuel.jobs.freshness import fingerprint
+from fleetfuel.operators.events import in_months
+from fleetfuel.session import concurrently
 from fleetfuel.tables import Table
 from fleetfuel.warehouse import Snapshot
 
@@ -21,77 +25,93 @@ _KEYS = Table("keys", "event_key string, ingest_seq bigint, year_month string")
 _COMPLETE = "_ids_up_to_"
 
 
+@dataclass(frozen=True)
+class _Origin:
+    """One write or adopted dataset of a table. Of a write that was split by month, only some ``months`` may remain."""
+
+    name: str
+    path: str
+    months: frozenset[str] | None = None
+    replaced: frozenset[str] = frozenset()
+
+
+def _origins(tables: Snapshot, table: Table) -> list[_Origin]:
+    contents, months = tables.contents(table), {}
+    for folder in contents.folders:
+        batch, _, month = folder.partition("/")
+        months.setdefault(batch, set()).add(unquote(month.partition("=")[2]))
+    origins = [
+        _Origin(batch.partition("=")[2], f"{tables.root}/{table.name}/{batch}", table.partition and frozenset(held))
+        for batch, held in months.items()
+    ]
+    if path := contents.adopted:
+        name = f"adopted-{fingerprint(path, SharedPath(tables.spark, path).modified_millis())}"
+        origins.append(_Origin(name, path, replaced=frozenset(contents.replaced)))
+    return origins
+
+
 class StoredKeys:
     """The ``event_key``, ``ingest_seq`` and ``year_month`` of the rows that a table holds at present.
 
-    There are as many buckets as the session has shuffle partitions; another number buckets the keys anew.
+    Making one buckets the keys that are not bucketed yet. There are as many buckets as the session has shuffle
+    partitions; another number buckets all keys anew.
     """
 
     def __init__(self, tables: Snapshot, table: Table):
-        self._spark = tables.spark
+        self._spark, self._origins = tables.spark, _origins(tables, table)
         self._buckets = int(tables.spark.conf.get("spark.sql.shuffle.partitions"))
         self._folder = f"{tables.root}/{table.name}_keys/{self._buckets}"
         self._name = f"fleetfuel_keys_{fingerprint(self._folder)}"
-        self._rows, self._highest_id = None, 0
-
-        paths, is_current = _origins(tables, table)
-        if paths:
+        marks = SharedPath(self._spark, f"{self._folder}/origin=*/{_COMPLETE}*").matches()
+        marked = (mark.rpartition("origin=")[2].split(f"/{_COMPLETE}") for mark in marks)
+        self._highest_ids = {name: int(highest_id) for name, highest_id in marked}
+        if self._origins:
             self._register()
-            if missing := paths.keys() - self._complete().keys():
-                self._add({origin: paths[origin] for origin in missing})
-            self._rows = self._spark.table(self._name).where(F.col("origin").isin(*paths) & is_current)
-            self._highest_id = max(map(self._complete().get, paths))
-
-    def among(self, rows: DataFrame) -> DataFrame:
-        """The stored keys that occur in ``rows``. Only those rows are broadcast or shuffled to meet the buckets."""
-        if self._rows is None:
+        if missing := [origin for origin in self._origins if origin.name not in self._highest_ids]:
+            self._add(missing)
+
+    def among(self, rows: DataFrame, months: Collection[str] | None = None) -> DataFrame:
+        """The stored keys that occur in ``rows``. Only those rows are broadcast or shuffled to meet the buckets.
+
+        Where the keys can lie only in some ``months``, the writes that hold none of these are not read.
+        """
+        origins = [each for each in self._origins if None in (months, each.months) or each.months.intersection(months)]
+        if not origins:
             return _KEYS.empty(self._spark)
-        return self._rows.select(_KEYS.columns).join(rows.select("event_key"), "event_key", "left_semi")
+        folder = F.concat_ws("/", "origin", "year_month")
+        held = [f"{each.name}/{month}" for each in origins for month in each.months or ()]
+        replaced = [f"{each.name}/{month}" for each in origins for month in each.replaced]
+        is_whole = F.col("origin").isin([each.name for each in origins if each.months is None])
+        keys = self._spark.table(self._name).where(F.col("origin").isin([each.name for each in origins]))
+        keys = in_months(keys.where(folder.isin(held) | (is_whole & ~folder.isin(replaced))), months)
+        return keys.select(_KEYS.columns).join(rows.select("event_key"), "event_key", "left_semi")
 
     def next_ids(self) -> Column:
         """Ids above all stored ones, with gaps, rising in the order of the rows that they are given to."""
-        return F.monotonically_increasing_id() + (self._highest_id + 1)
+        highest_id = max((self._highest_ids[origin.name] for origin in self._origins), default=0)
+        return F.monotonically_increasing_id() + (highest_id + 1)
 
     def _register(self) -> None:
-        """Enter the folder in the session's catalogue, which is where Spark learns of its buckets."""
-        if not self._spark.catalog.tableExists(self._name):
-            self._spark.sql(
-                f"""CREATE TABLE {self._name} ({_KEYS.schema}, origin string) USING parquet PARTITIONED BY (origin)
-                CLUSTERED BY (event_key) INTO {self._buckets} BUCKETS LOCATION :folder""",
-                {"folder": SharedPath(self._spark, self._folder).qualified()},
-            )
-            if self._complete():
-                self._spark.catalog.recoverPartitions(self._name)
-
-    def _complete(self) -> dict[str, int]:
-        marks = SharedPath(self._spark, f"{self._folder}/origin=*/{_COMPLETE}*").matches()
-        named = (mark.rpartition("origin=")[2].split(f"/{_COMPLETE}") for mark in marks)
-        return {origin: int(highest_id) for origin, highest_id in named}
-
-    def _add(self, paths: dict[str, str]) -> None:
+        """Enter the folder in the session's catalogue, where Spark learns of buckets, with what others have added."""
+        self._spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {self._name} ({_KEYS.schema}, origin string) USING parquet
+            PARTITIONED BY (origin) CLUSTERED BY (event_key) INTO {self._buckets} BUCKETS LOCATION :folder""",
+            {"folder": SharedPath(self._spark, self._folder).qualified()},
+        )
+        entered = {name.partition("=")[2] for [name] in self._spark.sql(f"SHOW PARTITIONS {self._name}").collect()}
+        if unknown := self._highest_ids.keys() - entered:
+            partitions = " ".join(f"PARTITION (origin = '{name}')" for name in unknown)
+            self._spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {partitions}")
+
+    def _add(self, origins: list[_Origin]) -> None:
         """Bucket the keys of further folders. Those that a failed attempt has left are repeated, which does no harm."""
         reader = self._spark.read.schema(_KEYS.schema)
-        parts = (reader.parquet(path).withColumn("origin", F.lit(origin)) for origin, path in paths.items())
-        keys = reduce(DataFrame.unionByName, parts)
+        parts = (reader.parquet(each.path).select(*_KEYS.columns, F.lit(each.name).alias("origin")) for each in origins)
+        keys = reduce(DataFrame.union, parts)
         writer = keys.repartition(self._buckets, "event_key").write.options(**WITHOUT_SUCCESS_FILE)
-        writer.bucketBy(self._buckets, "event_key").saveAsTable(self._name, "parquet", "append", "origin")
-        highest_id = keys.selectExpr("greatest(max(ingest_seq), 0)").first()[0]
-        for origin in paths:
-            SharedPath(self._spark, f"{self._folder}/origin={origin}/{_COMPLETE}{highest_id}").write_text("")
-
-
-def _origins(tables: Snapshot, table: Table) -> tuple[dict[str, str], Column]:
-    """The path of each write that the table still has rows of, and a condition for the months that it has of each."""
-    contents, paths, months = tables.contents(table), {}, []
-    for folder in contents.folders:
-        batch, _, month = folder.partition("/")
-        origin = batch.partition("=")[2]
-        paths[origin] = f"{tables.root}/{table.name}/{batch}"
-        months.append(f"{origin}/{unquote(month.partition('=')[2])}")
-    is_current = F.concat_ws("/", "origin", "year_month").isin(months) if table.partition else F.lit(True)
-    if contents.adopted:
-        changed_at = SharedPath(tables.spark, contents.adopted).modified_millis()
-        origin = f"adopted-{fingerprint(contents.adopted, changed_at)}"
-        paths[origin] = contents.adopted
-        is_current |= (F.col("origin") == origin) & ~F.col("year_month").isin(contents.replaced)
-    return paths, is_current
+        writer = writer.format("parquet").mode("append").partitionBy("origin").bucketBy(self._buckets, "event_key")
+        highest = keys.selectExpr("greatest(max(ingest_seq), 0)")
+        _, [highest_id] = concurrently(self._spark, partial(writer.saveAsTable, self._name), highest.first)
+        for origin in origins:
+            SharedPath(self._spark, f"{self._folder}/origin={origin.name}/{_COMPLETE}{highest_id}").write_text("")
+            self._highest_ids[origin.name] = highest_id

@@ -138,7 +138,8 @@ def read_soap_files(
     streamed = known.join(sales, "uri").withColumn("positions", positions)
     streamed = streamed.unionByName(without_sales, allowMissingColumns=True)
 
-    others = with_contents(responses.join(known, "uri", "left_anti"), path, except_for=large_files(known))
+    others = materialize(responses.join(known, "uri", "left_anti"), "other-responses")
+    others = with_contents(others, path, except_for=large_files(known))
     bodies = others.withColumnRenamed("content", "body").select(*API_RESPONSES.columns, "file_name")
     decoded = read_soap_sales(bodies, [feed], aliases)
     return decoded.union(streamed.select(decoded.columns))

@@ -55,9 +55,10 @@ def _take_as_usage(tx: Transaction, running: DataFrame, settings: Settings) -> _
     return _Update(changed, months)
 
 
-def _store_events(tx: Transaction, events: DataFrame) -> DataFrame:
+def _store_events(tx: Transaction, events: DataFrame, months: list[str]) -> DataFrame:
     """Append the rows that the event table lacks, and return the others: the repeats."""
-    new = events.dropDuplicates(EVENT_ROW).join(StoredKeys(tx, FUEL_EVENTS).among(events), EVENT_ROW, "left_anti")
+    known = StoredKeys(tx, FUEL_EVENTS).among(events, months)
+    new = events.dropDuplicates(EVENT_ROW).join(known, EVENT_ROW, "left_anti")
     return project(events, FUEL_EVENTS.schema).exceptAll(tx.append(FUEL_EVENTS, new).read())
 
 
@@ -72,7 +73,7 @@ def _add_to_usage(tx: Transaction, batch: DataFrame, settings: Settings) -> _Upd
         gains.append(monthly_totals(in_months(tx.read(FUEL_EVENTS), outdated), settings))
 
     counted, own_row = in_months(tx.read(COUNTED_TOTALS), months), ["stream_id", *VEHICLE_MONTH]
-    repeats = monthly_totals(_store_events(tx, batch.where("event IS NOT NULL").select("event.*")), settings)
+    repeats = monthly_totals(_store_events(tx, batch.where("event IS NOT NULL").select("event.*"), months), settings)
     grown = running.join(counted, [*own_row, "tx_count"], "left_anti")
     losses = [counted.join(running, own_row, "left_semi"), repeats.join(grown, VEHICLE_MONTH, "left_semi")]
 
@@ -82,6 +83,7 @@ def _add_to_usage(tx: Transaction, batch: DataFrame, settings: Settings) -> _Upd
         partial(tx.replace, MONTHLY_USAGE, _with_rows_of(usage, changed, VEHICLE_MONTH), months),
         partial(tx.replace, COUNTED_TOTALS, _with_rows_of(counted, running, own_row), months),
         partial(note_inputs, tx, notes | usage_inputs(tx, months, settings)),
+        partial(StoredKeys, tx, FUEL_EVENTS),
     )
     return _Update(changed, months)
 
