@@ -30,17 +30,21 @@ _TILE_NUMBERS = 2**18
 _TILES_PER_PART = 16
 _QUERIES_PER_STEP = 128
 _CALIBRATION_QUERIES = 400
+_SAMPLED_PER_LIST = 32
 
 
 @dataclass(frozen=True)
 class IndexOptions:
-    """``sample_rows`` and ``sample_bytes`` bound the sample that fits the centroids and sets the number of probes.
+    """``sample_rows`` and ``sample_bytes`` bound each sample that fits centroids, and ``centroid_bytes`` all these.
 
-    As many lists are probed as hold ``target_recall`` of the true ``neighbours`` of rows that the fit did not see.
+    The number of lists is the square root of the rows. Where one sample cannot fit so many, each of its lists is split
+    again by a sample of its own. As many lists are probed as hold ``target_recall`` of the true ``neighbours`` of rows
+    that the first fit did not see.
     """
 
     sample_rows: int = 20_000
     sample_bytes: int = 128 * 2**20
+    centroid_bytes: int = 128 * 2**20
     target_recall: float = 0.98
     neighbours: int = 10
     seed: int = 0
@@ -97,20 +101,63 @@ def _k_means(sample: np.ndarray, count: int) -> np.ndarray:
     return centroids
 
 
-def _fit_lists(sample: np.ndarray, total_rows: int, options: IndexOptions) -> tuple[np.ndarray, int]:
-    """The centroids, and how many of their lists reach the target recall for sample rows that were held out."""
-    held_out = min(_CALIBRATION_QUERIES, len(sample) // 4)
-    count = min(isqrt(total_rows), len(sample) // 32)
-    if count < 2:
-        return np.zeros((1, sample.shape[1])), 1
-    centroids = _k_means(sample[held_out:], count)
-    homes, needed = _home_lists(sample, centroids), []
-    for step in _steps(held_out, 50):
-        queries = sample[:held_out][step]
-        nearest = np.argsort(_squared_distances(queries, sample))[:, 1 : options.neighbours + 1]
-        place_of_list = _squared_distances(queries, centroids).argsort().argsort()
-        needed.append(np.take_along_axis(place_of_list, homes[nearest], 1) + 1)
-    return centroids, int(np.quantile(np.concatenate(needed), options.target_recall, method="higher"))
+def _split_sample(sample: pa.Table) -> pa.Table:
+    vectors = _matrix(sample.sort_by("draw")["vector"].combine_chunks(), len(sample["vector"][0]))
+    centroids = _k_means(vectors, max(1, len(vectors) // _SAMPLED_PER_LIST))
+    return pa.table({"list": sample["list"][:1], "centroids": [centroids.tobytes()]})
+
+
+def _finer_centroids(drawn: DataFrame, coarse: np.ndarray, sample_rows: int) -> list[np.ndarray]:
+    """Split each list again, on the executors, by at most ``sample_rows`` of the ``drawn`` vectors in it."""
+    width = coarse.shape[1]
+    filed = _filed(drawn.select("vector").distinct(), coarse, list(coarse[:, None]))
+    filed = materialize(filed.withColumn("draw", F.xxhash64("vector")), "list-samples")
+    samples = top_per_group(filed, ["list"], ["draw"], sample_rows).groupBy("list")
+    split = dict(samples.applyInArrow(_split_sample, "list int, centroids binary").collect())
+    return [np.frombuffer(split.get(number, own.tobytes())).reshape(-1, width) for number, own in enumerate(coarse)]
+
+
+def _filed(vectors: DataFrame, coarse: np.ndarray, finer: list[np.ndarray]) -> DataFrame:
+    """Add each vector's ``list``: the nearest of the finer centroids of its nearest coarse one."""
+    shared = vectors.sparkSession.sparkContext.broadcast((coarse, finer, bounds_of(list(map(len, finer)))))
+
+    @F.arrow_udf("int")
+    def home_list(batch: pa.Array) -> pa.Array:
+        first_level, second_level, firsts = shared.value
+        matrix = _matrix(batch, first_level.shape[1])
+        parents = _home_lists(matrix, first_level)
+        homes = np.empty_like(parents)
+        for parent in np.unique(parents):
+            homes[parents == parent] = firsts[parent] + _home_lists(matrix[parents == parent], second_level[parent])
+        return pa.array(homes)
+
+    return vectors.withColumn("list", home_list("vector"))
+
+
+def _nearest_in_task(queries: np.ndarray, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each query, the distances and lists of its ``k`` nearest rows in one partition."""
+    distances, lists = np.empty((len(queries), 0)), np.empty((len(queries), 0), np.int32)
+    for batch in batches:
+        distances = np.hstack([distances, _squared_distances(queries, _matrix(batch["vector"], queries.shape[1]))])
+        lists = np.hstack([lists, np.tile(batch["list"].to_numpy(), (len(queries), 1))])
+        nearest = np.argpartition(distances, min(k, distances.shape[1]) - 1)[:, :k]
+        distances, lists = np.take_along_axis(distances, nearest, 1), np.take_along_axis(lists, nearest, 1)
+    query = np.arange(len(queries)).repeat(distances.shape[1])
+    yield pa.record_batch({"query": query, "distance": distances.ravel(), "list": lists.ravel()})
+
+
+def _probes_needed(members: DataFrame, queries: np.ndarray, centroids: np.ndarray, options: IndexOptions) -> int:
+    """How many lists hold the target share of the true neighbours, among all rows, of some rows taken as queries."""
+    if not len(queries) or len(centroids) == 1:
+        return len(centroids)
+    with_itself = options.neighbours + 1
+    found = members.mapInArrow(partial(_nearest_in_task, queries, with_itself), "query long, distance double, list int")
+    nearest = top_per_group(found, ["query"], ["distance", "list"], with_itself).where("rank_no > 1")
+    needed = []
+    for query, lists in nearest.groupBy("query").agg(F.collect_list("list")).collect():
+        [to_lists] = _squared_distances(queries[query, None], centroids)
+        needed += [np.count_nonzero(to_lists <= to_lists[home]) for home in lists]
+    return int(np.quantile(needed, options.target_recall, method="higher"))
 
 
 def _column_blocks(vectors: np.ndarray, rotation: np.ndarray) -> list[np.ndarray]:
@@ -158,20 +205,21 @@ def _build_index(usable: DataFrame, width: int, total: int, options: IndexOption
     drawn = vectors.where(f"pmod(xxhash64(id, {options.seed}), {total}) < {sample_rows}")
     drawn = drawn.orderBy(F.xxhash64("id")).limit(sample_rows).toArrow()
     sample = random.permutation(np.unique(_matrix(drawn["vector"].combine_chunks(), width), axis=0))
-    centroids, probes = _fit_lists(sample, total, options)
-    rotation = np.linalg.qr(random.standard_normal((width, width))).Q
-    shared_centroids, shared_rotation = map(spark.sparkContext.broadcast, (centroids, rotation))
-
-    @F.arrow_udf("int")
-    def home_list(batch: pa.Array) -> pa.Array:
-        return pa.array(_home_lists(_matrix(batch, width), shared_centroids.value))
-
-    def steps() -> DataFrame:
-        members = materialize(vectors.withColumns({"list": home_list("vector"), "radius": F.lit(0.0)}), "filed-vectors")
-        pack = partial(_pack_with_blocks, shared_rotation)
-        return _in_list_order(members).mapInArrow(pack, f"{_TILE}, blocks array<binary>").drop("radii")
-
-    tiles = result_of(spark, "vector-index", steps)
+    held_out, sample = np.split(sample, [min(_CALIBRATION_QUERIES, len(sample) // 4)])
+    list_count = min(isqrt(total), total // _SAMPLED_PER_LIST, options.centroid_bytes // (8 * width))
+    coarse_count = min(list_count, (len(held_out) + len(sample)) // _SAMPLED_PER_LIST)
+    coarse = _k_means(sample, coarse_count) if coarse_count > 1 else np.zeros((1, width))
+    finer = list(coarse[:, None])
+    if list_count >= 2 * len(coarse):
+        drawn = vectors.where(f"pmod(xxhash64(id, {options.seed + 1}), {total}) < {_SAMPLED_PER_LIST * list_count}")
+        finer = _finer_centroids(drawn, coarse, sample_rows)
+    centroids, rotation = np.concatenate(finer), np.linalg.qr(random.standard_normal((width, width))).Q
+
+    members = result_of(spark, "filed-vectors", lambda: _filed(vectors, coarse, finer))
+    probes = _probes_needed(members, held_out, centroids, options)
+    pack = partial(_pack_with_blocks, spark.sparkContext.broadcast(rotation))
+    packed = _in_list_order(members.withColumn("radius", F.lit(0.0))).mapInArrow(pack, f"{_TILE}, blocks array<binary>")
+    tiles = result_of(spark, "vector-index", lambda: packed.drop("radii"))
     sizes = dict(tiles.groupBy("list").agg(F.sum(F.size("ids"))).collect())
     return VectorIndex(tiles, rotation, centroids, np.array([sizes.get(n, 0) for n in range(len(centroids))]), probes)
 
@@ -285,7 +333,7 @@ def _scan_tiles(
 def _probed_lists(centroids: np.ndarray, sizes: np.ndarray, probes: int, k: int, queries: np.ndarray) -> pa.Array:
     """Each query's filled lists, nearest first: ``probes`` of them, and more until they hold ``k`` other rows."""
     lists = []
-    for step in _steps(len(queries), 1024):
+    for step in _steps(len(queries), max(1, _TILE_NUMBERS // len(centroids))):
         order = _squared_distances(queries[step], centroids).argsort()
         rows_before = np.cumsum(sizes[order], 1) - sizes[order]
         wanted = ((np.arange(len(sizes)) < probes) | (rows_before <= k)) & (sizes[order] > 0)
@@ -298,10 +346,13 @@ def _meetings(index: VectorIndex, asking: DataFrame) -> DataFrame:
 
     The stored tiles are on the right because a merge join holds that side of a key in memory, and a part is small.
     """
-    counts = np.ceil(index.list_sizes / (_TILES_PER_PART * _tile_rows(len(index.rotation)))).astype(int).clip(1)
-    parts = f"array({', '.join(map(str, counts))})[list]"
-    stored = index.tiles.selectExpr("list", f"int(pmod(xxhash64(ids[0]), {parts})) AS part", "struct(*) AS stored")
-    return asking.selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS part").join(stored, ["list", "part"])
+    part_rows = min(_TILES_PER_PART * _tile_rows(len(index.rotation)), 2 * index.list_sizes.mean())
+    counts = np.ceil(index.list_sizes / part_rows).astype(np.int32).clip(1)
+    parts = asking.sparkSession.createDataFrame(pa.table({"list": np.arange(len(counts), dtype="i4"), "parts": counts}))
+    # One row per centroid, and those are bounded.
+    stored, asking = (side.join(F.broadcast(parts), "list") for side in (index.tiles, asking))
+    stored = stored.selectExpr("list", "int(pmod(xxhash64(ids[0]), parts)) AS part", "struct(*) AS stored")
+    return asking.selectExpr("*", "explode(sequence(0, parts - 1)) AS part").join(stored, ["list", "part"])
 
 
 def search(

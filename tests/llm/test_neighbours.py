@@ -50,13 +50,20 @@ def test_clustered_vectors_need_few_lists(spark):
     assert measure_recall(index, rows.where("vec_id % 50 = 0")) >= 0.95
 
 
+def test_lists_grow_with_the_rows_beyond_what_one_sample_can_fit(spark):
+    rows = spark.createDataFrame(table(np.random.default_rng(4).normal(size=(20_000, 6))))
+    [index] = build_indexes(rows, neighbours.IndexOptions(sample_rows=500))
+    assert index.list_sizes.sum() == 20_000 and len(index.centroids) > 100 and index.probes < 15
+    assert measure_recall(index, rows.where("vec_id % 100 = 0")) >= 0.95
+
+
 def test_a_long_list_is_dealt_into_parts_and_loses_no_neighbour(cluster_like, monkeypatch):
     monkeypatch.setattr(neighbours, "_TILE_NUMBERS", 64 * 20)
     monkeypatch.setattr(neighbours, "_TILES_PER_PART", 2)
     vectors = np.random.default_rng(3).normal(size=(600, 8)).astype(np.float32).astype(float)
     vectors[::3] = vectors[0]
     rows = cluster_like.createDataFrame(table(vectors))
-    [index] = build_indexes(rows, neighbours.IndexOptions(sample_bytes=1000))
+    [index] = build_indexes(rows, neighbours.IndexOptions(centroid_bytes=64))
     assert index.list_sizes.tolist() == [600]
 
     meetings = neighbours._meetings(index, cluster_like.sql("SELECT 0 AS list"))
