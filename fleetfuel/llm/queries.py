@@ -15,7 +15,7 @@ from fleetfuel.llm.near_duplicates import Similarity, near_duplicate_groups
 from fleetfuel.llm.neighbours import build_indexes, search_indexes
 from fleetfuel.llm.sharding import Records, SlotMap, assign_shards, load_slot_map, rebalance, save_slot_map
 from fleetfuel.llm.token_files import Tokenization, checksum_token_files, write_token_files
-from fleetfuel.llm.topics import with_topics
+from fleetfuel.llm.topics import learn_topics, with_topics
 from fleetfuel.llm.toxicity import score_toxicity, train_toxicity_model
 from fleetfuel.scaling.ordering import numbered
 from fleetfuel.scratch import materialize, scratch_folder
@@ -144,7 +144,8 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixture_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's calibrated probability in the training mixture, and whether it is drawn."""
-    described = with_topics(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents")
+    described = with_topics(docs, learn_topics(docs))
     described = materialize(described.select("doc_id", "source", "lang", "topic", "n_tokens"), "document-topics")
     return draw_mixture(described, TRAINING_MIXTURE, fit_mixture(described, TRAINING_MIXTURE))
 

@@ -1,39 +1,104 @@
-"""A coarse topic and a token count for each document, by DataFrame functions alone."""
+"""Coarse topics learned from a corpus, and each document's topic and token count, by DataFrame functions alone.
 
-from collections.abc import Mapping
+A topic is a list of keywords. Documents and keywords are clustered in turn: a document takes the topic that most of
+its keywords have, and a keyword the topic in whose documents it is most over-represented.
+"""
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetfuel.llm.steps import tidy_steps
+from fleetfuel.scratch import materialize
+
 GENERAL_TOPIC = "general"
-# Lower-case English words that point to a topic.
-TOPIC_KEYWORDS = {
-    "business": "market company revenue investor price customer invoice order payment contact phone email",
-    "computing": "software server database compiler python function api password token secret http https",
-    "health": "patient disease doctor medicine symptom therapy hospital vaccine",
-    "law": "license licence licensed copyright rights court statute liability warranty contract",
-    "science": "experiment theorem hypothesis molecule physics species equation laboratory",
-    "sport": "football tennis league tournament coach championship goalkeeper stadium",
-}
-
-
-def with_topics(docs: DataFrame, keywords: Mapping[str, str] = TOPIC_KEYWORDS, text_column: str = "text") -> DataFrame:
+
+# For each topic, its keywords: lower-case runs of letters and digits.
+Topics = Mapping[str, Sequence[str]]
+
+
+@dataclass(frozen=True)
+class TopicOptions:
+    """The keywords are the ``keyword_count`` words of at least ``least_letters`` that most documents have."""
+
+    topic_count: int = 8
+    keyword_count: int = 1024
+    least_letters: int = 6
+    passes: int = 4
+
+
+def _words(text_column: str, least_letters: int = 1) -> Column:
+    text = F.lower(F.coalesce(F.col(text_column).cast("string"), F.lit("")))
+    return F.regexp_extract_all(text, F.lit(rf"[\p{{L}}\p{{N}}]{{{least_letters},}}"), 0)
+
+
+def _among(column: str, keywords: Iterable[str]) -> Column:
+    """Those of a column's words that are keywords. They are looked up in a hash set."""
+    listed = ", ".join(f"'{keyword}'" for keyword in keywords if keyword.isalnum())
+    return F.expr(f"filter({column}, word -> word IN ({listed or 'NULL'}))")
+
+
+def _topic_of(column: str, topics: Topics) -> Column:
+    votes = [F.struct((-F.size(_among(column, words))).alias("rank"), F.lit(name)) for name, words in topics.items()]
+    best = F.array_min(F.array(*votes))["col2"] if topics else None
+    return F.when(F.size(column) > 0, best).otherwise(GENERAL_TOPIC)
+
+
+def _by_topic(assignments: Iterable[tuple[str, str]]) -> Topics:
+    topics = defaultdict(list)
+    for keyword, topic in sorted(assignments):
+        topics[topic].append(keyword)
+    return dict(topics)
+
+
+def _regrouped(profiles: DataFrame, topics: Topics) -> Topics:
+    """Move each keyword to the topic in which it exceeds most what its languages alone would lead one to expect."""
+    of_word, of_topic, of_all = (f"sum(count) OVER (PARTITION BY lang{part})" for part in (", word", ", topic", ""))
+    surpluses = (
+        profiles.withColumn("topic", _topic_of("found", topics))
+        .selectExpr("lang", "topic", "explode(found) AS word")
+        .groupBy("lang", "topic", "word")
+        .count()
+        .selectExpr("*", f"{of_word} / {of_all} * {of_topic} AS expected")
+        .groupBy("word", "topic")
+        .agg(F.expr("(sum(count) - sum(expected)) / sqrt(sum(expected)) AS surplus"))
+    )
+    return _by_topic(surpluses.groupBy("word").agg(F.expr("max(struct(round(surplus, 6), topic)).topic")).collect())
+
+
+def learn_topics(
+    docs: DataFrame, options: TopicOptions = TopicOptions(), text_column: str = "text", language_column: str = "lang"
+) -> Topics:
+    """Cluster the keywords of all documents into at most ``topic_count`` topics, named ``topic-0`` and so on.
+
+    Keywords are judged within each language, so the topics do not just tell languages apart. Null is a language like
+    any other, a null text has no words, and repeated rows count each time. Of equally common words the first in
+    alphabetical order are taken. No rows give no topics.
+    """
+    words = docs.select(F.col(language_column).alias("lang"), _words(text_column, options.least_letters).alias("found"))
+    with tidy_steps(docs.sparkSession):
+        common = words.select(F.explode_outer(F.array_distinct("found")).alias("word")).dropna().groupBy("word").count()
+        keywords = [row.word for row in common.orderBy(F.desc("count"), "word").take(options.keyword_count)]
+        profiles = materialize(words.withColumn("found", F.array_distinct(_among("found", keywords))), "keywords")
+        topics = _by_topic((word, f"topic-{rank % options.topic_count}") for rank, word in enumerate(keywords))
+        for _ in range(options.passes):
+            topics = _regrouped(profiles, topics)
+    return topics
+
+
+def with_topics(docs: DataFrame, topics: Topics, text_column: str = "text") -> DataFrame:
     """Add ``n_tokens``, the runs of letters and digits in the whole text, and its ``topic``.
 
     The topic is the one with most distinct keywords in the text; of equals, the first by name; ``general`` without
     any. A null text has no tokens. The new columns replace any of the same name.
     """
-    listed = {topic: F.split(F.lit(words), " ") for topic, words in keywords.items()}
-    text = F.lower(F.coalesce(F.col(text_column).cast("string"), F.lit("")))
     # The topic column holds the words, then the keywords among them, so that each is computed once.
-    found = F.col("topic")
-    votes = [
-        F.struct((-F.size(F.array_intersect(found, words))).alias("rank"), F.lit(topic).alias("topic"))
-        for topic, words in listed.items()
-    ]
     return (
-        docs.withColumn("topic", F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0))
-        .withColumn("n_tokens", F.size(found).cast("long"))
-        .withColumn("topic", F.array_intersect(found, F.concat(*listed.values())))
-        .withColumn("topic", F.when(F.size(found) > 0, F.array_min(F.array(*votes))["topic"]).otherwise(GENERAL_TOPIC))
+        docs.withColumn("topic", _words(text_column))
+        .withColumn("n_tokens", F.size("topic").cast("long"))
+        .withColumn("topic", F.array_distinct(_among("topic", (word for words in topics.values() for word in words))))
+        .withColumn("topic", _topic_of("topic", topics))
     )

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import numpy as np
@@ -6,7 +7,7 @@ import xxhash
 
 from fleetfuel.llm import mixing, queries
 from fleetfuel.llm.mixing import Mixture, Smoothed, draw_mixture, fit_mixture
-from fleetfuel.llm.topics import with_topics
+from fleetfuel.llm.topics import learn_topics, with_topics
 from tests.builders import values
 from tests.llm.support import documents
 
@@ -73,7 +74,8 @@ def test_targets_that_cannot_be_met_together_show_in_the_residuals(spark):
 
 def test_topics_and_token_counts(spark):
     rows = [(1, None), (2, ""), (3, "Court, COURT; a doctor's patient"), (4, "court doctor"), (5, "x " * 10**5 + "api")]
-    assert values(with_topics(documents(spark, rows, ["topic"])), "doc_id", "topic", "n_tokens") == [
+    topics = {"law": ["court"], "health": ["doctor", "patient"], "computing": ["api"]}
+    assert values(with_topics(documents(spark, rows, ["topic"]), topics), "doc_id", "topic", "n_tokens") == [
         (1, "general", 0),
         (2, "general", 0),
         (3, "health", 6),
@@ -82,6 +84,19 @@ def test_topics_and_token_counts(spark):
     ]
 
 
+def test_learned_topics_tell_planted_subjects_apart_within_each_language(spark):
+    draw = random.Random(0)
+    rows = [
+        (number, [f"{lang}{subject}word{draw.randrange(40)}" for subject in [number % 3] * 15 + ["any"] * 10], lang)
+        for number, lang in enumerate(["north", "south"] * 300)
+    ]
+    docs = documents(spark, [*rows, (None, None, None)], ["found", "word"])
+    labelled = with_topics(docs, learn_topics(docs)).where("doc_id IS NOT NULL")
+    subjects = labelled.groupBy("lang", "topic", labelled.doc_id % 3).count()
+    assert sum(values(subjects.groupBy("lang", "topic").max("count"), "`max(count)`")) > 0.95 * len(rows)
+    assert values(with_topics(docs.limit(1), learn_topics(docs.limit(0))), "topic") == ["general"]
+
+
 def test_the_query_expects_each_values_smoothed_share(spark, corpus_dir, corpus_table):
     rows = queries.mixture_sample(spark, corpus_dir).collect()
     assert len(rows) == corpus_table("documents").num_rows
