@@ -16,7 +16,7 @@ from fleetfuel.llm.mixing import draw_mixture, fit_mixture
 from fleetfuel.llm.near_duplicates import Similarity, drop_near_duplicates
 from fleetfuel.llm.queries import TRAINING_MIXTURE, read_table, word_tokenization
 from fleetfuel.llm.token_files import checksum_token_files, write_token_files
-from fleetfuel.llm.topics import with_topics
+from fleetfuel.llm.topics import learn_topics, with_topics
 from fleetfuel.scratch import materialize, scratch_folder
 from fleetfuel.session import build_session
 
@@ -55,11 +55,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def draw_training_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a sample that meets the target shares of sources, languages and topics.
+    """Keep a sample that meets the target shares of sources, languages and the topics learned from these documents.
 
     Null is a value like any other. The id decides the draw, so repeated rows stay or go together.
     """
-    described = with_topics(_packed(docs, "doc_id", "text", "lang", "source"))
+    described = with_topics(_packed(docs, "doc_id", "text", "lang", "source"), learn_topics(docs))
     drawn = draw_mixture(described, TRAINING_MIXTURE, fit_mixture(described, TRAINING_MIXTURE))
     return drawn.where("sampled").select("document.*")
 
