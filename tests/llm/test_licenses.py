@@ -1,3 +1,5 @@
+import re
+
 import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
@@ -90,3 +92,20 @@ def test_the_querys_base_phrases_agree_with_sql_and_stay_among_its_labels(spark,
         assert labels >= set(row["base_labels"].split(",")) - {""}
         assert (row.pop("score") > 0) == bool(labels)
     assert found == sql_by_id(LICENSE_BASE_PHRASES, documents=table)
+
+
+def test_the_scan_equals_trying_every_rule_on_every_text(spark, corpus_table):
+    texts = [text for text in corpus_table("documents")["text"].to_pylist() if len(text) < 1500]
+    expected, patterns = [], [(rule, re.compile(f" (?:{rule.pattern})(?= )".encode())) for rule in RULES]
+    for text in texts:
+        line = b" ".join([b"", *re.findall(rb"[0-9a-z\x80-\xff]+", text.encode().lower()), b""])
+        matches = [(rule, set(range(*found.span()))) for rule, pattern in patterns for found in pattern.finditer(line)]
+        standing = []
+        for rule, span in sorted(matches, key=lambda match: (-match[0].priority, -len(match[1]))):
+            rivals = [(other, taken) for other, taken in standing if taken & span and not other.is_base]
+            if rule.is_base or not any(other.priority > rule.priority or span <= taken for other, taken in rivals):
+                standing.append((rule, span))
+        expected.append(sorted(rule.label for rule, _ in standing if rule.label))
+    assert sum(map(bool, expected)) > 10
+    scanned = scan_licenses(documents(spark, enumerate(texts)))
+    assert values(scanned, "doc_id", "array_sort(licenses.label)") == list(enumerate(expected))

@@ -1,7 +1,8 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from functools import cache
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -31,7 +32,10 @@ def model(spark):
     return train_toxicity_model(docs, spark.createDataFrame(labels, LABELS), Training(landmarks=64))
 
 
-def test_the_kernel_agrees_with_listing_all_subsequences():
+def listed_kernel(words, landmarks):
+    """The kernel matrix by listing all subsequences."""
+
+    @cache
     def vector(word):
         weights = Counter()
         for places in combinations(range(len(word) + 2), 3):
@@ -39,14 +43,34 @@ def test_the_kernel_agrees_with_listing_all_subsequences():
                 weights["".join(f"<{word}>"[place] for place in places)] += string_kernel.DECAY**skipped
         return Counter({key: weight / np.linalg.norm(list(weights.values())) for key, weight in weights.items()})
 
-    def whole(word, landmark):
-        skipped = len(word) - len(landmark)
-        return int(skipped <= string_kernel.MOST_SKIPPED_IN_WHOLE and bool(re.fullmatch(".*".join(landmark), word)))
+    def wholes(word):
+        shortest = len(word) - string_kernel.MOST_SKIPPED_IN_WHOLE
+        return [int(len(whole) >= shortest and bool(re.fullmatch(".*".join(whole), word))) for whole in landmarks]
+
+    cosines = [[sum(weight * vector(b)[key] for key, weight in vector(a).items()) for b in landmarks] for a in words]
+    return np.power(cosines, string_kernel.DEGREE) + np.inner(list(map(wholes, words)), list(map(wholes, landmarks)))
+
 
+def test_scores_equal_summing_the_listed_kernel_over_each_sentence(spark, model):
+    texts = [[sentence(2000 + n + m, *INSULTS[: (n + m) % 3 // 2]) for m in range(1 + n % 4)] for n in range(12)]
+    expected = []
+    for sentences in texts:
+        pairs, before, margins = set(), None, []
+        for words in (written.removesuffix(".").split() for written in sentences):
+            new = {*pairwise([before, *words])} - pairs
+            pairs, before = pairs | new, words[-1]
+            kernel = listed_kernel([word for _, word in new], model.landmarks.words)
+            margins.append(model.bias + kernel.sum(0) @ model.weights)
+        density = 400 * sum(max(margin + 0.5, 0) for margin in margins) / (len(pairs) + 50)
+        evidence = [np.clip(max(margins), -1, 1), np.log1p(sum(margin > 0 for margin in margins)), np.log1p(density)]
+        expected.append(1 / (1 + np.exp(-model.curve_weights @ evidence - model.curve_bias)))
+    found = values(score_toxicity(documents(spark, enumerate(texts)), model), "doc_id", "toxicity")
+    assert [score for _, score in found] == pytest.approx(expected, abs=1e-3)
+
+
+def test_the_kernel_agrees_with_listing_all_subsequences():
     words = ["banana", "ba", "bna", "bandana", "ananas", "b", "", "бaнaн😀"]
-    cosines = [[sum(weight * vector(b)[key] for key, weight in vector(a).items()) for b in words] for a in words]
-    wholes = np.array([[whole(word, landmark) for landmark in words] for word in words])
-    kernel, landmarks = np.power(cosines, string_kernel.DEGREE) + wholes @ wholes.T, string_kernel.Landmarks(words)
+    kernel, landmarks = listed_kernel(words, words), string_kernel.Landmarks(words)
     assert landmarks.project(words, np.eye(len(words))) == pytest.approx(kernel, abs=1e-5)
     features = landmarks.project(words, landmarks.nystroem_map())
     assert features @ features.T == pytest.approx(kernel, abs=1e-4)
