@@ -79,40 +79,37 @@ def shell_sales(decoded: DataFrame, *carried: str) -> DataFrame:
 
 @built_once
 def _reading_petrol(by_response: bool) -> Steps:
-    def anywhere(holds: Column) -> Column:
-        return (F.bool_or(holds).over(Window.partitionBy("response_id")) if by_response else holds).eqNullSafe(True)
+    def is_used(name: str) -> Column:
+        return F.array_contains("names_used", name)
 
-    def is_valid(texts: str) -> Column:
+    def has_valid_sale(texts: str) -> Column:
         plate, liters, time = (F.col(texts)[SALE_FIELDS.index(name)] for name in ("plate", "liters", "event_dt"))
-        return F.when(has_plate(plate), (feed_number(liters, LITERS) > 0) & parse_time(time).isNotNull())
-
-    def flat_text(text: Column, index: Column) -> Column:
-        is_unstated = (index == SALE_FIELDS.index("amount_try")) & ~F.col("has_amounts")
-        return F.when(is_unstated, F.col("invoice_total")).otherwise(text)
+        valid = F.when(has_plate(plate), (feed_number(liters, LITERS) > 0) & parse_time(time).isNotNull())
+        return (F.bool_or(valid).over(Window.partitionBy("response_id")) if by_response else valid).eqNullSafe(True)
 
+    with_amounts = _member_texts(SALE_FIELDS, PETROL_FLAT)
+    with_invoice_totals = _member_texts(SALE_FIELDS, PETROL_FLAT | {"amount_try": PETROL_INVOICE_TOTAL})
     readings = {
-        "flat_texts": _member_texts(SALE_FIELDS, PETROL_FLAT),
+        "flat_texts": F.when(is_used(PETROL_FLAT["amount_try"]), with_amounts).otherwise(with_invoice_totals),
         "api_texts": _member_texts(SALE_FIELDS, PETROL_API),
-        "invoice_total": F.col("members")[PETROL_INVOICE_TOTAL],
-        "has_flat_plate": F.map_contains_key("members", PETROL_FLAT["plate"]),
-        "has_amounts": F.map_contains_key("members", PETROL_FLAT["amount_try"]),
     }
-    flat = anywhere(is_valid("flat_texts")) | (anywhere(F.col("has_flat_plate")) & ~anywhere(is_valid("api_texts")))
+    flat = has_valid_sale("flat_texts") | (is_used(PETROL_FLAT["plate"]) & ~has_valid_sale("api_texts"))
     chosen = {
         "layout": F.when(F.col("flat"), PETROL_FLAT_LAYOUT.name).otherwise(PETROL_API_LAYOUT.name),
         "sale_text": F.col("sale_json"),
-        "texts": F.when(F.col("flat"), F.transform("flat_texts", flat_text)).otherwise(F.col("api_texts")),
+        "texts": F.expr("if(flat, flat_texts, api_texts)"),
     }
-    return [readings, {"flat": flat, "has_amounts": anywhere(F.col("has_amounts"))}, chosen]
+    return [readings, {"flat": flat}, chosen]
 
 
 def petrol_sales(responses: DataFrame, keep_json: bool = False) -> DataFrame:
     """Petrol's sales, read by the flat names if these give a valid event in the response, else by the API names.
 
     Where neither does, the flat plate field decides, so that rejects are explained in the right terms. A response's
-    sales stem from one row, so they fit one window. A stream has no such windows, and there each sale decides alone.
+    sales stem from one row, so they fit one window. A stream has no such windows; if one of its responses mixes both
+    kinds of names, each sale decides alone.
     """
-    decoded = read_json_sales(responses, [PETROL], keep_json)
+    decoded = read_json_sales(responses, [PETROL], keep_json, [PETROL_FLAT["plate"], PETROL_FLAT["amount_try"]])
     return _in_sale_layout(derive(decoded, _reading_petrol(not responses.isStreaming)))
 
 

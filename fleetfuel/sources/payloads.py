@@ -7,7 +7,7 @@ size of a response. Everything after that is done with column expressions.
 import json
 import re
 import sys
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from functools import partial
 
 from pyspark import cloudpickle
@@ -92,12 +92,13 @@ def _decode(feed: str, body: bytes) -> dict:
     return _open_petrol(envelope) if feed == PETROL else _open_turpak(envelope)
 
 
-def _open(keep_json: bool, feed: str, body: bytes) -> tuple:
+def _open(asked: Sequence[str], keep_json: bool, feed: str, body: bytes) -> tuple:
     def read_sale(sale: dict) -> tuple:
         return list(zip(sale, map(as_text, sale.values()))), write_json(sale) if keep_json else None
 
     reply = _decode(feed, body)
-    return reply, list(reply.get("sales", ())), read_sale
+    sales = list(reply.get("sales", ()))
+    return reply | {"names_used": [name for name in asked if any(name in sale for sale in sales)]}, sales, read_sale
 
 
 def _open_as_payload(feed: str, body: bytes) -> tuple:
@@ -108,17 +109,20 @@ def _open_as_payload(feed: str, body: bytes) -> tuple:
     return reply, [reply.get("payload")], read_payload
 
 
-def read_json_sales(responses: DataFrame, feeds: Collection[str] = JSON_FEEDS, keep_json: bool = False) -> DataFrame:
+def read_json_sales(
+    responses: DataFrame, feeds: Collection[str] = JSON_FEEDS, keep_json: bool = False, asked: Sequence[str] = ()
+) -> DataFrame:
     """The rows of ``decode_sales``, with each sale's ``members`` as a map of text.
 
-    A body fails as 'bad_json', 'refused' or 'bad_payload'.
+    A body fails as 'bad_json', 'refused' or 'bad_payload'. ``names_used`` lists those of the names ``asked`` about
+    that any sale of the response has.
 
     Turpak's payload is its ``salesList``; anything there but a list refuses the request. Petrol's is JSON, or JSON
     in a string that may be escaped once more. ``shape`` tells where the sales were found: in a bare 'list', under
     one of the known keys, or nested below 'customers'. Only with ``keep_json`` does a sale have its ``sale_json``.
     """
-    of_sale = "members map<string, string>, sale_json string"
-    return decode_sales(responses, feeds, partial(_open, keep_json), _REPLY, of_sale)
+    of_response, of_sale = f"{_REPLY}, names_used array<string>", "members map<string, string>, sale_json string"
+    return decode_sales(responses, feeds, partial(_open, asked, keep_json), of_response, of_sale)
 
 
 def describe_payloads(responses: DataFrame) -> DataFrame:

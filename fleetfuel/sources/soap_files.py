@@ -53,7 +53,7 @@ SALES_RESPONSE = XmlLayout(
     tuple(
         """TRANSACTION_DATE PLATE_CD FUEL_NAME VOLUME UNIT_PRICE SALES_TOTAL_AMOUNT RETAIL_OUTLET_CODE
         RETAIL_OUTLET_NAME RTL_OTLT_PROVINCE CARD_NO DEPARTMENT_NAME DEPARTMENT_CODE VEHICLE_KM SALES_TYPE RID
-        INVOICE_NO""".split()
+        INVOICE_NO NOTE""".split()
     ),
 )
 

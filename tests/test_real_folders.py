@@ -4,6 +4,7 @@ import csv
 import io
 import os
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -21,6 +22,8 @@ from tests.brute_force.files import csv_rows
 from tests.builders import frame, inbox_file, response, values, workbook
 from tests.support import NOW
 
+VARIANTS = 7
+
 
 @pytest.fixture
 def small_splits(cluster_like):
@@ -141,9 +144,10 @@ def test_xml_files_give_the_rows_of_the_general_decoder(spark, xml_responses, xm
     )
 
     monkeypatch.setattr(soap_files, "read_soap_sales", lambda bodies, *_: soap.read_soap_sales(bodies.limit(0)))
-    in_the_jvm = soap_files.read_soap_files(spark, xml_folder)
-    assert in_the_jvm.count() > decoded.count() / 3
-    assert set(values(in_the_jvm, "failure")) == {None, "fault"}
+    in_the_jvm = set(values(soap_files.read_soap_files(spark, xml_folder), "response_id"))
+    plain = r"(?s)(?!.*CDATA).*(?:<soap:Fault>|<(?:t:)?List><(?:t:)?SALESTRANSACTIONINFO_WITH_RID.*PLATE_CD).*Envelope>"
+    known = {row["response_id"] for row in xml_responses[:-VARIANTS] if re.fullmatch(plain, row["body"])}
+    assert len(known) > 5 and known <= in_the_jvm
 
 
 def test_xml_files_are_imported_under_the_keys_of_the_feed(spark, warehouse, run, xml_responses, xml_folder):
