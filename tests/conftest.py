@@ -40,8 +40,6 @@ def cluster_like(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
-    if "TEST_DATA_DIR" not in os.environ:
-        pytest.skip("TEST_DATA_DIR does not name the folder with the sample data")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
