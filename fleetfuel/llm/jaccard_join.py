@@ -6,9 +6,10 @@ other. Each trie is joined with itself and traversed by those sets of other trie
 of its own (see ``set_trie``). Nothing is estimated, so no link is lost.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +19,13 @@ from pyspark.sql import functions as F
 
 from fleetfuel.llm.ragged import bounds_of
 from fleetfuel.llm.set_trie import OrderedSets, SetTrie
-from fleetfuel.llm.sorted_groups import map_sorted_groups
+from fleetfuel.llm.sorted_groups import Batches, map_sorted_groups
 from fleetfuel.llm.steps import result_of
 from fleetfuel.llm.texts import annotate, shingle_sets, text_of
 from fleetfuel.scaling.components import connected_components, lowest_linked
 from fleetfuel.scaling.ordering import in_slices
 from fleetfuel.scratch import materialize
 
-_LINKS = "node long, other long, common long"
 _LARGEST_WAVE = 128
 # A set takes the room of at least 2**8 tokens in its trie.
 _LEAST_SET_BITS = 8
@@ -56,7 +56,8 @@ class SimilarPairs:
     """The whole result of a join, without expanding copies.
 
     Attributes:
-        members: ``doc_id``, ``n_shingles`` and ``class_id``, the smallest id among the documents with that very set.
+        members: ``doc_id``, ``n_shingles``, ``class_id``, which is the smallest id among the documents with that very
+            set, and ``n_links``, the number of other documents that it is linked with, copies included.
         links: ``class_id`` and a not smaller ``other_class_id`` of two linked sets, ``n_common`` and ``jaccard``.
     """
 
@@ -85,8 +86,9 @@ def _list_grams(join: JaccardJoin, texts: pa.Array) -> dict:
 def _distinct_sets(described: DataFrame) -> DataFrame:
     """One ``node`` per set, with the ``origin`` of one text that has it. Copies merge before the shuffle."""
     one = F.expr("min(struct(origin, n_shingles, screened)) AS one")
-    merged = described.where("n_shingles > 0").groupBy("digest").agg(F.min("origin.doc_id").alias("class_id"), one)
-    return merged.selectExpr("monotonically_increasing_id() AS node", "digest", "class_id", "one.*")
+    alike = described.where("n_shingles > 0").groupBy("digest")
+    merged = alike.agg(F.min("origin.doc_id").alias("class_id"), F.count("*").alias("copies"), one)
+    return merged.selectExpr("monotonically_increasing_id() AS node", "digest", "class_id", "copies", "one.*")
 
 
 def _contenders(sets: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -137,7 +139,7 @@ def _as_ordered_sets(rows: pa.Table) -> OrderedSets:
     return OrderedSets(tokens.flatten().to_numpy(), weights.flatten().to_numpy(), bounds, rows["n_shingles"].to_numpy())
 
 
-def _list_prefixes(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_prefixes(percent: int, batches: Batches) -> Batches:
     """The tokens at which each set could begin to overlap with a similar one, and its ``reach`` from there on."""
     for batch in batches:
         sets = _as_ordered_sets(pa.table(batch))
@@ -146,44 +148,60 @@ def _list_prefixes(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield rows.append_column("token", sets.tokens[at]).append_column("reach", sets.remaining()[at])
 
 
-def _traverse(percent: int, every_link: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Build one trie from the stored sets, which come first, and let all seekers stream past it.
-
-    Unless ``every_link`` is wanted, linked sets take one label, and what has a seeker's label is not searched. Seekers
-    come in growing waves, so the first few join a crowd of near copies and the rest find nothing left to do.
-    """
+def _stored_and_seekers(batches: Batches) -> tuple[pa.Table, Iterator[pa.Table]]:
+    """The sets of one trie, which come first, and as a stream those that are to traverse it."""
     parts = []
     for batch in batches:
         parts.append(batch)
         if batch["is_stored"].false_count:
             break
     arrived = pa.Table.from_batches(parts)
-    stored = arrived.filter(arrived["is_stored"])
-    trie = SetTrie(_as_ordered_sets(stored), percent)
-    stored_names = known_names = stored["component"].to_numpy()
+    seekers = (rows.filter(rows["seeks"]) for rows in chain([arrived], map(pa.table, batches)))
+    return arrived.filter(arrived["is_stored"]), seekers
+
+
+def _waves(count: int) -> Iterator[np.ndarray]:
+    first = 0
+    while first < count:
+        wave = np.arange(first, min(2 * first + 1, first + _LARGEST_WAVE, count))
+        yield wave
+        first += len(wave)
+
+
+def _list_links(percent: int, batches: Batches) -> Batches:
+    """Every link between a seeker and a set of one trie, with their ``common`` n-grams."""
+    stored, stream = _stored_and_seekers(batches)
+    trie, stored_nodes = SetTrie(_as_ordered_sets(stored), percent), stored["node"].to_numpy()
+    for seekers in stream:
+        sets, nodes = _as_ordered_sets(seekers), seekers["node"].to_numpy()
+        for wave in _waves(len(sets)):
+            for probe, match, common in trie.matches(sets.take(wave), nodes[wave], stored_nodes):
+                yield pa.record_batch({"node": nodes[wave[probe]], "other": stored_nodes[match], "common": common})
 
-    while arrived is not None:
-        seekers = arrived.filter(arrived["seeks"])
-        sets, first = _as_ordered_sets(seekers), 0
-        named = np.concatenate([stored_names, known_names, seekers["component"].to_numpy()])
+
+def _merge_groups(percent: int, batches: Batches) -> Batches:
+    """One edge for each merger of two groups that a link between a seeker and a set of one trie brings about.
+
+    What is in a seeker's group already is not searched. Seekers come in growing waves, so the first few unite a crowd
+    of near copies and the rest find nothing left to do.
+    """
+    stored, stream = _stored_and_seekers(batches)
+    trie = SetTrie(_as_ordered_sets(stored), percent)
+    first_groups = present_groups = stored["component"].to_numpy()
+    for seekers in stream:
+        sets = _as_ordered_sets(seekers)
+        named = np.concatenate([first_groups, present_groups, seekers["component"].to_numpy()])
         names, numbers = np.unique(named, return_inverse=True)
-        of_stored, of_known, of_seeker = np.split(numbers, [len(stored), 2 * len(stored)])
-        label = lowest_linked(len(names), of_stored, of_known)
-        while first < len(sets):
-            wave = np.arange(first, min(2 * first + 1, first + _LARGEST_WAVE, len(sets)))
-            first += len(wave)
-            if not (found := list(trie.matches(sets.take(wave), label[of_seeker[wave]], label[of_stored]))):
-                continue
-            probe, match, common = map(np.concatenate, zip(*found))
-            links = {"node": seekers["node"].take(wave[probe]), "other": stored["node"].take(match), "common": common}
-            links = pa.table(links)
-            if not every_link:
-                ends = label[of_seeker[wave[probe]]], label[of_stored[match]]
-                links = links.take(np.unique(ends[0] * len(names) + ends[1], return_index=True)[1])
-                label = lowest_linked(len(names), *ends)[label]
-            yield from links.to_batches()
-        known_names = names[label[of_stored]]
-        arrived = next(map(pa.table, batches), None)
+        of_stored, of_present, of_seeker = np.split(numbers, [len(stored), 2 * len(stored)])
+        group = before = lowest_linked(len(names), of_stored, of_present)
+        for wave in _waves(len(sets)):
+            seeking, sought = group[of_seeker[wave]], group[of_stored]
+            steps = trie.matches(sets.take(wave), seeking, sought)
+            if links := [(seeking[probe], sought[match]) for probe, match, _ in steps]:
+                group = lowest_linked(len(names), *np.concatenate(links, axis=1))[group]
+        is_merged = (before == np.arange(len(names))) & (group != before)
+        yield pa.record_batch({"node": names[is_merged], "other": names[group[is_merged]]})
+        present_groups = names[group[of_stored]]
 
 
 class _Forest:
@@ -202,10 +220,10 @@ class _Forest:
         schema = "node long, trie long, n_shingles long, token long, reach long"
         self._prefixes = materialize(self._stored.mapInArrow(partial(_list_prefixes, join.percent), schema), "prefixes")
 
-    def documents(self, names: DataFrame, name: str) -> DataFrame:
-        """Every input row with the ``name`` of its set's ``digest``, or else with its own id as that."""
+    def documents(self, names: DataFrame, name: str, *further: str) -> DataFrame:
+        """Every input row with the ``name`` of its set's ``digest``, or else its own id, and ``further`` figures."""
         rows = self._described.join(names, "digest", "left")
-        return rows.selectExpr("origin.doc_id", "n_shingles", f"coalesce({name}, origin.doc_id) AS {name}")
+        return rows.selectExpr("origin.doc_id", "n_shingles", f"coalesce({name}, origin.doc_id) AS {name}", *further)
 
     def leaders_visits(self) -> DataFrame:
         """Send the set that has most left at a token to the other tries with that token."""
@@ -229,16 +247,23 @@ class _Forest:
         wanted = "(has_main OR target < trie) AND NOT sole_group <=> component"
         return self._visits(unsettled.where("component != main"), directory, wanted)
 
-    def links(self, visits: DataFrame, groups: DataFrame | None = None, every_link: bool = False) -> DataFrame:
-        """The links that the visits find. Without ``groups`` of an earlier pass, each trie is also joined to itself."""
+    def mergers(self, visits: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+        """Edges that connect whatever the links that the visits find would connect, beyond the known ``groups``."""
+        return self._traversed(visits, groups, _merge_groups, "node long, other long")
+
+    def links(self, visits: DataFrame) -> DataFrame:
+        """All links that the visits find, some in both directions."""
+        return self._traversed(visits, None, _list_links, "node long, other long, common long")
+
+    def _traversed(self, visits: DataFrame, groups: DataFrame | None, traverse: Callable, schema: str) -> DataFrame:
+        """Let the visitors traverse their tries. Without ``groups`` of an earlier pass, its own sets do so too."""
         sets = _with_components(self._stored, groups)
         at_home = sets if groups is None else sets.join(visits.select("trie").distinct(), "trie", "left_semi")
         at_home = at_home.withColumns({"is_stored": F.lit(True), "seeks": F.lit(groups is None)})
         visitors = sets.drop("trie").join(visits, "node").withColumns({"is_stored": F.lit(False), "seeks": F.lit(True)})
-        traverse = partial(_traverse, self._join.percent, every_link)
         central_first = [F.desc("is_stored"), F.expr("n_shingles / n_shared"), "node"]
-        found = map_sorted_groups(at_home.unionByName(visitors), ["trie"], central_first, traverse, _LINKS)
-        return materialize(found, "links")
+        meetings, traverse = at_home.unionByName(visitors), partial(traverse, self._join.percent)
+        return materialize(map_sorted_groups(meetings, ["trie"], central_first, traverse, schema), "links")
 
     def _directory(self, prefixes: DataFrame, *facts: str) -> DataFrame:
         """For each token and ``target`` trie, the bounds that tell whether a set could find a link there."""
@@ -278,8 +303,8 @@ def similar_groups(
 
     def steps() -> DataFrame:
         forest = _Forest(docs, join, id_column, text_column)
-        groups = connected_components(forest.links(forest.leaders_visits()).drop("common"))
-        further = forest.links(forest.remaining_visits(groups), groups).drop("common")
+        groups = connected_components(forest.mergers(forest.leaders_visits()))
+        further = forest.mergers(forest.remaining_visits(groups), groups)
         groups = connected_components(further.union(groups.select("node", "component")))
         grouped = materialize(_with_components(forest.sets.select("node", "digest", "class_id"), groups), "grouped")
         names = materialize(grouped.groupBy("component").agg(F.min("class_id").alias("component_id")), "group-names")
@@ -296,12 +321,15 @@ def similar_pairs(
     A crowd of near copies has quadratically many links; ``similar_groups`` connects it without listing them.
     """
     forest = _Forest(docs, join, id_column, text_column)
-    links = forest.links(forest.remaining_visits(), every_link=True)
+    links = forest.links(forest.remaining_visits())
     links = links.selectExpr("least(node, other) AS node", "greatest(node, other) AS other", "common").distinct()
-    classes = forest.sets.selectExpr("node", "struct(class_id, n_shingles) AS one")
-    named = links.join(classes, "node").join(classes.toDF("other", "two"), "other")
+    classes = forest.sets.selectExpr("node", "struct(class_id, n_shingles, copies) AS one")
+    named = materialize(links.join(classes, "node").join(classes.toDF("other", "two"), "other"), "linked-classes")
+    partners = named.select("node", "two.copies").union(named.select("other", "one.copies"))
+    partners = partners.groupBy("node").agg(F.sum("copies").alias("partners"))
+    counted = forest.sets.select("node", "digest", "class_id", "copies").join(partners, "node", "left")
     return SimilarPairs(
-        forest.documents(forest.sets.select("digest", "class_id"), "class_id"),
+        forest.documents(counted, "class_id", "coalesce(copies - 1, 0) + coalesce(partners, 0) AS n_links"),
         named.selectExpr(
             "least(one, two).class_id AS class_id",
             "greatest(one, two).class_id AS other_class_id",

@@ -1,5 +1,6 @@
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 
 import numpy as np
 import pytest
@@ -105,6 +106,10 @@ def test_every_link_between_different_sets_is_listed_once(spark, edited_copies):
     assert dict(pairs.members.select("doc_id", "class_id").collect()) == {
         doc_id: classes[grams_of(text, 3)] for doc_id, text in edited_copies
     }
+    partners = Counter(chain(*all_links([grams_of(text, 3) for _, text in edited_copies], 80)))
+    assert dict(pairs.members.select("doc_id", "n_links").collect()) == {
+        doc_id: partners[number] for number, (doc_id, _) in enumerate(edited_copies)
+    }
     linked = [(sets[one], sets[other]) for one, other in all_links(sets, 80)]
     expected = [(classes[one], classes[two], len(one & two), len(one & two) / len(one | two)) for one, two in linked]
     assert sorted(map(tuple, pairs.links.collect())) == expected
