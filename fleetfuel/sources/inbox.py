@@ -193,14 +193,12 @@ def record_rows(tables: DataFrame, names: Sequence[str], positions: Column) -> D
 
 def record_cells(tables: DataFrame) -> DataFrame:
     """The tables in long form: one row per file, record and named column. Of equal names the first counts."""
-    names = F.expr("array_distinct(filter(header, name -> name != '' AND record_count > 0))")
-    records = explode_records(tables.withColumn("names", names), "file_id", "header", "names")
-    return explode_computed(records, "names", "name_no", "column_name").selectExpr(
-        "file_id",
-        "record_no",
-        "column_name",
-        "nullif(get(cells, int(array_position(header, column_name)) - 1), '') AS cell_text",
-    )
+    names = "array_distinct(filter(header, name -> name != '' AND record_count > 0))"
+    columns = F.expr(f"transform({names}, name -> (name, int(array_position(header, name)) - 1 AS index))")
+    records = explode_records(tables.withColumn("columns", columns), "file_id", "columns")
+    named = F.expr("transform(columns, column -> (column.name AS column_name, get(cells, column.index) AS text))")
+    cells = explode_computed(records.withColumn("named", named), "named", "cell_no", "cell")
+    return cells.selectExpr("file_id", "record_no", "cell.column_name", "nullif(cell.text, '') AS cell_text")
 
 
 def csv_upload_rows(files: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfuel.filesystem import SharedPath
-from fleetfuel.functions.arrays import text_array
 from fleetfuel.scaling.ordering import numbered, numbered_slices
 from fleetfuel.scratch import materialize
 from fleetfuel.settings import DEFAULTS, Settings
@@ -69,7 +68,7 @@ def large_files(listed: DataFrame) -> list[str]:
 def with_contents(listed: DataFrame, path: str, except_for: Collection[str] = ()) -> DataFrame:
     """The files that were listed under a path with their ``content``. The addresses ``except_for`` stay unopened."""
     scan = listed.sparkSession.read.format("binaryFile").load(path)
-    scan = scan.where(~F.array_contains(text_array(except_for), file_uri()))
+    scan = scan.where(~file_uri().isin(list(except_for)))
     filled = scan.select(file_uri().alias("uri"), "content").join(listed.where("length > 0"), "uri")
     return filled.unionByName(listed.where("length = 0").withColumn("content", F.lit(b"")))
 
