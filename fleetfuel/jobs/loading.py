@@ -96,9 +96,9 @@ def append_new_events(tx: Transaction, batch: DataFrame, arrival: Sequence[str])
 
 def winning_changes(stored: DataFrame, changes: DataFrame, preference: Order) -> DataFrame:
     """The ``identity`` of each change that sorts before all its stored rivals, and the ``rival_months`` of these."""
-    rivals = stored.join(changes, "identity", "left_semi").withColumn("is_change", F.lit(False))
+    rivals = first_per_key(stored.join(changes, "identity", "left_semi"), ["identity", "year_month"], preference)
     rival_months = F.expr("collect_set(if(is_change, NULL, year_month)) OVER (PARTITION BY identity)")
-    contenders = rivals.unionByName(changes.withColumn("is_change", F.lit(True)))
+    contenders = rivals.selectExpr("*", "false AS is_change").unionByName(changes.selectExpr("*", "true AS is_change"))
     contenders = contenders.withColumn("rival_months", rival_months)
     winners = first_per_key(contenders, ["identity"], [*preference, "is_change"])
     return winners.where("is_change").select("identity", "rival_months")

@@ -28,7 +28,7 @@ LOADED_FEEDS = tuple(FEED_SOURCES)
 XML_FEEDS = (SHELL_SALES, SHELL_ONLINE)
 JSON_FEEDS = (PETROL, TURPAK)
 
-SALES_PER_BATCH = 4096
+_SALES_PER_BATCH = 4096
 _BYTES_PER_BATCH = 8 * 2**20
 _ACCOUNT = pa.schema({"sale_no": "int32", "failure": "string", "failed_body": "binary", "sale_count": "int64"})
 
@@ -71,7 +71,7 @@ def _sale_batches(
             for sale_no, sale in enumerate(map(read_sale, sales), 1) if count else enumerate(no_sale):
                 rows.append((number, sale_no, *stated, *sale))
                 size += len(body or b"") // max(count, 1)
-                if len(rows) >= SALES_PER_BATCH or size >= _BYTES_PER_BATCH:
+                if len(rows) >= _SALES_PER_BATCH or size >= _BYTES_PER_BATCH:
                     yield as_batch(batch, rows)
                     rows, size = [], 0
         yield as_batch(batch, rows)

@@ -14,6 +14,9 @@ from fleetfuel.settings import DEFAULTS
 from fleetfuel.tables import Table
 from fleetfuel.warehouse import Transaction, Warehouse
 
+# A pattern that no file name matches.
+_NO_FILE = "/"
+
 
 @dataclass(frozen=True)
 class Sink:
@@ -76,7 +79,7 @@ def replay(
     folder, _, name = path.rstrip("/").rpartition("/")
 
     def delivery(number: int, landed: int) -> DataFrame:
-        reader = spark.readStream.schema(table.schema).option("pathGlobFilter", "*" if number <= landed else "/")
+        reader = spark.readStream.schema(table.schema).option("pathGlobFilter", "*" if number <= landed else _NO_FILE)
         after, last = ranges[number]
         return reader.parquet(f"{folder or '.'}/{{{name}}}").where(f"{arrival} > {after} AND {arrival} <= {last}")
 

@@ -1,4 +1,4 @@
-"""The graph, forecast and anomaly operators, against brute force and against held-out truth."""
+"""The analyses, against worked examples, brute force and held-out truth."""
 
 import random
 from collections import defaultdict
@@ -7,14 +7,16 @@ from datetime import datetime, timedelta
 import pyarrow as pa
 import pytest
 
+from fleetfuel.operators.assignments import charge_periods, driver_periods
 from fleetfuel.operators.card_groups import connected_components
 from fleetfuel.operators.forecast import forecast_errors, forecast_month
 from fleetfuel.operators.habits import describe_fills, learn_habits, score_fills
+from fleetfuel.operators.prices import station_prices
 from fleetfuel.plans.analytics import month_end_forecast, unusual_fill_scores
 from fleetfuel.plans.folder import read
-from fleetfuel.tables import FUEL_EVENTS
+from fleetfuel.tables import DRIVER_ROSTER, FUEL_EVENTS
 from tests.brute_force.cards import reachable
-from tests.builders import event, frame, values
+from tests.builders import event, frame, roster_entry, values
 
 CUTOFF = datetime(2026, 4, 16)
 
@@ -95,3 +97,26 @@ def test_every_distinct_fill_of_the_sample_gets_one_finite_score(spark, sample):
     assert values(
         scores, "count(*)", "count(DISTINCT ingest_seq)", "count_if(score BETWEEN 0 AND 1e6)"
     ) == [(fills,) * 3]
+
+
+def test_a_refuelling_falls_to_the_period_with_the_nearest_roster_and_a_returning_driver_starts_anew(spark):
+    entries = [("01", "Ada"), ("05", " Ada "), ("09", "Bo"), ("12", " "), ("20", "Ada")]
+    roster = frame(spark, DRIVER_ROSTER, *(roster_entry("A", f"2026-05-{day}", name) for day, name in entries))
+    fills = {"2025-01-01": 1, "2026-05-07 23:59:59": 2, "2026-05-08": 4, "2026-05-14": 8}
+    events = frame(spark, FUEL_EVENTS, event("B", 16), *(event("a", liters, time) for time, liters in fills.items()))
+    assert values(charge_periods(driver_periods(roster), events), "plate", "period_no", "driver", "liters") == [
+        ("A", 1, "Ada", 3),
+        ("A", 2, "Bo", 12),
+        ("A", 3, "Ada", 0),
+        ("B", 0, None, 16),
+    ]
+
+
+def test_a_price_rise_counts_against_no_station(spark):
+    sales = [("01", "Cheap", 90), ("01", "DEAR", 110), ("02", "dear.", 200), ("03", "Late", 400)]
+    events = (
+        event(station, 10, f"2026-05-{day}", station_name=station, amount_try=amount, fuel_type_raw="Motorin")
+        for day, station, amount in sales
+    )
+    compared = station_prices(frame(spark, FUEL_EVENTS, *events))
+    assert values(compared, "station", "round(price_index, 1)") == [("cheap", 90), ("dear", 103.3), ("late", 100)]

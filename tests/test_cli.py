@@ -2,12 +2,14 @@ import json
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from fleetfuel.cli import main
 from fleetfuel.jobs.archive import load_archive
-from fleetfuel.tables import ALERT_LOG, TURPAK_SALES, VEHICLE_LIMITS
-from tests.builders import frame, pump_sale, values
+from fleetfuel.plans.folder import adopt_tables
+from fleetfuel.tables import ALERT_LOG, API_RESPONSES, FUEL_EVENTS, TURPAK_SALES, VEHICLE_LIMITS
+from tests.builders import as_arrow, frame, pump_sale, turpak_response, values
 
 
 def test_a_limit_file_and_settings_decide_the_alerts_of_a_sync(spark, sample, warehouse, tmp_path):
@@ -54,3 +56,26 @@ def test_analysts_get_totals_from_the_stored_archive_and_see_later_loads(spark,
     assert main(["superseded", warehouse.root], spark) == 0
     [folder] = capsys.readouterr().out.splitlines()
     assert "pump_archive/batch=v1-" in folder
+
+
+def test_edits_checks_and_publishing_work_on_one_warehouse(spark, sample, warehouse, run, tmp_path, capsys):
+    run(adopt_tables, sample.folder, FUEL_EVENTS, VEHICLE_LIMITS)
+    landed = f"{sample.folder}/{{}}.parquet".format
+    commands = [
+        ["edit", warehouse.root, landed("admin_edits"), "--receipts", landed("alert_receipts")],
+        ["check", warehouse.root],
+        ["publish", warehouse.root, str(tmp_path), landed("tank_reports"), landed("tracker_units"), "--month=2026-04"],
+    ]
+    assert [main(command, spark) for command in commands] == [0, 0, 0]
+    assert re.search("(?s)delivered.*out_of_scope.*fuel_report_2026-04/Summary", capsys.readouterr().out)
+    assert [folder.name for folder in tmp_path.glob("fuel_*")] == ["fuel_report_2026-04"]
+
+
+def test_a_stream_with_a_watermark_prints_what_it_drops(spark, warehouse, tmp_path, capsys):
+    (tmp_path / "landed").mkdir()
+    command = ["stream", warehouse.root, str(tmp_path / "landed"), str(tmp_path / "progress"), "ingest"]
+    for day in ("2026-05-27", "2026-05-01"):
+        delivery = as_arrow(API_RESPONSES, [turpak_response({"saleBegin": day})])
+        pq.write_table(delivery, tmp_path / "landed" / f"{day}.parquet")
+        assert main([*command, "--watermark", "2 days"], spark) == 0
+    assert "dropped 1 late sales" in capsys.readouterr().out
