@@ -155,7 +155,7 @@ def test_cells_agree_with_brute_force(spark, texts):
 
 
 def csv_records(text):
-    return F.transform(csv_lines(text, F.lit("|")), lambda line: csv_cells(line, F.lit("|"), 20))
+    return F.transform(csv_lines(text, F.lit("|")), lambda line: csv_cells(line, F.lit("|")))
 
 
 @generated
