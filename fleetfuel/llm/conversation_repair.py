@@ -3,10 +3,15 @@
 A sound conversation is empty, or an optional system turn and then one or more pairs of a user's and an assistant's
 turn. Edits are planned from a few small numbers per turn (see ``edit_paths``) and then joined to the turns, so the
 texts of a conversation never meet in one task.
+
+The sorted turns are cut into pieces of bounded size, wherever the cut may fall, and each piece is planned by itself.
+A conversation that has several first settles, from a small table for each, in which states its repair crosses the
+cuts. One that holds a third of all turns is thus spread over the cluster like any other rows.
 """
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +27,18 @@ from fleetfuel.llm.edit_paths import (
     OTHER,
     SOUND,
     SYSTEM,
+    UNCUT,
     UNUSABLE,
     USER,
     EditCosts,
     cheapest_edits,
+    passages,
+    states_at_cuts,
 )
 from fleetfuel.llm.ragged import binary_array, bounds_of, owners, runs_within, struct_lists
 from fleetfuel.llm.steps import result_of
 from fleetfuel.scaling.ordering import in_slices
+from fleetfuel.scratch import materialize
 
 ROLE_NAMES = {SYSTEM: "system", USER: "user", ASSISTANT: "assistant"}
 SENTENCE_ENDS = (".", "!", "?")
@@ -37,7 +46,9 @@ FAULTS = ("blank", "duplicate", "truncated")
 
 _WHITE_SPACE = " \t\n\v\f\r"
 _TURNS_AT_ONCE = 2**16
-_PLAN = "illegal long, cost long, audit string, kept array<struct<place: long, new_role: string>>"
+_PIECE = ["conv_id", "piece"]
+_LEGAL_NEIGHBOURS = [(role, then) for role, followers in FOLLOWERS.items() for then in followers if then != END]
+_PLAN = "cost long, audit string, kept array<struct<place: long, new_role: string>>"
 
 
 @dataclass(frozen=True)
@@ -80,27 +91,66 @@ def _outline() -> Column:
     return F.struct("place", role.otherwise(OTHER).alias("role"), condition.alias("condition"))
 
 
-def _illegal_neighbours(roles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    is_legal = np.zeros((OTHER + 1,) * 2, bool)
-    for role, followers in FOLLOWERS.items():
-        is_legal[role, [follower for follower in followers if follower != END]] = True
-    conversation = owners(bounds)
-    at_fault = (conversation[1:] == conversation[:-1]) & ~is_legal[roles[:-1], roles[1:]]
-    return np.bincount(conversation[1:][at_fault], minlength=len(bounds) - 1)
+def _is_illegal(role: str, next_role: str) -> str:
+    """SQL that tells whether two neighbours have roles that may not follow each other."""
+    legal = " OR ".join(f"({role} = {one} AND {next_role} = {other})" for one, other in _LEGAL_NEIGHBOURS)
+    return f"{role} IS NOT NULL AND {next_role} IS NOT NULL AND NOT ({legal})"
+
+
+def _pieces(faults: DataFrame, piece_turns: int) -> DataFrame:
+    """The ``outline`` of each ``piece`` of each conversation, and all that can be counted within it."""
+    pieces = faults.groupBy("conv_id", F.expr(f"place DIV {piece_turns}").alias("piece")).agg(
+        F.min("turn").alias("first_number"),
+        F.max("turn").alias("last_number"),
+        F.size(F.collect_set("turn")).alias("numbers"),
+        *(F.count_if(F.col("fault") == fault).alias(fault) for fault in FAULTS),
+        F.sort_array(F.collect_list(_outline())).alias("outline"),
+    )
+    illegal = f"size(filter(outline, (own, i) -> {_is_illegal('get(outline, i - 1).role', 'own.role')})) AS illegal"
+    return pieces.selectExpr("*", illegal, "outline[0].role AS first_role", "element_at(outline, -1).role AS last_role")
+
+
+def _dealt(pieces: DataFrame) -> DataFrame:
+    """Spread the pieces over all tasks. They are tiny on disk but costly to plan, so their size must not decide."""
+    return pieces.repartition(int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_PIECE)
+
 
+def _crossings(pieces: DataFrame, costs: EditCosts) -> DataFrame:
+    """For the pieces of those conversations that were cut, the states of their ``entry`` and ``exit``."""
 
-def _plan(costs: EditCosts, outlines: pa.ListArray) -> pa.StructArray:
-    """The repair of each conversation. A ``kept`` turn has its ``place``, unless inserted, and maybe a new role."""
+    @F.arrow_udf("array<long>")
+    def passages_of(outlines: pa.Array, is_last: pa.Array) -> pa.Array:
+        tables = []
+        for outline, last in zip(outlines, is_last.to_pylist()):
+            _, roles, conditions = (field.to_numpy() for field in outline.values.flatten())
+            tables.append(passages(roles, conditions, last, costs))
+        return pa.array(tables, pa.list_(pa.int64()))
+
+    @F.arrow_udf("array<array<int>>")
+    def ends_of(conversations: pa.Array) -> pa.Array:
+        ends = [list(pairwise([UNCUT, *states_at_cuts(tables.as_py()), UNCUT])) for tables in conversations]
+        return pa.array(ends, pa.list_(pa.list_(pa.int32())))
+
+    cut = pieces.groupBy("conv_id").agg(F.count("*").alias("pieces"), F.max("piece").alias("last")).where("pieces > 1")
+    ways = _dealt(pieces).join(pieces.select("conv_id", "piece").join(cut, "conv_id"), _PIECE)
+    ways = ways.select(*_PIECE, passages_of("outline", F.expr("piece = last")).alias("passages"))
+    routes = ways.groupBy("conv_id").agg(F.expr("sort_array(collect_list(struct(piece, passages))) AS ways"))
+    routes = routes.select("conv_id", "ways.piece", ends_of("ways.passages").alias("ends"))
+    crossings = routes.selectExpr("conv_id", "inline(arrays_zip(piece, ends))")
+    return crossings.selectExpr(*_PIECE, "ends[0] AS entry", "ends[1] AS exit")
+
+
+def _plan(costs: EditCosts, outlines: pa.ListArray, entries: np.ndarray, exits: np.ndarray) -> pa.StructArray:
+    """The repair of each piece. A ``kept`` turn has its ``place``, unless inserted, and maybe a new role."""
     bounds = bounds_of(outlines.value_lengths().to_numpy())
     places, roles, conditions = (field.to_numpy() for field in outlines.flatten().flatten())
-    edits = cheapest_edits(roles, conditions, bounds, costs)
+    edits = cheapest_edits(roles, conditions, bounds, costs, entries, exits)
     stays = edits.letters != ord("D")
     conversation, letters = owners(edits.bounds)[stays], edits.letters[stays]
     source = pa.array(bounds[conversation] + edits.turns[stays], mask=letters == ord("I"))
     names = pa.array([ROLE_NAMES[role] for role in sorted(ROLE_NAMES)])
     new_role = names.take(pa.array(edits.roles[stays], mask=letters == ord("K")))
     plans = {
-        "illegal": _illegal_neighbours(roles, bounds),
         "cost": edits.costs,
         "audit": binary_array(edits.letters, edits.bounds).cast(pa.binary()).cast(pa.string()),
         "kept": struct_lists(conversation, len(outlines), place=pa.array(places).take(source), new_role=new_role),
@@ -108,27 +158,46 @@ def _plan(costs: EditCosts, outlines: pa.ListArray) -> pa.StructArray:
     return pa.record_batch(plans).to_struct_array()
 
 
-def _plans(faults: DataFrame, costs: EditCosts) -> DataFrame:
+def _plans(faults: DataFrame, costs: EditCosts, piece_turns: int) -> DataFrame:
     @F.arrow_udf(_PLAN)
-    def plan(outlines: pa.Array) -> pa.Array:
+    def plan(outlines: pa.Array, entries: pa.Array, exits: pa.Array) -> pa.Array:
+        entries, exits = (states.fill_null(UNCUT).to_numpy() for states in (entries, exits))
         runs = runs_within(outlines.value_lengths().to_numpy() + 1, _TURNS_AT_ONCE)
-        return pa.concat_arrays([_plan(costs, outlines[run]) for run in runs])
-
-    numbers = "CAST(max(turn) AS decimal(20)) - min(turn) + 1"
-    conversations = faults.groupBy("conv_id").agg(
-        F.expr(f"try_cast(coalesce({numbers} - size(collect_set(turn)), 0) AS long) AS gaps"),
-        *(F.count_if(F.col("fault") == fault).alias(fault) for fault in FAULTS),
-        F.sort_array(F.collect_list(F.when(F.isnotnull("place"), _outline()))).alias("outline"),
+        return pa.concat_arrays([_plan(costs, outlines[run], entries[run], exits[run]) for run in runs])
+
+    pieces = materialize(_pieces(faults, piece_turns), "pieces")
+    planned = _dealt(pieces).join(_crossings(pieces, costs), _PIECE, "left")
+    planned = planned.withColumn("plan", plan("outline", "entry", "exit"))
+    return planned.selectExpr("* EXCEPT (outline, entry, exit, plan)", "plan.*", "size(plan.kept) AS n_kept")
+
+
+def _report(plans: DataFrame, further_ids: DataFrame | None) -> DataFrame:
+    """Add up each conversation's pieces, and what lies across their cuts."""
+    pieces = plans.drop("kept")
+    if further_ids is not None:
+        pieces = pieces.unionByName(further_ids.distinct(), allowMissingColumns=True)
+    in_order = "OVER (PARTITION BY conv_id ORDER BY piece)"
+    before = (f"lag(last_{name}) {in_order} AS {name}_before" for name in ("role", "number"))
+    spanned = "CAST(max(last_number) AS decimal(20)) - min(first_number) + 1"
+    numbers = "sum(numbers) - count_if(first_number = number_before)"
+    totals = (
+        f"try_cast(coalesce({spanned} - ({numbers}), 0) AS long) AS gaps",
+        *(f"coalesce(sum({fault}), 0) AS {fault}" for fault in FAULTS),
+        f"coalesce(sum(illegal), 0) + count_if({_is_illegal('role_before', 'first_role')}) AS illegal",
+        "coalesce(sum(cost), 0) AS cost",
+        "array_join(sort_array(collect_list(struct(piece, audit))).audit, '') AS audit",
     )
-    return conversations.withColumn("plan", plan("outline")).select("conv_id", "gaps", *FAULTS, "plan.*")
+    return pieces.selectExpr("*", *before).groupBy("conv_id").agg(*map(F.expr, totals))
 
 
 def _repaired_turns(plans: DataFrame, placed: DataFrame) -> DataFrame:
-    kept = plans.selectExpr("conv_id", "posexplode(kept) AS (turn, kept)").select("conv_id", "turn", "kept.*")
+    offsets = plans.selectExpr(*_PIECE, "sum(n_kept) OVER (PARTITION BY conv_id ORDER BY piece) - n_kept AS offset")
+    kept = plans.join(offsets, _PIECE).selectExpr("conv_id", "offset", "posexplode(kept) AS (position, kept)")
+    kept = kept.selectExpr("conv_id", "offset + position AS turn", "kept.*")
     inserted = kept.where("place IS NULL").selectExpr("conv_id", "turn", "new_role", "''", "'I'")
     edit = "if(new_role IS NULL, 'K', 'R') AS edit"
     own = kept.join(placed.select("place", "role", "text"), "place")
-    return own.selectExpr("conv_id", "bigint(turn)", "coalesce(new_role, role) AS role", "text", edit).union(inserted)
+    return own.selectExpr("conv_id", "turn", "coalesce(new_role, role) AS role", "text", edit).union(inserted)
 
 
 def repair_conversations(
@@ -136,6 +205,7 @@ def repair_conversations(
     conversations: DataFrame | None = None,
     costs: EditCosts = EditCosts(),
     columns: TurnColumns = TurnColumns(),
+    piece_turns: int = 2**14,
 ) -> Repairs:
     """Repair the conversations whose turns are the ``rows``. Those of ``conversations`` are reported even if empty.
 
@@ -147,10 +217,10 @@ def repair_conversations(
     Turns are ordered by number, null first; equal numbers by role and then by text, so repeated rows are duplicates.
     A null role or text is empty. Null numbers leave no gap, and ``gaps`` beyond 64 bits are null. Rows of no
     conversation and other columns are ignored, and no rows give no rows. An empty conversation has zeros and no edits.
+
+    A piece holds at most ``piece_turns`` turns, which bounds the memory for planning and changes no result.
     """
     placed = in_slices(columns.turns(rows), ["conv_id", "turn", "role", "text"])
-    faults = _with_faults(placed)
-    if conversations is not None:
-        faults = faults.unionByName(columns.ids(conversations), allowMissingColumns=True)
-    plans = result_of(rows.sparkSession, "repair-plans", partial(_plans, faults, costs))
-    return Repairs(plans.drop("kept"), _repaired_turns(plans, placed))
+    plans = result_of(rows.sparkSession, "repair-plans", partial(_plans, _with_faults(placed), costs, piece_turns))
+    report = _report(plans, None if conversations is None else columns.ids(conversations))
+    return Repairs(report, _repaired_turns(plans, placed))

@@ -5,8 +5,13 @@ edit, and an audit spells the edits of a path. After each answer the conversatio
 same letter lead to different nodes and the next letter alone cannot decide between them. The nodes are therefore
 ranked by their least audits of 1, 2, 4, ... letters. Every step takes logarithmically many array operations, however
 long a conversation is.
+
+A conversation may be cut into pieces that are planned apart. An insertion at a cut belongs to the later piece, so no
+audit of a piece that goes on is the beginning of another, and whole audits compare as their pieces do, one by one.
+All that the other pieces must know of one is therefore a cost and a rank for each pair of states at its two ends.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +21,8 @@ from fleetfuel.llm.ragged import bounds_of, owners
 # A turn's role is one of the first three or OTHER. A node waits for one of the first three or has reached the END.
 SYSTEM, USER, ASSISTANT, END = range(4)
 OTHER = END
+# In the place of a state, at that end of a piece where its conversation begins or ends.
+UNCUT = -1
 # A turn can be kept as it is, be kept at a surcharge, or only be deleted.
 SOUND, FLAWED, UNUSABLE = range(3)
 
@@ -26,7 +33,10 @@ ASSIGNABLE = (USER, ASSISTANT)
 
 _STATES = np.arange(4)
 _ROLES = len(_STATES)
+# The kinds of position that hold no turn: a conversation's end, and then a cut for each state that it is crossed in.
 _PAST_LAST_TURN = 3 * _ROLES
+_CUT = _PAST_LAST_TURN - UNCUT
+_KINDS = _CUT + _ROLES
 _DELETE, _INSERT, _KEEP, _REROLE = b"DIKR"
 _NEVER = 2**60
 
@@ -61,7 +71,7 @@ class EditPaths:
 
 def _arc_table(costs: EditCosts) -> tuple[list[tuple[int, int, int]], np.ndarray]:
     """All arcs as (letter, state, next state), and the cost of each at every kind of position."""
-    kinds = np.arange(_PAST_LAST_TURN + 1)
+    kinds = np.arange(_KINDS)
     condition, role = np.divmod(kinds, _ROLES)
     to_stay = np.select([condition == SOUND, condition == FLAWED], [0, costs.truncated], _NEVER)
     arcs = {(_DELETE, state, state): np.where(kinds < _PAST_LAST_TURN, costs.delete, _NEVER) for state in _STATES}
@@ -70,7 +80,7 @@ def _arc_table(costs: EditCosts) -> tuple[list[tuple[int, int, int]], np.ndarray
             arcs[_KEEP, state, follower] = np.where(role == state, to_stay, _NEVER)
             if state in ASSIGNABLE:
                 arcs[_REROLE, state, follower] = np.minimum(to_stay + costs.rerole, _NEVER)
-                arcs[_INSERT, state, follower] = np.full(len(kinds), costs.insert)
+                arcs[_INSERT, state, follower] = np.where(kinds < _CUT, costs.insert, _NEVER)
     return list(arcs), np.array(list(arcs.values()))
 
 
@@ -85,8 +95,8 @@ def _chained(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 class _EditGraph:
     """The graphs of many conversations side by side. Arrays over nodes have a row per position, a column per state."""
 
-    def __init__(self, kinds: np.ndarray, bounds: np.ndarray, costs: EditCosts):
-        kinds = np.insert(kinds, bounds[1:], _PAST_LAST_TURN)
+    def __init__(self, kinds: np.ndarray, bounds: np.ndarray, exits: np.ndarray | int, costs: EditCosts):
+        kinds = np.insert(kinds, bounds[1:], _CUT + exits)
         bounds = bounds + np.arange(len(bounds))
         self.starts, self.positions = bounds[:-1], np.arange(len(kinds))
         self._turns_left = bounds[1:][owners(bounds)] - 1 - self.positions
@@ -102,8 +112,9 @@ class _EditGraph:
 
     def _costs_to_go(self, arcs: list, arc_costs: np.ndarray, kinds: np.ndarray) -> np.ndarray:
         """The least cost from each node to the end, by doubling the stretch that each position's matrix spans."""
-        inserting, advancing = np.full((2, _PAST_LAST_TURN + 1, _ROLES, _ROLES), _NEVER)
-        inserting[:, _STATES, _STATES] = advancing[_PAST_LAST_TURN, END, END] = 0
+        inserting, advancing = np.full((2, _KINDS, _ROLES, _ROLES), _NEVER)
+        inserting[:, _STATES, _STATES] = 0
+        advancing[_PAST_LAST_TURN, END, END] = advancing[_CUT + _STATES, _STATES, END] = 0
         for (letter, state, follower), cost in zip(arcs, arc_costs):
             table = inserting if letter == _INSERT else advancing
             table[:, state, follower] = np.minimum(table[:, state, follower], cost)
@@ -173,11 +184,21 @@ def _walk(starts: np.ndarray, letters: np.ndarray, successors: np.ndarray) -> tu
     return node[np.lexsort((step, path))], bounds_of(np.bincount(path, minlength=len(starts)))
 
 
-def cheapest_edits(roles: np.ndarray, conditions: np.ndarray, bounds: np.ndarray, costs: EditCosts) -> EditPaths:
-    """Plan the conversations whose turns, ``bounds[i]:bounds[i + 1]``, have these roles and conditions."""
-    graph = _EditGraph(conditions * _ROLES + roles, bounds, costs)
-    ranks = graph.audit_ranks()
-    openings = graph.starts[:, None] * _ROLES + OPENINGS
+def cheapest_edits(
+    roles: np.ndarray,
+    conditions: np.ndarray,
+    bounds: np.ndarray,
+    costs: EditCosts,
+    entries: np.ndarray | int = UNCUT,
+    exits: np.ndarray | int = UNCUT,
+) -> EditPaths:
+    """Plan the conversations whose turns, ``bounds[i]:bounds[i + 1]``, have these roles and conditions.
+
+    For pieces of conversations, ``entries`` and ``exits`` are the states that ``states_at_cuts`` has chosen.
+    """
+    graph = _EditGraph(conditions * _ROLES + roles, bounds, exits, costs)
+    ranks, entries = graph.audit_ranks(), np.reshape(entries, (-1, 1))
+    openings = graph.starts[:, None] * _ROLES + np.where(entries == UNCUT, OPENINGS, entries)
     opening_costs = graph.to_go.ravel()[openings]
     least_cost = opening_costs.min(1)
     chosen = np.where(opening_costs == least_cost[:, None], ranks.ravel()[openings], _NEVER).argmin(1)
@@ -185,3 +206,35 @@ def cheapest_edits(roles: np.ndarray, conditions: np.ndarray, bounds: np.ndarray
     nodes, edit_bounds = _walk(openings[np.arange(len(openings)), chosen], letters, successors)
     position, state = np.divmod(nodes, _ROLES)
     return EditPaths(least_cost, edit_bounds, letters[nodes], state, position - graph.starts[owners(edit_bounds)])
+
+
+def passages(roles: np.ndarray, conditions: np.ndarray, is_last: bool, costs: EditCosts) -> np.ndarray:
+    """The best ways through one piece, as a flat table: by exit and entry state, a cost and the rank of an audit.
+
+    The last piece of a conversation has just one exit.
+    """
+    exits = np.array([UNCUT]) if is_last else _STATES
+    kinds = np.tile(conditions * _ROLES + roles, len(exits))
+    graph = _EditGraph(kinds, len(roles) * np.arange(len(exits) + 1), exits, costs)
+    starts = (graph.starts[:, None] * _ROLES + _STATES).ravel()
+    letters, successors = graph.least_arcs(graph.audit_ranks())
+    nodes, bounds = _walk(starts, letters, successors)
+    audits = [audit.tobytes() for audit in np.split(letters[nodes], bounds[1:-1])]
+    return np.column_stack([graph.to_go.ravel()[starts], list(map(sorted(audits).index, audits))]).ravel()
+
+
+def states_at_cuts(pieces: Sequence[Sequence[int]]) -> list[int]:
+    """From the ``passages`` of a conversation's pieces, the states in which its best repair crosses the cuts."""
+    to_go, onward_ranks, choices = [0], [0], []
+    for piece in reversed(pieces):
+        best = [
+            min((cost + to_go[state], rank, onward_ranks[state], state) for state, (cost, rank) in enumerate(ways))
+            for ways in np.reshape(piece, (-1, _ROLES, 2)).swapaxes(0, 1).tolist()
+        ]
+        audits = [(rank, onward_rank) for _, rank, onward_rank, _ in best]
+        to_go, onward_ranks = [cost for cost, *_ in best], list(map(sorted(audits).index, audits))
+        choices.append([state for *_, state in best])
+    states = [min(OPENINGS, key=lambda state: (to_go[state], onward_ranks[state]))]
+    for exits in reversed(choices):
+        states.append(exits[states[-1]])
+    return states[1:-1]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetfuel.llm.conversation_repair import repair_conversations
-from fleetfuel.llm.edit_paths import ASSISTANT, USER, EditCosts, cheapest_edits
+from fleetfuel.llm.edit_paths import ASSISTANT, UNCUT, USER, EditCosts, cheapest_edits, passages, states_at_cuts
 from fleetfuel.llm.ragged import bounds_of
 from fleetfuel.llm.sorted_groups import joined_sha256
 from tests.llm.brute_conversations import in_order, random_turns, repair, turn_table
@@ -48,12 +48,41 @@ def test_a_very_long_conversation_is_planned_whole():
     assert edits.letters.tobytes() == b"KKKIKK" * 10_000
 
 
+@pytest.mark.parametrize("costs", [EditCosts(), EditCosts(1, 1, 1, 0), EditCosts(5, 2, 1, 2)])
+def test_cuts_change_no_repair_wherever_they_fall(costs):
+    draw = np.random.default_rng(costs.rerole)
+    for length in draw.integers(2, 25, 150):
+        roles, conditions = draw.integers(4, size=length), draw.choice(3, length, p=[0.6, 0.2, 0.2])
+        cuts = np.unique(draw.integers(1, length, 4))
+        pieces = enumerate(zip(np.split(roles, cuts), np.split(conditions, cuts)))
+        tables = [passages(*piece, number == len(cuts), costs) for number, piece in pieces]
+        states = np.array([UNCUT, *states_at_cuts(tables), UNCUT])
+        apart = cheapest_edits(roles, conditions, np.array([0, *cuts, length]), costs, states[:-1], states[1:])
+        whole = cheapest_edits(roles, conditions, np.array([0, length]), costs)
+        assert (apart.costs.sum(), apart.letters.tobytes()) == (whole.costs[0], whole.letters.tobytes())
+        stays = whole.letters != ord("D")
+        assert (apart.roles[stays] == whole.roles[stays]).all()
+
+
+def test_a_conversation_with_nearly_all_turns_is_repaired_in_pieces(cluster_like):
+    role = "if(id % 5 IN (1, 4), 'assistant', 'user') AS role"
+    rows = cluster_like.range(50_005).selectExpr("id DIV 50000 AS conv_id", "id AS turn", role, "id || '.' AS text")
+    repairs = repair_conversations(rows, piece_turns=999)
+    found = repairs.report.orderBy("conv_id").select("gaps", "illegal", "cost", "audit").collect()
+    assert list(map(tuple, found)) == [(0, 10_000, 20_000, "KKKIKK" * 10_000), (0, 1, 2, "KKKIKK")]
+    alternating = "bool_and(role = if(turn % 2 = 0, 'user', 'assistant'))"
+    figures = repairs.turns.where("conv_id = 0").selectExpr("count(DISTINCT turn)", "max(turn)", alternating)
+    assert tuple(figures.first()) == (60_000, 59_999, True)
+
+
+@pytest.mark.parametrize("piece_turns", [3, 2**14])
 @pytest.mark.parametrize("costs", [EditCosts(), EditCosts(1, 1, 1, 1)])
-def test_repairs_are_those_of_brute_force(cluster_like, costs):
+def test_repairs_are_those_of_brute_force(cluster_like, costs, piece_turns):
     rows = random_turns(costs.delete, 300, ROLES, TEXTS, longest=9)
     rows += [(conv_id, turn, "user", "Its number is taken.") for conv_id, turn, _, _ in rows[::11]] + rows[::17]
     empty = cluster_like.range(-102, -100).toDF("conv_id")
-    repairs = repair_conversations(cluster_like.createDataFrame(turn_table(rows)), empty, costs)
+    turns = cluster_like.createDataFrame(turn_table(rows))
+    repairs = repair_conversations(turns, empty, costs, piece_turns=piece_turns)
     assert_like_brute_force(repairs, rows, range(-102, -100), costs)
 
 
