@@ -5,15 +5,21 @@ greeting that opens a third of them, or a conversation with countless copies, is
 is encoded as balanced parentheses, on which all subtree figures are differences of two ranks or running sums. Only
 the nodes on a shard's *spines*, the paths of its first and last conversation, can occur in other shards too; these
 few are merged afterwards. No text is shuffled.
+
+A long conversation is cut as well, into *bands* of depths. Each band's turns lie in the trie of all that share the
+turns above it, its *stem*. The lower tries are summed up first, and what they hold is handed to the bands above as
+figures of single members, which add up like any others.
 """
 
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +27,15 @@ from fleetfuel.llm.conversations import DIGEST_BYTES, TurnColumns, turn_digest
 from fleetfuel.llm.parentheses import Parentheses
 from fleetfuel.llm.ragged import bounds_of, flat_bytes, ranges, runs_within
 from fleetfuel.llm.steps import result_of
+from fleetfuel.scaling.ordering import numbered
 
 _FIGURES = ("n_convs", "n_children", "n_leaves", "saved_tokens")
 _NODE = ("conv_id", "depth", "parent_conv_id", *_FIGURES, "height")
 _SHARD_NODE = f"""{", ".join(f"{name} long" for name in _NODE)}, shard long, length long, ends array<long>,
-    spine binary, parent_spine binary, on_last_path boolean"""
+    spine binary, parent_spine binary, on_last_path boolean, is_leaf boolean"""
+_PATH = "sort_array(collect_list(step)) AS path"
+_PATH_FIELDS = ("path.digest AS digests", "path.length AS lengths")
+_BELOW = ("children_below", "leaves_below", "saved_below", "turns_below")
 
 
 @dataclass(frozen=True)
@@ -70,9 +80,9 @@ def _parents(depth: np.ndarray) -> np.ndarray:
     return by_level[np.searchsorted(by_level, keys[1:] - count) - 1] % count
 
 
-def _prefix_names(digests: np.ndarray) -> list[bytes]:
-    """A name for each beginning of one conversation, the empty one first, that is the same in every shard."""
-    running = hashlib.sha256()
+def _prefix_names(stem: bytes, digests: np.ndarray) -> list[bytes]:
+    """A name for each beginning of one path, the empty one first, that is the same in every shard."""
+    running = hashlib.sha256(stem)
     names = [running.digest()]
     for digest in digests:
         running.update(digest)
@@ -80,8 +90,8 @@ def _prefix_names(digests: np.ndarray) -> list[bytes]:
     return names
 
 
-def _shard_nodes(shard: pa.RecordBatch) -> pa.RecordBatch:
-    """The nodes of one shard of sorted conversations, with the figures that they have within it."""
+def _shard_nodes(shard: pa.RecordBatch, band_turns: int) -> pa.RecordBatch:
+    """The nodes of one shard of sorted paths from one stem, with the figures that they have within it."""
     ids, lengths = shard["conv_id"].to_numpy(), shard["digests"].value_lengths().to_numpy()
     bounds = bounds_of(lengths)
     digests = flat_bytes(shard["digests"].flatten())[0].reshape(-1, DIGEST_BYTES)
@@ -96,48 +106,88 @@ def _shard_nodes(shard: pa.RecordBatch) -> pa.RecordBatch:
     first_member, members_stop = ended_before[:-1], ended_before[after]
     length = np.append(0, shard["lengths"].flatten().to_numpy()[ranges(bounds[:-1] + shared, lengths - shared)])
     saved_before = bounds_of((members_stop - first_member - 1) * length)
-    smallest = np.minimum.reduceat(np.append(ids, 0), np.column_stack([first_member, members_stop]).ravel())[::2]
 
+    def of_members(extreme: np.ufunc, name: str) -> np.ndarray:
+        return extreme.reduceat(np.append(shard[name], 0), np.column_stack([first_member, members_stop]).ravel())[::2]
+
+    def handed_up(name: str, stop: np.ndarray = members_stop) -> np.ndarray:
+        running = bounds_of(shard[name].to_numpy())
+        return running[stop] - running[first_member]
+
+    smallest = of_members(np.minimum, "conv_id")
     spine, on_last_path = np.full(count, None, object), members_stop == len(ids)
     for path, number in ((first_member == 0, 0), (on_last_path, len(ids) - 1)):
-        spine[path] = np.array(_prefix_names(digests[bounds[number] : bounds[number + 1]]), object)
+        names = _prefix_names(shard["stem"][0].as_py(), digests[bounds[number] : bounds[number + 1]])
+        spine[path] = np.array(names, object)
     parents = _parents(depth)
     spine, parent = pa.array(spine, pa.binary()), pa.array(np.append(0, parents), mask=depth == 0)
     return pa.record_batch(
         {
             "conv_id": smallest,
-            "depth": depth,
+            "depth": depth + shard["top"][0].as_py(),
             "parent_conv_id": pa.array(smallest).take(parent),
             "n_convs": members_stop - first_member,
-            "n_children": np.bincount(parents, minlength=count),
-            "n_leaves": tree.leaves_before(closes) - tree.leaves_before(opens),
-            "saved_tokens": saved_before[after] - saved_before[:-1],
-            "height": tree.height(opens, closes),
+            "n_children": np.bincount(parents, minlength=count) + handed_up("children_below", ended_before[1:]),
+            "n_leaves": tree.leaves_before(closes) - tree.leaves_before(opens) + handed_up("leaves_below"),
+            "saved_tokens": saved_before[after] - saved_before[:-1] + handed_up("saved_below"),
+            "height": tree.height(opens, closes) + of_members(np.maximum, "turns_below"),
             "shard": np.full(count, shard["place"][0].as_py()),
             "length": length,
-            "ends": pa.ListArray.from_arrays(ended_before, ids),
+            "ends": pa.ListArray.from_arrays(ended_before, ids, mask=pa.array(depth == band_turns)),
             "spine": spine,
             "parent_spine": spine.take(parent),
             "on_last_path": on_last_path,
+            "is_leaf": closes == opens + 1,
         }
     )
 
 
-def _encode_shards(shard_turns: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_shards(shard_turns: int, band_turns: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for run in runs_within(batch["digests"].value_lengths().to_numpy() + 1, shard_turns):
-            yield _shard_nodes(batch[run])
-
-
-def _sorted_paths(turns: DataFrame, further_ids: DataFrame | None) -> DataFrame:
-    """Each conversation's turns as ``digests`` and ``lengths``, sorted across the cluster and numbered by ``place``."""
-    step = F.struct("turn", "role", turn_digest().alias("digest"), F.length("text").cast("long").alias("length"))
-    steps = turns.select("conv_id", step.alias("step"))
-    if further_ids is not None:
-        steps = steps.unionByName(further_ids, allowMissingColumns=True)
-    paths = steps.groupBy("conv_id").agg(F.expr("sort_array(collect_list(step)) AS path"))
-    paths = paths.selectExpr("conv_id", "path.digest AS digests", "path.length AS lengths")
-    return paths.orderBy("digests", "conv_id").withColumn("place", F.monotonically_increasing_id())
+        for start, stop in pairwise([0, *pc.run_end_encode(batch["stem"]).run_ends.to_pylist()]):
+            paths = batch[start:stop]
+            for run in runs_within(paths["digests"].value_lengths().to_numpy() + 1, shard_turns):
+                yield _shard_nodes(paths[run], band_turns)
+
+
+def _whole_paths(steps: DataFrame) -> DataFrame:
+    """Each conversation's turns as ``digests`` and ``lengths``, from the root."""
+    paths = steps.groupBy("conv_id").agg(F.expr(_PATH))
+    return paths.selectExpr("conv_id", "bigint(0) AS top", *_PATH_FIELDS, "X'' AS stem")
+
+
+def _banded_paths(steps: DataFrame, sizes: DataFrame, band_turns: int) -> DataFrame:
+    """A path for each band of each conversation, from the depth ``top``. The last is never full, and may be empty."""
+    steps = numbered(steps, ["conv_id"], ["step"], "number").selectExpr("conv_id", "step", "number - 1 AS turns")
+    steps = steps.unionByName(sizes, allowMissingColumns=True)
+    bands = steps.groupBy("conv_id", F.expr(f"turns - turns % {band_turns}").alias("top")).agg(F.expr(_PATH))
+    return bands.selectExpr("conv_id", "top", *_PATH_FIELDS)
+
+
+def _with_stems(bands: DataFrame) -> DataFrame:
+    """Name the turns above each band. A band's digest includes its depth, so a running XOR of them keeps the order."""
+    own = bands.selectExpr("conv_id", "top", "sha2(to_json(struct(top, digests)), 256) AS own")
+    above = "OVER (PARTITION BY conv_id ORDER BY top ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    words = (f"bit_xor(bigint(conv(substr(own, {start}, 15), 16, 10))) {above}" for start in range(1, 60, 15))
+    stem = f"if(top = 0, X'', unhex(sha2(concat_ws(',', {', '.join(words)}), 256))) AS stem"
+    return bands.join(own.selectExpr("conv_id", "top", stem), ["conv_id", "top"])
+
+
+def _with_figures_below(bands: DataFrame, roots: DataFrame) -> DataFrame:
+    """Give each band what lies below it. The figures of a lower trie travel with its smallest member alone."""
+    figures = bands.selectExpr("conv_id", "top", "size(lengths) AS turns")
+    figures = figures.join(roots.withColumnRenamed("depth", "top"), ["conv_id", "top"], "left")
+    upwards = "PARTITION BY conv_id ORDER BY top DESC"
+    below = f"OVER ({upwards} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    figures = figures.selectExpr(
+        "conv_id",
+        "top",
+        f"lag(n_children) OVER ({upwards}) AS children_below",
+        f"sum(n_leaves - 1) {below} AS leaves_below",
+        f"sum(saved_tokens) {below} AS saved_below",
+        f"sum(turns) {below} AS turns_below",
+    )
+    return bands.join(figures, ["conv_id", "top"])
 
 
 def _spine_shares(spines: DataFrame) -> DataFrame:
@@ -151,7 +201,7 @@ def _spine_shares(spines: DataFrame) -> DataFrame:
     )
     downwards = "OVER (PARTITION BY shard ORDER BY depth DESC)"
     continued = "shard > first_shard"
-    last_leaf_goes_on = f"max(int(on_last_path AND height = 0 AND shard < last_shard)) {downwards}"
+    last_leaf_goes_on = f"max(int(on_last_path AND is_leaf AND shard < last_shard)) {downwards}"
     shares = {
         "conv_id": "smallest",
         "n_children": f"n_children - int({continued} AND count_if({continued}) {downwards} > 1)",
@@ -161,24 +211,14 @@ def _spine_shares(spines: DataFrame) -> DataFrame:
     return spines.join(spans, "spine").withColumns({name: F.expr(share) for name, share in shares.items()})
 
 
-def build_prefix_trie(
-    rows: DataFrame,
-    conversations: DataFrame | None = None,
-    columns: TurnColumns = TurnColumns(),
-    shard_turns: int = 2**17,
-) -> PrefixTrie:
-    """The trie of the conversations whose turns are the ``rows``. Those of ``conversations`` count even if empty.
-
-    Turns are ordered by number, null first; equal numbers by role and then by digest. Two turns are the same if their
-    role and whole text are, with null taken as empty. Every row is a turn, also a repeated one; rows of no
-    conversation and other columns are ignored. Without any conversation there is not even a root.
-
-    A shard holds at most ``shard_turns`` turns or one longer conversation, which changes no result. All that is
-    gathered of a conversation is a digest and a few numbers per turn.
-    """
-    spark = rows.sparkSession
-    paths = _sorted_paths(columns.turns(rows), None if conversations is None else columns.ids(conversations))
-    local = result_of(spark, "shard-tries", lambda: paths.mapInArrow(partial(_encode_shards, shard_turns), _SHARD_NODE))
+def _tries(paths: DataFrame, shard_turns: int, band_turns: int) -> PrefixTrie:
+    """One trie for each stem of the paths. Only their roots lack a parent."""
+    spark = paths.sparkSession
+    below = {name: F.expr(f"coalesce({name}, 0)" if name in paths.columns else "0") for name in _BELOW}
+    paths = paths.withColumns(below).orderBy("stem", "digests", "conv_id")
+    paths = paths.withColumn("place", F.monotonically_increasing_id())
+    encode = partial(_encode_shards, shard_turns, band_turns)
+    local = result_of(spark, "shard-tries", lambda: paths.mapInArrow(encode, _SHARD_NODE))
     shares = result_of(spark, "spines", lambda: _spine_shares(local.where("spine IS NOT NULL")))
     inner = local.where("spine IS NULL")
 
@@ -194,3 +234,38 @@ def build_prefix_trie(
         nodes.where("parent_spine IS NULL").select(*_NODE).union(below_spines.select(*_NODE)),
         endings.selectExpr("conv_id", "depth", "shard AS part_no", "ends"),
     )
+
+
+def build_prefix_trie(
+    rows: DataFrame,
+    conversations: DataFrame | None = None,
+    columns: TurnColumns = TurnColumns(),
+    shard_turns: int = 2**17,
+    band_turns: int = 2**12,
+) -> PrefixTrie:
+    """The trie of the conversations whose turns are the ``rows``. Those of ``conversations`` count even if empty.
+
+    Turns are ordered by number, null first; equal numbers by role and then by digest. Two turns are the same if their
+    role and whole text are, with null taken as empty. Every row is a turn, also a repeated one; rows of no
+    conversation and other columns are ignored. Without any conversation there is not even a root.
+
+    At most ``band_turns`` turns of a conversation are gathered, as a digest and a few numbers each. A shard holds at
+    most ``shard_turns`` turns or one longer band. Neither size changes the result.
+    """
+    spark, tries = rows.sparkSession, partial(_tries, shard_turns=shard_turns, band_turns=band_turns)
+    step = F.struct("turn", "role", turn_digest().alias("digest"), F.length("text").cast("long").alias("length"))
+    steps = columns.turns(rows).select("conv_id", step.alias("step"))
+    if conversations is not None:
+        steps = steps.unionByName(columns.ids(conversations), allowMissingColumns=True)
+    sizes = columns.ids(rows).groupBy("conv_id").agg(F.count("*").alias("turns"))
+    long = result_of(spark, "long-conversations", lambda: sizes.where(f"turns >= {band_turns}"))
+    if long.isEmpty():
+        return tries(_whole_paths(steps))
+
+    long_steps = steps.where("step IS NOT NULL").join(long, "conv_id", "left_semi")
+    bands = _with_stems(result_of(spark, "bands", lambda: _banded_paths(long_steps, long, band_turns)))
+    lower_roots = tries(bands.where("top > 0")).nodes.where("parent_conv_id IS NULL")
+    whole = _whole_paths(steps.join(long, "conv_id", "left_anti"))
+    forest = tries(whole.unionByName(_with_figures_below(bands, lower_roots), allowMissingColumns=True))
+    # The root of a lower trie repeats a node of the band above, to which it adds only the members that end there.
+    return PrefixTrie(forest.nodes.where("depth = 0 OR parent_conv_id IS NOT NULL"), forest.endings)

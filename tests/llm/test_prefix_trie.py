@@ -57,6 +57,16 @@ def test_the_trie_is_the_same_however_it_is_cut_into_shards(cluster_like, shard_
     assert trie.endings.where("conv_id = 6000").count() > 1
 
 
+@pytest.mark.parametrize(("band_turns", "shard_turns"), [(1, 2**17), (3, 11)])
+def test_the_trie_is_the_same_however_conversations_are_cut_into_bands(spark, band_turns, shard_turns):
+    rows = random_turns(band_turns, 300, ["user"], ["Hi 😀.", "Hi 😀.", "Hi 😀.", None], longest=10)
+    rows += [(conv_id, turn, "user", f"Turn {turn}.") for conv_id in (6000, 6003) for turn in range(conv_id - 5940)]
+    turns = spark.createDataFrame(turn_table(rows))
+    known = turns.select("conv_id").union(spark.range(-103, -100))
+    trie = build_prefix_trie(turns, known, shard_turns=shard_turns, band_turns=band_turns)
+    assert nodes_of(trie) == expected_nodes(rows, range(-103, -100))
+
+
 def test_odd_rows(spark):
     long_text = "word " * 400_000
     rows = [
