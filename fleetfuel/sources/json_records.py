@@ -19,7 +19,7 @@ def _rows(content: bytes | None) -> list[tuple[int, list]] | None:
     except ValueError:
         return None
     if isinstance(document, list):
-        records = objects_among(document)
+        records = list(objects_among(document))
         header = list(dict.fromkeys(key for record in records for key in record))
         rows = (map(record.get, header) for record in records)
     elif isinstance(document, dict):

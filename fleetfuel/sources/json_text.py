@@ -2,11 +2,17 @@
 
 Spark holds a JSON value of unknown shape as one variant, which is limited in size. Whole responses and export
 files are therefore decoded here. A number stays the bytes of its text, so 9900123.0 keeps its '.0'.
+
+Decoded objects take about ten times the room of their text. ``read_json_lazily`` therefore leaves the long lists of a
+large document in the text, and decodes their items one at a time whenever they are iterated.
 """
 
 import json
 import re
 import sys
+from collections import deque
+from collections.abc import Iterator
+from contextlib import suppress
 
 from pyspark import cloudpickle
 
@@ -16,29 +22,107 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # An escaped backslash, an escaped pair of surrogates or, as the group, half a pair, which no UTF-8 text can hold.
 _ESCAPE = re.compile(r"(?i)\\\\|\\ud[89ab][0-9a-f]{2}\\ud[c-f][0-9a-f]{2}|(\\ud[89a-f][0-9a-f]{2})")
 _NUMBER_MARK = "\udc00"
+_SPACE = re.compile(r"[ \t\n\r]*")
+# In characters: the longest document, and the longest list or object in a longer one, that is decoded at once.
+_WHOLE_DOCUMENT = 2**20
+_WHOLE_VALUE = 2**14
 
 
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
+class _Document:
+    """A text, and the ends of those long lists and objects in it that have been checked."""
+
+    def __init__(self, text: str):
+        if "\\ud" in text or "\\uD" in text:
+            text = _ESCAPE.sub(lambda escape: "\N{REPLACEMENT CHARACTER}" if escape[1] else escape[0], text)
+        self._text, self._ends = text, {}
+        decoder = json.JSONDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse)
+        self._decode = decoder.raw_decode
+
+    def read(self, lazily: bool) -> object:
+        start = self._skip(0)
+        try:
+            value, end = self._value(start) if lazily else self._decode(self._text, start)
+        except RecursionError as error:
+            raise ValueError("nested too deeply") from error
+        if self._skip(end) < len(self._text):
+            raise ValueError(f"more than one value, from character {end}")
+        return value
+
+    def entries(self, start: int) -> Iterator[tuple[str | None, object]]:
+        """The names and values of the object or list that begins at ``start``. A list's names are None."""
+        closing, name, at = "]" if self._text[start] == "[" else "}", None, self._skip(start + 1)
+        has_more = not self._text.startswith(closing, at)
+        while has_more:
+            if closing == "}":
+                name, at = self._decode(self._text, self._find('"', at))
+                at = self._find(":", at) + 1
+            value, at = self._value(self._skip(at))
+            yield name, value
+            at = self._skip(at)
+            has_more = self._text.startswith(",", at)
+            at += has_more
+        self._ends[start] = self._find(closing, at) + 1
+
+    def _value(self, start: int) -> tuple[object, int]:
+        if not self._text.startswith(("[", "{"), start):
+            return self._decode(self._text, start)
+        # A failure means that the value is long or malformed; walking through it tells which.
+        with suppress(json.JSONDecodeError):
+            value, length = self._decode(self._text[start : start + _WHOLE_VALUE])
+            return value, start + length
+        if self._text[start] == "{":
+            return dict(self.entries(start)), self._ends[start]
+        if start not in self._ends:
+            deque(self.entries(start), maxlen=0)
+        return _LongList(self, start), self._ends[start]
+
+    def _skip(self, at: int) -> int:
+        return _SPACE.match(self._text, at).end()
+
+    def _find(self, mark: str, at: int) -> int:
+        if not self._text.startswith(mark, at := self._skip(at)):
+            raise ValueError(f"expected {mark} at character {at}")
+        return at
+
+
+class _LongList:
+    """A well-formed list that is still text."""
+
+    def __init__(self, document: _Document, start: int):
+        self._document, self._start = document, start
+
+    def __iter__(self) -> Iterator[object]:
+        return (item for _, item in self._document.entries(self._start))
+
+    def __bool__(self) -> bool:
+        return any(True for _ in self)
+
+
 def read_json(text: str) -> object:
     """The document's value. Raises ``ValueError`` unless the text is exactly one JSON value."""
-    if "\\ud" in text or "\\uD" in text:
-        text = _ESCAPE.sub(lambda escape: "\N{REPLACEMENT CHARACTER}" if escape[1] else escape[0], text)
-    try:
-        return json.loads(text, parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse)
-    except RecursionError as error:
-        raise ValueError("nested too deeply") from error
+    return _Document(text).read(lazily=False)
+
+
+def read_json_lazily(text: str) -> object:
+    """Like ``read_json``, and as strict, but a long list can only be iterated. ``is_list`` knows both kinds."""
+    return _Document(text).read(lazily=len(text) > _WHOLE_DOCUMENT)
+
+
+def is_list(value: object) -> bool:
+    return isinstance(value, (list, _LongList))
 
 
-def _marked(number: bytes) -> str:
-    return f"{_NUMBER_MARK}{number.decode()}{_NUMBER_MARK}"
+def _writable(value: bytes | _LongList) -> str | list:
+    return f"{_NUMBER_MARK}{value.decode()}{_NUMBER_MARK}" if isinstance(value, bytes) else list(value)
 
 
 def write_json(value: object) -> str:
     """A value of ``read_json`` as compact JSON again."""
-    text = json.dumps(value, ensure_ascii=False, separators=(",", ":"), sort_keys=True, default=_marked)
+    text = json.dumps(value, ensure_ascii=False, separators=(",", ":"), sort_keys=True, default=_writable)
     return text.replace(f'"{_NUMBER_MARK}', "").replace(f'{_NUMBER_MARK}"', "")
 
 
@@ -49,6 +133,6 @@ def as_text(value: object) -> str | None:
     return value.decode() if isinstance(value, bytes) else write_json(value)
 
 
-def objects_among(items: object) -> list[dict]:
+def objects_among(items: object) -> Iterator[dict]:
     """Those items of a list that are objects; none if it is no list."""
-    return [item for item in items if isinstance(item, dict)] if isinstance(items, list) else []
+    return (item for item in (items if is_list(items) else ()) if isinstance(item, dict))

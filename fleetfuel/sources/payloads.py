@@ -1,7 +1,8 @@
 """Petrol's and Turpak's JSON responses: the envelope, the payload inside it and the sales in that.
 
 A small Arrow function opens each response and yields its sales as rows of text. It sets no limit on the
-size of a response. Everything after that is done with column expressions.
+size of a response, and never holds all sales of a large one: it goes through them once for their number and names,
+and again for their rows. Everything after that is done with column expressions.
 """
 
 import json
@@ -14,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from fleetfuel.functions.text import WHITE_SPACE
-from fleetfuel.sources.json_text import as_text, objects_among, read_json, write_json
+from fleetfuel.sources.json_text import as_text, is_list, objects_among, read_json_lazily, write_json
 from fleetfuel.sources.responses import JSON_FEEDS, PETROL, decode_sales
 
 # Executors then need no installed copy of this package.
@@ -31,19 +32,19 @@ _REPLY = "provider_code string, provider_message string, shape string"
 
 def _open_turpak(envelope: dict) -> dict:
     payload = envelope.get("salesList")
-    if payload is not None and not isinstance(payload, list):
+    if payload is not None and not is_list(payload):
         return {"failure": "refused"}
-    return {"payload": payload, "shape": "list", "sales": objects_among(payload)}
+    return {"payload": payload, "shape": "list", "sales": partial(objects_among, payload)}
 
 
 def _embedded(text: str) -> object:
     """The JSON in a string, as it is or with one level of backslash escapes undone; None if the string is blank."""
     text = text.strip(WHITE_SPACE) or "null"
     try:
-        return read_json(text)
+        return read_json_lazily(text)
     except ValueError:
         quotable = re.sub(r'(?s)(\\.)|"', lambda found: found[1] or '\\"', text)
-        return read_json(json.loads(f'"{quotable}"', strict=False).encode(errors="replace").decode())
+        return read_json_lazily(json.loads(f'"{quotable}"', strict=False).encode(errors="replace").decode())
 
 
 def _nested_sales(payload: dict) -> Iterator[dict]:
@@ -58,13 +59,14 @@ def _nested_sales(payload: dict) -> Iterator[dict]:
 
 
 def _petrol_sales(payload: object) -> dict:
-    if isinstance(payload, list):
-        return {"shape": "list", "sales": objects_among(payload)}
+    """The payload's ``shape``, and a function that goes through its ``sales``."""
+    if is_list(payload):
+        return {"shape": "list", "sales": partial(objects_among, payload)}
     members = payload if isinstance(payload, dict) else {}
     for key in SALE_LIST_KEYS:
-        if isinstance(members.get(key), list):
-            return {"shape": key, "sales": objects_among(members[key])}
-    return {"shape": "customers", "sales": _nested_sales(members)}
+        if is_list(members.get(key)):
+            return {"shape": key, "sales": partial(objects_among, members[key])}
+    return {"shape": "customers", "sales": partial(_nested_sales, members)}
 
 
 def _open_petrol(envelope: dict) -> dict:
@@ -84,7 +86,7 @@ def _open_petrol(envelope: dict) -> dict:
 
 def _decode(feed: str, body: bytes) -> dict:
     try:
-        envelope = read_json(body.decode())
+        envelope = read_json_lazily(body.decode())
     except ValueError:
         envelope = None
     if not isinstance(envelope, dict):
@@ -97,16 +99,18 @@ def _open(asked: Sequence[str], keep_json: bool, feed: str, body: bytes) -> tupl
         return list(zip(sale, map(as_text, sale.values()))), write_json(sale) if keep_json else None
 
     reply = _decode(feed, body)
-    sales = list(reply.get("sales", ()))
-    return reply | {"names_used": [name for name in asked if any(name in sale for sale in sales)]}, sales, read_sale
+    sales, count, unused = reply.get("sales", tuple), 0, set(asked)
+    for sale in sales():
+        count, unused = count + 1, unused.difference(sale)
+    return reply | {"names_used": [name for name in asked if name not in unused]}, count, map(read_sale, sales())
 
 
 def _open_as_payload(feed: str, body: bytes) -> tuple:
     def read_payload(payload: object) -> tuple:
-        return None if payload is None else write_json(payload), sum(1 for _ in reply["sales"])
+        return None if payload is None else write_json(payload), sum(1 for _ in reply["sales"]())
 
     reply = _decode(feed, body)
-    return reply, [reply.get("payload")], read_payload
+    return reply, 1, map(read_payload, [reply.get("payload")])
 
 
 def read_json_sales(

@@ -32,8 +32,8 @@ _SALES_PER_BATCH = 4096
 _BYTES_PER_BATCH = 8 * 2**20
 _ACCOUNT = pa.schema({"sale_no": "int32", "failure": "string", "failed_body": "binary", "sale_count": "int64"})
 
-# From a feed and a body: what holds for the whole response, its sales, and a function that makes a row of a sale.
-Opener = Callable[[str, bytes], tuple[dict, list, Callable[..., tuple]]]
+# From a feed and a body: what holds for the whole response, the number of its sales, and their rows one by one.
+Opener = Callable[[str, bytes], tuple[dict, int, Iterator[tuple]]]
 
 
 def distinct_responses(responses: DataFrame, feeds: Collection[str]) -> DataFrame:
@@ -64,11 +64,11 @@ def _sale_batches(
         called = zip(batch["feed"].to_pylist(), batch["http_status"].to_pylist(), batch["body"])
         for number, (feed, status, body) in enumerate(called):
             body = body.as_py()
-            reply, sales, read_sale = open_body(feed, body or b"")
+            reply, count, sales = open_body(feed, body or b"")
             failure = "http_error" if status is None or status >= 400 else reply.get("failure")
-            count = 0 if failure else len(sales)
+            count = 0 if failure else count
             stated = (failure, body if failure else None, count, *map(reply.get, of_response.names))
-            for sale_no, sale in enumerate(map(read_sale, sales), 1) if count else enumerate(no_sale):
+            for sale_no, sale in enumerate(sales, 1) if count else enumerate(no_sale):
                 rows.append((number, sale_no, *stated, *sale))
                 size += len(body or b"") // max(count, 1)
                 if len(rows) >= _SALES_PER_BATCH or size >= _BYTES_PER_BATCH:

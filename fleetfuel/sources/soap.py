@@ -1,12 +1,15 @@
 """Shell's XML responses of any layout.
 
 They vary in prefix, case, depth and field names, and may hold a second document as text, so a small Arrow function
-lists the fields of each sale. Files of a known layout need no Python; see ``soap_files``.
+lists the fields of each sale. A large response is never one tree: it is streamed once to learn whether it has failed
+and which fields it uses, and again for its rows. Files of a known layout need no Python; see ``soap_files``.
 """
 
 import sys
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
 from functools import cache, partial
+from itertools import chain
 from xml.etree import ElementTree
 
 from pyspark import cloudpickle
@@ -22,34 +25,117 @@ SALE_TAGS = ("SALESTRANSACTIONINFO", "SALESTRANSACTIONINFO_WITH_RID", "SHELL2CUS
 
 # For each wanted column, the names that its field may have, best first.
 Aliases = Sequence[Sequence[str]]
+# Elements in document order. Each has its text; a sale and a fault also have all that they contain.
+Run = list[ElementTree.Element]
+
+# In characters: the longest document that is parsed as one tree, and the steps in which a longer one is streamed.
+_WHOLE_DOCUMENT = 2**20
+_STEP = 2**16
 
 
 def _text(element: ElementTree.Element) -> str:
     return element.text.strip() if element.text else ""
 
 
-def _decode(document: str) -> tuple[str | None, str | None, str | None, list]:
-    """Peel documents until one has sales or wraps nothing further: (failure, code, message, sales)."""
+def _name(tag: str) -> str:
+    return tag.rpartition("}")[2]
+
+
+def _is_sale(name: str) -> bool:
+    return name.upper() in SALE_TAGS
+
+
+def _named(run: Run, tags: Collection[str], is_wanted: Callable[[str], bool]) -> Run:
+    """The elements whose names are wanted, among those that have one of the ``tags``."""
+    wanted = {tag for tag in tags if is_wanted(_name(tag))}
+    return [element for element in run if element.tag in wanted] if wanted else []
+
+
+def _parser_steps(document: str) -> Iterator[Iterator[tuple[str, ElementTree.Element]]]:
+    parser = ElementTree.XMLPullParser(["start", "end"])
+    for start in range(0, len(document), _STEP):
+        parser.feed(document[start : start + _STEP])
+        yield parser.read_events()
+    parser.close()
+    yield parser.read_events()
+
+
+def _streamed_runs(document: str) -> Iterator[Run]:
+    """All elements, a step at a time. Those that have ended are taken out of the tree."""
+    ancestors, awaiting_text, kept_whole = [], [], None
+    for events in _parser_steps(document):
+        run = []
+        for event, element in events:
+            if kept_whole is not None and element is not kept_whole:
+                continue
+            run += awaiting_text if kept_whole is None else kept_whole.iter()
+            awaiting_text, kept_whole = [], None
+            if event == "end":
+                ancestors.pop()
+                if ancestors:
+                    ancestors[-1].remove(element)
+                continue
+            ancestors.append(element)
+            if (name := _name(element.tag)) == "Fault" or _is_sale(name):
+                kept_whole = element
+            else:
+                awaiting_text = [element]
+        yield run
+
+
+@dataclass
+class _Contents:
+    """What one document holds, and the means to go through its sales."""
+
+    runs: Callable[[], Iterable[Run]]
+    fault: dict[str, str | None] | None = None
+    first_result: str | None = None
+    process_result: str | None = None
+    sale_count: int = 0
+    tags: set[str] = field(default_factory=set)
+    field_tags: set[str] = field(default_factory=set)
+
+    def note(self, run: Run) -> None:
+        self.tags |= (tags := {element.tag for element in run})
+        if self.fault is None and (faults := _named(run, tags, lambda name: name == "Fault")):
+            self.fault = {_name(part.tag): _text(part) or None for part in reversed(faults[0])}
+        for result in _named(run, tags, lambda name: name.upper().endswith("RESULT")):
+            if self.first_result is None:
+                self.first_result = _text(result)
+            if _name(result.tag).upper() == "PROCESSRESULT":
+                self.process_result = _text(result)
+        sales = _named(run, tags, _is_sale)
+        self.sale_count += len(sales)
+        self.field_tags |= {part.tag for sale in sales for part in sale}
+
+    def sales(self) -> Iterator[ElementTree.Element]:
+        return chain.from_iterable(_named(run, self.tags, _is_sale) for run in self.runs())
+
+
+def _contents(document: str) -> _Contents:
+    if len(document) > _WHOLE_DOCUMENT:
+        contents = _Contents(partial(_streamed_runs, document))
+    else:
+        contents = _Contents(partial(iter, [list(ElementTree.fromstring(document).iter())]))
+    for run in contents.runs():
+        contents.note(run)
+    return contents
+
+
+def _decode(document: str) -> tuple[str | None, str | None, str | None, _Contents]:
+    """Peel documents until one has sales or wraps nothing further: (failure, code, message, contents)."""
     process_result = None
     while True:
         try:
-            elements = list(ElementTree.fromstring(document).iter())
+            contents = _contents(document)
         except (ElementTree.ParseError, ValueError):
-            return "bad_xml", None, process_result, []
-        names = {tag: tag.rpartition("}")[2] for tag in {element.tag for element in elements}}
-        if "Fault" in names.values():
-            fault = next(element for element in elements if names[element.tag] == "Fault")
-            stated = {names[part.tag]: _text(part) or None for part in reversed(fault)}
-            return "fault", stated.get("faultcode"), stated.get("faultstring"), []
-
-        sale_tags = {tag for tag, name in names.items() if name.upper() in SALE_TAGS}
-        result_tags = {tag for tag, name in names.items() if name.upper().endswith("RESULT")}
-        sales = [element for element in elements if element.tag in sale_tags]
-        results = [(names[element.tag].upper(), _text(element)) for element in elements if element.tag in result_tags]
-        process_result = process_result or dict(results).get("PROCESSRESULT") or None
-        document = results[0][1] if results else ""
-        if sales or not document.startswith("<"):
-            return None, None, process_result, sales
+            return "bad_xml", None, process_result, _Contents(tuple)
+        if contents.fault is not None:
+            return "fault", contents.fault.get("faultcode"), contents.fault.get("faultstring"), _Contents(tuple)
+        process_result = process_result or contents.process_result or None
+        document = contents.first_result or ""
+        if contents.sale_count or not document.startswith("<"):
+            return None, None, process_result, contents
 
 
 def _comparable(name: str) -> str:
@@ -65,8 +151,8 @@ def chosen_fields(names: Iterable[str], aliases: Aliases) -> list[set[str]]:
 
 
 def _open(aliases: Aliases, _feed: str, body: bytes) -> tuple:
-    *reply, sales = _decode(body.decode(errors="replace"))
-    names = {tag: tag.rpartition("}")[2] for tag in {field.tag for sale in sales for field in sale}}
+    *reply, contents = _decode(body.decode(errors="replace"))
+    names = {tag: _name(tag) for tag in contents.field_tags}
     chosen = chosen_fields(names.values(), aliases)
 
     @cache
@@ -74,10 +160,11 @@ def _open(aliases: Aliases, _feed: str, body: bytes) -> tuple:
         return [min((own.index(name) + 1 for name in spellings if name in own), default=0) for spellings in chosen]
 
     def read_sale(sale: ElementTree.Element) -> tuple:
-        own = [names[field.tag] for field in sale]
+        own = [names[part.tag] for part in sale]
         return own, list(map(_text, sale)), positions(*own)
 
-    return dict(zip(("failure", "provider_code", "provider_message"), reply)), sales, read_sale
+    stated = dict(zip(("failure", "provider_code", "provider_message"), reply))
+    return stated, contents.sale_count, map(read_sale, contents.sales())
 
 
 def read_soap_sales(responses: DataFrame, feeds: Collection[str] = XML_FEEDS, aliases: Aliases = ()) -> DataFrame:

@@ -103,7 +103,7 @@ def test_the_sales_of_one_response_leave_the_decoder_in_bounded_batches():
     def batch_sizes(count, body):
         landed = pa.record_batch({"feed": ["turpak"], "http_status": [200], "body": [body]})
         schemas = pa.schema([]), pa.schema({"number": "int64"})
-        batches = responses._sale_batches(lambda *_: ({}, range(count), lambda sale: (sale,)), *schemas, [landed])
+        batches = responses._sale_batches(lambda *_: ({}, count, zip(range(count))), *schemas, [landed])
         return [batch.num_rows for batch in batches]
 
     assert batch_sizes(10_000, b"{}") == [4096, 4096, 1808]
