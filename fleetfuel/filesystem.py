@@ -45,6 +45,10 @@ class SharedPath:
         found = [self._fs.getFileStatus(self._path)] if self.exists() else self._fs.globStatus(self._path) or ()
         return max((status.getModificationTime() for status in found), default=0)
 
+    def total_bytes(self) -> int:
+        """The size of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

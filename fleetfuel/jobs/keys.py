@@ -3,11 +3,15 @@
 A folder of stored rows never changes. Its keys are therefore bucketed once, by the first load that meets it, into a
 partition of their own, and a look-up reads the partitions of the current folders. No job has to keep the keys in step,
 and a transaction that fails leaves nothing wrong behind.
+
+Each bucket is sorted, and a look-up pushes the spans of its own keys down to Parquet. Providers that number their sales
+deliver a narrow span, so the pages of their older keys are skipped, as are those of all other providers.
 """
 
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial, reduce
+from operator import or_
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +27,9 @@ from fleetfuel.warehouse import Snapshot
 _KEYS = Table("keys", "event_key string, ingest_seq bigint, year_month string")
 # An empty file of this name marks a partition as complete. No id in it is above the number that follows.
 _COMPLETE = "_ids_up_to_"
+# Key files up to this size are read sooner than a batch's spans are found. Neither limit changes a result.
+_READ_WHOLE_BYTES = 32 * 2**20
+_MOST_SPANS = 128
 
 
 @dataclass(frozen=True)
@@ -50,6 +57,20 @@ def _origins(tables: Snapshot, table: Table) -> list[_Origin]:
     return origins
 
 
+def _within_spans_of(rows: DataFrame) -> Column:
+    """A condition on ``event_key`` that every key of ``rows`` meets, and that Parquet can hold against its statistics.
+
+    There is a span for each kind and length of key in each month, so that a late sale does not stretch one over all
+    that lies between. Rows with more spans than a filter should hold narrow nothing.
+    """
+    kinds = rows.groupBy(F.regexp_extract("event_key", "^[^:]*:", 0), F.length("event_key"), "year_month")
+    spans = kinds.agg(F.min("event_key").alias("low"), F.max("event_key").alias("high"))
+    found = spans.select("low", "high").take(_MOST_SPANS + 1)
+    if len(found) > _MOST_SPANS:
+        return F.lit(True)
+    return reduce(or_, (F.col("event_key").between(*span) for span in found), F.lit(False))
+
+
 class StoredKeys:
     """The ``event_key``, ``ingest_seq`` and ``year_month`` of the rows that a table holds at present.
 
@@ -60,7 +81,7 @@ class StoredKeys:
     def __init__(self, tables: Snapshot, table: Table):
         self._spark, self._origins = tables.spark, _origins(tables, table)
         self._buckets = int(tables.spark.conf.get("spark.sql.shuffle.partitions"))
-        self._folder = f"{tables.root}/{table.name}_keys/{self._buckets}"
+        self._folder = f"{tables.root}/{table.name}_keys/sorted-{self._buckets}"
         self._name = f"fleetfuel_keys_{fingerprint(self._folder)}"
         marks = SharedPath(self._spark, f"{self._folder}/origin=*/{_COMPLETE}*").matches()
         marked = (mark.rpartition("origin=")[2].split(f"/{_COMPLETE}") for mark in marks)
@@ -73,7 +94,8 @@ class StoredKeys:
     def among(self, rows: DataFrame, months: Collection[str] | None = None) -> DataFrame:
         """The stored keys that occur in ``rows``. Only those rows are broadcast or shuffled to meet the buckets.
 
-        Where the keys can lie only in some ``months``, the writes that hold none of these are not read.
+        Where the keys can lie only in some ``months``, the writes that hold none of these are not read. The rows'
+        own ``year_month`` serves only to group their keys into spans; a key is found in whichever month it is stored.
         """
         origins = [each for each in self._origins if None in (months, each.months) or each.months.intersection(months)]
         if not origins:
@@ -84,6 +106,8 @@ class StoredKeys:
         is_whole = F.col("origin").isin([each.name for each in origins if each.months is None])
         keys = self._spark.table(self._name).where(F.col("origin").isin([each.name for each in origins]))
         keys = in_months(keys.where(folder.isin(held) | (is_whole & ~folder.isin(replaced))), months)
+        if SharedPath(self._spark, self._folder).total_bytes() > _READ_WHOLE_BYTES:
+            keys = keys.where(_within_spans_of(rows))
         return keys.select(_KEYS.columns).join(rows.select("event_key"), "event_key", "left_semi")
 
     def next_ids(self) -> Column:
@@ -95,7 +119,8 @@ class StoredKeys:
         """Enter the folder in the session's catalogue, where Spark learns of buckets, with what others have added."""
         self._spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self._name} ({_KEYS.schema}, origin string) USING parquet
-            PARTITIONED BY (origin) CLUSTERED BY (event_key) INTO {self._buckets} BUCKETS LOCATION :folder""",
+            PARTITIONED BY (origin) CLUSTERED BY (event_key) SORTED BY (event_key)
+            INTO {self._buckets} BUCKETS LOCATION :folder""",
             {"folder": SharedPath(self._spark, self._folder).qualified()},
         )
         entered = {name.partition("=")[2] for [name] in self._spark.sql(f"SHOW PARTITIONS {self._name}").collect()}
@@ -109,7 +134,8 @@ class StoredKeys:
         parts = (reader.parquet(each.path).select(*_KEYS.columns, F.lit(each.name).alias("origin")) for each in origins)
         keys = reduce(DataFrame.union, parts)
         writer = keys.repartition(self._buckets, "event_key").write.options(**WITHOUT_SUCCESS_FILE)
-        writer = writer.format("parquet").mode("append").partitionBy("origin").bucketBy(self._buckets, "event_key")
+        writer = writer.format("parquet").mode("append").partitionBy("origin")
+        writer = writer.bucketBy(self._buckets, "event_key").sortBy("event_key")
         highest = keys.selectExpr("greatest(max(ingest_seq), 0)")
         _, [highest_id] = concurrently(self._spark, partial(writer.saveAsTable, self._name), highest.first)
         for origin in origins:

@@ -36,6 +36,35 @@ def test_with_broadcasts_off_the_stored_keys_cross_no_exchange(cluster_like, war
     assert values(known, "event_key") == ["adopted", "appended"]
 
 
+def test_a_look_up_skips_the_pages_of_older_keys_even_for_a_late_sale(cluster_like, warehouse, monkeypatch):
+    def sales(ids):
+        month = "date_format(add_months('2020-01-01', int(id DIV 20000)), 'yyyy-MM') AS year_month"
+        return ids.selectExpr("'turpak:' || (1000000 + id) AS event_key", "id AS ingest_seq", month)
+
+    monkeypatch.setattr("fleetfuel.jobs.keys._READ_WHOLE_BYTES", 0)
+    cluster_like.conf.set("spark.sql.shuffle.partitions", "2")
+    cluster_like.conf.set("spark.sql.adaptive.enabled", "false")
+    history = f"{warehouse.root}-history"
+    sales(cluster_like.range(10**6).selectExpr("id * 7919 % 1000000 AS id")).write.parquet(history)
+    batch = sales(cluster_like.range(999_990, 1_000_010).union(cluster_like.range(5, 6)))
+    with Warehouse(cluster_like, warehouse.root).transaction(NOW) as tx:
+        tx.adopt(FUEL_EVENTS, history)
+        known = StoredKeys(tx, FUEL_EVENTS).among(batch)
+    assert sorted(row.ingest_seq for row in known.collect()) == [5, *range(999_990, 10**6)]
+    scan = known._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.bucketedScan() and scan.metrics().apply("numOutputRows").value() < 150_000
+
+
+@pytest.mark.parametrize("most_spans", [2, 128])
+def test_spans_hide_no_key_of_any_kind_or_month(run, monkeypatch, most_spans):
+    monkeypatch.setattr("fleetfuel.jobs.keys._READ_WHOLE_BYTES", 0)
+    monkeypatch.setattr("fleetfuel.jobs.keys._MOST_SPANS", most_spans)
+    stored = ["", ":", "turpak:9", "turpak:10", "petrol:ş", "petrol:😀", "petrol:\uffff", "shell:" + "f" * 80, "00af"]
+    run(append, *stored, time="2025-01-01")
+    assert run(append, *stored, "turpak:11") == ["turpak:11"]
+    assert run(append) == []
+
+
 def test_a_load_opens_no_events_whose_keys_are_bucketed_and_numbers_after_them(warehouse, run):
     run(append, "a", "b", time="2025-01-01")
     run(append)
