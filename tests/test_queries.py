@@ -122,6 +122,12 @@ def test_streamed_alerts_are_those_of_a_batch_run(spark, sample):
         assert alert.threshold_pct <= alert.usage_pct <= final[key]["usage_pct"]
 
 
+@pytest.mark.parametrize("query", ["sync_cycle", "petrol_file_import", "stream_archive_upsert"])
+def test_result_is_the_same_when_look_ups_are_narrowed_to_key_spans(spark, sample, monkeypatch, query):
+    monkeypatch.setattr("fleetfuel.jobs.keys._READ_WHOLE_BYTES", 0)
+    assert_same_rows(shaped_result(query, spark, sample.folder), EXPECTED_ROWS[query](sample))
+
+
 @pytest.mark.parametrize("query", ["vehicle_detail", "alert_history_replay", "source_failover", "card_sharing_groups"])
 def test_result_is_the_same_when_groups_span_many_partitions(cluster_like, sample, query):
     assert_same_rows(QUERIES[query](cluster_like, sample.folder).toArrow(), EXPECTED_ROWS[query](sample))
