@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetfuel.functions.times import moment, month_of
@@ -76,7 +76,7 @@ class _Merge:
 
     Attributes:
         months: The months that were examined, or None for all.
-        lives: All stored and new rows, with ``born_at`` and ``removed_at``.
+        moves: The arrival of every stored and new row, and the removal of every copy.
         events: The next event table for those months, without copies and pump money.
         added: The new rows that outlived their own cycle.
     """
@@ -88,11 +88,15 @@ class _Merge:
         self.months = None if all_months else {*map(month_of, cycles), *distinct_months(new), *also}
         self._removed = materialize(schedule.removals(self._rows(self.months), cycles[0]), "removed-events")
 
-        fates = self._removed.select(*EVENT_ROW, "removed_at")
-        self.lives = self._rows(None).join(fates, EVENT_ROW, "left")
+        self.moves = schedule.movements(self._rows(None), self._removed)
         self.events = self._kept(self.months)
         self.added = self._new.join(self._removed.where("removed_at = born_at"), EVENT_ROW, "left_anti")
 
+    def held_after(self, cycle: Column, months: Collection[str]) -> DataFrame:
+        """The rows of ``months`` that had been loaded, and not yet removed, when ``cycle`` ended."""
+        loaded = in_months(self._rows(None), months).where(F.isnull("born_at") | (F.col("born_at") <= cycle))
+        return schedule.survivors(loaded, in_months(self._removed, months).where(F.col("removed_at") <= cycle))
+
     def store(self) -> None:
         """Append the new rows, rewrite the months that change, and remember removed keys so that they stay out."""
         with_money = without_pump_money(in_months(self._stored, self.months)).where("changed").select("year_month")
@@ -104,12 +108,12 @@ class _Merge:
         return in_months(self._stored, stored_months).unionByName(self._new, allowMissingColumns=True)
 
     def _kept(self, stored_months: Collection[str] | None) -> DataFrame:
-        return without_pump_money(self._rows(stored_months).join(self._removed, EVENT_ROW, "left_anti"))
+        return without_pump_money(schedule.survivors(self._rows(stored_months), self._removed))
 
 
-def _store_usage(tx: Transaction, merge: _Merge, settings: Settings) -> DataFrame:
-    usage = monthly_summary(merge.events, tx.read(VEHICLE_LIMITS), settings)
-    return tx.replace(MONTHLY_USAGE, usage, merge.months).read()
+def _store_usage(tx: Transaction, events: DataFrame, months: Collection[str] | None, settings: Settings) -> DataFrame:
+    usage = monthly_summary(events, tx.read(VEHICLE_LIMITS), settings)
+    return tx.replace(MONTHLY_USAGE, usage, months).read()
 
 
 def _usage_notes(tx: Transaction, merge: _Merge, settings: Settings) -> dict[str, str]:
@@ -176,7 +180,7 @@ def run_cycle(
             write_alerts(tx, active, months)
 
     def evaluate() -> tuple[DataFrame, DataFrame]:
-        usage = _store_usage(tx, merge, settings)
+        usage = _store_usage(tx, merge.events, merge.months, settings)
         summary = in_months(tx.read(MONTHLY_USAGE), months)
         steps = [partial(dispatch_alerts, tx, summary, settings, months, receipts), partial(refresh, summary)]
         if report:
@@ -210,12 +214,11 @@ def run_due_cycles(
         return CYCLE_RUNS.empty(tx.spark)
     merge = _Merge(tx, _unknown(tx, live.events.withColumn("born_at", cycle_at)), cycles, all_months)
     months, limits = set(map(month_of, cycles)), tx.read(VEHICLE_LIMITS)
-    usage = materialize(schedule.usage_by_cycle(merge.lives, limits, cycles, settings), "usage-by-cycle")
+    usage = materialize(schedule.usage_by_cycle(merge.moves, limits, cycles, settings), "usage-by-cycle")
 
     def refresh_state() -> None:
         last = schedule.cycle_of_month(cycles)
-        absent = (F.col("born_at") > last) | (F.col("removed_at") <= last)
-        summary = monthly_summary(in_months(merge.lives, months).where(~absent.eqNullSafe(True)), limits, settings)
+        summary = monthly_summary(merge.held_after(last, months), limits, settings)
         history = schedule.lasting_alerts(usage, in_months(tx.read(ALERT_STATE), months), settings)
         active = next_alert_state(summary, history, tx.as_of, settings)
         store_alert_state(tx, active.withColumn("last_seen_at", last), months)
@@ -224,18 +227,16 @@ def run_due_cycles(
         due = first_per_key(due_alerts(usage, settings), ALERT_KEY, ["cycle_at"])
         queued = queue_alerts(tx, due.withColumnRenamed("cycle_at", "queued_at"), months)
         alerts = queued.groupBy(F.col("queued_at").alias("cycle_at")).agg(F.expr("count(*) AS new_alerts"))
-        outcomes = schedule.cycle_outcomes(merge.lives, polls, cycles, settings).join(alerts, "cycle_at", "left")
+        outcomes = schedule.cycle_outcomes(merge.moves, polls, cycles, settings).join(alerts, "cycle_at", "left")
         runs = tx.append(CYCLE_RUNS, outcomes.fillna(0, "new_alerts")).read()
         record_runs(tx, scheduled_runs(runs).orderBy("cycle_at"))
         return runs
 
-    runs, *_ = concurrently(
-        tx.spark,
-        alert_and_record,
-        refresh_state,
-        partial(record_responses, tx, polls, merge.added),
-        partial(_store_usage, tx, merge, settings),
-        merge.store,
-    )
+    def store_and_total() -> None:
+        merge.store()
+        _store_usage(tx, in_months(tx.read(FUEL_EVENTS), merge.months), merge.months, settings)
+
+    record_polls = partial(record_responses, tx, polls, merge.added)
+    runs, *_ = concurrently(tx.spark, alert_and_record, refresh_state, record_polls, store_and_total)
     note_inputs(tx, noted_inputs(tx) | _usage_notes(tx, merge, settings))
     return runs

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetfuel.functions.arrays import at_position, first_where, text_arrays
+from fleetfuel.functions.arrays import at_position
 from fleetfuel.functions.identifiers import has_plate
 from fleetfuel.functions.numbers import LITERS, feed_number
 from fleetfuel.functions.reuse import Steps, built_once, derive
@@ -55,14 +55,10 @@ def _in_sale_layout(sales: DataFrame, *carried: str) -> DataFrame:
     return sales.selectExpr(*origin, *carried, poll, raw_text, *_named_texts(SALE_FIELDS))
 
 
-def _member_texts(columns: Iterable[str], names: FieldNames) -> Column:
-    """For each column, the first of its names under which a JSON sale has a member that is neither null nor ''."""
-
-    def best_text(aliases: Column) -> Column:
-        return first_where(F.transform(aliases, lambda name: F.col("members")[name]), lambda text: text != "")
-
+def _aliases(columns: Iterable[str], names: FieldNames) -> list[tuple[str, ...]]:
+    """For each column, the names that its member of a JSON sale may have, best first."""
     stated = (names.get(column, ()) for column in columns)
-    return F.transform(text_arrays([aliases] if isinstance(aliases, str) else aliases for aliases in stated), best_text)
+    return [(aliases,) if isinstance(aliases, str) else aliases for aliases in stated]
 
 
 @built_once
@@ -79,6 +75,8 @@ def shell_sales(decoded: DataFrame, *carried: str) -> DataFrame:
 
 @built_once
 def _reading_petrol(by_response: bool) -> Steps:
+    """From ``texts`` that hold ``SALE_FIELDS`` by the flat names, then by the API names, then the invoice total."""
+
     def is_used(name: str) -> Column:
         return F.array_contains("names_used", name)
 
@@ -87,12 +85,10 @@ def _reading_petrol(by_response: bool) -> Steps:
         valid = F.when(has_plate(plate), (feed_number(liters, LITERS) > 0) & parse_time(time).isNotNull())
         return (F.bool_or(valid).over(Window.partitionBy("response_id")) if by_response else valid).eqNullSafe(True)
 
-    with_amounts = _member_texts(SALE_FIELDS, PETROL_FLAT)
-    with_invoice_totals = _member_texts(SALE_FIELDS, PETROL_FLAT | {"amount_try": PETROL_INVOICE_TOTAL})
-    readings = {
-        "flat_texts": F.when(is_used(PETROL_FLAT["amount_try"]), with_amounts).otherwise(with_invoice_totals),
-        "api_texts": _member_texts(SALE_FIELDS, PETROL_API),
-    }
+    width, amount = len(SALE_FIELDS), SALE_FIELDS.index("amount_try")
+    flat_texts, invoice_total = [F.col("texts")[index] for index in range(width)], F.col("texts")[2 * width]
+    flat_texts[amount] = F.when(is_used(PETROL_FLAT["amount_try"]), flat_texts[amount]).otherwise(invoice_total)
+    readings = {"flat_texts": F.array(*flat_texts), "api_texts": F.slice("texts", width + 1, width)}
     flat = has_valid_sale("flat_texts") | (is_used(PETROL_FLAT["plate"]) & ~has_valid_sale("api_texts"))
     chosen = {
         "layout": F.when(F.col("flat"), PETROL_FLAT_LAYOUT.name).otherwise(PETROL_API_LAYOUT.name),
@@ -109,28 +105,29 @@ def petrol_sales(responses: DataFrame, keep_json: bool = False) -> DataFrame:
     sales stem from one row, so they fit one window. A stream has no such windows; if one of its responses mixes both
     kinds of names, each sale decides alone.
     """
-    decoded = read_json_sales(responses, [PETROL], keep_json, [PETROL_FLAT["plate"], PETROL_FLAT["amount_try"]])
+    asked = [PETROL_FLAT["plate"], PETROL_FLAT["amount_try"]]
+    aliases = [*_aliases(SALE_FIELDS, PETROL_FLAT), *_aliases(SALE_FIELDS, PETROL_API), (PETROL_INVOICE_TOTAL,)]
+    decoded = read_json_sales(responses, [PETROL], keep_json, asked, aliases)
     return _in_sale_layout(derive(decoded, _reading_petrol(not responses.isStreaming)))
 
 
 @built_once
 def _reading_turpak() -> Steps:
-    texts = _member_texts(SALE_FIELDS, TURPAK_API)
-    return [{"layout": F.lit(TURPAK_LAYOUT.name), "sale_text": F.col("sale_json"), "texts": texts}]
+    return [{"layout": F.lit(TURPAK_LAYOUT.name), "sale_text": F.col("sale_json")}]
 
 
 def turpak_sales(responses: DataFrame, keep_json: bool = False) -> DataFrame:
     """The own pumps' sales, without their money."""
-    return _in_sale_layout(derive(read_json_sales(responses, [TURPAK], keep_json), _reading_turpak()))
+    decoded = read_json_sales(responses, [TURPAK], keep_json, aliases=_aliases(SALE_FIELDS, TURPAK_API))
+    return _in_sale_layout(derive(decoded, _reading_turpak()))
 
 
 def raw_pump_sales(responses: DataFrame) -> DataFrame:
     """Turpak's responses as raw pump sales for the archive. Each field takes the first of its names that is filled."""
     names = TURPAK_RAW | TURPAK_OPTIONAL
     return (
-        read_json_sales(distinct_responses(responses, [TURPAK]))
+        read_json_sales(distinct_responses(responses, [TURPAK]), aliases=_aliases(names, names))
         .where("sale_no > 0")
-        .withColumn("texts", _member_texts(names, names))
         .selectExpr("response_id", "sale_no", "date(window_start) AS load_date", *_named_texts(names))
     )
 

@@ -15,12 +15,16 @@ from fleetfuel.functions.arrays import text_array
 from fleetfuel.functions.labels import look_up
 from fleetfuel.functions.times import moment, month_of, year_month
 from fleetfuel.operators.alerts import STATE_KEY, active_buckets
-from fleetfuel.operators.duplicates import natural_key_rule
+from fleetfuel.operators.duplicates import is_shell_source, natural_key_rule
 from fleetfuel.operators.events import EVENT_ROW, in_months
 from fleetfuel.operators.usage import counted_events, rated
+from fleetfuel.scratch import materialize
 from fleetfuel.settings import DEFAULTS, Settings
 from fleetfuel.sources.responses import FEED_SOURCES
 
+# What the running sums need to know of a row that arrives or goes.
+_SUMMED = ["source", "year_month", "plate", "group_name", "liters", "born_at"]
+
 
 def cycle_of(time: Column, settings: Settings = DEFAULTS) -> Column:
     """The latest scheduled hour that is not after the time."""
@@ -34,18 +38,35 @@ def removals(events: DataFrame, first_cycle: datetime) -> DataFrame:
     """The Shell rows that the natural key removes, each at the first cycle in which it and a better copy both exist.
 
     Of equally well described copies the oldest is best, so only the oldest of each kind can remove another or
-    outlive its own cycle. A sale with any number of copies is reduced to these few before the shuffle.
+    outlive its own cycle. A sale with any number of copies is reduced to these few before the shuffle. Sales without
+    a copy are set aside first, by counting hashes; two sales that merely share a hash are told apart afterwards.
     """
     rule = natural_key_rule()
     *kind, _ = rule.preference
-    copies = events.where(rule.applies).withColumn("since", F.coalesce("born_at", moment(first_cycle)))
-    oldest = copies.groupBy(F.struct(*rule.identity).alias("sale"), F.struct(*kind).alias("kind")).agg(
-        F.min(F.struct(*EVENT_ROW, "since")).alias("row")
+    sales = events.where(rule.applies).select(
+        *EVENT_ROW, *_SUMMED, F.struct(*rule.identity).alias("sale"), F.struct(*kind).alias("kind")
     )
-    better = Window.partitionBy("sale").orderBy("kind").rowsBetween(Window.unboundedPreceding, -1)
+    sales = sales.withColumns({"sale_hash": F.xxhash64("sale"), "since": F.coalesce("born_at", moment(first_cycle))})
+    repeated = materialize(sales.groupBy("sale_hash").count().where("count > 1").drop("count"), "repeated-hashes")
+    copies = materialize(sales.join(repeated, "sale_hash", "left_semi"), "repeated-sales")
+    oldest = copies.groupBy("sale_hash", "sale", "kind").agg(F.min(F.struct(*EVENT_ROW, "since")).alias("row"))
+    better = Window.partitionBy("sale_hash", "sale").orderBy("kind").rowsBetween(Window.unboundedPreceding, -1)
     fates = oldest.select("row.ingest_seq", "row.event_key", F.array(F.min("row.since").over(better)).alias("rival"))
-    removed = copies.join(fates, EVENT_ROW, "left").where("rival IS NULL OR rival[0] IS NOT NULL")
-    return removed.selectExpr(*EVENT_ROW, "year_month", "born_at", "greatest(since, rival[0]) AS removed_at")
+    judged = copies.dropna(subset=EVENT_ROW).join(fates, EVENT_ROW, "left")
+    removed = judged.where("rival IS NULL OR rival[0] IS NOT NULL")
+    return removed.selectExpr(*EVENT_ROW, *_SUMMED, "greatest(since, rival[0]) AS removed_at")
+
+
+def survivors(events: DataFrame, removed: DataFrame) -> DataFrame:
+    """The events that are not among the ``removals``. However many those are, only Shell's rows are shuffled."""
+    is_shell = is_shell_source().eqNullSafe(True)
+    return events.where(~is_shell).unionByName(events.where(is_shell).join(removed, EVENT_ROW, "left_anti"))
+
+
+def movements(events: DataFrame, removed: DataFrame) -> DataFrame:
+    """Each event with ``sign`` 1 at its birth, and each of their ``removals`` with -1 at that ``cycle_at``."""
+    arrivals = events.selectExpr(*_SUMMED, "1 AS sign", "born_at AS cycle_at")
+    return arrivals.union(removed.selectExpr(*_SUMMED, "-1 AS sign", "removed_at AS cycle_at"))
 
 
 def cycle_of_month(cycles: Sequence[datetime]) -> Column:
@@ -53,28 +74,21 @@ def cycle_of_month(cycles: Sequence[datetime]) -> Column:
     return look_up(F.col("year_month"), {month_of(cycle): str(cycle) for cycle in cycles}).cast("timestamp_ntz")
 
 
-def _changes(lives: DataFrame) -> DataFrame:
-    """Each row once with ``sign`` 1 at its birth and, if it was removed, once with -1 at that ``cycle_at``."""
-    both = "inline(array((1 AS sign, born_at AS cycle_at), (-1 AS sign, removed_at AS cycle_at)))"
-    return lives.selectExpr("*", both).where("sign = 1 OR cycle_at IS NOT NULL")
-
-
 def cycle_outcomes(
-    lives: DataFrame, polls: DataFrame, cycles: Sequence[datetime], settings: Settings = DEFAULTS
+    moves: DataFrame, polls: DataFrame, cycles: Sequence[datetime], settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per cycle and source: the start to request, its responses, the new rows that outlived it and the rows stored."""
     changes = (
-        _changes(lives.where(F.col("source").isin(*FEED_SOURCES.values())))
-        .withColumn("is_loaded", F.expr("sign = 1 AND NOT removed_at <=> born_at"))
+        moves.where(F.col("source").isin(*FEED_SOURCES.values()))
         .groupBy("source", "year_month", "cycle_at")
         .agg(
             F.expr("sum(sign) AS added"),
-            F.expr("count_if(is_loaded) AS loaded"),
-            F.expr("sum(if(is_loaded, liters, 0)) AS liters"),
+            F.expr("sum(if(cycle_at = born_at, sign, 0)) AS loaded"),
+            F.expr("sum(if(cycle_at = born_at, sign * liters, 0)) AS liters"),
         )
     )
     asked = polls.groupBy("source", "cycle_at").agg(F.expr("count(*) AS responses"), F.expr("count(failure) AS failed"))
-    every_run = lives.sparkSession.tvf.explode(text_array(map(str, cycles))).select(
+    every_run = moves.sparkSession.tvf.explode(text_array(map(str, cycles))).select(
         F.expr("CAST(col AS timestamp_ntz) AS cycle_at"), F.explode(text_array(FEED_SOURCES.values())).alias("source")
     )
     own_month = year_month(F.col("cycle_at"))
@@ -105,7 +119,7 @@ def cycle_outcomes(
 
 
 def usage_by_cycle(
-    lives: DataFrame, limits: DataFrame, cycles: Sequence[datetime], settings: Settings = DEFAULTS
+    moves: DataFrame, limits: DataFrame, cycles: Sequence[datetime], settings: Settings = DEFAULTS
 ) -> DataFrame:
     """A vehicle's rated usage after the first cycle of a month, and after each later one that changed it."""
     shares = {
@@ -114,7 +128,7 @@ def usage_by_cycle(
         "cards_liters": "source IN ('shell_excel', 'petrol')",
     }
     changes = (
-        _changes(counted_events(in_months(lives, set(map(month_of, cycles))), settings))
+        counted_events(in_months(moves, set(map(month_of, cycles))), settings)
         .withColumn("cycle_at", F.greatest("cycle_at", cycle_of_month(cycles[::-1])))
         .where(year_month(F.col("cycle_at")) == F.col("year_month"))
         .groupBy("plate", "year_month", "cycle_at")

@@ -52,10 +52,14 @@ def monthly_totals(events: DataFrame, settings: Settings = DEFAULTS) -> DataFram
         "CAST(sum(liters) AS decimal(18,3)) AS total_liters",
         "CAST(sum(amount_try) AS decimal(18,2)) AS total_amount_try",
     ]
+    # Collecting sets makes Spark sort by the keys, which is quick only if the first one tells most rows apart.
+    # A stream keeps the order in which its checkpoints hold the keys.
+    keys = VEHICLE_MONTH if events.isStreaming else VEHICLE_MONTH[::-1]
     return (
         counted_events(events, settings)
-        .groupBy(VEHICLE_MONTH)
+        .groupBy(keys)
         .agg(*map(F.expr, totals))
+        .selectExpr("year_month", "* EXCEPT (year_month)")
         .withColumn("cards_liters", F.expr("CAST(shell_liters + petrol_liters AS decimal(18,3))"))
     )
 

@@ -8,7 +8,7 @@ and again for their rows. Everything after that is done with column expressions.
 import json
 import re
 import sys
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import partial
 
 from pyspark import cloudpickle
@@ -94,9 +94,28 @@ def _decode(feed: str, body: bytes) -> dict:
     return _open_petrol(envelope) if feed == PETROL else _open_turpak(envelope)
 
 
-def _open(asked: Sequence[str], keep_json: bool, feed: str, body: bytes) -> tuple:
+def _all_members(sale: dict) -> list[tuple[str, str | None]]:
+    return list(zip(sale, map(as_text, sale.values())))
+
+
+def _picker(aliases: Sequence[Sequence[str]]) -> Callable[[dict], list[str | None]]:
+    worst_first = [(place, name) for place, names in enumerate(aliases) for name in reversed(names)]
+
+    def pick(sale: dict) -> list[str | None]:
+        texts = [None] * len(aliases)
+        for place, name in worst_first:
+            if name in sale:
+                texts[place] = as_text(sale[name]) or texts[place]
+        return texts
+
+    return pick
+
+
+def _open(
+    asked: Sequence[str], keep_json: bool, feed: str, body: bytes, read_members: Callable[[dict], list] = _all_members
+) -> tuple:
     def read_sale(sale: dict) -> tuple:
-        return list(zip(sale, map(as_text, sale.values()))), write_json(sale) if keep_json else None
+        return read_members(sale), write_json(sale) if keep_json else None
 
     reply = _decode(feed, body)
     sales, count, unused = reply.get("sales", tuple), 0, set(asked)
@@ -114,19 +133,25 @@ def _open_as_payload(feed: str, body: bytes) -> tuple:
 
 
 def read_json_sales(
-    responses: DataFrame, feeds: Collection[str] = JSON_FEEDS, keep_json: bool = False, asked: Sequence[str] = ()
+    responses: DataFrame,
+    feeds: Collection[str] = JSON_FEEDS,
+    keep_json: bool = False,
+    asked: Sequence[str] = (),
+    aliases: Sequence[Sequence[str]] = (),
 ) -> DataFrame:
     """The rows of ``decode_sales``, with each sale's ``members`` as a map of text.
 
     A body fails as 'bad_json', 'refused' or 'bad_payload'. ``names_used`` lists those of the names ``asked`` about
-    that any sale of the response has.
+    that any sale of the response has. Given lists of ``aliases``, a sale has ``texts`` instead of ``members``: for each
+    list the first of these members that is neither null nor ''. Names and other members then never leave the decoder.
 
     Turpak's payload is its ``salesList``; anything there but a list refuses the request. Petrol's is JSON, or JSON
     in a string that may be escaped once more. ``shape`` tells where the sales were found: in a bare 'list', under
     one of the known keys, or nested below 'customers'. Only with ``keep_json`` does a sale have its ``sale_json``.
     """
-    of_response, of_sale = f"{_REPLY}, names_used array<string>", "members map<string, string>, sale_json string"
-    return decode_sales(responses, feeds, partial(_open, asked, keep_json), of_response, of_sale)
+    members = "texts array<string>" if aliases else "members map<string, string>"
+    opener = partial(_open, asked, keep_json, read_members=_picker(aliases) if aliases else _all_members)
+    return decode_sales(responses, feeds, opener, f"{_REPLY}, names_used array<string>", f"{members}, sale_json string")
 
 
 def describe_payloads(responses: DataFrame) -> DataFrame:

@@ -108,3 +108,11 @@ def test_the_sales_of_one_response_leave_the_decoder_in_bounded_batches():
 
     assert batch_sizes(10_000, b"{}") == [4096, 4096, 1808]
     assert batch_sizes(20, bytes(20 * 2**20)) == [8, 8, 4]
+
+
+def test_only_the_first_filled_alias_of_each_column_leaves_the_json_decoder(spark):
+    sale = {"blank": "", "nothing": None, "zero": 0, "text": "x", "unwanted": "y"}
+    aliases = [("blank", "nothing", "absent", "zero", "text"), ("text", "blank"), ("blank",), ()]
+    decoded = read_json_sales(frame(spark, API_RESPONSES, response("turpak", {"salesList": [sale]})), aliases=aliases)
+    assert "members" not in decoded.columns
+    assert values(decoded, "texts") == [["0", "x", None, None]]
